@@ -1,0 +1,14 @@
+"""Listing folders with very many sub-folders."""
+
+from __future__ import annotations
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
+
+from somnigrid.session import core_count, scoped_settings
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a reader is being opened, list with one task per core instead of Spark's one per folder."""
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)})
