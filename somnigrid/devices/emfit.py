@@ -31,7 +31,7 @@ _MOST_EXTRA_FIELDS = 1000
 def records(files: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
     """Every data line, with its clock as ``clock_text`` and ``epoch_seconds`` and the text of ``column: field``."""
     lines = data_lines(split_sections(files), {"clock_text": CLOCK_FIELD, **(fields or {})})
-    return lines.selectExpr("*", f"{csv_text.number('clock_text')} AS epoch_seconds")
+    return evaluated_once(lines.selectExpr("*", f"{csv_text.number('clock_text')} AS epoch_seconds"), "epoch_seconds")
 
 
 def samples(
@@ -42,7 +42,7 @@ def samples(
     parsed = records(files, {**{column: MEASURE_FIELDS[column] for column in measures}, **texts}).selectExpr(
         *FILE_KEYS, "epoch_seconds", *(f"{csv_text.number(column)} AS {column}" for column in measures), *texts
     )
-    timed = CLOCK.place(evaluated_once(parsed, "epoch_seconds", *measures))
+    timed = CLOCK.place(evaluated_once(parsed, *measures))
     return timed.selectExpr(*FILE_KEYS, "t", *(f"{finite(column)} AS {column}" for column in measures), *texts)
 
 

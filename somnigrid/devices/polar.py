@@ -16,6 +16,7 @@ from somnigrid.sources.study import Study, open_study
 from somnigrid.sources.whole_files import data_lines, split_sections
 
 RATE_FIELD = "HR (bpm)"
+PREAMBLE_LINES = 2
 PREAMBLE_FIELDS = {"date_text": "Date", "time_text": "Start time", "sport": "Sport"}
 
 # The preamble writes the day first; reversed, its date reads like every other device's.
@@ -27,7 +28,7 @@ START_CLOCK = AssembledClock(
 def recordings(files: DataFrame) -> DataFrame:
     """One row per file: its sections, its preamble fields, and ``start_t``, which is null if it is unreadable."""
     described = (
-        split_sections(files, preamble_lines=2)
+        split_sections(files, PREAMBLE_LINES)
         .selectExpr(
             "*",
             f"{csv_text.names('get(preamble, 0)')} AS preamble_names",

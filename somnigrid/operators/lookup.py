@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnigrid.functions.expressions import strings
 from somnigrid.storage import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -16,6 +18,7 @@ ROWS_PER_SALT = 2_000_000
 # one part in this many of all rows, and joins unsalted.
 _SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
+_LISTED_KEYS = 1000
 
 
 class Lookup:
@@ -54,11 +57,20 @@ class Lookup:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in this table."""
-        return self.join(rows, "semi")
+        return rows.where(self._is_listed) if self._is_listed else self.join(rows, "semi")
 
     def not_matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in this table."""
-        return self.join(rows, "anti")
+        return rows.where(f"NOT {self._is_listed}") if self._is_listed else self.join(rows, "anti")
+
+    @cached_property
+    def _is_listed(self) -> str | None:
+        """A few text keys as a plain filter, which unlike a join lets scans skip partitions and row groups."""
+        keys = self.table.select(*self._keys)
+        if self.row_count > _LISTED_KEYS or not self._fits or [kind for _, kind in keys.dtypes] != ["string"]:
+            return None
+        values = {value for (value,) in keys.collect()}
+        return f"({self._keys[0]} IN ({strings(sorted(values))}))" if values else "false"
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
         salts = rows.groupBy(*self._keys).agg(F.expr(f"ceil(count(*) / {self._rows_per_salt}) AS salts"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import double, exprs
 from somnigrid.operators.blocks import all_blocks, earlier_blocks, in_block, with_block_summary
+from somnigrid.storage import checkpointed
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
@@ -16,7 +17,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, bin_width: f
     Equal values are counted before the shuffle and then ranked within bins of ``bin_width``; only the bins'
     counts meet in one task. Aggregate the result with ``percentile_of_ranked``.
     """
-    counted = rows.groupBy(*keys, value).agg(*exprs("count(*) AS copies"))
+    # Both the bins' counts and the ranks come from this table, and a recomputed mean may differ in its last bit.
+    counted = checkpointed(rows.groupBy(*keys, value).agg(*exprs("count(*) AS copies")))
     binned = with_block_summary(
         counted.selectExpr("*", f"floor({value} / {double(bin_width)}) AS block"),
         keys,

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from somnigrid.session import task_count
-from somnigrid.sources.listing import batched_listing
-from somnigrid.sources.schemas import empty_table
+from somnigrid.sources.folders import read_stored
 from somnigrid.storage import checkpointed, exists
 
 KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 
-_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 def in_time_order(rows: DataFrame) -> DataFrame:
     """Layout in which a subject's files, taken by name, are in time order. A large subject spans many tasks."""
@@ -30,18 +26,6 @@ def by_day(rows: DataFrame, order: Sequence[str] = ("subject_id", "ts")) -> Data
     return rows.repartition(task_count(rows.sparkSession), "subject_id", F.to_date("ts")).sortWithinPartitions(*order)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
-    """A partitioned Parquet table, or None if there is none. Without ``schema``, all files' columns are merged."""
-    reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
-    try:
-        with batched_listing(spark):
-            return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in _NOTHING_STORED:
-            raise
-        return None
-
-
 class SubjectTable:
     """A stored time series, ``<path>/subject_id=<subject>/``.
 
@@ -73,9 +57,7 @@ class SubjectTable:
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows: the columns of ``schema``, or else every column that any subject has."""
-        stored = read_partitioned(self._spark, self.path, schema)
-        if stored is None:
-            return empty_table(self._spark, schema or KEY_SCHEMA)
+        stored = read_stored(self._spark, self.path, schema or KEY_SCHEMA, all_columns=schema is None)
         return stored.where("ts IS NOT NULL").selectExpr("string(subject_id) AS subject_id", "* EXCEPT (subject_id)")
 
     def _emptied(self, covered: DataFrame, rows: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from somnigrid.functions.clocks import timestamp
 from somnigrid.functions.expressions import strings
 from somnigrid.session import side_by_side
 from somnigrid.sources.headed_csv import HeadedCsv
-from somnigrid.sources.listing import batched_listing
+from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import FILE_KEYS, RAW_SCHEMAS, empty_table
-from somnigrid.storage import any_match, qualified
+from somnigrid.storage import count_matches, qualified
 
 SUBJECT_FOLDERS = "Subject[0-9]*"
 
@@ -139,7 +139,7 @@ class ExportTree:
     def _whole_files(self, name: str) -> DataFrame:
         directory, file_name = _WHOLE_FILES[name]
         folders = f"{self._root}/{SUBJECT_FOLDERS}/{directory}"
-        if not any_match(self._spark, folders):
+        if not count_matches(self._spark, folders):
             return empty_table(self._spark, RAW_SCHEMAS[name])
         with batched_listing(self._spark):
             texts = self._spark.read.text(folders, wholetext=True, pathGlobFilter=file_name)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from somnigrid.functions import csv_text
 from somnigrid.functions.expressions import evaluated_once, exprs
 from somnigrid.operators.lookup import Lookup
-from somnigrid.sources.listing import batched_listing
+from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import empty_table
-from somnigrid.storage import any_match
+from somnigrid.storage import count_matches
 
 _CONVERSIONS = {
     "STRING": lambda text: text,
@@ -59,7 +59,7 @@ class HeadedCsv:
         return evaluated_once(typed, *fields)
 
     def _first_lines(self) -> DataFrame:
-        if not any_match(self._spark, self._folders):
+        if not count_matches(self._spark, self._folders):
             return empty_table(self._spark, "file_uri STRING, line STRING")
         with batched_listing(self._spark):
             lines = self._spark.read.text(self._folders, pathGlobFilter=self._file_name)

@@ -13,7 +13,7 @@ from somnigrid.operators.stack import stack
 from somnigrid.session import core_count, side_by_side
 from somnigrid.sources.export_tree import SUBJECT_FOLDERS, ExportTree
 from somnigrid.sources.schemas import RAW_SCHEMAS, RECORDING_TABLES, WHOLE_FILE_TABLES, empty_table
-from somnigrid.storage import any_match, exists
+from somnigrid.storage import count_matches, exists
 
 
 class InvalidStudyError(ValueError):
@@ -109,8 +109,8 @@ class Study:
 def open_study(spark: SparkSession, study_dir: str, subjects: Sequence[str] | None = None) -> Study:
     """Open a folder of raw Parquet tables or a tree of vendor exports, for all subjects or the named ones."""
     folder = str(study_dir).rstrip("/")
-    if any_match(spark, f"{folder}/{{{','.join(RAW_SCHEMAS)}}}.parquet"):
+    if count_matches(spark, f"{folder}/{{{','.join(RAW_SCHEMAS)}}}.parquet"):
         return Study(spark, ParquetTables(spark, folder), named_subjects=subjects)
-    if any_match(spark, f"{folder}/{SUBJECT_FOLDERS}"):
+    if count_matches(spark, f"{folder}/{SUBJECT_FOLDERS}"):
         return Study(spark, ExportTree(spark, folder), named_subjects=subjects)
     raise InvalidStudyError(f"{folder} holds neither raw tables nor subject folders")

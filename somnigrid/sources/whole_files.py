@@ -23,7 +23,7 @@ def split_sections(files: DataFrame, preamble_lines: int = 0) -> DataFrame:
 
 
 def data_lines(sections: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """One row per body line, with ``line_no`` (from 1) and the text of each ``column: field name``.
+    """One row per body line, with the ``line``, its ``line_no`` (from 1) and the text of each ``column: field name``.
 
     Fields are located once per file, by its own header. All other columns of ``sections`` carry over.
     """
@@ -35,7 +35,7 @@ def data_lines(sections: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return (
         evaluated_once(located, *places)
         .selectExpr("* EXCEPT (body)", "posexplode(body) AS (line_index, line)")
-        .selectExpr("* EXCEPT (line_index, line)", "line_index + 1L AS line_no", f"{csv_text.cells('line')} AS cells")
+        .selectExpr("* EXCEPT (line_index)", "line_index + 1L AS line_no", f"{csv_text.cells('line')} AS cells")
         .selectExpr(
             f"* EXCEPT (cells, {', '.join(places)})",
             *(f"{csv_text.field('cells', place)} AS {column}" for place, column in zip(places, fields)),

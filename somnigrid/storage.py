@@ -63,14 +63,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or []
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches anything."""
-    return len(_glob(spark, pattern)) > 0
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths a glob pattern matches."""
+    return len(_glob(spark, pattern))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
