@@ -30,16 +30,16 @@ def first_export(raw: DataFrame) -> DataFrame:
     return blocked.join(chosen, ["block", *FILE_KEYS], "semi").drop("block")
 
 
-def samples(raw: DataFrame) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows with a readable time; ``hr`` is null where it is missing."""
-    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr")
+    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr", *extras)
 
 
 def normalize(study: Study, all_exports: bool = False) -> DataFrame:
     """The unmasked heart rates of each subject's first export, or of all exports."""
-    raw = study["applewatch_rows"]
-    timed = samples(raw if all_exports else first_export(raw))
-    return timed.selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_applewatch")
+    raw, extras = study.with_extras("applewatch_rows")
+    timed = samples(raw if all_exports else first_export(raw), extras)
+    return timed.selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_applewatch", *extras)
 
 
 def normalize_applewatch(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions.clocks import AssembledClock, timestamp
@@ -14,15 +16,16 @@ from somnigrid.sources.study import Study, open_study
 CLOCK = AssembledClock("substring_index(ts_text, '.', 1)", fields=("ts_text",))
 
 
-def samples(raw: DataFrame) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows with a readable time, without the noisy working copies; ``hr`` is null where it is missing."""
     final = raw.where(f"NOT {is_auxiliary('source_file')}")
-    return CLOCK.place(final).selectExpr(*FILE_KEYS, "t", f"{finite('hr_biosignalsplux')} AS hr")
+    return CLOCK.place(final).selectExpr(*FILE_KEYS, "t", f"{finite('hr_biosignalsplux')} AS hr", *extras)
 
 
 def normalize(study: Study) -> DataFrame:
     """The ECG's unmasked heart rates, by whole second, with the file that each came from."""
-    return samples(study["ecg_rows"]).selectExpr(*FILE_KEYS, f"{timestamp()} AS ts", "hr AS hr_biosignalsplux")
+    raw, extras = study.with_extras("ecg_rows")
+    return samples(raw, extras).selectExpr(*FILE_KEYS, f"{timestamp()} AS ts", "hr AS hr_biosignalsplux", *extras)
 
 
 def import_external_tables(spark: SparkSession, study_dir: str) -> DataFrame:

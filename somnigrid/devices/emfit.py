@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from somnigrid.functions import csv_text
 from somnigrid.functions.clocks import UTC, EpochSeconds, timestamp
-from somnigrid.functions.expressions import evaluated_once, identifier, strings
+from somnigrid.functions.expressions import evaluated_once
 from somnigrid.functions.measures import finite
 from somnigrid.sinks.outputs import Outputs
+from somnigrid.sources.extra_fields import columns_for, unknown_fields
 from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import InvalidStudyError, Study, open_study
+from somnigrid.sources.study import Study, open_study
 from somnigrid.sources.whole_files import data_lines, split_sections
 
-SUFFIX = "_emfitqs"
 CLOCK_FIELD = "timestamp_from_machine"
 CLOCK = EpochSeconds("epoch_seconds")
 
 # The column that each of the sensor's known fields fills: heart rate, breaths per minute and movement.
 MEASURE_FIELDS = {"hr_emfitqs": "HR", "rr_emfitqs": "RR", "act_emfitqs": "act"}
 
-# Every further field becomes a column. With more names than this, the headers are not headers.
-_MOST_EXTRA_FIELDS = 1000
-
 
 def records(files: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
     """Every data line, with its clock as ``clock_text`` and ``epoch_seconds`` and the text of ``column: field``."""
@@ -48,37 +43,16 @@ def samples(
 
 def extra_fields(files: DataFrame) -> dict[str, str]:
     """``column: field`` for all further header fields of the files that have a clock."""
-    known = strings([CLOCK_FIELD, *MEASURE_FIELDS.values()])
-    found = (
-        files.selectExpr(f"{csv_text.first_line('csv_text')} AS line")
-        .distinct()
-        .selectExpr(f"{csv_text.names('line')} AS header")
+    headers = (
+        files.selectExpr(f"{csv_text.names(csv_text.first_line('csv_text'))} AS header")
+        .transform(evaluated_once, "header")
         .where(f"array_contains(header, '{CLOCK_FIELD}')")
-        .selectExpr(f"explode(array_except(header, array({known}))) AS name")
-        .distinct()
-        .take(_MOST_EXTRA_FIELDS + 1)
     )
-    if len(found) > _MOST_EXTRA_FIELDS:
-        raise InvalidStudyError(f"the bed sensor's headers name more than {_MOST_EXTRA_FIELDS} unknown fields")
-    return _column_names(sorted(row.name for row in found))
-
-
-def _column_names(fields: Sequence[str]) -> dict[str, str]:
-    """Spark ignores case in column names, so a field that differs from another only in case gets a number."""
-    taken, columns = set(MEASURE_FIELDS), {}
-    for field in fields:
-        candidates = chain([field + SUFFIX], (f"{field}_{number}{SUFFIX}" for number in count(2)))
-        column = next(name for name in candidates if name.lower() not in taken)
-        taken.add(column.lower())
-        columns[column] = field
-    return columns
+    return columns_for(unknown_fields(headers, [CLOCK_FIELD, *MEASURE_FIELDS.values()]), "emfitqs", MEASURE_FIELDS)
 
 
 def normalize(study: Study, zone: str = UTC, keep_extras: bool = True) -> DataFrame:
-    """One row per line with a readable time.
-
-    Further fields are kept as text, which loses nothing and gives a field the same type in every run.
-    """
+    """One row per line with a readable time, with the known measures unmasked and any further fields as text."""
     files = study["emfit_files"]
     extras = extra_fields(files) if keep_extras else {}
     texts = {f"extra_{index}": field for index, field in enumerate(extras.values())}
@@ -86,19 +60,6 @@ def normalize(study: Study, zone: str = UTC, keep_extras: bool = True) -> DataFr
     return rows.toDF("subject_id", "ts", *MEASURE_FIELDS, *extras)
 
 
-def with_numeric_extras(table: DataFrame) -> DataFrame:
-    """The normalised table, with those further fields that hold any number turned into numbers."""
-    numbers = {
-        column: finite(csv_text.number(identifier(column)))
-        for column, kind in table.dtypes
-        if kind == "string" and column.endswith(SUFFIX)
-    }
-    if not numbers:
-        return table
-    found = table.selectExpr(*(f"count({number})" for number in numbers.values())).first()
-    return table.withColumns({column: F.expr(number) for (column, number), n in zip(numbers.items(), found) if n})
-
-
 def normalize_emfit(
     spark: SparkSession,
     study_dir: str,

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.devices import accelerometer
 from somnigrid.devices.accelerometer import CLOCK, EpochRule
-from somnigrid.functions.clocks import UTC, timestamp
+from somnigrid.functions.clocks import MINUTE, UTC, timestamp
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.functions.measures import bpm_from_interval, finite, valid_bpm
-from somnigrid.operators.align import align_channels
+from somnigrid.operators.align import align_channels, align_crowded_channels
+from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
 from somnigrid.sinks.outputs import Outputs
+from somnigrid.sinks.subject_table import by_time_range
 from somnigrid.sources.schemas import FILE_KEYS
 from somnigrid.sources.study import Study, open_study
 
@@ -28,6 +30,9 @@ CHANNEL_COLUMNS = {
     "Tmp": "temp_empatica",
 }
 
+# A working wristband sends about 6,400 rows a minute. Far more means a frozen clock or a flood of copies.
+CROWDED_MINUTE_ROWS = 100_000
+
 # A sample's reading, with impossible heart rates masked.
 MASKED_READING = f"IF(channel = 'Hr', {valid_bpm('reading')}, reading)"
 
@@ -49,27 +54,35 @@ def stamps(study: Study, *channels: str) -> DataFrame:
     return samples(study["empatica_channels"], *channels).drop("reading").unionByName(movement)
 
 
-def normalize(study: Study, zone: str = UTC, rule: EpochRule = EpochRule()) -> DataFrame:
+def _crowded_minutes(study: Study, limit: int) -> Lookup:
+    """The subjects' minutes that hold more than ``limit`` rows; normally there are none."""
+    minutes = stamps(study, *CHANNEL_COLUMNS).selectExpr("subject_id", f"t div {MINUTE} AS minute")
+    return Lookup(minutes.groupBy("minute", "subject_id").count().where(f"count > {limit}"), ["minute", "subject_id"])
+
+
+def normalize(
+    study: Study, zone: str = UTC, rule: EpochRule = EpochRule(), crowded_above: int = CROWDED_MINUTE_ROWS
+) -> DataFrame:
     """The channels of each subject, matched on exactly equal receiver stamps, plus heart rate from beat intervals.
 
-    Stamps are matched before they are rounded to microseconds. An absent channel gives nulls.
+    Stamps are matched before they are rounded to microseconds, and repeated stamps multiply as in a join. An absent
+    channel gives nulls. The result is partitioned into ranges of subject and time, so the one shuffle that lines
+    up the channels also serves a time-ordered write and keeps each second's rows together.
     """
-    movement_fields = ", ".join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS])
-    movement = accelerometer.labelled_samples(study["empatica_acc"], rule).selectExpr(
-        "subject_id", "ts_machine", f"struct({movement_fields}) AS Acc"
-    )
-    readings = samples(study["empatica_channels"], *CHANNEL_COLUMNS).selectExpr(
-        "subject_id",
-        "ts_machine",
-        *(
-            f"IF(channel = '{channel}', struct(reading AS {column}), NULL) AS {channel}"
-            for channel, column in CHANNEL_COLUMNS.items()
-        ),
+    keys = ["ts", "subject_id", "ts_machine"]
+    channels = {"Acc": ("acc", "axes"), **{name: (column, "reading") for name, column in CHANNEL_COLUMNS.items()}}
+    axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS])}) AS axes"
+    movement = accelerometer.labelled_samples(study["empatica_acc"], rule).selectExpr("*", "'Acc' AS channel", axes)
+    rows = stack([movement, samples(study["empatica_channels"], *CHANNEL_COLUMNS)]).selectExpr(
+        f"{timestamp('t', zone)} AS ts", *keys[1:], f"t div {MINUTE} AS minute", "channel", "axes", "reading"
     )
-    aligned = align_channels(stack([movement, readings]), ["ts_machine", "subject_id"], ["Acc", *CHANNEL_COLUMNS])
-    return aligned.selectExpr(
+    crowded = _crowded_minutes(study, crowded_above)
+    aligned = align_channels(by_time_range(crowded.not_matching(rows)), keys, channels)
+    if crowded.row_count:
+        aligned = by_time_range(aligned.unionByName(align_crowded_channels(crowded.matching(rows), keys, channels)))
+    return aligned.selectExpr("*", "acc.*").selectExpr(
         "subject_id",
-        f"{timestamp(CLOCK.micros, zone)} AS ts",
+        "ts",
         *accelerometer.FEATURES,
         *CHANNEL_COLUMNS.values(),
         f"{bpm_from_interval('ibi_empatica')} AS hr_ibi_empatica",

@@ -21,10 +21,10 @@ LEVELS = ("Sedentary_fitbit", "LightlyActive_fitbit", "FairlyActive_fitbit", "Ve
 FLAGS = tuple(level.lower() for level in LEVELS)
 
 
-def samples(raw: DataFrame) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows with a readable time, with flags and ``hr`` null where missing, and the flags' ``level_code``."""
     cleaned = CLOCK.place(raw).selectExpr(
-        *FILE_KEYS, "t", *(f"{finite(flag)} AS {flag}" for flag in FLAGS), f"{finite('hr_fitbit')} AS hr"
+        *FILE_KEYS, "t", *(f"{finite(flag)} AS {flag}" for flag in FLAGS), f"{finite('hr_fitbit')} AS hr", *extras
     )
     return cleaned.selectExpr("*", f"{one_hot_code(FLAGS)} AS level_code")
 
@@ -48,13 +48,15 @@ def minutes(raw: DataFrame) -> DataFrame:
 
 def normalize(study: Study) -> DataFrame:
     """The tracker's rows with their activity level as a label and as an ordinal code."""
-    return samples(study["fitbit_rows"]).selectExpr(
+    raw, extras = study.with_extras("fitbit_rows")
+    return samples(raw, extras).selectExpr(
         "subject_id",
         f"{timestamp()} AS ts",
         *FLAGS,
         "hr AS hr_fitbit",
         f"{label_of('level_code', LEVELS)} AS pa_lvl_fitbit",
         "level_code AS pa_lvl_fitbit_encoded",
+        *extras,
     )
 
 

@@ -15,14 +15,15 @@ from somnigrid.sources.study import Study, open_study
 CLOCK = EpochMillis("start_ms")
 
 
-def samples(raw: DataFrame) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows with a readable start, which is their time; ``hr`` is null where it is missing."""
-    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr")
+    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr", *extras)
 
 
 def normalize(study: Study, zone: str = UTC) -> DataFrame:
     """Each heart rate, unmasked, stamped at the start of its interval."""
-    return samples(study["ticwatch_rows"]).selectExpr("subject_id", f"{timestamp('t', zone)} AS ts", "hr AS hr_ticwatch")
+    raw, extras = study.with_extras("ticwatch_rows")
+    return samples(raw, extras).selectExpr("subject_id", f"{timestamp('t', zone)} AS ts", "hr AS hr_ticwatch", *extras)
 
 
 def normalize_ticwatch(

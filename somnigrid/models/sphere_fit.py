@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from somnigrid.functions.expressions import exprs
 from somnigrid.operators.lookup import Lookup
@@ -87,18 +87,19 @@ def _advance_subject(chunks: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFra
     return _row(chunks, _advance(_search_in(searches), np.stack(chunks["sums"]).sum(axis=0).reshape(5, 5)))
 
 
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Both sides stem from one table, so one of them gets fresh columns for Spark to tell them apart."""
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+
+
 def _fit_across_tasks(chunked: DataFrame) -> DataFrame:
     """One distributed pass per step, for all large subjects together."""
     chunks = checkpointed(chunked.select("subject_id", "chunk").distinct())
     searches = empty_table(chunked.sparkSession, _SEARCH)
     for _ in range(_MOST_STEPS):
-        sums = (
-            chunked.groupBy("subject_id", "chunk")
-            .cogroup(chunks.join(searches, "subject_id").groupBy("subject_id", "chunk"))
-            .applyInPandas(_chunk_sums, "subject_id STRING, sums ARRAY<DOUBLE>")
-        )
-        paired = sums.groupBy("subject_id").cogroup(searches.groupBy("subject_id"))
-        searches = checkpointed(paired.applyInPandas(_advance_subject, _SEARCH))
+        by_chunk = _cogroup(chunked, chunks.join(searches, "subject_id"), "subject_id", "chunk")
+        sums = by_chunk.applyInPandas(_chunk_sums, "subject_id STRING, sums ARRAY<DOUBLE>")
+        searches = checkpointed(_cogroup(sums, searches, "subject_id").applyInPandas(_advance_subject, _SEARCH))
         if searches.where("NOT is_settled").isEmpty():
             break
     return searches

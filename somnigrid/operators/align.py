@@ -1,21 +1,68 @@
-"""Lining up many channels on exactly equal stamps."""
+"""Lining up many channels on exactly equal stamps: a full outer join of them all, in one shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from somnigrid.functions.expressions import exprs
+from somnigrid.functions.expressions import exprs, string
+from somnigrid.operators.blocks import with_row_number
+from somnigrid.operators.lookup import Lookup
+from somnigrid.session import task_count
+from somnigrid.storage import checkpointed
 
+_COMBINATIONS_PER_TASK = 1_000_000
 
-def align_channels(stacked: DataFrame, keys: Sequence[str], channels: Sequence[str]) -> DataFrame:
-    """The full outer join of all ``channels`` on ``keys``, in one shuffle where a chain of joins needs one each.
+# For each channel: the name of its column in the result, and the column of the input that holds its value.
+Channels = Mapping[str, tuple[str, str]]
 
-    ``stacked`` has one struct column per channel, of which each row fills one. The result has the keys and all
-    the structs' fields. A key that repeats gives every combination of its rows, as a join would.
+
+def align_channels(rows: DataFrame, keys: Sequence[str], channels: Channels) -> DataFrame:
+    """One row per instant (``keys``) and combination of one row from each ``channel`` that is present there.
+
+    An instant's rows are gathered in one place, so this is for instants that are known to have few of them. A
+    chain of joins would shuffle once per channel; this needs no shuffle if ``rows`` are partitioned by the keys.
     """
-    aligned = stacked.groupBy(*keys).agg(*exprs(*(f"collect_list({name}) AS {name}" for name in channels)))
-    for name in channels:
-        aligned = aligned.selectExpr(f"* EXCEPT ({name})", f"inline_outer({name})")
+    values = ", ".join(dict.fromkeys(value for _, value in channels.values()))
+    aligned = (
+        rows.groupBy(*keys)
+        .agg(*exprs(f"collect_list(struct(channel, {values})) AS gathered"))
+        .selectExpr(
+            *keys,
+            *(
+                f"filter(gathered, entry -> entry.channel = {string(channel)}).{value} AS {column}"
+                for channel, (column, value) in channels.items()
+            ),
+        )
+    )
+    for column, _ in channels.values():
+        aligned = aligned.selectExpr(f"* EXCEPT ({column})", f"explode_outer({column}) AS {column}")
     return aligned
+
+
+def align_crowded_channels(rows: DataFrame, keys: Sequence[str], channels: Channels) -> DataFrame:
+    """The same result for instants with any number of rows, as a frozen clock leaves them. It takes many shuffles.
+
+    Each channel's rows at an instant are numbered, and the instant's combinations are counted out over as many
+    tasks as they need. A combination's number, read in the mixed radix of the channels' row counts, picks its rows.
+    """
+    rows = checkpointed(rows.selectExpr("*", "spark_partition_id() AS origin"))
+    sizes = {channel: f"size_{place}" for place, channel in enumerate(channels)}
+    first = f"part * {_COMBINATIONS_PER_TASK}"
+    aligned = (
+        rows.groupBy(*keys)
+        .agg(*exprs(*(f"greatest(count_if(channel = {string(name)}), 1) AS {size}" for name, size in sizes.items())))
+        .selectExpr("*", f"{' * '.join(sizes.values())} AS total")
+        .selectExpr("*", f"explode(sequence(0, (total - 1) div {_COMBINATIONS_PER_TASK})) AS part")
+        .repartition(task_count(rows.sparkSession), *keys, "part")
+        .selectExpr("*", f"explode(sequence({first}, least({first} + {_COMBINATIONS_PER_TASK}, total) - 1)) AS rest")
+    )
+    for channel, (column, value) in channels.items():
+        numbered = with_row_number(rows.where(f"channel = {string(channel)}"), keys, value, block="origin")
+        picks = aligned.selectExpr(
+            "* EXCEPT (rest)", f"rest % {sizes[channel]} AS row_no", f"rest div {sizes[channel]} AS rest"
+        )
+        choices = Lookup(numbered.selectExpr(*keys, "row_no", f"{value} AS {column}"), [*keys, "row_no"])
+        aligned = choices.join(picks, "left").drop("row_no")
+    return aligned.select(*keys, *(column for column, _ in channels.values()))

@@ -66,11 +66,12 @@ class Lookup:
     @cached_property
     def _is_listed(self) -> str | None:
         """A few text keys as a plain filter, which unlike a join lets scans skip partitions and row groups."""
+        if not self.row_count:
+            return "false"
         keys = self.table.select(*self._keys)
         if self.row_count > _LISTED_KEYS or not self._fits or [kind for _, kind in keys.dtypes] != ["string"]:
             return None
-        values = {value for (value,) in keys.collect()}
-        return f"({self._keys[0]} IN ({strings(sorted(values))}))" if values else "false"
+        return f"({self._keys[0]} IN ({strings(sorted({value for (value,) in keys.collect()}))}))"
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
         salts = rows.groupBy(*self._keys).agg(F.expr(f"ceil(count(*) / {self._rows_per_salt}) AS salts"))

@@ -21,11 +21,11 @@ _SUBJECT = ["subject_id"]
 _DROPOUT = 300 * MILLISECOND
 
 # A beat is the highest point of the smoothed wave within the shortest possible interval's reach. To tell it from
-# the second, lower hump of a slow pulse, it must also lie in the top part of the wave's range around it.
+# noise and from the second, lower hump of a slow pulse, it must also lie in the top part of the wave's range within
+# the longest possible interval, which always holds a true beat.
 _SMOOTHING = 40 * MILLISECOND
 _REFRACTORY = 250 * MILLISECOND
-_SURROUNDINGS = 750 * MILLISECOND
-_TOP_SHARE = "0.25D"
+_TOP_SHARE = "0.35D"
 _LONGEST_INTERVAL = 60 * SECOND // LOWEST_BPM
 
 
@@ -66,7 +66,7 @@ def wave_peaks(wave: DataFrame) -> DataFrame:
 
     The interval is null after a dropout. All steps share one shuffle, and the wide windows only see turning points.
     """
-    margin = _LONGEST_INTERVAL + _SURROUNDINGS + 2 * _DROPOUT
+    margin = 2 * (_LONGEST_INTERVAL + _DROPOUT)
     along = f"OVER ({in_block(_SUBJECT)})"
     smoothed = with_margins(wave, margin, margin).selectExpr(
         "*",
@@ -79,7 +79,7 @@ def wave_peaks(wave: DataFrame) -> DataFrame:
         f"(level - lag(level) {along}) * (lead(level) {along} - level) <= 0 AS turns",
         f"count_if(resumes) {along} AS stretch",
     ).where("turns OR resumes OR breaks_off")
-    around = between(_SUBJECT, -_SURROUNDINGS, _SURROUNDINGS)
+    around = between(_SUBJECT, -_LONGEST_INTERVAL, _LONGEST_INTERVAL)
     peaks = turning.selectExpr(
         "*",
         f"coalesce(level > max(level) {between(_SUBJECT, -_REFRACTORY, -1)}, true) AS tops_earlier",

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnigrid.sinks.subject_table import SubjectTable, by_day, in_time_order
+from somnigrid.sinks.subject_table import SubjectTable, as_partitioned, by_day, by_time_range
 from somnigrid.sources.study import Study
 from somnigrid.storage import output_folder
 
-# Device tables whose files follow each other in time; in the others, only each file is sorted.
-_TIME_ORDERED = ("empatica", "emfitqs", "ticwatch", "polarh10")
+# The device tables whose files follow each other in time. The wristband's comes in such ranges already.
+_TIME_ORDERED = {
+    "empatica": as_partitioned,
+    "emfitqs": by_time_range,
+    "ticwatch": by_time_range,
+    "polarh10": by_time_range,
+}
 
 
 class Outputs:
@@ -36,7 +41,7 @@ class Outputs:
 
     def write_device(self, device: str, rows: DataFrame, study: Study) -> None:
         """Replace one device's table for the subjects that ``study`` covers."""
-        self.device(device).replace(rows, study.subjects, in_time_order if device in _TIME_ORDERED else by_day)
+        self.device(device).replace(rows, study.subjects, _TIME_ORDERED.get(device, by_day))
 
     def store_device(self, device: str, rows: DataFrame, study: Study) -> DataFrame:
         """``write_device``, and then the table as it is stored."""

@@ -15,15 +15,19 @@ from somnigrid.storage import checkpointed, exists
 KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 
 
-def in_time_order(rows: DataFrame) -> DataFrame:
-    """Layout in which a subject's files, taken by name, are in time order. A large subject spans many tasks."""
-    by_range = rows.repartitionByRange(task_count(rows.sparkSession), "subject_id", "ts")
-    return by_range.sortWithinPartitions("subject_id", "ts")
+def by_time_range(rows: DataFrame) -> DataFrame:
+    """Partitioning with which a subject's files, taken by name, are in time order. A large subject spans many."""
+    return rows.repartitionByRange(task_count(rows.sparkSession), "subject_id", "ts")
 
 
-def by_day(rows: DataFrame, order: Sequence[str] = ("subject_id", "ts")) -> DataFrame:
-    """Layout that spreads a large subject by day and sorts each file. Unlike ranges, it needs no sampling pass."""
-    return rows.repartition(task_count(rows.sparkSession), "subject_id", F.to_date("ts")).sortWithinPartitions(*order)
+def by_day(rows: DataFrame) -> DataFrame:
+    """Partitioning that spreads a large subject by day. Unlike ranges, it needs no sampling pass."""
+    return rows.repartition(task_count(rows.sparkSession), "subject_id", F.to_date("ts"))
+
+
+def as_partitioned(rows: DataFrame) -> DataFrame:
+    """Keep the partitioning that the rows have."""
+    return rows
 
 
 class SubjectTable:
@@ -41,19 +45,20 @@ class SubjectTable:
         self,
         rows: DataFrame,
         covered: Callable[[], DataFrame] | None = None,
-        layout: Callable[[DataFrame], DataFrame] = by_day,
+        partitioning: Callable[[DataFrame], DataFrame] = by_day,
+        order: Sequence[str] = ("ts",),
     ) -> None:
         """Store ``rows`` in place of their subjects' earlier rows, and leave all other subjects untouched.
 
         ``covered`` gives all subjects that the run is responsible for, with or without rows. It is only called
-        if the table exists already.
+        if the table exists already. Every file is sorted by ``order``.
         """
         is_rerun = exists(self._spark, self.path)
         if is_rerun and covered is not None:
             rows = checkpointed(rows)
             rows = rows.unionByName(self._emptied(covered(), rows), allowMissingColumns=True)
-        writer = layout(rows).write.partitionBy("subject_id").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite" if is_rerun else "error")
+        writer = partitioning(rows).sortWithinPartitions("subject_id", *order).write.partitionBy("subject_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite" if is_rerun else "error")
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows: the columns of ``schema``, or else every column that any subject has."""

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from somnigrid.functions import paths
 from somnigrid.functions.clocks import AssembledClock, timestamp
 from somnigrid.sources.export_tree import SUBJECT_FOLDERS
+from somnigrid.sources.extra_fields import unknown_fields
 from somnigrid.sources.headed_csv import HeadedCsv
-from somnigrid.sources.study import InvalidStudyError
 
 CLOCK_FIELD = "Timestamp"
 
 _CLOCK = AssembledClock("substring_index(clock_text, '.', 1)", fields=("clock_text",))
-_MOST_MEASURES = 1000
 
 
 def read_external_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -31,11 +30,7 @@ def read_external_tables(spark: SparkSession, root: str) -> DataFrame:
         file_columns=[f"{paths.subject_of(path)} AS subject_id", f"{paths.device_named_in(path)} AS device"],
         wanted=f"NOT {paths.is_auxiliary('file_uri')} AND array_contains(header, '{CLOCK_FIELD}')",
     )
-    named = files.headers.selectExpr(f"explode(array_except(header, array('', '{CLOCK_FIELD}'))) AS name")
-    names = sorted(row.name for row in named.distinct().take(_MOST_MEASURES + 1))
-    if len(names) > _MOST_MEASURES:
-        raise InvalidStudyError(f"the ready-made tables name more than {_MOST_MEASURES} fields")
-
+    names = unknown_fields(files.headers, ["", CLOCK_FIELD])
     cells = {f"cell_{index}": name for index, name in enumerate(names)}
     fields = {"clock_text": (CLOCK_FIELD, "STRING"), **{cell: (name, "DOUBLE") for cell, name in cells.items()}}
     lines = _CLOCK.place(files.read(fields))

@@ -15,9 +15,10 @@ from somnigrid.functions import paths
 from somnigrid.functions.clocks import timestamp
 from somnigrid.functions.expressions import strings
 from somnigrid.session import side_by_side
-from somnigrid.sources.headed_csv import HeadedCsv
+from somnigrid.sources.extra_fields import columns_for, unknown_fields
 from somnigrid.sources.folders import batched_listing
-from somnigrid.sources.schemas import FILE_KEYS, RAW_SCHEMAS, empty_table
+from somnigrid.sources.headed_csv import HeadedCsv
+from somnigrid.sources.schemas import EXTENSIBLE_TABLES, FILE_KEYS, RAW_SCHEMAS, empty_table
 from somnigrid.storage import count_matches, qualified
 
 SUBJECT_FOLDERS = "Subject[0-9]*"
@@ -34,6 +35,7 @@ class _Dialect:
     place: tuple[str, str]
     fields: Mapping[str, tuple[str, str]]
     clock_fields: tuple[str, ...]
+    unused_fields: tuple[str, ...] = ()
     wanted: str = "true"
 
 
@@ -52,6 +54,7 @@ _DIALECTS = {
         paths.RAW_EXPORTS["ticwatch"],
         {"start_ms": ("start", "BIGINT"), "hr": ("value", "DOUBLE")},
         clock_fields=("start",),
+        unused_fields=("end",),
     ),
     "fitbit_rows": _Dialect(
         paths.RAW_EXPORTS["fitbit"],
@@ -69,6 +72,7 @@ _DIALECTS = {
         paths.RAW_EXPORTS["applewatch"],
         {"date_text": ("date", "STRING"), "time_text": ("time", "STRING"), "hr": ("hr", "DOUBLE")},
         clock_fields=("date", "time"),
+        unused_fields=("timezone",),
     ),
     "ecg_rows": _Dialect(
         paths.EXTERNAL_TABLES,
@@ -106,6 +110,15 @@ class ExportTree:
             )
         return self._files(name).read(_DIALECTS[name].fields).drop("channels")
 
+    def extended_table(self, name: str) -> DataFrame:
+        """One raw table with every further named field of its files as text."""
+        dialect, files, device = _DIALECTS[name], self._files(name), EXTENSIBLE_TABLES[name]
+        known = ["", *dialect.unused_fields, *(field for field, _ in dialect.fields.values())]
+        taken = [*dialect.fields, f"hr_{device}", f"pa_lvl_{device}"]
+        extras = columns_for(unknown_fields(files.headers, known), device, taken)
+        fields = {**dialect.fields, **{column: (field, "STRING") for column, field in extras.items()}}
+        return files.read(fields).drop("channels")
+
     def wristband_lines(self) -> DataFrame:
         """Every line of every wristband file once, with the ``channels`` that the file's name routes it to."""
         return self._files("empatica").read(_DIALECTS["empatica"].fields)

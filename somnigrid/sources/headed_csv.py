@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.expressions import evaluated_once, exprs
+from somnigrid.functions.expressions import evaluated_once, exprs, identifier
 from somnigrid.operators.lookup import Lookup
 from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import empty_table
@@ -48,6 +48,7 @@ class HeadedCsv:
 
     def read(self, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
         """The data lines, with the file columns and ``column: (field name, type)``; an absent field is null."""
+        fields = {identifier(column): field for column, field in fields.items()}
         picked = self._lookup.join(self._cells()).selectExpr(
             "* EXCEPT (file_uri, header, cells)",
             *(f"get(cells, {csv_text.position('header', name)}) AS {column}" for column, (name, _) in fields.items()),

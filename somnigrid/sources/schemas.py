@@ -29,6 +29,23 @@ RAW_SCHEMAS = {
 RECORDING_TABLES = tuple(name for name in RAW_SCHEMAS if name != "export_files")
 WHOLE_FILE_TABLES = ("emfit_files", "polar_files")
 
+# The tables of rows that may have further columns, and the device name with which those end.
+EXTENSIBLE_TABLES = {
+    "ticwatch_rows": "ticwatch",
+    "fitbit_rows": "fitbit",
+    "applewatch_rows": "applewatch",
+    "ecg_rows": "biosignalsplux",
+}
+
+
+class InvalidStudyError(ValueError):
+    """The input is not a study, or one of its tables lacks a column that the jobs need."""
+
+
+def column_names(table: str) -> list[str]:
+    """The declared columns of a raw table."""
+    return [column.split()[0] for column in RAW_SCHEMAS[table].split(", ")]
+
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""

@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from somnigrid.functions.expressions import identifier
 from somnigrid.operators.stack import stack
 from somnigrid.session import core_count, side_by_side
 from somnigrid.sources.export_tree import SUBJECT_FOLDERS, ExportTree
-from somnigrid.sources.schemas import RAW_SCHEMAS, RECORDING_TABLES, WHOLE_FILE_TABLES, empty_table
+from somnigrid.sources.schemas import (
+    EXTENSIBLE_TABLES,
+    RAW_SCHEMAS,
+    RECORDING_TABLES,
+    WHOLE_FILE_TABLES,
+    InvalidStudyError,
+    column_names,
+    empty_table,
+)
 from somnigrid.storage import count_matches, exists
 
 
-class InvalidStudyError(ValueError):
-    """The input is not a study, or one of its tables lacks a column that the jobs need."""
-
-
 class ParquetTables:
     """A folder with one ``<table>.parquet`` file or directory per raw table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._schemas: dict[str, StructType] = {}
 
     def table(self, name: str) -> DataFrame:
         """One raw table with its declared columns; empty if the device delivered nothing."""
@@ -37,11 +44,21 @@ class ParquetTables:
             return empty_table(self._spark, RAW_SCHEMAS[name])
         return self._spread(rows) if name in WHOLE_FILE_TABLES else rows
 
+    def extended_table(self, name: str) -> DataFrame:
+        """One raw table with its further columns too."""
+        if not exists(self._spark, self._path(name)):
+            return self.table(name)
+        schema = StructType.fromDDL(RAW_SCHEMAS[name])
+        for field in self._stored_schema(name):
+            if field.name.endswith(f"_{EXTENSIBLE_TABLES[name]}") and field.name.lower() not in column_names(name):
+                schema.add(field)
+        return self._spark.read.schema(schema).parquet(self._path(name))
+
     def faults(self) -> list[str]:
         """Required columns that a stored table lacks, or holds with another type."""
         required = {name: StructType.fromDDL(RAW_SCHEMAS[name]) for name in RECORDING_TABLES}
         present = [name for name in RECORDING_TABLES if exists(self._spark, self._path(name))]
-        stored = side_by_side(self._spark, lambda name: self._spark.read.parquet(self._path(name)).schema, present)
+        stored = side_by_side(self._spark, self._stored_schema, present)
         return [
             f"{name} needs the column {field.name} {field.dataType.simpleString()}"
             for name, schema in zip(present, stored)
@@ -52,6 +69,11 @@ class ParquetTables:
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
+    def _stored_schema(self, name: str) -> StructType:
+        if name not in self._schemas:
+            self._schemas[name] = self._spark.read.parquet(self._path(name)).schema
+        return self._schemas[name]
+
     def _spread(self, files: DataFrame) -> DataFrame:
         """A few compressed megabytes of text unfold into millions of lines, so use idle cores if there are any."""
         cores = core_count(self._spark)
@@ -77,13 +99,14 @@ class Study:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self._source.table(name)
-            if name in RECORDING_TABLES:
-                rows = self.of_named_subjects(rows)
-                for keep in self._filters:
-                    rows = keep(rows)
-            self._opened[name] = rows
+            self._opened[name] = self._filtered(rows) if name in RECORDING_TABLES else rows
         return self._opened[name]
 
+    def with_extras(self, name: str) -> tuple[DataFrame, list[str]]:
+        """A raw table together with the further fields of its exports, and those columns as quoted names."""
+        rows = self._source.extended_table(name)
+        return self._filtered(rows), [identifier(column) for column in rows.columns if column not in column_names(name)]
+
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Study:
         """The part of the study that remains when ``keep`` filters every table of recordings."""
         return Study(self.spark, self._source, (*self._filters, keep), self._named_subjects)
@@ -105,6 +128,9 @@ class Study:
         if faults:
             raise InvalidStudyError("; ".join(faults))
 
+    def _filtered(self, rows: DataFrame) -> DataFrame:
+        return reduce(lambda kept, keep: keep(kept), self._filters, self.of_named_subjects(rows))
+
 
 def open_study(spark: SparkSession, study_dir: str, subjects: Sequence[str] | None = None) -> Study:
     """Open a folder of raw Parquet tables or a tree of vendor exports, for all subjects or the named ones."""
