@@ -8,7 +8,7 @@ from somnigrid.devices import accelerometer, empatica
 from somnigrid.functions.clocks import MINUTE, SECOND, EpochSeconds, floor_to, timestamp
 from somnigrid.functions.expressions import double, exprs
 from somnigrid.functions.paths import CHANNELS
-from somnigrid.operators.blocks import BLOCK, OWN_BLOCK, all_blocks, earlier_blocks, previous, with_block_summary
+from somnigrid.operators.blocks import BLOCK, OWN_BLOCK, all_blocks, earlier_blocks, previous, with_summary_and_copies
 from somnigrid.operators.runs import summarize_runs
 from somnigrid.sources.schemas import FILE_KEYS
 from somnigrid.sources.study import open_study
@@ -46,7 +46,7 @@ def channel_fanout_audit(spark: SparkSession, study_dir: str) -> DataFrame:
 def sampling_rate_audit(spark: SparkSession, study_dir: str) -> DataFrame:
     """The real sampling rate of every wristband file, from the median step between its distinct times."""
     keys = [*FILE_KEYS, "channel"]
-    stamps = with_block_summary(
+    stamps = with_summary_and_copies(
         empatica.stamps(open_study(spark, study_dir)).selectExpr(*keys, "t", f"{OWN_BLOCK} AS block"),
         keys,
         ["max(t) AS last_t"],
@@ -54,13 +54,13 @@ def sampling_rate_audit(spark: SparkSession, study_dir: str) -> DataFrame:
     )
     # A repeated stamp makes a step of zero, and a file's first stamp a step of null.
     return (
-        stamps.selectExpr(*keys, f"t - coalesce({previous('t', keys)}, before_block) AS step")
+        stamps.selectExpr(*keys, "copies", f"t - coalesce({previous('t', keys)}, before_block) AS step")
         .groupBy(*keys, "step")
-        .agg(*exprs("count(*) AS n"))
+        .agg(*exprs("count(*) AS n", "sum(copies) AS copies"))
         .groupBy(*keys)
         .agg(
             *exprs(
-                "sum(n) AS row_count",
+                "sum(copies) AS row_count",
                 "sum(IF(step = 0, 0, n)) AS stamp_count",
                 f"percentile(nullif(step, 0), 0.5, n) / {SECOND} AS median_step_s",
                 f"max(nullif(step, 0)) / {SECOND} AS max_step_s",

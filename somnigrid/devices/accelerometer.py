@@ -10,7 +10,14 @@ from somnigrid.functions.activity import CUT_POINTS, label_of, level_code
 from somnigrid.functions.clocks import EpochSeconds, timestamp
 from somnigrid.functions.expressions import double, exprs
 from somnigrid.functions.measures import finite, norm
-from somnigrid.operators.blocks import with_row_number
+from somnigrid.operators.blocks import (
+    BLOCK,
+    CROWDED_BLOCK_ROWS,
+    OWN_BLOCK,
+    earlier_blocks,
+    in_block,
+    with_summary_and_copies,
+)
 from somnigrid.sources.schemas import FILE_KEYS
 from somnigrid.sources.study import open_study
 
@@ -61,20 +68,28 @@ def complete_samples(raw: DataFrame) -> DataFrame:
     return complete.selectExpr("*", f"{norm(AXES)} AS magnitude")
 
 
-def epochs(timed: DataFrame, rule: EpochRule = EpochRule()) -> DataFrame:
-    """One row per file and epoch, with ``count_<signal>`` and ``level_<signal>`` for each axis and the magnitude."""
+def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), crowded_above: int = CROWDED_BLOCK_ROWS) -> DataFrame:
+    """One row per file and epoch, with ``count_<signal>`` and ``level_<signal>`` for each axis and the magnitude.
+
+    A file's samples are sorted hour by hour, and each hour goes on counting where the hours before it end.
+    """
     order = ", ".join(["ts_machine", *(f"{axis} NULLS LAST" for axis in AXES)])
+    before = f"coalesce(sum(block_rows) {earlier_blocks(FILE_KEYS)}, 0) AS rows_before"
+    up_to_here = f"sum(copies) OVER ({in_block(FILE_KEYS, order)} ROWS UNBOUNDED PRECEDING)"
+    length = rule.length
     return (
-        with_row_number(timed, FILE_KEYS, order)
-        .selectExpr("*", f"row_no div {rule.length} AS epoch_no")
+        with_summary_and_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), FILE_KEYS, [], [before], crowded_above)
+        .selectExpr("*", f"rows_before + {up_to_here} AS until")
+        .selectExpr("*", f"explode(sequence((until - copies) div {length}, (until - 1) div {length})) AS epoch_no")
+        .selectExpr("*", f"least(until, (epoch_no + 1) * {length}) - greatest(until - copies, epoch_no * {length}) AS n")
         .groupBy(*FILE_KEYS, "epoch_no")
         .agg(
             *exprs(
                 "min(ts_machine) AS ts_machine",
                 "min(t) AS first_t",
                 "max(t) AS last_t",
-                "count(*) AS sample_count",
-                *(f"{double(rule.gain)} * sum(abs({value})) AS count_{name}" for name, value in SIGNALS.items()),
+                "sum(n) AS sample_count",
+                *(f"{double(rule.gain)} * sum(n * abs({value})) AS count_{name}" for name, value in SIGNALS.items()),
             )
         )
         .selectExpr("*", *(f"{level_code(f'count_{name}', rule.cut_points)} AS level_{name}" for name in SIGNALS))
@@ -82,14 +97,27 @@ def epochs(timed: DataFrame, rule: EpochRule = EpochRule()) -> DataFrame:
 
 
 def labelled_samples(raw: DataFrame, rule: EpochRule = EpochRule()) -> DataFrame:
-    """The samples, with an epoch's level codes on those that share its first stamp and null on all others."""
+    """The samples, with an epoch's level codes on those that share its first stamp and null on all others.
+
+    An hour's labels travel as one small map. They join on the key by which the samples were shuffled to be sorted,
+    so that shuffle serves both steps.
+    """
     timed = samples(raw)
     labels = (
         epochs(timed, rule)
-        .groupBy("ts_machine", *FILE_KEYS)
-        .agg(*exprs(*(f"min_by({level}, epoch_no) AS {level}" for level in LEVEL_COLUMNS)))
+        .selectExpr("*", f"first_t div {BLOCK} AS block")
+        .repartition("block", *FILE_KEYS)
+        .groupBy("block", *FILE_KEYS, "ts_machine")
+        .agg(*exprs(f"min_by(struct({', '.join(LEVEL_COLUMNS)}), epoch_no) AS levels"))
+        .groupBy("block", *FILE_KEYS)
+        .agg(*exprs("map_from_entries(collect_list(struct(ts_machine, levels))) AS labels"))
+    )
+    return (
+        timed.selectExpr("*", f"{OWN_BLOCK} AS block")
+        .join(labels, ["block", *FILE_KEYS], "left")
+        .selectExpr("* EXCEPT (block, labels)", "try_element_at(labels, ts_machine) AS levels")
+        .selectExpr("* EXCEPT (levels)", "levels.*")
     )
-    return timed.join(labels, ["ts_machine", *FILE_KEYS], "left")
 
 
 def accelerometer_features(spark: SparkSession, study_dir: str, rule: EpochRule = EpochRule()) -> DataFrame:

@@ -9,17 +9,17 @@ from somnigrid.functions.activity import label_of
 from somnigrid.functions.clocks import HOUR, MINUTE, floor_to, timestamp
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.models.held_out import balanced_gaussian_classifier, predict_held_out
-from somnigrid.physiology.movement import movement
+from somnigrid.physiology.movement import movement, relative
 from somnigrid.plans.protocol import Matching, Protocol, anchors_of_study
 from somnigrid.sources.study import open_study
 
 # Beside the movement: how much the axes vary, and the magnitude's interquartile range, which single jolts do not
 # disturb. Both are relative to the magnitude, so the accelerometer's unit does not matter.
 _MOTION_MEASURES = (
-    "coalesce(try_divide(sqrt(var_pop(ax) + var_pop(ay) + var_pop(az)), avg(magnitude)), 0) AS sway",
+    f"{relative('sqrt(var_pop(ax) + var_pop(ay) + var_pop(az))', 'avg(magnitude)')} AS sway",
     "percentile(magnitude, array(0.25, 0.5, 0.75)) AS quartiles",
 )
-_SPREAD = "coalesce(try_divide(quartiles[2] - quartiles[0], quartiles[1]), 0)"
+_SPREAD = relative("quartiles[2] - quartiles[0]", "quartiles[1]")
 _MOTION_FEATURES = tuple(f"ln({measure} + 0.001D)" for measure in ("sway", _SPREAD))
 
 # A longer phase spans several visits and says nothing about the minutes in it.

@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 
 from somnigrid.functions.clocks import HOUR
 from somnigrid.functions.expressions import exprs
+from somnigrid.storage import checkpointed
 
 BLOCK = HOUR
 OWN_BLOCK = f"t div {BLOCK}"
 
+# An hour at 64 Hz has 230,400 rows.
+CROWDED_BLOCK_ROWS = 1_000_000
+
 
 def in_block(keys: Sequence[str], order: str = "t") -> str:
     """Window specification: the rows of one key in one block, in order."""
@@ -69,6 +73,26 @@ def with_block_summary(
     return rows.join(block_summary(rows, keys, per_block, across), ["block", *keys], "left")
 
 
+def with_summary_and_copies(
+    rows: DataFrame,
+    keys: Sequence[str],
+    per_block: Sequence[str],
+    across: Sequence[str],
+    crowded_above: int = CROWDED_BLOCK_ROWS,
+) -> DataFrame:
+    """``with_block_summary`` for raw rows that go on to be sorted block by block. Each stands for ``copies`` rows.
+
+    Time bounds a block only as long as the clock runs. If the summary shows a crowded block, equal rows are counted
+    before they are shuffled, which shrinks a flood of copies to one row and a frozen clock to its distinct readings.
+    """
+    summary = checkpointed(block_summary(rows, keys, [*per_block, "count(*) AS block_rows"], [*across, "block_rows"]))
+    if summary.where(f"block_rows > {crowded_above}").isEmpty():
+        counted = rows.selectExpr("*", "1L AS copies")
+    else:
+        counted = rows.groupBy(*rows.columns).agg(*exprs("count(*) AS copies"))
+    return counted.join(summary.drop("block_rows"), ["block", *keys], "left")
+
+
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, block: str = OWN_BLOCK) -> DataFrame:
     """Add ``block``, ``row_no`` (from 0 within the key, by ``order``) and ``key_rows`` (the key's row count).
 

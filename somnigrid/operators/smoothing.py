@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.clocks import DAY, SECOND
+from somnigrid.session import task_count
 
 
 def solve_chain(weight: np.ndarray, pull: np.ndarray, links: np.ndarray) -> list[float]:
@@ -56,7 +57,7 @@ def _solve_ends(ends: pd.DataFrame) -> pd.DataFrame:
     inner = ends["inner_link"].to_numpy(dtype=float)[1:]
     links = np.where(np.isnan(inner), _links(ends), inner)
     levels = solve_chain(ends["weight"].to_numpy(), ends["pull"].to_numpy(), links)
-    return ends[["series", "day", "t"]].assign(level=levels)
+    return ends.drop(columns="inner_link").assign(level=levels)
 
 
 def _fill_day(day: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
@@ -77,9 +78,9 @@ def smooth_series(nodes: DataFrame) -> DataFrame:
     The levels minimise, per series, the weighted squared distances to the observations plus each squared step
     divided by its length in seconds. ``t`` must be unique per series.
     """
-    by_day = nodes.selectExpr("*", f"t div {DAY} AS day")
-    chain = by_day.select("series", "day", "t", "weight", "pull")
-    ends = chain.groupBy("series", "day").applyInPandas(_reduce_day, chain.selectExpr("*", "double(NULL) AS inner_link").schema)
-    solved = ends.groupBy("series").applyInPandas(_solve_ends, chain.selectExpr("series", "day", "t", "double(NULL) AS level").schema)
-    paired = by_day.groupBy("series", "day").cogroup(solved.groupBy("series", "day"))
-    return paired.applyInPandas(_fill_day, by_day.selectExpr("*", "double(NULL) AS level").schema).drop("day")
+    tasks, day = task_count(nodes.sparkSession), ["series", "day"]
+    by_day = nodes.selectExpr("*", f"t div {DAY} AS day").repartition(tasks, *day)
+    with_link, with_level = (by_day.selectExpr("*", f"double(NULL) AS {name}").schema for name in ("inner_link", "level"))
+    ends = by_day.groupBy(*day).applyInPandas(_reduce_day, with_link)
+    solved = ends.repartition(tasks, "series").groupBy("series").applyInPandas(_solve_ends, with_level)
+    return by_day.groupBy(*day).cogroup(solved.groupBy(*day)).applyInPandas(_fill_day, with_level).drop("day")

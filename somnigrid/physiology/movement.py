@@ -13,6 +13,11 @@ from somnigrid.functions.expressions import exprs
 MIN_SAMPLES = 8
 
 
+def relative(spread: str, level: str) -> str:
+    """A spread as a share of its level; 0 where the level is 0."""
+    return f"nanvl(coalesce(try_divide({spread}, {level}), 0), 0)"
+
+
 def movement(raw_acc: DataFrame, width: int = MINUTE, also: Sequence[str] = ()) -> DataFrame:
     """Per subject and time bucket with enough samples: the magnitude's standard deviation over its mean.
 
@@ -22,7 +27,7 @@ def movement(raw_acc: DataFrame, width: int = MINUTE, also: Sequence[str] = ())
         accelerometer.complete_samples(raw_acc)
         .selectExpr("* EXCEPT (t)", f"{floor_to(width)} AS t")
         .groupBy("t", "subject_id")
-        .agg(*exprs("count(*) AS n", "coalesce(try_divide(stddev_pop(magnitude), avg(magnitude)), 0) AS movement", *also))
+        .agg(*exprs("count(*) AS n", f"{relative('stddev_pop(magnitude)', 'avg(magnitude)')} AS movement", *also))
         .where(f"n >= {MIN_SAMPLES}")
         .drop("n")
     )

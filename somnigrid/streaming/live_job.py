@@ -18,7 +18,7 @@ from somnigrid.operators.lookup import Lookup
 from somnigrid.session import core_count, scoped_settings
 from somnigrid.sinks.revised_table import RevisedTable
 from somnigrid.sources.schemas import RAW_SCHEMAS, empty_table
-from somnigrid.storage import output_folder
+from somnigrid.storage import output_folder, qualified
 
 # Used for a query unless the session sets them itself.
 _STATE_DEFAULTS = {
@@ -26,6 +26,13 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, Spark's usual way to rename a checkpoint file starts several shell commands each time.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -57,19 +64,24 @@ class LiveJob(ABC):
 
         The first start fixes the number of state partitions for good; by default there is one per core.
         """
-        streams = [
-            self.spark.readStream.schema(RAW_SCHEMAS[table])
-            .options(recursiveFileLookup=True, **({"maxFilesPerTrigger": files_per_batch[table]} if files_per_batch else {}))
-            .parquet(f"{inbox}/{table}")
-            for table in self.tables
-        ]
+        streams = [self._stream(inbox, table, (files_per_batch or {}).get(table)) for table in self.tables]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        settings = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        settings["spark.sql.shuffle.partitions"] = state_partitions or core_count(self.spark)
-        with scoped_settings(self.spark, settings):
+        with scoped_settings(self.spark, self._settings(state_partitions or core_count(self.spark))):
             return triggered.start()
 
+    def _stream(self, inbox: str, table: str, files_per_batch: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{inbox}/{table}")
+
+    def _settings(self, state_partitions: int) -> dict[str, object]:
+        is_local = qualified(self.spark, self.folder).startswith("file:")
+        defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if is_local else {})}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        return {**unset, "spark.sql.shuffle.partitions": state_partitions}
+
 
 class LiveAggregate(LiveJob):
     """A stateful aggregate whose changed rows every batch upserts into the stored table ``totals``."""

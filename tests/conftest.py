@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,22 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start ``work(job)`` for the ``job`` of each selected case of a test, and return the futures by job.
+
+    On tiny inputs a job mostly waits for its own planning, so running a few at once saves most of the time.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(test, work):
+        jobs = [case.callspec.params["job"] for case in request.session.items if case.function is test]
+        return {job: pool.submit(work, job) for job in jobs}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def awkward_study(tmp_path_factory):
     """A small study with every kind of dirt, whose visits cross hours, midnight and daylight-saving changes."""
