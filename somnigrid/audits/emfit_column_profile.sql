@@ -3,7 +3,8 @@ WITH in_headers AS (
     SELECT field_name, count(*) AS file_count, count(DISTINCT subject_id) AS subject_count,
            count(DISTINCT list_position(header, field_name)) AS position_count, sum(data_lines)::BIGINT AS line_count
     FROM (
-        SELECT subject_id, lines[1] AS header, len(lines) - 1 AS data_lines, unnest(list_distinct(lines[1])) AS field_name
+        SELECT subject_id, lines[1] AS header, len(lines) - 1 AS data_lines,
+               unnest(list_distinct(lines[1])) AS field_name
         FROM file_lines WHERE table_name = 'emfit_files'
     )
     GROUP BY ALL

@@ -44,10 +44,14 @@ def _fingerprints(study: Study) -> DataFrame:
     values = ("ts_machine", "ts_empt", "reading")
     row = ", ".join(["channel", *values, *(f"isnull({value})" for value in values)])
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, {row}) AS DECIMAL(28, 0)))" for seed in (1, 2))
-    of_rows = study["empatica_channels"].groupBy(*FILE_KEYS).agg(*exprs(f"concat_ws(' ', count(*), {sums}) AS fingerprint"))
+    of_rows = study["empatica_channels"].groupBy(*FILE_KEYS).agg(
+        *exprs(f"concat_ws(' ', count(*), {sums}) AS fingerprint")
+    )
     by_table = {
         "empatica_channels": of_rows,
-        **{name: study[name].selectExpr(*FILE_KEYS, "sha2(csv_text, 256) AS fingerprint") for name in WHOLE_FILE_TABLES},
+        **{
+            name: study[name].selectExpr(*FILE_KEYS, "sha2(csv_text, 256) AS fingerprint") for name in WHOLE_FILE_TABLES
+        },
     }
     return stack(files.selectExpr(f"'{name}' AS table_name", "*") for name, files in by_table.items())
 

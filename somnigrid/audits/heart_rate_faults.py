@@ -79,7 +79,11 @@ def phase_coverage(spark: SparkSession, study_dir: str, protocol: Protocol = Pro
     return (
         hours.selectExpr("*", f"first_t - max(last_t) {earlier_blocks(keys)} AS step_into_hour")
         .groupBy(*keys)
-        .agg(*exprs("min(first_t) AS lo", "max(last_t) AS hi", "sum(n) AS n", "max(greatest(step, step_into_hour)) AS step"))
+        .agg(
+            *exprs(
+                "min(first_t) AS lo", "max(last_t) AS hi", "sum(n) AS n", "max(greatest(step, step_into_hour)) AS step"
+            )
+        )
         .selectExpr(
             *keys,
             f"{INNER_SECONDS} AS inner_seconds",

@@ -1,7 +1,8 @@
 -- uses: file_catalog
 WITH expected AS (
     SELECT subject_id, unnest([
-        'Acc', 'Batt', 'Bvp', 'Gsr', 'Hr', 'Ibi', 'Tag', 'Tmp', 'emfitqs', 'ticwatch', 'polarh10', 'fitbit', 'applewatch'
+        'Acc', 'Batt', 'Bvp', 'Gsr', 'Hr', 'Ibi', 'Tag', 'Tmp', 'emfitqs', 'ticwatch', 'polarh10', 'fitbit',
+        'applewatch'
     ]) AS export_name
     FROM (SELECT DISTINCT subject_id FROM file_catalog WHERE subject_id IS NOT NULL)
 ), delivered AS (

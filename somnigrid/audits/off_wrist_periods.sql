@@ -7,7 +7,8 @@ WITH judged AS (
     GROUP BY 1, 2
     HAVING warmth IS NOT NULL AND conductance IS NOT NULL
 ), marked AS (
-    SELECT *, CASE WHEN lag(is_off) OVER along AND ts <= lag(ts) OVER along + INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS opens
+    SELECT *, CASE WHEN lag(is_off) OVER along AND ts <= lag(ts) OVER along + INTERVAL 5 MINUTE
+                   THEN 0 ELSE 1 END AS opens
     FROM judged
     WINDOW along AS (PARTITION BY subject_id ORDER BY ts)
 )

@@ -6,7 +6,8 @@ WITH expected AS (
     FROM phase_bounds
 ), covered AS (
     SELECT subject_id, phase, source,
-           greatest(date_diff('second', lag(ts, 1, lo) OVER along, ts), date_diff('second', ts, lead(ts, 1, hi) OVER along))
+           greatest(date_diff('second', lag(ts, 1, lo) OVER along, ts),
+               date_diff('second', ts, lead(ts, 1, hi) OVER along))
                - 1 AS gap
     FROM heart_rate_seconds JOIN phase_bounds USING (subject_id)
     WHERE ts > lo AND ts < hi

@@ -24,7 +24,11 @@ def approx_channel_quantiles(spark: SparkSession, study_dir: str) -> DataFrame:
     present = open_study(spark, study_dir)["empatica_channels"].where(f"{finite('reading')} IS NOT NULL")
     return (
         present.groupingSets([["channel", "subject_id"], ["channel"]], "channel", "subject_id")
-        .agg(*exprs("count(*) AS reading_count", f"approx_percentile(reading, array({fractions}), {_RANK_ACCURACY}) AS p"))
+        .agg(
+            *exprs(
+                "count(*) AS reading_count", f"approx_percentile(reading, array({fractions}), {_RANK_ACCURACY}) AS p"
+            )
+        )
         .selectExpr(
             "IF(subject_id IS NULL, 'cohort', 'subject') AS scope",
             "coalesce(subject_id, '') AS subject_id",

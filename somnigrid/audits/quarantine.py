@@ -13,7 +13,9 @@ from somnigrid.sources.schemas import FILE_KEYS, RECORDING_TABLES
 from somnigrid.sources.study import open_study
 from somnigrid.sources.whole_files import split_sections
 
-QUARANTINE_SCHEMA = "table_name STRING, subject_id STRING, source_file STRING, raw_clock STRING, reason STRING, record STRING"
+QUARANTINE_SCHEMA = (
+    "table_name STRING, subject_id STRING, source_file STRING, raw_clock STRING, reason STRING, record STRING"
+)
 
 _PREAMBLE_LINES = {"emfit_files": 0, "polar_files": polar.PREAMBLE_LINES}
 

@@ -1,7 +1,8 @@
 -- uses: wristband_stamps
 WITH steps AS (
     SELECT subject_id, source_file, channel, count(*) AS n,
-           date_diff('microsecond', lag(ts) OVER (PARTITION BY subject_id, source_file, channel ORDER BY ts), ts) AS step
+           date_diff('microsecond', lag(ts) OVER (PARTITION BY subject_id, source_file, channel ORDER BY ts), ts)
+               AS step
     FROM wristband_stamps
     GROUP BY subject_id, source_file, channel, ts
 )

@@ -1,6 +1,7 @@
 -- uses: watch_seconds
 WITH marked AS (
-    SELECT *, CASE WHEN bpm = lag(bpm) OVER along AND ts <= lag(ts) OVER along + INTERVAL 120 SECOND THEN 0 ELSE 1 END AS opens
+    SELECT *, CASE WHEN bpm = lag(bpm) OVER along AND ts <= lag(ts) OVER along + INTERVAL 120 SECOND
+                   THEN 0 ELSE 1 END AS opens
     FROM watch_seconds
     WINDOW along AS (PARTITION BY subject_id, source ORDER BY ts)
 )

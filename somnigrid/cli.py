@@ -16,10 +16,11 @@ from somnigrid.plans.preprocess import preprocess_devices, stored_devices
 from somnigrid.plans.protocol import Matching
 from somnigrid.plans.refresh import refresh_after_uploads
 from somnigrid.plans.resume import continue_cohort_run
-from somnigrid.plans.segmentation import segment_stored_devices
+from somnigrid.plans.segmentation import phases_to_publish, segment_stored_devices
 from somnigrid.plans.training_set import prepare_cohort, publish, training_manifest
 from somnigrid.session import build_session
 from somnigrid.sinks.outputs import Outputs
+from somnigrid.sources.device_csv import read_external_tables
 
 _ARGUMENTS = {
     "study": {"help": "a tree of vendor CSV exports, or a folder of raw Parquet tables"},
@@ -35,6 +36,7 @@ _ARGUMENTS = {
         "default": Matching.TIME_OF_DAY,
         "help": "compare with the phase bounds by time_of_day (default) or absolute date and time",
     },
+    "--other-tables": {"action": "store_true", "help": "also fuse a tree's ready-made tables of no known device"},
     "--instalments": {"type": int, "default": 1, "help": "into how many parts to divide the unfinished subjects"},
     "--stop-after": {"type": int, "help": "end this attempt after so many instalments"},
     "--since": {"required": True, "help": "take in the files uploaded after this time, such as '2024-05-01 00:00:00'"},
@@ -46,7 +48,9 @@ _ARGUMENTS = {
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all three stages, from raw exports to the training set."""
-    training_manifest(prepare_cohort(spark, args.study, args.output, args.zone, args.subjects, args.matching)).show()
+    others = [read_external_tables(spark, args.study).where("device IS NULL")] if args.other_tables else []
+    published = prepare_cohort(spark, args.study, args.output, args.zone, args.subjects, args.matching, others)
+    training_manifest(published).show()
 
 
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,7 +72,8 @@ def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the stored device and phase tables as one CSV file per subject each."""
     outputs = Outputs(spark, args.output)
     devices = write_device_files(stored_devices(outputs), outputs.path("device_csv"))
-    print(f"{devices} device files and {write_training_files(outputs, outputs.path('training_csv'))} training files")
+    training = write_training_files(phases_to_publish(outputs), outputs.path("training_csv"))
+    print(f"{devices} device files and {training} training files written")
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,7 +109,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], list[str]]] = {
-    "prepare": (_prepare, ["study", "output", "--zone", "--subjects", "--matching"]),
+    "prepare": (_prepare, ["study", "output", "--zone", "--subjects", "--matching", "--other-tables"]),
     "preprocess": (_preprocess, ["study", "output", "--zone", "--subjects"]),
     "segment": (_segment, ["study", "output", "--subjects", "--matching"]),
     "publish": (_publish, ["output"]),

@@ -81,7 +81,9 @@ def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), crowded_above: int =
         with_summary_and_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), FILE_KEYS, [], [before], crowded_above)
         .selectExpr("*", f"rows_before + {up_to_here} AS until")
         .selectExpr("*", f"explode(sequence((until - copies) div {length}, (until - 1) div {length})) AS epoch_no")
-        .selectExpr("*", f"least(until, (epoch_no + 1) * {length}) - greatest(until - copies, epoch_no * {length}) AS n")
+        .selectExpr(
+            "*", f"least(until, (epoch_no + 1) * {length}) - greatest(until - copies, epoch_no * {length}) AS n"
+        )
         .groupBy(*FILE_KEYS, "epoch_no")
         .agg(
             *exprs(

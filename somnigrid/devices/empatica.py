@@ -14,6 +14,7 @@ from somnigrid.functions.measures import bpm_from_interval, finite, valid_bpm
 from somnigrid.operators.align import align_channels, align_crowded_channels
 from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
+from somnigrid.session import together
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_time_range
 from somnigrid.sources.schemas import FILE_KEYS
@@ -50,7 +51,9 @@ def signal(raw: DataFrame, channel: str, usable: str = "reading IS NOT NULL") ->
 
 def stamps(study: Study, *channels: str) -> DataFrame:
     """When each wristband row was taken: the given channels, or all, and the accelerometer as channel ``Acc``."""
-    movement = accelerometer.samples(study["empatica_acc"]).selectExpr(*FILE_KEYS, "'Acc' AS channel", "ts_machine", "t")
+    movement = accelerometer.samples(study["empatica_acc"]).selectExpr(
+        *FILE_KEYS, "'Acc' AS channel", "ts_machine", "t"
+    )
     return samples(study["empatica_channels"], *channels).drop("reading").unionByName(movement)
 
 
@@ -72,11 +75,15 @@ def normalize(
     keys = ["ts", "subject_id", "ts_machine"]
     channels = {"Acc": ("acc", "axes"), **{name: (column, "reading") for name, column in CHANNEL_COLUMNS.items()}}
     axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS])}) AS axes"
-    movement = accelerometer.labelled_samples(study["empatica_acc"], rule).selectExpr("*", "'Acc' AS channel", axes)
+    labelled, crowded = together(
+        study.spark,
+        lambda: accelerometer.labelled_samples(study["empatica_acc"], rule),
+        lambda: _crowded_minutes(study, crowded_above),
+    )
+    movement = labelled.selectExpr("*", "'Acc' AS channel", axes)
     rows = stack([movement, samples(study["empatica_channels"], *CHANNEL_COLUMNS)]).selectExpr(
         f"{timestamp('t', zone)} AS ts", *keys[1:], f"t div {MINUTE} AS minute", "channel", "axes", "reading"
     )
-    crowded = _crowded_minutes(study, crowded_above)
     aligned = align_channels(by_time_range(crowded.not_matching(rows)), keys, channels)
     if crowded.row_count:
         aligned = by_time_range(aligned.unionByName(align_crowded_channels(crowded.matching(rows), keys, channels)))

@@ -8,6 +8,7 @@ WITH per_source AS (
 )
 SELECT subject_id, bucket_ts, count(*) AS source_count, median(bpm) AS consensus_bpm,
        min(bpm) AS low_bpm, max(bpm) AS high_bpm,
-       CASE WHEN count(*) >= 3 AND max(distance) > 15 THEN first(source ORDER BY distance DESC, source) END AS stray_source
+       CASE WHEN count(*) >= 3 AND max(distance) > 15
+            THEN first(source ORDER BY distance DESC, source) END AS stray_source
 FROM distances
 GROUP BY ALL

@@ -2,7 +2,8 @@
 -- uses: channel_samples, emfit_table, polar_table, ticwatch_table, fitbit_table, applewatch_table, ecg_table
 SELECT subject_id, 'empatica' AS source, ts, reading AS bpm FROM channel_samples WHERE channel = 'Hr' AND ts IS NOT NULL
 UNION ALL
-SELECT subject_id, 'ibi_empatica', ts, 60 / nullif(reading, 0) FROM channel_samples WHERE channel = 'Ibi' AND ts IS NOT NULL
+SELECT subject_id, 'ibi_empatica', ts, 60 / nullif(reading, 0)
+FROM channel_samples WHERE channel = 'Ibi' AND ts IS NOT NULL
 UNION ALL SELECT subject_id, 'emfitqs', ts, hr_emfitqs FROM emfit_table
 UNION ALL SELECT subject_id, 'polarh10', ts, hr_polarh10 FROM polar_table
 UNION ALL SELECT subject_id, 'ticwatch', ts, hr_ticwatch FROM ticwatch_table

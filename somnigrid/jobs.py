@@ -43,6 +43,7 @@ BATCH_JOBS = {
         training_set.prepare_cohort,
         preprocess.preprocess_devices,
         fusion.fuse_devices,
+        fusion.fuse_ready_made_tables,
         segmentation.segment_protocol,
         segmentation.segment_protocol_absolute,
         training_set.publish_training_set,
@@ -50,6 +51,7 @@ BATCH_JOBS = {
         resume.resume_cohort_run,
         watch_merge.merge_applewatch_exports,
         csv_export.export_device_csv,
+        csv_export.export_training_csv,
         ingest.summarize_export_tree,
         catalog.catalog_export_files,
         protocol.phase_bounds,

@@ -84,7 +84,9 @@ def _refine(points: DataFrame, centres: list, k: int) -> tuple[list, list[int]]:
             .collect()
         )
         splittable = [cluster.farthest for cluster in clusters if cluster.farthest and len(clusters) < k]
-        is_stable = sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.n for cluster in clusters)
+        is_stable = sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(
+            cluster.n for cluster in clusters
+        )
         if is_stable and not splittable and len(order) == len(clusters):
             break
         earlier, order = centres, [cluster.cluster for cluster in sorted(clusters, key=lambda c: (c.bpm, c.mean))]
@@ -111,4 +113,6 @@ def cluster_body_states(spark: SparkSession, study_dir: str, states: int = 4) ->
     study = open_study(spark, study_dir)
     rates = fitbit.minutes(study["fitbit_rows"]).selectExpr("t", "subject_id", "median_bpm AS bpm")
     minutes = movement(study["empatica_acc"]).join(rates.where("bpm IS NOT NULL"), ["t", "subject_id"])
-    return with_states(minutes, states).selectExpr("subject_id", f"{timestamp()} AS minute_ts", "movement", "bpm", "state_no")
+    return with_states(minutes, states).selectExpr(
+        "subject_id", f"{timestamp()} AS minute_ts", "movement", "bpm", "state_no"
+    )

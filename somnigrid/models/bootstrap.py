@@ -52,13 +52,19 @@ def bootstrap_means(
     numbered = with_row_number(totals, ["source"], "subject_id", f"pmod(hash(subject_id), {_NUMBERING_BLOCKS})")
     tails = {"ci_low": (1 - confidence) / 2, "ci_high": (1 + confidence) / 2}
     return (
-        numbered.selectExpr("source", "double(total) AS total", "n", "row_no", "key_rows", f"row_no div {shard_size} AS shard")
+        numbered.selectExpr(
+            "source", "double(total) AS total", "n", "row_no", "key_rows", f"row_no div {shard_size} AS shard"
+        )
         .groupBy("source", "shard")
         .applyInPandas(resample, "source STRING, resample BIGINT, total DOUBLE, n BIGINT")
         .groupBy("source", "resample")
         .agg(*exprs(f"double(sum(CAST(total AS {_EXACT}))) / sum(n) AS mean"))
         .groupBy("source")
-        .agg(*exprs(*(f"percentile_disc({double(p)}) WITHIN GROUP (ORDER BY mean) AS {name}" for name, p in tails.items())))
+        .agg(
+            *exprs(
+                *(f"percentile_disc({double(p)}) WITHIN GROUP (ORDER BY mean) AS {name}" for name, p in tails.items())
+            )
+        )
     )
 
 

@@ -38,7 +38,9 @@ def learn_heart_rate_correction(spark: SparkSession, study_dir: str) -> DataFram
         .selectExpr("subject_id", "source", "t", "bpm", "reference_bpm", f"{median_of_sorted('ranked')} AS local_bpm")
     )
     deviation = _clamped("bpm - local_bpm", -_TRUSTED_DEVIATION_BPM, _TRUSTED_DEVIATION_BPM)
-    features = [f"IF(source = '{watch}', {term}, 0)" for watch in WATCHES for term in ("1", "local_bpm - 80", deviation)]
+    features = [
+        f"IF(source = '{watch}', {term}, 0)" for watch in WATCHES for term in ("1", "local_bpm - 80", deviation)
+    ]
     remainder = _clamped("reference_bpm - local_bpm", -_TRUSTED_ERROR_BPM, _TRUSTED_ERROR_BPM)
     corrected = _clamped("local_bpm + prediction", LOWEST_BPM, HIGHEST_BPM)
     return predict_held_out(pairs, features, remainder, ridge_regression).selectExpr(

@@ -45,7 +45,10 @@ class _Trial:
 
 def _best_trials(points: DataFrame, lines: Mapping[str, np.ndarray]) -> dict[str, _Trial]:
     """One pass that evaluates a few candidate lines for every source. Of equally good ones, the first is kept."""
-    curvatures = {"curvature": f"int(abs(r) <= {HUBER_BPM})", "reweighted": f"{HUBER_BPM} / greatest(abs(r), {HUBER_BPM})"}
+    curvatures = {
+        "curvature": f"int(abs(r) <= {HUBER_BPM})",
+        "reweighted": f"{HUBER_BPM} / greatest(abs(r), {HUBER_BPM})",
+    }
     sums = (
         points.selectExpr("*", f"posexplode(try_element_at({constant(lines)}, source)) AS (trial, line)")
         .selectExpr("*", "y - line[0] - line[1] * x AS r")
@@ -90,6 +93,8 @@ def fit_huber_lines(pairs: DataFrame) -> list[tuple[str, int, float, float, floa
 
 def robust_device_calibration(spark: SparkSession, study_dir: str) -> DataFrame:
     """For each consumer device, over the whole cohort: the line that turns its heart rate into the reference's."""
-    pairs = reference_pairs(open_study(spark, study_dir)).selectExpr("source", f"bpm - {CENTRE_BPM} AS x", "reference_bpm AS y")
+    pairs = reference_pairs(open_study(spark, study_dir)).selectExpr(
+        "source", f"bpm - {CENTRE_BPM} AS x", "reference_bpm AS y"
+    )
     schema = "source STRING, pair_count BIGINT, level_at_80 DOUBLE, slope DOUBLE, mean_loss DOUBLE"
     return result_table(spark, fit_huber_lines(pairs), schema)

@@ -40,7 +40,9 @@ def ridge_regression(training: DataFrame, unseen: DataFrame) -> DataFrame:
     return LinearRegression(solver="normal", regParam=0.01).fit(training).transform(unseen)
 
 
-def predict_held_out(rows: DataFrame, features: Sequence[str], label: str, learner: Learner, folds: int = FOLDS) -> DataFrame:
+def predict_held_out(
+    rows: DataFrame, features: Sequence[str], label: str, learner: Learner, folds: int = FOLDS
+) -> DataFrame:
     """Add ``prediction`` to all rows, labelled or not. It is null where no other subject has a label to learn from.
 
     ``features`` and ``label`` are expressions; a feature must never be null.

@@ -32,4 +32,6 @@ def result_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     if not rows:
         return empty_table(spark, schema)
     structs = ", ".join(f"struct({', '.join(constant(value) for value in row)})" for row in rows)
-    return spark.range(1, numPartitions=1).selectExpr(f"inline(array({structs}))").toDF(*StructType.fromDDL(schema).names)
+    return spark.range(1, numPartitions=1).selectExpr(f"inline(array({structs}))").toDF(
+        *StructType.fromDDL(schema).names
+    )

@@ -25,7 +25,9 @@ def _moments(minutes: DataFrame) -> Moments:
     Values are taken relative to the minute's least, which changes no difference between them and keeps sums small.
     """
     products = (
-        minutes.selectExpr("rates.source AS sources", "transform(rates.bpm, bpm -> bpm - array_min(rates.bpm)) AS above")
+        minutes.selectExpr(
+            "rates.source AS sources", "transform(rates.bpm, bpm -> bpm - array_min(rates.bpm)) AS above"
+        )
         .selectExpr("*", "posexplode(above) AS (i, a)")
         .selectExpr("sources", "i", "a", "posexplode(above) AS (j, b)")
         .groupBy("sources", "i", "j")

@@ -119,7 +119,9 @@ def with_stages(epochs: DataFrame, iterations: int = 3) -> DataFrame:
     """Add ``stage``. Each iteration decodes all nights in parallel and pools their tallies into the next model."""
     night = "OVER (PARTITION BY subject_id)"
     scales = {"movement": "ln(movement + 0.001D)", "bpm": "bpm", "breaths_per_minute": "breaths_per_minute"}
-    relative = (f"try_divide({x} - avg({x}) {night}, stddev_pop({x}) {night}) AS {sign}_z" for sign, x in scales.items())
+    relative = (
+        f"try_divide({x} - avg({x}) {night}, stddev_pop({x}) {night}) AS {sign}_z" for sign, x in scales.items()
+    )
     nights = checkpointed(epochs.selectExpr("*", *relative))
     by_subject = nights.repartition(task_count(epochs.sparkSession), "subject_id").groupBy("subject_id")
 
@@ -139,7 +141,9 @@ def with_stages(epochs: DataFrame, iterations: int = 3) -> DataFrame:
         rows = rows.sort_values("t")
         return rows.assign(stage=np.array(list(STAGE_PROFILES))[model.decode(_relative_signs(rows))])
 
-    return by_subject.applyInPandas(decode, nights.selectExpr("*", "'' AS stage").schema).select(*epochs.columns, "stage")
+    return by_subject.applyInPandas(decode, nights.selectExpr("*", "'' AS stage").schema).select(
+        *epochs.columns, "stage"
+    )
 
 
 def learn_sleep_stages(spark: SparkSession, study_dir: str, protocol: Protocol = Protocol()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitting a sphere to each subject's points, by the distances to its surface.
 
-For a given centre the best radius is the mean distance, so only the centre is searched for, by Gauss-Newton steps
+For a given centre the best radius is the mean distance, so only the centre is searched for, by Newton steps
 that are halved whenever they fail. A step needs nothing but a small matrix of sums over the points. Nearly every
 subject has few enough points for one task to do the whole search. The others' points stay spread over chunks, and
 Spark adds up their sums for each step.
@@ -8,6 +8,8 @@ Spark adds up their sums for each step.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, PandasCogroupedOps
@@ -44,12 +46,22 @@ def _sums(points: np.ndarray, search: dict | None) -> np.ndarray:
         variables = [points, (points**2).sum(axis=1) / 2]
     else:
         offsets = points - search["centre"] - search["step"]
-        distances = np.linalg.norm(offsets, axis=1)
-        variables = [offsets / np.maximum(distances, np.finfo(float).tiny)[:, None], distances - search["radius"]]
+        distances = np.maximum(np.linalg.norm(offsets, axis=1, keepdims=True), _SETTLED)
+        variables = [offsets / distances, distances - search["radius"], offsets / distances**1.5]
     terms = np.column_stack([np.ones(len(points)), *variables])
     return terms.T @ terms
 
 
+def _newton_step(sums: np.ndarray, radius: float) -> np.ndarray:
+    """Newton's step for the centre; where the loss is not convex, the Gauss-Newton step, which still leads downhill."""
+    means, covariance = _covariance(sums)
+    bending = sums[5:, 5:] / sums[0, 0]
+    curvature = np.eye(3) - np.outer(means[:3], means[:3]) - radius * (np.trace(bending) * np.eye(3) - bending)
+    if np.linalg.eigvalsh(curvature).min() > _SETTLED:
+        return np.linalg.solve(curvature, covariance[:3, 3])
+    return _regress(covariance)
+
+
 def _advance(search: dict | None, sums: np.ndarray) -> dict:
     """The search one step on. It starts from the algebraic fit, which is linear in the centre."""
     means, covariance = _covariance(sums)
@@ -57,7 +69,8 @@ def _advance(search: dict | None, sums: np.ndarray) -> dict:
         return {"centre": np.zeros(3), "step": _regress(covariance), "radius": 0.0, "loss": np.inf, "is_settled": False}
     centre, step, radius, loss = search["centre"], search["step"] / 2, search["radius"], search["loss"]
     if covariance[3, 3] <= loss + _LOSS_NOISE * radius**2:
-        centre, step, radius, loss = centre + search["step"], _regress(covariance), radius + means[3], covariance[3, 3]
+        centre, radius, loss = centre + search["step"], radius + means[3], covariance[3, 3]
+        step = _newton_step(sums, radius)
     is_settled = np.abs(step).max() < _SETTLED and np.isfinite(search["loss"])
     return {"centre": centre, "step": step, "radius": radius, "loss": max(loss, 0.0), "is_settled": bool(is_settled)}
 
@@ -84,7 +97,8 @@ def _chunk_sums(chunk: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
 
 
 def _advance_subject(chunks: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
-    return _row(chunks, _advance(_search_in(searches), np.stack(chunks["sums"]).sum(axis=0).reshape(5, 5)))
+    sums = np.stack(chunks["sums"]).sum(axis=0)
+    return _row(chunks, _advance(_search_in(searches), sums.reshape(math.isqrt(len(sums)), -1)))
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
@@ -106,9 +120,10 @@ def _fit_across_tasks(chunked: DataFrame) -> DataFrame:
 
 
 def fit_spheres(points: DataFrame, usable: str = "true", chunk_points: int = CHUNK_POINTS) -> DataFrame:
-    """Per subject of ``points`` (``t``, ``x``, ``y``, ``z``): ``point_count``, ``centre``, ``radius`` and ``rms_error``.
+    """Per subject: ``point_count``, and the ``centre``, ``radius`` and ``rms_error`` of the best sphere.
 
-    ``usable`` is an aggregate over a subject's points that says whether to fit them.
+    A point has ``t``, ``x``, ``y`` and ``z``. ``usable`` is an aggregate over a subject's points that says whether
+    to fit them.
     """
     points = checkpointed(points)
     counted = points.groupBy("subject_id").agg(

@@ -80,7 +80,9 @@ def smooth_series(nodes: DataFrame) -> DataFrame:
     """
     tasks, day = task_count(nodes.sparkSession), ["series", "day"]
     by_day = nodes.selectExpr("*", f"t div {DAY} AS day").repartition(tasks, *day)
-    with_link, with_level = (by_day.selectExpr("*", f"double(NULL) AS {name}").schema for name in ("inner_link", "level"))
+    with_link, with_level = (
+        by_day.selectExpr("*", f"double(NULL) AS {name}").schema for name in ("inner_link", "level")
+    )
     ends = by_day.groupBy(*day).applyInPandas(_reduce_day, with_link)
     solved = ends.repartition(tasks, "series").groupBy("series").applyInPandas(_solve_ends, with_level)
     return by_day.groupBy(*day).cogroup(solved.groupBy(*day)).applyInPandas(_fill_day, with_level).drop("day")

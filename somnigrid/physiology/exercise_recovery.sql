@@ -3,7 +3,8 @@ WITH strap AS (
     SELECT subject_id, ts, bpm FROM heart_rate_seconds WHERE source = 'polarh10'
 ), marked AS (
     SELECT subject_id, ts, bpm, bpm - later_bpm AS fall,
-           CASE WHEN ts <= lag(ts) OVER (PARTITION BY subject_id ORDER BY ts) + INTERVAL 600 SECOND THEN 0 ELSE 1 END AS opens
+           CASE WHEN ts <= lag(ts) OVER (PARTITION BY subject_id ORDER BY ts) + INTERVAL 600 SECOND
+                THEN 0 ELSE 1 END AS opens
     FROM strap
     LEFT JOIN (SELECT subject_id, ts - INTERVAL 60 SECOND AS ts, bpm AS later_bpm FROM strap) USING (subject_id, ts)
 )

@@ -10,7 +10,8 @@ WITH beats AS (
     FROM beats
     WINDOW along AS (PARTITION BY subject_id, bucket_ts ORDER BY ts)
 )
-SELECT subject_id, bucket_ts, count(*) AS beat_count, avg(1000 * ibi) AS mean_ibi_ms, stddev_samp(1000 * ibi) AS sdnn_ms,
+SELECT subject_id, bucket_ts, count(*) AS beat_count, avg(1000 * ibi) AS mean_ibi_ms,
+       stddev_samp(1000 * ibi) AS sdnn_ms,
        count(change_ms) AS pair_count, sqrt(avg(change_ms ** 2)) AS rmssd_ms, avg((abs(change_ms) > 50)::INT) AS pnn50
 FROM changes
 GROUP BY ALL

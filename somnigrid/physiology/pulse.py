@@ -51,7 +51,9 @@ def pulse_rate_from_waveform(
         .selectExpr("subject_id", "t", "reading", f"(t - run_start) % {window_seconds * SECOND} AS since")
         .selectExpr("*", "t - since AS window_t")
         .groupBy("window_t", "subject_id")
-        .agg(*exprs("sort_array(collect_list(struct(since, reading))) AS wave", "min(reading) < max(reading) AS varies"))
+        .agg(
+            *exprs("sort_array(collect_list(struct(since, reading))) AS wave", "min(reading) < max(reading) AS varies")
+        )
         .where(f"varies AND size(wave) >= {min_samples}")
         .repartition(task_count(spark), "window_t", "subject_id")
     )
@@ -80,17 +82,20 @@ def wave_peaks(wave: DataFrame) -> DataFrame:
         f"count_if(resumes) {along} AS stretch",
     ).where("turns OR resumes OR breaks_off")
     around = between(_SUBJECT, -_LONGEST_INTERVAL, _LONGEST_INTERVAL)
+    is_high = f"crest - level < {_TOP_SHARE} * (crest - trough)"
     peaks = turning.selectExpr(
         "*",
         f"coalesce(level > max(level) {between(_SUBJECT, -_REFRACTORY, -1)}, true) AS tops_earlier",
         f"level >= max(level) {between(_SUBJECT, 0, _REFRACTORY)} AS tops_later",
         f"min(level) {around} AS trough",
         f"max(level) {around} AS crest",
-    ).where(f"tops_earlier AND tops_later AND NOT (resumes OR breaks_off) AND crest - level < {_TOP_SHARE} * (crest - trough)")
+    ).where(f"tops_earlier AND tops_later AND {is_high} AND NOT (resumes OR breaks_off)")
     step = f"t - {previous('t', _SUBJECT)}"
     follows = f"stretch = {previous('stretch', _SUBJECT)} AND {step} <= {_LONGEST_INTERVAL}"
     return (
-        peaks.selectExpr("block", "subject_id", "t", "level - trough AS amplitude", f"IF({follows}, {step}, NULL) AS interval")
+        peaks.selectExpr(
+            "block", "subject_id", "t", "level - trough AS amplitude", f"IF({follows}, {step}, NULL) AS interval"
+        )
         .where(f"block = {OWN_BLOCK}")
         .drop("block")
     )

@@ -57,7 +57,11 @@ def sleep_summary(spark: SparkSession, study_dir: str, protocol: Protocol = Prot
         anchors.join(vitals)
         .where(in_phase)
         .groupBy("subject_id", "t")
-        .agg(*exprs(*(f"{function}({sign}) AS {sign}_{function}" for sign in ("hr", "rr") for function in ("sum", "count"))))
+        .agg(
+            *exprs(
+                *(f"{function}({sign}) AS {sign}_{function}" for sign in ("hr", "rr") for function in ("sum", "count"))
+            )
+        )
     )
     # From here on a subject has no more rows than the sleeping phase has minutes.
     minutes = anchors.join(scored_minutes(study["empatica_acc"])).where(in_phase)

@@ -2,7 +2,8 @@
 -- uses: second_grid
 WITH anchors AS (
     SELECT subject_id, min(ts) FILTER (ax_empatica IS NOT NULL) AS t0,
-           min(ts) FILTER (hr_polarh10 IS NOT NULL) AS strap_first, max(ts) FILTER (hr_polarh10 IS NOT NULL) AS strap_last
+           min(ts) FILTER (hr_polarh10 IS NOT NULL) AS strap_first,
+           max(ts) FILTER (hr_polarh10 IS NOT NULL) AS strap_last
     FROM second_grid
     GROUP BY ALL
 )

@@ -132,5 +132,9 @@ INNER_SECONDS = f"greatest((hi - lo) div {SECOND} - 1, 0)"
 def phase_bounds(spark: SparkSession, study_dir: str, protocol: Protocol = Protocol()) -> DataFrame:
     """Each subject's resting, sleeping and activity interval, and how many seconds lie strictly inside it."""
     return protocol.bounds(anchors_of_study(open_study(spark, study_dir)).table).selectExpr(
-        "subject_id", "phase", f"{timestamp('lo')} AS lo", f"{timestamp('hi')} AS hi", f"{INNER_SECONDS} AS inner_seconds"
+        "subject_id",
+        "phase",
+        f"{timestamp('lo')} AS lo",
+        f"{timestamp('hi')} AS hi",
+        f"{INNER_SECONDS} AS inner_seconds",
     )

@@ -42,7 +42,8 @@ def visit_anchors(times: DataFrame) -> DataFrame:
     return (
         numbered.selectExpr(
             "subject_id",
-            """stack(2, current, wrist_first, late_min, late_max, current - int(starts_visit), NULL, early_min, early_max)
+            """stack(2, current, wrist_first, late_min, late_max,
+                        current - int(starts_visit), NULL, early_min, early_max)
                AS (visit_no, t0, strap_first, strap_last)""",
         )
         .where("visit_no > 0")

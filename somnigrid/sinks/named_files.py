@@ -69,11 +69,12 @@ def _header_cell(name: str) -> str:
     return '"' + name.replace('"', '""') + '"' if set(name) & set(',"') else name
 
 
-def numbered_csv_chunks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def numbered_csv_chunks(rows: DataFrame, columns: Sequence[str], paths: DataFrame | None = None) -> DataFrame:
     """Chunks of one CSV file per ``path``, sorted by ``columns`` and numbered from 0 in an unnamed first column.
 
     The first of the ``columns`` is ``ts``, which is headed ``Timestamp``. Nulls sort last and are written as empty
-    fields. Lines are sorted, numbered and formatted hour by hour, in parallel.
+    fields. Lines are sorted, numbered and formatted hour by hour, in parallel. ``paths`` lists all files to be
+    written, if some have no rows and get only a header.
     """
     quoted = [identifier(name) for name in columns]
     header = string(",".join(["", "Timestamp", *map(_header_cell, columns[1:])]) + "\n")
@@ -81,10 +82,13 @@ def numbered_csv_chunks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     line = f"to_csv(struct(row_no, {', '.join(quoted)}), map({options}))"
     body = r"array_join(sort_array(collect_list(struct(row_no, line))).line, '\n')"
     order = ", ".join(f"{name} NULLS LAST" for name in quoted)
-    return (
+    chunks = (
         with_row_number(rows, ["path"], order, block=f"{second_of('ts')} div {BLOCK}")
         .selectExpr("block", "path", "row_no", f"row_no div {_LINES_PER_CHUNK} AS part", f"{line} AS line")
         .groupBy("block", "path", "part")
-        .agg(*exprs("min(row_no) AS chunk_no", f"{body} AS body"))
-        .selectExpr("path", "chunk_no", rf"concat(IF(chunk_no = 0, {header}, ''), body, '\n') AS text")
+        .agg(*exprs("min(row_no) AS chunk_no", rf"concat({body}, '\n') AS text"))
     )
+    if paths is None:
+        return chunks.selectExpr("path", "chunk_no", f"concat(IF(chunk_no = 0, {header}, ''), text) AS text")
+    headers = paths.selectExpr("path", "-1L AS chunk_no", f"{header} AS text")
+    return headers.unionByName(chunks.select("path", "chunk_no", "text"))

@@ -19,11 +19,17 @@ class RevisedTable:
 
     Each batch writes its changes to a folder of its own, and reading takes the latest row of every key. A batch
     that is replayed after a failure overwrites its own folder, so it changes nothing. Every so often a batch also
-    writes a snapshot, which keeps reads short; older folders are then no longer read.
+    writes a snapshot, which keeps reads short; older folders are then no longer read. Snapshots are sorted by
+    ``subject_id``, which is one of the keys, so that reading a few subjects skips the rest.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -62,7 +68,8 @@ class RevisedTable:
     def _write_changes(self, rows: DataFrame, batch: int) -> None:
         self._write(rows, "changes", batch)
         if (batch + 1) % self._snapshot_every == 0 and batch not in self._complete("snapshots"):
-            self._write(self.read(before=batch + 1).selectExpr("*", "true AS is_live"), "snapshots", batch)
+            current = self.read(before=batch + 1).selectExpr("*", "true AS is_live")
+            self._write(current.orderBy("subject_id", *self._keys), "snapshots", batch)
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         rows.selectExpr("*", f"{batch}L AS batch").write.parquet(f"{self._path}/{kind}/{batch}", mode="overwrite")

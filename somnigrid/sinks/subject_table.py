@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from somnigrid.operators.stack import stack
 from somnigrid.session import task_count
-from somnigrid.sources.folders import read_stored
+from somnigrid.sources.folders import batched_listing, read_stored
+from somnigrid.sources.schemas import empty_table
 from somnigrid.storage import checkpointed, exists
 
 KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 
+# Spark reads the partition of an empty name as null.
+STORED_SUBJECT = "coalesce(subject_id, '') AS subject_id"
+
 
 def by_time_range(rows: DataFrame) -> DataFrame:
     """Partitioning with which a subject's files, taken by name, are in time order. A large subject spans many."""
@@ -51,20 +56,30 @@ class SubjectTable:
         """Store ``rows`` in place of their subjects' earlier rows, and leave all other subjects untouched.
 
         ``covered`` gives all subjects that the run is responsible for, with or without rows. It is only called
-        if the table exists already. Every file is sorted by ``order``.
+        if the write has left some earlier subject as it was. Every file is sorted by ``order``.
         """
-        is_rerun = exists(self._spark, self.path)
-        if is_rerun and covered is not None:
-            rows = checkpointed(rows)
-            rows = rows.unionByName(self._emptied(covered(), rows), allowMissingColumns=True)
-        writer = partitioning(rows).sortWithinPartitions("subject_id", *order).write.partitionBy("subject_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite" if is_rerun else "error")
+        arranged = partitioning(rows).sortWithinPartitions("subject_id", *order)
+        if covered is None or not exists(self._spark, self.path):
+            self._write(arranged)
+            return
+        earlier_files = checkpointed(self._files())
+        self._write(arranged)
+        untouched = checkpointed(self._files().intersect(earlier_files).select("subject_id").distinct())
+        if not untouched.isEmpty():
+            emptied = untouched.join(covered(), "subject_id", "semi")
+            self._write(stack([empty_table(self._spark, rows.schema), emptied]))
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows: the columns of ``schema``, or else every column that any subject has."""
         stored = read_stored(self._spark, self.path, schema or KEY_SCHEMA, all_columns=schema is None)
-        return stored.where("ts IS NOT NULL").selectExpr("string(subject_id) AS subject_id", "* EXCEPT (subject_id)")
+        return stored.where("ts IS NOT NULL").selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy("subject_id").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite" if exists(self._spark, self.path) else "error")
 
-    def _emptied(self, covered: DataFrame, rows: DataFrame) -> DataFrame:
-        without_rows = covered.join(rows.select("subject_id").distinct(), "subject_id", "anti")
-        return without_rows.join(self.read(KEY_SCHEMA).select("subject_id").distinct(), "subject_id", "semi")
+    def _files(self) -> DataFrame:
+        """The table's files, from the listing alone. Every write names its files anew."""
+        with batched_listing(self._spark):
+            files = self._spark.read.load(self.path, "binaryFile", "path STRING, subject_id STRING")
+        return files.selectExpr("path", STORED_SUBJECT)

@@ -40,4 +40,6 @@ def read_external_tables(spark: SparkSession, root: str) -> DataFrame:
         if counts[cell]:
             spellings.setdefault(name.lower(), []).append(cell)
     measures = (f"coalesce({', '.join(same)})" for same in spellings.values())
-    return lines.selectExpr("subject_id", "device", timestamp(), *measures).toDF("subject_id", "device", "ts", *spellings)
+    return lines.selectExpr("subject_id", "device", timestamp(), *measures).toDF(
+        "subject_id", "device", "ts", *spellings
+    )

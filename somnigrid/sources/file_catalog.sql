@@ -9,7 +9,8 @@ WITH parts AS (
         WHEN subject_id IS NULL OR len(string_split(source_file, '/')) <> 3 THEN 'ignored'
         WHEN prefix(name, 'subject') AND (
             (directory = 'Empatica' AND len(named) > 0) OR directory = 'EmfitQS'
-            OR (suffix(name, '.csv') AND (directory IN ('Ticwatch', 'PolarH10', 'Fitbit') OR prefix(directory, 'Apple')))
+            OR (suffix(name, '.csv')
+                AND (directory IN ('Ticwatch', 'PolarH10', 'Fitbit') OR prefix(directory, 'Apple')))
         ) THEN 'raw'
         WHEN directory <> 'All_Device_Preprocess' OR NOT suffix(name, '.csv') THEN 'ignored'
         WHEN suffix(name, '_raw.csv') OR suffix(name, '_biosppy.csv') THEN 'excluded'

@@ -14,8 +14,15 @@ from somnigrid.storage import exists
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """While a reader is being opened, list with one task per core instead of Spark's one per folder."""
-    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)})
+    """While a reader is being opened, list with one task per core instead of Spark's one per folder.
+
+    Partition names stay text, so that a subject called 007 does not come back as 7.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark),
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    }
+    return scoped_settings(spark, settings)
 
 
 def read_stored(spark: SparkSession, path: str, schema: str | StructType, all_columns: bool = False) -> DataFrame:

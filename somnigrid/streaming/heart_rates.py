@@ -49,7 +49,9 @@ class HighHeartRateAlerts(LiveReport):
 
     tables = ("applewatch_rows",)
     keys = ("minute", "subject_id")
-    report_schema = "subject_id STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, second_count BIGINT, peak_bpm DOUBLE"
+    report_schema = (
+        "subject_id STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, second_count BIGINT, peak_bpm DOUBLE"
+    )
     report_keys = ("subject_id", "first_ts")
 
     high_bpm = 140
@@ -82,7 +84,11 @@ class HighHeartRateAlerts(LiveReport):
             keep=f"peak_bpm >= {self.high_bpm} AND last_t - first_t >= {self.shortest_episode}",
         )
         return episodes.selectExpr(
-            *keys, f"{timestamp('first_t')} AS first_ts", f"{timestamp('last_t')} AS last_ts", "second_count", "peak_bpm"
+            *keys,
+            f"{timestamp('first_t')} AS first_ts",
+            f"{timestamp('last_t')} AS last_ts",
+            "second_count",
+            "peak_bpm",
         )
 
 
@@ -94,7 +100,9 @@ class PhaseHeartRate(LiveReport):
 
     tables = ("empatica_acc", "fitbit_rows")
     keys = ("t", "subject_id")
-    report_schema = "subject_id STRING, phase STRING, lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ, reading_count BIGINT, mean_bpm DOUBLE"
+    report_schema = (
+        "subject_id STRING, phase STRING, lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ, reading_count BIGINT, mean_bpm DOUBLE"
+    )
     report_keys = ("subject_id", "phase")
 
     protocol = Protocol()
@@ -136,7 +144,8 @@ class WatchReferencePairs(LiveJob):
     reach = 5 * SECOND
 
     _SCHEMA = (
-        "subject_id STRING, watch_ts TIMESTAMP_NTZ, ecg_ts TIMESTAMP_NTZ, watch_bpm DOUBLE, ecg_bpm DOUBLE, error_bpm DOUBLE"
+        "subject_id STRING, watch_ts TIMESTAMP_NTZ, ecg_ts TIMESTAMP_NTZ,"
+        " watch_bpm DOUBLE, ecg_bpm DOUBLE, error_bpm DOUBLE"
     )
 
     def writer(self, watch: DataFrame, lab: DataFrame) -> DataStreamWriter:

@@ -3,7 +3,8 @@ WITH rates AS (
     SELECT subject_id, ts, max(hr_applewatch) AS bpm
     FROM applewatch_lines WHERE ts IS NOT NULL AND hr_applewatch BETWEEN 40 AND 200 GROUP BY ALL
 ), marked AS (
-    SELECT *, CASE WHEN lag(bpm) OVER along >= 140 AND ts <= lag(ts) OVER along + INTERVAL 30 SECOND THEN 0 ELSE 1 END AS opens
+    SELECT *, CASE WHEN lag(bpm) OVER along >= 140 AND ts <= lag(ts) OVER along + INTERVAL 30 SECOND
+                   THEN 0 ELSE 1 END AS opens
     FROM rates
     WINDOW along AS (PARTITION BY subject_id ORDER BY ts)
 )

@@ -15,7 +15,9 @@ from somnigrid.storage import matching_paths
 from somnigrid.streaming.live_job import LiveJob
 
 _ROW = ("subject_id", "source_file", "channel", "t", "reading")
-_ROUTED = "subject_id STRING, source_file STRING, channel STRING, t BIGINT, reading DOUBLE, row_count BIGINT, route STRING"
+_ROUTED = (
+    "subject_id STRING, source_file STRING, channel STRING, t BIGINT, reading DOUBLE, row_count BIGINT, route STRING"
+)
 
 
 class LateRowRouter(LiveJob):
@@ -38,26 +40,29 @@ class LateRowRouter(LiveJob):
         """Route one batch of samples together with the rows that the batch before left open."""
         waiting = self._routed(f"routed/batch={batch - 1}").where("route = 'open'")
         rows = arrived.selectExpr(*_ROW, "true AS is_new").unionByName(waiting.selectExpr(*_ROW, "false AS is_new"))
-        progress = rows.groupBy("subject_id").agg(*exprs("max(IF(is_new, NULL, t)) AS reached", "max(t) AS reaches"))
+        progress = rows.groupBy("subject_id").agg(*exprs("max(IF(is_new, NULL, t)) AS reached", "max(t) AS now"))
         closes_at = f"{floor_to(SECOND)} + {SECOND + self.wait}"
-        routed = Lookup(progress, ["subject_id"]).join(rows).selectExpr(
-            *_ROW,
-            "1L AS row_count",
-            f"CASE WHEN {closes_at} <= reached THEN 'late' WHEN {closes_at} <= reaches THEN 'closed' ELSE 'open' END AS route",
-        )
+        route = f"CASE WHEN {closes_at} <= reached THEN 'late' WHEN {closes_at} <= now THEN 'closed' ELSE 'open' END"
+        routed = Lookup(progress, ["subject_id"]).join(rows).selectExpr(*_ROW, "1L AS row_count", f"{route} AS route")
         closed = (
             routed.where("route = 'closed'")
-            .selectExpr("subject_id", "channel", "route", f"{floor_to(SECOND)} AS t", f"{empatica.MASKED_READING} AS value")
+            .selectExpr(
+                "subject_id", "channel", "route", f"{floor_to(SECOND)} AS t", f"{empatica.MASKED_READING} AS value"
+            )
             .groupBy("t", "subject_id", "channel", "route")
             .agg(*exprs("median(value) AS reading", "count(*) AS row_count"))
         )
         writer = stack([routed.where("route != 'closed'"), closed]).write.partitionBy("route")
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/routed/batch={batch}", mode="overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(
+            f"{self.folder}/routed/batch={batch}", mode="overwrite"
+        )
 
     def closed_seconds(self) -> DataFrame:
         """The median of every closed second and channel. A row, once here, never changes."""
         closed = self._routed().where("route = 'closed'")
-        return closed.selectExpr("subject_id", "channel", f"{timestamp()} AS ts", "row_count", "reading AS median_value")
+        return closed.selectExpr(
+            "subject_id", "channel", f"{timestamp()} AS ts", "row_count", "reading AS median_value"
+        )
 
     def late_rows(self) -> DataFrame:
         """The side table: rows that arrived after their second had been closed."""
@@ -77,7 +82,10 @@ class LateRowRouter(LiveJob):
             .agg(
                 *exprs(
                     "count_if(route = 'closed') AS closed_seconds",
-                    *(f"sum(IF(route = '{route}', row_count, 0)) AS {route}_rows" for route in ("closed", "open", "late")),
+                    *(
+                        f"sum(IF(route = '{route}', row_count, 0)) AS {route}_rows"
+                        for route in ("closed", "open", "late")
+                    ),
                 )
             )
         )

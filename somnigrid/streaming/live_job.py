@@ -123,7 +123,9 @@ class LiveReport(LiveAggregate):
     @cached_property
     def report(self) -> RevisedTable:
         """The stored report."""
-        return RevisedTable(self.spark, f"{self.folder}/report", StructType.fromDDL(self.report_schema), self.report_keys)
+        return RevisedTable(
+            self.spark, f"{self.folder}/report", StructType.fromDDL(self.report_schema), self.report_keys
+        )
 
     def store_batch(self, changed: DataFrame, batch: int) -> None:
         super().store_batch(changed, batch)

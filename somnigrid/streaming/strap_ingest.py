@@ -36,7 +36,9 @@ class StrapIngest(LiveJob):
         unusable = (
             polar.recordings(files)
             .where("start_t IS NULL")
-            .selectExpr(*FILE_KEYS, f"{clock.written} AS raw_clock", f"{clock.fault} AS reason", "size(body) AS line_count")
+            .selectExpr(
+                *FILE_KEYS, f"{clock.written} AS raw_clock", f"{clock.fault} AS reason", "size(body) AS line_count"
+            )
         )
         samples.write.parquet(f"{self.folder}/samples/batch={batch}", mode="overwrite")
         unusable.write.parquet(f"{self.folder}/set_aside/batch={batch}", mode="overwrite")

@@ -1,7 +1,8 @@
 -- uses: accelerometer_samples
 WITH marked AS (
     SELECT subject_id, ts,
-           CASE WHEN ts <= lag(ts) OVER (PARTITION BY subject_id ORDER BY ts) + INTERVAL 150 SECOND THEN 0 ELSE 1 END AS opens
+           CASE WHEN ts <= lag(ts) OVER (PARTITION BY subject_id ORDER BY ts) + INTERVAL 150 SECOND
+                THEN 0 ELSE 1 END AS opens
     FROM accelerometer_samples
     WHERE ts IS NOT NULL
 )

@@ -29,7 +29,9 @@ class SecondMedians(LiveAggregate):
         )
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr("subject_id", "channel", f"{timestamp()} AS ts", "row_count", "median_value")
+        return self.totals.read().selectExpr(
+            "subject_id", "channel", f"{timestamp()} AS ts", "row_count", "median_value"
+        )
 
 
 class ChannelStatus(LiveAggregate):
@@ -63,11 +65,17 @@ class ActivityMinutes(LiveAggregate):
         return (
             accelerometer.complete_samples(raw)
             # Adding zero turns -0.0 into 0.0, which the state would otherwise tell apart.
-            .selectExpr("ts_machine", "subject_id", *(f"{axis} + 0D AS {axis}" for axis in accelerometer.AXES), "t", "magnitude")
+            .selectExpr(
+                "ts_machine", "subject_id", *(f"{axis} + 0D AS {axis}" for axis in accelerometer.AXES), "t", "magnitude"
+            )
             .dropDuplicates(identity)
             .selectExpr("subject_id", f"{floor_to(MINUTE)} AS t", "magnitude")
             .groupBy(*self.keys)
-            .agg(*exprs("count(*) AS sample_count", f"{accelerometer.EpochRule().length} * avg(magnitude) AS activity_count"))
+            .agg(
+                *exprs(
+                    "count(*) AS sample_count", f"{accelerometer.EpochRule().length} * avg(magnitude) AS activity_count"
+                )
+            )
         )
 
     def result(self) -> DataFrame:

@@ -123,7 +123,12 @@ class _Visit:
             lines.append(",".join([*(cells[field] for field in fields), "99"]))
         lines[5:5] = ["", " \t"]
         self.add("emfit_files", "EmfitQS/subject_bed.csv", self.rng.choice(["\n", "\r\n"]).join(lines) + "\n17")
-        for name, text in [("empty", ""), ("blank", ""), ("header", "timestamp_from_machine\n"), ("old", "HR,RR\n60,14")]:
+        for name, text in [
+            ("empty", ""),
+            ("blank", ""),
+            ("header", "timestamp_from_machine\n"),
+            ("old", "HR,RR\n60,14"),
+        ]:
             self.add("emfit_files", f"EmfitQS/subject_{name}", text)
 
     def chest_strap(self):
@@ -201,7 +206,12 @@ def awkward_tables():
     paths = sorted({row[1] for rows in tables.values() for row in rows if "subject_3" not in row[1]}) + strays
     late = ("Subject03_2024-1-1/AppleWatch/subject_1", "Subject10_2024-10-26/Apple Watch/subject_1")
     tables["export_files"] = [
-        (number, path, number % 5 * 100, datetime(2024, 12, 1) + timedelta(days=8 if path.startswith(late) else number % 2 * 7))
+        (
+            number,
+            path,
+            number % 5 * 100,
+            datetime(2024, 12, 1) + timedelta(days=8 if path.startswith(late) else number % 2 * 7),
+        )
         for number, path in enumerate(paths)
     ]
     tables["export_files"].append((len(paths), "Subject03_2024-1-1/notes.txt", 1, datetime(2024, 12, 1)))

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The inputs are tiny, so the optimising compiler would cost more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -13,7 +13,9 @@ def outcomes(spark, tmp_path_factory, run_ahead):
     study_dir = write_study(tmp_path_factory.mktemp("empty"), **dict.fromkeys(RAW_SCHEMAS, []))
 
     def rows(job):
-        return tuples(BATCH_JOBS[job](spark, study_dir) if job in BATCH_JOBS else replay(LIVE_JOBS[job](spark), study_dir))
+        return tuples(
+            BATCH_JOBS[job](spark, study_dir) if job in BATCH_JOBS else replay(LIVE_JOBS[job](spark), study_dir)
+        )
 
     return run_ahead(test_job_gives_no_rows, rows)
 

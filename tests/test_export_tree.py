@@ -37,7 +37,7 @@ FILES = {
     f"{VISIT}/Apple Watch/subject01_a.csv": "date,time,timezone,hr\n2019-01-16,09:00:01,+0700,64\n",
     f"{VISIT}/Apple Watch/subject01_b.csv": "date,time,timezone,hr\n2019-01-16,09:00:01,+0700,199\n",
     f"{VISIT}/All_Device_Preprocess/biosignalsplux.csv": ",Timestamp,HR_biosignalsplux\n0,2019-01-16 09:00:01.9,65\n",
-    f"{VISIT}/All_Device_Preprocess/biosignalsplux_raw.csv": ",Timestamp,HR_biosignalsplux\n0,2019-01-16 09:00:01,199\n",
+    f"{VISIT}/All_Device_Preprocess/biosignalsplux_raw.csv": ",Timestamp,HR_biosignalsplux\n0,2019-1-16 9:0:1,199\n",
     f"{VISIT}/All_Device_Preprocess/oximeter.csv": ",Timestamp,SpO2,note\n0,2019-01-16 09:00:01,97,fine\n",
     "Subject010_2019-1-17/Ticwatch/subject.csv": f"value,start\n70,{E}000\n",
     "backup/Ticwatch/subject.csv": f"start,value\n{E}000,199\n",
@@ -75,7 +75,10 @@ def test_three_stages_turn_a_tree_into_training_files(spark, tree, tmp_path):
     assert [resting[f"hr_{source}"] for source in sources] == [61, 62, 63, 64, 65, 80]
     assert (resting["Timestamp"], resting["ax_empatica"]) == ("2019-01-16 09:00:01.000000", 1)
     assert (resting["pa_lvl_fitbit_encoded"], resting["Steps_fitbit"]) == (2, 12)
-    assert pd.read_csv(tmp_path / "training_csv/Sleeping/Subject01_grouped_sleeping.csv")["quality_emfitqs"].item() == 95
+    assert pd.read_csv(
+        tmp_path / "training_csv/Sleeping/Subject01_grouped_sleeping.csv"
+    )["quality_emfitqs"].item() == 95
+    assert pd.read_csv(tmp_path / "training_csv/Resting/Subject010_grouped_resting.csv").empty
     watch_file = tmp_path / "device_csv/Subject01_ticwatch.csv"
     assert watch_file.read_text() == ",Timestamp,hr_ticwatch\n0,2019-01-16 09:00:01.999000,62.0\n"
 

@@ -41,7 +41,9 @@ def test_unreadable_epochs_have_no_time_and_a_reason(evaluate):
 def test_epoch_milliseconds_keep_their_fraction_until_they_are_cut(evaluate):
     micros = clocks.EpochMillis("x").micros
     both = f"array({clocks.timestamp(micros)}, {clocks.timestamp(clocks.floor_to(clocks.SECOND, micros))})"
-    assert evaluate(both, "BIGINT", [E * 1000 + 999]) == [[datetime(2019, 1, 16, 2, 0, 0, 999000), datetime(2019, 1, 16, 2)]]
+    assert evaluate(both, "BIGINT", [E * 1000 + 999]) == [
+        [datetime(2019, 1, 16, 2, 0, 0, 999000), datetime(2019, 1, 16, 2)]
+    ]
 
 
 def test_epoch_clocks_follow_the_site_zone(evaluate):
@@ -55,7 +57,14 @@ def test_a_reset_clock_west_of_greenwich_is_still_cut_downwards(evaluate):
 
 def test_text_clocks_take_padded_and_unpadded_fields_and_nothing_else(evaluate):
     clock = clocks.TextClock("x", "_")
-    texts = ["2019-1-6_9:5:0", "2024-03-10_02:30:00", "2019-02-29_00:00:00", "2019-01-06 09:05:00", "1969-1-1_0:0:0", ""]
+    texts = [
+        "2019-1-6_9:5:0",
+        "2024-03-10_02:30:00",
+        "2019-02-29_00:00:00",
+        "2019-01-06 09:05:00",
+        "1969-1-1_0:0:0",
+        "",
+    ]
     outcome = f"coalesce(string({clocks.timestamp(clock.micros)}), {clock.fault})"
     expected = ["2019-01-06 09:05:00", "2024-03-10 02:30:00", "no_such_time", "malformed", "out_of_range", "missing"]
     assert evaluate(outcome, "STRING", texts) == expected
@@ -73,7 +82,13 @@ def test_heart_rate_from_beat_interval(evaluate):
 def test_activity_levels_change_exactly_at_the_cut_points(evaluate):
     counts = [99, 100, 1951, 1952, 5724, 5725, 9498, 9499, None]
     assert evaluate(activity.level_code("x"), "DOUBLE", counts) == [1, 2, 2, 3, 3, 4, 4, 5, None]
-    assert evaluate(activity.label_of("x"), "INT", [1, 5, 0, 6, None]) == ["Sedentary", "Very Vigorous", None, None, None]
+    assert evaluate(activity.label_of("x"), "INT", [1, 5, 0, 6, None]) == [
+        "Sedentary",
+        "Very Vigorous",
+        None,
+        None,
+        None,
+    ]
 
 
 def test_one_hot_ties_go_to_the_first_flag(spark):
@@ -120,5 +135,7 @@ def test_paths_name_their_subject_and_device(evaluate):
         "Subject10_x/PolarH10/subjectXcsv": ["Subject10", None],
         "backup/Subject10_x/Fitbit/subject.csv": [None, None],
     }
-    assert evaluate(f"array({paths.subject_of('x')}, {paths.raw_device_of('x')})", "STRING", found) == list(found.values())
+    assert evaluate(
+        f"array({paths.subject_of('x')}, {paths.raw_device_of('x')})", "STRING", found
+    ) == list(found.values())
     assert evaluate(paths.device_named_in("x"), "STRING", ["fitbit_vs_applewatch", "remarks"]) == ["applewatch", None]

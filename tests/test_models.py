@@ -22,7 +22,9 @@ def mean_recall(truth, predicted):
 def test_activity_levels_are_learned(spark, cohort):
     found = frame(classifiers.learn_activity_level(spark, cohort))
     tracker = defined(cohort, "fitbit_table").assign(minute_ts=lambda rows: rows["ts"].dt.floor("min"))
-    levels = tracker.groupby(["subject_id", "minute_ts"], as_index=False).agg(level_code=("pa_lvl_fitbit_encoded", "max"))
+    levels = tracker.groupby(["subject_id", "minute_ts"], as_index=False).agg(
+        level_code=("pa_lvl_fitbit_encoded", "max")
+    )
     minutes = defined(cohort, "minute_movement").drop(columns="movement")
     assert_same_rows(found.drop(columns="predicted_code"), minutes.merge(levels, how="left"))
     assert set(found["predicted_code"]) == {1, 2, 3, 4}
@@ -33,7 +35,9 @@ def test_phases_are_learned(spark, cohort):
     found = frame(classifiers.learn_phase_classifier(spark, cohort))
     inside = defined(cohort, "minute_movement").merge(defined(cohort, "phase_bounds"))
     inside = inside.query("lo < minute_ts < hi and inner_seconds < 12 * 3600")[["subject_id", "minute_ts", "phase"]]
-    assert_same_rows(found.drop(columns="predicted_phase"), inside.drop_duplicates(["subject_id", "minute_ts"], keep=False))
+    assert_same_rows(
+        found.drop(columns="predicted_phase"), inside.drop_duplicates(["subject_id", "minute_ts"], keep=False)
+    )
     assert mean_recall(found["phase"], found["predicted_phase"]) > 0.75
 
 
@@ -57,20 +61,26 @@ def test_a_subjects_own_labels_never_reach_its_predictions(spark):
 
 def test_a_single_labelled_subject_teaches_only_the_others(spark):
     rows = [("taught", 0.0, 2.0), ("taught", 0.1, 2.0), ("taught", 9.0, 4.0), ("taught", 9.1, 4.0), ("new", 8.9, None)]
-    predicted = held_out.predict_held_out(table_of(spark, rows, EXAMPLES), ["x"], "y", held_out.balanced_gaussian_classifier)
+    predicted = held_out.predict_held_out(
+        table_of(spark, rows, EXAMPLES), ["x"], "y", held_out.balanced_gaussian_classifier
+    )
     assert tuples(predicted.select("subject_id", "prediction").distinct()) == [("new", 4), ("taught", None)]
 
 
 @pytest.mark.parametrize("learner", [held_out.balanced_gaussian_classifier, held_out.ridge_regression])
 def test_one_example_per_subject_is_enough_to_predict(spark, learner):
-    predicted = held_out.predict_held_out(table_of(spark, [("A", 1.0, 3.0), ("B", 1.0, 2.0)], EXAMPLES), ["x"], "y", learner)
+    predicted = held_out.predict_held_out(
+        table_of(spark, [("A", 1.0, 3.0), ("B", 1.0, 2.0)], EXAMPLES), ["x"], "y", learner
+    )
     assert tuples(predicted.select("subject_id", "prediction")) == [("A", 2), ("B", 3)]
 
 
 def test_body_states_are_a_good_and_stable_clustering(spark, cohort):
     found = frame(body_states.cluster_body_states(spark, cohort))
     tracker = defined(cohort, "fitbit_table").query("40 <= hr_fitbit <= 200")
-    rates = tracker.groupby(["subject_id", tracker["ts"].dt.floor("min").rename("minute_ts")]).agg(bpm=("hr_fitbit", "median"))
+    rates = tracker.groupby(["subject_id", tracker["ts"].dt.floor("min").rename("minute_ts")]).agg(
+        bpm=("hr_fitbit", "median")
+    )
     assert_same_rows(found.drop(columns="state_no"), defined(cohort, "minute_movement").merge(rates.reset_index()))
     assert found.groupby("state_no")["bpm"].mean().rank().to_dict() == {1: 1, 2: 2, 3: 3, 4: 4}
 
@@ -104,12 +114,18 @@ def test_planted_sleep_stages_are_recovered(spark):
     rng, plan = np.random.default_rng(4), np.repeat(["wake", "light", "deep", "light", "rem"], [20, 40, 50, 30, 30])
     typical = {"wake": (0.05, 72, 16), "rem": (0.003, 67, 16), "light": (0.004, 60, 14), "deep": (0.003, 53, 12)}
     rows = [
-        (f"S{subject}", epoch, *(None if rng.random() < 0.2 else sign * rng.normal(1 + subject / 20, 0.03) for sign in typical[stage]))
+        (
+            f"S{subject}",
+            epoch,
+            *(None if rng.random() < 0.2 else sign * rng.normal(1 + subject / 20, 0.03) for sign in typical[stage]),
+        )
         for subject in range(4)
         for epoch, stage in enumerate(plan)
     ]
     rows.append(("silent", 0, None, None, None))
-    epochs = table_of(spark, rows, "subject_id STRING, t BIGINT, movement DOUBLE, bpm DOUBLE, breaths_per_minute DOUBLE")
+    epochs = table_of(
+        spark, rows, "subject_id STRING, t BIGINT, movement DOUBLE, bpm DOUBLE, breaths_per_minute DOUBLE"
+    )
     found = frame(sleep_stages.with_stages(epochs))
     assert len(found) == len(rows) and found["stage"].notna().all()
     assert mean_recall(pd.Series(plan[found["t"]]), found["stage"]) > 0.9

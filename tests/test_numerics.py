@@ -60,11 +60,15 @@ def test_pulse_rate_is_the_strongest_whole_rate(spark, awkward_study):
 def test_beats_are_found_once_each_and_rejected_while_the_wrist_moves(spark, tmp_path):
     rng = np.random.default_rng(1)
     beats = np.cumsum(rng.uniform(0.8, 1.2, 20))
-    seconds = np.array([n / 64 for n in range(int(64 * (beats[-1] + 0.7))) if not beats[4] + 0.6 < n / 64 < beats[7] - 0.3])
+    seconds = np.array(
+        [n / 64 for n in range(int(64 * (beats[-1] + 0.7))) if not beats[4] + 0.6 < n / 64 < beats[7] - 0.3]
+    )
     humps = [(beats, 100), (beats + 0.35, 35)]
     wave = sum(height * np.exp(-(((seconds[:, None] - at) / 0.1) ** 2)).sum(axis=1) for at, height in humps)
     samples = [("S", "f", "Bvp", E + s, None, y + rng.normal(0, 2)) for s, y in zip(seconds, wave)]
-    shaking = [("S", "f", E + n / 32, None, 0.0, 0.0, 128.0 + (60 * (n % 2) if n >= 15 * 32 else 0)) for n in range(800)]
+    shaking = [
+        ("S", "f", E + n / 32, None, 0.0, 0.0, 128.0 + (60 * (n % 2) if n >= 15 * 32 else 0)) for n in range(800)
+    ]
     odd = [("S", "f", "Bvp", None, None, 500.0), ("S", "f", "Bvp", E + 1.01, None, math.nan), *samples[:100]]
 
     study_dir = write_study(tmp_path, empatica_channels=samples + odd, empatica_acc=shaking)
@@ -76,7 +80,9 @@ def test_beats_are_found_once_each_and_rejected_while_the_wrist_moves(spark, tmp
 
 
 def test_the_smooth_course_leaves_no_force_on_any_second(spark, awkward_study):
-    observed = defined(awkward_study, "watch_seconds").groupby(["subject_id", "ts"], as_index=False)["bpm"].agg(["sum", "size"])
+    observed = defined(awkward_study, "watch_seconds").groupby(
+        ["subject_id", "ts"], as_index=False
+    )["bpm"].agg(["sum", "size"])
     found = frame(curves.smooth_heart_rate(spark, awkward_study)).merge(observed, how="outer").sort_values("ts")
     assert found["source_count"].equals(found["size"])
     for _, course in found.groupby("subject_id"):
@@ -108,7 +114,9 @@ def test_every_strap_file_is_thinned_within_the_tolerance(spark, awkward_study):
     marked = points.merge(found, how="left")
     assert marked["bpm"].count() == len(found) and marked.dropna().eval("bpm == hr_polarh10").all()
     for _, trace in marked.groupby("source_file"):
-        assert_minimal_outline(trace["sample_no"].to_numpy(), trace["hr_polarh10"].to_numpy(), np.flatnonzero(trace["bpm"].notna()))
+        assert_minimal_outline(
+            trace["sample_no"].to_numpy(), trace["hr_polarh10"].to_numpy(), np.flatnonzero(trace["bpm"].notna())
+        )
 
 
 def least_split_cost(values):
@@ -133,7 +141,9 @@ def test_stages_cost_no_more_than_the_best_split(spark, awkward_study):
 
 def test_approximate_percentiles_are_readings_of_nearly_the_right_rank(spark, awkward_study):
     readings = defined(awkward_study, "channel_samples").dropna(subset="reading")
-    groups = dict(list(pd.concat([readings, readings.assign(subject_id="")]).groupby(["subject_id", "channel"])["reading"]))
+    groups = dict(
+        list(pd.concat([readings, readings.assign(subject_id="")]).groupby(["subject_id", "channel"])["reading"])
+    )
     found = tuples(profiles.approx_channel_quantiles(spark, awkward_study))
     assert len(found) == len(groups)
     for scope, subject, channel, count, *values in found:
@@ -146,8 +156,15 @@ def test_approximate_percentiles_are_readings_of_nearly_the_right_rank(spark, aw
 
 def test_covered_seconds_are_estimated_within_five_percent(spark, awkward_study):
     stamps = defined(awkward_study, "wristband_stamps")
-    stamps = stamps.assign(month=stamps["ts"].dt.strftime("%Y-%m"), second=stamps["subject_id"] + stamps["ts"].dt.strftime(" %F %T"))
-    scopes = {"channel_month": {}, "channel": {"month": ""}, "month": {"channel": ""}, "all": {"channel": "", "month": ""}}
+    stamps = stamps.assign(
+        month=stamps["ts"].dt.strftime("%Y-%m"), second=stamps["subject_id"] + stamps["ts"].dt.strftime(" %F %T")
+    )
+    scopes = {
+        "channel_month": {},
+        "channel": {"month": ""},
+        "month": {"channel": ""},
+        "all": {"channel": "", "month": ""},
+    }
     totalled = pd.concat(stamps.assign(scope=scope, **blank) for scope, blank in scopes.items())
     expected = totalled.groupby(["scope", "channel", "month"])["second"].agg(["size", "nunique"])
     found = tuples(profiles.approx_covered_seconds(spark, awkward_study))
@@ -156,14 +173,18 @@ def test_covered_seconds_are_estimated_within_five_percent(spark, awkward_study)
 
 
 def test_source_weights_equal_those_of_iterating_over_all_minutes(spark, awkward_study):
-    values = defined(awkward_study, "minute_medians").pivot(index=["subject_id", "minute_ts"], columns="source", values="bpm")
+    values = defined(awkward_study, "minute_medians").pivot(
+        index=["subject_id", "minute_ts"], columns="source", values="bpm"
+    )
     values = values[values.count(axis=1) >= 3]
     weights = pd.Series(1.0, values.columns)
     for _ in range(10):
         consensus = (values * weights).sum(axis=1) / (values.notna() * weights).sum(axis=1)
         errors = (values.sub(consensus, axis=0) ** 2).mean()
         weights = 1 / (1 + errors)
-    expected = pd.DataFrame({"minute_count": values.count(), "rms_error": errors**0.5, "weight_share": weights / weights.sum()})
+    expected = pd.DataFrame(
+        {"minute_count": values.count(), "rms_error": errors**0.5, "weight_share": weights / weights.sum()}
+    )
     assert_same_rows(reliability.source_reliability(spark, awkward_study), expected.reset_index())
 
 
@@ -185,8 +206,14 @@ def test_calibration_lines_have_the_least_huber_loss(spark, awkward_study):
 def test_calibration_lines_are_found_from_a_start_without_inliers(spark):
     rng = np.random.default_rng(2)
     x = rng.integers(-40, 120, 40).astype(float)
-    cases = {"reversed": (x, 170 - x + rng.normal(0, 2, 40)), "noise": (x[:9], rng.uniform(40, 200, 9)), "two": (x[:2], x[2:4] + 80)}
-    rows = [(source, *point) for source, points in cases.items() for point in zip(*points)] + [("constant", 1.0, 70.0)] * 2
+    cases = {
+        "reversed": (x, 170 - x + rng.normal(0, 2, 40)),
+        "noise": (x[:9], rng.uniform(40, 200, 9)),
+        "two": (x[:2], x[2:4] + 80),
+    }
+    rows = [(source, *point) for source, points in cases.items() for point in zip(*points)] + [
+        ("constant", 1.0, 70.0)
+    ] * 2
     found = device_calibration.fit_huber_lines(table_of(spark, rows, "source STRING, x DOUBLE, y DOUBLE"))
     assert sorted(row[0] for row in found) == sorted(cases)
     for source, _, *fit in found:
@@ -201,7 +228,9 @@ def test_shards_share_out_exactly_the_draws_of_a_resample():
 
 def assert_interval_of_all_resamples(totals, counts, low, high):
     draws = np.array(list(itertools.product(range(len(totals)), repeat=len(totals))))
-    ends = np.quantile(totals[draws].sum(axis=1) / counts[draws].sum(axis=1), [0.01, 0.045, 0.955, 0.99], method="inverted_cdf")
+    ends = np.quantile(
+        totals[draws].sum(axis=1) / counts[draws].sum(axis=1), [0.01, 0.045, 0.955, 0.99], method="inverted_cdf"
+    )
     assert ends[0] - 1e-9 <= low <= ends[1] + 1e-9 and ends[2] - 1e-9 <= high <= ends[3] + 1e-9
 
 
@@ -209,7 +238,9 @@ def test_sharded_bootstrap_matches_all_possible_resamples_and_repeats_exactly(sp
     totals, counts = np.array([3.0, 50, 8, 21, 400, 13]), np.array([2, 11, 5, 3, 40, 7])
     rows = [("watch", f"S{n}", *subject) for n, subject in enumerate(zip(totals, counts))]
     table = table_of(spark, rows, "source STRING, subject_id STRING, total DOUBLE, n BIGINT")
-    first, second = (tuples(bootstrap.bootstrap_means(part, 4000, 0.95, 1, shard_size=2)) for part in (table, table.repartition(3)))
+    first, second = (
+        tuples(bootstrap.bootstrap_means(part, 4000, 0.95, 1, shard_size=2)) for part in (table, table.repartition(3))
+    )
     assert first == second
     assert_interval_of_all_resamples(totals, counts, *first[0][1:])
 
@@ -228,13 +259,17 @@ def test_device_errors_come_with_their_intervals(spark, awkward_study):
 def points_on_sphere(count, centre, radius, noise):
     rng = np.random.default_rng(3)
     directions = rng.normal(size=(count, 3))
-    return centre + radius * directions / np.linalg.norm(directions, axis=1, keepdims=True) + rng.normal(0, noise, (count, 3))
+    return centre + radius * directions / np.linalg.norm(
+        directions, axis=1, keepdims=True
+    ) + rng.normal(0, noise, (count, 3))
 
 
-@pytest.mark.parametrize("chunk_points", [1000, 25])
-def test_a_sphere_fit_is_stationary_in_one_task_and_across_many(spark, chunk_points):
-    points = points_on_sphere(60, [0.05, -0.02, 0.1], 4, 0.02)
-    table = table_of(spark, [("S", n, *p) for n, p in enumerate(points)], "subject_id STRING, t BIGINT, x DOUBLE, y DOUBLE, z DOUBLE")
+@pytest.mark.parametrize(("chunk_points", "noise"), [(1000, 0.02), (25, 0.02), (1000, 2.5)])
+def test_a_sphere_fit_is_stationary_in_one_task_and_across_many(spark, chunk_points, noise):
+    points = points_on_sphere(60, [0.05, -0.02, 0.1], 4, noise)
+    table = table_of(
+        spark, [("S", n, *p) for n, p in enumerate(points)], "subject_id STRING, t BIGINT, x DOUBLE, y DOUBLE, z DOUBLE"
+    )
     ((_, count, centre, radius, rms_error),) = tuples(fit_spheres(table, chunk_points=chunk_points))
     distances = np.linalg.norm(points - centre, axis=1)
     assert (count, radius, rms_error) == pytest.approx((60, distances.mean(), distances.std()), abs=1e-10)
@@ -250,5 +285,7 @@ def test_offsets_and_unit_are_recovered_from_still_seconds_only(spark, tmp_path)
         rows += held("turned", second, point) + held("turned", 100 + second, 2 * point, wobble=5)
         rows += held("turned", 200 + second, 3 * point)[:7] + held("never turned", second, abs(point))
     rows += [("turned", "f", None, None, 1.0, 1.0, 1.0), ("turned", "f", E, None, math.nan, 1.0, 1.0)]
-    ((subject, *fit),) = tuples(accelerometer_calibration.calibrate_accelerometer(spark, write_study(tmp_path, empatica_acc=rows)))
+    ((subject, *fit),) = tuples(
+        accelerometer_calibration.calibrate_accelerometer(spark, write_study(tmp_path, empatica_acc=rows))
+    )
     assert (subject, fit) == ("turned", pytest.approx([30, 0.05, -0.02, 0.1, 4, 0], abs=1e-8))

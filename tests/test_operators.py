@@ -58,7 +58,9 @@ def test_the_previous_row_is_found_across_any_gap(spark):
 
 def test_a_neighbourhood_reaches_into_the_blocks_on_both_sides(spark):
     series = random_series(3)
-    totals = [series.x[(series.key == key) & series.t.between(t - GAP, t + 2 * GAP)].sum() for key, t, _ in series.values]
+    totals = [
+        series.x[(series.key == key) & series.t.between(t - GAP, t + 2 * GAP)].sum() for key, t, _ in series.values
+    ]
     column = f"sum(x) {blocks.between(KEY, -GAP, 2 * GAP)} AS total"
     found = blocks.with_neighbourhood(in_spark(spark, series), [column], GAP, 2 * GAP)
     assert_same_rows(found, series.assign(total=totals))
@@ -72,7 +74,10 @@ def test_runs_are_joined_across_blocks(spark, seed):
         key=("key", "first"), first_t=("t", "min"), last_t=("t", "max"), n=("x", "size"), x=("x", "max")
     )
     found = runs.summarize_runs(
-        in_spark(spark, series), KEY, GAP, {"n": ("sum", "1"), "x": ("max", "x")}, f"x = {blocks.previous('x', KEY)}", "n > 1"
+        in_spark(spark, series), KEY, GAP, {
+            "n": ("sum", "1"),
+            "x": ("max", "x"),
+        }, f"x = {blocks.previous('x', KEY)}", "n > 1"
     )
     assert_same_rows(found, expected[expected["n"] > 1], tolerance=0)
 
@@ -105,7 +110,9 @@ def test_a_band_join_finds_each_close_pair_once(spark):
     rows, others = random_series(6)[["key", "t"]], random_series(6)[["key", "t"]]
     pairs = rows.merge(others.rename(columns={"t": "other_t"}), on="key")
     left, right = (in_spark(spark, side.assign(x=0.0)).drop("x") for side in (rows, others))
-    assert_same_rows(time_joins.band_join(left, right, KEY, GAP), pairs[(pairs.t - pairs.other_t).abs() <= GAP], tolerance=0)
+    assert_same_rows(
+        time_joins.band_join(left, right, KEY, GAP), pairs[(pairs.t - pairs.other_t).abs() <= GAP], tolerance=0
+    )
 
 
 def test_spans_of_any_length_find_all_their_overlaps(spark):
@@ -127,7 +134,9 @@ def test_distributed_percentiles_are_exact(spark):
     fractions = {"p0": 0, "p10": 0.1, "p50": 0.5, "p100": 1}
     found = percentiles.ranked_values(in_spark(spark, series), KEY, "x", 2.5).groupBy("key")
     columns = [f"{percentiles.percentile_of_ranked('x', fraction)} AS {name}" for name, fraction in fractions.items()]
-    expected = pd.DataFrame({name: series.groupby("key")["x"].quantile(fraction) for name, fraction in fractions.items()})
+    expected = pd.DataFrame(
+        {name: series.groupby("key")["x"].quantile(fraction) for name, fraction in fractions.items()}
+    )
     assert_same_rows(found.agg(*exprs(*columns)), expected.reset_index())
 
 
@@ -146,7 +155,9 @@ def test_alignment_equals_a_chain_of_full_outer_joins(spark, operator):
     rows = [(rng.randrange(12), rng.choice("AABC"), rng.choice([None, 1.0, 2.0, 3.0])) for _ in range(50)]
     expected = pd.DataFrame({"stamp": []})
     for channel in "ABC":
-        one = pd.DataFrame([(stamp, x) for stamp, name, x in rows if name == channel], columns=["stamp", channel.lower()])
+        one = pd.DataFrame(
+            [(stamp, x) for stamp, name, x in rows if name == channel], columns=["stamp", channel.lower()]
+        )
         expected = expected.merge(one, on="stamp", how="outer")
     table = table_of(spark, rows, "stamp BIGINT, channel STRING, x DOUBLE")
     assert_same_rows(operator(table, ["stamp"], {name: (name.lower(), "x") for name in "ABC"}), expected)
@@ -154,7 +165,9 @@ def test_alignment_equals_a_chain_of_full_outer_joins(spark, operator):
 
 def test_alignment_needs_one_shuffle(spark):
     table = table_of(spark, [(1, "A", 1.0)], "stamp BIGINT, channel STRING, x DOUBLE")
-    assert plan_of(align.align_channels(table, ["stamp"], {name: (name, "x") for name in "ABCD"})).count("Exchange") == 1
+    assert plan_of(
+        align.align_channels(table, ["stamp"], {name: (name, "x") for name in "ABCD"})
+    ).count("Exchange") == 1
 
 
 def test_tables_that_share_a_measure_are_pooled_before_its_median(spark):

@@ -40,7 +40,9 @@ def test_copies_that_are_counted_first_may_fill_several_epochs(spark, tmp_path):
     running = [("S", "f", E - 30 + n / 32, None, float(n % 7), 1.0, None) for n in range(2500)]
     frozen = [("S", "f", E, None, float(n % 2), 3.0, 4.0) for n in range(9000)]
     study_dir = write_study(tmp_path, empatica_acc=running + frozen)
-    found = accelerometer.epochs(accelerometer.samples(open_study(spark, study_dir)["empatica_acc"]), crowded_above=5000)
+    found = accelerometer.epochs(
+        accelerometer.samples(open_study(spark, study_dir)["empatica_acc"]), crowded_above=5000
+    )
     expected = defined(study_dir, "activity_epochs").query("signal_name == 'ax'")
     columns = ["epoch_no", "sample_count", "activity_count"]
     assert_same_rows(found.withColumnRenamed("count_ax", "activity_count").select(columns), expected[columns])
@@ -52,7 +54,8 @@ def test_crowded_minutes_are_aligned_to_the_same_table(spark, awkward_study):
 
 
 def test_the_first_strap_sample_lies_one_second_after_the_start(spark, tmp_path):
-    text = 'Name,Date,Start time\n"Doe, J",16-01-2019,02:00:00\nRate,Time,HR (bpm)\n1,00:00:00,70\n,00:00:01,\n\n,9:99,72\n'
+    text = 'Name,Date,Start time\n"Doe, J",16-01-2019,02:00:00\n'
+    text += "Rate,Time,HR (bpm)\n1,00:00:00,70\n,00:00:01,\n\n,9:99,72\n"
     table = polar.normalize(open_study(spark, write_study(tmp_path, polar_files=[("S", "f", text)])))
     assert tuples(table) == [("S", after(START, 1), 70.0), ("S", after(START, 2), None), ("S", after(START, 3), 72.0)]
 
@@ -68,9 +71,17 @@ def test_further_bed_sensor_fields_are_kept_and_the_numeric_ones_reach_the_grid(
 
 def test_rates_are_masked_before_the_median_and_gaps_stay_empty(spark):
     per_second = {0: [39, 40, 60, 200, 201], 1: [60, 70, 250], 3: [30, 250]}
-    rows = [("S", after(START, second + n / 5), bpm, 1 + n % 2) for second, bpms in per_second.items() for n, bpm in enumerate(bpms)]
+    rows = [
+        ("S", after(START, second + n / 5), bpm, 1 + n % 2)
+        for second, bpms in per_second.items()
+        for n, bpm in enumerate(bpms)
+    ]
     grid = fuse([table_of(spark, rows, "subject_id STRING, ts TIMESTAMP_NTZ, HR_fitbit DOUBLE, posture INT")])
-    assert tuples(grid.select("time_of_day", "hr_fitbit", "posture")) == [(7200, 60, 1), (7201, 65, 1), (7203, None, 1.5)]
+    assert tuples(grid.select("time_of_day", "hr_fitbit", "posture")) == [
+        (7200, 60, 1),
+        (7201, 65, 1),
+        (7203, None, 1.5),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -91,7 +102,9 @@ def test_phases_of_three_hours_and_one_second_on_the_next_day(spark, start, has_
 
 
 def test_a_table_without_a_required_column_is_refused_before_anything_is_written(spark, tmp_path):
-    pq.write_table(pa.table({"subject_id": ["S"], "source_file": ["f"], "hr": [70.0]}), tmp_path / "ticwatch_rows.parquet")
+    pq.write_table(
+        pa.table({"subject_id": ["S"], "source_file": ["f"], "hr": [70.0]}), tmp_path / "ticwatch_rows.parquet"
+    )
     with pytest.raises(InvalidStudyError, match="ticwatch_rows needs the column start_ms"):
         preprocess_devices(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

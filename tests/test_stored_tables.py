@@ -48,9 +48,18 @@ def test_a_rerun_replaces_only_the_subjects_that_it_covers(spark, tmp_path):
     assert stored_files(f"{out}/devices/ticwatch/subject_id=C") == untouched
 
 
+def test_subjects_keep_their_names_whatever_those_look_like(spark, tmp_path):
+    table, moment = Outputs(spark, str(tmp_path)).grid, datetime(2024, 1, 1)
+    for names in (["007", "7"], ["", "007", "7", "a/b=c%"]):
+        table.replace(table_of(spark, [(name, moment) for name in names], "subject_id STRING, ts TIMESTAMP_NTZ"))
+        assert tuples(table.read()) == [(name, moment) for name in names]
+
+
 def test_a_phase_that_has_become_empty_leaves_no_stale_rows(spark, tmp_path):
     outputs, rows = Outputs(spark, str(tmp_path / "out")), watch("A", 60, 61)
-    segment_protocol(spark, write_study(tmp_path / "first", ticwatch_rows=rows, polar_files=[("A", "f", STRAP)]), outputs.folder)
+    segment_protocol(
+        spark, write_study(tmp_path / "first", ticwatch_rows=rows, polar_files=[("A", "f", STRAP)]), outputs.folder
+    )
     assert tuples(publish(outputs).groupBy("folder").count()) == [("AllStates", 20), ("Intensity", 18)]
 
     segment_protocol(spark, write_study(tmp_path / "second", ticwatch_rows=rows), outputs.folder)
@@ -63,7 +72,9 @@ def test_a_refresh_rewrites_only_the_subjects_with_new_files(spark, tmp_path):
     untouched = stored_files(f"{out}/grid/subject_id=B")
 
     listing = [(1, "B/first", 1, datetime(2024, 1, 1)), (2, "A/late", 1, datetime(2024, 2, 1))]
-    study_dir = write_study(tmp_path / "second", ticwatch_rows=on_time + watch("A", 80, file="late"), export_files=listing)
+    study_dir = write_study(
+        tmp_path / "second", ticwatch_rows=on_time + watch("A", 80, file="late"), export_files=listing
+    )
     assert refresh.refresh_after_uploads(spark, study_dir, out, "2024-01-15") == 1
     grid = Outputs(spark, out).grid.read()
     assert tuples(grid.select("subject_id", "hr_ticwatch", "run_no")) == [("A", 70, 2), ("B", 70, None)]

@@ -99,11 +99,11 @@ def test_a_replay_takes_several_batches_and_sets_unusable_files_aside(spark, awk
 
 
 def test_a_revised_table_reads_the_same_through_snapshots(spark, tmp_path):
-    schema = "key STRING, value INT"
-    table = RevisedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], snapshot_every=2)
+    schema = "subject_id STRING, value INT"
+    table = RevisedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["subject_id"], snapshot_every=2)
     table.upsert(table_of(spark, [("a", 1), ("b", 1), ("c", 1)], schema), 0)
     for _ in ("first time", "replayed"):
-        table.exchange(table.read(before=1).where("key != 'c'"), table_of(spark, [("a", 2)], schema), 1)
+        table.exchange(table.read(before=1).where("subject_id != 'c'"), table_of(spark, [("a", 2)], schema), 1)
     table.upsert(table_of(spark, [("d", 3)], schema), 2)
     assert tuples(table.read()) == [("a", 2), ("c", 1), ("d", 3)]
     assert tuples(table.read(before=1)) == [("a", 1), ("b", 1), ("c", 1)]
