@@ -101,7 +101,7 @@ def wave_peaks(wave: DataFrame) -> DataFrame:
     )
 
 
-def pulse_beat_detection(spark: SparkSession, study_dir: str, max_movement: float = 0.05) -> DataFrame:
+def pulse_beat_detection(spark: SparkSession, study_dir: str, max_movement: float = 0.1) -> DataFrame:
     """Every heartbeat found in the pulse wave, and whether the wrist was still enough in its second to trust it.
 
     A beat in a second without accelerometer samples has no ``movement`` and is accepted.

@@ -81,5 +81,7 @@ class SubjectTable:
     def _files(self) -> DataFrame:
         """The table's files, from the listing alone. Every write names its files anew."""
         with batched_listing(self._spark):
-            files = self._spark.read.load(self.path, "binaryFile", "path STRING, subject_id STRING")
+            files = self._spark.read.load(self.path, "binaryFile")
+        if "subject_id" not in files.columns:
+            return empty_table(self._spark, "path STRING, subject_id STRING")
         return files.selectExpr("path", STORED_SUBJECT)
