@@ -104,7 +104,8 @@ def labelled_samples(raw: DataFrame, rule: EpochRule = EpochRule()) -> DataFrame
     An hour's labels travel as one small map. They join on the key by which the samples were shuffled to be sorted,
     so that shuffle serves both steps.
     """
-    timed = samples(raw)
+    # Spark infers this filter for the labels' side only, and it reuses a shuffle only if both sides are alike.
+    timed = samples(raw).where("subject_id IS NOT NULL AND source_file IS NOT NULL")
     labels = (
         epochs(timed, rule)
         .selectExpr("*", f"first_t div {BLOCK} AS block")

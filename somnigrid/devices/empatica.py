@@ -14,7 +14,7 @@ from somnigrid.functions.measures import bpm_from_interval, finite, valid_bpm
 from somnigrid.operators.align import align_channels, align_crowded_channels
 from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
-from somnigrid.session import together
+from somnigrid.session import task_count, together
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_time_range
 from somnigrid.sources.schemas import FILE_KEYS
@@ -31,6 +31,9 @@ CHANNEL_COLUMNS = {
     "Tmp": "temp_empatica",
 }
 
+_INSTANT = ("ts", "subject_id", "ts_machine", "minute")
+_ALIGNED = {"Acc": ("acc", "axes"), **{channel: (column, "reading") for channel, column in CHANNEL_COLUMNS.items()}}
+
 # A working wristband sends about 6,400 rows a minute. Far more means a frozen clock or a flood of copies.
 CROWDED_MINUTE_ROWS = 100_000
 
@@ -63,30 +66,45 @@ def _crowded_minutes(study: Study, limit: int) -> Lookup:
     return Lookup(minutes.groupBy("minute", "subject_id").count().where(f"count > {limit}"), ["minute", "subject_id"])
 
 
+def _stacked_channels(study: Study, zone: str, rule: EpochRule) -> DataFrame:
+    """All eight channels' rows, each with its instant and either the accelerometer's ``axes`` or a ``reading``."""
+    axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS])}) AS axes"
+    movement = accelerometer.labelled_samples(study["empatica_acc"], rule).selectExpr("*", "'Acc' AS channel", axes)
+    return stack([movement, samples(study["empatica_channels"], *CHANNEL_COLUMNS)]).selectExpr(
+        f"{timestamp('t', zone)} AS ts",
+        "subject_id",
+        "ts_machine",
+        f"t div {MINUTE} AS minute",
+        "channel",
+        "axes",
+        "reading",
+    )
+
+
 def normalize(
-    study: Study, zone: str = UTC, rule: EpochRule = EpochRule(), crowded_above: int = CROWDED_MINUTE_ROWS
+    study: Study,
+    zone: str = UTC,
+    rule: EpochRule = EpochRule(),
+    in_time_ranges: bool = True,
+    crowded_above: int = CROWDED_MINUTE_ROWS,
 ) -> DataFrame:
     """The channels of each subject, matched on exactly equal receiver stamps, plus heart rate from beat intervals.
 
     Stamps are matched before they are rounded to microseconds, and repeated stamps multiply as in a join. An absent
-    channel gives nulls. The result is partitioned into ranges of subject and time, so the one shuffle that lines
-    up the channels also serves a time-ordered write and keeps each second's rows together.
+    channel gives nulls. The one shuffle that lines up the channels keeps each second's rows together. With
+    ``in_time_ranges`` it also serves a time-ordered write, at the price of a sampling pass.
     """
-    keys = ["ts", "subject_id", "ts_machine"]
-    channels = {"Acc": ("acc", "axes"), **{name: (column, "reading") for name, column in CHANNEL_COLUMNS.items()}}
-    axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS])}) AS axes"
-    labelled, crowded = together(
-        study.spark,
-        lambda: accelerometer.labelled_samples(study["empatica_acc"], rule),
-        lambda: _crowded_minutes(study, crowded_above),
-    )
-    movement = labelled.selectExpr("*", "'Acc' AS channel", axes)
-    rows = stack([movement, samples(study["empatica_channels"], *CHANNEL_COLUMNS)]).selectExpr(
-        f"{timestamp('t', zone)} AS ts", *keys[1:], f"t div {MINUTE} AS minute", "channel", "axes", "reading"
+    rows, crowded = together(
+        study.spark, lambda: _stacked_channels(study, zone, rule), lambda: _crowded_minutes(study, crowded_above)
     )
-    aligned = align_channels(by_time_range(crowded.not_matching(rows)), keys, channels)
+    if in_time_ranges:
+        spread = by_time_range(crowded.not_matching(rows), split_ties=False)
+    else:
+        spread = crowded.not_matching(rows).repartition(task_count(study.spark), "minute", "subject_id")
+    aligned = align_channels(spread, _INSTANT, _ALIGNED)
     if crowded.row_count:
-        aligned = by_time_range(aligned.unionByName(align_crowded_channels(crowded.matching(rows), keys, channels)))
+        aligned = aligned.unionByName(align_crowded_channels(crowded.matching(rows), _INSTANT, _ALIGNED))
+        aligned = by_time_range(aligned) if in_time_ranges else aligned
     return aligned.selectExpr("*", "acc.*").selectExpr(
         "subject_id",
         "ts",

@@ -12,22 +12,25 @@ from somnigrid.operators.lookup import Lookup
 from somnigrid.session import task_count
 from somnigrid.storage import checkpointed
 
-_COMBINATIONS_PER_TASK = 1_000_000
+_COMBINATIONS_PER_TASK = 100_000
 
 # For each channel: the name of its column in the result, and the column of the input that holds its value.
 Channels = Mapping[str, tuple[str, str]]
 
 
+def _values(channels: Channels) -> list[str]:
+    return list(dict.fromkeys(value for _, value in channels.values()))
+
+
 def align_channels(rows: DataFrame, keys: Sequence[str], channels: Channels) -> DataFrame:
     """One row per instant (``keys``) and combination of one row from each ``channel`` that is present there.
 
     An instant's rows are gathered in one place, so this is for instants that are known to have few of them. A
     chain of joins would shuffle once per channel; this needs no shuffle if ``rows`` are partitioned by the keys.
     """
-    values = ", ".join(dict.fromkeys(value for _, value in channels.values()))
     aligned = (
         rows.groupBy(*keys)
-        .agg(*exprs(f"collect_list(struct(channel, {values})) AS gathered"))
+        .agg(*exprs(f"collect_list(struct(channel, {', '.join(_values(channels))})) AS gathered"))
         .selectExpr(
             *keys,
             *(
@@ -48,21 +51,26 @@ def align_crowded_channels(rows: DataFrame, keys: Sequence[str], channels: Chann
     tasks as they need. A combination's number, read in the mixed radix of the channels' row counts, picks its rows.
     """
     rows = checkpointed(rows.selectExpr("*", "spark_partition_id() AS origin"))
-    sizes = {channel: f"size_{place}" for place, channel in enumerate(channels)}
+    numbered = with_row_number(rows, [*keys, "channel"], ", ".join(_values(channels)), block="origin")
+    identity = [*keys, "channel", "row_no"]
+
+    sizes = [f"greatest(counts[{place}], 1)" for place in range(len(channels))]
     first = f"part * {_COMBINATIONS_PER_TASK}"
-    aligned = (
+    combinations = (
         rows.groupBy(*keys)
-        .agg(*exprs(*(f"greatest(count_if(channel = {string(name)}), 1) AS {size}" for name, size in sizes.items())))
-        .selectExpr("*", f"{' * '.join(sizes.values())} AS total")
+        .agg(*exprs(f"array({', '.join(f'count_if(channel = {string(name)})' for name in channels)}) AS counts"))
+        .selectExpr("*", f"{' * '.join(sizes)} AS total")
         .selectExpr("*", f"explode(sequence(0, (total - 1) div {_COMBINATIONS_PER_TASK})) AS part")
         .repartition(task_count(rows.sparkSession), *keys, "part")
-        .selectExpr("*", f"explode(sequence({first}, least({first} + {_COMBINATIONS_PER_TASK}, total) - 1)) AS rest")
+        .selectExpr("*", f"explode(sequence({first}, least({first} + {_COMBINATIONS_PER_TASK}, total) - 1)) AS number")
     )
-    for channel, (column, value) in channels.items():
-        numbered = with_row_number(rows.where(f"channel = {string(channel)}"), keys, value, block="origin")
-        picks = aligned.selectExpr(
-            "* EXCEPT (rest)", f"rest % {sizes[channel]} AS row_no", f"rest div {sizes[channel]} AS rest"
-        )
-        choices = Lookup(numbered.selectExpr(*keys, "row_no", f"{value} AS {column}"), [*keys, "row_no"])
-        aligned = choices.join(picks, "left").drop("row_no")
-    return aligned.select(*keys, *(column for column, _ in channels.values()))
+    digits = ", ".join(
+        f"{string(name)}, try_mod(number div ({' * '.join(['1', *sizes[:place]])}), counts[{place}])"
+        for place, name in enumerate(channels)
+    )
+    picks = combinations.selectExpr(*keys, "number", f"stack({len(channels)}, {digits}) AS (channel, row_no)")
+    picked = Lookup(numbered.select(*identity, *_values(channels)), identity).join(picks.where("row_no IS NOT NULL"))
+    columns = (
+        f"max(IF(channel = {string(name)}, {value}, NULL)) AS {column}" for name, (column, value) in channels.items()
+    )
+    return picked.groupBy("number", *keys).agg(*exprs(*columns)).drop("number")

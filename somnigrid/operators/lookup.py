@@ -2,77 +2,86 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnigrid.functions.expressions import strings
+from somnigrid.functions.expressions import exprs, strings
 from somnigrid.storage import checkpointed
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 ROWS_PER_SALT = 2_000_000
 
+# Spark's own default of 10 MB allows for wrong estimates; a lookup is measured.
+_DEFAULT_BROADCAST_LIMIT = "64m"
+_ROW_OVERHEAD_BYTES = 32
+
 # Only the heaviest keys are salted, which bounds the table of salts. Any other key holds less than
 # one part in this many of all rows, and joins unsalted.
 _SALTED_KEYS = 100_000
-_ROW_OVERHEAD_BYTES = 32
+
+# Up to this many keys may stand in a plan as literals.
 _LISTED_KEYS = 1000
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; negative if it allows none."""
+    setting = spark.conf.get(BROADCAST_SETTING, _DEFAULT_BROADCAST_LIMIT)
+    amount, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 class Lookup:
     """A side table that is computed and measured once, and then joined in the way its size allows.
 
-    Up to ``broadcast_bytes`` it is broadcast, and the large side is not shuffled at all. Beyond that both sides are
-    shuffled, with each heavy key split into as many salts as its rows need.
+    If it is within the session's broadcast limit it is broadcast, and the large side is not shuffled at all. Beyond
+    that both sides are shuffled, with each heavy key split into as many salts as its rows need.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        keys: Sequence[str],
-        broadcast_bytes: int = BROADCAST_BYTES,
-        rows_per_salt: int = ROWS_PER_SALT,
-    ) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> None:
         self.table = checkpointed(table)
         self._keys = list(keys)
         self._rows_per_salt = rows_per_salt
         row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
-        self.row_count, size = self.table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-        self._fits = size <= broadcast_bytes
+        ((self.row_count, size),) = self.table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()
+        self._fits = size <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to this table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""
         if self._fits:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        heavy = F.broadcast(self._heavy_keys(rows))
-        salted = rows.join(heavy, self._keys, "left").selectExpr(
+        heavy = self._heavy_keys(rows)
+        if heavy.isEmpty():
+            return rows.join(self.table.hint("merge"), self._keys, how)
+        salted = rows.join(F.broadcast(heavy), self._keys, "left").selectExpr(
             "* EXCEPT (salts)", "IF(salts IS NULL, 0, pmod(xxhash64(*), salts)) AS salt"
         )
-        copies = self.table.join(heavy, self._keys, "left").selectExpr(
+        copies = self.table.join(F.broadcast(heavy), self._keys, "left").selectExpr(
             "* EXCEPT (salts)", "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
         )
         return salted.join(copies.hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in this table."""
-        return rows.where(self._is_listed) if self._is_listed else self.join(rows, "semi")
+        return rows.where(self._key_filter) if self._key_filter else self.join(rows, "semi")
 
     def not_matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in this table."""
-        return rows.where(f"NOT {self._is_listed}") if self._is_listed else self.join(rows, "anti")
+        return rows.where(f"NOT {self._key_filter}") if self._key_filter else self.join(rows, "anti")
 
     @cached_property
-    def _is_listed(self) -> str | None:
+    def _key_filter(self) -> str | None:
         """A few text keys as a plain filter, which unlike a join lets scans skip partitions and row groups."""
         if not self.row_count:
             return "false"
         keys = self.table.select(*self._keys)
-        if self.row_count > _LISTED_KEYS or not self._fits or [kind for _, kind in keys.dtypes] != ["string"]:
+        if self.row_count > _LISTED_KEYS or [kind for _, kind in keys.dtypes] != ["string"]:
             return None
         return f"({self._keys[0]} IN ({strings(sorted({value for (value,) in keys.collect()}))}))"
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
-        salts = rows.groupBy(*self._keys).agg(F.expr(f"ceil(count(*) / {self._rows_per_salt}) AS salts"))
+        salts = rows.groupBy(*self._keys).agg(*exprs(f"ceil(count(*) / {self._rows_per_salt}) AS salts"))
         return checkpointed(salts.where("salts > 1").orderBy(F.desc("salts")).limit(_SALTED_KEYS))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import exprs
-from somnigrid.operators.blocks import OWN_BLOCK, earlier_blocks, in_block, previous, with_block_summary, with_margins
+from somnigrid.operators.blocks import OWN_BLOCK, block_summary, earlier_blocks, in_block, previous, with_margins
 
 
 def _starts_run(keys: Sequence[str], max_gap: int, continues: str = "true") -> str:
@@ -64,16 +64,27 @@ def summarize_runs(
 
 
 def with_run_start(rows: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Add ``run_start``: the first time of the row's run, in which no step is longer than ``max_gap``."""
-    local = (
-        with_margins(rows, before=max_gap)
-        .selectExpr("*", f"IF({_starts_run(keys, max_gap)}, t, NULL) AS opened")
-        .where(f"block = {OWN_BLOCK}")
-    )
-    informed = with_block_summary(
-        local, keys, ["max(opened) AS opened"], [f"max(opened) {earlier_blocks(keys)} AS opened_earlier"]
+    """Add ``run_start``: the first time of the row's run, in which no step is longer than ``max_gap``.
+
+    A run that began in an earlier block is looked up in a summary. No run starts inside a cell of width ``max_gap``,
+    so that summary needs only the first and last time of each cell.
+    """
+
+    def with_openings(times: DataFrame) -> DataFrame:
+        opened = f"IF({_starts_run(keys, max_gap)}, t, NULL) AS opened"
+        return with_margins(times, before=max_gap).selectExpr("*", opened).where(f"block = {OWN_BLOCK}")
+
+    outline = (
+        rows.selectExpr(*keys, "t", f"t div {max_gap} AS cell")
+        .groupBy("cell", *keys)
+        .agg(*exprs("array(min(t), max(t)) AS ends"))
+        .selectExpr(*keys, "explode(ends) AS t")
     )
+    earlier = f"max(opened) {earlier_blocks(keys)} AS opened_earlier"
+    summary = block_summary(with_openings(outline), keys, ["max(opened) AS opened"], [earlier])
     opened_here = f"max(opened) OVER ({in_block(keys)} ROWS UNBOUNDED PRECEDING)"
-    return informed.selectExpr(
-        "* EXCEPT (block, opened, opened_earlier)", f"coalesce({opened_here}, opened_earlier) AS run_start"
+    return (
+        with_openings(rows)
+        .join(summary, ["block", *keys], "left")
+        .selectExpr("* EXCEPT (block, opened, opened_earlier)", f"coalesce({opened_here}, opened_earlier) AS run_start")
     )

@@ -20,9 +20,16 @@ KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 STORED_SUBJECT = "coalesce(subject_id, '') AS subject_id"
 
 
-def by_time_range(rows: DataFrame) -> DataFrame:
-    """Partitioning with which a subject's files, taken by name, are in time order. A large subject spans many."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), "subject_id", "ts")
+def by_time_range(rows: DataFrame, split_ties: bool = True) -> DataFrame:
+    """Partitioning with which a subject's files, taken by name, are in time order. A large subject spans many.
+
+    With ``split_ties``, so does a flood of rows at one time.
+    """
+    tasks = task_count(rows.sparkSession)
+    if not split_ties:
+        return rows.repartitionByRange(tasks, "subject_id", "ts")
+    marked = rows.selectExpr("*", "spark_partition_id() AS origin")
+    return marked.repartitionByRange(tasks, "subject_id", "ts", "origin").drop("origin")
 
 
 def by_day(rows: DataFrame) -> DataFrame:

@@ -13,14 +13,16 @@ from somnigrid.sources.schemas import empty_table
 from somnigrid.storage import exists
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+def batched_listing(spark: SparkSession, may_be_streamed: bool = False) -> AbstractContextManager[None]:
     """While a reader is being opened, list with one task per core instead of Spark's one per folder.
 
-    Partition names stay text, so that a subject called 007 does not come back as 7.
+    Partition names stay text, so that a subject called 007 does not come back as 7. Only a folder that
+    ``may_be_streamed`` is searched for a streaming sink's log; for a glob, that search would log a stack trace.
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark),
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": not may_be_streamed,
     }
     return scoped_settings(spark, settings)
 
@@ -34,7 +36,7 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType, all_co
         return empty_table(spark, schema)
     reader = spark.read.option("mergeSchema", True) if all_columns else spark.read.schema(schema)
     try:
-        with batched_listing(spark):
+        with batched_listing(spark, may_be_streamed=True):
             return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from somnigrid.functions.expressions import identifier
 from somnigrid.operators.stack import stack
@@ -26,6 +26,11 @@ from somnigrid.sources.schemas import (
 from somnigrid.storage import count_matches, exists
 
 
+def _can_serve_as(found: StructField, required: StructField) -> bool:
+    are_numbers = isinstance(found.dataType, NumericType) and isinstance(required.dataType, NumericType)
+    return found.name.lower() == required.name and (are_numbers or found.dataType == required.dataType)
+
+
 class ParquetTables:
     """A folder with one ``<table>.parquet`` file or directory per raw table."""
 
@@ -42,7 +47,7 @@ class ParquetTables:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return empty_table(self._spark, RAW_SCHEMAS[name])
-        return self._spread(rows) if name in WHOLE_FILE_TABLES else rows
+        return self._spread(name, rows) if name in WHOLE_FILE_TABLES else rows
 
     def extended_table(self, name: str) -> DataFrame:
         """One raw table with its further columns too."""
@@ -55,7 +60,7 @@ class ParquetTables:
         return self._spark.read.schema(schema).parquet(self._path(name))
 
     def faults(self) -> list[str]:
-        """Required columns that a stored table lacks, or holds with another type."""
+        """Required columns that a stored table lacks, or holds as another kind of value."""
         required = {name: StructType.fromDDL(RAW_SCHEMAS[name]) for name in RECORDING_TABLES}
         present = [name for name in RECORDING_TABLES if exists(self._spark, self._path(name))]
         stored = side_by_side(self._spark, self._stored_schema, present)
@@ -63,7 +68,7 @@ class ParquetTables:
             f"{name} needs the column {field.name} {field.dataType.simpleString()}"
             for name, schema in zip(present, stored)
             for field in required[name]
-            if not any(found.name.lower() == field.name and found.dataType == field.dataType for found in schema)
+            if not any(_can_serve_as(found, field) for found in schema)
         ]
 
     def _path(self, name: str) -> str:
@@ -74,10 +79,11 @@ class ParquetTables:
             self._schemas[name] = self._spark.read.parquet(self._path(name)).schema
         return self._schemas[name]
 
-    def _spread(self, files: DataFrame) -> DataFrame:
+    def _spread(self, name: str, files: DataFrame) -> DataFrame:
         """A few compressed megabytes of text unfold into millions of lines, so use idle cores if there are any."""
         cores = core_count(self._spark)
-        return files.repartition(cores, "source_file") if files.rdd.getNumPartitions() < cores else files
+        has_few_parts = count_matches(self._spark, f"{self._path(name)}/*") < cores
+        return files.repartition(cores, "source_file") if has_few_parts else files
 
 
 class Study:

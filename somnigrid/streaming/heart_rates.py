@@ -14,8 +14,9 @@ from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.runs import summarize_runs
 from somnigrid.operators.stack import stack
 from somnigrid.operators.time_joins import band_join
-from somnigrid.plans.protocol import Protocol, wrist_times
+from somnigrid.plans.protocol import Protocol, anchors_of_times, wrist_times
 from somnigrid.sources.folders import read_stored
+from somnigrid.storage import checkpointed
 from somnigrid.streaming.live_job import LiveAggregate, LiveJob, LiveReport
 from somnigrid.streaming.replay import replay
 
@@ -115,12 +116,19 @@ class PhaseHeartRate(LiveReport):
             .agg(*exprs("min(wrist_t) AS wrist_t", "count(hr) AS n", "sum(hr) AS total"))
         )
 
+    def store_batch(self, changed: DataFrame, batch: int) -> None:
+        """A start only ever moves back, so a second after the end of sleep can never count and is not stored."""
+        changed = checkpointed(changed)
+        anchors = self._anchors(changed.unionByName(self.totals.read(before=batch)))
+        _, end_of_sleep = self.protocol.limits["sleeping"]
+        super().store_batch(anchors.join(changed, "left").where(f"coalesce(t < {end_of_sleep}, true)"), batch)
+
+    @staticmethod
+    def _anchors(totals: DataFrame) -> Lookup:
+        return anchors_of_times(totals.where("t IS NULL").selectExpr("*", "bigint(NULL) AS strap_t"))
+
     def derive(self, totals: DataFrame) -> DataFrame:
-        keys = list(self.report_keys)
-        starts = totals.where("t IS NULL").selectExpr(
-            "subject_id", "wrist_t AS t0", "bigint(NULL) AS strap_first", "bigint(NULL) AS strap_last"
-        )
-        anchors = Lookup(starts, ["subject_id"])
+        keys, anchors = list(self.report_keys), self._anchors(totals)
         in_phases = self.protocol.assign(totals.where("t IS NOT NULL"), anchors).select(*keys, "n", "total")
         return (
             stack([self.protocol.bounds(anchors.table), in_phases])

@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from somnigrid.functions.clocks import DAY, HOUR, MINUTE, SECOND
 from somnigrid.functions.expressions import exprs
 from somnigrid.operators import align, blocks, percentiles, runs, time_joins
-from somnigrid.operators.lookup import Lookup
+from somnigrid.operators.lookup import BROADCAST_SETTING, Lookup
 from somnigrid.operators.medians import median_grid
 from somnigrid.operators.shares import SubjectShares
 from somnigrid.operators.smoothing import smooth_series
+from somnigrid.session import scoped_settings
 from tests.support import assert_same_rows, frame, plan_of, table_of, tuples
 
 KEY = ["key"]
@@ -144,9 +145,11 @@ def test_distributed_percentiles_are_exact(spark):
 def test_a_lookup_too_large_to_broadcast_joins_with_salts_to_the_same_rows(spark, how):
     rows = in_spark(spark, random_series(9))
     side = table_of(spark, [("hot", 1), ("lone", 2), ("absent", 3)], "key STRING, rank INT")
-    salted = Lookup(side, KEY, broadcast_bytes=0, rows_per_salt=50).join(rows, how)
-    assert "salt" in plan_of(salted)
-    assert tuples(salted) == tuples(Lookup(side, KEY).join(rows, how)) == tuples(rows.join(side, KEY, how))
+    with scoped_settings(spark, {BROADCAST_SETTING: "100b"}):
+        salted, shuffled = (Lookup(side, KEY, rows_per_salt).join(rows, how) for rows_per_salt in (50, 5000))
+        assert "salt" in plan_of(salted) and "Broadcast" not in plan_of(shuffled)
+    expected = tuples(rows.join(side, KEY, how))
+    assert tuples(salted) == tuples(shuffled) == tuples(Lookup(side, KEY).join(rows, how)) == expected
 
 
 @pytest.mark.parametrize("operator", [align.align_channels, align.align_crowded_channels])
