@@ -92,7 +92,7 @@ def error_by_activity_level(spark: SparkSession, study_dir: str, valid_for_secon
 
 
 def device_clock_lag(spark: SparkSession, study_dir: str, max_lag_seconds: int = 30, min_pairs: int = 30) -> DataFrame:
-    """By how many seconds each subject's watch trails the reference: the shift with the least absolute error."""
+    """By how many seconds each subject's watch trails the ECG or chest strap: the shift with the least error."""
     study = open_study(spark, study_dir)
     reference = (
         seconds(study, REFERENCE_SOURCES).groupBy("t", "subject_id").agg(*exprs(f"{best_reference()} AS reference_bpm"))

@@ -19,6 +19,8 @@ from somnigrid.storage import checkpointed
 
 _FEATURES = {"u": "movement", "v": "bpm"}
 _HISTOGRAM_BINS = 64
+# With no more minutes than the histogram has cells, the bins can be so fine that they merge nothing.
+_FINE_BINS = 2**40
 _RESTARTS = 24
 _MOST_PASSES = 100
 _SETTLED_SHARE = 0.001
@@ -50,12 +52,13 @@ def _nearest(centres: list) -> str:
 
 def _standardized(minutes: DataFrame) -> DataFrame | None:
     """Add the features in standard units as ``u`` and ``v``, and their histogram bins. None without minutes."""
-    figures = minutes.selectExpr(*(f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in _FEATURES.values()))
-    columns = []
-    for (name, column), (mean, deviation, least, most) in zip(_FEATURES.items(), figures.first()):
-        if mean is None:
-            return None
-        scale, per_bin = (1 / deviation, _HISTOGRAM_BINS / (most - least)) if least < most else (0, 0)
+    summaries = (f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in _FEATURES.values())
+    count, *figures = minutes.selectExpr("count(*)", *summaries).first()
+    if not count:
+        return None
+    bins, columns = _HISTOGRAM_BINS if count > _HISTOGRAM_BINS**2 else _FINE_BINS, []
+    for (name, column), (mean, deviation, least, most) in zip(_FEATURES.items(), figures):
+        scale, per_bin = (1 / deviation, bins / (most - least)) if least < most else (0, 0)
         columns.append(f"({column} - {double(mean)}) * {double(scale)} AS {name}")
         columns.append(f"floor(({column} - {double(least)}) * {double(per_bin)}) AS {name}_bin")
     return minutes.selectExpr("*", *columns)
@@ -84,10 +87,8 @@ def _refine(points: DataFrame, centres: list, k: int) -> tuple[list, list[int]]:
             .collect()
         )
         splittable = [cluster.farthest for cluster in clusters if cluster.farthest and len(clusters) < k]
-        is_stable = sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(
-            cluster.n for cluster in clusters
-        )
-        if is_stable and not splittable and len(order) == len(clusters):
+        moved, total = sum(cluster.moved for cluster in clusters), sum(cluster.n for cluster in clusters)
+        if moved <= _SETTLED_SHARE * total and not splittable and len(order) == len(clusters):
             break
         earlier, order = centres, [cluster.cluster for cluster in sorted(clusters, key=lambda c: (c.bpm, c.mean))]
         centres = [cluster.mean for cluster in clusters] + ([max(splittable)[1:]] if splittable else [])

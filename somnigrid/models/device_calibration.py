@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -37,12 +38,22 @@ class _Trial:
     curvature: np.ndarray
     reweighted_curvature: np.ndarray
 
+    @property
+    def is_settled(self) -> bool:
+        """Whether the loss is level here, or no step would move the line any more."""
+        return min(abs(self.downhill).max(), abs(self.steps()).max()) <= _SETTLED
+
     def steps(self) -> np.ndarray:
+        """The steps to try next, the most promising first."""
         newton = np.linalg.lstsq(self.curvature, self.downhill, rcond=1e-13)[0]
         reweighted = np.linalg.lstsq(self.reweighted_curvature, self.downhill, rcond=None)[0]
         return np.vstack([np.outer(_NEWTON_LENGTHS, newton), np.outer(_REWEIGHTED_LENGTHS, reweighted)])
 
 
+def _means(*terms: str) -> str:
+    return f"array({', '.join(f'sum(n * {term}) / sum(n)' for term in terms)})"
+
+
 def _best_trials(points: DataFrame, lines: Mapping[str, np.ndarray]) -> dict[str, _Trial]:
     """One pass that evaluates a few candidate lines for every source. Of equally good ones, the first is kept."""
     curvatures = {
@@ -57,11 +68,8 @@ def _best_trials(points: DataFrame, lines: Mapping[str, np.ndarray]) -> dict[str
         .agg(
             *exprs(
                 "sum(n * pull * (r - pull / 2)) / sum(n) AS loss",
-                "array(sum(n * pull), sum(n * pull * x)) AS downhill",
-                *(
-                    f"array(sum(n * {w}), sum(n * {w} * x), sum(n * {w} * x), sum(n * {w} * x * x)) AS {name}"
-                    for name, w in curvatures.items()
-                ),
+                f"{_means('pull', 'pull * x')} AS downhill",
+                *(f"{_means(w, f'{w} * x', f'{w} * x', f'{w} * x * x')} AS {name}" for name, w in curvatures.items()),
             )
         )
     )
@@ -86,13 +94,14 @@ def fit_huber_lines(pairs: DataFrame) -> list[tuple[str, int, float, float, floa
             break
         trials = _best_trials(points, lines)
         fits.update(trials)
-        steps = {source: trial.steps() for source, trial in trials.items()}
-        lines = {source: trials[source].line + step for source, step in steps.items() if abs(step).max() > _SETTLED}
+        lines = {source: trial.line + trial.steps() for source, trial in trials.items() if not trial.is_settled}
+    if lines:
+        warnings.warn(f"the calibration lines of {sorted(lines)} have not settled", stacklevel=2)
     return [(source, counts[source], *fit.line, fit.loss) for source, fit in fits.items()]
 
 
 def robust_device_calibration(spark: SparkSession, study_dir: str) -> DataFrame:
-    """For each consumer device, over the whole cohort: the line that turns its heart rate into the reference's."""
+    """For each consumer device, over the whole cohort: the line that turns its heart rate into the true one."""
     pairs = reference_pairs(open_study(spark, study_dir)).selectExpr(
         "source", f"bpm - {CENTRE_BPM} AS x", "reference_bpm AS y"
     )

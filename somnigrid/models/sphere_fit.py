@@ -22,9 +22,12 @@ from somnigrid.storage import checkpointed
 CHUNK_POINTS = 500_000
 
 _SETTLED = 1e-11
-_LOSS_NOISE = 1e-12
+_LOSS_NOISE = 1e-9
 _MOST_STEPS = 500
 
+# Points that a plane fits best would draw the centre away until rounding hides all differences between distances.
+_LARGEST_RADIUS = 1e6
+
 _AXES = ["x", "y", "z"]
 _SEARCH = "subject_id STRING, centre ARRAY<DOUBLE>, step ARRAY<DOUBLE>, radius DOUBLE, loss DOUBLE, is_settled BOOLEAN"
 
@@ -68,7 +71,8 @@ def _advance(search: dict | None, sums: np.ndarray) -> dict:
     if search is None:
         return {"centre": np.zeros(3), "step": _regress(covariance), "radius": 0.0, "loss": np.inf, "is_settled": False}
     centre, step, radius, loss = search["centre"], search["step"] / 2, search["radius"], search["loss"]
-    if covariance[3, 3] <= loss + _LOSS_NOISE * radius**2:
+    is_better = covariance[3, 3] <= loss * (1 + _LOSS_NOISE) and radius + means[3] < _LARGEST_RADIUS
+    if is_better or np.isinf(loss):
         centre, radius, loss = centre + search["step"], radius + means[3], covariance[3, 3]
         step = _newton_step(sums, radius)
     is_settled = np.abs(step).max() < _SETTLED and np.isfinite(search["loss"])

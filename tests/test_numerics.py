@@ -203,12 +203,14 @@ def test_calibration_lines_have_the_least_huber_loss(spark, awkward_study):
         assert_least_huber_loss(pairs[source]["bpm"] - 80, pairs[source]["reference_bpm"], *fit)
 
 
+@pytest.mark.filterwarnings("error:the calibration lines")
 def test_calibration_lines_are_found_from_a_start_without_inliers(spark):
     rng = np.random.default_rng(2)
     x = rng.integers(-40, 120, 40).astype(float)
     cases = {
         "reversed": (x, 170 - x + rng.normal(0, 2, 40)),
         "noise": (x[:9], rng.uniform(40, 200, 9)),
+        "narrow": (100 + x % 2 / 2, rng.normal(170, 9, 40)),
         "two": (x[:2], x[2:4] + 80),
     }
     rows = [(source, *point) for source, points in cases.items() for point in zip(*points)] + [
