@@ -47,7 +47,7 @@ def task_count(spark: SparkSession) -> int:
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block and put the previous ones back.
 
-    Other threads' blocks wait for this one, so it should only open a reader or start a query.
+    Other threads' blocks wait for this one, so it should hold a single read, write or start of a query.
     """
     with _SETTINGS_LOCK:
         previous = {key: spark.conf.get(key, None) for key in settings}

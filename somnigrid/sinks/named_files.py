@@ -5,18 +5,18 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.clocks import second_of
 from somnigrid.functions.expressions import exprs, identifier, string
 from somnigrid.operators.blocks import BLOCK, with_row_number
 from somnigrid.session import task_count
-from somnigrid.storage import qualified
+from somnigrid.storage import arrow_location, qualified
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -29,26 +29,26 @@ _CSV_OPTIONS = {
 }
 
 
-def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), folder.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+@contextmanager
+def whole_file(path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a ``qualified`` path. The file gets its name only once it is complete."""
+    file_system, target = arrow_location(path)
+    draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
+    file_system.create_dir(posixpath.dirname(target))
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, target)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_folder(folder)
     chunks = ((path.as_py(), text) for batch in batches for path, text in zip(batch["path"], batch["text"]))
     written = []
     for path, parts in groupby(chunks, key=itemgetter(0)):
         if {"", ".", ".."}.intersection(path.split("/")):
             raise ValueError(f"{path!r} is not a path inside the output folder")
-        target = posixpath.join(base, path)
-        draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
-        file_system.create_dir(posixpath.dirname(target))
-        with file_system.open_output_stream(draft, compression=None) as stream:
+        with whole_file(posixpath.join(folder, path)) as stream:
             for _, text in parts:
                 stream.write(text.as_buffer())
-        file_system.move(draft, target)
         written.append(path)
     yield pa.record_batch({"path": pa.array(written, pa.string())})
 

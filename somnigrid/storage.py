@@ -5,12 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from somnigrid.session import scoped_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffles that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @cache
 def _private_folder() -> tempfile.TemporaryDirectory:
@@ -46,6 +56,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function that computes rows once and keeps them as a table on shared storage until the block ends.
+
+    Unlike a checkpoint, such a table is compressed, can be read column by column, and has a size that the planner
+    knows. The tables lie in a new folder of the block's own, so whatever outlives the block must be ``checkpointed``.
+    """
+    folder = output_folder(spark, None, "scratch")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with scoped_settings(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a ``qualified`` path and the path within it, for tasks that open files themselves."""
+    if path.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
