@@ -14,7 +14,7 @@ from somnigrid.llm.transducers import Arc, Machine, Transducer, compose
 WORD, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, CLAUSE_END, INSULT_HIT, THREAT_HIT = range(12)
 HITS = (INSULT_HIT, THREAT_HIT)
 
-# The chance that one clause makes a text toxic is the product of the weights on its path.
+# A clause weighs the product of the weights on its path: about 1 for plain abuse, less where it is in doubt.
 DEFAULT_WEIGHTS = {
     "insult": 0.95,
     "threat": 0.95,

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from somnigrid.functions.expressions import identifier
 
@@ -88,7 +89,9 @@ class Remembering:
         return runs.take(places)
 
 
-def batched(compute: Callable[[pa.Array], pa.Array], source: str, kind: str, size: int = BATCH_SIZE) -> Column:
+def batched(
+    compute: Callable[[pa.Array], pa.Array], source: str, kind: str | DataType, size: int = BATCH_SIZE
+) -> Column:
     """A column of type ``kind`` that ``compute`` makes from ``bounded_slices`` of the texts or lists in ``source``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,6 +1,6 @@
 """Toxicity scores from the clauses that the abuse grammar matches.
 
-Each clause's weight is the chance that it alone makes the text toxic, and the text's score is the chance that any does.
+The weights of a text's clauses add up to its evidence, and the score's log-odds rise in proportion to that.
 The default model works as it is; ``toxicity_fit`` adapts its lexicon and weights to labelled texts.
 """
 
@@ -13,27 +13,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from somnigrid.functions.expressions import double
 from somnigrid.llm import abuse_grammar as grammar
 from somnigrid.llm.batches import batched, bounds, text_of
 from somnigrid.llm.words import split_tokens
 
-CLAUSES_TYPE = "ARRAY<STRUCT<token_no: INT, term: STRING, pattern: ARRAY<STRING>, strength: DOUBLE, weight: DOUBLE>>"
-
 _STEM_SIZES = range(8, 3, -1)
 _MARKS = """[.!?;…。！？"“”„«»,:]"""
 _REWRITES = {"\n": ".", "n't": " not", "n’t": " not"}
 _CLAUSE = pa.struct(
     {
         "token_no": pa.int32(),
-        "term": pa.string(),
+        "word": pa.string(),
         "pattern": pa.list_(pa.string()),
         "strength": pa.float64(),
         "weight": pa.float64(),
     }
 )
+_RESULT = pa.struct({"score": pa.float64(), "n_tokens": pa.int32(), "clauses": pa.list_(_CLAUSE)})
+_UNDILUTED_TOKENS = 100
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
@@ -47,20 +46,30 @@ def tokens_of(texts: pa.Array) -> pa.ListArray:
 def terms_of(tokens: pa.Array) -> list[pa.Array]:
     """The lexicon entries that would match each token, best first: itself, then its stems, which end in ``*``."""
     sizes = pc.utf8_length(tokens)
-    long_enough = {size: pc.if_else(pc.greater_equal(sizes, size), tokens, None) for size in _STEM_SIZES}
+    long_enough = {size: pc.if_else(pc.greater(sizes, size), tokens, None) for size in _STEM_SIZES}
     stems = [pc.utf8_slice_codeunits(words, 0, size) for size, words in long_enough.items()]
     return [tokens, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``insults`` gives each term's strength from 0 to 1, and ``background`` the score of a text without a match."""
+    """``insults`` gives each term's strength from 0 to 1, and ``weights`` those of the grammar.
+
+    The log-odds are ``bias`` plus ``gain`` times the evidence. With a ``dilution`` of 0 a clause counts the same in
+    any text; with 1 only the share of such clauses counts.
+    """
 
     insults: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys(grammar.SEED_WORDS[grammar.INSULT].split(), 1.0)
     )
     weights: Mapping[str, float] = field(default_factory=grammar.DEFAULT_WEIGHTS.copy)
-    background: float = 0.01
+    bias: float = -4.5
+    gain: float = 7.5
+    dilution: float = 0.0
+
+    def log_odds(self, evidence: np.ndarray, token_counts: np.ndarray) -> np.ndarray:
+        """The log-odds that texts of these sizes with this much evidence are toxic."""
+        return self.bias + self.gain * evidence / np.maximum(token_counts / _UNDILUTED_TOKENS, 1) ** self.dilution
 
 
 class _ClauseMatcher:
@@ -75,38 +84,42 @@ class _ClauseMatcher:
         ]
         self._terms, symbols, strengths = zip(*entries)
         self._symbols, self._strengths = np.array(symbols, np.int8), np.array(strengths)
-        self._machine, self._weights = grammar.abuse_machine(), dict(model.weights)
+        self._machine, self._model = grammar.abuse_machine(), model
 
     def _entries(self, tokens: pa.Array) -> np.ndarray:
         coded, lexicon = tokens.dictionary_encode(), pa.array(self._terms)
         numbers = pc.coalesce(*(pc.index_in(terms, lexicon) for terms in terms_of(coded.dictionary)))
         return numbers.fill_null(0).take(coded.indices).to_numpy()
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
         tokens = tokens_of(texts)
-        entries, text_bounds = self._entries(tokens.flatten()), bounds(tokens)
+        words, text_bounds = tokens.flatten(), bounds(tokens)
+        entries = self._entries(words)
         symbols = self._symbols[entries]
         clause_bounds = np.sort(np.concatenate([text_bounds, np.flatnonzero(symbols == grammar.CLAUSE_END)]))
         suspects = np.flatnonzero((symbols == grammar.INSULT) | (symbols == grammar.HARM))
         clauses = np.unique(np.searchsorted(clause_bounds, suspects, "right") - 1)
         starts, ends = clause_bounds[clauses], clause_bounds[clauses + 1]
 
-        found = [[] for _ in range(len(texts))]
+        heaviest = [{} for _ in range(len(texts))]
         for text, start, end in zip(np.searchsorted(text_bounds, starts, "right") - 1, starts, ends):
-            strengths = self._strengths[entries[start:end]].tolist()
-            weight, place, pattern = self._machine.best_path(symbols[start:end].tolist(), strengths, self._weights)
-            hit = start + place
-            found[text].append((hit - text_bounds[text], self._terms[entries[hit]], pattern, strengths[place], weight))
-        return pa.array(found, pa.list_(_CLAUSE))
+            clause, strengths = symbols[start:end].tolist(), self._strengths[entries[start:end]].tolist()
+            weight, place, pattern = self._machine.best_path(clause, strengths, self._model.weights)
+            word = words[start + place].as_py()
+            if word not in heaviest[text] or weight > heaviest[text][word][-1]:
+                heaviest[text][word] = (start + place - text_bounds[text], word, pattern, strengths[place], weight)
+        matches, sizes = [sorted(by_word.values()) for by_word in heaviest], np.diff(text_bounds)
+        evidence = np.array([sum(match[-1] for match in own) for own in matches])
+        scores = 0.5 * (1 + np.tanh(self._model.log_odds(evidence, sizes) / 2))
+        return pa.StructArray.from_arrays([scores, sizes, pa.array(matches, pa.list_(_CLAUSE))], type=_RESULT)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_column: str = "text") -> DataFrame:
-    """Add ``toxicity_score`` from 0 to 1, and ``toxic_clauses``, the matches that explain it.
+    """Add ``toxicity``: the text's ``score`` from 0 to 1, its ``n_tokens``, and the ``clauses`` that explain the score.
 
-    A clause counts once, by its heaviest reading, and of equal readings by the later one. The score depends on the text
-    alone. A null or empty text has no clauses and the model's ``background`` score; a text of any length is read
-    whole. Every row is kept, repeated ones too, with all its columns but those of the two names, which are replaced.
+    A clause counts by its heaviest reading, and of equal readings by the later one. Of several clauses that hinge on
+    the same word the heaviest counts, and of equal ones the first. The score depends on the text alone. A null or empty
+    text has no clauses and the model's lowest score; a text of any length is read whole. Every row is kept, repeated
+    ones too, with all its columns but one named ``toxicity``, which is replaced.
     """
-    harmless = f"aggregate(toxic_clauses, {double(1 - model.background)}, (rest, clause) -> rest * (1 - clause.weight))"
-    matched = docs.withColumn("toxic_clauses", batched(_ClauseMatcher(model), text_of(text_column), CLAUSES_TYPE))
-    return matched.withColumn("toxicity_score", F.expr(f"1 - {harmless}"))
+    return docs.withColumn("toxicity", batched(_ClauseMatcher(model), text_of(text_column), from_arrow_type(_RESULT)))

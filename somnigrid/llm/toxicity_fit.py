@@ -4,123 +4,156 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.llm.batches import batched, bounded_slices, lengths, run_bounds
 from somnigrid.llm.labelled import labelled_sample
 from somnigrid.llm.toxicity import ToxicityModel, terms_of, tokens_of, with_toxicity
-from somnigrid.session import task_count
-from somnigrid.storage import Keep, scratch_tables
+from somnigrid.session import core_count
+from somnigrid.storage import scratch_tables
 
 MAX_TRAINING_ROWS = 10_000
 
 _COUNTED_BYTES = 2 << 20
 _MIN_TEXTS = 2
-_MIN_PRECISION = 0.8
-_WEIGHT_GRID = np.linspace(0.005, 0.995, 199)
-_WEIGHT_SWEEPS = 4
-
-
-def _term_counts(texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct terms, and how many of its tokens each one matches."""
-    tokens = tokens_of(texts)
-    coded = tokens.flatten().dictionary_encode()
-    forms = terms_of(coded.dictionary)
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    numbers = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, coded.indices.to_numpy()]
-    entries = np.sort((np.repeat(np.arange(len(texts)), lengths(tokens)) << 32 | numbers)[numbers >= 0])
-    runs = run_bounds(entries)
-    distinct = entries[runs[:-1]]
-    names = terms.dictionary.take(distinct.astype(np.int32))
-    starts = np.searchsorted(distinct >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays([names, np.diff(runs)], ["term", "uses"]))
-
+_MIN_PRECISION = 0.6
+_SWEEPS = 12
+_STEPS = np.array([0, -2, -0.6, -0.15, 0.15, 0.6, 2])
+_PRIOR_SPREAD = 2.0
 
-def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts and toxic texts each term occurs, for some texts at a time."""
-    for batch in batches:
-        for part in bounded_slices(batch["text"], _COUNTED_BYTES):
-            counts = _term_counts(batch["text"][part])
-            labels = np.repeat(batch["label"][part].to_numpy(), lengths(counts))
-            uses = pa.table({"term": counts.flatten().field("term"), "label": labels})
-            tally = uses.group_by("term", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
-            yield from tally.rename_columns(["term", "texts", "toxic"]).to_batches()
 
+def _distinct_per_text(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a code that is not negative, and how often each occurs."""
+    entries = np.sort((texts << 32 | codes)[codes >= 0])
+    runs = run_bounds(entries)
+    return entries[runs[:-1]] >> 32, entries[runs[:-1]].astype(np.int32), np.diff(runs)
 
-def _uses(sample: DataFrame) -> DataFrame:
-    counts = batched(_term_counts, "text", "ARRAY<STRUCT<term: STRING, uses: INT>>", _COUNTED_BYTES)
-    return sample.select("text_id", "label", counts.alias("counts")).selectExpr("text_id", "label", "inline(counts)")
 
+def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """For some texts at a time: each text's terms, with the number of its distinct tokens that they match."""
+    for batch in batches:
+        for part in (batch[rows] for rows in bounded_slices(batch["text"], _COUNTED_BYTES)):
+            tokens = tokens_of(part["text"])
+            coded = tokens.flatten().dictionary_encode()
+            owners = np.repeat(np.arange(len(part)), lengths(tokens))
+            owners, codes, _ = _distinct_per_text(owners, coded.indices.to_numpy())
+            forms = terms_of(coded.dictionary)
+            terms = pa.concat_arrays(forms).dictionary_encode()
+            numbers = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)
+            owners, codes, uses = _distinct_per_text(owners, numbers[:, codes])
+            own = {name: part[name].take(owners) for name in ("text_id", "label")}
+            yield pa.table({**own, "term": pa.DictionaryArray.from_arrays(codes, terms.dictionary), "uses": uses})
+
+
+def _leaning_terms(sample: DataFrame, seeds: list[str], max_terms: int) -> list[Row]:
+    """The seeds that occur and the terms that lean most to toxic texts, with their texts and uses."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uses in _term_uses(batches):
+            totals = uses.group_by(["term", "label"], use_threads=False).aggregate([("uses", "count"), ("uses", "sum")])
+            yield from totals.set_column(0, "term", totals["term"].cast(pa.string())).to_batches()
 
-def _candidates(sample: DataFrame, seeds: list[str], max_terms: int, keep: Keep) -> list[dict]:
-    """The seeds in use and the terms that lean most to toxic texts, each with its uses in those texts."""
     is_seed = f"term IN ({strings(seeds)})" if seeds else "false"
-    tally = (
-        sample.mapInArrow(_term_tallies, "term STRING, texts BIGINT, toxic BIGINT")
+    return (
+        sample.mapInArrow(tally, "term STRING, label INT, uses_count BIGINT, uses_sum BIGINT")
         .groupBy("term")
-        .agg(*exprs("sum(texts) AS texts", "sum(toxic) AS toxic"))
-        .where(f"{is_seed} OR toxic >= {_MIN_TEXTS} AND toxic >= {_MIN_PRECISION} * texts")
+        .agg(
+            *exprs(
+                "sum(uses_count) AS texts",
+                "sum(uses_count * label) AS toxic",
+                "sum(uses_sum * label) / sum(uses_sum) AS precision",
+            )
+        )
+        .where(f"{is_seed} OR toxic >= {_MIN_TEXTS} AND precision >= {_MIN_PRECISION}")
         .orderBy(F.expr(is_seed).desc(), F.desc("toxic"), "term")
         .limit(max_terms)
+        .collect()
     )
-    in_toxic = _uses(sample.where("label = 1")).join(F.broadcast(tally := keep(tally)), "term", "semi")
-    places = in_toxic.groupBy("term").agg(*exprs("sort_array(collect_list(struct(text_id, uses))) AS places"))
-    return tally.join(places, "term", "left").toArrow().to_pylist()
 
 
-def _choose_insults(candidates: list[dict], seeds: dict[str, float], toxic_share: float) -> dict[str, float]:
-    """Keep the seeds, and add terms one by one, each time the one that best explains the toxic texts still open.
+def _uses_in_toxic_texts(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of a term, the number of a toxic text, and the term's uses there; sorted."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uses in _term_uses(batches):
+            numbers = pc.index_in(uses["term"].cast(pa.string()), pa.array(terms, pa.string()))
+            yield from pa.table([numbers, uses["text_id"], uses["uses"]], ["term", "text_id", "uses"]).drop_null().to_batches()
+
+    found = sample.where("label = 1").mapInArrow(find, "term INT, text_id BIGINT, uses INT").toArrow()
+    found = found.sort_by([("term", "ascending"), ("text_id", "ascending")])
+    return found["term"].to_numpy(), np.unique(found["text_id"], return_inverse=True)[1], found["uses"].to_numpy()
+
 
-    Rare words of a toxic text also occur in toxic texts only. Once a real insult has explained the text they add
-    nothing, and the evidence that is asked of a term is more than the best of all candidates would show by chance.
+def _overlap(first: str, second: str) -> bool:
+    """Whether two terms can match the same token."""
+    pairs = ((first, second), (second, first))
+    return first == second or any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in pairs)
+
+
+def _fit_insults(sample: DataFrame, text_count: int, seeds: dict[str, float], max_terms: int) -> dict[str, float]:
+    """Keep the seeds, and add terms one by one, each time the one that best explains what is still unexplained.
+
+    Rare words of a toxic text also occur in toxic texts only. But every insult found in a text halves what is left to
+    explain there, and a term needs more evidence, outside its best text, than any candidate would show by chance.
+    A term's strength is the share of toxic texts among those that have it.
+    """
+    tallies = _leaning_terms(sample, list(seeds), max_terms)
+    names, precision = [row["term"] for row in tallies], np.array([row["precision"] for row in tallies])
+    terms, texts, uses = _uses_in_toxic_texts(sample, names)
+    chosen = np.isin(names, list(seeds))
+    taken = np.array([any(_overlap(name, seed) for seed in seeds) for name in names])
+    while len(terms):
+        unexplained = 0.5 ** np.bincount(texts, uses * (chosen & (precision >= _MIN_PRECISION))[terms])
+        support, largest = unexplained[texts] * uses, np.zeros(len(names))
+        np.maximum.at(largest, terms, support)
+        surprise = np.log(np.maximum(precision * text_count / (unexplained.sum() + 1), 1))
+        evidence = np.where(taken, 0, (np.bincount(terms, support, len(names)) - largest) * surprise)
+        if evidence.max() <= 2 * np.log(len(names) + 1):
+            break
+        best = max(np.flatnonzero(evidence == evidence.max()), key=lambda term: len(names[term].rstrip("*")))
+        chosen[best] = True
+        taken |= [_overlap(name, names[best]) for name in names]
+    kept = [row for row, is_chosen in zip(tallies, chosen) if is_chosen]
+    return seeds | {row["term"]: (row["toxic"] + seeds.get(row["term"], 0.5)) / (row["texts"] + 1) for row in kept}
+
+
+def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: ToxicityModel) -> ToxicityModel:
+    """Maximise the labels' likelihood one parameter at a time, under a prior that pulls each towards its start.
+
+    ``unmatched`` counts the clean and the toxic texts in which the grammar found nothing.
     """
-    insults, explained, rest = dict(seeds), set(), []
-    for entry in candidates:
-        term, uses = entry["term"], {place["text_id"]: place["uses"] for place in entry["places"] or []}
-        strength = (entry["toxic"] + seeds.get(term, 0.5)) / (entry["texts"] + 1)
-        if term in seeds:
-            insults[term] = strength
-            explained.update(uses if strength >= _MIN_PRECISION else ())
-        else:
-            rest.append((term, strength, uses))
-
-    def evidence(strength: float, uses: dict[int, int]) -> float:
-        open_uses = [count for text, count in uses.items() if text not in explained]
-        return (len(open_uses) >= _MIN_TEXTS) * np.log2(1 + np.array(open_uses)).sum() * np.log(strength / toxic_share)
-
-    by_chance = 2 * np.log(len(rest) + 1)
-    while rest := [entry for entry in rest if evidence(*entry[1:]) > by_chance]:
-        term, strength, uses = max(rest, key=lambda entry: (evidence(*entry[1:]), len(entry[0]), entry[0]))
-        insults[term] = strength
-        explained.update(uses)
-    return insults
-
-
-def _fit_weights(matches: list[dict], model: ToxicityModel) -> dict[str, float]:
-    """Maximise the labels' likelihood one weight at a time. Each starting weight counts as one observation."""
-    names = list(model.weights)
-    weights = np.array([model.weights[name] for name in names])
-    priors = weights.copy()
-    applies = np.array([[name in match["pattern"] for name in names] for match in matches])
-    strengths, clauses = (np.array([match[column] for match in matches]) for column in ("strength", "clauses"))
-    first_rows = run_bounds(np.array([match["text_id"] for match in matches]))[:-1]
-    toxic = np.array([matches[row]["label"] == 1 for row in first_rows])
-    for _ in range(_WEIGHT_SWEEPS):
-        for column in np.flatnonzero(applies.any(axis=0)):
-            weights[column] = 1
-            others = strengths * np.where(applies, weights, 1).prod(axis=1)
-            chances = others * np.where(applies[:, column], _WEIGHT_GRID[:, None], 1)
-            harmless = np.add.reduceat(clauses * np.log1p(-np.minimum(chances, _WEIGHT_GRID[-1])), first_rows, axis=1)
-            harmless += np.log1p(-model.background)
-            likelihood = np.where(toxic, np.log(-np.expm1(harmless)), harmless).sum(axis=1)
-            belief = priors[column] * np.log(_WEIGHT_GRID) + (1 - priors[column]) * np.log1p(-_WEIGHT_GRID)
-            weights[column] = _WEIGHT_GRID[np.argmax(likelihood + belief)]
-    return dict(zip(names, weights.tolist()))
+    names = list(start.weights)
+    applies = np.array([[name in match["pattern"] for name in names] for match in matches]).reshape(-1, len(names))
+    text_ids, labels, sizes, strengths = (
+        np.array([match[column] for match in matches]) for column in ("text_id", "label", "n_tokens", "strength")
+    )
+    _, first_rows, texts = np.unique(text_ids, return_index=True, return_inverse=True)
+    signs, sizes = np.append(2 * labels[first_rows] - 1, [-1, 1]), np.append(sizes[first_rows], [0, 0])
+    copies = np.append(np.ones(len(first_rows)), unmatched)
+
+    def shifted(shifts: np.ndarray) -> ToxicityModel:
+        bias, gain, dilution, *rest = shifts.tolist()
+        weights = {name: 1 / (1 + (1 / start.weights[name] - 1) * exp(-shift)) for name, shift in zip(names, rest)}
+        diluted = min(max(start.dilution + dilution / 4, 0), 1)
+        return replace(start, weights=weights, bias=start.bias + bias, gain=start.gain * exp(gain / 2), dilution=diluted)
+
+    def loss(shifts: np.ndarray) -> float:
+        model = shifted(shifts)
+        weights = strengths * np.where(applies, list(model.weights.values()), 1).prod(axis=1)
+        log_odds = model.log_odds(np.bincount(texts, weights, len(signs)), sizes)
+        return copies @ np.logaddexp(0, -signs * log_odds) + shifts @ shifts / (2 * _PRIOR_SPREAD**2)
+
+    shifts = np.zeros(3 + len(names))
+    for direction in np.tile(np.eye(len(shifts)), (_SWEEPS, 1)):
+        shifts = min((shifts + step * direction for step in _STEPS), key=loss)
+    return shifted(shifts)
 
 
 def fit_toxicity(
@@ -141,22 +174,19 @@ def fit_toxicity(
     spark = docs.sparkSession
     with scratch_tables(spark) as keep:
         texts = labelled_sample(docs, labels, label_column, id_column, text_column, max_rows)
-        sample = keep(texts.selectExpr("xxhash64(text, label) AS text_id", "*").repartition(task_count(spark), "text_id"))
+        numbered = texts.selectExpr("xxhash64(text, label) AS text_id", "*")
+        sample = keep(numbered.repartition(core_count(spark), "text_id"))
         text_count, toxic_count = sample.selectExpr("count(*)", "count_if(label = 1)").first()
         if not text_count:
             return start
-        candidates = _candidates(sample, list(start.insults), max_terms, keep)
-        insults = _choose_insults(candidates, dict(start.insults), (toxic_count + 1) / (text_count + 2))
+        model = replace(start, insults=_fit_insults(sample, text_count, dict(start.insults), max_terms))
         matches = (
-            with_toxicity(sample, replace(start, insults=insults))
-            .selectExpr("text_id", "label", "inline(toxic_clauses)")
-            .groupBy("text_id", "label", "pattern")
-            .agg(*exprs("count(*) AS clauses", "avg(strength) AS strength"))
-            .toArrow()
-            .to_pylist()
+            with_toxicity(sample, model)
+            .selectExpr("text_id", "label", "toxicity.n_tokens", "inline(toxicity.clauses)")
+            .groupBy("text_id", "label", "n_tokens", "pattern")
+            .agg(*exprs("sum(strength) AS strength"))
+            .collect()
         )
-    matches.sort(key=lambda match: (match["text_id"], match["pattern"]))
-    matched = {match["text_id"]: match["label"] for match in matches}
-    background = (toxic_count - sum(matched.values()) + start.background) / (text_count - len(matched) + 1)
-    model = replace(start, insults=insults, background=background)
-    return replace(model, weights=_fit_weights(matches, model)) if matches else model
+    matched = list({match["text_id"]: match["label"] for match in matches}.values())
+    unmatched = text_count - toxic_count - matched.count(0), toxic_count - matched.count(1)
+    return _fit_weights(sorted(matches), unmatched, model)
