@@ -8,9 +8,14 @@ from somnigrid.functions.expressions import double
 from somnigrid.llm import bpe, corpus
 from somnigrid.llm.batches import text_of
 from somnigrid.llm.decontamination import with_contamination
+from somnigrid.llm.embedding_dedup import embedding_components
+from somnigrid.llm.jaccard_join import jaccard_components
 from somnigrid.llm.quality import with_quality
+from somnigrid.llm.sharding import write_shards
 from somnigrid.llm.token_counts import longest_prefix_within, with_token_counts
 from somnigrid.llm.toxicity import with_toxicity
+from somnigrid.llm.web_archive import WebArchive
+from somnigrid.storage import output_folder
 
 
 def _texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out of the fit."""
     scored = with_toxicity(_texts(spark, corpus_dir), corpus.toxicity_model(spark, corpus_dir))
-    return _verdicts(scored, "toxicity_score", corpus.TOXICITY_HELD_OUT, corpus.TOXIC_FROM)
+    return _verdicts(scored, "toxicity.score", corpus.TOXICITY_HELD_OUT, corpus.TOXIC_FROM)
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -65,3 +70,37 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     flagged = with_contamination(_texts(spark, corpus_dir), corpus.table(spark, corpus_dir, "benchmark"))
     closest = flagged.selectExpr("*", "size(benchmark_matches) AS n_items", "get(benchmark_matches, 0) AS closest")
     return closest.select("doc_id", "contaminated", "n_items", "closest.*")
+
+
+def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector's links and component at a cosine of 0.93 within its label, and whether it stands for the others."""
+    return embedding_components(corpus.table(spark, corpus_dir, "embeddings"), threshold=0.93)
+
+
+def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's component and links at a Jaccard similarity of 0.85 on shingles of four words."""
+    return jaccard_components(_texts(spark, corpus_dir), shingle_words=4, threshold=0.85)
+
+
+def document_shards(spark: SparkSession, corpus_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of bounded size; each one's shard and bytes, as read back."""
+    shards = write_shards(corpus.table(spark, corpus_dir, "documents"), output_folder(spark, output_dir, "shards"))
+    return shards.rows.selectExpr(
+        "doc_id",
+        "shard_id",
+        "substr(bin(shard_id), 2) AS hash_prefix",
+        f"CAST(octet_length({text_of('text')}) AS BIGINT) AS n_bytes",
+    )
+
+
+def archive_round_trip(spark: SparkSession, corpus_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages and fetch them again through the index; each record's kind, and its payload's size and SHA-1."""
+    pages = corpus.table(spark, corpus_dir, "pages")
+    records = WebArchive.write(pages, output_folder(spark, output_dir, "archive")).fetch(pages)
+    return records.selectExpr(
+        "page_id",
+        "CAST(length(payload) AS BIGINT) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
