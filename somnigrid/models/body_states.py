@@ -6,6 +6,8 @@ it, which finds a far better optimum than one run would, and only the final refi
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +20,11 @@ from somnigrid.sources.study import open_study
 from somnigrid.storage import checkpointed
 
 _FEATURES = {"u": "movement", "v": "bpm"}
-_HISTOGRAM_BINS = 64
-# With no more minutes than the histogram has cells, the bins can be so fine that they merge nothing.
-_FINE_BINS = 2**40
+
+# Bins are even in asinh of a feature's standard units: fine in the bulk and wide in the tails, so an outlier gets a
+# bin of its own. No value lies more than sqrt(n) deviations out, so even 10^12 minutes have under 500 bins a feature.
+_BINS_PER_UNIT = 16
+
 _RESTARTS = 24
 _MOST_PASSES = 100
 _SETTLED_SHARE = 0.001
@@ -56,11 +60,10 @@ def _standardized(minutes: DataFrame) -> DataFrame | None:
     count, *figures = minutes.selectExpr("count(*)", *summaries).first()
     if not count:
         return None
-    bins, columns = _HISTOGRAM_BINS if count > _HISTOGRAM_BINS**2 else _FINE_BINS, []
+    columns = []
     for (name, column), (mean, deviation, least, most) in zip(_FEATURES.items(), figures):
-        scale, per_bin = (1 / deviation, bins / (most - least)) if least < most else (0, 0)
-        columns.append(f"({column} - {double(mean)}) * {double(scale)} AS {name}")
-        columns.append(f"floor(({column} - {double(least)}) * {double(per_bin)}) AS {name}_bin")
+        columns.append(f"({column} - {double(mean)}) * {double(1 / deviation if least < most else 0)} AS {name}")
+        columns.append(f"floor(asinh({name}) * {_BINS_PER_UNIT}) AS {name}_bin")
     return minutes.selectExpr("*", *columns)
 
 
@@ -92,6 +95,8 @@ def _refine(points: DataFrame, centres: list, k: int) -> tuple[list, list[int]]:
             break
         earlier, order = centres, [cluster.cluster for cluster in sorted(clusters, key=lambda c: (c.bpm, c.mean))]
         centres = [cluster.mean for cluster in clusters] + ([max(splittable)[1:]] if splittable else [])
+    else:
+        warnings.warn(f"the body states have not settled in {_MOST_PASSES} passes", stacklevel=2)
     return earlier, order
 
 

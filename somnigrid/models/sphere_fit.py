@@ -9,6 +9,7 @@ Spark adds up their sums for each step.
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,10 @@ from somnigrid.sources.schemas import empty_table
 from somnigrid.storage import checkpointed
 
 CHUNK_POINTS = 500_000
+MOST_STEPS = 500
 
 _SETTLED = 1e-11
 _LOSS_NOISE = 1e-9
-_MOST_STEPS = 500
 
 # Points that a plane fits best would draw the centre away until rounding hides all differences between distances.
 _LARGEST_RADIUS = 1e6
@@ -87,9 +88,9 @@ def _search_in(searches: pd.DataFrame) -> dict | None:
     return searches.iloc[0].to_dict() if len(searches) else None
 
 
-def _fit_in_one_task(chunk: pd.DataFrame) -> pd.DataFrame:
+def _fit_in_one_task(chunk: pd.DataFrame, most_steps: int) -> pd.DataFrame:
     points, search = chunk[_AXES].to_numpy(), None
-    for _ in range(_MOST_STEPS):
+    for _ in range(most_steps):
         search = _advance(search, _sums(points, search))
         if search["is_settled"]:
             break
@@ -110,11 +111,11 @@ def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOp
     return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
 
 
-def _fit_across_tasks(chunked: DataFrame) -> DataFrame:
+def _fit_across_tasks(chunked: DataFrame, most_steps: int) -> DataFrame:
     """One distributed pass per step, for all large subjects together."""
     chunks = checkpointed(chunked.select("subject_id", "chunk").distinct())
     searches = empty_table(chunked.sparkSession, _SEARCH)
-    for _ in range(_MOST_STEPS):
+    for _ in range(most_steps):
         by_chunk = _cogroup(chunked, chunks.join(searches, "subject_id"), "subject_id", "chunk")
         sums = by_chunk.applyInPandas(_chunk_sums, "subject_id STRING, sums ARRAY<DOUBLE>")
         searches = checkpointed(_cogroup(sums, searches, "subject_id").applyInPandas(_advance_subject, _SEARCH))
@@ -123,11 +124,13 @@ def _fit_across_tasks(chunked: DataFrame) -> DataFrame:
     return searches
 
 
-def fit_spheres(points: DataFrame, usable: str = "true", chunk_points: int = CHUNK_POINTS) -> DataFrame:
+def fit_spheres(
+    points: DataFrame, usable: str = "true", chunk_points: int = CHUNK_POINTS, most_steps: int = MOST_STEPS
+) -> DataFrame:
     """Per subject: ``point_count``, and the ``centre``, ``radius`` and ``rms_error`` of the best sphere.
 
     A point has ``t``, ``x``, ``y`` and ``z``. ``usable`` is an aggregate over a subject's points that says whether
-    to fit them.
+    to fit them. If a search has not settled after ``most_steps``, a warning says so.
     """
     points = checkpointed(points)
     counted = points.groupBy("subject_id").agg(
@@ -135,9 +138,13 @@ def fit_spheres(points: DataFrame, usable: str = "true", chunk_points: int = CHU
     )
     sizes = Lookup(counted.where("usable").drop("usable"), ["subject_id"])
     chunked = sizes.join(points).selectExpr("subject_id", *_AXES, "chunks", "pmod(xxhash64(t), chunks) AS chunk")
-    fits = chunked.where("chunks = 1").groupBy("subject_id").applyInPandas(_fit_in_one_task, _SEARCH)
+    small = chunked.where("chunks = 1").groupBy("subject_id")
+    fits = checkpointed(small.applyInPandas(lambda chunk: _fit_in_one_task(chunk, most_steps), _SEARCH))
     if not sizes.table.where("chunks > 1").isEmpty():
-        fits = fits.unionByName(_fit_across_tasks(checkpointed(chunked.where("chunks > 1"))))
+        fits = fits.unionByName(_fit_across_tasks(checkpointed(chunked.where("chunks > 1")), most_steps))
+    unsettled, first = fits.where("NOT is_settled").selectExpr("count(*)", "min(subject_id)").first()
+    if unsettled:
+        warnings.warn(f"the spheres of {unsettled} subjects, such as {first}, have not settled", stacklevel=2)
     return fits.join(sizes.table, "subject_id").selectExpr(
         "subject_id", "point_count", "centre", "radius", "sqrt(loss) AS rms_error"
     )
