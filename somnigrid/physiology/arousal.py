@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.devices import empatica
-from somnigrid.functions.clocks import MILLISECOND, SECOND, timestamp
+from somnigrid.functions.clocks import MILLISECOND, SECOND, floor_to, timestamp
 from somnigrid.functions.expressions import double, exprs, strings
-from somnigrid.operators.blocks import in_block, previous, with_neighbourhood
+from somnigrid.operators.blocks import previous
 from somnigrid.operators.runs import summarize_runs
+from somnigrid.operators.stack import stack
 from somnigrid.sources.study import open_study
 
 RESPONSE_CHANNELS = ("Gsr", "Hr", "Tmp")
 
+_SUMS = ("n", "total")
+
 # Skin conductance is sampled at 4 Hz, so this step forgives one lost sample.
 _LONGEST_STEP = 600 * MILLISECOND
 
@@ -41,7 +44,8 @@ def skin_conductance_responses(spark: SparkSession, study_dir: str, min_microsie
 def tag_event_response(spark: SparkSession, study_dir: str, window_seconds: int = 120) -> DataFrame:
     """Mean skin conductance, heart rate and temperature before and after each press of the event button.
 
-    A window's sum is the difference of two running sums, so a burst of presses never multiplies the samples.
+    Time is cut into cells as long as the window, so a window is the end of one cell and the start of the next. Running
+    sums from a cell's two edges thus add up only what lies inside, and a burst of presses never multiplies the samples.
     """
     keys, reach = ["subject_id", "channel"], window_seconds * SECOND
     concerns = f"explode(IF(channel = 'Tag', array({strings(RESPONSE_CHANNELS)}), array(channel)))"
@@ -58,22 +62,20 @@ def tag_event_response(spark: SparkSession, study_dir: str, window_seconds: int
         .groupBy("t", *keys)
         .agg(*exprs("max(is_press) AS is_press", "count(value) AS n", "sum(value) AS total"))
     )
-    running = [
-        f"coalesce(sum({figure}) OVER ({in_block(keys)} RANGE BETWEEN UNBOUNDED PRECEDING AND {edge - 1} FOLLOWING), 0)"
-        f" AS {figure}_{name}"
-        for figure in ("n", "total")
-        for name, edge in (("start", -reach), ("press", 0), ("end", reach))
-    ]
+    edges = f"stack(4, false, true, t - {reach}, false, false, t, true, true, t, true, false, t + {reach})"
+    marks = instants.where("is_press").selectExpr(*keys, "t AS press", f"{edges} AS (is_after, opens, t)")
+    in_cell = f"PARTITION BY cell, {', '.join(keys)} ORDER BY t"
+    from_here, before_here = f"{in_cell} DESC", f"{in_cell} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    parts = (f"IF(opens, sum({name}) OVER ({from_here}), sum({name}) OVER ({before_here})) AS {name}" for name in _SUMS)
+    figures = []
+    for side, own in (("before", "FILTER (WHERE NOT is_after)"), ("after", "FILTER (WHERE is_after)")):
+        figures.append(f"coalesce(sum(n) {own}, 0) AS {side}_count")
+        figures.append(f"try_divide(sum(total) {own}, sum(n) {own}) AS {side}_mean")
     return (
-        with_neighbourhood(instants, running, reach, reach)
-        .where("is_press")
-        .selectExpr(
-            "subject_id",
-            f"{timestamp()} AS tag_ts",
-            "channel",
-            "n_press - n_start AS before_count",
-            "try_divide(total_press - total_start, n_press - n_start) AS before_mean",
-            "n_end - n_press AS after_count",
-            "try_divide(total_end - total_press, n_end - n_press) AS after_mean",
-        )
+        stack([instants, marks])
+        .selectExpr("*", f"{floor_to(reach)} AS cell")
+        .selectExpr(*keys, "press", "is_after", *parts)
+        .where("press IS NOT NULL")
+        .groupBy(*exprs("subject_id", f"{timestamp('press')} AS tag_ts", "channel"))
+        .agg(*exprs(*figures))
     )
