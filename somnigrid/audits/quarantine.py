@@ -26,7 +26,9 @@ def rejected_records(table: str, raw: DataFrame) -> DataFrame:
     unreadable = f"{clock.micros} IS NULL"
     written, reason, record = clock.written, clock.fault, "line"
     if table == "polar_files":
-        rejected = polar.recordings(raw).where("start_t IS NULL").selectExpr("*", "explode(body) AS line")
+        later_lines = f"explode(slice(body, {polar.READABLE_LINES} + 1, size(body))) AS line"
+        rejected = polar.recordings(raw).selectExpr("*", later_lines)
+        reason = f"IF(start_t IS NULL, {reason}, 'out_of_range')"
     elif table == "emfit_files":
         rejected = emfit.records(raw).where(unreadable)
         written, reason = "clock_text", f"IF(epoch_seconds IS NULL AND clock_text != '', 'malformed', {reason})"

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from somnigrid.functions.clocks import UTC
 from somnigrid.jobs import BATCH_JOBS, LIVE_JOBS
 from somnigrid.plans.csv_export import write_device_files, write_training_files
-from somnigrid.plans.ingest import convert_export_tree
+from somnigrid.plans.ingest import tree_to_tables
 from somnigrid.plans.preprocess import preprocess_devices, stored_devices
 from somnigrid.plans.protocol import Matching
 from somnigrid.plans.refresh import refresh_after_uploads
@@ -20,7 +20,6 @@ from somnigrid.plans.segmentation import phases_to_publish, segment_stored_devic
 from somnigrid.plans.training_set import prepare_cohort, publish, training_manifest
 from somnigrid.session import build_session
 from somnigrid.sinks.outputs import Outputs
-from somnigrid.sources.device_csv import read_external_tables
 
 _ARGUMENTS = {
     "study": {"help": "a tree of vendor CSV exports, or a folder of raw Parquet tables"},
@@ -36,7 +35,6 @@ _ARGUMENTS = {
         "default": Matching.TIME_OF_DAY,
         "help": "compare with the phase bounds by time_of_day (default) or absolute date and time",
     },
-    "--other-tables": {"action": "store_true", "help": "also fuse a tree's ready-made tables of no known device"},
     "--instalments": {"type": int, "default": 1, "help": "into how many parts to divide the unfinished subjects"},
     "--stop-after": {"type": int, "help": "end this attempt after so many instalments"},
     "--since": {"required": True, "help": "take in the files uploaded after this time, such as '2024-05-01 00:00:00'"},
@@ -48,8 +46,7 @@ _ARGUMENTS = {
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all three stages, from raw exports to the training set."""
-    others = [read_external_tables(spark, args.study).where("device IS NULL")] if args.other_tables else []
-    published = prepare_cohort(spark, args.study, args.output, args.zone, args.subjects, args.matching, others)
+    published = prepare_cohort(spark, args.study, args.output, args.zone, args.subjects, args.matching)
     training_manifest(published).show()
 
 
@@ -71,8 +68,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the stored device and phase tables as one CSV file per subject each."""
     outputs = Outputs(spark, args.output)
-    devices = write_device_files(stored_devices(outputs), outputs.path("device_csv"))
-    training = write_training_files(phases_to_publish(outputs), outputs.path("training_csv"))
+    devices = write_device_files(stored_devices(outputs), outputs)
+    training = write_training_files(phases_to_publish(outputs), outputs)
     print(f"{devices} device files and {training} training files written")
 
 
@@ -83,13 +80,14 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Redo the stored grid of the subjects who have newly uploaded files."""
-    print(f"{refresh_after_uploads(spark, args.study, args.output, args.since, args.zone)} subjects refreshed")
+    """Redo, in all stored tables, the subjects who have newly uploaded files."""
+    refreshed = refresh_after_uploads(spark, args.study, args.output, args.since, args.zone, args.matching)
+    print(f"{refreshed} subjects refreshed")
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse a tree of vendor exports once into raw Parquet tables."""
-    convert_export_tree(spark, args.study, args.tables)
+    tree_to_tables(spark, args.study, args.tables)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,13 +107,13 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], list[str]]] = {
-    "prepare": (_prepare, ["study", "output", "--zone", "--subjects", "--matching", "--other-tables"]),
+    "prepare": (_prepare, ["study", "output", "--zone", "--subjects", "--matching"]),
     "preprocess": (_preprocess, ["study", "output", "--zone", "--subjects"]),
     "segment": (_segment, ["study", "output", "--subjects", "--matching"]),
     "publish": (_publish, ["output"]),
     "export-csv": (_export_csv, ["output"]),
     "resume": (_resume, ["study", "output", "--instalments", "--stop-after", "--zone", "--matching"]),
-    "refresh": (_refresh, ["study", "output", "--since", "--zone"]),
+    "refresh": (_refresh, ["study", "output", "--since", "--zone", "--matching"]),
     "convert": (_convert, ["study", "tables"]),
     "run": (_run, ["job", "study", "--output-dir", "--save"]),
     "live": (_live, ["live_job", "inbox", "output", "--every"]),

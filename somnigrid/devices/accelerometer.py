@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,11 @@ from somnigrid.functions.activity import CUT_POINTS, label_of, level_code
 from somnigrid.functions.clocks import EpochSeconds, timestamp
 from somnigrid.functions.expressions import double, exprs
 from somnigrid.functions.measures import finite, norm
-from somnigrid.operators.blocks import (
-    BLOCK,
-    CROWDED_BLOCK_ROWS,
-    OWN_BLOCK,
-    earlier_blocks,
-    in_block,
-    with_summary_and_copies,
-)
+from somnigrid.operators.blocks import BLOCK, CROWDED_BLOCK_ROWS, OWN_BLOCK, earlier_blocks, in_block, with_copies
+from somnigrid.operators.lookup import Lookup
 from somnigrid.sources.schemas import FILE_KEYS
 from somnigrid.sources.study import open_study
+from somnigrid.storage import checkpointed
 
 CLOCK = EpochSeconds("ts_machine")
 COUNTS_PER_G = 128
@@ -56,10 +52,24 @@ class EpochRule:
         return self.hz * self.seconds
 
 
-def samples(raw: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class FileHours:
+    """The number ``n`` of samples per file and ``block``, and whether a frozen clock or copies crowd any block."""
+
+    counts: DataFrame
+    is_crowded: bool
+
+    @classmethod
+    def of(cls, timed: DataFrame, crowded_above: int = CROWDED_BLOCK_ROWS) -> FileHours:
+        """From one narrow scan of the samples."""
+        counts = checkpointed(timed.groupBy(*exprs(f"{OWN_BLOCK} AS block", *FILE_KEYS)).agg(*exprs("count(*) AS n")))
+        return cls(counts, not counts.where(f"n > {crowded_above}").isEmpty())
+
+
+def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows with a readable time, with their axes in g and null where missing."""
     scaled = (f"{finite(axis)} / {COUNTS_PER_G} AS {axis}" for axis in AXES)
-    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "ts_machine", "t", *scaled)
+    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "ts_machine", "t", *scaled, *extras)
 
 
 def complete_samples(raw: DataFrame) -> DataFrame:
@@ -68,17 +78,18 @@ def complete_samples(raw: DataFrame) -> DataFrame:
     return complete.selectExpr("*", f"{norm(AXES)} AS magnitude")
 
 
-def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), crowded_above: int = CROWDED_BLOCK_ROWS) -> DataFrame:
+def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), hours: FileHours | None = None) -> DataFrame:
     """One row per file and epoch, with ``count_<signal>`` and ``level_<signal>`` for each axis and the magnitude.
 
     A file's samples are sorted hour by hour, and each hour goes on counting where the hours before it end.
     """
     order = ", ".join(["ts_machine", *(f"{axis} NULLS LAST" for axis in AXES)])
-    before = f"coalesce(sum(block_rows) {earlier_blocks(FILE_KEYS)}, 0) AS rows_before"
+    before = f"coalesce(sum(n) {earlier_blocks(FILE_KEYS)}, 0) AS rows_before"
     up_to_here = f"sum(copies) OVER ({in_block(FILE_KEYS, order)} ROWS UNBOUNDED PRECEDING)"
-    length = rule.length
+    length, hours = rule.length, hours or FileHours.of(timed)
     return (
-        with_summary_and_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), FILE_KEYS, [], [before], crowded_above)
+        with_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), hours.is_crowded)
+        .join(hours.counts.selectExpr("block", *FILE_KEYS, before), ["block", *FILE_KEYS], "left")
         .selectExpr("*", f"rows_before + {up_to_here} AS until")
         .selectExpr("*", f"explode(sequence((until - copies) div {length}, (until - 1) div {length})) AS epoch_no")
         .selectExpr(
@@ -98,16 +109,19 @@ def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), crowded_above: int =
     )
 
 
-def labelled_samples(raw: DataFrame, rule: EpochRule = EpochRule()) -> DataFrame:
+def labelled_samples(
+    raw: DataFrame, rule: EpochRule = EpochRule(), hours: FileHours | None = None, extras: Sequence[str] = ()
+) -> DataFrame:
     """The samples, with an epoch's level codes on those that share its first stamp and null on all others.
 
     An hour's labels travel as one small map. They join on the key by which the samples were shuffled to be sorted,
-    so that shuffle serves both steps.
+    so that shuffle serves both steps. A crowded hour would swamp one task that way, so then they are looked up.
     """
     # Spark infers this filter for the labels' side only, and it reuses a shuffle only if both sides are alike.
-    timed = samples(raw).where("subject_id IS NOT NULL AND source_file IS NOT NULL")
+    timed = samples(raw, extras).where("subject_id IS NOT NULL AND source_file IS NOT NULL")
+    hours, keys = hours or FileHours.of(timed), ["block", *FILE_KEYS]
     labels = (
-        epochs(timed, rule)
+        epochs(timed.drop(*extras), rule, hours)
         .selectExpr("*", f"first_t div {BLOCK} AS block")
         .repartition("block", *FILE_KEYS)
         .groupBy("block", *FILE_KEYS, "ts_machine")
@@ -115,12 +129,10 @@ def labelled_samples(raw: DataFrame, rule: EpochRule = EpochRule()) -> DataFrame
         .groupBy("block", *FILE_KEYS)
         .agg(*exprs("map_from_entries(collect_list(struct(ts_machine, levels))) AS labels"))
     )
-    return (
-        timed.selectExpr("*", f"{OWN_BLOCK} AS block")
-        .join(labels, ["block", *FILE_KEYS], "left")
-        .selectExpr("* EXCEPT (block, labels)", "try_element_at(labels, ts_machine) AS levels")
-        .selectExpr("* EXCEPT (levels)", "levels.*")
-    )
+    blocked = timed.selectExpr("*", f"{OWN_BLOCK} AS block")
+    joined = Lookup(labels, keys).join(blocked, "left") if hours.is_crowded else blocked.join(labels, keys, "left")
+    labelled = joined.selectExpr("* EXCEPT (block, labels)", "try_element_at(labels, ts_machine) AS levels")
+    return labelled.selectExpr("* EXCEPT (levels)", "levels.*")
 
 
 def accelerometer_features(spark: SparkSession, study_dir: str, rule: EpochRule = EpochRule()) -> DataFrame:

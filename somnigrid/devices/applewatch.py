@@ -11,7 +11,7 @@ from somnigrid.functions.measures import finite
 from somnigrid.operators.blocks import all_blocks, block_summary
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.study import Study
 
 # The export's zone column is unreliable, so the time counts as written.
 CLOCK = AssembledClock("concat(date_text, ' ', time_text)", fields=("date_text", "time_text"))
@@ -46,5 +46,6 @@ def normalize_applewatch(
     spark: SparkSession, study_dir: str, output_dir: str | None = None, subjects: Sequence[str] | None = None
 ) -> DataFrame:
     """Store the heart rates of each subject's first export and return them as stored."""
-    study = open_study(spark, study_dir, subjects)
-    return Outputs(spark, output_dir).store_device("applewatch", normalize(study), study)
+    outputs = Outputs(spark, output_dir)
+    study = outputs.open_study(study_dir, subjects, ["applewatch_rows"])
+    return outputs.store_device("applewatch", normalize(study), study)

@@ -11,9 +11,9 @@ from somnigrid.functions.clocks import UTC, EpochSeconds, timestamp
 from somnigrid.functions.expressions import evaluated_once
 from somnigrid.functions.measures import finite
 from somnigrid.sinks.outputs import Outputs
-from somnigrid.sources.extra_fields import columns_for, unknown_fields
+from somnigrid.sources.extra_fields import FieldNames, unknown_fields
 from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.study import Study
 from somnigrid.sources.whole_files import data_lines, split_sections
 
 CLOCK_FIELD = "timestamp_from_machine"
@@ -41,20 +41,21 @@ def samples(
     return timed.selectExpr(*FILE_KEYS, "t", *(f"{finite(column)} AS {column}" for column in measures), *texts)
 
 
-def extra_fields(files: DataFrame) -> dict[str, str]:
+def extra_fields(files: DataFrame, names: FieldNames) -> dict[str, str]:
     """``column: field`` for all further header fields of the files that have a clock."""
     headers = (
         files.selectExpr(f"{csv_text.names(csv_text.first_line('csv_text'))} AS header")
         .transform(evaluated_once, "header")
         .where(f"array_contains(header, '{CLOCK_FIELD}')")
     )
-    return columns_for(unknown_fields(headers, [CLOCK_FIELD, *MEASURE_FIELDS.values()]), "emfitqs", MEASURE_FIELDS)
+    fields = unknown_fields(headers, [CLOCK_FIELD, *MEASURE_FIELDS.values()])
+    return names.assign("emfitqs", {field: (field, "_emfitqs") for field in fields})
 
 
 def normalize(study: Study, zone: str = UTC, keep_extras: bool = True) -> DataFrame:
     """One row per line with a readable time, with the known measures unmasked and any further fields as text."""
     files = study["emfit_files"]
-    extras = extra_fields(files) if keep_extras else {}
+    extras = extra_fields(files, study.field_names) if keep_extras else {}
     texts = {f"extra_{index}": field for index, field in enumerate(extras.values())}
     rows = samples(files, texts=texts).selectExpr("subject_id", timestamp("t", zone), *MEASURE_FIELDS, *texts)
     return rows.toDF("subject_id", "ts", *MEASURE_FIELDS, *extras)
@@ -68,6 +69,7 @@ def normalize_emfit(
     subjects: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store the bed sensor's table per subject, in time order and with all its fields; return the known ones."""
-    study = open_study(spark, study_dir, subjects)
-    stored = Outputs(spark, output_dir).store_device("emfitqs", normalize(study, zone), study)
+    outputs = Outputs(spark, output_dir)
+    study = outputs.open_study(study_dir, subjects, ["emfit_files"])
+    stored = outputs.store_device("emfitqs", normalize(study, zone), study)
     return stored.select("subject_id", "ts", *MEASURE_FIELDS)

@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.devices import accelerometer
-from somnigrid.devices.accelerometer import CLOCK, EpochRule
-from somnigrid.functions.clocks import MINUTE, UTC, timestamp
+from somnigrid.devices.accelerometer import CLOCK, EpochRule, FileHours
+from somnigrid.functions.clocks import MINUTE, UTC, second_of, timestamp
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.functions.measures import bpm_from_interval, finite, valid_bpm
 from somnigrid.operators.align import align_channels, align_crowded_channels
+from somnigrid.operators.blocks import OWN_BLOCK
 from somnigrid.operators.lookup import Lookup
+from somnigrid.operators.ranges import balanced_bounds, in_ranges
 from somnigrid.operators.stack import stack
 from somnigrid.session import task_count, together
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_time_range
-from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.schemas import FILE_KEYS, WRISTBAND_TABLES
+from somnigrid.sources.study import Study
+from somnigrid.storage import checkpointed
 
 # The column that each channel other than the accelerometer fills.
 CHANNEL_COLUMNS = {
@@ -41,10 +44,17 @@ CROWDED_MINUTE_ROWS = 100_000
 MASKED_READING = f"IF(channel = 'Hr', {valid_bpm('reading')}, reading)"
 
 
-def samples(raw: DataFrame, *channels: str) -> DataFrame:
+def samples(raw: DataFrame, *channels: str, extras: Sequence[str] = ()) -> DataFrame:
     """The rows with a readable time of the given channels, or of all; ``reading`` is null where it is missing."""
-    chosen = raw.where(f"channel IN ({strings(channels)})") if channels else raw
-    return CLOCK.place(chosen).selectExpr(*FILE_KEYS, "channel", "ts_machine", "t", f"{finite('reading')} AS reading")
+    timed = CLOCK.place(raw.where(f"channel IN ({strings(channels)})") if channels else raw)
+    return timed.selectExpr(*FILE_KEYS, "channel", "ts_machine", "t", f"{finite('reading')} AS reading", *extras)
+
+
+def feed_samples(feed: DataFrame) -> DataFrame:
+    """The live feed's rows with a readable time, and when they reached the server as ``arrived_t``."""
+    return CLOCK.place(feed).selectExpr(
+        "subject_id", "channel", "t", f"{finite('reading')} AS reading", f"{second_of('arrived_at')} AS arrived_t"
+    )
 
 
 def signal(raw: DataFrame, channel: str, usable: str = "reading IS NOT NULL") -> DataFrame:
@@ -60,24 +70,57 @@ def stamps(study: Study, *channels: str) -> DataFrame:
     return samples(study["empatica_channels"], *channels).drop("reading").unionByName(movement)
 
 
-def _crowded_minutes(study: Study, limit: int) -> Lookup:
-    """The subjects' minutes that hold more than ``limit`` rows; normally there are none."""
-    minutes = stamps(study, *CHANNEL_COLUMNS).selectExpr("subject_id", f"t div {MINUTE} AS minute")
-    return Lookup(minutes.groupBy("minute", "subject_id").count().where(f"count > {limit}"), ["minute", "subject_id"])
+def _local_minute(zone: str) -> str:
+    return f"{'t' if zone == UTC else second_of(timestamp('t', zone))} div {MINUTE} AS minute"
+
+
+def _census(study: Study, zone: str) -> DataFrame:
+    """The number ``n`` of rows per subject and minute, and for the accelerometer per file and hour as well."""
+    keys = ("subject_id", "IF(channel = 'Acc', source_file, NULL) AS source_file", f"{OWN_BLOCK} AS block")
+    counted = stamps(study, *CHANNEL_COLUMNS).groupBy(*exprs(*keys, _local_minute(zone)))
+    return checkpointed(counted.agg(*exprs("count(*) AS n")))
 
 
-def _stacked_channels(study: Study, zone: str, rule: EpochRule) -> DataFrame:
-    """All eight channels' rows, each with its instant and either the accelerometer's ``axes`` or a ``reading``."""
-    axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS])}) AS axes"
-    movement = accelerometer.labelled_samples(study["empatica_acc"], rule).selectExpr("*", "'Acc' AS channel", axes)
-    return stack([movement, samples(study["empatica_channels"], *CHANNEL_COLUMNS)]).selectExpr(
+def _stacked_channels(study: Study, zone: str, rule: EpochRule, hours: FileHours) -> tuple[DataFrame, list[str]]:
+    """All eight channels' rows, each with its instant and either the accelerometer's ``axes`` or a ``reading``.
+
+    If there are further fields, whose names are returned too, both of those also hold the array ``further``.
+    """
+    tables = [study.with_extras(name) for name in WRISTBAND_TABLES]
+    names = sorted({name for _, own in tables for name in own})
+    extras = ["further"] if names else []
+
+    def packed(raw: DataFrame, own: list[str]) -> DataFrame:
+        values = ", ".join(f"string({name if name in own else 'NULL'})" for name in names)
+        return raw.selectExpr(*raw.columns[: len(raw.columns) - len(own)], f"array({values}) AS further")
+
+    movement, others = (packed(raw, own) if names else raw for raw, own in tables)
+    axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS, *extras])}) AS axes"
+    labelled = accelerometer.labelled_samples(movement, rule, hours, extras).selectExpr("*", "'Acc' AS channel", axes)
+    stacked = stack([labelled, samples(others, *CHANNEL_COLUMNS, extras=extras)]).selectExpr(
         f"{timestamp('t', zone)} AS ts",
         "subject_id",
         "ts_machine",
-        f"t div {MINUTE} AS minute",
+        _local_minute(zone),
         "channel",
         "axes",
-        "reading",
+        "struct(reading, further) AS reading" if names else "reading",
+    )
+    return stacked, names
+
+
+def _as_table(aligned: DataFrame, further: list[str]) -> DataFrame:
+    readings = {column: f"{column}.reading" if further else column for column in CHANNEL_COLUMNS.values()}
+    return aligned.selectExpr("*", "acc.*").selectExpr(
+        "subject_id",
+        "ts",
+        *accelerometer.FEATURES,
+        *(f"{reading} AS {column}" for column, reading in readings.items()),
+        f"{bpm_from_interval(readings['ibi_empatica'])} AS hr_ibi_empatica",
+        *(
+            f"coalesce({', '.join(f'{column}.further[{place}]' for column, _ in _ALIGNED.values())}) AS {name}"
+            for place, name in enumerate(further)
+        ),
     )
 
 
@@ -91,27 +134,26 @@ def normalize(
     """The channels of each subject, matched on exactly equal receiver stamps, plus heart rate from beat intervals.
 
     Stamps are matched before they are rounded to microseconds, and repeated stamps multiply as in a join. An absent
-    channel gives nulls. The one shuffle that lines up the channels keeps each second's rows together. With
-    ``in_time_ranges`` it also serves a time-ordered write, at the price of a sampling pass.
+    channel gives nulls, and further fields travel with their rows. The one shuffle that lines up the channels keeps each
+    second's rows together, and with ``in_time_ranges`` it also serves a time-ordered write. The raw tables are read
+    twice: one narrow count gives the epochs' offsets, the crowded minutes and the bounds of the ranges.
     """
-    rows, crowded = together(
-        study.spark, lambda: _stacked_channels(study, zone, rule), lambda: _crowded_minutes(study, crowded_above)
+    census, tasks = _census(study, zone), task_count(study.spark)
+    minutes = census.groupBy("minute", "subject_id").agg(*exprs("sum(n) AS n"))
+    overfull = minutes.where(f"n > {crowded_above}")
+    is_crowded, bounds = together(
+        study.spark, lambda: not overfull.isEmpty(), lambda: in_time_ranges and balanced_bounds(minutes, tasks)
     )
+    hours = census.where("source_file IS NOT NULL").groupBy("block", *FILE_KEYS).agg(*exprs("sum(n) AS n"))
+    rows, further = _stacked_channels(study, zone, rule, FileHours(hours, is_crowded))
+    if is_crowded:
+        crowded = Lookup(overfull, ["minute", "subject_id"])
+        usual = align_channels(crowded.not_matching(rows), _INSTANT, _ALIGNED)
+        aligned = usual.unionByName(align_crowded_channels(crowded.matching(rows), _INSTANT, _ALIGNED))
+        return _as_table(by_time_range(aligned) if in_time_ranges else aligned, further)
     if in_time_ranges:
-        spread = by_time_range(crowded.not_matching(rows), split_ties=False)
-    else:
-        spread = crowded.not_matching(rows).repartition(task_count(study.spark), "minute", "subject_id")
-    aligned = align_channels(spread, _INSTANT, _ALIGNED)
-    if crowded.row_count:
-        aligned = aligned.unionByName(align_crowded_channels(crowded.matching(rows), _INSTANT, _ALIGNED))
-        aligned = by_time_range(aligned) if in_time_ranges else aligned
-    return aligned.selectExpr("*", "acc.*").selectExpr(
-        "subject_id",
-        "ts",
-        *accelerometer.FEATURES,
-        *CHANNEL_COLUMNS.values(),
-        f"{bpm_from_interval('ibi_empatica')} AS hr_ibi_empatica",
-    )
+        return _as_table(align_channels(in_ranges(rows, bounds), [*_INSTANT, "range_no"], _ALIGNED), further)
+    return _as_table(align_channels(rows.repartition(tasks, "minute", "subject_id"), _INSTANT, _ALIGNED), further)
 
 
 def normalize_empatica(
@@ -122,5 +164,6 @@ def normalize_empatica(
     subjects: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store the wristband's aligned table per subject, in time order, and return it as stored."""
-    study = open_study(spark, study_dir, subjects)
-    return Outputs(spark, output_dir).store_device("empatica", normalize(study, zone), study)
+    outputs = Outputs(spark, output_dir)
+    study = outputs.open_study(study_dir, subjects, WRISTBAND_TABLES)
+    return outputs.store_device("empatica", normalize(study, zone), study)

@@ -12,7 +12,7 @@ from somnigrid.functions.expressions import exprs
 from somnigrid.functions.measures import finite, valid_bpm
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.study import Study
 
 CLOCK = TextClock("ts_text", separator="_")
 
@@ -64,5 +64,6 @@ def normalize_fitbit(
     spark: SparkSession, study_dir: str, output_dir: str | None = None, subjects: Sequence[str] | None = None
 ) -> DataFrame:
     """Store the tracker's table per subject and return it as stored."""
-    study = open_study(spark, study_dir, subjects)
-    return Outputs(spark, output_dir).store_device("fitbit", normalize(study), study)
+    outputs = Outputs(spark, output_dir)
+    study = outputs.open_study(study_dir, subjects, ["fitbit_rows"])
+    return outputs.store_device("fitbit", normalize(study), study)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.clocks import SECOND, AssembledClock, timestamp
+from somnigrid.functions.clocks import READABLE_BEFORE, SECOND, AssembledClock, timestamp
 from somnigrid.functions.expressions import evaluated_once
 from somnigrid.functions.measures import finite, is_valid_bpm
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.study import Study
 from somnigrid.sources.whole_files import data_lines, split_sections
 
 RATE_FIELD = "HR (bpm)"
@@ -24,6 +24,9 @@ START_CLOCK = AssembledClock(
     "concat(array_join(reverse(split(date_text, '-')), '-'), ' ', time_text)", fields=("date_text", "time_text")
 )
 
+# How many of a recording's first data lines have a readable time.
+READABLE_LINES = f"IF(start_t IS NULL, 0L, least(size(body), ({READABLE_BEFORE} - start_t) div {SECOND} - 1))"
+
 
 def recordings(files: DataFrame) -> DataFrame:
     """One row per file: its sections, its preamble fields, and ``start_t``, which is null if it is unreadable."""
@@ -45,7 +48,7 @@ def recordings(files: DataFrame) -> DataFrame:
     return evaluated_once(described.selectExpr("*", f"{START_CLOCK.micros} AS start_t"), "start_t")
 
 
-def samples(files: DataFrame) -> DataFrame:
+def lines(files: DataFrame) -> DataFrame:
     """The data lines of the files with a readable start. Line ``line_no`` lies that many seconds after the start.
 
     The files' own elapsed time is unreliable and is not used. A line without a rate keeps its second.
@@ -57,6 +60,11 @@ def samples(files: DataFrame) -> DataFrame:
     return evaluated_once(timed, "hr").selectExpr("* EXCEPT (hr)", f"{finite('hr')} AS hr")
 
 
+def samples(files: DataFrame) -> DataFrame:
+    """The ``lines`` whose own time is readable too."""
+    return lines(files).where(f"t < {READABLE_BEFORE}")
+
+
 def valid_samples(files: DataFrame) -> DataFrame:
     """The samples with a possible heart rate, as ``bpm``."""
     return samples(files).where(is_valid_bpm("hr")).withColumnRenamed("hr", "bpm")
@@ -64,12 +72,13 @@ def valid_samples(files: DataFrame) -> DataFrame:
 
 def normalize(study: Study) -> DataFrame:
     """One row per data line; a file with an unreadable start gives none."""
-    return samples(study["polar_files"]).selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_polarh10")
+    return lines(study["polar_files"]).selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_polarh10")
 
 
 def normalize_polar(
     spark: SparkSession, study_dir: str, output_dir: str | None = None, subjects: Sequence[str] | None = None
 ) -> DataFrame:
     """Store the chest strap's heart rates per subject, in time order, and return them as stored."""
-    study = open_study(spark, study_dir, subjects)
-    return Outputs(spark, output_dir).store_device("polarh10", normalize(study), study)
+    outputs = Outputs(spark, output_dir)
+    study = outputs.open_study(study_dir, subjects, ["polar_files"])
+    return outputs.store_device("polarh10", normalize(study), study)

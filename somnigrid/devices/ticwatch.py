@@ -10,7 +10,7 @@ from somnigrid.functions.clocks import UTC, EpochMillis, timestamp
 from somnigrid.functions.measures import finite
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sources.schemas import FILE_KEYS
-from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.study import Study
 
 CLOCK = EpochMillis("start_ms")
 
@@ -34,5 +34,6 @@ def normalize_ticwatch(
     subjects: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store the watch's heart rates per subject, in time order, and return them as stored."""
-    study = open_study(spark, study_dir, subjects)
-    return Outputs(spark, output_dir).store_device("ticwatch", normalize(study, zone), study)
+    outputs = Outputs(spark, output_dir)
+    study = outputs.open_study(study_dir, subjects, ["ticwatch_rows"])
+    return outputs.store_device("ticwatch", normalize(study, zone), study)

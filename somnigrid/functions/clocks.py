@@ -25,6 +25,7 @@ UTC = "UTC"
 
 _SECONDS_1900_TO_1970 = 2_208_988_800
 _SECONDS_1970_TO_2100 = 4_102_444_800
+READABLE_BEFORE = _SECONDS_1970_TO_2100 * SECOND
 _READABLE_YEAR = r"(?:19[7-9]\d|20\d\d)"
 
 

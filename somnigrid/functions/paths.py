@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from somnigrid.functions.expressions import strings
 
+SUBJECT_FOLDERS = "Subject[0-9]*"
+
 # The wristband's channels, as its file names spell them.
 CHANNELS = ("Acc", "Batt", "Bvp", "Gsr", "Hr", "Ibi", "Tag", "Tmp")
 
@@ -30,6 +35,14 @@ def subject_of(path: str) -> str:
     return f"regexp_substr({path}, '^Subject[0-9]+')"
 
 
+def folders_of(subjects: Iterable[str] | None) -> str:
+    """A glob pattern for the folders of the named subjects, or of all. No folder can belong to an unusual name."""
+    if subjects is None:
+        return SUBJECT_FOLDERS
+    names = sorted({name for name in subjects if re.fullmatch("Subject[0-9]+", name)})
+    return "{" + ",".join(f"{name},{name}[^0-9]*" for name in names) + "}" if names else "Subject"
+
+
 def lies_at(path: str, place: tuple[str, str]) -> str:
     """Whether a path is a subject's folder followed by exactly this directory and file name."""
     pattern = "/".join(place).replace(".", r"\.").replace("*", "[^/]*")
@@ -61,3 +74,8 @@ def is_auxiliary(path: str) -> str:
 def decoded(uri: str) -> str:
     """A path as Spark's file metadata gives it, without its percent-encoding."""
     return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
+# The ``source_file`` and ``subject_id`` of the export that Spark knows as ``file_uri``.
+_SOURCE_FILE = decoded("substring_index(file_uri, '/', -3)")
+FILE_COLUMNS = (f"{subject_of(_SOURCE_FILE)} AS subject_id", f"{_SOURCE_FILE} AS source_file")

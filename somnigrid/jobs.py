@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from somnigrid.audits import exports, file_contents, heart_rate_faults, profiles, quarantine, wristband
+from somnigrid.audits import exports, file_contents, heart_rate_faults, live_feed, profiles, quarantine, wristband
 from somnigrid.devices import accelerometer, applewatch, ecg, emfit, empatica, fitbit, polar, ticwatch
 from somnigrid.heart_rate import by_phase, comparison, curves, seconds, series
 from somnigrid.models import (
@@ -15,7 +15,7 @@ from somnigrid.models import (
     reliability,
     sleep_stages,
 )
-from somnigrid.physiology import arousal, exercise, pulse, sleep, variability
+from somnigrid.physiology import arousal, exercise, pulse, sleep, sleep_scoring, variability
 from somnigrid.plans import (
     csv_export,
     fusion,
@@ -25,6 +25,7 @@ from somnigrid.plans import (
     refresh,
     resampling,
     resume,
+    scored_epochs,
     segmentation,
     training_set,
     visits,
@@ -51,7 +52,10 @@ BATCH_JOBS = {
         resume.resume_cohort_run,
         watch_merge.merge_applewatch_exports,
         csv_export.export_device_csv,
+        csv_export.convert_to_device_csv,
         csv_export.export_training_csv,
+        csv_export.publish_training_csv,
+        scored_epochs.publish_scored_epochs,
         ingest.summarize_export_tree,
         catalog.catalog_export_files,
         protocol.phase_bounds,
@@ -71,6 +75,7 @@ BATCH_JOBS = {
         exports.copied_recordings,
         exports.overlapping_recordings,
         quarantine.quarantine_unreadable_rows,
+        live_feed.reconcile_live_feed,
         file_contents.polar_recordings,
         file_contents.emfit_column_profile,
         wristband.channel_fanout_audit,
@@ -105,6 +110,7 @@ BATCH_JOBS = {
         arousal.tag_event_response,
         sleep.sleep_wake_minutes,
         sleep.sleep_summary,
+        sleep_scoring.validate_sleep_wake,
         exercise.activity_bouts,
         exercise.exercise_recovery,
         exercise.exercise_change_points,

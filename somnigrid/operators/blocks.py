@@ -73,6 +73,13 @@ def with_block_summary(
     return rows.join(block_summary(rows, keys, per_block, across), ["block", *keys], "left")
 
 
+def with_copies(rows: DataFrame, is_crowded: bool) -> DataFrame:
+    """Add ``copies``. Counting equal rows shrinks a flood of copies to one row and a frozen clock to its readings."""
+    if is_crowded:
+        return rows.groupBy(*rows.columns).agg(*exprs("count(*) AS copies"))
+    return rows.selectExpr("*", "1L AS copies")
+
+
 def with_summary_and_copies(
     rows: DataFrame,
     keys: Sequence[str],
@@ -83,13 +90,10 @@ def with_summary_and_copies(
     """``with_block_summary`` for raw rows that go on to be sorted block by block. Each stands for ``copies`` rows.
 
     Time bounds a block only as long as the clock runs. If the summary shows a crowded block, equal rows are counted
-    before they are shuffled, which shrinks a flood of copies to one row and a frozen clock to its distinct readings.
+    before they are shuffled.
     """
     summary = checkpointed(block_summary(rows, keys, [*per_block, "count(*) AS block_rows"], [*across, "block_rows"]))
-    if summary.where(f"block_rows > {crowded_above}").isEmpty():
-        counted = rows.selectExpr("*", "1L AS copies")
-    else:
-        counted = rows.groupBy(*rows.columns).agg(*exprs("count(*) AS copies"))
+    counted = with_copies(rows, not summary.where(f"block_rows > {crowded_above}").isEmpty())
     return counted.join(summary.drop("block_rows"), ["block", *keys], "left")
 
 

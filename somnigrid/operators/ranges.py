@@ -1,0 +1,37 @@
+"""Range partitioning from counts that are at hand, which spares the pass that Spark would spend on sampling."""
+
+from __future__ import annotations
+
+from bisect import bisect_right
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+
+from somnigrid.functions.expressions import string
+
+_SAMPLED_PER_RANGE = 100
+
+
+def balanced_bounds(counts: DataFrame, ranges: int) -> list[tuple[str, int]]:
+    """Where to cut so that the ranges hold about equally many rows, given ``n`` per ``subject_id`` and ``minute``.
+
+    Only a priority sample (Duffield, Lund and Thorup, 2007) of a fixed size per range is collected.
+    """
+    size = _SAMPLED_PER_RANGE * ranges
+    priority = f"n * {2**31}D / (1 + pmod(xxhash64(subject_id, minute), {2**31})) AS priority"
+    sample = counts.selectExpr("subject_id", "minute", "n", priority).orderBy("priority", ascending=False).take(size + 1)
+    least_weight = sample.pop().priority if len(sample) > size else 0
+    sample.sort()
+    totals = list(accumulate(max(row.n, least_weight) for row in sample))
+    cuts = {bisect_right(totals, totals[-1] * part / ranges) for part in range(1, ranges) if sample}
+    return [sample[cut][:2] for cut in sorted(cuts)]
+
+
+def in_ranges(rows: DataFrame, bounds: list[tuple[str, int]]) -> DataFrame:
+    """Add ``range_no`` by a binary search among the bounds, and move each row to the partition of that number."""
+    keys = (f"struct({string(name)} AS subject_id, {minute}L AS minute)" for name, minute in bounds or [("", 0)])
+    listed, rows = f"array({', '.join(keys)})", rows.selectExpr("*", "0 AS range_no")
+    for power in reversed(range(max(len(bounds), 1).bit_length())):
+        passed = f"get({listed}, range_no + {2**power - 1}) <= struct(subject_id, minute)"
+        rows = rows.selectExpr("* EXCEPT (range_no)", f"range_no + IF({passed}, {2**power}, 0) AS range_no")
+    return rows.repartitionById(max(len(bounds), 1) + 1, "range_no")

@@ -40,7 +40,7 @@ def with_nearest(
 def band_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Pair rows of one key that are at most ``reach`` microseconds apart; the other side's time is ``other_t``.
 
-    It is an equi-join on key and time bucket, so it works on streams too.
+    It is an equi-join on key and time bucket.
     """
     width = 2 * reach
     near = with_margins(others, reach, reach, width).withColumnRenamed("t", "other_t")

@@ -6,6 +6,7 @@ WITH starts AS (
     SELECT subject_id, 'resting' AS phase, t0 AS lo, t0 + INTERVAL 30 MINUTE AS hi FROM starts
     UNION ALL SELECT subject_id, 'sleeping', t0 + INTERVAL 35 MINUTE, t0 + INTERVAL 125 MINUTE FROM starts
     UNION ALL
-    SELECT subject_id, 'activity', min(ts), max(ts) FROM polar_table WHERE hr_polarh10 BETWEEN 40 AND 200 GROUP BY ALL
+    SELECT subject_id, 'activity', min(ts), max(ts)
+    FROM polar_table WHERE year(ts) < 2100 AND hr_polarh10 BETWEEN 40 AND 200 GROUP BY ALL
 )
 SELECT *, greatest(date_diff('second', lo, hi) - 1, 0) AS inner_seconds FROM bounds

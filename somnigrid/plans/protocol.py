@@ -106,24 +106,28 @@ def anchors_of_times(*times: DataFrame) -> Lookup:
     return Lookup(stack(times).groupBy("subject_id").agg(*extremes), ["subject_id"])
 
 
-def anchors_of_study(study: Study, zone: str = UTC) -> Lookup:
-    """The anchors from two narrow scans of the raw tables, so that the grid need not be computed twice."""
-    return anchors_of_times(wrist_times(study["empatica_acc"], zone), strap_times(study["polar_files"]))
-
-
-def anchors_of_tables(spark: SparkSession, tables: Iterable[DataFrame]) -> Lookup:
-    """The anchors from device tables or a grid: whichever of them have ``ax_empatica`` or ``hr_polarh10``."""
+def _times_of_tables(tables: Iterable[DataFrame]) -> list[DataFrame]:
     signals = {
         "ax_empatica": ("wrist_t", f"{finite('ax_empatica')} IS NOT NULL"),
         "hr_polarh10": ("strap_t", is_valid_bpm("hr_polarh10")),
     }
-    times = [
+    return [
         table.where(present).selectExpr("subject_id", f"{second_of('ts')} AS {name}")
         for table in tables
         for column, (name, present) in signals.items()
         if column in map(str.lower, table.columns)
     ]
-    return anchors_of_times(empty_table(spark, "subject_id STRING, wrist_t BIGINT, strap_t BIGINT"), *times)
+
+
+def anchors_of_study(study: Study, zone: str = UTC) -> Lookup:
+    """The anchors from two narrow scans of the raw tables."""
+    return anchors_of_times(wrist_times(study["empatica_acc"], zone), strap_times(study["polar_files"]))
+
+
+def anchors_of_tables(spark: SparkSession, tables: Iterable[DataFrame], *times: DataFrame) -> Lookup:
+    """The anchors from those device tables or grids that have ``ax_empatica`` or ``hr_polarh10``, and any ``times``."""
+    no_times = empty_table(spark, "subject_id STRING, wrist_t BIGINT, strap_t BIGINT")
+    return anchors_of_times(no_times, *_times_of_tables(tables), *times)
 
 
 INNER_SECONDS = f"greatest((hi - lo) div {SECOND} - 1, 0)"

@@ -14,5 +14,5 @@ SELECT subject_id, visit_no, 'sleeping', t0 + INTERVAL 35 MINUTE, t0 + INTERVAL
 UNION ALL
 SELECT visits.subject_id, visit_no, 'activity', min(ts), max(ts)
 FROM polar_table ASOF JOIN visits ON polar_table.subject_id = visits.subject_id AND ts >= t0
-WHERE hr_polarh10 BETWEEN 40 AND 200
+WHERE year(ts) < 2100 AND hr_polarh10 BETWEEN 40 AND 200
 GROUP BY ALL

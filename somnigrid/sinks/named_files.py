@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from somnigrid.functions.clocks import second_of
 from somnigrid.functions.expressions import exprs, identifier, string
@@ -41,14 +42,15 @@ def whole_file(path: str) -> Iterator[pa.NativeFile]:
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    chunks = ((path.as_py(), text) for batch in batches for path, text in zip(batch["path"], batch["text"]))
+    chunks = (chunk for batch in batches for chunk in zip(batch["path"].to_pylist(), batch["chunk_no"], batch["text"]))
     written = []
     for path, parts in groupby(chunks, key=itemgetter(0)):
         if {"", ".", ".."}.intersection(path.split("/")):
             raise ValueError(f"{path!r} is not a path inside the output folder")
         with whole_file(posixpath.join(folder, path)) as stream:
-            for _, text in parts:
-                stream.write(text.as_buffer())
+            for place, (_, chunk_no, text) in enumerate(parts):
+                if chunk_no.is_valid or not place:
+                    stream.write(text.as_buffer())
         written.append(path)
     yield pa.record_batch({"path": pa.array(written, pa.string())})
 
@@ -56,12 +58,12 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
 def write_named_files(chunks: DataFrame, folder: str) -> int:
     """Write the ``text`` of each ``path``, in the order of ``chunk_no``, and return the number of files.
 
-    A single file has a single writer, but all it does is append chunks that other tasks have made. It writes
-    under a hidden name and renames at the end, so a lost or repeated task never leaves half a file.
+    A chunk without a number is used only if its file has no other. A single file has a single writer, but all it does
+    is append chunks that other tasks have made, and a lost or repeated task never leaves half a file.
     """
     spark = chunks.sparkSession
     target = qualified(spark, folder)
-    ordered = chunks.repartition(task_count(spark), "path").sortWithinPartitions("path", "chunk_no")
+    ordered = chunks.repartition(task_count(spark), "path").sortWithinPartitions("path", F.asc_nulls_last("chunk_no"))
     return ordered.mapInArrow(lambda batches: _write_files(batches, target), "path STRING").count()
 
 
@@ -69,26 +71,26 @@ def _header_cell(name: str) -> str:
     return '"' + name.replace('"', '""') + '"' if set(name) & set(',"') else name
 
 
-def numbered_csv_chunks(rows: DataFrame, columns: Sequence[str], paths: DataFrame | None = None) -> DataFrame:
-    """Chunks of one CSV file per ``path``, sorted by ``columns`` and numbered from 0 in an unnamed first column.
+def numbered_csv_chunks(
+    rows: DataFrame, path: str, headers: Mapping[str, str], expected: DataFrame | None = None
+) -> DataFrame:
+    """Chunks of one CSV file per value of the expression ``path``, with the time and each ``column: header``.
 
-    The first of the ``columns`` is ``ts``, which is headed ``Timestamp``. Nulls sort last and are written as empty
-    fields. Lines are sorted, numbered and formatted hour by hour, in parallel. ``paths`` lists all files to be
-    written, if some have no rows and get only a header.
+    Lines are sorted by all of those, with nulls last and written as empty fields, and numbered from 0 in an unnamed
+    first column. That is done hour by hour, in parallel. An ``expected`` path without rows gets a bare header.
     """
-    quoted = [identifier(name) for name in columns]
-    header = string(",".join(["", "Timestamp", *map(_header_cell, columns[1:])]) + "\n")
+    values = ["ts", *(f"value_{place}" for place in range(len(headers)))]
+    named = rows.selectExpr(path, "ts", *map(identifier, headers)).toDF("path", *values)
+    header = string(",".join(["", "Timestamp", *map(_header_cell, headers.values())]) + "\n")
     options = ", ".join(f"{string(key)}, {string(value)}" for key, value in _CSV_OPTIONS.items())
-    line = f"to_csv(struct(row_no, {', '.join(quoted)}), map({options}))"
+    line = f"to_csv(struct(row_no, {', '.join(values)}), map({options}))"
     body = r"array_join(sort_array(collect_list(struct(row_no, line))).line, '\n')"
-    order = ", ".join(f"{name} NULLS LAST" for name in quoted)
+    order = ", ".join(f"{name} NULLS LAST" for name in values)
     chunks = (
-        with_row_number(rows, ["path"], order, block=f"{second_of('ts')} div {BLOCK}")
+        with_row_number(named, ["path"], order, block=f"{second_of('ts')} div {BLOCK}")
         .selectExpr("block", "path", "row_no", f"row_no div {_LINES_PER_CHUNK} AS part", f"{line} AS line")
         .groupBy("block", "path", "part")
         .agg(*exprs("min(row_no) AS chunk_no", rf"concat({body}, '\n') AS text"))
+        .selectExpr("path", "chunk_no", f"concat(IF(chunk_no = 0, {header}, ''), text) AS text")
     )
-    if paths is None:
-        return chunks.selectExpr("path", "chunk_no", f"concat(IF(chunk_no = 0, {header}, ''), text) AS text")
-    headers = paths.selectExpr("path", "-1L AS chunk_no", f"{header} AS text")
-    return headers.unionByName(chunks.select("path", "chunk_no", "text"))
+    return chunks if expected is None else chunks.union(expected.selectExpr("path", "NULL", header))

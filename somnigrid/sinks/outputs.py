@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.sinks.subject_table import SubjectTable, as_partitioned, by_day, by_time_range
-from somnigrid.sources.study import Study
+from somnigrid.sources.extra_fields import FieldNames
+from somnigrid.sources.schemas import RECORDING_TABLES
+from somnigrid.sources.study import Study, open_study
 from somnigrid.storage import output_folder
 
 # The device tables whose files follow each other in time. The wristband's comes in such ranges already.
@@ -25,7 +29,16 @@ class Outputs:
         self.folder = output_folder(spark, folder, "outputs")
         self.grid = self.table("grid")
         self.phases = self.table("phases")
-        self.training_set = self.path("training_set")
+        self.training_set = SubjectTable(spark, self.path("training_set"), above=["folder"])
+        self.field_names = FieldNames(spark, self.path("field_names"))
+
+    def open_study(
+        self, study_dir: str, subjects: Sequence[str] | None = None, tables: Sequence[str] = RECORDING_TABLES
+    ) -> Study:
+        """Open a study whose results go here. The ``tables`` that the job reads are validated first."""
+        study = open_study(self.spark, study_dir, subjects, self.field_names)
+        study.validate(tables)
+        return study
 
     def path(self, name: str) -> str:
         """A place inside the output folder."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from somnigrid.functions.expressions import exprs
 from somnigrid.sources.schemas import empty_table
-from somnigrid.storage import matching_paths
+from somnigrid.storage import matching_paths, stored_bytes
 
 SNAPSHOT_EVERY = 24
 
@@ -18,9 +18,10 @@ class RevisedTable:
     """A keyed table in which an upsert costs only as much as the rows that it changes.
 
     Each batch writes its changes to a folder of its own, and reading takes the latest row of every key. A batch
-    that is replayed after a failure overwrites its own folder, so it changes nothing. Every so often a batch also
-    writes a snapshot, which keeps reads short; older folders are then no longer read. Snapshots are sorted by
-    ``subject_id``, which is one of the keys, so that reading a few subjects skips the rest.
+    that is replayed after a failure overwrites its own folder, so it changes nothing. Every so often, if the changes
+    have outgrown the last snapshot, a batch also writes a new one. That keeps reads short at a constant cost per
+    changed row; older folders are then no longer read. Snapshots are sorted by ``subject_id``, which is one of the
+    keys, so that reading a few subjects skips the rest.
     """
 
     def __init__(
@@ -48,15 +49,23 @@ class RevisedTable:
         changed = both.groupBy(*names).agg(*exprs("sum(change) AS change")).where("change != 0")
         self._write_changes(changed.selectExpr(*names, "change > 0 AS is_live"), batch)
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch has written."""
-        return self._scan([f"changes/{batch}"]).select(*self._schema.names)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
+        snapshot, later = self._folders(before)
+        return self._latest(snapshot + later)
+
+    def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
+        """The last snapshot, if there is one, and the changes since."""
         snapshot = max(self._complete("snapshots", before), default=-1)
         later = [f"changes/{batch}" for batch in self._complete("changes", before) if batch > snapshot]
-        return self._latest([f"snapshots/{snapshot}", *later] if snapshot >= 0 else later)
+        return [f"snapshots/{snapshot}"] if snapshot >= 0 else [], later
+
+    def _has_outgrown_snapshot(self, batch: int) -> bool:
+        snapshot, later = (
+            sum(stored_bytes(self._spark, f"{self._path}/{folder}") for folder in folders)
+            for folders in self._folders(before=batch + 1)
+        )
+        return later > snapshot
 
     def _latest(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -67,7 +76,7 @@ class RevisedTable:
 
     def _write_changes(self, rows: DataFrame, batch: int) -> None:
         self._write(rows, "changes", batch)
-        if (batch + 1) % self._snapshot_every == 0 and batch not in self._complete("snapshots"):
+        if (batch + 1) % self._snapshot_every == 0 and self._has_outgrown_snapshot(batch):
             current = self.read(before=batch + 1).selectExpr("*", "true AS is_live")
             self._write(current.orderBy("subject_id", *self._keys), "snapshots", batch)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from somnigrid.operators.stack import stack
 from somnigrid.session import task_count
 from somnigrid.sources.folders import batched_listing, read_stored
 from somnigrid.sources.schemas import empty_table
@@ -20,16 +19,13 @@ KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 STORED_SUBJECT = "coalesce(subject_id, '') AS subject_id"
 
 
-def by_time_range(rows: DataFrame, split_ties: bool = True) -> DataFrame:
-    """Partitioning with which a subject's files, taken by name, are in time order. A large subject spans many.
+def by_time_range(rows: DataFrame) -> DataFrame:
+    """Partitioning with which a subject's files, taken by name, are in time order.
 
-    With ``split_ties``, so does a flood of rows at one time.
+    A large subject spans many files, and so does a flood of rows at one time.
     """
-    tasks = task_count(rows.sparkSession)
-    if not split_ties:
-        return rows.repartitionByRange(tasks, "subject_id", "ts")
     marked = rows.selectExpr("*", "spark_partition_id() AS origin")
-    return marked.repartitionByRange(tasks, "subject_id", "ts", "origin").drop("origin")
+    return marked.repartitionByRange(task_count(rows.sparkSession), "subject_id", "ts", "origin").drop("origin")
 
 
 def by_day(rows: DataFrame) -> DataFrame:
@@ -43,16 +39,21 @@ def as_partitioned(rows: DataFrame) -> DataFrame:
 
 
 class SubjectTable:
-    """A stored time series, ``<path>/subject_id=<subject>/``.
+    """A stored time series, ``<path>/subject_id=<subject>/``, with any partition columns ``above`` that one.
 
-    Spark replaces a partition only when it writes to it. So a subject who had rows and now has none is
-    overwritten with a single row without a time, which ``read`` skips.
+    Spark replaces a partition only when it writes to it. So a partition that had rows and now has none is
+    overwritten with a file without rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, above: Sequence[str] = ()) -> None:
         self._spark = spark
+        self._partitions = [*above, "subject_id"]
         self.path = path
 
+    def exists(self) -> bool:
+        """Whether anything has been stored, if only a table without subjects."""
+        return exists(self._spark, self.path)
+
     def replace(
         self,
         rows: DataFrame,
@@ -65,25 +66,31 @@ class SubjectTable:
         ``covered`` gives all subjects that the run is responsible for, with or without rows. It is only called
         if the write has left some earlier subject as it was. Every file is sorted by ``order``.
         """
-        arranged = partitioning(rows).sortWithinPartitions("subject_id", *order)
-        if covered is None or not exists(self._spark, self.path):
+        arranged = partitioning(rows).sortWithinPartitions(*self._partitions, *order)
+        if covered is None or not self.exists():
             self._write(arranged)
             return
         earlier_files = checkpointed(self._files())
         self._write(arranged)
-        untouched = checkpointed(self._files().intersect(earlier_files).select("subject_id").distinct())
+        untouched = checkpointed(self._files().intersect(earlier_files))
         if not untouched.isEmpty():
-            emptied = untouched.join(covered(), "subject_id", "semi")
-            self._write(stack([empty_table(self._spark, rows.schema), emptied]))
+            emptied = untouched.join(covered(), "subject_id", "semi").selectExpr("regexp_replace(path, '/[^/]*$', '')")
+            no_rows = empty_table(self._spark, rows.drop(*self._partitions).schema)
+            for (partition,) in emptied.distinct().toLocalIterator():
+                no_rows.write.parquet(partition, mode="overwrite")
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Store ``rows``, as they are partitioned, in place of the whole table."""
+        self._write(rows.sortWithinPartitions(*self._partitions, "ts"), replacing="static")
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows: the columns of ``schema``, or else every column that any subject has."""
         stored = read_stored(self._spark, self.path, schema or KEY_SCHEMA, all_columns=schema is None)
         return stored.where("ts IS NOT NULL").selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
 
-    def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy("subject_id").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite" if exists(self._spark, self.path) else "error")
+    def _write(self, rows: DataFrame, replacing: str = "dynamic") -> None:
+        writer = rows.write.partitionBy(self._partitions).option("partitionOverwriteMode", replacing)
+        writer.parquet(self.path, mode="overwrite" if self.exists() else "error")
 
     def _files(self) -> DataFrame:
         """The table's files, from the listing alone. Every write names its files anew."""

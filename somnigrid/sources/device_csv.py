@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import paths
 from somnigrid.functions.clocks import AssembledClock, timestamp
-from somnigrid.sources.export_tree import SUBJECT_FOLDERS
-from somnigrid.sources.extra_fields import unknown_fields
+from somnigrid.sources.extra_fields import FieldNames, unknown_fields
 from somnigrid.sources.headed_csv import HeadedCsv
+from somnigrid.sources.schemas import FILE_KEYS, STANDARD_MEASURES
+from somnigrid.storage import checkpointed
 
 CLOCK_FIELD = "Timestamp"
 
 _CLOCK = AssembledClock("substring_index(clock_text, '.', 1)", fields=("clock_text",))
 
 
-def read_external_tables(spark: SparkSession, root: str) -> DataFrame:
-    """All ready-made tables in a study's folder tree, with whatever measures their headers name, ready to fuse.
+def read_external_tables(
+    spark: SparkSession,
+    root: str,
+    subject_folders: str = paths.SUBJECT_FOLDERS,
+    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> DataFrame:
+    """The ready-made tables in a study's folder tree, with whatever measures their headers name, ready to fuse.
 
-    Working copies are left out. The result has ``subject_id``, the ``device`` that the path names, ``ts`` cut to
-    the second, and one lower-case column per field that holds any number.
+    Working copies are left out, and ``choose`` may leave out more files. The result has the file, the ``device`` that
+    its path names, ``ts`` cut to the second, and one lower-case column per field that holds any number.
     """
     directory, file_name = paths.EXTERNAL_TABLES
-    path = paths.decoded("substring_index(file_uri, '/', -3)")
+    usable = f"NOT {paths.is_auxiliary('source_file')} AND array_contains(header, '{CLOCK_FIELD}')"
     files = HeadedCsv(
         spark,
-        f"{root}/{SUBJECT_FOLDERS}/{directory}",
-        file_name,
-        file_columns=[f"{paths.subject_of(path)} AS subject_id", f"{paths.device_named_in(path)} AS device"],
-        wanted=f"NOT {paths.is_auxiliary('file_uri')} AND array_contains(header, '{CLOCK_FIELD}')",
+        (f"{root}/{subject_folders}", directory, file_name),
+        [*paths.FILE_COLUMNS, f"{paths.device_named_in('source_file')} AS device"],
+        lambda headers: choose(headers.where(usable)),
     )
-    names = unknown_fields(files.headers, ["", CLOCK_FIELD])
-    cells = {f"cell_{index}": name for index, name in enumerate(names)}
+    cells = {f"cell_{index}": name for index, name in enumerate(unknown_fields(files.headers, ["", CLOCK_FIELD]))}
     fields = {"clock_text": (CLOCK_FIELD, "STRING"), **{cell: (name, "DOUBLE") for cell, name in cells.items()}}
-    lines = _CLOCK.place(files.read(fields))
-    counts = lines.selectExpr("count(*)", *(f"count({cell}) AS {cell}" for cell in cells)).first()
-    spellings: dict[str, list[str]] = {}
-    for cell, name in cells.items():
-        if counts[cell]:
-            spellings.setdefault(name.lower(), []).append(cell)
-    measures = (f"coalesce({', '.join(same)})" for same in spellings.values())
-    return lines.selectExpr("subject_id", "device", timestamp(), *measures).toDF(
-        "subject_id", "device", "ts", *spellings
-    )
+    lines, spellings = _CLOCK.place(files.read(fields)), {}
+    if cells:
+        lines = checkpointed(lines)
+        counts = lines.selectExpr(*(f"count({cell}) AS {cell}" for cell in cells)).first()
+        for cell in filter(counts.__getitem__, cells):
+            spellings.setdefault(cells[cell].lower(), []).append(cell)
+    further = {name: (name, "") for name in spellings if name not in STANDARD_MEASURES}
+    columns = {name: name for name in spellings if name not in further} | FieldNames(spark).assign("external", further)
+    measures = (f"coalesce({', '.join(spellings[name])})" for name in columns.values())
+    return lines.selectExpr(*FILE_KEYS, "device", timestamp(), *measures).toDF(*FILE_KEYS, "device", "ts", *columns)

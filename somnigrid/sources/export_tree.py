@@ -6,25 +6,22 @@ Parquet tables, so every job runs on either.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import paths
-from somnigrid.functions.clocks import timestamp
-from somnigrid.functions.expressions import strings
+from somnigrid.functions.expressions import identifier, string, strings
 from somnigrid.session import side_by_side
-from somnigrid.sources.extra_fields import columns_for, unknown_fields
+from somnigrid.sources.device_csv import read_external_tables
+from somnigrid.sources.extra_fields import FieldNames, unknown_fields
+from somnigrid.sources.file_listing import list_files
 from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.headed_csv import HeadedCsv
-from somnigrid.sources.schemas import EXTENSIBLE_TABLES, FILE_KEYS, RAW_SCHEMAS, empty_table
-from somnigrid.storage import count_matches, qualified
+from somnigrid.sources.schemas import EXTENSIBLE_TABLES, RAW_SCHEMAS, WRISTBAND_TABLES, column_names, empty_table
+from somnigrid.storage import any_match
 
-SUBJECT_FOLDERS = "Subject[0-9]*"
-
-_SOURCE_FILE = paths.decoded("substring_index(file_uri, '/', -3)")
-_FILE_COLUMNS = (f"{paths.subject_of(_SOURCE_FILE)} AS subject_id", f"{_SOURCE_FILE} AS source_file")
 _READINGS = [channel for channel in paths.CHANNELS if channel != "Acc"]
 
 
@@ -39,17 +36,15 @@ class _Dialect:
     wanted: str = "true"
 
 
+def _wristband_dialect(channels: Sequence[str], measures: Iterable[str]) -> _Dialect:
+    directory, file_name = paths.RAW_EXPORTS["empatica"]
+    fields = {name.lower(): (name, "DOUBLE") for name in ("TS_Machine", "TS_Empt", *measures)}
+    return _Dialect((directory, f"{file_name}{{{','.join(channels)}}}*"), fields, clock_fields=("TS_Machine",))
+
+
 _DIALECTS = {
-    "empatica": _Dialect(
-        paths.RAW_EXPORTS["empatica"],
-        {
-            "ts_machine": ("TS_Machine", "DOUBLE"),
-            "ts_empt": ("TS_Empt", "DOUBLE"),
-            **{name: (name, "DOUBLE") for name in ("ax", "ay", "az", *map(str.lower, _READINGS))},
-        },
-        clock_fields=("TS_Machine",),
-        wanted="size(channels) > 0",
-    ),
+    "empatica_acc": _wristband_dialect(["Acc"], ["ax", "ay", "az"]),
+    "empatica_channels": _wristband_dialect(_READINGS, map(str.lower, _READINGS)),
     "ticwatch_rows": _Dialect(
         paths.RAW_EXPORTS["ticwatch"],
         {"start_ms": ("start", "BIGINT"), "hr": ("value", "DOUBLE")},
@@ -85,52 +80,67 @@ _WHOLE_FILES = {"emfit_files": paths.RAW_EXPORTS["emfitqs"], "polar_files": path
 
 
 class ExportTree:
-    """The raw tables of a folder tree. A device or channel without files gives an empty table."""
+    """The raw tables of a folder tree. A device or channel without files gives an empty table.
+
+    Only the files of the named ``subjects`` are opened, and of those only the ones that a table needs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, subjects: Sequence[str] | None = None) -> None:
         self._spark = spark
         self._root = root
+        self._subject_folders = paths.folders_of(subjects)
+        self._visits = f"{root}/{self._subject_folders}"
         self._opened: dict[str, HeadedCsv] = {}
 
     def table(self, name: str) -> DataFrame:
-        """One raw table, with subject and file named from the paths."""
+        """One raw table, with subject and file named from the paths. A table that is no export is empty."""
         if name == "export_files":
-            return self._listing()
+            return list_files(self._spark, self._visits)
         if name in _WHOLE_FILES:
             return self._whole_files(name)
-        if name == "empatica_acc":
-            accelerometer = self.wristband_lines().where("array_contains(channels, 'Acc')")
-            return accelerometer.select(*FILE_KEYS, "ts_machine", "ts_empt", "ax", "ay", "az")
-        if name == "empatica_channels":
-            reading = " ".join(f"WHEN '{channel}' THEN {channel.lower()}" for channel in _READINGS)
-            return (
-                self.wristband_lines()
-                .selectExpr("*", "explode(array_remove(channels, 'Acc')) AS channel")
-                .selectExpr(*FILE_KEYS, "channel", "ts_machine", "ts_empt", f"CASE channel {reading} END AS reading")
-            )
-        return self._files(name).read(_DIALECTS[name].fields).drop("channels")
-
-    def extended_table(self, name: str) -> DataFrame:
-        """One raw table with every further named field of its files as text."""
-        dialect, files, device = _DIALECTS[name], self._files(name), EXTENSIBLE_TABLES[name]
-        known = ["", *dialect.unused_fields, *(field for field, _ in dialect.fields.values())]
-        taken = [*dialect.fields, f"hr_{device}", f"pa_lvl_{device}"]
-        extras = columns_for(unknown_fields(files.headers, known), device, taken)
-        fields = {**dialect.fields, **{column: (field, "STRING") for column, field in extras.items()}}
-        return files.read(fields).drop("channels")
+        return self._rows(name, {}) if name in _DIALECTS else empty_table(self._spark, RAW_SCHEMAS[name])
+
+    def extended_table(self, name: str, names: FieldNames) -> DataFrame:
+        """One raw table with every further named field of its files as text.
+
+        Several wristband channels can have a field of one name at the same instant, so each gets a column of its own.
+        """
+        dialects = [_DIALECTS[table] for table in (WRISTBAND_TABLES if name in WRISTBAND_TABLES else [name])]
+        known = ["", *dialects[0].unused_fields, *(field for own in dialects for field, _ in own.fields.values())]
+        owned = f"transform(array_except(header, array({strings(known)})), field -> owner || '/' || field) AS header"
+        fields = unknown_fields(self._files(name).headers.selectExpr(owned), [""])
+        device = EXTENSIBLE_TABLES.get(name, "empatica")
+        ending = f"_{device}" if name in EXTENSIBLE_TABLES else ""
+        wished = {field: (field.partition("/")[2].removesuffix(ending), ending) for field in fields}
+        return self._rows(name, names.assign(device, wished, column_names(name)))
 
     def wristband_lines(self) -> DataFrame:
-        """Every line of every wristband file once, with the ``channels`` that the file's name routes it to."""
-        return self._files("empatica").read(_DIALECTS["empatica"].fields)
+        """The clock of every line of every wristband file, once, however many channels the file's name mentions."""
+        clock = {"ts_machine": _DIALECTS["empatica_acc"].fields["ts_machine"]}
+        movement, others = (self._files(name).read(clock) for name in WRISTBAND_TABLES)
+        return movement.union(others.where("NOT startswith(owner, 'Acc')"))
+
+    def ready_made(self) -> list[DataFrame]:
+        """The ready-made tables other than the ECG's. A subject's raw exports supersede its table of that device."""
+        raw = self.table("export_files").selectExpr(
+            f"{paths.subject_of('source_file')} AS subject_id", f"{paths.raw_device_of('source_file')} AS made_from"
+        )
+
+        def choose(files: DataFrame) -> DataFrame:
+            others = files.where(f"NOT {_DIALECTS['ecg_rows'].wanted}")
+            named = others.selectExpr("*", "regexp_extract(source_file, '_([^_/]*)[.]csv$') AS made_from")
+            return named.join(raw, ["subject_id", "made_from"], "anti").drop("made_from")
 
-    def faults(self) -> list[str]:
+        return [read_external_tables(self._spark, self._root, self._subject_folders, choose)]
+
+    def faults(self, tables: Sequence[str]) -> list[str]:
         """Devices that have files, none of which has the device's clock: the sign of a changed export format."""
 
         def lacks_clock(name: str) -> bool:
             absent = f"array_except(array({strings(_DIALECTS[name].clock_fields)}), header)"
             return bool(self._files(name).headers.selectExpr(f"every(size({absent}) > 0)").first()[0])
 
-        names = list(_DIALECTS)
+        names = [name for name in tables if name in _DIALECTS]
         return [
             f"no file in {_DIALECTS[name].place[0]} has the field {' and '.join(_DIALECTS[name].clock_fields)}"
             for name, lacking in zip(names, side_by_side(self._spark, lacks_clock, names))
@@ -138,37 +148,38 @@ class ExportTree:
         ]
 
     def _files(self, name: str) -> HeadedCsv:
+        """A table's files. The ``owner`` of a wristband file lists the channels that its name mentions."""
         if name not in self._opened:
-            directory, file_name = _DIALECTS[name].place
+            dialect = _DIALECTS[name]
+            owner = f"array_join({paths.channels_of('source_file')}, ',')" if name in WRISTBAND_TABLES else "''"
             self._opened[name] = HeadedCsv(
                 self._spark,
-                f"{self._root}/{SUBJECT_FOLDERS}/{directory}",
-                file_name,
-                file_columns=[*_FILE_COLUMNS, f"{paths.channels_of(_SOURCE_FILE)} AS channels"],
-                wanted=_DIALECTS[name].wanted,
+                (self._visits, *dialect.place),
+                paths.FILE_COLUMNS,
+                lambda files: files.where(dialect.wanted).selectExpr("*", f"{owner} AS owner"),
             )
         return self._opened[name]
 
+    def _rows(self, name: str, extras: Mapping[str, str]) -> DataFrame:
+        """A table's declared columns, and its further ones from ``column: owner/field``."""
+        fields, further = dict(_DIALECTS[name].fields), []
+        for number, (column, owned) in enumerate(extras.items()):
+            owner, _, field = owned.partition("/")
+            fields[f"extra_{number}"] = (field, "STRING")
+            further.append(f"IF(owner = {string(owner)}, extra_{number}, NULL) AS {identifier(column)}")
+        rows = self._files(name).read(fields)
+        if name == "empatica_channels":
+            reading = " ".join(f"WHEN '{channel}' THEN {channel.lower()}" for channel in _READINGS)
+            routed = rows.selectExpr("*", "explode(array_remove(split(owner, ','), 'Acc')) AS channel")
+            rows = routed.selectExpr("*", f"CASE channel {reading} END AS reading")
+        return rows.selectExpr(*column_names(name), *further)
+
     def _whole_files(self, name: str) -> DataFrame:
         directory, file_name = _WHOLE_FILES[name]
-        folders = f"{self._root}/{SUBJECT_FOLDERS}/{directory}"
-        if not count_matches(self._spark, folders):
+        if not any_match(self._spark, self._visits, directory):
             return empty_table(self._spark, RAW_SCHEMAS[name])
         with batched_listing(self._spark):
-            texts = self._spark.read.text(folders, wholetext=True, pathGlobFilter=file_name)
+            texts = self._spark.read.text(f"{self._visits}/{directory}", wholetext=True, pathGlobFilter=file_name)
         return texts.selectExpr("_metadata.file_path AS file_uri", "value").selectExpr(
-            *_FILE_COLUMNS, "value AS csv_text"
-        )
-
-    def _listing(self) -> DataFrame:
-        """Every file that Spark lists, which leaves out empty and hidden ones. No content is read."""
-        with batched_listing(self._spark):
-            files = self._spark.read.load(f"{self._root}/{SUBJECT_FOLDERS}", "binaryFile", recursiveFileLookup=True)
-        depth = len(qualified(self._spark, self._root).split("/"))
-        below_root = f"regexp_replace(path, '^([^/]*/){{{depth}}}', '')"
-        return files.selectExpr(
-            f"xxhash64({below_root}) AS file_id",
-            f"{below_root} AS source_file",
-            "length AS size_bytes",
-            f"{timestamp('unix_micros(modificationTime)')} AS modified_at",
+            *paths.FILE_COLUMNS, r"IF(startswith(value, '\uFEFF'), substr(value, 2), value) AS csv_text"
         )

@@ -1,4 +1,4 @@
-"""Fields that an export has beyond the known ones. They are kept, as columns named ``<field>_<device>``.
+"""Fields that an export has beyond the known ones. Each is kept as a column, however many there are.
 
 A device table holds them as text, which loses nothing and gives a field the same type in every run. Those that
 hold numbers get a median in the grid.
@@ -6,53 +6,69 @@ hold numbers get a median in the grid.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
 from somnigrid.functions.expressions import identifier, strings
 from somnigrid.functions.measures import finite
-from somnigrid.functions.paths import DEVICE_NAMES
-from somnigrid.sources.schemas import InvalidStudyError
-
-# Every further field becomes a column. With more names than this, the headers are not headers.
-_MOST_FIELDS = 1000
-
-_LABEL_PREFIX = "pa_lvl_"
+from somnigrid.sources.schemas import RESERVED_COLUMNS
+from somnigrid.storage import checkpointed, matching_paths, read_text, write_text
 
 
 def unknown_fields(headers: DataFrame, known: Iterable[str]) -> list[str]:
     """The distinct names in the arrays of ``header`` that are not ``known``, in order."""
     named = headers.selectExpr(f"explode(array_except(header, array({strings(known)}))) AS name")
-    found = named.distinct().orderBy("name").take(_MOST_FIELDS + 1)
-    if len(found) > _MOST_FIELDS:
-        raise InvalidStudyError(f"the headers name more than {_MOST_FIELDS} unknown fields")
-    return [row.name for row in found]
-
-
-def columns_for(fields: Iterable[str], device: str, taken: Iterable[str]) -> dict[str, str]:
-    """``column: field``. Spark ignores case in column names, so a name that is ``taken`` in any case gets a number."""
-    in_use, columns = {name.lower() for name in taken}, {}
-    for field in fields:
-        stem = field.removesuffix(f"_{device}")
-        candidates = chain([f"{stem}_{device}"], (f"{stem}_{number}_{device}" for number in count(2)))
-        column = next(name for name in candidates if name.lower() not in in_use)
-        in_use.add(column.lower())
-        columns[column] = field
-    return columns
-
-
-def with_numeric_extras(table: DataFrame) -> DataFrame:
-    """A device table in which the further fields that hold any number have become numbers."""
+    return sorted(row.name for row in named.distinct().collect())
+
+
+class FieldNames:
+    """The column of each further field.
+
+    Spark ignores case in column names, so a name that is in use in any case gets a number. The names are recorded in
+    ``folder``, if there is one, so that a field keeps its column whichever subjects a later run covers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def recorded(self, device: str) -> dict[str, str]:
+        """``field: column`` for all of a device's fields so far."""
+        paths = matching_paths(self._spark, f"{self._folder}/{device}/*.json") if self._folder else []
+        return {field: column for path in paths for field, column in json.loads(read_text(self._spark, path)).items()}
+
+    def assign(self, device: str, fields: Mapping[str, tuple[str, str]], taken: Iterable[str] = ()) -> dict[str, str]:
+        """``column: field``, given the stem and the ending of the name that each field should have."""
+        recorded, new = self.recorded(device) if fields else {}, {}
+        in_use = {name.lower() for name in chain(RESERVED_COLUMNS, taken, recorded.values())}
+        for field, (stem, ending) in fields.items():
+            if field not in recorded:
+                candidates = chain([stem + ending], (f"{stem}_{number}{ending}" for number in count(2)))
+                new[field] = next(name for name in candidates if name.lower() not in in_use)
+                in_use.add(new[field].lower())
+        if new and self._folder:
+            write_text(self._spark, f"{self._folder}/{device}/{len(recorded)}.json", json.dumps(new))
+        return {new.get(field) or recorded[field]: field for field in fields}
+
+
+def with_numeric_extras(table: DataFrame, is_stored: bool = False) -> DataFrame:
+    """A device table in which the further fields that hold any number have become numbers.
+
+    Finding those takes a pass over the table, so one that is not stored is checkpointed, and parsed only once.
+    """
     numbers = {
         column: finite(csv_text.number(identifier(column)))
         for column, kind in table.dtypes
-        if kind == "string" and column.endswith(DEVICE_NAMES) and not column.startswith(_LABEL_PREFIX)
+        if kind == "string" and column not in RESERVED_COLUMNS
     }
     if not numbers:
         return table
-    found = table.selectExpr(*(f"count({number})" for number in numbers.values())).first()
-    return table.withColumns({column: F.expr(number) for (column, number), n in zip(numbers.items(), found) if n})
+    table = table if is_stored else checkpointed(table)
+    counts = dict(zip(numbers, table.selectExpr(*(f"count({number})" for number in numbers.values())).first()))
+    return table.selectExpr(
+        *(f"{numbers[name]} AS {identifier(name)}" if counts.get(name) else identifier(name) for name in table.columns)
+    )

@@ -1,23 +1,25 @@
 """Reading many CSV files, each by its own header.
 
-Spark's CSV reader binds columns by position, so one file with swapped fields would silently swap values. Here one
-scan finds every file's header, and a second reads the lines by position and picks fields by that header. Both
-scans split large files, and neither needs a list of paths.
+Spark's CSV reader binds columns by position, so one file with swapped fields would silently swap values. Here every
+file's first line is fetched, and one scan, which splits large files, reads the lines and picks fields by that header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
 from somnigrid.functions.expressions import evaluated_once, exprs, identifier
 from somnigrid.operators.lookup import Lookup
+from somnigrid.session import core_count
+from somnigrid.sources.file_listing import first_lines
 from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import empty_table
-from somnigrid.storage import count_matches
+from somnigrid.storage import any_match
 
+_FIRST_LINES = "file_uri STRING, line STRING"
 _CONVERSIONS = {
     "STRING": lambda text: text,
     "DOUBLE": lambda text: f"IF({text} = 'NaN', double('NaN'), {csv_text.number(text)})",
@@ -26,20 +28,24 @@ _CONVERSIONS = {
 
 
 class HeadedCsv:
-    """The CSV files called ``file_name`` that lie directly in ``folders``; both are glob patterns.
+    """The CSV files at a ``place``: glob patterns for some folders, a directory in them, and the files' names.
 
-    ``file_columns`` are worked out once per file from ``file_uri`` and handed to all its lines. ``wanted`` chooses
+    ``file_columns`` are worked out once per file from ``file_uri`` and handed to all its lines. ``choose`` filters the
     files by those columns and by ``header``, the array of their field names.
     """
 
     def __init__(
-        self, spark: SparkSession, folders: str, file_name: str, file_columns: Sequence[str], wanted: str = "true"
+        self,
+        spark: SparkSession,
+        place: tuple[str, str, str],
+        file_columns: Sequence[str],
+        choose: Callable[[DataFrame], DataFrame] = lambda files: files,
     ) -> None:
-        self._spark = spark
-        self._folders = folders
-        self._file_name = file_name
-        headers = self._first_lines().selectExpr("file_uri", f"{csv_text.names('line')} AS header", *file_columns)
-        self._lookup = Lookup(headers.where(wanted), ["file_uri"])
+        parents, directory, self._file_name = place
+        self._spark, self._folders = spark, f"{parents}/{directory}"
+        lines = self._first_lines() if any_match(spark, parents, directory) else empty_table(spark, _FIRST_LINES)
+        headers = lines.selectExpr("file_uri", f"{csv_text.names('line')} AS header", *file_columns)
+        self._lookup = Lookup(choose(headers), ["file_uri"])
 
     @property
     def headers(self) -> DataFrame:
@@ -49,7 +55,7 @@ class HeadedCsv:
     def read(self, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
         """The data lines, with the file columns and ``column: (field name, type)``; an absent field is null."""
         fields = {identifier(column): field for column, field in fields.items()}
-        picked = self._lookup.join(self._cells()).selectExpr(
+        picked = self.lines().selectExpr(
             "* EXCEPT (file_uri, header, cells)",
             *(f"get(cells, {csv_text.position('header', name)}) AS {column}" for column, (name, _) in fields.items()),
         )
@@ -59,18 +65,14 @@ class HeadedCsv:
         )
         return evaluated_once(typed, *fields)
 
+    def lines(self) -> DataFrame:
+        """The data lines as ``cells``, with their file's columns and ``header``."""
+        return self._lookup.join(self._cells())
+
     def _first_lines(self) -> DataFrame:
-        if not count_matches(self._spark, self._folders):
-            return empty_table(self._spark, "file_uri STRING, line STRING")
         with batched_listing(self._spark):
-            lines = self._spark.read.text(self._folders, pathGlobFilter=self._file_name)
-        # A split is always read from its start to its end, so the least id in a file's first split is its first line.
-        return (
-            lines.where(r"_metadata.file_block_start = 0 AND value RLIKE r'\S'")
-            .selectExpr("_metadata.file_path AS file_uri", "value", "monotonically_increasing_id() AS line_id")
-            .groupBy("file_uri")
-            .agg(*exprs("min_by(value, line_id) AS line"))
-        )
+            files = self._spark.read.load(self._folders, "binaryFile", pathGlobFilter=self._file_name)
+        return first_lines(files.selectExpr("_metadata.file_path AS file_uri").coalesce(core_count(self._spark)))
 
     def _cells(self) -> DataFrame:
         if not self._lookup.row_count:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from somnigrid.functions.paths import DEVICE_NAMES
+
 FILE_KEYS = ("subject_id", "source_file")
 
 _FILE = "subject_id STRING, source_file STRING"
@@ -23,10 +25,12 @@ RAW_SCHEMAS = {
     "applewatch_rows": f"{_FILE}, date_text STRING, time_text STRING, hr DOUBLE",
     "ecg_rows": f"{_FILE}, ts_text STRING, hr_biosignalsplux DOUBLE",
     "export_files": "file_id BIGINT, source_file STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
+    "empatica_feed": "subject_id STRING, channel STRING, ts_machine DOUBLE, reading DOUBLE, arrived_at TIMESTAMP_NTZ",
+    "sleep_scores": "subject_id STRING, scorer STRING, epoch_ts TIMESTAMP_NTZ, stage STRING",
 }
 
-# The tables that hold recordings, and those among them with one row per whole file.
-RECORDING_TABLES = tuple(name for name in RAW_SCHEMAS if name != "export_files")
+# The tables that hold exported recordings, and those among them with one row per whole file.
+RECORDING_TABLES = tuple(name for name, schema in RAW_SCHEMAS.items() if schema.startswith(_FILE))
 WHOLE_FILE_TABLES = ("emfit_files", "polar_files")
 
 # The tables of rows that may have further columns, and the device name with which those end.
@@ -37,6 +41,30 @@ EXTENSIBLE_TABLES = {
     "ecg_rows": "biosignalsplux",
 }
 
+# Further wristband fields keep their own names.
+WRISTBAND_TABLES = ("empatica_acc", "empatica_channels")
+
+_SIGNALS = ("AX", "AY", "AZ", "VectorA")
+
+# The device tables' activity labels and measures, spelt as model code expects them in the headers of CSV files.
+_LABEL_HEADERS = (*(f"PA_lvl_{signal}_empatica" for signal in _SIGNALS), "PA_lvl_fitbit")
+_MEASURE_HEADERS = (
+    *(f"HR_{device}" for device in DEVICE_NAMES),
+    *(f"{name}_empatica" for name in (*_SIGNALS, "BATT", "BVP", "GSR", "IBI", "TAG", "TEMP", "HR_IBI")),
+    *(f"{axis}_empatica_abs" for axis in _SIGNALS[:3]),
+    *(f"{level}_fitbit" for level in ("Sedentary", "LightlyActive", "FairlyActive", "VeryActive")),
+    *(f"{label}_encoded" for label in _LABEL_HEADERS),
+    "RR_emfitqs",
+    "act_emfitqs",
+)
+CSV_HEADERS = {header.lower(): header for header in (*_LABEL_HEADERS, *_MEASURE_HEADERS)}
+
+# The measures that every grid has, whichever devices were worn.
+STANDARD_MEASURES = tuple(sorted(map(str.lower, _MEASURE_HEADERS)))
+
+# The names that no further field may take, since the device, grid, phase or training tables use them.
+RESERVED_COLUMNS = frozenset({*FILE_KEYS, *CSV_HEADERS, "ts", "time_of_day", "device", "phase", "folder", "run_no"})
+
 
 class InvalidStudyError(ValueError):
     """The input is not a study, or one of its tables lacks a column that the jobs need."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from somnigrid.functions.expressions import identifier
+from somnigrid.functions.paths import SUBJECT_FOLDERS
+from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
 from somnigrid.session import core_count, side_by_side
-from somnigrid.sources.export_tree import SUBJECT_FOLDERS, ExportTree
+from somnigrid.sources.export_tree import ExportTree
+from somnigrid.sources.extra_fields import FieldNames
 from somnigrid.sources.schemas import (
     EXTENSIBLE_TABLES,
     RAW_SCHEMAS,
     RECORDING_TABLES,
+    RESERVED_COLUMNS,
     WHOLE_FILE_TABLES,
     InvalidStudyError,
     column_names,
@@ -25,6 +30,10 @@ from somnigrid.sources.schemas import (
 )
 from somnigrid.storage import count_matches, exists
 
+READY_MADE_TABLE = "ready_made"
+
+Filter = Callable[[DataFrame], DataFrame]
+
 
 def _can_serve_as(found: StructField, required: StructField) -> bool:
     are_numbers = isinstance(found.dataType, NumericType) and isinstance(required.dataType, NumericType)
@@ -49,20 +58,26 @@ class ParquetTables:
             return empty_table(self._spark, RAW_SCHEMAS[name])
         return self._spread(name, rows) if name in WHOLE_FILE_TABLES else rows
 
-    def extended_table(self, name: str) -> DataFrame:
-        """One raw table with its further columns too."""
+    def extended_table(self, name: str, names: FieldNames) -> DataFrame:
+        """One raw table with its further columns too, which have their names already."""
         if not exists(self._spark, self._path(name)):
             return self.table(name)
         schema = StructType.fromDDL(RAW_SCHEMAS[name])
+        ending = f"_{EXTENSIBLE_TABLES[name]}" if name in EXTENSIBLE_TABLES else ""
         for field in self._stored_schema(name):
-            if field.name.endswith(f"_{EXTENSIBLE_TABLES[name]}") and field.name.lower() not in column_names(name):
+            if field.name.endswith(ending) and field.name.lower() not in RESERVED_COLUMNS.union(column_names(name)):
                 schema.add(field)
         return self._spark.read.schema(schema).parquet(self._path(name))
 
-    def faults(self) -> list[str]:
+    def ready_made(self) -> list[DataFrame]:
+        """The ready-made tables that were taken over from a folder tree, if any."""
+        path = self._path(READY_MADE_TABLE)
+        return [self._spark.read.parquet(path)] if exists(self._spark, path) else []
+
+    def faults(self, tables: Sequence[str]) -> list[str]:
         """Required columns that a stored table lacks, or holds as another kind of value."""
-        required = {name: StructType.fromDDL(RAW_SCHEMAS[name]) for name in RECORDING_TABLES}
-        present = [name for name in RECORDING_TABLES if exists(self._spark, self._path(name))]
+        required = {name: StructType.fromDDL(RAW_SCHEMAS[name]) for name in tables}
+        present = [name for name in tables if exists(self._spark, self._path(name))]
         stored = side_by_side(self._spark, self._stored_schema, present)
         return [
             f"{name} needs the column {field.name} {field.dataType.simpleString()}"
@@ -89,60 +104,82 @@ class ParquetTables:
 class Study:
     """The raw tables by name, as in ``study["fitbit_rows"]``. A table is opened when it is first asked for."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: ParquetTables | ExportTree,
-        filters: tuple[Callable[[DataFrame], DataFrame], ...] = (),
-        named_subjects: Sequence[str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, source: ParquetTables | ExportTree, names: FieldNames | None = None) -> None:
         self.spark = spark
+        self.field_names = names or FieldNames(spark)
         self._source = source
-        self._filters = filters
-        self._named_subjects = named_subjects
+        self._filters: tuple[Filter, ...] = ()
+        self._chosen: tuple[DataFrame, Filter] | None = None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self._source.table(name)
-            self._opened[name] = self._filtered(rows) if name in RECORDING_TABLES else rows
+            if name != "export_files":
+                rows = self._filtered(rows) if name in RECORDING_TABLES else self.of_chosen_subjects(rows)
+            self._opened[name] = rows
         return self._opened[name]
 
     def with_extras(self, name: str) -> tuple[DataFrame, list[str]]:
         """A raw table together with the further fields of its exports, and those columns as quoted names."""
-        rows = self._source.extended_table(name)
+        rows = self._source.extended_table(name, self.field_names)
         return self._filtered(rows), [identifier(column) for column in rows.columns if column not in column_names(name)]
 
-    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Study:
-        """The part of the study that remains when ``keep`` filters every table of recordings."""
-        return Study(self.spark, self._source, (*self._filters, keep), self._named_subjects)
+    def ready_made(self) -> list[DataFrame]:
+        """The device tables that were made elsewhere, other than the ECG's."""
+        return [self._filtered(table) for table in self._source.ready_made()]
 
-    def of_named_subjects(self, rows: DataFrame) -> DataFrame:
-        """The rows of the subjects that the study was opened for; all rows if none were named."""
-        named = self._named_subjects
-        return rows if named is None else rows.where(F.col("subject_id").isin(list(named)))
+    def narrowed(self, keep: Filter) -> Study:
+        """The part of the study that remains when ``keep`` filters every table of recordings."""
+        part = copy(self)
+        part._filters, part._opened = (*self._filters, keep), {}
+        return part
+
+    def choosing(self, subjects: Sequence[str] | Lookup) -> Study:
+        """The study of some subjects, who are named or in a table. A run on it covers them even without rows."""
+        if isinstance(subjects, Lookup):
+            chosen = subjects.table, subjects.matching
+        else:
+            listed = self.spark.createDataFrame([(name,) for name in set(subjects)], "subject_id STRING")
+            chosen = listed, lambda rows: rows.where(F.col("subject_id").isin(list(subjects)))
+        part = self.narrowed(chosen[1])
+        part._chosen = chosen
+        return part
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether no subjects have been chosen."""
+        return self._chosen is None
+
+    def of_chosen_subjects(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen subjects; all rows if none were chosen."""
+        return rows if self.is_whole else self._chosen[1](rows)
 
     def subjects(self) -> DataFrame:
-        """The subjects that a run on this study covers: the named ones, else all who have a raw row."""
-        if self._named_subjects is not None:
-            return self.spark.createDataFrame([(name,) for name in set(self._named_subjects)], "subject_id STRING")
-        return stack(self[name].select("subject_id") for name in RECORDING_TABLES).distinct()
+        """The subjects that a run on this study covers: the chosen ones, else all who have a raw row."""
+        if self.is_whole:
+            return stack(self[name].select("subject_id") for name in RECORDING_TABLES).distinct()
+        return self._chosen[0]
 
-    def validate(self) -> None:
+    def validate(self, tables: Sequence[str] = RECORDING_TABLES) -> None:
         """Refuse, before anything is written, a study in which a required column would silently read as null."""
-        faults = self._source.faults()
+        faults = self._source.faults(tables)
         if faults:
             raise InvalidStudyError("; ".join(faults))
 
     def _filtered(self, rows: DataFrame) -> DataFrame:
-        return reduce(lambda kept, keep: keep(kept), self._filters, self.of_named_subjects(rows))
+        return reduce(lambda kept, keep: keep(kept), self._filters, rows)
 
 
-def open_study(spark: SparkSession, study_dir: str, subjects: Sequence[str] | None = None) -> Study:
+def open_study(
+    spark: SparkSession, study_dir: str, subjects: Sequence[str] | None = None, names: FieldNames | None = None
+) -> Study:
     """Open a folder of raw Parquet tables or a tree of vendor exports, for all subjects or the named ones."""
     folder = str(study_dir).rstrip("/")
     if count_matches(spark, f"{folder}/{{{','.join(RAW_SCHEMAS)}}}.parquet"):
-        return Study(spark, ParquetTables(spark, folder), named_subjects=subjects)
-    if count_matches(spark, f"{folder}/{SUBJECT_FOLDERS}"):
-        return Study(spark, ExportTree(spark, folder), named_subjects=subjects)
-    raise InvalidStudyError(f"{folder} holds neither raw tables nor subject folders")
+        study = Study(spark, ParquetTables(spark, folder), names)
+    elif count_matches(spark, f"{folder}/{SUBJECT_FOLDERS}"):
+        study = Study(spark, ExportTree(spark, folder, subjects), names)
+    else:
+        raise InvalidStudyError(f"{folder} holds neither raw tables nor subject folders")
+    return study if subjects is None else study.choosing(subjects)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 
 from pyarrow import fs as arrow_fs
@@ -102,6 +103,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, path)
@@ -120,6 +143,12 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
+def any_match(spark: SparkSession, folders: str, name: str) -> bool:
+    """Whether any of the folders holds something of that name; both are glob patterns. It stops at the first."""
+    literal = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", status.getPath().toString()) for status in _glob(spark, folders))
+    return any(_glob(spark, f"{folder}/{name}") for folder in literal)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths a glob pattern matches."""
     return len(_glob(spark, pattern))

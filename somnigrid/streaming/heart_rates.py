@@ -2,166 +2,159 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from somnigrid.devices import applewatch, ecg, fitbit, ticwatch
-from somnigrid.functions.clocks import MINUTE, SECOND, floor_to, timestamp
+from somnigrid.functions.clocks import HOUR, SECOND, floor_to, timestamp
 from somnigrid.functions.expressions import exprs
 from somnigrid.functions.measures import is_valid_bpm, valid_bpm
 from somnigrid.operators.blocks import previous
-from somnigrid.operators.lookup import Lookup
-from somnigrid.operators.runs import summarize_runs
 from somnigrid.operators.stack import stack
 from somnigrid.operators.time_joins import band_join
-from somnigrid.plans.protocol import Protocol, anchors_of_times, wrist_times
-from somnigrid.sources.folders import read_stored
-from somnigrid.storage import checkpointed
-from somnigrid.streaming.live_job import LiveAggregate, LiveJob, LiveReport
+from somnigrid.plans.protocol import Matching, Protocol, wrist_times
+from somnigrid.session import together
+from somnigrid.sinks.history import CELL_KEYS, History
+from somnigrid.streaming.live_job import LiveCells, LiveRuns
 from somnigrid.streaming.replay import replay
 
 
-class FusedHeartRates(LiveAggregate):
+class FusedHeartRates(LiveCells):
     """Three devices' per-second medians side by side. Each device fills in its column when it catches up."""
 
     tables = ("ticwatch_rows", "fitbit_rows", "ecg_rows")
-    keys = ("t", "subject_id")
+    keys = ("ts", "subject_id")
 
     _COLUMNS = ("hr_ticwatch", "hr_fitbit", "hr_biosignalsplux")
 
-    def aggregate(self, watch: DataFrame, tracker: DataFrame, lab: DataFrame) -> DataFrame:
+    def readings(self, watch: DataFrame, tracker: DataFrame, lab: DataFrame) -> DataFrame:
         devices = (ticwatch.samples(watch), fitbit.samples(tracker), ecg.samples(lab))
-        masked = stack(
+        return stack(
             samples.selectExpr("subject_id", f"{floor_to(SECOND)} AS t", f"{valid_bpm('hr')} AS {column}")
             for column, samples in zip(self._COLUMNS, devices)
         )
-        return masked.groupBy(*self.keys).agg(*exprs(*(f"median({column}) AS {column}" for column in self._COLUMNS)))
-
-    def result(self) -> DataFrame:
-        return self.totals.read().selectExpr("subject_id", f"{timestamp()} AS ts", *self._COLUMNS)
 
+    def derive(self, readings: DataFrame) -> DataFrame:
+        medians = (f"percentile({column}, 0.5, copies) AS {column}" for column in self._COLUMNS)
+        return readings.groupBy(*exprs("subject_id", f"{timestamp()} AS ts")).agg(*exprs(*medians))
 
-class HighHeartRateAlerts(LiveReport):
-    """One alert per episode of sustained high heart rate. A late row may extend, split or withdraw an alert.
 
-    The state holds each minute's distinct readings. A low second can only split an episode from within a minute
-    that also has a high one, so all other minutes, which are nearly all, never leave the state.
-    """
+class HighHeartRateAlerts(LiveRuns):
+    """One alert per episode of sustained high heart rate. A late row may extend, split or withdraw an alert."""
 
     tables = ("applewatch_rows",)
-    keys = ("minute", "subject_id")
-    report_schema = (
-        "subject_id STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, second_count BIGINT, peak_bpm DOUBLE"
-    )
-    report_keys = ("subject_id", "first_ts")
+    measures = {"second_count": ("sum", "1"), "peak_bpm": ("max", "bpm")}
+    continues = f"is_high AND {previous('is_high', CELL_KEYS)}"
 
     high_bpm = 140
     longest_step = 30 * SECOND
     shortest_episode = 60 * SECOND
 
-    def aggregate(self, raw: DataFrame) -> DataFrame:
-        return (
-            applewatch.samples(raw)
-            .where(is_valid_bpm("hr"))
-            .selectExpr("subject_id", "t", "hr", f"t div {MINUTE} AS minute")
-            .groupBy(*self.keys)
-            .agg(*exprs("collect_set(struct(t, hr)) AS readings"))
-            .where(f"array_max(readings.hr) >= {self.high_bpm}")
-        )
+    @property
+    def keep(self) -> str:
+        """Which runs are alerts."""
+        return f"peak_bpm >= {self.high_bpm} AND last_t - first_t >= {self.shortest_episode}"
 
-    def derive(self, totals: DataFrame) -> DataFrame:
-        keys = ["subject_id"]
-        rates = (
-            totals.selectExpr("subject_id", "inline(readings)")
-            .groupBy("t", "subject_id")
-            .agg(*exprs("max(hr) AS bpm", f"max(hr) >= {self.high_bpm} AS is_high"))
-        )
-        episodes = summarize_runs(
-            rates,
-            keys,
-            self.longest_step,
-            {"second_count": ("sum", "1"), "peak_bpm": ("max", "bpm")},
-            continues=f"is_high AND {previous('is_high', keys)}",
-            keep=f"peak_bpm >= {self.high_bpm} AND last_t - first_t >= {self.shortest_episode}",
-        )
-        return episodes.selectExpr(
-            *keys,
-            f"{timestamp('first_t')} AS first_ts",
-            f"{timestamp('last_t')} AS last_ts",
-            "second_count",
-            "peak_bpm",
-        )
+    def readings(self, raw: DataFrame) -> DataFrame:
+        return applewatch.samples(raw).where(is_valid_bpm("hr")).selectExpr("subject_id", "t", "hr AS bpm")
 
+    def condense(self, readings: DataFrame) -> DataFrame:
+        return self.points(self.with_cells(readings)).drop("is_high")
 
-class PhaseHeartRate(LiveReport):
+    def points(self, readings: DataFrame) -> DataFrame:
+        rates = exprs("max(bpm) AS bpm", f"max(bpm) >= {self.high_bpm} AS is_high")
+        return readings.groupBy("t", *CELL_KEYS).agg(*rates)
+
+
+class PhaseHeartRate(LiveCells):
     """The tracker's mean heart rate at rest and in sleep, revised whenever a late wristband row moves their start.
 
-    One aggregate serves both streams: a row per tracker second, and a row without a time for the wristband's start.
+    A batch looks up the start ``t0`` of each of its subjects, and then only the hours of tracker readings after that.
     """
 
     tables = ("empatica_acc", "fitbit_rows")
-    keys = ("t", "subject_id")
-    report_schema = (
-        "subject_id STRING, phase STRING, lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ, reading_count BIGINT, mean_bpm DOUBLE"
-    )
-    report_keys = ("subject_id", "phase")
+    keys = ("subject_id", "phase")
+    cell_width = HOUR
 
     protocol = Protocol()
 
-    def aggregate(self, wristband: DataFrame, tracker: DataFrame) -> DataFrame:
+    @cached_property
+    def _starts(self) -> History:
+        """Starts all lie in cell 0, so it takes many buckets to keep the subjects apart."""
+        return History(self.spark, f"{self.folder}/starts", self.cell_width, buckets=1 << 16)
+
+    def readings(self, wristband: DataFrame, tracker: DataFrame) -> DataFrame:
         rates = fitbit.samples(tracker).where(is_valid_bpm("hr")).select("subject_id", "t", "hr")
+        return stack([rates, wrist_times(wristband)])
+
+    def condense(self, readings: DataFrame) -> DataFrame:
+        """A row per tracker second, and a row without a time for the wristband's start."""
         return (
-            stack([rates, wrist_times(wristband)])
-            .groupBy(*self.keys)
-            .agg(*exprs("min(wrist_t) AS wrist_t", "count(hr) AS n", "sum(hr) AS total"))
+            readings.groupBy("subject_id", "t")
+            .agg(*exprs("min(wrist_t) AS t0", "count(hr) AS copies", "sum(hr) AS total"))
+            .selectExpr("*", f"coalesce(t div {self.cell_width}, 0) AS cell")
         )
 
-    def store_batch(self, changed: DataFrame, batch: int) -> None:
-        """A start only ever moves back, so a second after the end of sleep can never count and is not stored."""
-        changed = checkpointed(changed)
-        anchors = self._anchors(changed.unionByName(self.totals.read(before=batch)))
-        _, end_of_sleep = self.protocol.limits["sleeping"]
-        super().store_batch(anchors.join(changed, "left").where(f"coalesce(t < {end_of_sleep}, true)"), batch)
+    def store_batch(self, fresh: DataFrame, batch: int) -> None:
+        rates, offered = fresh.where("t IS NOT NULL"), fresh.where("t IS NULL").selectExpr("*", f"{batch}L AS since")
+        starts = self._starts.completing(offered, batch, fresh.selectExpr("subject_id", "0L AS cell"))
+        earliest = starts.groupBy("subject_id").agg(*exprs("min_by(struct(*), struct(t0, since)) AS row")).select("row.*")
+        revised = self.derive(stack([earliest, self.history.completing(rates, batch, self._phase_cells(earliest))]))
+        together(
+            self.spark,
+            lambda: self.history.append(rates, batch),
+            lambda: self._starts.append(earliest.where(f"since = {batch}"), batch),
+            lambda: self.table.upsert(revised, batch),
+        )
 
-    @staticmethod
-    def _anchors(totals: DataFrame) -> Lookup:
-        return anchors_of_times(totals.where("t IS NULL").selectExpr("*", "bigint(NULL) AS strap_t"))
+    def _phase_cells(self, starts: DataFrame) -> DataFrame:
+        anchors = starts.selectExpr("subject_id", "t0", "bigint(NULL) AS strap_first", "bigint(NULL) AS strap_last")
+        cells = f"explode(sequence(lo div {self.cell_width}, hi div {self.cell_width})) AS cell"
+        return self.protocol.bounds(anchors).selectExpr("*", cells)
 
-    def derive(self, totals: DataFrame) -> DataFrame:
-        keys, anchors = list(self.report_keys), self._anchors(totals)
-        in_phases = self.protocol.assign(totals.where("t IS NOT NULL"), anchors).select(*keys, "n", "total")
+    def derive(self, readings: DataFrame) -> DataFrame:
+        inside = f"FILTER (WHERE {Matching.ABSOLUTE.inside('t', 'lo', 'hi')})"
         return (
-            stack([self.protocol.bounds(anchors.table), in_phases])
-            .groupBy(*keys)
-            .agg(
-                *exprs(
-                    f"{timestamp('max(lo)')} AS lo",
-                    f"{timestamp('max(hi)')} AS hi",
-                    "coalesce(sum(n), 0) AS reading_count",
-                    "sum(total) / sum(n) AS mean_bpm",
-                )
+            self._phase_cells(readings.where("t IS NULL"))
+            .join(readings.where("t IS NOT NULL"), CELL_KEYS, "left")
+            .groupBy("subject_id", "phase", "lo", "hi")
+            .agg(*exprs(f"sum(copies) {inside} AS n", f"sum(total) {inside} AS total"))
+            .selectExpr(
+                *self.keys,
+                f"{timestamp('lo')} AS lo",
+                f"{timestamp('hi')} AS hi",
+                "coalesce(n, 0) AS reading_count",
+                "total / n AS mean_bpm",
             )
         )
 
 
-class WatchReferencePairs(LiveJob):
-    """Every distinct watch reading with every distinct ECG reading close to it: a stream-to-stream join."""
+class WatchReferencePairs(LiveCells):
+    """Every distinct watch reading with every distinct ECG reading close to it, whichever of the two comes later."""
 
     tables = ("ticwatch_rows", "ecg_rows")
+    keys = ("watch_ts", "subject_id", "ecg_ts", "watch_bpm", "ecg_bpm")
 
     reach = 5 * SECOND
 
-    _SCHEMA = (
-        "subject_id STRING, watch_ts TIMESTAMP_NTZ, ecg_ts TIMESTAMP_NTZ,"
-        " watch_bpm DOUBLE, ecg_bpm DOUBLE, error_bpm DOUBLE"
-    )
+    def readings(self, watch: DataFrame, lab: DataFrame) -> DataFrame:
+        return stack(
+            samples.where(is_valid_bpm("hr")).selectExpr("subject_id", "t", "hr", f"{is_watch} AS is_watch")
+            for is_watch, samples in ((True, ticwatch.samples(watch)), (False, ecg.samples(lab)))
+        )
+
+    def condense(self, readings: DataFrame) -> DataFrame:
+        """A pair belongs to its watch reading's cell, so an ECG reading goes to every cell within its reach."""
+        first, last = (f"(t {sign} IF(is_watch, 0, {self.reach})) div {self.cell_width}" for sign in "-+")
+        return readings.distinct().selectExpr("*", f"explode(sequence({first}, {last})) AS cell")
 
-    def writer(self, watch: DataFrame, lab: DataFrame) -> DataStreamWriter:
+    def derive(self, readings: DataFrame) -> DataFrame:
         watch_rates, ecg_rates = (
-            samples.where(is_valid_bpm("hr")).selectExpr("t", "subject_id", f"hr AS {column}").dropDuplicates()
-            for column, samples in (("watch_bpm", ticwatch.samples(watch)), ("ecg_bpm", ecg.samples(lab)))
+            readings.where(side).selectExpr(*CELL_KEYS, "t", f"hr AS {column}").distinct()
+            for side, column in (("is_watch", "watch_bpm"), ("NOT is_watch", "ecg_bpm"))
         )
-        pairs = band_join(watch_rates, ecg_rates, ["subject_id"], self.reach).selectExpr(
+        return band_join(watch_rates, ecg_rates, CELL_KEYS, self.reach).selectExpr(
             "subject_id",
             f"{timestamp()} AS watch_ts",
             f"{timestamp('other_t')} AS ecg_ts",
@@ -169,10 +162,6 @@ class WatchReferencePairs(LiveJob):
             "ecg_bpm",
             "watch_bpm - ecg_bpm AS error_bpm",
         )
-        return pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
-
-    def result(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/pairs", self._SCHEMA)
 
 
 def stream_fused_heart_rates(spark: SparkSession, study_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,60 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from somnigrid.devices import empatica
-from somnigrid.functions.clocks import SECOND, floor_to, timestamp
+from somnigrid.functions.clocks import SECOND, floor_to, second_of, timestamp
 from somnigrid.functions.expressions import exprs
-from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
 from somnigrid.sources.folders import read_stored
-from somnigrid.storage import matching_paths
+from somnigrid.storage import exists, matching_paths
 from somnigrid.streaming.live_job import LiveJob
+from somnigrid.streaming.replay import replay
 
-_ROW = ("subject_id", "source_file", "channel", "t", "reading")
-_ROUTED = (
-    "subject_id STRING, source_file STRING, channel STRING, t BIGINT, reading DOUBLE, row_count BIGINT, route STRING"
-)
+_ROUTED = "subject_id STRING, channel STRING, t BIGINT, reading DOUBLE, arrived_t BIGINT, row_count BIGINT, route STRING"
 
 
 class LateRowRouter(LiveJob):
-    """Closes each second for good once the subject's stream is ``wait`` past it, and diverts rows that come later.
+    """Closes each second for good ``wait`` after its end, and diverts the rows that reach the server later.
 
-    Spark's own watermark would drop late rows unseen, and it is one for all subjects, whose clocks have nothing to do
-    with each other. Here every subject has its own, and the only state is the rows of the seconds that are still
-    open; the newest of them marks how far the subject has come. A batch routes its rows and the open ones to
-    ``closed``, ``late`` or ``open`` in one write, which it overwrites if it is replayed.
+    Spark's own watermark would drop late rows unseen, and one stray stamp would push it far ahead. Here time is the
+    server's own clock, the newest ``arrived_at`` of any subject, so no stamp can move it and a silent subject's seconds
+    close like all others. A row stamped more than ``wait`` after its arrival is diverted as ``early``. The only state is
+    the rows of the seconds that are still open. Each step routes them and the new rows in one write, which it
+    overwrites if it is replayed.
     """
 
-    tables = ("empatica_channels",)
+    tables = ("empatica_feed",)
 
     wait = 30 * SECOND
 
-    def writer(self, channels: DataFrame) -> DataStreamWriter:
-        return empatica.samples(channels).select(*_ROW).writeStream.foreachBatch(self.route_batch)
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return empatica.feed_samples(feed).writeStream.foreachBatch(self.route_batch)
+
+    def in_deliveries(self, rows: DataFrame, count: int) -> DataFrame:
+        """Parts of about equal size, in the order of arrival."""
+        arrival = second_of("arrived_at")
+        shares = ", ".join(str(part / count) for part in range(1, count))
+        (cuts,) = rows.selectExpr(f"approx_percentile({arrival}, array({shares}))").first()
+        passed = [f"int({arrival} > {cut})" for cut in cuts or []]
+        return rows.selectExpr("*", f"{' + '.join(['0', *passed])} AS delivery")
 
     def route_batch(self, arrived: DataFrame, batch: int) -> None:
-        """Route one batch of samples together with the rows that the batch before left open."""
-        waiting = self._routed(f"routed/batch={batch - 1}").where("route = 'open'")
-        rows = arrived.selectExpr(*_ROW, "true AS is_new").unionByName(waiting.selectExpr(*_ROW, "false AS is_new"))
-        progress = rows.groupBy("subject_id").agg(*exprs("max(IF(is_new, NULL, t)) AS reached", "max(t) AS now"))
-        closes_at = f"{floor_to(SECOND)} + {SECOND + self.wait}"
-        route = f"CASE WHEN {closes_at} <= reached THEN 'late' WHEN {closes_at} <= now THEN 'closed' ELSE 'open' END"
-        routed = Lookup(progress, ["subject_id"]).join(rows).selectExpr(*_ROW, "1L AS row_count", f"{route} AS route")
-        closed = (
-            routed.where("route = 'closed'")
-            .selectExpr(
-                "subject_id", "channel", "route", f"{floor_to(SECOND)} AS t", f"{empatica.MASKED_READING} AS value"
-            )
-            .groupBy("t", "subject_id", "channel", "route")
-            .agg(*exprs("median(value) AS reading", "count(*) AS row_count"))
-        )
-        writer = stack([routed.where("route != 'closed'"), closed]).write.partitionBy("route")
-        writer.option("partitionOverwriteMode", "static").parquet(
-            f"{self.folder}/routed/batch={batch}", mode="overwrite"
-        )
+        """Route one batch. Batches take the even steps, which leaves room for a flush after each."""
+        self._route(arrived, 2 * batch, *arrived.selectExpr("coalesce(max(arrived_t), 0)").first())
+
+    def flush(self) -> None:
+        """Close the seconds that are still open, as if their wait had passed."""
+        finished = matching_paths(self.spark, f"{self.folder}/routed/step=*/_SUCCESS")
+        last = max((int(path.split("/")[-2].removeprefix("step=")) for path in finished), default=1)
+        if last % 2 == 0:
+            waiting = self._routed(last).where("route = 'open'")
+            self._route(waiting.limit(0), last + 1, *waiting.selectExpr(f"coalesce(max({self._closes_at}), 0)").first())
 
     def closed_seconds(self) -> DataFrame:
         """The median of every closed second and channel. A row, once here, never changes."""
@@ -64,31 +61,59 @@ class LateRowRouter(LiveJob):
             "subject_id", "channel", f"{timestamp()} AS ts", "row_count", "reading AS median_value"
         )
 
-    def late_rows(self) -> DataFrame:
-        """The side table: rows that arrived after their second had been closed."""
-        late = self._routed().where("route = 'late'")
-        return late.selectExpr("subject_id", "source_file", "channel", f"{timestamp()} AS ts", "reading")
+    def diverted_rows(self) -> DataFrame:
+        """The side table: the rows that count for no median, and whether they were ``late`` or ``early``."""
+        times = (f"{timestamp()} AS ts", f"{timestamp('arrived_t')} AS arrived_at")
+        diverted = self._routed().where("route IN ('late', 'early')")
+        return diverted.selectExpr("subject_id", "channel", *times, "reading", "route AS reason")
 
     def result(self) -> DataFrame:
-        """Where each subject's rows of each channel have gone; every row with a readable time is counted once."""
-        finished = matching_paths(self.spark, f"{self.folder}/routed/batch=*/_SUCCESS")
-        last = max((int(path.split("/")[-2].removeprefix("batch=")) for path in finished), default=0)
-        still_open = self._routed(f"routed/batch={last}").where("route = 'open'")
+        """Per subject, channel and second: the closed median, the rows behind it, and the rows that were diverted."""
+        second = f"{timestamp(second_of('ts'))} AS ts"
+        diverted = self.diverted_rows().selectExpr("subject_id", "channel", second, "reason")
         return (
-            self._routed()
-            .where("route != 'open'")
-            .unionByName(still_open)
-            .groupBy("subject_id", "channel")
+            stack([self.closed_seconds(), diverted])
+            .groupBy("subject_id", "channel", "ts")
             .agg(
                 *exprs(
-                    "count_if(route = 'closed') AS closed_seconds",
-                    *(
-                        f"sum(IF(route = '{route}', row_count, 0)) AS {route}_rows"
-                        for route in ("closed", "open", "late")
-                    ),
+                    "coalesce(max(row_count), 0) AS row_count",
+                    "max(median_value) AS median_value",
+                    "count_if(reason = 'late') AS late_count",
+                    "count_if(reason = 'early') AS early_count",
                 )
             )
         )
 
-    def _routed(self, part: str = "routed") -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/{part}", _ROUTED).drop("batch")
+    @property
+    def _closes_at(self) -> str:
+        return f"{floor_to(SECOND)} + {SECOND + self.wait}"
+
+    def _route(self, arrived: DataFrame, step: int, server_time: int) -> None:
+        follows_directly = exists(self.spark, f"{self.folder}/routed/step={step - 1}/_SUCCESS")
+        before = self._routed(step - 1 if follows_directly else step - 2)
+        (reached,) = before.where("route = 'clock'").selectExpr("coalesce(max(t), 0)").first()
+        now = max(reached, server_time)
+        in_time = f"IF({self._closes_at} <= {now}, 'closed', 'open')"
+        of_new_row = f"""CASE WHEN {self._closes_at} <= greatest(arrived_t, {reached}) THEN 'late'
+                              WHEN t > arrived_t + {self.wait} THEN 'early' ELSE {in_time} END"""
+        routed = stack(
+            rows.selectExpr("subject_id", "channel", "t", "reading", "arrived_t", f"{route} AS route")
+            for rows, route in ((before.where("route = 'open'"), in_time), (arrived, of_new_row))
+        )
+        closed = (
+            routed.where("route = 'closed'")
+            .groupBy(*exprs(f"{floor_to(SECOND)} AS t", "subject_id", "channel", "route"))
+            .agg(*exprs(f"median({empatica.MASKED_READING}) AS reading", "count(*) AS row_count"))
+        )
+        clock = self.spark.sql(f"SELECT 'clock' AS route, {now}L AS t")
+        writer = stack([routed.where("route != 'closed'"), closed, clock]).write.partitionBy("route")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/routed/step={step}", mode="overwrite")
+
+    def _routed(self, step: int | None = None) -> DataFrame:
+        part = "" if step is None else f"/step={step}"
+        return read_stored(self.spark, f"{self.folder}/routed{part}", _ROUTED).drop("step")
+
+
+def stream_late_row_routing(spark: SparkSession, study_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay a study's live feed through ``LateRowRouter`` and return the closed medians and what they have missed."""
+    return replay(LateRowRouter(spark, output_dir), study_dir)

@@ -1,7 +1,8 @@
 """What all live jobs share: an inbox to read, a checkpoint to restart from, and stored tables to keep current.
 
 Recordings arrive days late and in any order, and a late row must still count. So these jobs set no watermark.
-Their state is keyed finely, by subject and time, and lives in RocksDB on the executors' disks.
+What grows with time is kept in a ``History`` on storage, of which a batch reads only the parts that it touches. Spark's
+state store holds at most a few values per subject.
 """
 
 from __future__ import annotations
@@ -12,10 +13,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from somnigrid.operators.lookup import Lookup
-from somnigrid.session import core_count, scoped_settings
+from somnigrid.functions.clocks import DAY, MINUTE, timestamp
+from somnigrid.functions.expressions import exprs
+from somnigrid.operators.blocks import with_margins
+from somnigrid.operators.runs import summarize_runs
+from somnigrid.operators.stack import stack
+from somnigrid.session import core_count, scoped_settings, together
+from somnigrid.sinks.history import CELL_KEYS, History
 from somnigrid.sinks.revised_table import RevisedTable
 from somnigrid.sources.schemas import RAW_SCHEMAS, empty_table
 from somnigrid.storage import output_folder, qualified
@@ -53,18 +58,25 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The current result, read from the stored tables."""
 
+    def in_deliveries(self, rows: DataFrame, count: int) -> DataFrame:
+        """For a replay, add ``delivery``. Rows are dealt out like cards, so late ones revise nearly every key."""
+        return rows.selectExpr("*", f"pmod(monotonically_increasing_id() + spark_partition_id(), {count}) AS delivery")
+
+    def flush(self) -> None:
+        """While the query is stopped, store whatever still waits for further rows. Most jobs hold nothing back."""
+
     def start(
         self,
         inbox: str,
         every: str | None = None,
-        files_per_batch: Mapping[str, int] | None = None,
+        files_per_batch: int | None = None,
         state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start, or carry on from the checkpoint. Without ``every``, such as ``"10 seconds"``, stop once caught up.
 
-        The first start fixes the number of state partitions for good; by default there is one per core.
+        If the job uses the state store, the first start fixes its partitions for good; by default one per core.
         """
-        streams = [self._stream(inbox, table, (files_per_batch or {}).get(table)) for table in self.tables]
+        streams = [self._stream(inbox, table, files_per_batch) for table in self.tables]
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with scoped_settings(self.spark, self._settings(state_partitions or core_count(self.spark))):
@@ -84,7 +96,7 @@ class LiveJob(ABC):
 
 
 class LiveAggregate(LiveJob):
-    """A stateful aggregate whose changed rows every batch upserts into the stored table ``totals``."""
+    """An aggregate with a few keys per subject in the state store. Every batch upserts its changes into ``totals``."""
 
     keys: tuple[str, ...]
 
@@ -106,32 +118,108 @@ class LiveAggregate(LiveJob):
         self.totals.upsert(changed, batch)
 
 
-class LiveReport(LiveAggregate):
-    """A per-subject report that a late row can reshape, such as sessions that merge or episodes that split.
+class LiveCells(LiveJob):
+    """A result that can be worked out for each ``cell`` of a subject's time from the readings in that cell alone.
 
-    The stream is reduced to small totals. After each batch, the report of the subjects whose totals have changed is
-    worked out from those totals, and only its differences are stored.
+    A batch adds its readings to the history, works out anew the cells that they fall into, and upserts their rows.
     """
 
-    report_schema: str
-    report_keys: tuple[str, ...]
+    keys: tuple[str, ...]
+    cell_width = MINUTE
 
     @abstractmethod
-    def derive(self, totals: DataFrame) -> DataFrame:
-        """The report of some subjects, unique by ``report_keys``, from all their totals."""
+    def readings(self, *streams: DataFrame) -> DataFrame:
+        """What the result needs of each row, with its ``subject_id`` and time ``t``."""
+
+    @abstractmethod
+    def derive(self, readings: DataFrame) -> DataFrame:
+        """The result of some cells, unique by ``keys``, from all their condensed readings."""
+
+    def condense(self, readings: DataFrame) -> DataFrame:
+        """A batch's readings as distinct rows, each with its ``cell`` and the number of its ``copies``."""
+        placed = readings.selectExpr("*", f"t div {self.cell_width} AS cell")
+        return placed.groupBy(*placed.columns).agg(*exprs("count(*) AS copies"))
 
     @cached_property
-    def report(self) -> RevisedTable:
-        """The stored report."""
-        return RevisedTable(
-            self.spark, f"{self.folder}/report", StructType.fromDDL(self.report_schema), self.report_keys
-        )
+    def history(self) -> History:
+        """The condensed readings of all batches."""
+        return History(self.spark, f"{self.folder}/history", self.cell_width)
 
-    def store_batch(self, changed: DataFrame, batch: int) -> None:
-        super().store_batch(changed, batch)
-        touched = Lookup(self.totals.changes(batch).select("subject_id").distinct(), ["subject_id"])
-        revised = self.derive(touched.matching(self.totals.read(before=batch + 1)))
-        self.report.exchange(touched.matching(self.report.read(before=batch)), revised, batch)
+    @cached_property
+    def table(self) -> RevisedTable:
+        """The stored result."""
+        shape = self.derive(self.condense(self._no_readings))
+        return RevisedTable(self.spark, f"{self.folder}/result", shape.schema, self.keys)
+
+    @cached_property
+    def _no_readings(self) -> DataFrame:
+        return self.readings(*(empty_table(self.spark, RAW_SCHEMAS[table]) for table in self.tables))
+
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        def take_in(arrived: DataFrame, batch: int) -> None:
+            # The union moves the work to the job's own session, whose settings the checkpoint has not frozen.
+            fresh = self.condense(self._no_readings.union(arrived)).persist()
+            try:
+                self.store_batch(fresh, batch)
+            finally:
+                fresh.unpersist()
+
+        return self.readings(*streams).writeStream.foreachBatch(take_in)
+
+    def store_batch(self, fresh: DataFrame, batch: int) -> None:
+        """Store a batch's condensed readings and what they change. Doing so twice changes nothing."""
+        revised = self.derive(self.history.completing(fresh, batch))
+        together(self.spark, lambda: self.history.append(fresh, batch), lambda: self.table.upsert(revised, batch))
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.table.read()
+
+
+class LiveRuns(LiveCells):
+    """Runs of a subject's times, such as sessions or episodes, which a late row can extend, merge, split or withdraw.
+
+    The table holds the runs of each subject and day. A day also sees the last ``longest_step`` of the day before, so it
+    knows whether its first run is ``continued``, and reading joins such a run to the one before it.
+    """
+
+    keys = ("cell", "subject_id")
+    cell_width = DAY
+
+    longest_step: int
+    measures: Mapping[str, tuple[str, str]]
+    continues = "true"
+    keep = "true"
+
+    @abstractmethod
+    def points(self, readings: DataFrame) -> DataFrame:
+        """One row per cell, subject and time, with the columns that ``measures`` and ``continues`` use."""
+
+    def with_cells(self, readings: DataFrame) -> DataFrame:
+        """Add ``cell``, and copy the readings just before midnight into the next day."""
+        return with_margins(readings, before=self.longest_step, width=DAY).withColumnRenamed("block", "cell")
+
+    def derive(self, readings: DataFrame) -> DataFrame:
+        midnight = f"cell * {DAY}"
+        own = {name: (total, f"IF(t >= {midnight}, {value}, NULL)") for name, (total, value) in self.measures.items()}
+        at_midnight = f"first_t < {midnight} OR last_t + {self.longest_step} >= {midnight} + {DAY}"
+        wanted = f"last_t >= {midnight} AND ({at_midnight} OR {self.keep})"
+        runs = summarize_runs(self.points(readings), CELL_KEYS, self.longest_step, own, self.continues, wanted)
+        run = f"first_t, last_t, {', '.join(own)}, first_t < {midnight} AS continued, {at_midnight} AS at_midnight"
+        listed = stack([runs.selectExpr(*CELL_KEYS, f"struct({run}) AS run"), readings.select(*CELL_KEYS)])
+        return listed.groupBy(*CELL_KEYS).agg(*exprs("sort_array(collect_list(run)) AS runs"))
+
+    def result(self) -> DataFrame:
+        along_lane = "PARTITION BY lane, subject_id ORDER BY last_t ROWS UNBOUNDED PRECEDING"
+        totals = [f"{total}({name}) AS {name}" for name, (total, _) in self.measures.items()]
+        return (
+            self.table.read()
+            .selectExpr(*CELL_KEYS, "inline(runs)")
+            .selectExpr("*", "IF(at_midnight, NULL, cell) AS lane")
+            .selectExpr("*", f"count_if(NOT continued) OVER ({along_lane}) AS run")
+            .groupBy("lane", "subject_id", "run")
+            .agg(*exprs("min(first_t) AS first_t", "max(last_t) AS last_t", *totals))
+            .where(self.keep)
+            .selectExpr(
+                "subject_id", f"{timestamp('first_t')} AS first_ts", f"{timestamp('last_t')} AS last_ts", *self.measures
+            )
+        )

@@ -2,47 +2,36 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from somnigrid.session import side_by_side
 from somnigrid.sources.study import open_study
-from somnigrid.storage import count_matches, exists, make_folder, move
+from somnigrid.storage import exists, make_folder, move
 from somnigrid.streaming.live_job import LiveJob
 
 DELIVERIES = 3
 
 
-def dealt_out(rows: DataFrame) -> DataFrame:
-    """Add ``delivery``, dealing the rows out like cards. Nearly every key is then revised by late rows."""
-    return rows.selectExpr("*", f"pmod(monotonically_increasing_id() + spark_partition_id(), {DELIVERIES}) AS delivery")
-
-
-def replay(job: LiveJob, study_dir: str, arrival: Callable[[DataFrame], DataFrame] = dealt_out) -> DataFrame:
+def replay(job: LiveJob, study_dir: str) -> DataFrame:
     """Deliver all rows of the job's tables to ``<job folder>/inbox`` in several parts, and return the final result.
 
-    The job works through all deliveries but the last, one batch each, and stops. Then the last one arrives, and
-    the job is started again from its checkpoint. ``arrival`` says in which delivery, from 0, each row comes.
+    The job stops after each delivery and is started again from its checkpoint. A second call on the same folder makes
+    only the deliveries that the first did not get to.
     """
     spark, study = job.spark, open_study(job.spark, study_dir)
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
 
     def prepare(table: str) -> None:
-        arrival(study[table]).write.partitionBy("delivery").parquet(f"{waiting}/{table}")
-        make_folder(spark, f"{inbox}/{table}")
+        if not exists(spark, f"{inbox}/{table}"):
+            writer = job.in_deliveries(study[table], DELIVERIES).write.option("partitionOverwriteMode", "static")
+            writer.partitionBy("delivery").parquet(f"{waiting}/{table}", mode="overwrite")
+            make_folder(spark, f"{inbox}/{table}")
 
-    def deliver(table: str, deliveries: range) -> int:
-        """Move the deliveries into the inbox and return how many files one of them has."""
-        files = 0
-        for part in (f"{table}/delivery={delivery}" for delivery in deliveries):
+    side_by_side(spark, prepare, job.tables)
+    for delivery in range(DELIVERIES):
+        for part in (f"{table}/delivery={delivery}" for table in job.tables):
             if exists(spark, f"{waiting}/{part}"):
-                files += count_matches(spark, f"{waiting}/{part}/*.parquet")
                 move(spark, f"{waiting}/{part}", f"{inbox}/{part}")
-        return max(math.ceil(files / len(deliveries)), 1)
-
-    side_by_side(spark, prepare, job.tables)
-    for deliveries in (range(DELIVERIES - 1), range(DELIVERIES - 1, DELIVERIES)):
-        job.start(inbox, files_per_batch={table: deliver(table, deliveries) for table in job.tables}).awaitTermination()
+        job.start(inbox).awaitTermination()
+    job.flush()
     return job.result()

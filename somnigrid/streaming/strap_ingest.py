@@ -29,7 +29,7 @@ class StrapIngest(LiveJob):
 
     def store_batch(self, files: DataFrame, batch: int) -> None:
         """Store the samples and the unusable files of one batch."""
-        samples = polar.samples(files).selectExpr(
+        samples = polar.lines(files).selectExpr(
             "source_file", "line_no AS sample_no", "subject_id", f"{timestamp()} AS ts", "hr AS hr_polarh10"
         )
         clock = polar.START_CLOCK

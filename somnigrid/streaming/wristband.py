@@ -8,29 +8,26 @@ from somnigrid.devices import accelerometer, empatica
 from somnigrid.functions.activity import level_code
 from somnigrid.functions.clocks import MINUTE, SECOND, floor_to, timestamp
 from somnigrid.functions.expressions import exprs
-from somnigrid.functions.measures import finite
-from somnigrid.operators.runs import summarize_runs
-from somnigrid.streaming.live_job import LiveAggregate, LiveReport
+from somnigrid.functions.measures import finite, norm
+from somnigrid.sinks.history import CELL_KEYS
+from somnigrid.streaming.live_job import LiveAggregate, LiveCells, LiveRuns
 from somnigrid.streaming.replay import replay
 
 
-class SecondMedians(LiveAggregate):
-    """The exact median of every channel in every second. The state counts a second's distinct readings."""
+class SecondMedians(LiveCells):
+    """The exact median of every channel in every second."""
 
     tables = ("empatica_channels",)
-    keys = ("t", "subject_id", "channel")
+    keys = ("ts", "subject_id", "channel")
 
-    def aggregate(self, channels: DataFrame) -> DataFrame:
-        return (
-            empatica.samples(channels)
-            .selectExpr("subject_id", "channel", f"{floor_to(SECOND)} AS t", f"{empatica.MASKED_READING} AS value")
-            .groupBy(*self.keys)
-            .agg(*exprs("count(*) AS row_count", "median(value) AS median_value"))
+    def readings(self, channels: DataFrame) -> DataFrame:
+        return empatica.samples(channels).selectExpr(
+            "subject_id", "channel", f"{floor_to(SECOND)} AS t", f"{empatica.MASKED_READING} AS value"
         )
 
-    def result(self) -> DataFrame:
-        return self.totals.read().selectExpr(
-            "subject_id", "channel", f"{timestamp()} AS ts", "row_count", "median_value"
+    def derive(self, readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*exprs("subject_id", "channel", f"{timestamp()} AS ts")).agg(
+            *exprs("sum(copies) AS row_count", "percentile(value, 0.5, copies) AS median_value")
         )
 
 
@@ -54,68 +51,48 @@ class ChannelStatus(LiveAggregate):
         )
 
 
-class ActivityMinutes(LiveAggregate):
+class ActivityMinutes(LiveCells):
     """The activity level of every clock minute. A resent sample counts once, and a thin minute is scaled up."""
 
     tables = ("empatica_acc",)
-    keys = ("t", "subject_id")
+    keys = ("minute_ts", "subject_id")
 
-    def aggregate(self, raw: DataFrame) -> DataFrame:
-        identity = ["ts_machine", "subject_id", *accelerometer.AXES]
-        return (
-            accelerometer.complete_samples(raw)
-            # Adding zero turns -0.0 into 0.0, which the state would otherwise tell apart.
-            .selectExpr(
-                "ts_machine", "subject_id", *(f"{axis} + 0D AS {axis}" for axis in accelerometer.AXES), "t", "magnitude"
-            )
-            .dropDuplicates(identity)
-            .selectExpr("subject_id", f"{floor_to(MINUTE)} AS t", "magnitude")
-            .groupBy(*self.keys)
-            .agg(
-                *exprs(
-                    "count(*) AS sample_count", f"{accelerometer.EpochRule().length} * avg(magnitude) AS activity_count"
-                )
-            )
-        )
+    def readings(self, raw: DataFrame) -> DataFrame:
+        return accelerometer.complete_samples(raw).select("subject_id", "t", "ts_machine", *accelerometer.AXES)
 
-    def result(self) -> DataFrame:
-        return self.totals.read().selectExpr(
-            "subject_id",
-            f"{timestamp()} AS minute_ts",
-            "sample_count",
-            "activity_count",
-            f"{level_code('activity_count')} AS level_code",
+    def derive(self, readings: DataFrame) -> DataFrame:
+        count = f"{accelerometer.EpochRule().length} * avg({norm(accelerometer.AXES)})"
+        return (
+            readings.drop("copies")
+            .distinct()
+            .groupBy(*exprs("subject_id", f"{timestamp(floor_to(MINUTE))} AS minute_ts"))
+            .agg(*exprs("count(*) AS sample_count", f"{count} AS activity_count"))
+            .selectExpr("*", f"{level_code('activity_count')} AS level_code")
         )
 
 
-class WearSessions(LiveReport):
-    """The stretches in which the wristband was connected. A late sample that bridges a silence merges two of them.
-
-    No silence fits inside a cell of the silence's own length, so a cell's first time, last time and row count are
-    all that the sessions need to know of it.
-    """
+class WearSessions(LiveRuns):
+    """The stretches in which the wristband was connected. A late sample that bridges a silence merges two of them."""
 
     tables = ("empatica_acc",)
-    keys = ("cell", "subject_id")
-    report_schema = "subject_id STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, row_count BIGINT"
-    report_keys = ("subject_id", "first_ts")
+    measures = {"row_count": ("sum", "copies")}
 
-    silence = 150 * SECOND
+    longest_step = 150 * SECOND
 
-    def aggregate(self, raw: DataFrame) -> DataFrame:
-        return (
-            accelerometer.samples(raw)
-            .selectExpr("subject_id", "t", f"t div {self.silence} AS cell")
-            .groupBy(*self.keys)
-            .agg(*exprs("min(t) AS earliest", "max(t) AS latest", "count(*) AS n"))
-        )
+    def readings(self, raw: DataFrame) -> DataFrame:
+        return accelerometer.samples(raw).select("subject_id", "t")
 
-    def derive(self, totals: DataFrame) -> DataFrame:
-        ends = totals.selectExpr("subject_id", "earliest", "n", "explode(array_distinct(array(earliest, latest))) AS t")
-        sessions = summarize_runs(ends, ["subject_id"], self.silence, {"row_count": ("sum", "IF(t = earliest, n, 0)")})
-        return sessions.selectExpr(
-            "subject_id", f"{timestamp('first_t')} AS first_ts", f"{timestamp('last_t')} AS last_ts", "row_count"
+    def condense(self, readings: DataFrame) -> DataFrame:
+        """No silence fits into a stretch of the longest step, so its two ends can stand for all its rows."""
+        ends = (
+            readings.groupBy(*exprs("subject_id", f"t div {self.longest_step}", f"t div {self.cell_width}"))
+            .agg(*exprs("array_distinct(array(min(t), max(t))) AS ends", "count(*) AS n"))
+            .selectExpr("subject_id", "n", "posexplode(ends) AS (place, t)")
         )
+        return self.with_cells(ends.selectExpr("subject_id", "t", "IF(place = 0, n, 0) AS copies"))
+
+    def points(self, readings: DataFrame) -> DataFrame:
+        return readings.groupBy("t", *CELL_KEYS).agg(*exprs("sum(copies) AS copies"))
 
 
 def stream_second_medians(spark: SparkSession, study_dir: str, output_dir: str | None = None) -> DataFrame:

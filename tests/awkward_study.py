@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
-from tests.support import after, epoch_seconds
+from tests.support import EPOCH, after, epoch_seconds
 
 NAN, INF = math.nan, math.inf
 
@@ -184,6 +184,22 @@ class _Visit:
             self.add("ecg_rows", "All_Device_Preprocess/biosignalsplux.csv", stamp, 70.0)
 
 
+def _feed(exported):
+    """A fifth of the exported samples as they arrive: some late, twice, with another reading or with a stray stamp."""
+    rng, rows = random.Random(0), []
+    for subject, _, channel, stamp, _, reading in exported[::5]:
+        taken = after(EPOCH, int(stamp)) if stamp is not None and 0 <= stamp < 2e9 else EPOCH
+        for delay in rng.choice([[3], [3, 3], [8, 500], [30], [31], [-30], [-86_400]]):
+            rows.append((subject, channel, stamp, reading if rng.random() < 0.9 else -0.0, after(taken, delay)))
+    return rows
+
+
+def _sleep_scores():
+    rng, stages = random.Random(0), ["wake", "light", "light", "deep", "rem", "artefact", "REM", None]
+    times = [(subject, after(start, second)) for subject, start in VISITS for second in range(-60, VISIT_ENDS, 20)]
+    return [(subject, f"Scorer{rng.randint(1, 2)}", moment, rng.choice(stages)) for subject, moment in times]
+
+
 def awkward_tables():
     """The raw tables, as lists of tuples in no particular order."""
     tables = defaultdict(list)
@@ -215,6 +231,8 @@ def awkward_tables():
         for number, path in enumerate(paths)
     ]
     tables["export_files"].append((len(paths), "Subject03_2024-1-1/notes.txt", 1, datetime(2024, 12, 1)))
+    tables["empatica_feed"] = _feed(tables["empatica_channels"])
+    tables["sleep_scores"] = _sleep_scores()
     for rows in tables.values():
         random.Random(0).shuffle(rows)
     return dict(tables)

@@ -52,14 +52,19 @@ def write_study(folder, **tables):
     return str(folder)
 
 
-def run_sql(study_dir, statement):
+def sql_table(study_dir, statement):
     """The result of a DuckDB statement over a study's raw tables; an absent table is empty."""
     with duckdb.connect() as connection:
         for name, schema in RAW_SCHEMAS.items():
             path = Path(study_dir) / f"{name}.parquet"
             connection.register("source", pq.read_table(path) if path.exists() else arrow_table([], schema))
             connection.execute(f"CREATE TABLE {name} AS FROM source")
-        return connection.sql(statement).to_arrow_table().to_pandas()
+        return connection.sql(statement).to_arrow_table()
+
+
+def run_sql(study_dir, statement):
+    """The same in pandas."""
+    return sql_table(study_dir, statement).to_pandas()
 
 
 def defined(study_dir, name):

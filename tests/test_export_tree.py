@@ -6,12 +6,15 @@ import pandas as pd
 import pytest
 
 from somnigrid.cli import main
+from somnigrid.plans.csv_export import convert_to_device_csv
 from somnigrid.plans.fusion import fuse
 from somnigrid.plans.ingest import summarize_export_tree
+from somnigrid.plans.segmentation import segment_protocol
 from somnigrid.session import scoped_settings
 from somnigrid.sinks.named_files import write_named_files
+from somnigrid.sources.catalog import catalog_export_files
 from somnigrid.sources.device_csv import read_external_tables
-from somnigrid.sources.schemas import InvalidStudyError
+from somnigrid.sources.schemas import RECORDING_TABLES, InvalidStudyError
 from somnigrid.sources.study import open_study
 from tests.support import after, table_of, tuples
 
@@ -71,16 +74,18 @@ def test_three_stages_turn_a_tree_into_training_files(spark, tree, tmp_path):
         ("Sleeping", "Subject01", 1),
     ]
     (resting,) = pd.read_csv(tmp_path / "training_csv/Resting/Subject01_grouped_resting.csv").to_dict("records")
-    sources = ["empatica", "ticwatch", "fitbit", "applewatch", "biosignalsplux", "ibi_empatica"]
-    assert [resting[f"hr_{source}"] for source in sources] == [61, 62, 63, 64, 65, 80]
-    assert (resting["Timestamp"], resting["ax_empatica"]) == ("2019-01-16 09:00:01.000000", 1)
-    assert (resting["pa_lvl_fitbit_encoded"], resting["Steps_fitbit"]) == (2, 12)
+    sources = ["empatica", "ticwatch", "fitbit", "applewatch", "biosignalsplux", "IBI_empatica"]
+    assert [resting[f"HR_{source}"] for source in sources] == [61, 62, 63, 64, 65, 80]
+    assert (resting["Timestamp"], resting["AX_empatica"]) == ("2019-01-16 09:00:01.000000", 1)
+    assert (resting["PA_lvl_fitbit_encoded"], resting["Steps_fitbit"]) == (2, 12)
     assert pd.read_csv(
         tmp_path / "training_csv/Sleeping/Subject01_grouped_sleeping.csv"
     )["quality_emfitqs"].item() == 95
+    assert resting["spo2"] == 97
+    assert pd.read_csv(tmp_path / "training_csv/Intensity/Subject01_grouped_activity.csv")["HR_polarh10"].item() == 130
     assert pd.read_csv(tmp_path / "training_csv/Resting/Subject010_grouped_resting.csv").empty
     watch_file = tmp_path / "device_csv/Subject01_ticwatch.csv"
-    assert watch_file.read_text() == ",Timestamp,hr_ticwatch\n0,2019-01-16 09:00:01.999000,62.0\n"
+    assert watch_file.read_text() == ",Timestamp,HR_ticwatch\n0,2019-01-16 09:00:01.999000,62.0\n"
 
 
 def test_every_raw_export_is_read_once_and_no_other_file(spark, tree):
@@ -122,6 +127,60 @@ def test_tables_made_elsewhere_are_fused_with_whatever_they_measure(spark, tree)
     assert tuples(fuse([tables]).select("ts", "hr_biosignalsplux", "spo2")) == [(after(START, 1), 65, 97)]
 
 
+def test_ready_made_tables_of_any_device_count_unless_raw_exports_supersede_them(spark, tmp_path):
+    def table(device, *rates):
+        return f",Timestamp,HR_{device}\n" + "".join(f"{n},2019-1-16 2:0:{n}.5,{bpm}\n" for n, bpm in enumerate(rates))
+
+    files = {
+        f"{VISIT}/Ticwatch/subject.csv": f"start,value\n{E + 1}000,62\n",
+        "Subject01/All_Device_Preprocess/Subject01_ticwatch.csv": table("ticwatch", 100, 100, 100, 100),
+        "Subject01/All_Device_Preprocess/Subject01_polarh10.csv": table("polarh10", 120, 130, 140),
+        "Subject02/All_Device_Preprocess/Subject02_ticwatch.csv": table("ticwatch", 70),
+    }
+    phases = segment_protocol(spark, write_tree(tmp_path, files))
+    assert tuples(phases.select("phase", "subject_id", "hr_polarh10", "hr_ticwatch")) == [
+        ("activity", "Subject01", 130, 62),
+        ("all_states", "Subject01", 120, None),
+        ("all_states", "Subject01", 130, 62),
+        ("all_states", "Subject01", 140, None),
+        ("all_states", "Subject02", None, 70),
+    ]
+
+
+def test_only_the_files_of_the_named_subject_and_wanted_channels_are_opened(spark, tree):
+    def opened(subject, tables):
+        study = open_study(spark, tree, [subject])
+        return [path.split("/")[-1] for table in tables for path in study[table].inputFiles()]
+
+    assert opened("Subject010", RECORDING_TABLES) == ["subject.csv"]
+    assert opened("Subject01", ["empatica_channels", "ticwatch_rows"]) == ["subject01_Hr_Ibi.csv", "subject01.csv"]
+
+
+def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+    root = write_tree(tmp_path, {f"{VISIT}/Fitbit/subject.csv": "", f"{VISIT}/.notes": "x"})
+    found = tuples(catalog_export_files(spark, root).select("source_file", "kind"))
+    assert found == [(f"{VISIT}/.notes", "ignored"), (f"{VISIT}/Fitbit/subject.csv", "raw")]
+
+
+def test_byte_order_marks_change_nothing_and_further_fields_travel_with_their_rows(spark, tmp_path):
+    files = {
+        "Empatica/subject_Acc.csv": f"TS_Machine,ax,lag,channel\n{E},128,0.5,left\n",
+        "Empatica/subject_Hr.csv": f"TS_Machine,hr,lag\n{E},60,1\n{E},70,-2\n",
+        "EmfitQS/subject": f"timestamp_from_machine,HR,hr\n{E},55,3\n",
+        "PolarH10/subject.csv": "Date,Start time\n16-01-2019,11:10:00\nHR (bpm)\n120\n",
+    }
+    root = write_tree(tmp_path, {f"{VISIT}/{name}": f"\ufeff{text}" for name, text in files.items()})
+    figures = {name: rest for name, *rest in tuples(convert_to_device_csv(spark, root)[["field_name", "number_count", "abs_sum"]])}
+    assert {name: figures[name] for name in figures if "empatica" not in name} == {
+        "lag": [2, 1],
+        "lag_2": [2, 3],
+        "HR_emfitqs": [1, 55],
+        "hr_emfitqs": [1, 3],
+        "HR_polarh10": [1, 120],
+    }
+    assert (figures["AX_empatica"], figures["HR_empatica"]) == ([2, 2], [2, 130])
+
+
 def test_a_changed_export_format_is_refused(spark, tmp_path):
     root = write_tree(tmp_path, {f"{VISIT}/Ticwatch/subject.csv": "begin,value\n1,70\n"})
     with pytest.raises(InvalidStudyError, match="Ticwatch has the field start"):

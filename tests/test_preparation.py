@@ -40,9 +40,8 @@ def test_copies_that_are_counted_first_may_fill_several_epochs(spark, tmp_path):
     running = [("S", "f", E - 30 + n / 32, None, float(n % 7), 1.0, None) for n in range(2500)]
     frozen = [("S", "f", E, None, float(n % 2), 3.0, 4.0) for n in range(9000)]
     study_dir = write_study(tmp_path, empatica_acc=running + frozen)
-    found = accelerometer.epochs(
-        accelerometer.samples(open_study(spark, study_dir)["empatica_acc"]), crowded_above=5000
-    )
+    timed = accelerometer.samples(open_study(spark, study_dir)["empatica_acc"])
+    found = accelerometer.epochs(timed, hours=accelerometer.FileHours.of(timed, crowded_above=5000))
     expected = defined(study_dir, "activity_epochs").query("signal_name == 'ax'")
     columns = ["epoch_no", "sample_count", "activity_count"]
     assert_same_rows(found.withColumnRenamed("count_ax", "activity_count").select(columns), expected[columns])

@@ -10,13 +10,16 @@ import pytest
 
 from somnigrid import storage
 from somnigrid.audits.quarantine import quarantine_unreadable_rows
+from somnigrid.devices.emfit import normalize_emfit
 from somnigrid.devices.empatica import normalize_empatica
 from somnigrid.devices.ticwatch import normalize_ticwatch
 from somnigrid.plans import refresh, resume, watch_merge
+from somnigrid.plans.csv_export import export_device_csv, export_training_csv
 from somnigrid.plans.fusion import fuse_devices
 from somnigrid.plans.segmentation import read_phases, segment_protocol
-from somnigrid.plans.training_set import publish
+from somnigrid.plans.training_set import prepare_cohort, publish, read_training_set
 from somnigrid.sinks.outputs import Outputs
+from somnigrid.sources.schemas import InvalidStudyError
 from somnigrid.sources.study import open_study
 from tests.support import assert_same_rows, defined, frame, stored_files, table_of, tuples, write_study
 
@@ -46,6 +49,50 @@ def test_a_rerun_replaces_only_the_subjects_that_it_covers(spark, tmp_path):
     stored = normalize_ticwatch(spark, second, out, subjects=["A", "B"])
     assert tuples(stored.select("subject_id", "hr_ticwatch")) == [("A", 65), ("C", 80), ("D", 90)]
     assert stored_files(f"{out}/devices/ticwatch/subject_id=C") == untouched
+    assert spark.read.parquet(f"{out}/devices/ticwatch").count() == 3
+
+
+@pytest.mark.parametrize("job", [normalize_ticwatch, fuse_devices, segment_protocol, export_device_csv])
+def test_a_renamed_clock_is_refused_before_anything_is_written(spark, tmp_path, job):
+    study_dir = write_study(tmp_path / "study", ticwatch_rows=watch("A", 60))
+    path = f"{study_dir}/ticwatch_rows.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"start_ms": "begin"}), path)
+    with pytest.raises(InvalidStudyError, match="start_ms"):
+        job(spark, study_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def bed_file(subject, *fields):
+    return (subject, f"{subject}/bed", f"timestamp_from_machine,{','.join(fields)}\n5{',1' * len(fields)}")
+
+
+def test_a_bed_sensor_file_with_very_many_fields_is_stored_whole(spark, tmp_path):
+    files = [bed_file("A", *(f"f{number}" for number in range(1001))), bed_file("B", "HR")]
+    assert normalize_emfit(spark, write_study(tmp_path / "study", emfit_files=files), str(tmp_path)).count() == 2
+    (row,) = pq.read_table(tmp_path / "devices/emfitqs/subject_id=A").to_pylist()
+    assert [row[f"f{number}_emfitqs"] for number in range(1001)] == ["1"] * 1001
+
+
+def test_a_subjects_further_fields_keep_their_columns_in_a_rerun(spark, tmp_path):
+    study_dir = write_study(tmp_path / "study", emfit_files=[bed_file("A", "Temp"), bed_file("B", "temp", "x_emfitqs")])
+    for subjects in (None, ["B"]):
+        normalize_emfit(spark, study_dir, str(tmp_path), subjects=subjects)
+        stored = pd.read_parquet(tmp_path / "devices/emfitqs/subject_id=B")
+        assert list(stored.dropna(axis=1)) == ["ts", "temp_2_emfitqs", "x_emfitqs_emfitqs"]
+
+
+@pytest.mark.parametrize("job", [export_device_csv, export_training_csv])
+def test_an_export_leaves_no_stale_lines(spark, tmp_path, job):
+    job(spark, write_study(tmp_path / "first", ticwatch_rows=watch("A", 60) + watch("B b", 70)), str(tmp_path))
+    second = job(spark, write_study(tmp_path / "second", ticwatch_rows=watch("A", 60)), str(tmp_path))
+    assert tuples(second.select("subject_id")) == [("A",)]
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with storage.scratch_tables(spark) as keep:
+        (path,) = keep(spark.range(0, 1, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, path)
+    assert not storage.exists(spark, path)
 
 
 def test_subjects_keep_their_names_whatever_those_look_like(spark, tmp_path):
@@ -77,10 +124,28 @@ def test_a_refresh_rewrites_only_the_subjects_with_new_files(spark, tmp_path):
     )
     assert refresh.refresh_after_uploads(spark, study_dir, out, "2024-01-15") == 1
     grid = Outputs(spark, out).grid.read()
-    assert tuples(grid.select("subject_id", "hr_ticwatch", "run_no")) == [("A", 70, 2), ("B", 70, None)]
+    assert tuples(grid.select("subject_id", "hr_ticwatch")) == [("A", 70), ("B", 70)]
     assert stored_files(f"{out}/grid/subject_id=B") == untouched
 
 
+def test_a_refresh_after_preparing_gives_what_a_fresh_run_would(spark, tmp_path):
+    outputs, strap = Outputs(spark, str(tmp_path / "out")), [("A", "A/strap", STRAP)]
+    # The late wristband sample moves A's rest away from the watch's reading, which empties that phase.
+    on_time, late = ("A", "A/first", MS / 1000 - 60, 0.0, 1.0, 0.0, 0.0), ("A", "A/late", MS / 1000 - 3000, 0.0, 1.0, 0.0, 0.0)
+    tables = {"ticwatch_rows": watch("A", 60) + watch("B", 70), "polar_files": strap}
+    prepared = prepare_cohort(spark, write_study(tmp_path / "first", empatica_acc=[on_time], **tables), outputs.folder)
+    assert not prepared.where("folder = 'Resting'").isEmpty()
+    untouched = {path: time for path, time in stored_files(outputs.folder).items() if "subject_id=B" in str(path)}
+
+    listing = [(1, "B/first", 1, datetime(2024, 1, 1)), (2, "A/late", 1, datetime(2024, 2, 1))]
+    study_dir = write_study(tmp_path / "second", empatica_acc=[on_time, late], export_files=listing, **tables)
+    assert refresh.refresh_after_uploads(spark, study_dir, outputs.folder, "2024-01-15") == 1
+    assert_same_rows(outputs.device("empatica").read(), defined(study_dir, "empatica_table"))
+    assert_same_rows(outputs.grid.read(), defined(study_dir, "second_grid"))
+    assert_same_rows(read_training_set(outputs), defined(study_dir, "training_set"))
+    assert len(untouched) == 4 and untouched.items() <= stored_files(outputs.folder).items()
+
+
 def test_a_resumed_run_stores_what_an_unbroken_run_would(spark, awkward_study, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     # Output of a run that died before it could enter anyone in the ledger.

@@ -15,7 +15,7 @@ from somnigrid.streaming.heart_rates import HighHeartRateAlerts, PhaseHeartRate
 from somnigrid.streaming.late_rows import LateRowRouter
 from somnigrid.streaming.replay import DELIVERIES, replay
 from somnigrid.streaming.strap_ingest import StrapIngest
-from somnigrid.streaming.wristband import ChannelStatus, WearSessions
+from somnigrid.streaming.wristband import ChannelStatus, SecondMedians, WearSessions
 from tests.support import after, arrow_table, epoch_seconds, table_of, tuples
 
 START = datetime(2024, 5, 1, 10)
@@ -79,20 +79,82 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(spark, tmp_path
     assert status == [("S", "Batt", 3, 1, after(START, 60), 0.8)]
 
 
+def feed(*rows, subject="S"):
+    """Temperatures, each with the seconds at which it was taken and at which it arrived."""
+    return [(subject, "Tmp", E + taken, reading, after(START, arrived)) for taken, arrived, reading in rows]
+
+
 def test_closed_seconds_never_change_and_late_rows_go_to_the_side_table(spark, tmp_path):
     job = LateRowRouter(spark, str(tmp_path))
-    deliver(job, empatica_channels=channel("Tmp", (0, 30.0), (0.5, 31.0), (20, 32.0), (40, 33.0)))
+    deliver(job, empatica_feed=feed((0, 5, 30.0), (0.5, 30, 31.0), (0.6, 31, 98.0), (20, 25, 32.0), (40, 45, 33.0)))
     assert tuples(job.closed_seconds()) == [("S", "Tmp", START, 2, 30.5)]
 
-    stragglers = channel("Tmp", (0.7, 99.0), (20.5, 34.0), (60, 35.0)) + channel("Tmp", (-9999, 36.0), subject="T")
-    assert deliver(job, empatica_channels=stragglers) == [("S", "Tmp", 2, 4, 2, 1), ("T", "Tmp", 0, 0, 1, 0)]
-    assert tuples(job.closed_seconds()) == [("S", "Tmp", START, 2, 30.5), ("S", "Tmp", after(START, 20), 2, 33)]
-    assert tuples(job.late_rows()) == [("S", "f", "Tmp", after(START, 0.7), 99)]
+    # The first row was stamped in time by the server, but its file comes after its second has been closed.
+    assert deliver(job, empatica_feed=feed((0.7, 9, 99.0), (20.5, 50, 34.0), (60, 61, 35.0))) == [
+        ("S", "Tmp", START, 2, 30.5, 2, 0),
+        ("S", "Tmp", after(START, 20), 2, 33, 0, 0),
+    ]
+    assert tuples(job.diverted_rows().select("reading", "reason")) == [(98, "late"), (99, "late")]
+
+
+def test_an_idle_subjects_seconds_close_and_a_stray_stamp_makes_nothing_late(spark, tmp_path):
+    job, a_year = LateRowRouter(spark, str(tmp_path)), 365 * 86_400
+    deliver(job, empatica_feed=feed((0, 1, 30.0), subject="idle") + feed((a_year, 1, 99.0)))
+    deliver(job, empatica_feed=feed((40, 41, 31.0)))
+    assert tuples(job.closed_seconds()) == [("idle", "Tmp", START, 1, 30)]
+    job.flush()
+    assert deliver(job, empatica_feed=feed((40.5, 42, 98.0))) == [
+        ("S", "Tmp", after(START, 40), 1, 31, 1, 0),
+        ("S", "Tmp", after(START, a_year), 0, None, 0, 1),
+        ("idle", "Tmp", START, 1, 30, 0, 0),
+    ]
+
+
+def test_a_session_and_an_alert_stay_whole_across_midnight(spark, tmp_path):
+    midnight, sessions = 14 * 3600, WearSessions(spark, str(tmp_path / "sessions"))
+    deliver(sessions, empatica_acc=wrist(midnight + 100, midnight + 251))
+    assert deliver(sessions, empatica_acc=wrist(midnight - 200, midnight - 50, midnight - 50)) == [
+        ("S", after(START, midnight - 200), after(START, midnight + 100), 4),
+        ("S", after(START, midnight + 251), after(START, midnight + 251), 1),
+    ]
+    times = [("2024-5-1", "23:59:20"), ("2024-5-1", "23:59:50"), ("2024-5-2", "0:0:20")]
+    alerts = deliver(
+        HighHeartRateAlerts(spark, str(tmp_path / "alerts")), applewatch_rows=[("S", "f", *time, 140.0) for time in times]
+    )
+    assert alerts == [("S", after(START, midnight - 40), after(START, midnight + 20), 3, 140)]
+
+
+def test_a_batch_reads_only_the_history_that_it_touches_and_keeps_no_state(spark, tmp_path):
+    class Watched(SecondMedians):
+        def derive(self, readings):
+            self.rows_on_storage = sum(pq.read_metadata(path).num_rows for path in readings.inputFiles() if "history" in path)
+            return super().derive(readings)
+
+    job = Watched(spark, str(tmp_path / "job"))
+    deliver(job, empatica_channels=channel("Tmp", (0, 30.0)))
+    other_days = channel("Tmp", *((day * 86_400 + second, 1.0) for day in range(1, 4) for second in range(300)))
+    deliver(job, empatica_channels=other_days + channel("Tmp", *((second, 1.0) for second in range(300)), subject="T"))
+    assert deliver(job, empatica_channels=channel("Tmp", (0.5, 31.0)))[0] == ("S", "Tmp", START, 2, 30.5)
+    assert job.rows_on_storage == 1
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_a_batch_that_adds_its_history_twice_counts_once(spark, tmp_path):
+    class Crashing(SecondMedians):
+        def store_batch(self, fresh, batch):
+            super().store_batch(fresh, batch)
+            raise ConnectionError("lost before the batch was committed")
+
+    with pytest.raises(StreamingQueryException):
+        deliver(Crashing(spark, str(tmp_path)), empatica_channels=channel("Tmp", (0, 30.0), (0, 30.0)))
+    medians = deliver(SecondMedians(spark, str(tmp_path)), empatica_channels=channel("Tmp", (0, 32.0), (0.5, 34.0)))
+    assert medians == [("S", "Tmp", START, 4, 31)]
 
 
 def test_a_replay_takes_several_batches_and_sets_unusable_files_aside(spark, awkward_study, tmp_path):
     job = StrapIngest(spark, str(tmp_path))
-    replay(job, awkward_study)
+    first = tuples(replay(job, awkward_study))
+    assert tuples(replay(job, awkward_study)) == first
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) >= DELIVERIES
     reasons = job.set_aside().selectExpr("substring_index(source_file, '_', -1)", "reason").distinct()
     assert tuples(reasons) == [("first.csv", "malformed"), ("nothing.csv", "missing"), ("undated.csv", "out_of_range")]
