@@ -23,21 +23,19 @@ CLOCK = EpochSeconds("epoch_seconds")
 MEASURE_FIELDS = {"hr_emfitqs": "HR", "rr_emfitqs": "RR", "act_emfitqs": "act"}
 
 
-def records(files: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
-    """Every data line, with its clock as ``clock_text`` and ``epoch_seconds`` and the text of ``column: field``."""
-    lines = data_lines(split_sections(files), {"clock_text": CLOCK_FIELD, **(fields or {})})
+def records(files: DataFrame, fields: Mapping[str, str] | None = None, further: Sequence[str] = ()) -> DataFrame:
+    """The ``data_lines``, each with its clock as ``clock_text`` and ``epoch_seconds``."""
+    lines = data_lines(split_sections(files), {"clock_text": CLOCK_FIELD, **(fields or {})}, further)
     return evaluated_once(lines.selectExpr("*", f"{csv_text.number('clock_text')} AS epoch_seconds"), "epoch_seconds")
 
 
-def samples(
-    files: DataFrame, measures: Sequence[str] = tuple(MEASURE_FIELDS), texts: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The lines with a readable time, with the known ``measures`` as numbers and ``column: field`` as text."""
-    texts = texts or {}
-    parsed = records(files, {**{column: MEASURE_FIELDS[column] for column in measures}, **texts}).selectExpr(
+def samples(files: DataFrame, measures: Sequence[str] = tuple(MEASURE_FIELDS), further: Sequence[str] = ()) -> DataFrame:
+    """The lines with a readable time, with the known ``measures`` as numbers and any ``further`` fields as text."""
+    texts = ["further"] if further else []
+    parsed = records(files, {column: MEASURE_FIELDS[column] for column in measures}, further).selectExpr(
         *FILE_KEYS, "epoch_seconds", *(f"{csv_text.number(column)} AS {column}" for column in measures), *texts
     )
-    timed = CLOCK.place(evaluated_once(parsed, *measures))
+    timed = CLOCK.place(evaluated_once(parsed, *measures, *texts))
     return timed.selectExpr(*FILE_KEYS, "t", *(f"{finite(column)} AS {column}" for column in measures), *texts)
 
 
@@ -56,8 +54,9 @@ def normalize(study: Study, zone: str = UTC, keep_extras: bool = True) -> DataFr
     """One row per line with a readable time, with the known measures unmasked and any further fields as text."""
     files = study["emfit_files"]
     extras = extra_fields(files, study.field_names) if keep_extras else {}
-    texts = {f"extra_{index}": field for index, field in enumerate(extras.values())}
-    rows = samples(files, texts=texts).selectExpr("subject_id", timestamp("t", zone), *MEASURE_FIELDS, *texts)
+    rows = samples(files, further=list(extras.values())).selectExpr(
+        "subject_id", timestamp("t", zone), *MEASURE_FIELDS, *(f"further[{place}]" for place in range(len(extras)))
+    )
     return rows.toDF("subject_id", "ts", *MEASURE_FIELDS, *extras)
 
 

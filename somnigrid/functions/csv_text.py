@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from somnigrid.functions.expressions import string
+from collections.abc import Sequence
+
+from somnigrid.functions.expressions import string, strings
 
 # A line with something other than white space in it, without its LF or CRLF.
 _LINE = r"(?<![^\n])[^\S\n]*+\S(?:[^\r\n]++|\r(?!\n|\z))*+"
@@ -44,6 +46,11 @@ def position(header: str, name: str) -> str:
     return f"(int(array_position({header}, {string(name)})) - 1)"
 
 
+def positions(header: str, wanted: Sequence[str]) -> str:
+    """The array of the ``position`` of each name. Unlike a column per name, it keeps plans small for any number."""
+    return f"transform(array({strings(wanted)}), name -> int(array_position({header}, name)) - 1)"
+
+
 def field(line_cells: str, index: str) -> str:
     """The text of the field at a position; null if the header or a short line lacks it."""
     return unquoted(f"get({line_cells}, {index})")

@@ -162,12 +162,12 @@ class ExportTree:
 
     def _rows(self, name: str, extras: Mapping[str, str]) -> DataFrame:
         """A table's declared columns, and its further ones from ``column: owner/field``."""
-        fields, further = dict(_DIALECTS[name].fields), []
-        for number, (column, owned) in enumerate(extras.items()):
+        fields, further = [], []
+        for column, owned in extras.items():
             owner, _, field = owned.partition("/")
-            fields[f"extra_{number}"] = (field, "STRING")
-            further.append(f"IF(owner = {string(owner)}, extra_{number}, NULL) AS {identifier(column)}")
-        rows = self._files(name).read(fields)
+            further.append(f"IF(owner = {string(owner)}, further[{len(fields)}], NULL) AS {identifier(column)}")
+            fields.append(field)
+        rows = self._files(name).read(_DIALECTS[name].fields, fields)
         if name == "empatica_channels":
             reading = " ".join(f"WHEN '{channel}' THEN {channel.lower()}" for channel in _READINGS)
             routed = rows.selectExpr("*", "explode(array_remove(split(owner, ','), 'Acc')) AS channel")

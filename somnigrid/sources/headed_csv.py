@@ -52,12 +52,17 @@ class HeadedCsv:
         """One row per wanted file that is not empty: ``file_uri``, ``header`` and the file columns."""
         return self._lookup.table
 
-    def read(self, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
-        """The data lines, with the file columns and ``column: (field name, type)``; an absent field is null."""
+    def read(self, fields: Mapping[str, tuple[str, str]], further: Sequence[str] = ()) -> DataFrame:
+        """The data lines, with the file columns and ``column: (field name, type)``; an absent field is null.
+
+        The texts of any ``further`` fields come as one array of that name.
+        """
         fields = {identifier(column): field for column, field in fields.items()}
+        texts = f"transform({csv_text.positions('header', further)}, place -> get(cells, place)) AS further"
         picked = self.lines().selectExpr(
             "* EXCEPT (file_uri, header, cells)",
             *(f"get(cells, {csv_text.position('header', name)}) AS {column}" for column, (name, _) in fields.items()),
+            *([texts] if further else []),
         )
         typed = picked.selectExpr(
             f"* EXCEPT ({', '.join(fields)})",

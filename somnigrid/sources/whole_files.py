@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,22 +22,21 @@ def split_sections(files: DataFrame, preamble_lines: int = 0) -> DataFrame:
     return evaluated_once(sections, "preamble", "header", "body")
 
 
-def data_lines(sections: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def data_lines(sections: DataFrame, fields: Mapping[str, str], further: Sequence[str] = ()) -> DataFrame:
     """One row per body line, with the ``line``, its ``line_no`` (from 1) and the text of each ``column: field name``.
 
-    Fields are located once per file, by its own header. All other columns of ``sections`` carry over.
+    Any ``further`` fields come as one array of that name. Fields are located once per file, by its own header. All
+    other columns of ``sections`` carry over.
     """
-    places = [f"{column}_at" for column in fields]
-    located = sections.selectExpr(
-        "* EXCEPT (preamble, header)",
-        *(f"{csv_text.position('header', name)} AS {place}" for place, name in zip(places, fields.values())),
-    )
+    places = {f"{column}_at": csv_text.position("header", name) for column, name in fields.items()}
+    texts = [f"{csv_text.field('cells', place)} AS {column}" for place, column in zip(places, fields)]
+    if further:
+        places["further_at"] = csv_text.positions("header", further)
+        texts.append(f"transform(further_at, place -> {csv_text.field('cells', 'place')}) AS further")
+    located = sections.selectExpr("* EXCEPT (preamble, header)", *(f"{at} AS {name}" for name, at in places.items()))
     return (
         evaluated_once(located, *places)
         .selectExpr("* EXCEPT (body)", "posexplode(body) AS (line_index, line)")
         .selectExpr("* EXCEPT (line_index)", "line_index + 1L AS line_no", f"{csv_text.cells('line')} AS cells")
-        .selectExpr(
-            f"* EXCEPT (cells, {', '.join(places)})",
-            *(f"{csv_text.field('cells', place)} AS {column}" for place, column in zip(places, fields)),
-        )
+        .selectExpr(f"* EXCEPT (cells, {', '.join(places)})", *texts)
     )
