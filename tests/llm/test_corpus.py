@@ -3,14 +3,16 @@
 from hashlib import sha256
 from zlib import crc32
 
+import duckdb
 import pandas as pd
 import pytest
 
 import corpus_pipeline
+from somnigrid.definitions import definition
 from somnigrid.llm import corpus, queries
 from tests.llm.support import by_id, documents, made_up_words, prose
 from tests.llm.test_bpe import library_ids
-from tests.support import frame, stored_files
+from tests.support import assert_same_rows, frame, stored_files
 
 
 @pytest.mark.parametrize(
@@ -24,6 +26,17 @@ def test_classifiers_are_right_on_held_out_documents(spark, data_dir, query, lab
     assert (judged["predicted"] == judged[label]).groupby(judged[label]).mean().min() > 0.85
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "name"),
+    [(queries.similar_documents, "documents", "document_components"), (queries.archive_round_trip, "pages", "archived_pages")],
+)
+def test_query_matches_its_definition(spark, data_dir, query, table, name):
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(data_dir / f"sf0.001/{table}.parquet")).create_view(table)
+        expected = connection.sql(definition(name)).to_arrow_table().to_pandas()
+    assert_same_rows(query(spark, str(data_dir / "sf0.001")), expected)
+
+
 def test_digests_are_those_of_the_librarys_ids_and_of_the_text(spark, data_dir):
     texts = pd.read_parquet(data_dir / "sf0.001/documents.parquet").sort_values("doc_id")["text"]
     expected = [
