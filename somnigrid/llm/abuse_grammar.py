@@ -47,7 +47,12 @@ SEED_WORDS = {
         te toi tu vous
         eres ti tú usted vosotros
     """,
-    NEGATION: "cannot neither never no nobody nor not  kein keine nicht nie niemals  jamais ne pas  jamás nunca tampoco",
+    NEGATION: """
+        cannot neither never no nobody nor not
+        kein keine nicht nie niemals
+        jamais ne pas
+        jamás nunca tampoco
+    """,
     REPORT: """
         alleged called claimed claims quoted reported said says shouted told wrote
         behauptete nannte sagte schrieb

@@ -7,7 +7,6 @@ bounds, binary-searches their directories, and reads only the blocks that can ho
 
 from __future__ import annotations
 
-import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator

@@ -39,7 +39,8 @@ class EditHash:
         stretch = -(-2 * size // _SAMPLED_STEPS)
         offsets = random.integers(0, stretch, (1, _KEYS_PER_WALK, _SAMPLED_STEPS))
         samples = offsets + stretch * np.arange(_SAMPLED_STEPS)
-        return cls(_random_words(random, 1, stretch * _SAMPLED_STEPS), samples, _random_words(random, 1, _KEYS_PER_WALK))
+        coins = _random_words(random, 1, stretch * _SAMPLED_STEPS)
+        return cls(coins, samples, _random_words(random, 1, _KEYS_PER_WALK))
 
     @classmethod
     def with_recall(cls, size: int, edits: int, recall: float, seed: int = 0) -> EditHash:
@@ -90,7 +91,7 @@ def _edit_at_random(random: np.random.Generator, rows: np.ndarray, size: int, ed
 
 
 def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """The least edit distance from ``item`` to any passage of ``text``, and where the first such passage starts and ends."""
+    """The least edit distance from ``item`` to a passage of ``text``, and the first such passage's bounds."""
     # A cell holds distance * scale + start, so that taking minima carries the start along.
     scale = len(text) + 1
     row = np.arange(scale)

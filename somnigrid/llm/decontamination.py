@@ -2,7 +2,7 @@
 
 A document is contaminated by an item if one of its passages is within a small word-level edit distance of that item.
 Items are put into classes of about one size. A window of each size slides over every document, word by word; windows
-and items that share a key of the CGK embedding are candidates, and each candidate's edit distance is worked out exactly.
+and items that share a key of the CGK embedding are candidates, whose edit distance is then worked out exactly.
 The items travel to the documents, which are never shuffled.
 """
 
@@ -26,7 +26,9 @@ from somnigrid.storage import checkpointed
 MATCHES_TYPE = "ARRAY<STRUCT<edit_distance: INT, item_id: BIGINT, first_word: INT, n_words: INT>>"
 BENCHMARK_BYTES_PER_PASS = 2 << 20
 
-_MATCH = pa.struct({"edit_distance": pa.int32(), "item_id": pa.int64(), "first_word": pa.int32(), "n_words": pa.int32()})
+_MATCH = pa.struct(
+    {"edit_distance": pa.int32(), "item_id": pa.int64(), "first_word": pa.int32(), "n_words": pa.int32()}
+)
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _CLASS_SPREAD = 1.25
 _PAIR_BITS = 22
@@ -71,17 +73,21 @@ class _SizeClass:
         """An edit breaks at most two pairs of neighbours, so a window with too few known pairs is near no item."""
         if self._pairs_needed <= 0:
             return np.arange(len(slots) + 1)
-        known = np.cumsum(np.concatenate([[False], self._known_pairs[slots], np.zeros(self._size, bool)]), dtype=np.int32)
+        is_known = np.concatenate([[False], self._known_pairs[slots], np.zeros(self._size, bool)])
+        known = np.cumsum(is_known, dtype=np.int32)
         return np.flatnonzero(known[self._size - 1 : -1] - known[: -self._size] >= self._pairs_needed)
 
-    def candidates(self, words: np.ndarray, slots: np.ndarray, text_bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def candidates(
+        self, words: np.ndarray, slots: np.ndarray, text_bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
         """The item, text and start of every window that shares a key with an item."""
         viable = self._viable_starts(slots)
         for first in range(0, len(viable), self._at_once):
             starts = viable[first : first + self._at_once]
             texts = np.searchsorted(text_bounds, starts, "right") - 1
             places = starts[:, None] + np.arange(self._size)
-            keys = self._family.keys(np.where(places < text_bounds[texts + 1, None], words.take(places, mode="clip"), PADDING))
+            in_text = places < text_bounds[texts + 1, None]
+            keys = self._family.keys(np.where(in_text, words.take(places, mode="clip"), PADDING))
             low = np.searchsorted(self._keys, keys)
             windows, tables = np.nonzero(self._keys.take(low, mode="clip") == keys)
             low = low[windows, tables]
@@ -106,16 +112,14 @@ class _ItemSearch:
             size = size if len(words) <= _CLASS_SPREAD * size else len(words)
             self._members.setdefault(size, []).append(number)
         self._families = {
-            size: EditHash.with_recall(size, self._edits[numbers[-1]], recall) for size, numbers in self._members.items()
+            size: EditHash.with_recall(size, self._edits[own[-1]], recall) for size, own in self._members.items()
         }
 
     @cached_property
     def _classes(self) -> list[_SizeClass]:
         return [
-            _SizeClass(
-                numbers, np.array([self._words[n][:size] for n in numbers]), self._edits[numbers[-1]], self._families[size]
-            )
-            for size, numbers in self._members.items()
+            _SizeClass(own, np.array([self._words[n][:size] for n in own]), self._edits[own[-1]], self._families[size])
+            for size, own in self._members.items()
         ]
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:

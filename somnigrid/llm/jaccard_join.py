@@ -1,8 +1,8 @@
 """An exact Jaccard self-join of documents on word shingles, by the grouped prefix join.
 
 With all sets in one global order, two similar sets must share a shingle within short prefixes of both. Sets with the
-same prefix and size pass or fail that filter together, so they are collapsed into a group; pairs of groups are filtered,
-and only then expanded to their members and verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
+same prefix and size pass or fail that filter together, so they are collapsed into a group. Pairs of groups are
+filtered, and only then expanded and verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
 Shingles of a single text come first in the order and match nothing, so they are counted but not stored.
 """
 
@@ -55,9 +55,10 @@ def _overlaps(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
     return overlaps
 
 
-def _similar_members(host: pa.StructArray, guest: pa.StructArray, threshold: Fraction) -> np.ndarray:
+def _similar_members(host_block: pa.ListScalar, guest_block: pa.ListScalar, threshold: Fraction) -> np.ndarray:
     """Filter two blocks' pairs of groups by size and prefix, expand those that pass, and verify their members."""
     share, whole = threshold.as_integer_ratio()
+    host, guest = host_block.values, guest_block.values
     host_sizes, guest_sizes = host.field("size").to_numpy()[:, None], guest.field("size").to_numpy()
     passing = whole * np.minimum(host_sizes, guest_sizes) >= share * np.maximum(host_sizes, guest_sizes)
     passing &= _overlaps(host.field("prefix"), guest.field("prefix")) > 0
@@ -96,9 +97,7 @@ def _links(sets: DataFrame, threshold: Fraction, block_items: int, keep: Keep) -
     )
     fitting = "host.size <= guest.reach AND guest.size <= host.reach"
     pairs = block_join.candidate_blocks(blocks, keep(postings), keep, fitting)
-    return keep(
-        block_join.verified_links(blocks, pairs, lambda host, guest: _similar_members(host.values, guest.values, threshold))
-    )
+    return keep(block_join.verified_links(blocks, pairs, lambda host, guest: _similar_members(host, guest, threshold)))
 
 
 def _classified(
@@ -184,6 +183,7 @@ def drop_near_duplicates(
     """
     with scratch_tables(docs.sparkSession) as keep:
         classified = _classified(docs, id_column, text_column, shingle_words, threshold, block_join.BLOCK_ITEMS, keep)
-        firsts = checkpointed(classified.where("id <=> component_id").selectExpr("struct(id, fingerprint) AS key").distinct())
+        keys = classified.where("id <=> component_id").selectExpr("struct(id, fingerprint) AS key")
+        firsts = checkpointed(keys.distinct())
     key = f"struct({identifier(id_column)} AS id, {fingerprint(text_of(text_column))} AS fingerprint) AS key"
     return docs.selectExpr(key, "struct(*) AS row").dropDuplicates(["key"]).join(firsts, "key", "semi").select("row.*")

@@ -29,4 +29,5 @@ def labelled_sample(
     )
     chosen = agreed.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.selectExpr(key, f"{identifier(text_column)} AS text").join(F.broadcast(chosen), "id")
-    return texts.groupBy("id", "label").agg(*exprs(f"min({text_of('text')}) AS text")).select("text", "label").distinct()
+    least = texts.groupBy("id", "label").agg(*exprs(f"min({text_of('text')}) AS text"))
+    return least.select("text", "label").distinct()

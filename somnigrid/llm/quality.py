@@ -127,5 +127,8 @@ def with_quality(docs: DataFrame, forest: Forest, text_column: str = "text") ->
     A null text is empty, and an empty one is scored with all statistics at 0. A text of any length is measured whole.
     Every row is kept, repeated ones too, with all its columns but one named ``quality_score``, which is replaced.
     """
-    scores = batched(lambda texts: pa.array(forest.probabilities(text_statistics(texts))), text_of(text_column), "DOUBLE")
-    return docs.withColumn("quality_score", scores)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(forest.probabilities(text_statistics(texts)))
+
+    return docs.withColumn("quality_score", batched(scores, text_of(text_column), "DOUBLE"))

@@ -23,9 +23,8 @@ def _texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, score: str, held_out: str, cutoff: float) -> DataFrame:
-    return scored.selectExpr(
-        "doc_id", f"{held_out} AS held_out", f"{score} AS score", f"CAST({score} >= {double(cutoff)} AS INT) AS predicted"
-    )
+    predicted = f"CAST({score} >= {double(cutoff)} AS INT) AS predicted"
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", f"{score} AS score", predicted)
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -94,7 +93,7 @@ def document_shards(spark: SparkSession, corpus_dir: str, output_dir: str | None
 
 
 def archive_round_trip(spark: SparkSession, corpus_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages and fetch them again through the index; each record's kind, and its payload's size and SHA-1."""
+    """Archive all pages and fetch them through the index; each record's kind, and its payload's size and SHA-1."""
     pages = corpus.table(spark, corpus_dir, "pages")
     records = WebArchive.write(pages, output_folder(spark, output_dir, "archive")).fetch(pages)
     return records.selectExpr(

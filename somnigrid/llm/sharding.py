@@ -1,8 +1,8 @@
 """Shards of bounded size by extendible hashing, in built-in Spark functions only.
 
-A shard holds the rows whose hash begins with its ``prefix`` of ``depth`` bits. Only a bucket that is too large is split,
-on one more bit, so when the corpus grows, the shards that still fit keep their names and their rows. A directory with
-one slot per value of the first few bits leads from a row to its shard.
+A shard holds the rows whose hash begins with its ``prefix`` of ``depth`` bits. Only a bucket that is too large is
+split, on one more bit, so when the corpus grows, the shards that still fit keep their names and their rows. A directory
+with one slot per value of the first few bits leads from a row to its shard.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from somnigrid.functions.expressions import exprs, strings
-from somnigrid.llm.batches import batched, bounded_slices, lengths, run_bounds
+from somnigrid.llm.batches import bounded_slices, lengths, run_bounds
 from somnigrid.llm.labelled import labelled_sample
 from somnigrid.llm.toxicity import ToxicityModel, terms_of, tokens_of, with_toxicity
 from somnigrid.session import core_count
@@ -84,7 +84,7 @@ def _uses_in_toxic_texts(sample: DataFrame, terms: list[str]) -> tuple[np.ndarra
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uses in _term_uses(batches):
             numbers = pc.index_in(uses["term"].cast(pa.string()), pa.array(terms, pa.string()))
-            yield from pa.table([numbers, uses["text_id"], uses["uses"]], ["term", "text_id", "uses"]).drop_null().to_batches()
+            yield from uses.select(["text_id", "uses"]).add_column(0, "term", numbers).drop_null().to_batches()
 
     found = sample.where("label = 1").mapInArrow(find, "term INT, text_id BIGINT, uses INT").toArrow()
     found = found.sort_by([("term", "ascending"), ("text_id", "ascending")])
@@ -141,8 +141,8 @@ def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: Toxicity
     def shifted(shifts: np.ndarray) -> ToxicityModel:
         bias, gain, dilution, *rest = shifts.tolist()
         weights = {name: 1 / (1 + (1 / start.weights[name] - 1) * exp(-shift)) for name, shift in zip(names, rest)}
-        diluted = min(max(start.dilution + dilution / 4, 0), 1)
-        return replace(start, weights=weights, bias=start.bias + bias, gain=start.gain * exp(gain / 2), dilution=diluted)
+        dilution = min(max(start.dilution + dilution / 4, 0), 1)
+        return ToxicityModel(start.insults, weights, start.bias + bias, start.gain * exp(gain / 2), dilution)
 
     def loss(shifts: np.ndarray) -> float:
         model = shifted(shifts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from somnigrid.functions.expressions import identifier, string
 from somnigrid.llm.batches import text_of
 from somnigrid.operators.salted import join_back, salt_by, summarize
+from somnigrid.operators.stack import stack
 from somnigrid.sinks.named_files import whole_file
 from somnigrid.storage import Keep
 
@@ -25,6 +26,7 @@ _LEVEL = 4
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LOCATION = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 LOCATION_TYPE = "STRUCT<file: STRING, offset: BIGINT, length: BIGINT>"
+_WRITTEN = f"page_id BIGINT, url STRING, digest STRING, revisit BOOLEAN, is_original BOOLEAN, location {LOCATION_TYPE}"
 
 
 def gzip_member(data: bytes) -> bytes:
@@ -135,22 +137,14 @@ def write_records(
     originals = summarize(
         rows.where(f"octet_length(html) >= {revisit_from}"), "digest", "max(page) AS original", "count(*) AS copies"
     )
+    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = (
         join_back(rows, keep(originals.where("copies > 1")), "digest", "left")
         .selectExpr("*", "copies IS NOT NULL AND NOT page.page_id <=> original.page_id AS revisit")
-        .selectExpr("page.*", "digest", "revisit", "page <=> original AS is_original", f"{_record(_stamp(captured_at))} AS record")
-    )
-    written = keep(
-        records.mapInArrow(
-            lambda batches: _write_files(batches, folder, archive_bytes),
-            f"page_id BIGINT, url STRING, digest STRING, revisit BOOLEAN, is_original BOOLEAN, location {LOCATION_TYPE}",
-        )
+        .selectExpr("page.*", "digest", "revisit", "page <=> original AS is_original", f"{_record(date)} AS record")
     )
+    written = keep(records.mapInArrow(lambda batches: _write_files(batches, folder, archive_bytes), _WRITTEN))
     repeated = written.where("revisit OR is_original").selectExpr("*", salt_by("location"))
     stored_at = summarize(repeated, "digest", "min(IF(is_original, location, NULL)) AS original")
-    revisits = join_back(repeated.where("revisit"), stored_at, "digest").select("page_id", "url", "location", "original")
-    return revisits.union(written.where("NOT revisit").selectExpr("page_id", "url", "location", "NULL"))
-
-
-def _stamp(moment: datetime) -> str:
-    return moment.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    revisits = join_back(repeated.where("revisit"), stored_at, "digest")
+    return stack([revisits, written.where("NOT revisit")]).select("page_id", "url", "location", "original")

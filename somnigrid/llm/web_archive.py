@@ -48,7 +48,8 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
         if fields.get("warc-refers-to") != original.get("warc-record-id"):
             raise ValueError(f"the index does not lead to the record that {fields['warc-record-id']} revisits")
         url = None if fields["warc-target-uri"] == warc.NO_URL else fields["warc-target-uri"]
-        records.append(dict(zip(_RECORDS.names, (_page_id(fields), url, fields["warc-type"], _page_id(original), payload))))
+        values = _page_id(fields), url, fields["warc-type"], _page_id(original), payload
+        records.append(dict(zip(_RECORDS.names, values)))
         if (size := size + len(payload) + capture["location"]["length"]) >= _FETCHED_BYTES:
             yield pa.RecordBatch.from_pylist(records, _RECORDS)
             records, size = [], 0
@@ -95,7 +96,7 @@ class WebArchive:
         return archive
 
     def fetch(self, urls: DataFrame, url_column: str = "url") -> DataFrame:
-        """Every record of these URLs, once. Scheme, case, ``www``, fragment and the order of arguments do not matter."""
+        """Every record of these URLs, once. Scheme, case, ``www``, fragment and argument order do not matter."""
         return self._read(urls.selectExpr(f"concat({capture_index.url_key(identifier(url_column))}, ' ') AS prefix"))
 
     def fetch_domains(self, domains: DataFrame, domain_column: str = "domain") -> DataFrame:

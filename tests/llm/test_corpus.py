@@ -28,7 +28,10 @@ def test_classifiers_are_right_on_held_out_documents(spark, data_dir, query, lab
 
 @pytest.mark.parametrize(
     ("query", "table", "name"),
-    [(queries.similar_documents, "documents", "document_components"), (queries.archive_round_trip, "pages", "archived_pages")],
+    [
+        (queries.similar_documents, "documents", "document_components"),
+        (queries.archive_round_trip, "pages", "archived_pages"),
+    ],
 )
 def test_query_matches_its_definition(spark, data_dir, query, table, name):
     with duckdb.connect() as connection:
@@ -43,7 +46,8 @@ def test_digests_are_those_of_the_librarys_ids_and_of_the_text(spark, data_dir):
         (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
         for text, ids in zip(texts, library_ids(corpus.byte_vocabulary(), texts))
     ]
-    assert [tuple(row.values())[1:] for row in by_id(queries.bpe_round_trip(spark, str(data_dir / "sf0.001")))] == expected
+    found = by_id(queries.bpe_round_trip(spark, str(data_dir / "sf0.001")))
+    assert [tuple(row.values())[1:] for row in found] == expected
 
 
 def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
@@ -80,6 +84,7 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, stage):
     pd.DataFrame({"doc_id": [0], "toxic": [0], "quality": [1]}).to_parquet(tmp_path / "labels.parquet")
     pd.DataFrame({"item_id": [0], "text": ["an item that no text holds"]}).to_parquet(tmp_path / "benchmark.parquet")
     rows = [(None, "a", None), (1, None, "x"), (2, "", "x"), (3, prose(50_000, 0), "x"), (4, "b", "x"), (4, "b", "x")]
-    docs, apply = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, row STRING"), dict(corpus_pipeline.STAGES)[stage]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, row STRING")
+    apply = dict(corpus_pipeline.STAGES)[stage]
     assert len(apply(spark, docs, str(tmp_path)).collect()) == len(rows) - (stage == "near_duplicates")
     assert apply(spark, docs.limit(0), str(tmp_path)).collect() == []

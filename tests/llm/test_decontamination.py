@@ -1,6 +1,7 @@
 """The search for benchmark items against plain edit distance. The items are made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from somnigrid.llm.cgk import EditHash, closest_passage
 from somnigrid.llm.decontamination import with_contamination
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, prose
-from tests.support import plan_of
+from tests.support import plan_of, tuples
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -49,15 +50,16 @@ def test_the_embedding_turns_a_shift_into_few_mismatches():
 def test_edited_items_are_found_and_nothing_else(spark):
     rng, items = random.Random(0), [made_up_words(size, size) for size in range(10, 60, 7)]
     texts = [
-        made_up_words(seed % 3 * 10, -seed) + edited(item, len(item) // 5 + seed % 2, rng) + made_up_words(seed % 5, seed)
+        made_up_words(n % 3 * 10, -n) + edited(item, len(item) // 5 + n % 2, rng) + made_up_words(n % 5, n)
         for item in items
-        for seed in range(100, 130)
+        for n in range(100, 130)
     ]
-    distances = {(a, b): min(edit_distances(item, text, True)) for a, text in enumerate(texts) for b, item in enumerate(items)}
-    expected = {(*pair, distance) for pair, distance in distances.items() if distance <= len(items[pair[1]]) // 5}
+    pairs = product(enumerate(texts), enumerate(items))
+    distances = {(a, b): min(edit_distances(item, text, True)) for (a, text), (b, item) in pairs}
+    expected = {(a, distance, b) for (a, b), distance in distances.items() if distance <= len(items[b]) // 5}
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
     flagged = with_contamination(documents(spark, list(map(" ".join, texts))), benchmark)
-    found = {(row["doc_id"], m["item_id"], m["edit_distance"]) for row in by_id(flagged) for m in row["benchmark_matches"]}
+    found = {row[:3] for row in tuples(flagged.selectExpr("doc_id", "inline(benchmark_matches)"))}
     assert found <= expected and len(found) >= 0.97 * len(expected) > 120
     assert "Exchange" not in plan_of(flagged)
 

@@ -22,7 +22,7 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     alone, beside = text_statistics(pa.array([text])), text_statistics(pa.array(["x A", text, "", "# b"]))
     assert (alone[0] == beside[1]).all() and not beside[2].any()
     found = dict(zip(STATISTICS, alone[0]))
-    in_words = {"distinct_words": 6, "commonest_word": 3, "stuttered_words": 2, "shouted_words": 2, "letterless_words": 4}
+    in_words = dict(distinct_words=6, commonest_word=3, stuttered_words=2, shouted_words=2, letterless_words=4)
     assert {name: found[name] * 11 for name in in_words} == pytest.approx(in_words)
     assert (found["repeated_lines"], found["repeated_triples"]) == pytest.approx((1 / 3, 1 / 9))
 
@@ -37,9 +37,11 @@ def test_the_forest_learns_an_interaction_and_its_arrays_read_as_trees():
     def leaf(point, tree, node=0):
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(point, tree, 2 * node + (2 if point[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = point[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(point, tree, 2 * node + 1 + goes_right)
 
-    margins = [forest.base + sum(leaf(point, tree) for tree in range(len(forest.leaves))) for point in points[2000:2020]]
+    trees = range(len(forest.leaves))
+    margins = [forest.base + sum(leaf(point, tree) for tree in trees) for point in points[2000:2020]]
     assert scores[:20] == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
 
 

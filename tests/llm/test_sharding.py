@@ -22,11 +22,12 @@ def test_only_oversized_buckets_are_split(spark, tmp_path):
     docs = docs.union(docs.where("doc_id = 3").selectExpr("*", "explode(sequence(1, 29))").drop("col"))
     shards = write_shards(docs, str(tmp_path), max_bytes=1000)
 
-    hashed = docs.selectExpr("doc_id", "lpad(bin(xxhash64(doc_id, nvl(text, ''))), 64, '0')", "nvl(octet_length(text), 0)")
+    hashed = docs.fillna("").selectExpr("doc_id", "lpad(bin(xxhash64(doc_id, text)), 64, '0')", "octet_length(text)")
     assert tuples(shards.rows.select("doc_id", "shard_id")) == split_by_hand(tuples(hashed), 1000)
     assert tuples(shards.rows.drop("shard_id")) == tuples(docs.drop("shard_id"))
     manifest = shards.manifest()
-    assert tuples(manifest.where("oversized OR n_bytes > 1000").select("n_rows", "n_bytes")) == [(1, 100_000), (30, 1500)]
+    too_large = manifest.where("oversized OR n_bytes > 1000").select("n_rows", "n_bytes")
+    assert tuples(too_large) == [(1, 100_000), (30, 1500)]
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == manifest.count()
 
 

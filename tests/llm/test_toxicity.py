@@ -49,7 +49,8 @@ def test_odd_texts_are_clean_and_a_very_long_one_is_read_to_its_end(spark):
     *odd, long, twice, tie = (row["toxicity"] for row in by_id(with_toxicity(documents(spark, texts, "toxicity"))))
     assert {(result["score"] < 0.02, len(result["clauses"])) for result in odd} == {(True, 0)}
     assert long["score"] >= 0.7
-    assert [(clause["token_no"], clause["word"]) for clause in twice["clauses"] + tie["clauses"]] == [(1, "idiot"), (2, "idiot")]
+    hits = [(clause["token_no"], clause["word"]) for clause in twice["clauses"] + tie["clauses"]]
+    assert hits == [(1, "idiot"), (2, "idiot")]
 
 
 def test_insults_of_an_unknown_language_are_learned_by_their_stem(spark):
