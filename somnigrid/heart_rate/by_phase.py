@@ -20,13 +20,14 @@ def phase_heart_rate_summary(spark: SparkSession, study_dir: str, protocol: Prot
     in_phases = protocol.assign(seconds(study), anchors_of_study(study))
     at_rest = "max(IF(phase = 'resting', mean_bpm, NULL)) OVER (PARTITION BY subject_id, source)"
     return (
-        ranked_values(in_phases, keys, "bpm", _BIN_BPM)
+        in_phases.groupBy(*keys, "bpm")
+        .agg(*exprs("count(*) AS copies"))
         .groupBy(*keys)
         .agg(
             *exprs(
                 "sum(copies) AS second_count",
-                f"{mean_of_ranked('bpm')} AS mean_bpm",
-                f"{percentile_of_ranked('bpm', 0.5)} AS median_bpm",
+                "sum(bpm * copies) / sum(copies) AS mean_bpm",
+                "percentile(bpm, 0.5, copies) AS median_bpm",
                 "min(bpm) AS min_bpm",
                 "max(bpm) AS max_bpm",
             )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.devices import empatica
-from somnigrid.functions.clocks import MINUTE, SECOND, floor_to, timestamp
+from somnigrid.functions.clocks import HOUR, MINUTE, SECOND, floor_to, timestamp
 from somnigrid.functions.expressions import exprs
 from somnigrid.operators.blocks import previous
 from somnigrid.operators.runs import with_run_start
@@ -80,6 +80,13 @@ def lomb_scargle(series: DataFrame) -> DataFrame:
     return sums.selectExpr("*", f"{in_phase} + IF(n - imbalance > n * {_NEGLIGIBLE}, {across}, 0) AS power")
 
 
+def _without_short_runs(runs: DataFrame, max_gap: int, min_span: int) -> DataFrame:
+    """Drop the runs that one hour's beats show to be short, before each beat is multiplied by the frequencies."""
+    last_t = f"max(t) OVER (PARTITION BY t div {HOUR}, run_start, subject_id) AS last_t"
+    may_go_on = f"(last_t + {max_gap}) div {HOUR} > t div {HOUR}"
+    return runs.selectExpr("*", last_t).where(f"last_t - run_start >= {min_span} OR {may_go_on}").drop("last_t")
+
+
 def variability_spectrum(
     spark: SparkSession, study_dir: str, max_gap_seconds: int = 5, min_span_seconds: int = 120
 ) -> DataFrame:
@@ -87,7 +94,7 @@ def variability_spectrum(
     runs = with_run_start(beats(open_study(spark, study_dir)), _SUBJECT, max_gap_seconds * SECOND)
     is_high = f"k >= {_HIGH_BAND_FROM}"
     return (
-        lomb_scargle(runs)
+        lomb_scargle(_without_short_runs(runs, max_gap_seconds * SECOND, min_span_seconds * SECOND))
         .where(f"varies AND last_t - run_start >= {min_span_seconds * SECOND}")
         .groupBy("run_start", "subject_id", "last_t", "n")
         .agg(
