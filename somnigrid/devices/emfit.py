@@ -29,7 +29,9 @@ def records(files: DataFrame, fields: Mapping[str, str] | None = None, further:
     return evaluated_once(lines.selectExpr("*", f"{csv_text.number('clock_text')} AS epoch_seconds"), "epoch_seconds")
 
 
-def samples(files: DataFrame, measures: Sequence[str] = tuple(MEASURE_FIELDS), further: Sequence[str] = ()) -> DataFrame:
+def samples(
+    files: DataFrame, measures: Sequence[str] = tuple(MEASURE_FIELDS), further: Sequence[str] = ()
+) -> DataFrame:
     """The lines with a readable time, with the known ``measures`` as numbers and any ``further`` fields as text."""
     texts = ["further"] if further else []
     parsed = records(files, {column: MEASURE_FIELDS[column] for column in measures}, further).selectExpr(

@@ -134,9 +134,9 @@ def normalize(
     """The channels of each subject, matched on exactly equal receiver stamps, plus heart rate from beat intervals.
 
     Stamps are matched before they are rounded to microseconds, and repeated stamps multiply as in a join. An absent
-    channel gives nulls, and further fields travel with their rows. The one shuffle that lines up the channels keeps each
-    second's rows together, and with ``in_time_ranges`` it also serves a time-ordered write. The raw tables are read
-    twice: one narrow count gives the epochs' offsets, the crowded minutes and the bounds of the ranges.
+    channel gives nulls, and further fields travel with their rows. The one shuffle that lines up the channels keeps
+    each second's rows together, and with ``in_time_ranges`` it also serves a time-ordered write. The raw tables are
+    read twice: one narrow count gives the epochs' offsets, the crowded minutes and the bounds of the ranges.
     """
     census, tasks = _census(study, zone), task_count(study.spark)
     minutes = census.groupBy("minute", "subject_id").agg(*exprs("sum(n) AS n"))

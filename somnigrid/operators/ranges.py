@@ -19,7 +19,8 @@ def balanced_bounds(counts: DataFrame, ranges: int) -> list[tuple[str, int]]:
     """
     size = _SAMPLED_PER_RANGE * ranges
     priority = f"n * {2**31}D / (1 + pmod(xxhash64(subject_id, minute), {2**31})) AS priority"
-    sample = counts.selectExpr("subject_id", "minute", "n", priority).orderBy("priority", ascending=False).take(size + 1)
+    ranked = counts.selectExpr("subject_id", "minute", "n", priority)
+    sample = ranked.orderBy("priority", ascending=False).take(size + 1)
     least_weight = sample.pop().priority if len(sample) > size else 0
     sample.sort()
     totals = list(accumulate(max(row.n, least_weight) for row in sample))

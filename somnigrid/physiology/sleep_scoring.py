@@ -23,17 +23,18 @@ _OUTCOMES = {
 
 def scored_epochs(raw_scores: DataFrame) -> DataFrame:
     """Per subject and epoch ``t``: its distinct ``scores``, and the ``stage`` if they all agree, else null."""
+    agreed = "IF(min(stage) = max(stage), min(stage), NULL) AS stage"
     return (
         raw_scores.where(f"stage IN ({strings(STAGES)})")
         .selectExpr("*", f"{floor_to(EPOCH, second_of('epoch_ts'))} AS t")
         .where(f"t >= 0 AND t < {READABLE_BEFORE}")
         .groupBy("t", "subject_id")
-        .agg(*exprs("collect_set(struct(scorer, stage)) AS scores", "IF(min(stage) = max(stage), min(stage), NULL) AS stage"))
+        .agg(*exprs("collect_set(struct(scorer, stage)) AS scores", agreed))
     )
 
 
 def validate_sleep_wake(spark: SparkSession, study_dir: str, asleep_below: float = ASLEEP_BELOW) -> DataFrame:
-    """The wristband against the lab's agreed epochs, per subject and pooled: outcomes, sensitivity and Cohen's kappa."""
+    """The wristband against the lab's agreed epochs, per subject and pooled: outcomes, sensitivity and kappa."""
     study = open_study(spark, study_dir)
     agreed = scored_epochs(study["sleep_scores"]).where("stage IS NOT NULL")
     # Kappa in its form for two classes, which is exactly 0 where either verdict never changes.

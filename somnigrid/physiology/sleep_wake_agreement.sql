@@ -6,7 +6,8 @@ WITH verdicts AS (
 ), outcomes AS (
     SELECT subject_id, count(*) FILTER (scored AND asleep) AS true_sleep,
            count(*) FILTER (NOT scored AND NOT asleep) AS true_wake,
-           count(*) FILTER (NOT scored AND asleep) AS false_sleep, count(*) FILTER (scored AND NOT asleep) AS false_wake,
+           count(*) FILTER (NOT scored AND asleep) AS false_sleep,
+           count(*) FILTER (scored AND NOT asleep) AS false_wake,
            avg((scored = asleep)::INT) AS observed,
            avg(scored::INT) * avg(asleep::INT) + (1 - avg(scored::INT)) * (1 - avg(asleep::INT)) AS expected
     FROM verdicts GROUP BY ROLLUP (subject_id) HAVING count(*) > 0

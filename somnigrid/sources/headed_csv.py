@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.expressions import evaluated_once, exprs, identifier
+from somnigrid.functions.expressions import evaluated_once, identifier
 from somnigrid.operators.lookup import Lookup
 from somnigrid.session import core_count
 from somnigrid.sources.file_listing import first_lines

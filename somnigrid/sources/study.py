@@ -104,7 +104,9 @@ class ParquetTables:
 class Study:
     """The raw tables by name, as in ``study["fitbit_rows"]``. A table is opened when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, source: ParquetTables | ExportTree, names: FieldNames | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: ParquetTables | ExportTree, names: FieldNames | None = None
+    ) -> None:
         self.spark = spark
         self.field_names = names or FieldNames(spark)
         self._source = source

@@ -99,7 +99,8 @@ class PhaseHeartRate(LiveCells):
     def store_batch(self, fresh: DataFrame, batch: int) -> None:
         rates, offered = fresh.where("t IS NOT NULL"), fresh.where("t IS NULL").selectExpr("*", f"{batch}L AS since")
         starts = self._starts.completing(offered, batch, fresh.selectExpr("subject_id", "0L AS cell"))
-        earliest = starts.groupBy("subject_id").agg(*exprs("min_by(struct(*), struct(t0, since)) AS row")).select("row.*")
+        first = exprs("min_by(struct(*), struct(t0, since)) AS row")
+        earliest = starts.groupBy("subject_id").agg(*first).select("row.*")
         revised = self.derive(stack([earliest, self.history.completing(rates, batch, self._phase_cells(earliest))]))
         together(
             self.spark,

@@ -14,7 +14,9 @@ from somnigrid.storage import exists, matching_paths
 from somnigrid.streaming.live_job import LiveJob
 from somnigrid.streaming.replay import replay
 
-_ROUTED = "subject_id STRING, channel STRING, t BIGINT, reading DOUBLE, arrived_t BIGINT, row_count BIGINT, route STRING"
+_ROUTED = (
+    "subject_id STRING, channel STRING, t BIGINT, reading DOUBLE, arrived_t BIGINT, row_count BIGINT, route STRING"
+)
 
 
 class LateRowRouter(LiveJob):
@@ -22,8 +24,8 @@ class LateRowRouter(LiveJob):
 
     Spark's own watermark would drop late rows unseen, and one stray stamp would push it far ahead. Here time is the
     server's own clock, the newest ``arrived_at`` of any subject, so no stamp can move it and a silent subject's seconds
-    close like all others. A row stamped more than ``wait`` after its arrival is diverted as ``early``. The only state is
-    the rows of the seconds that are still open. Each step routes them and the new rows in one write, which it
+    close like all others. A row stamped more than ``wait`` after its arrival is diverted as ``early``. The only state
+    is the rows of the seconds that are still open. Each step routes them and the new rows in one write, which it
     overwrites if it is replayed.
     """
 

@@ -170,7 +170,7 @@ def test_byte_order_marks_change_nothing_and_further_fields_travel_with_their_ro
         "PolarH10/subject.csv": "Date,Start time\n16-01-2019,11:10:00\nHR (bpm)\n120\n",
     }
     root = write_tree(tmp_path, {f"{VISIT}/{name}": f"\ufeff{text}" for name, text in files.items()})
-    figures = {name: rest for name, *rest in tuples(convert_to_device_csv(spark, root)[["field_name", "number_count", "abs_sum"]])}
+    figures = {name: [count, total] for _, _, name, count, total, _, _ in tuples(convert_to_device_csv(spark, root))}
     assert {name: figures[name] for name in figures if "empatica" not in name} == {
         "lag": [2, 1],
         "lag_2": [2, 3],

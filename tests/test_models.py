@@ -110,6 +110,20 @@ def test_there_are_fewer_states_only_with_fewer_distinct_points(spark, rates, st
     assert [row[-1] for row in tuples(body_states.with_states(minutes))] == states
 
 
+def test_states_are_the_same_for_few_minutes_as_for_many_copies_of_them(spark):
+    rng = np.random.default_rng(0)
+    points = [(bpm + rng.normal(), 0.1) for bpm in (60, 90, 120) for _ in range(30)] + [(150.0, 1e6)]
+    for copies in (1, 100):
+        states = body_states.with_states(table_of(spark, points * copies, "bpm DOUBLE, movement DOUBLE"))
+        assert [row[-1] for row in tuples(states.distinct())] == [1] * 30 + [2] * 30 + [3] * 30 + [4]
+
+
+def test_states_that_have_not_settled_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(body_states, "_MOST_PASSES", 1)
+    with pytest.warns(UserWarning, match="have not settled"):
+        body_states.with_states(table_of(spark, [(60.0, 0.1), (90.0, 0.2)], "bpm DOUBLE, movement DOUBLE"))
+
+
 def test_planted_sleep_stages_are_recovered(spark):
     rng, plan = np.random.default_rng(4), np.repeat(["wake", "light", "deep", "light", "rem"], [20, 40, 50, 30, 30])
     typical = {"wake": (0.05, 72, 16), "rem": (0.003, 67, 16), "light": (0.004, 60, 14), "deep": (0.003, 53, 12)}

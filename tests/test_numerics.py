@@ -278,6 +278,13 @@ def test_a_sphere_fit_is_stationary_in_one_task_and_across_many(spark, chunk_poi
     assert ((distances - radius) / distances) @ (points - centre) == pytest.approx([0, 0, 0], abs=1e-8)
 
 
+def test_a_sphere_that_has_not_settled_is_reported(spark):
+    points = [("S", n, *point) for n, point in enumerate(points_on_sphere(60, [0.1, 0, 0], 1, 0.05))]
+    table = table_of(spark, points, "subject_id STRING, t BIGINT, x DOUBLE, y DOUBLE, z DOUBLE")
+    with pytest.warns(UserWarning, match="such as S, have not settled"):
+        fit_spheres(table, most_steps=2)
+
+
 def test_offsets_and_unit_are_recovered_from_still_seconds_only(spark, tmp_path):
     def held(subject, second, point, wobble=0):
         return [(subject, "f", E + second + n / 32, None, *(128 * point + wobble * (n % 2))) for n in range(8)]

@@ -131,7 +131,8 @@ def test_a_refresh_rewrites_only_the_subjects_with_new_files(spark, tmp_path):
 def test_a_refresh_after_preparing_gives_what_a_fresh_run_would(spark, tmp_path):
     outputs, strap = Outputs(spark, str(tmp_path / "out")), [("A", "A/strap", STRAP)]
     # The late wristband sample moves A's rest away from the watch's reading, which empties that phase.
-    on_time, late = ("A", "A/first", MS / 1000 - 60, 0.0, 1.0, 0.0, 0.0), ("A", "A/late", MS / 1000 - 3000, 0.0, 1.0, 0.0, 0.0)
+    on_time = ("A", "A/first", MS / 1000 - 60, 0.0, 1.0, 0.0, 0.0)
+    late = ("A", "A/late", MS / 1000 - 3000, 0.0, 1.0, 0.0, 0.0)
     tables = {"ticwatch_rows": watch("A", 60) + watch("B", 70), "polar_files": strap}
     prepared = prepare_cohort(spark, write_study(tmp_path / "first", empatica_acc=[on_time], **tables), outputs.folder)
     assert not prepared.where("folder = 'Resting'").isEmpty()

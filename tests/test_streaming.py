@@ -118,16 +118,16 @@ def test_a_session_and_an_alert_stay_whole_across_midnight(spark, tmp_path):
         ("S", after(START, midnight + 251), after(START, midnight + 251), 1),
     ]
     times = [("2024-5-1", "23:59:20"), ("2024-5-1", "23:59:50"), ("2024-5-2", "0:0:20")]
-    alerts = deliver(
-        HighHeartRateAlerts(spark, str(tmp_path / "alerts")), applewatch_rows=[("S", "f", *time, 140.0) for time in times]
-    )
+    rates = [("S", "f", *time, 140.0) for time in times]
+    alerts = deliver(HighHeartRateAlerts(spark, str(tmp_path / "alerts")), applewatch_rows=rates)
     assert alerts == [("S", after(START, midnight - 40), after(START, midnight + 20), 3, 140)]
 
 
 def test_a_batch_reads_only_the_history_that_it_touches_and_keeps_no_state(spark, tmp_path):
     class Watched(SecondMedians):
         def derive(self, readings):
-            self.rows_on_storage = sum(pq.read_metadata(path).num_rows for path in readings.inputFiles() if "history" in path)
+            files = [path for path in readings.inputFiles() if "/history/" in path]
+            self.rows_on_storage = sum(pq.read_metadata(path).num_rows for path in files)
             return super().derive(readings)
 
     job = Watched(spark, str(tmp_path / "job"))

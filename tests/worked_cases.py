@@ -113,7 +113,11 @@ AUDITS = {
     ),
     file_contents.polar_recordings: Case(
         study(strap(1, 39, 40, 200, 201), strap(9), {"polar_files": [("S", "g", 'Sport\n"a,b"\nHR (bpm)\n99')]}),
-        [("f1", None, 0, 4, 4, 2, "ok"), ("f9", None, 8, 8, 0, 0, "empty"), ("g", "a,b", None, None, 1, 1, "bad_start")],
+        [
+            ("f1", None, 0, 4, 4, 2, "ok"),
+            ("f9", None, 8, 8, 0, 0, "empty"),
+            ("g", "a,b", None, None, 1, 1, "bad_start"),
+        ],
     ),
     file_contents.emfit_column_profile: Case(
         {"emfit_files": [("S", "a", '"HR",hr,HR\n1,x,99\nNaN'), ("S", "b", "hr,HR\n\n,-3")]},
@@ -144,11 +148,19 @@ AUDITS = {
     ),
     heart_rate_faults.recording_gaps: Case(
         watch(*steady([0, 120, 241, 21841, 43442], 60), (200, 0)),
-        [("ticwatch", 120, 241, 121, False), ("ticwatch", 241, 21841, 21600, False), ("ticwatch", 21841, 43442, 21601, True)],
+        [
+            ("ticwatch", 120, 241, 121, False),
+            ("ticwatch", 241, 21841, 21600, False),
+            ("ticwatch", 21841, 43442, 21601, True),
+        ],
     ),
     heart_rate_faults.phase_coverage: Case(
         study(strap(0, *[100] * 11), watch(*steady([0, 3, 4, 10], 60))),
-        [("activity", "fitbit", 9, 0, 0, 9), ("activity", "polarh10", 9, 9, 1, 0), ("activity", "ticwatch", 9, 2, 2 / 9, 5)],
+        [
+            ("activity", "fitbit", 9, 0, 0, 9),
+            ("activity", "polarh10", 9, 9, 1, 0),
+            ("activity", "ticwatch", 9, 2, 2 / 9, 5),
+        ],
         where="source IN ('fitbit', 'polarh10', 'ticwatch')",
     ),
     heart_rate_faults.stuck_sensor_runs: Case(
@@ -206,7 +218,12 @@ HEART_RATES = {
         [("fitbit", "ticwatch", 2, -10, 1, 2 / 3)],
     ),
     comparison.error_by_activity_level: Case(
-        study(tracker((0, None), level=2), tracker((0, None), level=3), ecg((60, 100), (61, 50)), watch((60, 90), (61, 60))),
+        study(
+            tracker((0, None), level=2),
+            tracker((0, None), level=3),
+            ecg((60, 100), (61, 50)),
+            watch((60, 90), (61, 60)),
+        ),
         [("ticwatch", 0, 1, 10, 10, 20), ("ticwatch", 3, 1, -10, 10, 10)],
     ),
     comparison.device_clock_lag: Case(
@@ -239,7 +256,12 @@ HEART_RATES = {
 SIGNALS = {
     visits.visit_phases: Case(
         study(wrist(0, 21600, 43201), strap(-1, 100), strap(43199, 100, 100, 100)),
-        [(1, "activity", 43199, 43200), (1, "resting", 0, 1800), (2, "activity", 43201, 43201), (2, "resting", 43201, 45001)],
+        [
+            (1, "activity", 43199, 43200),
+            (1, "resting", 0, 1800),
+            (2, "activity", 43201, 43201),
+            (2, "resting", 43201, 45001),
+        ],
         where="phase != 'sleeping'",
     ),
     resampling.downsample_channels: Case(
@@ -252,7 +274,9 @@ SIGNALS = {
         [(7200, 7200, None, None, 65), (10800, 10800, None, 200, None)],
     ),
     variability.heart_rate_variability: Case(
-        channel("Ibi", *steady(range(28), 1.0), (0, 1.2), (28.5, 1.5), (40, 0.5), (41, 1.51), *steady(range(300, 329), 1.0)),
+        channel(
+            "Ibi", *steady(range(28), 1.0), (0, 1.2), (28.5, 1.5), (40, 0.5), (41, 1.51), *steady(range(300, 329), 1.0)
+        ),
         [(0, 30, 1000, sqrt(500_000 / 29), 28, sqrt(250_000 / 28), 1 / 28)],
     ),
     arousal.skin_conductance_responses: Case(
@@ -267,7 +291,9 @@ SIGNALS = {
         [(1000, "Gsr", 2, 0.5, 1, 0.7), (1000, "Hr", 0, None, 1, 40), (1000, "Tmp", 0, None, 0, None)],
     ),
     sleep.sleep_wake_minutes: Case(
-        study(minute_of_movement(3, 0.5), minute_of_movement(4, 0.9, 7), *(minute_of_movement(n, 0) for n in (0, 7, 10))),
+        study(
+            minute_of_movement(3, 0.5), minute_of_movement(4, 0.9, 7), *(minute_of_movement(n, 0) for n in (0, 7, 10))
+        ),
         [(0, 0, 0, True), (180, 0.5, 115 / 284, False), (420, 0, 53 / 336, False), (600, 0, 0, True)],
     ),
     sleep.sleep_summary: Case(
@@ -282,7 +308,9 @@ SIGNALS = {
         study(
             minute_of_movement(0, 0),
             minute_of_movement(10, 0.5),
-            scores((0, "deep"), (1, "artefact"), (30, "wake"), (600, "wake"), (630, "wake"), (659, "rem"), (660, "rem")),
+            scores(
+                (0, "deep"), (1, "artefact"), (30, "wake"), (600, "wake"), (630, "wake"), (659, "rem"), (660, "rem")
+            ),
         ),
         [("cohort", 1, 1, 1, 0, 1, 0.5, 0.4), ("subject", 1, 1, 1, 0, 1, 0.5, 0.4)],
     ),
