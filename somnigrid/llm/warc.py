@@ -1,4 +1,4 @@
-"""Writing web pages as WARC 1.1 archives, with one gzip member per record so that each can be read on its own."""
+"""Writing and scanning WARC 1.1 files that have one gzip member per record, so that each can be read on its own."""
 
 from __future__ import annotations
 
@@ -6,16 +6,19 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions.expressions import identifier, string
 from somnigrid.llm.batches import text_of
 from somnigrid.operators.salted import join_back, salt_by, summarize
 from somnigrid.operators.stack import stack
+from somnigrid.session import task_count
 from somnigrid.sinks.named_files import whole_file
-from somnigrid.storage import Keep
+from somnigrid.sources.file_listing import list_files
+from somnigrid.storage import Keep, arrow_location
 
 REVISIT_FROM_BYTES = 1000
 ARCHIVE_BYTES = 64 << 20
@@ -23,6 +26,9 @@ NO_URL = "about:invalid"
 
 _GZIP = 31
 _LEVEL = 4
+_READ_BYTES = 1 << 16
+_HEADS_AT_ONCE = 5000
+_BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LOCATION = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 LOCATION_TYPE = "STRUCT<file: STRING, offset: BIGINT, length: BIGINT>"
@@ -46,11 +52,11 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """A record's header fields by lower-case name, and the body of the HTTP message in it."""
-    head, _, rest = record.partition(b"\r\n\r\n")
+    head, _, rest = record.partition(_BLANK_LINE)
     fields = _fields(head)
     if not head.startswith(b"WARC/") or len(rest) < (length := int(fields["content-length"])):
         raise ValueError("not a whole WARC record")
-    return fields, rest[:length].partition(b"\r\n\r\n")[2]
+    return fields, rest[:length].partition(_BLANK_LINE)[2]
 
 
 def target_uri(url: str) -> str:
@@ -144,7 +150,56 @@ def write_records(
         .selectExpr("page.*", "digest", "revisit", "page <=> original AS is_original", f"{_record(date)} AS record")
     )
     written = keep(records.mapInArrow(lambda batches: _write_files(batches, folder, archive_bytes), _WRITTEN))
-    repeated = written.where("revisit OR is_original").selectExpr("*", salt_by("location"))
+    return _with_originals(written)
+
+
+def _with_originals(records: DataFrame) -> DataFrame:
+    repeated = records.where("revisit OR is_original").selectExpr("*", salt_by("location"))
     stored_at = summarize(repeated, "digest", "min(IF(is_original, location, NULL)) AS original")
-    revisits = join_back(repeated.where("revisit"), stored_at, "digest")
-    return stack([revisits, written.where("NOT revisit")]).select("page_id", "url", "location", "original")
+    revisits = join_back(repeated.where("revisit"), stored_at, "digest", "left")
+    return stack([revisits, records.where("NOT revisit")]).select("page_id", "url", "location", "original")
+
+
+def _heads(stream: pa.NativeFile) -> Iterator[tuple[int, int, dict[str, str]]]:
+    """The offset, length and header fields of each record in a file."""
+    offset, unread = 0, b""
+    while unread := unread or stream.read(_READ_BYTES):
+        member, head, length = zlib.decompressobj(_GZIP), b"", 0
+        while not member.eof:
+            if not (data := unread or stream.read(_READ_BYTES)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            content = member.decompress(data)
+            head, unread = head if _BLANK_LINE in head else head + content, member.unused_data
+            length += len(data) - len(unread)
+        yield offset, length, _fields(head.partition(_BLANK_LINE)[0])
+        offset += length
+
+
+def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    file_system, base = arrow_location(folder)
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
+            for heads in batched(_heads(stream), _HEADS_AT_ONCE):
+                fields = pa.array([head[2] for head in heads], pa.map_(pa.string(), pa.string()))
+                locations = pa.array([(name, *head[:2]) for head in heads], _LOCATION)
+                yield pa.record_batch({"fields": fields, "location": locations})
+
+
+def scan_records(spark: SparkSession, folder: str, keep: Keep) -> DataFrame:
+    """What ``write_records`` returns, for the responses and revisits in any ``.warc.gz`` files below a folder."""
+    files = list_files(spark, folder).selectExpr("substr(source_file, instr(source_file, '/') + 1) AS file")
+    records = (
+        files.where("endswith(file, '.warc.gz')")
+        .repartition(task_count(spark))
+        .mapInArrow(lambda names: _scan_files(names, folder), f"fields MAP<STRING, STRING>, location {LOCATION_TYPE}")
+        .where("fields['warc-type'] IN ('response', 'revisit')")
+        .selectExpr(
+            "bigint(fields['warc-page-id']) AS page_id",
+            "fields['warc-target-uri'] AS url",
+            "fields['warc-payload-digest'] AS digest",
+            "fields['warc-type'] = 'revisit' AS revisit",
+            "NOT revisit AS is_original",
+            "location",
+        )
+    )
+    return _with_originals(keep(records))

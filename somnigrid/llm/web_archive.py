@@ -44,13 +44,13 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
     records, size = [], 0
     for capture in (capture for batch in batches for capture in batch.to_pylist()):
         fields, payload = read(**capture["location"])
-        original, payload = read(**capture["original"]) if capture["original"] else ({}, payload)
-        if fields.get("warc-refers-to") != original.get("warc-record-id"):
-            raise ValueError(f"the index does not lead to the record that {fields['warc-record-id']} revisits")
+        original = {}
+        if fields["warc-type"] == "revisit":
+            original, payload = read(**capture["original"]) if capture["original"] else ({}, None)
         url = None if fields["warc-target-uri"] == warc.NO_URL else fields["warc-target-uri"]
         values = _page_id(fields), url, fields["warc-type"], _page_id(original), payload
         records.append(dict(zip(_RECORDS.names, values)))
-        if (size := size + len(payload) + capture["location"]["length"]) >= _FETCHED_BYTES:
+        if (size := size + len(payload or b"") + capture["location"]["length"]) >= _FETCHED_BYTES:
             yield pa.RecordBatch.from_pylist(records, _RECORDS)
             records, size = [], 0
     yield pa.RecordBatch.from_pylist(records, _RECORDS)
@@ -60,7 +60,8 @@ class WebArchive:
     """The files ``records/*.warc.gz`` and the ``index`` in a folder that all executors share.
 
     Reading gives ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload``, all from the records themselves.
-    A revisit has the payload, and in ``refers_to`` the id, of the response that it points to.
+    A revisit has the payload, and in ``refers_to`` the id, of the response that it points to; both are null if
+    the archive lacks that response.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -85,16 +86,26 @@ class WebArchive:
         ``about:invalid``, and white space in a URL is percent-encoded. Other columns are ignored. An empty table gives
         an archive in which nothing is found.
         """
-        spark = pages.sparkSession
-        archive = cls(spark, folder)
-        if exists(spark, archive._index):
-            raise FileExistsError(f"{folder} already holds an archive")
-        with scratch_tables(spark) as keep:
-            moment = captured_at or datetime.now(UTC)
+        archive, moment = cls._new(pages.sparkSession, folder), captured_at or datetime.now(UTC)
+        with scratch_tables(pages.sparkSession) as keep:
             captures = warc.write_records(pages, archive._records, keep, columns, moment, revisit_from, archive_bytes)
             capture_index.write_index(keep(captures), archive._index, lines_per_block)
         return archive
 
+    @classmethod
+    def index(cls, spark: SparkSession, folder: str) -> WebArchive:
+        """Index the files that some other tool has put into ``records``, and open the archive."""
+        archive = cls._new(spark, folder)
+        with scratch_tables(spark) as keep:
+            capture_index.write_index(keep(warc.scan_records(spark, archive._records, keep)), archive._index)
+        return archive
+
+    @classmethod
+    def _new(cls, spark: SparkSession, folder: str) -> WebArchive:
+        if exists(spark, f"{folder}/index"):
+            raise FileExistsError(f"{folder} already holds an archive")
+        return cls(spark, folder)
+
     def fetch(self, urls: DataFrame, url_column: str = "url") -> DataFrame:
         """Every record of these URLs, once. Scheme, case, ``www``, fragment and argument order do not matter."""
         return self._read(urls.selectExpr(f"concat({capture_index.url_key(identifier(url_column))}, ' ') AS prefix"))

@@ -73,6 +73,21 @@ def test_look_ups_find_only_what_is_asked_for(spark, archive):
     assert tuples(in_domain.select("page_id")) == [(1,), (4,), (5,), (None,)]
 
 
+def test_files_from_another_tool_are_indexed_and_read(spark, tmp_path):
+    def record(kind, url, digest, body):
+        block = f"HTTP/1.1 200 OK\r\n\r\n{body}"
+        fields = {"warc-type": kind, "WARC-Target-URI": url, "WARC-Payload-Digest": digest}
+        head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+        return gzip.compress(f"WARC/1.0\r\n{head}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+
+    body = prose(100_000, 0)
+    records = [("request", "a", 0, ""), ("response", "a", 1, body), ("revisit", "b", 1, ""), ("revisit", "c", 2, "")]
+    (tmp_path / "records/crawl").mkdir(parents=True)
+    (tmp_path / "records/crawl/0.warc.gz").write_bytes(b"".join(record(*fields) for fields in records))
+    found = WebArchive.index(spark, str(tmp_path)).fetch(spark.createDataFrame(list(zip("abc")), "url STRING"))
+    assert tuples(found.selectExpr("url", "string(payload)")) == [("a", body), ("b", body), ("c", None)]
+
+
 def test_keys_reverse_the_host_and_drop_what_does_not_matter(spark):
     keys = {
         "https://user@www.Example.org:443/A?y=1&x=2#top": "org,example)/a?x=2&y=1",
