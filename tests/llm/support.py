@@ -4,6 +4,8 @@ import os
 import random
 from pathlib import Path
 
+import tiktoken
+
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 
 # Made-up texts that are awkward in every way that an operator promises to handle.
@@ -26,6 +28,13 @@ def tokenizer_file(name):
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
+def library_ids(vocabulary, texts):
+    """What the tiktoken library makes of the texts."""
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return [encoding.encode_ordinary(text or "") for text in texts]
+
+
 def made_up_words(count, seed):
     rng = random.Random(seed)
     return ["".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(count)]

@@ -3,12 +3,11 @@
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from somnigrid.llm import bpe
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, tokenizer_file
+from tests.llm.support import ODD_TEXTS, by_id, documents, library_ids, prose, tokenizer_file
 from tests.support import plan_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -20,12 +19,6 @@ def vocabulary():
     return bpe.ByteVocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
-def library_ids(vocabulary, texts):
-    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
-    return [encoding.encode_ordinary(text or "") for text in texts]
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=1, max_size=6))
 def test_splitting_gives_the_matches_of_the_pattern(texts):

@@ -10,8 +10,7 @@ import pytest
 import corpus_pipeline
 from somnigrid.definitions import definition
 from somnigrid.llm import corpus, queries
-from tests.llm.support import by_id, documents, made_up_words, prose
-from tests.llm.test_bpe import library_ids
+from tests.llm.support import by_id, documents, library_ids, made_up_words, prose
 from tests.support import assert_same_rows, frame, stored_files
 
 
