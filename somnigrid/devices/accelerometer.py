@@ -89,7 +89,7 @@ def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), hours: FileHours | N
     length, hours = rule.length, hours or FileHours.of(timed)
     return (
         with_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), hours.is_crowded)
-        .join(hours.counts.selectExpr("block", *FILE_KEYS, before), ["block", *FILE_KEYS], "left")
+        .join(hours.counts.selectExpr("block", *FILE_KEYS, before).hint("merge"), ["block", *FILE_KEYS], "left")
         .selectExpr("*", f"rows_before + {up_to_here} AS until")
         .selectExpr("*", f"explode(sequence((until - copies) div {length}, (until - 1) div {length})) AS epoch_no")
         .selectExpr(
@@ -130,7 +130,10 @@ def labelled_samples(
         .agg(*exprs("map_from_entries(collect_list(struct(ts_machine, levels))) AS labels"))
     )
     blocked = timed.selectExpr("*", f"{OWN_BLOCK} AS block")
-    joined = Lookup(labels, keys).join(blocked, "left") if hours.is_crowded else blocked.join(labels, keys, "left")
+    if hours.is_crowded:
+        joined = Lookup(labels, keys).join(blocked, "left")
+    else:
+        joined = blocked.join(labels.hint("merge"), keys, "left")
     labelled = joined.selectExpr("* EXCEPT (block, labels)", "try_element_at(labels, ts_machine) AS levels")
     return labelled.selectExpr("* EXCEPT (levels)", "levels.*")
 

@@ -19,7 +19,7 @@ from somnigrid.operators.stack import stack
 from somnigrid.session import task_count, together
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_time_range
-from somnigrid.sources.schemas import FILE_KEYS, WRISTBAND_TABLES
+from somnigrid.sources.schemas import FILE_KEYS, RESERVED_COLUMNS, WRISTBAND_TABLES
 from somnigrid.sources.study import Study
 from somnigrid.storage import checkpointed
 
@@ -163,7 +163,8 @@ def normalize_empatica(
     zone: str = UTC,
     subjects: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store the wristband's aligned table per subject, in time order, and return it as stored."""
+    """Store the wristband's aligned table per subject, in time order and with all fields; return the known ones."""
     outputs = Outputs(spark, output_dir)
     study = outputs.open_study(study_dir, subjects, WRISTBAND_TABLES)
-    return outputs.store_device("empatica", normalize(study, zone), study)
+    stored = outputs.store_device("empatica", normalize(study, zone), study)
+    return stored.select([name for name in stored.columns if name in RESERVED_COLUMNS])

@@ -73,14 +73,21 @@ class Lookup:
         return rows.where(f"NOT {self._key_filter}") if self._key_filter else self.join(rows, "anti")
 
     @cached_property
-    def _key_filter(self) -> str | None:
-        """A few text keys as a plain filter, which unlike a join lets scans skip partitions and row groups."""
+    def listed_keys(self) -> list[str] | None:
+        """The keys themselves, if they are texts and few enough to stand in a plan or a path pattern."""
         if not self.row_count:
-            return "false"
+            return []
         keys = self.table.select(*self._keys)
         if self.row_count > _LISTED_KEYS or [kind for _, kind in keys.dtypes] != ["string"]:
             return None
-        return f"({self._keys[0]} IN ({strings(sorted({value for (value,) in keys.collect()}))}))"
+        return sorted({value for (value,) in keys.collect()})
+
+    @property
+    def _key_filter(self) -> str | None:
+        """The listed keys as a plain filter, which unlike a join lets scans skip partitions and row groups."""
+        if self.listed_keys is None:
+            return None
+        return f"({self._keys[0]} IN ({strings(self.listed_keys)}))" if self.listed_keys else "false"
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
         salts = rows.groupBy(*self._keys).agg(*exprs(f"ceil(count(*) / {self._rows_per_salt}) AS salts"))

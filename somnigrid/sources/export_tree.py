@@ -92,6 +92,10 @@ class ExportTree:
         self._visits = f"{root}/{self._subject_folders}"
         self._opened: dict[str, HeadedCsv] = {}
 
+    def of_subjects(self, subjects: Sequence[str] | None) -> ExportTree:
+        """The same tree with only these subjects' folders, if any are named."""
+        return self if subjects is None else ExportTree(self._spark, self._root, subjects)
+
     def table(self, name: str) -> DataFrame:
         """One raw table, with subject and file named from the paths. A table that is no export is empty."""
         if name == "export_files":

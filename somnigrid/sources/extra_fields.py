@@ -35,11 +35,15 @@ class FieldNames:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self._spark = spark
         self._folder = folder
+        self._assigned: dict[str, dict[str, str]] = {}
 
     def recorded(self, device: str) -> dict[str, str]:
         """``field: column`` for all of a device's fields so far."""
-        paths = matching_paths(self._spark, f"{self._folder}/{device}/*.json") if self._folder else []
-        return {field: column for path in paths for field, column in json.loads(read_text(self._spark, path)).items()}
+        if device not in self._assigned:
+            paths = matching_paths(self._spark, f"{self._folder}/{device}/*.json") if self._folder else []
+            additions = (json.loads(read_text(self._spark, path)).items() for path in paths)
+            self._assigned[device] = dict(chain.from_iterable(additions))
+        return self._assigned[device]
 
     def assign(self, device: str, fields: Mapping[str, tuple[str, str]], taken: Iterable[str] = ()) -> dict[str, str]:
         """``column: field``, given the stem and the ending of the name that each field should have."""
@@ -52,7 +56,8 @@ class FieldNames:
                 in_use.add(new[field].lower())
         if new and self._folder:
             write_text(self._spark, f"{self._folder}/{device}/{len(recorded)}.json", json.dumps(new))
-        return {new.get(field) or recorded[field]: field for field in fields}
+        recorded.update(new)
+        return {recorded[field]: field for field in fields}
 
 
 def with_numeric_extras(table: DataFrame, is_stored: bool = False) -> DataFrame:

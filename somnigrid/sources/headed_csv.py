@@ -19,6 +19,9 @@ from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import empty_table
 from somnigrid.storage import any_match
 
+# Spark's default limit on the fields of a line, here counted beyond the widest header.
+_SURPLUS_CELLS = 20_480
+
 _FIRST_LINES = "file_uri STRING, line STRING"
 _CONVERSIONS = {
     "STRING": lambda text: text,
@@ -85,6 +88,7 @@ class HeadedCsv:
         (width,) = self.headers.selectExpr("max(size(header))").first()
         columns = [f"cell_{index}" for index in range(width)]
         schema = ", ".join(f"{column} STRING" for column in columns)
+        reader = self._spark.read.options(header=True, escape='"', maxColumns=width + _SURPLUS_CELLS)
         with batched_listing(self._spark):
-            lines = self._spark.read.csv(self._folders, schema, header=True, escape='"', pathGlobFilter=self._file_name)
+            lines = reader.csv(self._folders, schema, pathGlobFilter=self._file_name)
         return lines.selectExpr("_metadata.file_path AS file_uri", f"array({', '.join(columns)}) AS cells")

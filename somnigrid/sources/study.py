@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from copy import copy
 from functools import reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from somnigrid.functions.expressions import identifier
-from somnigrid.functions.paths import SUBJECT_FOLDERS
+from somnigrid.functions.paths import SUBJECT_FOLDERS, subject_of
 from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
 from somnigrid.session import core_count, side_by_side
@@ -146,6 +146,16 @@ class Study:
             chosen = listed, lambda rows: rows.where(F.col("subject_id").isin(list(subjects)))
         part = self.narrowed(chosen[1])
         part._chosen = chosen
+        if isinstance(self._source, ExportTree):
+            part._source = self._source.of_subjects(subjects.listed_keys if isinstance(subjects, Lookup) else subjects)
+        return part
+
+    def of_files(self, files: Lookup) -> Study:
+        """The part of the study that lies in some files. In a tree, their paths tell whose folders to open."""
+        part = self.narrowed(files.matching)
+        if isinstance(self._source, ExportTree):
+            owners = files.table.selectExpr(f"{subject_of('source_file')} AS subject_id").dropna().distinct()
+            part._source = self._source.of_subjects(Lookup(owners, ["subject_id"]).listed_keys)
         return part
 
     @property
@@ -163,6 +173,11 @@ class Study:
             return stack(self[name].select("subject_id") for name in RECORDING_TABLES).distinct()
         return self._chosen[0]
 
+    def subjects_with_rows(self, others: Iterable[DataFrame] = ()) -> Lookup:
+        """The ``subjects``, and whoever has a row in a ready-made table or in ``others``."""
+        tables = [self.subjects(), *self.ready_made(), *others]
+        return Lookup(stack(table.select("subject_id") for table in tables).distinct(), ["subject_id"])
+
     def validate(self, tables: Sequence[str] = RECORDING_TABLES) -> None:
         """Refuse, before anything is written, a study in which a required column would silently read as null."""
         faults = self._source.faults(tables)
@@ -181,7 +196,7 @@ def open_study(
     if count_matches(spark, f"{folder}/{{{','.join(RAW_SCHEMAS)}}}.parquet"):
         study = Study(spark, ParquetTables(spark, folder), names)
     elif count_matches(spark, f"{folder}/{SUBJECT_FOLDERS}"):
-        study = Study(spark, ExportTree(spark, folder, subjects), names)
+        study = Study(spark, ExportTree(spark, folder), names)
     else:
         raise InvalidStudyError(f"{folder} holds neither raw tables nor subject folders")
     return study if subjects is None else study.choosing(subjects)

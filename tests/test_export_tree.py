@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from somnigrid.cli import main
+from somnigrid.operators.lookup import Lookup
 from somnigrid.plans.csv_export import convert_to_device_csv
 from somnigrid.plans.fusion import fuse
 from somnigrid.plans.ingest import summarize_export_tree
@@ -156,6 +157,13 @@ def test_only_the_files_of_the_named_subject_and_wanted_channels_are_opened(spar
     assert opened("Subject01", ["empatica_channels", "ticwatch_rows"]) == ["subject01_Hr_Ibi.csv", "subject01.csv"]
 
 
+def test_new_files_are_looked_for_only_in_their_subjects_folders(spark, tree):
+    new = table_of(spark, [("Subject010_2019-1-17/Ticwatch/subject.csv",), ("notes.txt",)], "source_file STRING")
+    news = open_study(spark, tree).of_files(Lookup(new, ["source_file"]))
+    assert len(news["ticwatch_rows"].inputFiles()) == 1
+    assert news.subjects_with_rows().listed_keys == ["Subject010"]
+
+
 def test_empty_and_hidden_files_are_listed(spark, tmp_path):
     root = write_tree(tmp_path, {f"{VISIT}/Fitbit/subject.csv": "", f"{VISIT}/.notes": "x"})
     found = tuples(catalog_export_files(spark, root).select("source_file", "kind"))
