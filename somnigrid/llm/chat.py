@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from somnigrid.functions.expressions import exprs, identifier, string, strings
 from somnigrid.llm.batches import text_of
-from somnigrid.operators.blocks import all_blocks, earlier_blocks, with_block_summary
+from somnigrid.operators.blocks import all_blocks, block_summary, earlier_blocks
+from somnigrid.operators.stack import stack
 
 START = "<start>"
-TURNS_PER_PART = 256
+TURNS_PER_BLOCK = 256
 
 _ESCAPE = "\\"
 
@@ -75,33 +76,41 @@ def _among(value: str, choices: tuple[str, ...]) -> str:
 
 
 def _checked_turns(turns: DataFrame, template: ChatTemplate, columns: tuple[str, str, str, str]) -> DataFrame:
-    """Number each conversation's turns and run the machine: a block of turns starts where the one before has ended."""
+    """Number each conversation's turns and run the machine, block by block.
+
+    Each block is headed by a row that stands for all earlier turns: their number, and as its role the state after them.
+    """
     conv_id, turn, role, text = columns
     rows = turns.selectExpr(
-        f"struct({identifier(conv_id)} AS id) AS conversation",
+        f"{identifier(conv_id)} AS conv_id",
         f"{identifier(turn)} AS turn",
         f"{text_of(role)} AS role",
         f"{text_of(text)} AS text",
-    ).selectExpr("*", f"coalesce(turn div {TURNS_PER_PART}, {2**63 - 1}L) AS block")
-    keys = ["conversation"]
-    in_block = "OVER (PARTITION BY block, conversation ORDER BY turn, role, text)"
-    numbered = with_block_summary(
+    ).selectExpr("*", f"coalesce(turn div {TURNS_PER_BLOCK}, {2**63 - 1}L) AS block")
+    heads = block_summary(
         rows,
-        keys,
+        ["conv_id"],
         ["count(*) AS turns", "max(struct(turn, role)).role AS end_state"],
         [
-            f"sum(turns) {earlier_blocks(keys)} AS turns_before",
-            f"last(end_state) {earlier_blocks(keys)} AS start_state",
-            f"sum(turns) {all_blocks(keys)} AS n_turns",
+            f"coalesce(sum(turns) {earlier_blocks(['conv_id'])}, 0) AS turns_before",
+            f"coalesce(last(end_state) {earlier_blocks(['conv_id'])}, {string(START)}) AS role",
+            f"sum(turns) {all_blocks(['conv_id'])} AS n_turns",
         ],
-    ).selectExpr(
-        "conversation.id AS conv_id",
-        f"coalesce(turns_before, 0) + row_number() {in_block} - 1 AS turn_no",
-        f"coalesce(lag(role) {in_block}, start_state, {string(START)}) AS state",
-        f"turn IS NULL OR turn <=> lag(turn) {in_block} AS badly_numbered",
-        "n_turns",
-        "role",
-        "text",
+    )
+    in_block = "PARTITION BY block, conv_id ORDER BY n_turns NULLS LAST, turn, role, text"
+    numbered = (
+        stack([rows, heads])
+        .selectExpr(
+            "conv_id",
+            "block",
+            f"first(turns_before) OVER ({in_block}) + row_number() OVER ({in_block}) - 2 AS turn_no",
+            f"first(n_turns) OVER ({in_block}) AS n_turns",
+            f"lag(role) OVER ({in_block}) AS state",
+            f"turn IS NULL OR turn <=> lag(turn) OVER ({in_block}) AS badly_numbered",
+            "role",
+            "text",
+        )
+        .where("text IS NOT NULL")
     )
     roles = tuple(dict.fromkeys(role for allowed in template.next_roles.values() for role in allowed))
     moves = [f"state = {string(state)} AND {_among('role', allowed)}" for state, allowed in template.next_roles.items()]
@@ -111,7 +120,7 @@ def _checked_turns(turns: DataFrame, template: ChatTemplate, columns: tuple[str,
         WHEN NOT ({" OR ".join(moves)}) THEN 'out_of_order'
         WHEN turn_no = n_turns - 1 AND NOT {_among("role", template.final_roles)} THEN 'unfinished'
     END"""
-    return numbered.selectExpr("conv_id", "turn_no", "role", "text", f"{problem} AS problem")
+    return numbered.selectExpr("*", f"{problem} AS problem")
 
 
 def chat_segments(
@@ -119,8 +128,9 @@ def chat_segments(
     template: ChatTemplate = ChatTemplate(),
     columns: tuple[str, str, str, str] = ("conv_id", "turn", "role", "text"),
 ) -> DataFrame:
-    """The segments of every turn: ``conv_id``, ``turn_no``, ``segment_no``, ``text``, ``loss`` and the turn's ``problem``.
+    """One row per segment of a turn, with its ``segment_no``, ``text`` and ``loss`` flag, and the turn's ``problem``.
 
+    The turn is ``turn_no``, from 0, of the ``n_turns`` of ``conv_id``, and lies in a ``block`` of turn numbers.
     No turn is dropped. One that the machine does not allow has the problem ``unknown_role``, ``bad_turn_number`` (null
     or repeated), ``out_of_order`` or ``unfinished``, and the machine goes on from its role. Turns go by their number,
     null last, and ties by role and text; repeated rows are repeated turns. A null role or text is empty, a text of any
@@ -135,28 +145,34 @@ def chat_segments(
         (string(template.separator), "false"),
     ]
     listed = ", ".join(
-        f"struct({number} AS segment_no, {text} AS text, {loss} AS loss)" for number, (text, loss) in enumerate(segments)
+        f"struct({no} AS segment_no, {text} AS text, {loss} AS loss)" for no, (text, loss) in enumerate(segments)
+    )
+    return _checked_turns(turns, template, columns).selectExpr(
+        "conv_id", "n_turns", "block", "turn_no", f"inline(array({listed}))", "problem"
     )
-    return _checked_turns(turns, template, columns).selectExpr("conv_id", "turn_no", f"inline(array({listed}))", "problem")
 
 
-def assemble(segments: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Per ``conv_id`` and ``part`` of so many turns: its ``text``, its ``loss_spans`` and its distinct ``problems``.
+def assemble(segments: DataFrame) -> DataFrame:
+    """Parts of conversations, each with its ``first_turn``, ``text``, ``loss_spans`` and distinct ``problems``.
 
-    A conversation's text is that of its parts in order. A span has a ``start`` from 0 and a ``size``, in code points.
+    A part has a bounded number of turns of one block, so no shuffle is needed. A conversation's text is that of its
+    parts in order; mostly one part ``is_whole``. A span has a ``start`` from 0 and a ``size``, in code points.
     """
-    in_part = "OVER (PARTITION BY conv_id, part ORDER BY turn_no, segment_no ROWS UNBOUNDED PRECEDING)"
+    in_part = "OVER (PARTITION BY block, conv_id, part ORDER BY turn_no, segment_no ROWS UNBOUNDED PRECEDING)"
     return (
-        segments.selectExpr("*", f"turn_no div {turns_per_part} AS part", "length(text) AS size")
+        segments.selectExpr("*", f"turn_no div {TURNS_PER_BLOCK} AS part", "length(text) AS size")
         .selectExpr("*", f"CAST(sum(size) {in_part} - size AS INT) AS start")
-        .groupBy("conv_id", "part")
+        .groupBy("block", "conv_id", "part")
         .agg(
             *exprs(
+                "min(turn_no) AS first_turn",
+                "max(turn_no) - min(turn_no) + 1 = max(n_turns) AS is_whole",
                 "array_join(sort_array(collect_list(struct(start, size, text))).text, '') AS text",
                 "sort_array(collect_list(IF(loss, struct(start, size), NULL))) AS loss_spans",
                 "sort_array(collect_set(problem)) AS problems",
             )
         )
+        .drop("block", "part")
     )
 
 

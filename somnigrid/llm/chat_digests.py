@@ -9,62 +9,63 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from somnigrid.llm.chat import ChatTemplate, assemble, chat_segments, learned_texts, parsed_turns
 
-_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _CONVERSATIONS_AT_ONCE = 5000
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "valid": pa.bool_(),
-    }
+_RESULT = (
+    "conv_id",
+    "n_turns",
+    "sha2(turns, 256) AS turns_sha256",
+    "loss_chars",
+    "sha2(learned, 256) AS loss_sha256",
+    "formatted_chars",
+    "valid",
 )
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
-    turns, learned, counts, valid = sha256(), sha256(), dict.fromkeys(_COUNTS, 0), True
+    turns, learned, valid = sha256(), sha256(), True
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
     for part in parts:
         turns.update(part["turns"].encode())
         learned.update(part["learned"].encode())
-        counts = {name: counts[name] + part[name] for name in _COUNTS}
+        counts = {name: count + part[name] for name, count in counts.items()}
         valid &= part["valid"]
     digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest()}
     return {"conv_id": conv_id, **counts, **digests, "valid": valid}
 
 
-def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_in_parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
     digests = (_digest(*conversation) for conversation in groupby(parts, key=itemgetter("conv_id")))
     for rows in batched(digests, _CONVERSATIONS_AT_ONCE):
-        yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
+        yield pa.RecordBatch.from_pylist(list(rows), schema)
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format the conversations, parse the output again, and digest the turns and the text under the loss.
 
     The digest of the turns is over each one's role, a line break, its text and a line break. SHA-256 cannot be split,
-    so a conversation's parts, once formatted and parsed in parallel, stream through one task in order.
+    so the parts of a long conversation, once formatted and parsed in parallel, stream through one task in order.
     """
     parts = (
         assemble(chat_segments(turns, template))
         .withColumns({"parsed": parsed_turns(template), "spans": learned_texts()})
         .selectExpr(
             "conv_id",
-            "part",
+            "first_turn",
+            "is_whole",
             r"array_join(transform(parsed, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS turns",
             "array_join(spans, '') AS learned",
-            "size(parsed) AS n_turns",
-            "length(learned) AS loss_chars",
-            "length(text) AS formatted_chars",
+            "bigint(size(parsed)) AS n_turns",
+            "bigint(length(learned)) AS loss_chars",
+            "bigint(length(text)) AS formatted_chars",
             "size(problems) = 0 AS valid",
         )
     )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(_digest_parts, from_arrow_schema(_DIGESTS))
+    short = parts.where("is_whole").selectExpr(*_RESULT)
+    long = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    schema = to_arrow_schema(short.schema.toNullable())
+    return short.union(long.mapInArrow(lambda batches: _digest_in_parts(batches, schema), short.schema.toNullable()))
