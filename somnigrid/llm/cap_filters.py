@@ -12,8 +12,8 @@ from math import ceil, log, sqrt
 
 import numpy as np
 
-_BOOK_WORDS = 256
-_MIN_WIDTH = 8
+_BOOK_WORDS = 2048
+_MIN_WIDTH, _MAX_WIDTH = 8, 64
 _PASSED_PER_CODE = 3
 _FILTERS_PER_VECTOR = 200
 _CALIBRATION_VECTORS = 400
@@ -27,21 +27,24 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ProductCode:
-    """``books[b, :, w]`` is word w of book b, rotated into the vectors' space. Different books are orthogonal."""
+    """``books[b, :, w]`` is word w of book b, and ``axes[b]`` are that book's own axes among some orthonormal ones."""
 
+    axes: np.ndarray
     books: np.ndarray
 
     @classmethod
     def draw(cls, seed: list[int], dimension: int, book_count: int, words: int) -> ProductCode:
-        """A code with ``words ** book_count`` directions. A space too small for that many is first widened."""
+        """A code with ``words ** book_count`` directions. A tiny space is first widened, and a huge one projected."""
         random = np.random.default_rng(seed)
-        width = max(ceil(dimension / book_count), _MIN_WIDTH)
-        rotation = np.linalg.qr(random.standard_normal((book_count * width, dimension)))[0]
-        parts = _unit(random.standard_normal((book_count, words, width))) / sqrt(book_count)
-        return cls((parts @ rotation.reshape(book_count, width, dimension)).transpose(0, 2, 1).astype(np.float32))
+        width = min(max(ceil(dimension / book_count), _MIN_WIDTH), _MAX_WIDTH)
+        frame = np.linalg.qr(random.standard_normal(sorted([dimension, book_count * width], reverse=True)))[0]
+        axes = (frame if len(frame) == dimension else frame.T).reshape(dimension, book_count, width).swapaxes(0, 1)
+        books = _unit(random.standard_normal((book_count, words, width))).swapaxes(1, 2) / sqrt(book_count)
+        return cls(*(np.ascontiguousarray(values, np.float32) for values in (axes, books)))
 
     def _scores(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors.astype(np.float32) @ self.books
+        parts = vectors.astype(np.float32) @ self.axes
+        return parts / np.linalg.norm(parts, axis=(0, 2), keepdims=True) @ self.books
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The number of the direction that is closest to each vector."""
@@ -68,7 +71,7 @@ class ProductCode:
         """The highest bar at which the vectors pass that many filters on average."""
         bar = float(self._scores(vectors).max(axis=2).sum(axis=0).max())
         while len(self.list_decode(vectors, bar)[0]) < passed * len(vectors):
-            bar -= 0.02 / sqrt(vectors.shape[1])
+            bar -= 0.02 / sqrt(self.books[..., 0].size)
         return bar
 
 

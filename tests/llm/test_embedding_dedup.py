@@ -26,13 +26,13 @@ def turned(vectors, cosine, rng):
 
 def test_list_decoding_gives_all_directions_above_the_bar():
     code = ProductCode.draw([0], 24, 3, 7)
-    directions = np.array([sum(words) for words in product(*(book.T for book in code.books))])
+    directions = np.array([sum(words) for words in product(*(book.T for book in code.axes @ code.books))])
     vectors = unit(np.random.default_rng(1).standard_normal((50, 24)))
     assert np.linalg.norm(directions, axis=1) == pytest.approx(1, abs=1e-5)
     assert set(zip(*code.list_decode(vectors, 0.4))) == set(zip(*np.nonzero(vectors @ directions.T >= 0.4))) != set()
 
 
-@pytest.mark.parametrize(("dimension", "vector_count"), [(3, 100), (64, 5000), (128, 10**5)])
+@pytest.mark.parametrize(("dimension", "vector_count"), [(3, 100), (64, 5000), (1024, 10**5)])
 def test_pairs_right_at_the_threshold_meet_and_unrelated_ones_seldom_do(dimension, vector_count):
     rng, filters = np.random.default_rng(2), CapFilters.with_recall(dimension, vector_count, 0.93, 0.999)
     vectors = unit(rng.standard_normal((2000, dimension)))
