@@ -25,6 +25,7 @@ BLOCK_ITEMS = 512
 
 _BLOCK_LOAD = 1 << 17
 _POSTINGS_PER_SLICE = 256
+_GUESTS_PER_SLICE = 16
 
 
 def in_blocks(
@@ -65,7 +66,7 @@ def in_blocks(
 def candidate_blocks(blocks: DataFrame, postings: DataFrame, keep: Keep, condition: str = "true") -> DataFrame:
     """Each pair of blocks that post the same ``key`` and meet ``condition`` there, and each block with itself.
 
-    ``postings`` has a block's ``block`` and ``load``. The ``host`` of a pair is the heavier block, the ``guest`` the other.
+    ``postings`` has a block's ``block`` and ``load``. Of a pair, the ``host`` is heavier than the ``guest``.
     """
     salted = postings.selectExpr("*", salt_by("block"))
     sizes = summarize(salted, "key", "count(*) AS posted").where("posted > 1")
@@ -73,7 +74,7 @@ def candidate_blocks(blocks: DataFrame, postings: DataFrame, keep: Keep, conditi
     shared = keep(join_back(salted, sizes, "key"))
     hosts = shared.selectExpr("key", f"pmod(xxhash64(block), {slices}) AS slice", "struct(*) AS host")
     guests = shared.selectExpr("key", f"explode(sequence(0L, {slices} - 1)) AS slice", "struct(*) AS guest")
-    return (
+    return keep(
         hosts.join(guests, ["key", "slice"])
         .where(f"(host.load, host.block) > (guest.load, guest.block) AND {condition}")
         .selectExpr("host.block AS host", "guest.block AS guest")
@@ -107,10 +108,14 @@ def verified_links(
             links = np.concatenate(list(map(links_of, batch["host_block"], batch["guest_block"])), axis=1)
             yield pa.record_batch(list(links), ["node", "n_links", "root"])
 
-    # Only the lighter block is shuffled once per pair.
-    guests = pairs.join(blocks.selectExpr("block AS guest", "struct(*) AS guest_block").hint("merge"), "guest")
-    spread = guests.repartition(task_count(blocks.sparkSession), "host")
-    both = spread.join(blocks.selectExpr("block AS host", "struct(*) AS host_block").hint("merge"), "host")
+    # The lighter block is shuffled once per pair, and the heavier one once per slice of its guests.
+    salted = pairs.selectExpr("*", salt_by("guest"))
+    counted = summarize(salted, "host", f"ceil(count(*) / {_GUESTS_PER_SLICE}) AS slices")
+    hosts, guests = (blocks.selectExpr(f"block AS {side}", f"struct(*) AS {side}_block") for side in ("host", "guest"))
+    visits = join_back(salted, counted, "host").selectExpr("host", "guest", "pmod(xxhash64(guest), slices) AS slice")
+    places = counted.join(hosts, "host").selectExpr("host", "host_block", "explode(sequence(0L, slices - 1)) AS slice")
+    spread = visits.join(guests, "guest").repartition(task_count(blocks.sparkSession), "host", "slice")
+    both = spread.join(places.hint("merge"), ["host", "slice"])
     return both.select("host_block", "guest_block").mapInArrow(verify, "node BIGINT, n_links BIGINT, root BIGINT")
 
 
