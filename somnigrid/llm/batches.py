@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,17 +90,25 @@ class Remembering:
         return runs.take(places)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system when a task ends. An idle worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
 def batched(
     compute: Callable[[pa.Array], pa.Array], source: str, kind: str | DataType, size: int = BATCH_SIZE
 ) -> Column:
     """A column of type ``kind`` that ``compute`` makes from ``bounded_slices`` of the texts or lists in ``source``."""
 
+    def compute_all(values: pa.Array) -> Iterator[pa.Array]:
+        values = values.cast(pa.string()) if pa.types.is_large_string(values.type) else values
+        return (compute(values[part]) for part in bounded_slices(values, size))
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            if pa.types.is_large_string(values.type):
-                values = values.cast(pa.string())
-            for part in bounded_slices(values, size):
-                yield compute(values[part])
+        yield from chain.from_iterable(map(compute_all, batches))
+        release_memory()
 
     # Catalyst would evaluate a deterministic function once more for every filter on its result.
     return F.arrow_udf(apply, kind).asNondeterministic()(F.expr(source))

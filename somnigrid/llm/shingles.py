@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import exprs
-from somnigrid.llm.batches import bounds, bytes_of, run_bounds
+from somnigrid.llm.batches import bounds, bytes_of, release_memory, run_bounds
 from somnigrid.llm.words import hashes, mixed, split_at
 from somnigrid.session import task_count
 
@@ -76,6 +76,7 @@ class _Census:
                         "counts": pa.ListArray.from_arrays(ranges, np.diff(runs)),
                     }
                 )
+        release_memory()
 
     @staticmethod
     def answer(asked: pa.Table) -> pa.Table:
@@ -94,6 +95,7 @@ class _Census:
         for batch in batches:
             for texts, cells, totals in zip(batch["texts"], batch["cells"], batch["totals"]):
                 yield self._order_chunk(texts.values, cells.values.to_numpy(), totals.values.to_numpy())
+        release_memory()
 
     def _order_chunk(self, texts: pa.Array, cells: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
         by_cell = np.argsort(cells)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from somnigrid.functions.expressions import exprs, strings
-from somnigrid.llm.batches import bounded_slices, lengths, run_bounds
+from somnigrid.llm.batches import bounded_slices, lengths, release_memory, run_bounds
 from somnigrid.llm.labelled import labelled_sample
 from somnigrid.llm.toxicity import ToxicityModel, terms_of, tokens_of, with_toxicity
 from somnigrid.session import core_count
@@ -50,6 +50,7 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             owners, codes, uses = _distinct_per_text(owners, numbers[:, codes])
             own = {name: part[name].take(owners) for name in ("text_id", "label")}
             yield pa.table({**own, "term": pa.DictionaryArray.from_arrays(codes, terms.dictionary), "uses": uses})
+    release_memory()
 
 
 def _leaning_terms(sample: DataFrame, seeds: list[str], max_terms: int) -> list[Row]:
