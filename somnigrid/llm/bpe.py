@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -28,7 +29,7 @@ from somnigrid.llm.words import character_classes, opens_character, split_at
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-REPLAY_BYTES = 6 << 20
+REPLAY_BYTES = 4 << 20
 
 _NO_MERGE = -1
 _NO_TOKEN = -1
@@ -174,6 +175,11 @@ def split_words(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
     return pa.concat_arrays([pa.array([matches(text.as_py())], pa.list_(pa.string())) for text in texts])
 
 
+def _encoder(vocabulary: ByteVocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    encode_words = Remembering(lambda words: _encode_words(vocabulary, words))
+    return lambda texts: expand_distinct(split_words(texts, vocabulary.pattern), encode_words)
+
+
 def _decode_ids(tokens: pa.Array, id_lists: pa.ListArray) -> pa.Array:
     ids = id_lists.flatten().fill_null(-1).to_numpy()
     pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))).fill_null("\ufffd".encode())
@@ -189,12 +195,7 @@ def encode(
     ids, and a text of any length is encoded whole. Every row is kept, repeated ones too, with all its columns but one
     named ``token_ids``, which is replaced. ``replay_bytes`` of text share one replay; it never changes the result.
     """
-    encode_words = Remembering(lambda words: _encode_words(vocabulary, words))
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        return expand_distinct(split_words(texts, vocabulary.pattern), encode_words)
-
-    return docs.withColumn("token_ids", batched(encode_texts, text_of(text_column), "ARRAY<INT>", replay_bytes))
+    return docs.withColumn("token_ids", batched(_encoder(vocabulary), text_of(text_column), "ARRAY<INT>", replay_bytes))
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -204,3 +205,16 @@ def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids_column: str = "token
     """
     tokens, ids = vocabulary.tokens, f"coalesce({identifier(ids_column)}, array())"
     return rows.withColumn("decoded", batched(lambda lists: _decode_ids(tokens, lists), ids, "BINARY", _DECODED_IDS))
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteVocabulary, text_column: str = "text") -> DataFrame:
+    """The result of ``encode`` followed by ``decode``, from one Python worker per task instead of two."""
+    encode_texts = _encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, _decode_ids(vocabulary.tokens, ids)], ["ids", "bytes"])
+
+    both = batched(there_and_back, text_of(text_column), "STRUCT<ids: ARRAY<INT>, bytes: BINARY>", REPLAY_BYTES)
+    rows = docs.withColumn("token_ids", both)
+    return rows.withColumns({"token_ids": rows["token_ids.ids"], "decoded": rows["token_ids.bytes"]})

@@ -29,8 +29,7 @@ def _verdicts(scored: DataFrame, score: str, held_out: str, cutoff: float) -> Da
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; its number of tokens, and digests of its ids and of the decoded bytes."""
-    vocabulary = corpus.byte_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, corpus_dir), vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(_texts(spark, corpus_dir), corpus.byte_vocabulary(tokenizer_dir)).selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS BIGINT) AS n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",

@@ -34,6 +34,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
     assert [row["decoded"].decode() for row in rows] == [text or "" for text in texts]
     assert decoded.columns == ["doc_id", "text", "source", "token_ids", "decoded"]
     assert "Exchange" not in plan_of(decoded)
+    assert by_id(bpe.round_trip(documents(spark, texts, "Token_IDs", "decoded"), vocabulary)) == rows
 
 
 def test_the_left_pair_goes_first_and_a_whole_word_needs_no_merges(spark):
