@@ -52,8 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document with ``token_ids`` in place of its text, ``n_tokens``, and whether decoding ``restores_text``."""
-    vocabulary = corpus.byte_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, corpus.byte_vocabulary())
     checks = {"n_tokens": F.size("token_ids"), "restores_text": F.expr(f"decoded = CAST({text_of('text')} AS BINARY)")}
     return decoded.withColumns(checks).drop("text", "decoded")
 
