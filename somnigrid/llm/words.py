@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from somnigrid.llm.batches import bounds, bytes_of, cut
@@ -28,17 +29,23 @@ def opens_character(data: np.ndarray) -> np.ndarray:
 
 
 def character_classes(data: np.ndarray, patterns: Sequence[str]) -> np.ndarray:
-    """For each byte of UTF-8: the first pattern that its character matches, or the number of patterns if none does."""
+    """For each byte of UTF-8: the first pattern that its character matches, or the number of patterns if none does.
+
+    ``regex`` knows letters and digits that tokenizers do not know yet. So a character that is unassigned in Arrow's
+    Unicode tables is classed as U+FFFD.
+    """
     either = regex.compile("|".join(f"({pattern})" for pattern in [*patterns, "."]), regex.DOTALL)
 
-    def classify(packed: int) -> int:
-        return either.match(packed.to_bytes(4, "little").decode()).lastindex - 1
+    def classify(characters: Iterable[str]) -> bytes:
+        return bytes(either.match(character).lastindex - 1 for character in characters)
 
-    classes = np.frombuffer(bytearray(data).translate(bytes(map(classify, range(0x80))) * 2), np.uint8)
+    classes = np.frombuffer(bytearray(data).translate(classify(map(chr, range(0x80))) * 2), np.uint8)
     starts = np.flatnonzero(data >= 0xC0)
     sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
     distinct, numbers = np.unique(_read(data, starts, sizes), return_inverse=True)
-    wide_classes = np.array(list(map(classify, distinct.tolist())), np.uint8)[numbers]
+    wide = pa.array([packed.to_bytes(4, "little").decode()[0] for packed in distinct.tolist()], pa.string())
+    assigned = pc.if_else(pc.or_(pc.utf8_is_printable(wide), pc.utf8_is_space(wide)), wide, "\ufffd")
+    wide_classes = np.frombuffer(classify(assigned.to_pylist()), np.uint8)[numbers]
     for place in range(4):
         classes[starts[sizes > place] + place] = wide_classes[sizes > place]
     return classes

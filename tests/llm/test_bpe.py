@@ -3,10 +3,13 @@
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from somnigrid.llm import bpe
+from somnigrid.llm.batches import bytes_of
+from somnigrid.llm.words import character_classes
 from tests.llm.support import ODD_TEXTS, by_id, documents, library_ids, prose, tokenizer_file
 from tests.support import plan_of
 
@@ -25,6 +28,15 @@ def test_splitting_gives_the_matches_of_the_pattern(texts):
     assert bpe.split_words(pa.array(texts)).to_pylist() == [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
 
 
+@pytest.mark.parametrize("pattern", [r"\s", r"\p{L}", r"\p{N}"])
+def test_every_character_is_classed_as_the_library_classes_it(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matcher = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    data = bytes_of(pa.array([everything]))
+    matched = data[character_classes(data, [pattern]) == 0].tobytes().decode()
+    assert set(matched) == set(matcher.decode(matcher.encode_ordinary(everything)))
+
+
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
     texts = [*ODD_TEXTS, *(prose(300, seed) for seed in range(20)), prose(200_000, 0)]
     encoded = bpe.encode(documents(spark, texts, "Token_IDs", "decoded"), vocabulary, replay_bytes=4000)
