@@ -3,25 +3,27 @@
 A document is contaminated by an item if one of its passages is within a small word-level edit distance of that item.
 Items are put into classes of about one size. A window of each size slides over every document, word by word; windows
 and items that share a key of the CGK embedding are candidates, whose edit distance is then worked out exactly.
-The items travel to the documents, which are never shuffled.
+The items travel to the documents, so the search shuffles nothing.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somnigrid.functions.expressions import identifier
-from somnigrid.llm.batches import batched, bounds, text_of
+from somnigrid.functions.expressions import exprs, identifier
+from somnigrid.llm.batches import batched, bounds, fingerprint, text_of
 from somnigrid.llm.cgk import PADDING, EditHash, closest_passage
 from somnigrid.llm.words import hashes, split_tokens
-from somnigrid.storage import checkpointed
+from somnigrid.operators.lookup import Lookup
+from somnigrid.operators.stack import stack
+from somnigrid.storage import scratch_tables
 
 MATCHES_TYPE = "ARRAY<STRUCT<edit_distance: INT, item_id: BIGINT, first_word: INT, n_words: INT>>"
 BENCHMARK_BYTES_PER_PASS = 2 << 20
@@ -145,6 +147,21 @@ class _ItemSearch:
         return pa.array(found, pa.list_(_MATCH))
 
 
+def _searched_in_passes(docs: DataFrame, text: str, searches: Iterable[Column]) -> DataFrame:
+    """Add the ``benchmark_matches`` of several searches. A pass stores only its hits, by their texts' fingerprints."""
+
+    def hits_of(search: Column) -> DataFrame:
+        hits = docs.select(F.expr(text).alias("text"), search.alias("found")).where("size(found) > 0")
+        return hits.selectExpr(f"{fingerprint('text')} AS key", "found").distinct()
+
+    with scratch_tables(docs.sparkSession) as keep:
+        all_hits = stack(keep(hits_of(search)) for search in searches)
+        by_text = Lookup(all_hits.groupBy("key").agg(*exprs("flatten(collect_list(found)) AS found")), ["key"])
+    joined = by_text.join(docs.selectExpr(f"{fingerprint(text)} AS key", "struct(*) AS row"), "left")
+    matches = F.expr("sort_array(coalesce(found, array()))")
+    return joined.select(F.col("row").withField("benchmark_matches", matches).alias("row")).select("row.*")
+
+
 def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -164,18 +181,20 @@ def with_contamination(
     A null or wordless text or item matches nothing, and a text of any length is searched whole. A repeated item counts
     once, and one with a null id is reported with that. Every row is kept, repeated ones too, with all its columns but
     those of the two names, which are replaced. The benchmark is measured and taken about ``bytes_per_pass`` at a time,
-    which bounds what a task holds; each further pass reads the documents again.
+    which bounds what a task holds; each further pass reads the texts again, and none stores them.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < recall < 1:
         raise ValueError("max_edit_rate must be in [0, 0.5) and recall in (0, 1)")
     item_id = f"CAST({identifier(item_id_column)} AS BIGINT) AS item_id"
     items = benchmark.selectExpr(item_id, f"{text_of(item_text_column)} AS text").distinct()
     passes = 1 + items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // bytes_per_pass
-    rows = docs
-    for number in range(passes):
+
+    def search(number: int) -> Column:
         part = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").collect()
-        found = batched(_ItemSearch(part, max_edit_rate, recall), text_of(text_column), MATCHES_TYPE)
-        if number:
-            rows, found = checkpointed(rows), F.concat("benchmark_matches", found)
-        rows = rows.withColumn("benchmark_matches", F.sort_array(found))
+        return batched(_ItemSearch(part, max_edit_rate, recall), text_of(text_column), MATCHES_TYPE)
+
+    if passes == 1:
+        rows = docs.withColumn("benchmark_matches", F.sort_array(search(0)))
+    else:
+        rows = _searched_in_passes(docs, text_of(text_column), map(search, range(passes)))
     return rows.withColumn("contaminated", F.size("benchmark_matches") > 0)

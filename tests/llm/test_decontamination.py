@@ -84,6 +84,17 @@ def test_odd_items_and_texts_in_several_passes(spark):
         [(0, 4, 2, 6)],
     ]
     assert [row["doc_id"] for row in rows if row["contaminated"]] == [2, 3, 4]
+    assert rows == by_id(with_contamination(docs, benchmark))
+
+
+def test_copies_each_get_their_matches_once_in_several_passes(spark):
+    items = [" ".join(made_up_words(12, seed)) for seed in range(4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    docs = documents(spark, [" ".join(items)] * 3 + [None], "key", "row", "found")
+    flagged = with_contamination(docs.union(docs), benchmark, bytes_per_pass=200)
+    assert flagged.columns == [*docs.columns, "benchmark_matches", "contaminated"]
+    found = [[match["item_id"] for match in row["benchmark_matches"]] for row in by_id(flagged)]
+    assert found == [[0, 1, 2, 3]] * 6 + [[]] * 2
 
 
 def test_empty_tables(spark):
