@@ -6,6 +6,7 @@ The default model works as it is; ``toxicity_fit`` adapts its lexicon and weight
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -29,10 +30,12 @@ _CLAUSE = pa.struct(
         "pattern": pa.list_(pa.string()),
         "strength": pa.float64(),
         "weight": pa.float64(),
+        "passages": pa.int32(),
     }
 )
 _RESULT = pa.struct({"score": pa.float64(), "n_tokens": pa.int32(), "clauses": pa.list_(_CLAUSE)})
 _UNDILUTED_TOKENS = 100
+_PASSAGE_TOKENS = 10_000
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
@@ -56,7 +59,8 @@ class ToxicityModel:
     """``insults`` gives each term's strength from 0 to 1, and ``weights`` those of the grammar.
 
     The log-odds are ``bias`` plus ``gain`` times the evidence. With a ``dilution`` of 0 a clause counts the same in
-    any text; with 1 only the share of such clauses counts.
+    any text; with 1 only the share of such clauses counts. A clause whose word recurs in several passages of a long
+    text is diluted that much less, so abuse that runs through a text is found at any length.
     """
 
     insults: Mapping[str, float] = field(
@@ -101,15 +105,20 @@ class _ClauseMatcher:
         clauses = np.unique(np.searchsorted(clause_bounds, suspects, "right") - 1)
         starts, ends = clause_bounds[clauses], clause_bounds[clauses + 1]
 
-        heaviest = [{} for _ in range(len(texts))]
+        heaviest, passages = [{} for _ in range(len(texts))], defaultdict(set)
         for text, start, end in zip(np.searchsorted(text_bounds, starts, "right") - 1, starts, ends):
             clause, strengths = symbols[start:end].tolist(), self._strengths[entries[start:end]].tolist()
             weight, place, pattern = self._machine.best_path(clause, strengths, self._model.weights)
-            word = words[start + place].as_py()
+            word, token_no = words[start + place].as_py(), start + place - text_bounds[text]
+            passages[text, word].add(token_no // _PASSAGE_TOKENS)
             if word not in heaviest[text] or weight > heaviest[text][word][-1]:
-                heaviest[text][word] = (start + place - text_bounds[text], word, pattern, strengths[place], weight)
-        matches, sizes = [sorted(by_word.values()) for by_word in heaviest], np.diff(text_bounds)
-        evidence = np.array([sum(match[-1] for match in own) for own in matches])
+                heaviest[text][word] = (token_no, word, pattern, strengths[place], weight)
+        matches = [
+            sorted((*match, len(passages[text, word])) for word, match in by_word.items())
+            for text, by_word in enumerate(heaviest)
+        ]
+        dilution, sizes = self._model.dilution, np.diff(text_bounds)
+        evidence = np.array([sum(weight * spread**dilution for *_, weight, spread in own) for own in matches])
         scores = 0.5 * (1 + np.tanh(self._model.log_odds(evidence, sizes) / 2))
         return pa.StructArray.from_arrays([scores, sizes, pa.array(matches, pa.list_(_CLAUSE))], type=_RESULT)
 
@@ -118,8 +127,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_
     """Add ``toxicity``: the text's ``score`` from 0 to 1, its ``n_tokens``, and the ``clauses`` that explain the score.
 
     A clause counts by its heaviest reading, and of equal readings by the later one. Of several clauses that hinge on
-    the same word the heaviest counts, and of equal ones the first. The score depends on the text alone. A null or empty
-    text has no clauses and the model's lowest score; a text of any length is read whole. Every row is kept, repeated
-    ones too, with all its columns but one named ``toxicity``, which is replaced.
+    the same word the heaviest counts, and of equal ones the first; ``passages`` tells in how many stretches of 10,000
+    tokens they stand. The score depends on the text alone. A null or empty text has no clauses and the model's lowest
+    score; a text of any length is read whole. Every row is kept, repeated ones too, with all its columns but one named
+    ``toxicity``, which is replaced.
     """
     return docs.withColumn("toxicity", batched(_ClauseMatcher(model), text_of(text_column), from_arrow_type(_RESULT)))

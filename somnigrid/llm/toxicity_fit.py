@@ -132,9 +132,8 @@ def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: Toxicity
     """
     names = list(start.weights)
     applies = np.array([[name in match["pattern"] for name in names] for match in matches]).reshape(-1, len(names))
-    text_ids, labels, sizes, strengths = (
-        np.array([match[column] for match in matches]) for column in ("text_id", "label", "n_tokens", "strength")
-    )
+    columns = ("text_id", "label", "n_tokens", "strength", "passages")
+    text_ids, labels, sizes, strengths, passages = (np.array([match[name] for match in matches]) for name in columns)
     _, first_rows, texts = np.unique(text_ids, return_index=True, return_inverse=True)
     signs, sizes = np.append(2 * labels[first_rows] - 1, [-1, 1]), np.append(sizes[first_rows], [0, 0])
     copies = np.append(np.ones(len(first_rows)), unmatched)
@@ -147,7 +146,7 @@ def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: Toxicity
 
     def loss(shifts: np.ndarray) -> float:
         model = shifted(shifts)
-        weights = strengths * np.where(applies, list(model.weights.values()), 1).prod(axis=1)
+        weights = strengths * passages**model.dilution * np.where(applies, list(model.weights.values()), 1).prod(axis=1)
         log_odds = model.log_odds(np.bincount(texts, weights, len(signs)), sizes)
         return copies @ np.logaddexp(0, -signs * log_odds) + shifts @ shifts / (2 * _PRIOR_SPREAD**2)
 
@@ -184,7 +183,7 @@ def fit_toxicity(
         matches = (
             with_toxicity(sample, model)
             .selectExpr("text_id", "label", "toxicity.n_tokens", "inline(toxicity.clauses)")
-            .groupBy("text_id", "label", "n_tokens", "pattern")
+            .groupBy("text_id", "label", "n_tokens", "pattern", "passages")
             .agg(*exprs("sum(strength) AS strength"))
             .collect()
         )

@@ -53,6 +53,13 @@ def test_odd_texts_are_clean_and_a_very_long_one_is_read_to_its_end(spark):
     assert hits == [(1, "idiot"), (2, "idiot")]
 
 
+def test_length_dilutes_one_outburst_but_not_abuse_throughout(spark):
+    outburst = prose(300, 0) + " You idiot. You moron. You loser. You scum. You jerk. You cretin. "
+    docs = documents(spark, [outburst, outburst * 1000, outburst + prose(300_000, 1)])
+    rows = by_id(with_toxicity(docs, ToxicityModel(gain=12, dilution=0.5)))
+    assert [row["toxicity"]["score"] >= 0.7 for row in rows] == [True, True, False]
+
+
 def test_insults_of_an_unknown_language_are_learned_by_their_stem(spark):
     rng, texts = random.Random(0), []
     for seed in range(400):
