@@ -33,7 +33,7 @@ from somnigrid.plans import (
 )
 from somnigrid.sources import catalog
 from somnigrid.streaming.heart_rates import FusedHeartRates, HighHeartRateAlerts, PhaseHeartRate, WatchReferencePairs
-from somnigrid.streaming.late_rows import LateRowRouter
+from somnigrid.streaming.late_rows import FeedRouter, UploadRouter
 from somnigrid.streaming.strap_ingest import StrapIngest
 from somnigrid.streaming.wristband import ActivityMinutes, ChannelStatus, SecondMedians, WearSessions
 
@@ -131,7 +131,8 @@ LIVE_JOBS = {
     "channel_status": ChannelStatus,
     "activity_minutes": ActivityMinutes,
     "wear_sessions": WearSessions,
-    "late_row_routing": LateRowRouter,
+    "late_row_routing": UploadRouter,
+    "feed_routing": FeedRouter,
     "polar_ingest": StrapIngest,
     "fused_heart_rates": FusedHeartRates,
     "high_heart_rate_alerts": HighHeartRateAlerts,

@@ -1,60 +1,54 @@
-"""Final per-second medians for consumers that cannot take revisions."""
+"""Final per-second medians for consumers that cannot take revisions.
+
+Spark's own watermark would drop late rows unseen, and one stray stamp would push it far ahead. Here no wait is measured
+by the rows' stamps, so none can shorten it, and a silent subject's seconds close like all others.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from somnigrid.devices import empatica
-from somnigrid.functions.clocks import SECOND, floor_to, second_of, timestamp
+from somnigrid.functions.clocks import MINUTE, SECOND, floor_to, second_of, timestamp
 from somnigrid.functions.expressions import exprs
 from somnigrid.operators.stack import stack
+from somnigrid.sinks.history import CELL_KEYS, History
 from somnigrid.sources.folders import read_stored
+from somnigrid.sources.schemas import RAW_SCHEMAS, empty_table
 from somnigrid.storage import exists, matching_paths
 from somnigrid.streaming.live_job import LiveJob
 from somnigrid.streaming.replay import replay
 
-_ROUTED = (
-    "subject_id STRING, channel STRING, t BIGINT, reading DOUBLE, arrived_t BIGINT, row_count BIGINT, route STRING"
-)
+_SAMPLE = ("subject_id", "channel", "t", "reading")
+_ROUTED = "subject_id STRING, channel STRING, t BIGINT, reading DOUBLE, arrival BIGINT, row_count BIGINT, route STRING"
 
 
 class LateRowRouter(LiveJob):
-    """Closes each second for good ``wait`` after its end, and diverts the rows that reach the server later.
+    """Closes each second for good after a bounded wait, and diverts the rows that come later.
 
-    Spark's own watermark would drop late rows unseen, and one stray stamp would push it far ahead. Here time is the
-    server's own clock, the newest ``arrived_at`` of any subject, so no stamp can move it and a silent subject's seconds
-    close like all others. A row stamped more than ``wait`` after its arrival is diverted as ``early``. The only state
-    is the rows of the seconds that are still open. Each step routes them and the new rows in one write, which it
-    overwrites if it is replayed.
+    Each step routes the rows of the open seconds and the new rows in one write, which it overwrites if it is replayed.
+    Batches take the even steps, which leaves room for a flush after each.
     """
 
-    tables = ("empatica_feed",)
-
-    wait = 30 * SECOND
+    reasons: tuple[str, ...] = ("late",)
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return empatica.feed_samples(feed).writeStream.foreachBatch(self.route_batch)
+    @abstractmethod
+    def route(self, arrived: DataFrame, step: int, is_flush: bool = False) -> None:
+        """Take one step with newly arrived raw rows. A flush leaves no second open."""
 
-    def in_deliveries(self, rows: DataFrame, count: int) -> DataFrame:
-        """Parts of about equal size, in the order of arrival."""
-        arrival = second_of("arrived_at")
-        shares = ", ".join(str(part / count) for part in range(1, count))
-        (cuts,) = rows.selectExpr(f"approx_percentile({arrival}, array({shares}))").first()
-        passed = [f"int({arrival} > {cut})" for cut in cuts or []]
-        return rows.selectExpr("*", f"{' + '.join(['0', *passed])} AS delivery")
-
-    def route_batch(self, arrived: DataFrame, batch: int) -> None:
-        """Route one batch. Batches take the even steps, which leaves room for a flush after each."""
-        self._route(arrived, 2 * batch, *arrived.selectExpr("coalesce(max(arrived_t), 0)").first())
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda arrived, batch: self.route(arrived, 2 * batch))
 
     def flush(self) -> None:
         """Close the seconds that are still open, as if their wait had passed."""
         finished = matching_paths(self.spark, f"{self.folder}/routed/step=*/_SUCCESS")
         last = max((int(path.split("/")[-2].removeprefix("step=")) for path in finished), default=1)
         if last % 2 == 0:
-            waiting = self._routed(last).where("route = 'open'")
-            self._route(waiting.limit(0), last + 1, *waiting.selectExpr(f"coalesce(max({self._closes_at}), 0)").first())
+            self.route(empty_table(self.spark, RAW_SCHEMAS[self.tables[0]]), last + 1, is_flush=True)
 
     def closed_seconds(self) -> DataFrame:
         """The median of every closed second and channel. A row, once here, never changes."""
@@ -64,51 +58,36 @@ class LateRowRouter(LiveJob):
         )
 
     def diverted_rows(self) -> DataFrame:
-        """The side table: the rows that count for no median, and whether they were ``late`` or ``early``."""
-        times = (f"{timestamp()} AS ts", f"{timestamp('arrived_t')} AS arrived_at")
-        diverted = self._routed().where("route IN ('late', 'early')")
-        return diverted.selectExpr("subject_id", "channel", *times, "reading", "route AS reason")
+        """The side table: the rows that count for no median, with their ``copies``, ``arrival`` and ``reason``."""
+        columns = ("subject_id", "channel", f"{timestamp()} AS ts", "reading", "row_count AS copies", "arrival")
+        routed = self._routed()
+        return routed.where(routed["route"].isin(*self.reasons)).selectExpr(*columns, "route AS reason")
 
     def result(self) -> DataFrame:
         """Per subject, channel and second: the closed median, the rows behind it, and the rows that were diverted."""
         second = f"{timestamp(second_of('ts'))} AS ts"
-        diverted = self.diverted_rows().selectExpr("subject_id", "channel", second, "reason")
+        diverted = self.diverted_rows().selectExpr("subject_id", "channel", second, "copies", "reason")
+        counts = (f"sum(IF(reason = '{reason}', copies, 0)) AS {reason}_count" for reason in self.reasons)
         return (
             stack([self.closed_seconds(), diverted])
             .groupBy("subject_id", "channel", "ts")
-            .agg(
-                *exprs(
-                    "coalesce(max(row_count), 0) AS row_count",
-                    "max(median_value) AS median_value",
-                    "count_if(reason = 'late') AS late_count",
-                    "count_if(reason = 'early') AS early_count",
-                )
-            )
+            .agg(*exprs("coalesce(max(row_count), 0) AS row_count", "max(median_value) AS median_value", *counts))
         )
 
-    @property
-    def _closes_at(self) -> str:
-        return f"{floor_to(SECOND)} + {SECOND + self.wait}"
-
-    def _route(self, arrived: DataFrame, step: int, server_time: int) -> None:
+    def _before(self, step: int) -> DataFrame:
+        """What the last step has stored, whether that was a batch or a flush."""
         follows_directly = exists(self.spark, f"{self.folder}/routed/step={step - 1}/_SUCCESS")
-        before = self._routed(step - 1 if follows_directly else step - 2)
-        (reached,) = before.where("route = 'clock'").selectExpr("coalesce(max(t), 0)").first()
-        now = max(reached, server_time)
-        in_time = f"IF({self._closes_at} <= {now}, 'closed', 'open')"
-        of_new_row = f"""CASE WHEN {self._closes_at} <= greatest(arrived_t, {reached}) THEN 'late'
-                              WHEN t > arrived_t + {self.wait} THEN 'early' ELSE {in_time} END"""
-        routed = stack(
-            rows.selectExpr("subject_id", "channel", "t", "reading", "arrived_t", f"{route} AS route")
-            for rows, route in ((before.where("route = 'open'"), in_time), (arrived, of_new_row))
-        )
+        return self._routed(step - 1 if follows_directly else step - 2)
+
+    def _store(self, routed: DataFrame, step: int) -> None:
+        """Store a step's rows by their ``route``, with the closed ones reduced to their medians."""
+        median = f"percentile({empatica.MASKED_READING}, 0.5, row_count) AS reading"
         closed = (
             routed.where("route = 'closed'")
             .groupBy(*exprs(f"{floor_to(SECOND)} AS t", "subject_id", "channel", "route"))
-            .agg(*exprs(f"median({empatica.MASKED_READING}) AS reading", "count(*) AS row_count"))
+            .agg(*exprs(median, "sum(row_count) AS row_count"))
         )
-        clock = self.spark.sql(f"SELECT 'clock' AS route, {now}L AS t")
-        writer = stack([routed.where("route != 'closed'"), closed, clock]).write.partitionBy("route")
+        writer = stack([routed.where("route != 'closed'"), closed]).write.partitionBy("route")
         writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/routed/step={step}", mode="overwrite")
 
     def _routed(self, step: int | None = None) -> DataFrame:
@@ -116,6 +95,92 @@ class LateRowRouter(LiveJob):
         return read_stored(self.spark, f"{self.folder}/routed{part}", _ROUTED).drop("step")
 
 
+class UploadRouter(LateRowRouter):
+    """For exported rows, which do not say when they came: a second closes ``wait`` batches after its first row.
+
+    A row's ``arrival`` is the number of its batch. A second closes for all of a subject's channels at once. The history
+    has one bit per closed second, and a batch reads only the minutes that it touches.
+    """
+
+    tables = ("empatica_channels",)
+
+    wait = 1
+
+    @cached_property
+    def history(self) -> History:
+        """Per subject and minute: the ``seconds`` that a step has closed."""
+        return History(self.spark, f"{self.folder}/history", MINUTE)
+
+    def in_deliveries(self, rows: DataFrame, count: int) -> DataFrame:
+        """Whole files, in an order that has nothing to do with their times."""
+        return rows.selectExpr("*", f"int(conv(left(md5(source_file), 4), 16, 10)) % {count} AS delivery")
+
+    def route(self, arrived: DataFrame, step: int, is_flush: bool = False) -> None:
+        counted = empatica.samples(arrived).groupBy(*_SAMPLE).agg(*exprs("count(*) AS row_count"))
+        new = counted.selectExpr("*", f"{step // 2}L AS arrival", "'new' AS route")
+        rows = stack([self._before(step).where("route = 'open'"), new]).selectExpr(
+            "*", f"t div {MINUTE} AS cell", f"shiftleft(1L, int(t div {SECOND} % 60)) AS own_bit"
+        )
+        rows.persist()
+        try:
+            self._close_due_seconds(rows, step, "true" if is_flush else f"arrival + {self.wait} <= {step // 2}")
+        finally:
+            rows.unpersist()
+
+    def _close_due_seconds(self, rows: DataFrame, step: int, is_due: str) -> None:
+        """The history is written first. If a flush is cut short after that, the next batch completes it."""
+        closing = rows.where(is_due).groupBy(*CELL_KEYS).agg(*exprs("bit_or(own_bit) AS seconds"))
+        earlier = self.history.completing(closing.limit(0), step, cells=rows)
+        self.history.append(closing, step)
+        minutes = (
+            stack([closing, earlier.selectExpr("*", "seconds AS closed_before")])
+            .groupBy(*CELL_KEYS)
+            .agg(*exprs("bit_or(closed_before) AS closed_before", "bit_or(seconds) AS closed_now"))
+        )
+        route = """CASE WHEN route = 'new' AND own_bit & closed_before != 0 THEN 'late'
+                        WHEN own_bit & closed_now != 0 THEN 'closed' ELSE 'open' END AS route"""
+        self._store(rows.join(minutes, CELL_KEYS, "left").selectExpr(*_SAMPLE, "arrival", "row_count", route), step)
+
+
+class FeedRouter(LateRowRouter):
+    """For the live feed: a second closes ``wait`` after its end by the server's clock, the newest of all arrivals.
+
+    A row's ``arrival`` is that clock in microseconds. A row stamped more than ``wait`` after its arrival is diverted as
+    ``early``. The only state is the clock and the rows of the seconds that are still open.
+    """
+
+    tables = ("empatica_feed",)
+    reasons = ("late", "early")
+
+    wait = 30 * SECOND
+
+    def in_deliveries(self, rows: DataFrame, count: int) -> DataFrame:
+        """Parts of about equal size, in the order of arrival."""
+        arrival = second_of("arrived_at")
+        shares = ", ".join(str(part / count) for part in range(1, count))
+        (cuts,) = rows.selectExpr(f"approx_percentile({arrival}, array({shares}))").first()
+        passed = [f"int({arrival} > {cut})" for cut in cuts or []]
+        return rows.selectExpr("*", f"{' + '.join(['0', *passed])} AS delivery")
+
+    def route(self, arrived: DataFrame, step: int, is_flush: bool = False) -> None:
+        new = empatica.feed_samples(arrived).selectExpr(*_SAMPLE, "arrived_t AS arrival", "1L AS row_count")
+        rows = stack([self._before(step).where("route IN ('open', 'clock')"), new.selectExpr("*", "'new' AS route")])
+        closes_at = f"{floor_to(SECOND)} + {SECOND + self.wait}"
+        latest = f"greatest(arrival, {closes_at})" if is_flush else "arrival"
+        clocks = (f"coalesce(max({clock}), 0)" for clock in ("IF(route = 'clock', arrival, NULL)", latest))
+        reached, now = rows.selectExpr(*clocks).first()
+        route = f"""CASE WHEN {closes_at} <= greatest(arrival, {reached}) THEN 'late'
+                         WHEN t > arrival + {self.wait} THEN 'early'
+                         WHEN {closes_at} <= {now} THEN 'closed' ELSE 'open' END AS route"""
+        routed = rows.where("route != 'clock'").selectExpr("* EXCEPT (route)", route)
+        self._store(stack([routed, self.spark.sql(f"SELECT 'clock' AS route, {now}L AS arrival")]), step)
+
+
 def stream_late_row_routing(spark: SparkSession, study_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a study's live feed through ``LateRowRouter`` and return the closed medians and what they have missed."""
-    return replay(LateRowRouter(spark, output_dir), study_dir)
+    """Replay the wristband's exports through ``UploadRouter``; the closed medians and what they have missed."""
+    return replay(UploadRouter(spark, output_dir), study_dir)
+
+
+def stream_feed_routing(spark: SparkSession, study_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the wristband's live feed through ``FeedRouter``; the closed medians and what they have missed."""
+    return replay(FeedRouter(spark, output_dir), study_dir)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from somnigrid.sinks.revised_table import RevisedTable
 from somnigrid.sources.schemas import RAW_SCHEMAS
 from somnigrid.streaming.heart_rates import HighHeartRateAlerts, PhaseHeartRate
-from somnigrid.streaming.late_rows import LateRowRouter
+from somnigrid.streaming.late_rows import FeedRouter, UploadRouter
 from somnigrid.streaming.replay import DELIVERIES, replay
 from somnigrid.streaming.strap_ingest import StrapIngest
 from somnigrid.streaming.wristband import ChannelStatus, SecondMedians, WearSessions
@@ -85,7 +85,7 @@ def feed(*rows, subject="S"):
 
 
 def test_closed_seconds_never_change_and_late_rows_go_to_the_side_table(spark, tmp_path):
-    job = LateRowRouter(spark, str(tmp_path))
+    job = FeedRouter(spark, str(tmp_path))
     deliver(job, empatica_feed=feed((0, 5, 30.0), (0.5, 30, 31.0), (0.6, 31, 98.0), (20, 25, 32.0), (40, 45, 33.0)))
     assert tuples(job.closed_seconds()) == [("S", "Tmp", START, 2, 30.5)]
 
@@ -98,7 +98,7 @@ def test_closed_seconds_never_change_and_late_rows_go_to_the_side_table(spark, t
 
 
 def test_an_idle_subjects_seconds_close_and_a_stray_stamp_makes_nothing_late(spark, tmp_path):
-    job, a_year = LateRowRouter(spark, str(tmp_path)), 365 * 86_400
+    job, a_year = FeedRouter(spark, str(tmp_path)), 365 * 86_400
     deliver(job, empatica_feed=feed((0, 1, 30.0), subject="idle") + feed((a_year, 1, 99.0)))
     deliver(job, empatica_feed=feed((40, 41, 31.0)))
     assert tuples(job.closed_seconds()) == [("idle", "Tmp", START, 1, 30)]
@@ -110,6 +110,42 @@ def test_an_idle_subjects_seconds_close_and_a_stray_stamp_makes_nothing_late(spa
     ]
 
 
+def test_an_uploaded_second_waits_one_batch_and_then_never_changes(spark, tmp_path):
+    job, a_year = UploadRouter(spark, str(tmp_path)), 365 * 86_400
+    idle = channel("Tmp", (59, 20.0), subject="idle")
+    assert deliver(job, empatica_channels=idle + channel("Tmp", (0, 30.0), (0, 30.0), (a_year, 99.0))) == []
+    assert deliver(job, empatica_channels=channel("Tmp", (0.5, 32.0), (0.75, 40.0), (1, 33.0))) == [
+        ("S", "Tmp", START, 4, 31, 0),
+        ("S", "Tmp", after(START, a_year), 1, 99, 0),
+        ("idle", "Tmp", after(START, 59), 1, 20, 0),
+    ]
+
+    late = channel("Tmp", (0.25, 98.0), (0.25, 98.0)) + channel("Gsr", (0, 0.5))
+    deliver(job, empatica_channels=late + channel("Tmp", (1.5, 34.0), (59, 35.0), (60, 36.0)))
+    job.flush()
+    assert tuples(job.result())[:5] == [
+        ("S", "Gsr", START, 0, None, 1),
+        ("S", "Tmp", START, 4, 31, 2),
+        ("S", "Tmp", after(START, 1), 2, 33.5, 0),
+        ("S", "Tmp", after(START, 59), 1, 35, 0),
+        ("S", "Tmp", after(START, 60), 1, 36, 0),
+    ]
+    assert tuples(job.diverted_rows().select("reading", "copies", "arrival")) == [(0.5, 1, 2), (98, 2, 2)]
+
+
+def test_a_flush_that_is_cut_short_loses_no_row_and_closes_no_second_twice(spark, tmp_path):
+    class Crashing(UploadRouter):
+        def _store(self, routed, step):
+            raise ConnectionError("lost before the step was stored")
+
+    job = UploadRouter(spark, str(tmp_path))
+    deliver(job, empatica_channels=channel("Tmp", (0, 30.0)))
+    with pytest.raises(ConnectionError):
+        Crashing(spark, str(tmp_path)).flush()
+    assert deliver(job, empatica_channels=channel("Tmp", (0.5, 98.0))) == [("S", "Tmp", START, 1, 30, 1)]
+    assert job.closed_seconds().count() == 1
+
+
 def test_a_session_and_an_alert_stay_whole_across_midnight(spark, tmp_path):
     midnight, sessions = 14 * 3600, WearSessions(spark, str(tmp_path / "sessions"))
     deliver(sessions, empatica_acc=wrist(midnight + 100, midnight + 251))
