@@ -10,14 +10,20 @@ from somnigrid.sinks.subject_table import SubjectTable, as_partitioned, by_day,
 from somnigrid.sources.extra_fields import FieldNames
 from somnigrid.sources.schemas import RECORDING_TABLES
 from somnigrid.sources.study import Study, open_study
-from somnigrid.storage import output_folder
+from somnigrid.storage import checkpointed, output_folder
+
+
+def _parsed_once_by_time_range(rows: DataFrame) -> DataFrame:
+    """Spark samples the rows before it cuts ranges, which would otherwise parse every file a second time."""
+    return by_time_range(checkpointed(rows))
+
 
 # The device tables whose files follow each other in time. The wristband's comes in such ranges already.
 _TIME_ORDERED = {
     "empatica": as_partitioned,
-    "emfitqs": by_time_range,
+    "emfitqs": _parsed_once_by_time_range,
     "ticwatch": by_time_range,
-    "polarh10": by_time_range,
+    "polarh10": _parsed_once_by_time_range,
 }
 
 

@@ -18,6 +18,9 @@ KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 # Spark reads the partition of an empty name as null.
 STORED_SUBJECT = "coalesce(subject_id, '') AS subject_id"
 
+# On a local disk Hadoop would give every file a second one for checksums, which Parquet's pages have already.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def by_time_range(rows: DataFrame) -> DataFrame:
     """Partitioning with which a subject's files, taken by name, are in time order.
@@ -89,8 +92,8 @@ class SubjectTable:
         return stored.where("ts IS NOT NULL").selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
 
     def _write(self, rows: DataFrame, replacing: str = "dynamic") -> None:
-        writer = rows.write.partitionBy(self._partitions).option("partitionOverwriteMode", replacing)
-        writer.parquet(self.path, mode="overwrite" if self.exists() else "error")
+        writer = rows.write.options(partitionOverwriteMode=replacing, **_NO_CHECKSUM_FILES)
+        writer.partitionBy(self._partitions).parquet(self.path, mode="overwrite" if self.exists() else "error")
 
     def _files(self) -> DataFrame:
         """The table's files, from the listing alone. Every write names its files anew."""

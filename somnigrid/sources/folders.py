@@ -30,14 +30,15 @@ def batched_listing(spark: SparkSession, may_be_streamed: bool = False) -> Abstr
 def read_stored(spark: SparkSession, path: str, schema: str | StructType, all_columns: bool = False) -> DataFrame:
     """A stored Parquet table with the columns of ``schema``, and without rows if nothing has been stored yet.
 
-    With ``all_columns``, a table that has files gets every column that any of them has instead.
+    With ``all_columns``, a table that has files gets every column that any of them has instead. Reading a damaged page
+    is an error.
     """
     if not exists(spark, path):
         return empty_table(spark, schema)
     reader = spark.read.option("mergeSchema", True) if all_columns else spark.read.schema(schema)
     try:
         with batched_listing(spark, may_be_streamed=True):
-            return reader.parquet(path)
+            return reader.option("parquet.page.verify-checksum.enabled", True).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

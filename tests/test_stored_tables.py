@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from somnigrid import storage
 from somnigrid.audits.quarantine import quarantine_unreadable_rows
@@ -39,6 +40,34 @@ def test_a_subjects_files_are_in_time_order(spark, awkward_study, tmp_path, job,
     assert pd.concat(pq.read_table(path).to_pandas()["ts"] for path in files).is_monotonic_increasing
 
 
+@pytest.mark.parametrize("device", ["emfitqs", "polarh10"])
+def test_lines_of_whole_files_are_computed_once_for_a_time_ordered_write(spark, awkward_study, tmp_path, device):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lines = spark.range(100).mapInArrow(counted, "id BIGINT")
+    rows = lines.selectExpr("'A' AS subject_id", "timestampadd(SECOND, -id, TIMESTAMP_NTZ'2024-05-01') AS ts")
+    Outputs(spark, str(tmp_path)).write_device(device, rows, open_study(spark, awkward_study))
+    times = pd.concat(pq.read_table(path).to_pandas()["ts"] for path in sorted(stored_files(tmp_path)))
+    assert computed.value == len(times) == 100 and times.is_monotonic_increasing
+
+
+def test_a_damaged_page_is_noticed_without_checksum_files(spark, tmp_path):
+    stored = normalize_ticwatch(spark, write_study(tmp_path / "in", ticwatch_rows=watch("A", 61.7)), str(tmp_path))
+    (path,) = (tmp_path / "devices/ticwatch/subject_id=A").iterdir()
+    rates = pq.read_metadata(path).row_group(0).column(1)
+    # The damage is made up for the test: one flipped bit in the last byte of the rates.
+    content = bytearray(path.read_bytes())
+    content[(rates.dictionary_page_offset or rates.data_page_offset) + rates.total_compressed_size - 1] ^= 1
+    path.write_bytes(content)
+    with pytest.raises(Py4JJavaError, match="checksum"):
+        stored.collect()
+
+
 def test_a_rerun_replaces_only_the_subjects_that_it_covers(spark, tmp_path):
     out = str(tmp_path / "out")
     first = watch("A", 60, 61) + watch("B", 70) + watch("C", 80) + watch("D", 90)
