@@ -3,7 +3,8 @@
 Items that look alike are packed into blocks of bounded size, and a block posts each of its members' filter keys once.
 Joining on those keys gives pairs of blocks. One task compares two blocks as matrices, and reports for each member only
 its number of links and one edge that preserves what is connected. Most blocks hold an item or two; a flood of near
-copies fills many, whose pairs spread over all tasks.
+copies fills many, whose pairs spread over all tasks. Where only the components are wanted, a flood is connected first,
+in linear time, and its blocks are then not paired with each other at all.
 """
 
 from __future__ import annotations
@@ -17,16 +18,21 @@ from pyspark.sql import DataFrame
 from somnigrid.functions.expressions import exprs
 from somnigrid.llm.batches import run_bounds
 from somnigrid.llm.components import connected_components, least_reachable
+from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.salted import join_back, salt_by, summarize
 from somnigrid.session import task_count
 from somnigrid.storage import Keep
 
 BLOCK_ITEMS = 512
+FLOOD_FROM = 128
 
 _BLOCK_LOAD = 1 << 17
 _POSTINGS_PER_SLICE = 256
 _GUESTS_PER_SLICE = 16
 
+# Gets the contents of two blocks and tells for each two members whether they link.
+Compare = Callable[[pa.Scalar, pa.Scalar], np.ndarray]
+
 
 def in_blocks(
     items: DataFrame,
@@ -63,33 +69,40 @@ def in_blocks(
     )
 
 
-def candidate_blocks(blocks: DataFrame, postings: DataFrame, keep: Keep, condition: str = "true") -> DataFrame:
+def candidate_blocks(
+    blocks: DataFrame, postings: DataFrame, keep: Keep, condition: str = "true", floods: DataFrame | None = None
+) -> DataFrame:
     """Each pair of blocks that post the same ``key`` and meet ``condition`` there, and each block with itself.
 
     ``postings`` has a block's ``block`` and ``load``. Of a pair, the ``host`` is heavier than the ``guest``.
+    Any ``floods`` must have blocks of their own. Those of a key's largest flood are ``settled``: they meet all other
+    blocks there, but not each other.
     """
+    figures, settled = ["count(*) AS posted"], "false"
+    if floods is not None:
+        postings = postings.join(floods.withColumnRenamed("node", "block"), "block", "left")
+        figures, settled = [*figures, "mode(root, true) AS largest"], "(root = largest) IS TRUE"
     salted = postings.selectExpr("*", salt_by("block"))
-    sizes = summarize(salted, "key", "count(*) AS posted").where("posted > 1")
+    sizes = summarize(salted, "key", *figures).where("posted > 1")
     slices = f"ceil(posted / {_POSTINGS_PER_SLICE})"
-    shared = keep(join_back(salted, sizes, "key"))
+    shared = keep(join_back(salted, sizes, "key")).selectExpr("*", f"{settled} AS settled")
     hosts = shared.selectExpr("key", f"pmod(xxhash64(block), {slices}) AS slice", "struct(*) AS host")
-    guests = shared.selectExpr("key", f"explode(sequence(0L, {slices} - 1)) AS slice", "struct(*) AS guest")
+    guests = shared.where("NOT settled").selectExpr(
+        "key", f"explode(sequence(0L, {slices} - 1)) AS slice", "struct(*) AS guest"
+    )
+    in_order = "(host.load, host.block) > (guest.load, guest.block)"
     return keep(
         hosts.join(guests, ["key", "slice"])
-        .where(f"(host.load, host.block) > (guest.load, guest.block) AND {condition}")
-        .selectExpr("host.block AS host", "guest.block AS guest")
+        .where(f"(host.settled OR {in_order}) AND {condition}")
+        .selectExpr(f"IF({in_order}, host.block, guest.block)", f"IF({in_order}, guest.block, host.block)")
+        .toDF("host", "guest")
         .distinct()
         .union(blocks.where("size(nodes) > 1").select("block", "block"))
     )
 
 
-def verified_links(
-    blocks: DataFrame, pairs: DataFrame, compare: Callable[[pa.Scalar, pa.Scalar], np.ndarray]
-) -> DataFrame:
-    """Per pair of blocks and linked ``node``: the rows that it links with there, and the least node that they reach.
-
-    ``compare`` gets the contents of two blocks and tells for each two members whether they link.
-    """
+def verified_links(blocks: DataFrame, pairs: DataFrame, compare: Compare) -> DataFrame:
+    """Per pair of blocks and linked ``node``: the rows that it links with there, and the least node that they reach."""
 
     def links_of(host: pa.StructScalar, guest: pa.StructScalar) -> np.ndarray:
         linked = compare(host["content"], guest["content"])
@@ -119,6 +132,24 @@ def verified_links(
     return both.select("host_block", "guest_block").mapInArrow(verify, "node BIGINT, n_links BIGINT, root BIGINT")
 
 
+def find_floods(
+    blocks: DataFrame, postings: DataFrame, compare: Compare, flood_from: int, keep: Keep
+) -> DataFrame | None:
+    """Each ``node`` that is proved to be connected with ``flood_from`` others or more, and their common ``root``.
+
+    Every block at a key that so many blocks post is compared with the fullest one there. None if there is no such key.
+    """
+    posted = postings.groupBy("key").agg(*exprs("count(*) AS posted", "max(struct(load, block)).block AS host"))
+    crowded = keep(posted.where(f"posted >= {flood_from}"))
+    if crowded.isEmpty():
+        return None
+    stars = keep(Lookup(crowded, ["key"]).join(postings).selectExpr("host", "block AS guest").distinct())
+    roots = connected_components(keep(verified_links(blocks, stars, compare)).where("node > root"), keep)
+    members = roots.union(roots.selectExpr("root AS node", "root").distinct()).selectExpr("*", salt_by("node"))
+    large = summarize(members, "root", "count(*) AS members").where(f"members > {flood_from}")
+    return keep(join_back(members, large, "root").select("node", "root"))
+
+
 def with_components(items: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """Add ``n_links`` and ``component_id``, the least ``first_id`` that can be reached. An item's copies all link."""
     roots = connected_components(links.where("node > root"), keep)

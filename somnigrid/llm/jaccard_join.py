@@ -9,6 +9,7 @@ Shingles of a single text come first in the order and match nothing, so they are
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from somnigrid.llm import block_join
 from somnigrid.llm.batches import fingerprint, lengths, run_bounds, text_of
 from somnigrid.llm.shingles import ordered_shingle_sets
 from somnigrid.operators.salted import join_back, salt_by, summarize
+from somnigrid.operators.stack import stack
 from somnigrid.storage import Keep, checkpointed, scratch_tables
 
 SHINGLE_WORDS = 5
@@ -73,37 +75,62 @@ def _similar_members(host_block: pa.ListScalar, guest_block: pa.ListScalar, thre
     return linked
 
 
-def _links(sets: DataFrame, threshold: Fraction, block_items: int, keep: Keep) -> DataFrame:
+def _overlap_needed(threshold: Fraction) -> str:
+    """Expression for the fewest shingles that a set must share with any similar one."""
+    return f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
+
+
+def _posted_blocks(sets: DataFrame, threshold: Fraction, block_items: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The sets in blocks of groups, and the shingles of each block's prefixes."""
     share, whole = threshold.as_integer_ratio()
-    needed = f"(size * {share} + {whole - 1}) div {whole}"
-    # Near copies mostly agree on the least of their frequent shingles, which makes it a good family.
-    prefixed = sets.selectExpr(
-        "*",
-        "size(shared) AS load",
-        f"slice(shared, 1, size(shared) - {needed} + 1) AS prefix",
-        "xxhash64(prefix) AS prefix_hash",
-        "array_min(slice(shared, size(prefix), load)) AS family",
-    )
-    blocks = keep(block_join.in_blocks(prefixed, ["size", "prefix_hash"], _as_groups, _GROUPS_TYPE, block_items))
+    blocks = keep(block_join.in_blocks(sets, ["size", "prefix_hash"], _as_groups, _GROUPS_TYPE, block_items))
 
     # If a shingle is the first that two sets share, what follows it in one set bounds the size of the other.
-    following = f"{needed} + prefix_size - 1 - place"
-    postings = (
+    following = f"{_overlap_needed(threshold)} + prefix_size - 1 - place"
+    return blocks, keep(
         blocks.selectExpr("block", "load", "inline(arrays_zip(content.size, content.prefix))")
         .selectExpr("block", "load", "size", "size(prefix) AS prefix_size", "posexplode(prefix) AS (place, key)")
         .selectExpr("block", "load", "key", "size", f"({following}) * {share + whole} div {share} - size AS reach")
         .groupBy("block", "load", "key")
         .agg(*exprs("min(size) AS size", "max(reach) AS reach"))
     )
+
+
+def _links(sets: DataFrame, threshold: Fraction, block_items: int, flood_from: int | None, keep: Keep) -> DataFrame:
+    """All links, or with ``flood_from`` enough of them to connect the same sets."""
+    # Near copies mostly agree on the least of their frequent shingles, which makes it a good family.
+    prefixed = sets.selectExpr(
+        "*",
+        "size(shared) AS load",
+        f"slice(shared, 1, size(shared) - {_overlap_needed(threshold)} + 1) AS prefix",
+        "xxhash64(prefix) AS prefix_hash",
+        "array_min(slice(shared, size(prefix), load)) AS family",
+    )
+    compare = partial(_similar_members, threshold=threshold)
+    blocks, postings = _posted_blocks(prefixed, threshold, block_items, keep)
+    floods = block_join.find_floods(blocks, postings, compare, flood_from, keep) if flood_from else None
+    if floods is not None:
+        # Each flood becomes one family. No root is negative, so the sign bit keeps all other families apart from them.
+        family = "coalesce(root, family | shiftleft(1L, 63)) AS family"
+        regrouped = prefixed.join(floods, "node", "left").selectExpr("* EXCEPT (family, root)", family)
+        blocks, postings = _posted_blocks(regrouped, threshold, block_items, keep)
     fitting = "host.size <= guest.reach AND guest.size <= host.reach"
-    pairs = block_join.candidate_blocks(blocks, keep(postings), keep, fitting)
-    return keep(block_join.verified_links(blocks, pairs, lambda host, guest: _similar_members(host, guest, threshold)))
+    pairs = block_join.candidate_blocks(blocks, postings, keep, fitting, floods)
+    links = keep(block_join.verified_links(blocks, pairs, compare))
+    return links if floods is None else stack([links, floods])
 
 
 def _classified(
-    docs: DataFrame, id_column: str, text_column: str, width: int, threshold: float, block_items: int, keep: Keep
+    docs: DataFrame,
+    id_column: str,
+    text_column: str,
+    width: int,
+    threshold: float,
+    block_items: int,
+    keep: Keep,
+    flood_from: int | None = None,
 ) -> DataFrame:
-    """Per row: ``id``, ``fingerprint``, ``n_shingles``, ``n_links`` and ``component_id``."""
+    """Per row: ``id``, ``fingerprint``, ``n_shingles``, ``component_id``, and as ``n_links`` its ``_links``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
     bar = Fraction(threshold).limit_denominator(1_000_000)
@@ -132,7 +159,7 @@ def _classified(
     items = keep(twins.selectExpr("*", "monotonically_increasing_id() AS node"))
 
     joinable = sets.where("shared IS NOT NULL").select("item", "size", "shared").dropDuplicates(["item"])
-    links = _links(joinable.join(items.select("item", "node", "copies"), "item"), bar, block_items, keep)
+    links = _links(joinable.join(items.select("item", "node", "copies"), "item"), bar, block_items, flood_from, keep)
 
     by_item = block_join.with_components(items, links, keep).select("item", "salts", "n_links", "component_id")
     by_text = join_back(distinct, by_item, "item").selectExpr(
@@ -176,13 +203,17 @@ def drop_near_duplicates(
     text_column: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    block_items: int = block_join.BLOCK_ITEMS,
+    flood_from: int = block_join.FLOOD_FROM,
 ) -> DataFrame:
     """Of each of the ``jaccard_components``, the row with the least id, with all its columns.
 
     Rows that repeat both id and text stay once. Texts without words link with nothing and so all stay.
+    No links are counted, so near copies that fill ``flood_from`` blocks are not compared with each other once they are
+    known to be connected. Neither that number nor ``block_items`` changes the result.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        classified = _classified(docs, id_column, text_column, shingle_words, threshold, block_join.BLOCK_ITEMS, keep)
+        classified = _classified(docs, id_column, text_column, shingle_words, threshold, block_items, keep, flood_from)
         keys = classified.where("id <=> component_id").selectExpr("struct(id, fingerprint) AS key")
         firsts = checkpointed(keys.distinct())
     key = f"struct({identifier(id_column)} AS id, {fingerprint(text_of(text_column))} AS fingerprint) AS key"

@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from somnigrid.llm import block_join
 from somnigrid.llm.components import connected_components
 from somnigrid.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from somnigrid.storage import scratch_tables
@@ -51,21 +52,48 @@ def corpus():
     return [*enumerate(texts), (3, "one"), (None, "one"), (None, "alone"), (4, "another text under this id")]
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_items"), [(4, "0.85", 512), (5, "0.8", 7)])
-def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold, block_items):
-    rows = corpus()
+def by_all_pairs(rows, width, threshold):
+    """Each row's id, number of shingles, component and number of links."""
     ids, sets = [row[0] for row in rows], [shingles(row[1], width) for row in rows]
 
     def linked(a, b):
         common = len(sets[a] & sets[b])
         return common and Fraction(common, len(sets[a]) + len(sets[b]) - common) >= Fraction(threshold)
 
-    expected = [(i, len(own), least, links) for i, own, (links, least) in zip(ids, sets, components(ids, linked))]
+    return [(i, len(own), least, links) for i, own, (links, least) in zip(ids, sets, components(ids, linked))]
+
+
+@pytest.mark.parametrize(("width", "threshold", "block_items"), [(4, "0.85", 512), (5, "0.8", 7)])
+def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold, block_items):
+    rows = corpus()
+    expected = by_all_pairs(rows, width, threshold)
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").selectExpr("*", "1 AS id", "2 AS component_id")
     found = jaccard_components(docs, shingle_words=width, threshold=float(threshold), block_items=block_items)
     assert Counter(tuples(found)) == Counter(expected)
 
 
+def test_connecting_floods_first_loses_no_link(spark):
+    rows = corpus()
+    firsts = {row for row, (own, _, least, _) in zip(rows, by_all_pairs(rows, 5, "0.8")) if own == least}
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), block_items=3, flood_from=3)
+    assert Counter(tuples(kept)) == Counter(firsts)
+
+
+def test_the_blocks_of_a_flood_are_not_paired_with_each_other(spark, monkeypatch):
+    verified_links, pairs_per_block = block_join.verified_links, []
+
+    def watched(blocks, pairs, compare):
+        pairs_per_block.append(pairs.count() / blocks.count())
+        return verified_links(blocks, pairs, compare)
+
+    monkeypatch.setattr(block_join, "verified_links", watched)
+    words = made_up_words(400, 0)
+    texts = [" ".join(words[:place] + words[place + 1 :]) for place in range(400)]
+    kept = drop_near_duplicates(documents(spark, texts), block_items=4, flood_from=8)
+    assert tuples(kept.select("doc_id")) == [(0,)]
+    assert sum(pairs_per_block) < 10 and pairs_per_block[-1] <= 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(made_up_words(100, 0))
     docs = documents(spark, [text + " more", text, "other", None, ""], "key", "row", "fingerprint")
