@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.llm.boosted_trees import Forest
 from somnigrid.llm.bpe import ByteVocabulary
+from somnigrid.llm.document_ids import DocumentEncoder
 from somnigrid.llm.quality import fit_quality
 from somnigrid.llm.token_counts import PieceVocabulary
 from somnigrid.llm.toxicity import ToxicityModel
@@ -47,3 +48,8 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> ByteVocabulary:
 def piece_vocabulary(tokenizer_dir: str | None = None) -> PieceVocabulary:
     """The SentencePiece vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return PieceVocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
+    """The word-level BPE in a folder, by default the one that ``TOKENIZER_DIR`` names. Id 1 ends a document."""
+    return DocumentEncoder(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)

@@ -10,6 +10,7 @@ from somnigrid.llm.batches import text_of
 from somnigrid.llm.decontamination import with_contamination
 from somnigrid.llm.embedding_dedup import embedding_components
 from somnigrid.llm.jaccard_join import jaccard_components
+from somnigrid.llm.packing import pack
 from somnigrid.llm.quality import with_quality
 from somnigrid.llm.sharding import write_shards
 from somnigrid.llm.token_counts import longest_prefix_within, with_token_counts
@@ -102,3 +103,11 @@ def archive_round_trip(spark: SparkSession, corpus_dir: str, output_dir: str | N
         "record_type",
         "refers_to",
     )
+
+
+def packed_documents(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents with their lexical neighbours into windows of 2,048 tokens; each piece's place and CRC-32."""
+    pieces = pack(_texts(spark, corpus_dir), corpus.document_encoder(tokenizer_dir))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
