@@ -20,7 +20,7 @@ _KINDS[list(whitespace.encode())] = _SPACE
 _KINDS[list(ascii_letters.encode())] = _LETTER
 _KINDS[list(b'!"#$%&()*,.:;?')] = _MARK
 
-_PROBE = "It's  one,\ttwo.\r\n Thrée!? \v\f'll 4.5 ́x a\"b a#b a$b a%b a&b a(b a)b a*b a:b a;b a?b "
+_PROBE = "It's  one,\ttwo.\r\n Thrée!? \v\f'll 4.5 \u0301x a\"b a#b a$b a%b a&b a(b a)b a*b a:b a;b a?b "
 _SPLIT_BYTES = 1 << 20
 _WORDS_PER_CALL = 1000
 _REMEMBERED_BYTES = 64 << 20

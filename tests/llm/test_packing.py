@@ -55,7 +55,7 @@ def sequence_sizes(pieces):
     return sizes
 
 
-FRAGMENTS = [*"aZsé5'.,!<|> \t\n\x0b\x1c\x85\xa0̸́ΣİJ̌中", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZsé5'.,!<|> \t\n\x0b\x1c\x85\xa0\u0301\u0338ΣİJ\u030c中", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(deadline=None, max_examples=300)
