@@ -14,6 +14,7 @@ from somnigrid.operators.time_joins import overlapping_spans
 from somnigrid.sources.catalog import classify_files
 from somnigrid.sources.schemas import FILE_KEYS, WHOLE_FILE_TABLES
 from somnigrid.sources.study import Study, open_study
+from somnigrid.sources.whole_files import fingerprints
 from somnigrid.storage import checkpointed
 
 EXPECTED_EXPORTS = (*paths.CHANNELS, *(device for device in paths.RAW_EXPORTS if device != "empatica"))
@@ -47,12 +48,7 @@ def _fingerprints(study: Study) -> DataFrame:
     of_rows = study["empatica_channels"].groupBy(*FILE_KEYS).agg(
         *exprs(f"concat_ws(' ', count(*), {sums}) AS fingerprint")
     )
-    by_table = {
-        "empatica_channels": of_rows,
-        **{
-            name: study[name].selectExpr(*FILE_KEYS, "sha2(csv_text, 256) AS fingerprint") for name in WHOLE_FILE_TABLES
-        },
-    }
+    by_table = {"empatica_channels": of_rows, **{name: fingerprints(study[name]) for name in WHOLE_FILE_TABLES}}
     return stack(files.selectExpr(f"'{name}' AS table_name", "*") for name, files in by_table.items())
 
 

@@ -20,15 +20,21 @@ def polar_recordings(spark: SparkSession, study_dir: str) -> DataFrame:
     )
     cells = f"transform(body, line -> get({csv_text.cells('line')}, rate_at))"
     rates = f"transform({cells}, cell -> {csv_text.number(csv_text.unquoted('cell'))})"
-    return evaluated_once(located, "rate_at").selectExpr(
+    valid = f"size(filter({rates}, rate -> {is_valid_bpm('rate')}))"
+    counted = (
+        evaluated_once(located, "rate_at")
+        .groupBy("source_file", "subject_id", "sport", "start_t")
+        .agg(*exprs("sum(size(body)) AS sample_count", f"sum({valid}) AS valid_count"))
+    )
+    return counted.selectExpr(
         "source_file",
         "subject_id",
         "nullif(sport, '') AS sport",
         f"{timestamp('start_t')} AS start_ts",
-        f"{timestamp(f'start_t + size(body) * {SECOND}L')} AS end_ts",
-        "bigint(size(body)) AS sample_count",
-        f"bigint(size(filter({rates}, rate -> {is_valid_bpm('rate')}))) AS valid_count",
-        "CASE WHEN start_t IS NULL THEN 'bad_start' WHEN size(body) = 0 THEN 'empty' ELSE 'ok' END AS status",
+        f"{timestamp(f'start_t + sample_count * {SECOND}')} AS end_ts",
+        "sample_count",
+        "valid_count",
+        "CASE WHEN start_t IS NULL THEN 'bad_start' WHEN sample_count = 0 THEN 'empty' ELSE 'ok' END AS status",
     )
 
 
@@ -36,14 +42,14 @@ def emfit_column_profile(spark: SparkSession, study_dir: str) -> DataFrame:
     """Every field that the bed sensor's headers name: how widespread it is, and which numbers it holds."""
     first_places = "transform(header, (name, place) -> IF(array_position(header, name) = place + 1, name, NULL))"
     sections = split_sections(open_study(spark, study_dir)["emfit_files"])
-    files = evaluated_once(sections.selectExpr("subject_id", "body", f"{first_places} AS names"), "names")
+    files = evaluated_once(sections.selectExpr("*", f"{first_places} AS names"), "names")
     in_headers = (
-        files.selectExpr("subject_id", "size(body) AS lines", "posexplode(names) AS (place, field_name)")
+        files.selectExpr("subject_id", "piece_no", "size(body) AS lines", "posexplode(names) AS (place, field_name)")
         .where("field_name IS NOT NULL")
         .groupBy("field_name")
         .agg(
             *exprs(
-                "count(*) AS file_count",
+                "count_if(piece_no = 0) AS file_count",
                 "count(DISTINCT subject_id) AS subject_count",
                 "count(DISTINCT place) AS position_count",
                 "sum(lines) AS line_count",

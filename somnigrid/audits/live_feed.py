@@ -23,9 +23,10 @@ def reconcile_live_feed(spark: SparkSession, study_dir: str, output_dir: str | N
     """
     outputs = Outputs(spark, output_dir)
     study = outputs.open_study(study_dir, tables=["empatica_channels", "empatica_feed"])
-    exported = empatica.samples(study["empatica_channels"]).selectExpr(*_SAMPLE, "true AS is_exported")
+    timed = empatica.samples(study["empatica_channels"], watch=study.watch("empatica_channels"))
+    exported = timed.selectExpr(*_SAMPLE, "true AS is_exported")
     samples = checkpointed(
-        stack([exported, empatica.feed_samples(study["empatica_feed"])])
+        stack([exported, empatica.feed_samples(study["empatica_feed"], study.watch("empatica_feed"))])
         .groupBy(*_SAMPLE)
         .agg(
             *exprs(

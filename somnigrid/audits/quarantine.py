@@ -1,4 +1,4 @@
-"""Setting aside the records that cannot be placed in time, which every other job silently skips."""
+"""Setting aside the records that cannot be placed in time, which every other job skips."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def rejected_records(table: str, raw: DataFrame) -> DataFrame:
         reason = f"IF(start_t IS NULL, {reason}, 'out_of_range')"
     elif table == "emfit_files":
         rejected = emfit.records(raw).where(unreadable)
-        written, reason = "clock_text", f"IF(epoch_seconds IS NULL AND clock_text != '', 'malformed', {reason})"
+        written, reason = "clock_text", emfit.CLOCK_FAULT
     else:
         rejected, record = raw.where(unreadable), f"to_json(struct(* EXCEPT ({', '.join(FILE_KEYS)})))"
     return rejected.selectExpr(
@@ -48,13 +48,23 @@ def _record_counts(table: str, raw: DataFrame) -> DataFrame:
 
 
 def quarantine_unreadable_rows(spark: SparkSession, study_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all records with an unreadable time to the quarantine, and count them per file from what is stored."""
+    """Write all records with an unreadable time to the quarantine, and count them per file from what is stored.
+
+    In a tree of exports, the lines with too many fields or an unclosed quote go there too.
+    """
     study, path = open_study(spark, study_dir), Outputs(spark, output_dir).path("quarantine")
-    stack(rejected_records(table, study[table]) for table in RECORDING_TABLES).write.parquet(path, mode="overwrite")
+    malformed = [
+        lines.selectExpr(f"'{table}' AS table_name", *FILE_KEYS, "reason", "record")
+        for table in RECORDING_TABLES
+        for lines in study.malformed_lines(table)
+    ]
+    unreadable = (rejected_records(table, study[table]) for table in RECORDING_TABLES)
+    stack([*unreadable, *malformed]).write.parquet(path, mode="overwrite")
     stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
     rejects = stored.selectExpr("table_name", *FILE_KEYS, "0 AS records", "1 AS rejects")
+    unparsed = (lines.selectExpr("table_name", *FILE_KEYS, "1 AS records", "0 AS rejects") for lines in malformed)
     return (
-        stack([rejects, *(_record_counts(table, study[table]) for table in RECORDING_TABLES)])
+        stack([rejects, *unparsed, *(_record_counts(table, study[table]) for table in RECORDING_TABLES)])
         .groupBy("table_name", *FILE_KEYS)
         .agg(*exprs("sum(records) AS record_count", "sum(rejects) AS rejected_count"))
         .where("rejected_count > 0")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -11,20 +12,29 @@ from pyspark.sql import SparkSession
 from somnigrid.functions.clocks import UTC
 from somnigrid.jobs import BATCH_JOBS, LIVE_JOBS
 from somnigrid.plans.csv_export import write_device_files, write_training_files
+from somnigrid.plans.in_place import prepare_in_place
 from somnigrid.plans.ingest import tree_to_tables
 from somnigrid.plans.preprocess import preprocess_devices, stored_devices
 from somnigrid.plans.protocol import Matching
 from somnigrid.plans.refresh import refresh_after_uploads
+from somnigrid.plans.release_changes import compare_releases
 from somnigrid.plans.resume import continue_cohort_run
 from somnigrid.plans.segmentation import phases_to_publish, segment_stored_devices
 from somnigrid.plans.training_set import prepare_cohort, publish, training_manifest
+from somnigrid.plans.tree_sync import sync_tree
+from somnigrid.releases import Releases
 from somnigrid.session import build_session
 from somnigrid.sinks.outputs import Outputs
+from somnigrid.sources.dropped_rows import STRICT_SETTING
 
 _ARGUMENTS = {
     "study": {"help": "a tree of vendor CSV exports, or a folder of raw Parquet tables"},
     "output": {"help": "the folder for the stored tables"},
     "tables": {"help": "a new folder for the raw Parquet tables"},
+    "table": {"help": "the folder of one stored table, such as OUT/training_set"},
+    "earlier": {"type": int, "help": "the number of a release"},
+    "later": {"type": int, "help": "the number of the release to compare it with"},
+    "--keep": {"type": int, "default": 2, "help": "how many of the latest releases are to stay readable (default: 2)"},
     "inbox": {"help": "the folder in which Parquet files arrive, under the name of their raw table"},
     "job": {"choices": sorted(BATCH_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
     "live_job": {"choices": sorted(LIVE_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
@@ -85,6 +95,27 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{refreshed} subjects refreshed")
 
 
+def _prepare_in_place(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run all three stages and write their CSV files into the study's own tree."""
+    prepare_in_place(spark, args.study, args.output_dir, args.zone, args.subjects, args.matching).show(truncate=False)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a store of all raw records in step with a tree, opening only new or changed exports."""
+    sync_tree(spark, args.study, args.output).groupBy("change_kind").count().show()
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the seconds that differ between two releases of the training set."""
+    compare_releases(Outputs(spark, args.output), args.earlier, args.later).show()
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a stored table that its latest releases do not need."""
+    for folder in Releases(spark, args.table).unused_folders(args.keep):
+        print(folder)
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse a tree of vendor exports once into raw Parquet tables."""
     tree_to_tables(spark, args.study, args.tables)
@@ -108,12 +139,16 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], list[str]]] = {
     "prepare": (_prepare, ["study", "output", "--zone", "--subjects", "--matching"]),
+    "prepare-in-place": (_prepare_in_place, ["study", "--output-dir", "--zone", "--subjects", "--matching"]),
     "preprocess": (_preprocess, ["study", "output", "--zone", "--subjects"]),
     "segment": (_segment, ["study", "output", "--subjects", "--matching"]),
     "publish": (_publish, ["output"]),
     "export-csv": (_export_csv, ["output"]),
     "resume": (_resume, ["study", "output", "--instalments", "--stop-after", "--zone", "--matching"]),
     "refresh": (_refresh, ["study", "output", "--since", "--zone", "--matching"]),
+    "compare": (_compare, ["output", "earlier", "later"]),
+    "unused": (_unused, ["table", "--keep"]),
+    "sync": (_sync, ["study", "output"]),
     "convert": (_convert, ["study", "tables"]),
     "run": (_run, ["job", "study", "--output-dir", "--save"]),
     "live": (_live, ["live_job", "inbox", "output", "--every"]),
@@ -123,6 +158,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], l
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="somnigrid", description="Prepare and analyse a wearable sleep study.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--strict", action="store_true", help="release no table that would drop a malformed time")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -135,4 +171,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    args.action(build_session(args.master), args)
+    logging.basicConfig()
+    logging.getLogger("somnigrid").setLevel(logging.INFO)
+    args.action(build_session(args.master, {STRICT_SETTING: "true"} if args.strict else None), args)

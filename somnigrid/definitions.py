@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, in DuckDB's dialect.
 
 Each ``.sql`` file lies beside the job that it defines and states the result in the simplest way, with no thought
-for scale. The tests hold the Spark jobs to them. A file names the definitions that it reads in a ``-- uses:`` line.
+for scale. The tests hold the Spark jobs to them. A file names the definitions that it reads in a ``-- uses:`` line,
+or has ``<<name>>`` where one is to be worked out anew, over whatever the tables' names mean at that place.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_EMBEDS = re.compile(r"<<(\w+)>>")
 
 
 def _gather(name: str, texts: dict[str, str]) -> None:
@@ -20,7 +22,7 @@ def _gather(name: str, texts: dict[str, str]) -> None:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 _gather(used, texts)
-        texts[name] = text
+        texts[name] = _EMBEDS.sub(lambda match: definition(match[1]), text)
 
 
 def definition(name: str) -> str:

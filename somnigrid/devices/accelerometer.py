@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions.activity import CUT_POINTS, label_of, level_code
-from somnigrid.functions.clocks import EpochSeconds, timestamp
+from somnigrid.functions.clocks import EpochSeconds, Watch, timestamp, unwatched
 from somnigrid.functions.expressions import double, exprs
 from somnigrid.functions.measures import finite, norm
 from somnigrid.operators.blocks import BLOCK, CROWDED_BLOCK_ROWS, OWN_BLOCK, earlier_blocks, in_block, with_copies
@@ -66,10 +66,10 @@ class FileHours:
         return cls(counts, not counts.where(f"n > {crowded_above}").isEmpty())
 
 
-def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable time, with their axes in g and null where missing."""
     scaled = (f"{finite(axis)} / {COUNTS_PER_G} AS {axis}" for axis in AXES)
-    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "ts_machine", "t", *scaled, *extras)
+    return CLOCK.place(raw, watch).selectExpr(*FILE_KEYS, "ts_machine", "t", *scaled, *extras)
 
 
 def complete_samples(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnigrid.functions.clocks import AssembledClock, timestamp
+from somnigrid.functions.clocks import AssembledClock, Watch, timestamp, unwatched
 from somnigrid.functions.measures import finite
 from somnigrid.operators.blocks import all_blocks, block_summary
 from somnigrid.sinks.outputs import Outputs
@@ -30,15 +30,15 @@ def first_export(raw: DataFrame) -> DataFrame:
     return blocked.join(chosen, ["block", *FILE_KEYS], "semi").drop("block")
 
 
-def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable time; ``hr`` is null where it is missing."""
-    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr", *extras)
+    return CLOCK.place(raw, watch).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr", *extras)
 
 
 def normalize(study: Study, all_exports: bool = False) -> DataFrame:
     """The unmasked heart rates of each subject's first export, or of all exports."""
     raw, extras = study.with_extras("applewatch_rows")
-    timed = samples(raw if all_exports else first_export(raw), extras)
+    timed = samples(raw if all_exports else first_export(raw), extras, study.watch("applewatch_rows"))
     return timed.selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_applewatch", *extras)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnigrid.functions.clocks import AssembledClock, timestamp
+from somnigrid.functions.clocks import AssembledClock, Watch, timestamp, unwatched
 from somnigrid.functions.measures import finite
 from somnigrid.functions.paths import is_auxiliary
 from somnigrid.sources.schemas import FILE_KEYS
@@ -16,16 +16,17 @@ from somnigrid.sources.study import Study, open_study
 CLOCK = AssembledClock("substring_index(ts_text, '.', 1)", fields=("ts_text",))
 
 
-def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable time, without the noisy working copies; ``hr`` is null where it is missing."""
     final = raw.where(f"NOT {is_auxiliary('source_file')}")
-    return CLOCK.place(final).selectExpr(*FILE_KEYS, "t", f"{finite('hr_biosignalsplux')} AS hr", *extras)
+    return CLOCK.place(final, watch).selectExpr(*FILE_KEYS, "t", f"{finite('hr_biosignalsplux')} AS hr", *extras)
 
 
 def normalize(study: Study) -> DataFrame:
     """The ECG's unmasked heart rates, by whole second, with the file that each came from."""
     raw, extras = study.with_extras("ecg_rows")
-    return samples(raw, extras).selectExpr(*FILE_KEYS, f"{timestamp()} AS ts", "hr AS hr_biosignalsplux", *extras)
+    timed = samples(raw, extras, study.watch("ecg_rows"))
+    return timed.selectExpr(*FILE_KEYS, f"{timestamp()} AS ts", "hr AS hr_biosignalsplux", *extras)
 
 
 def import_external_tables(spark: SparkSession, study_dir: str) -> DataFrame:

@@ -7,59 +7,49 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.clocks import UTC, EpochSeconds, timestamp
+from somnigrid.functions.clocks import UTC, EpochSeconds, Watch, timestamp, unwatched
 from somnigrid.functions.expressions import evaluated_once
 from somnigrid.functions.measures import finite
 from somnigrid.sinks.outputs import Outputs
-from somnigrid.sources.extra_fields import FieldNames, unknown_fields
+from somnigrid.sources.extra_fields import FURTHER, suffixed_places
 from somnigrid.sources.schemas import FILE_KEYS
 from somnigrid.sources.study import Study
 from somnigrid.sources.whole_files import data_lines, split_sections
 
 CLOCK_FIELD = "timestamp_from_machine"
 CLOCK = EpochSeconds("epoch_seconds")
+CLOCK_FAULT = f"IF(epoch_seconds IS NULL AND clock_text != '', 'malformed', {CLOCK.fault})"
 
 # The column that each of the sensor's known fields fills: heart rate, breaths per minute and movement.
 MEASURE_FIELDS = {"hr_emfitqs": "HR", "rr_emfitqs": "RR", "act_emfitqs": "act"}
 
 
-def records(files: DataFrame, fields: Mapping[str, str] | None = None, further: Sequence[str] = ()) -> DataFrame:
+def records(files: DataFrame, fields: Mapping[str, str] | None = None, keep_extras: bool = False) -> DataFrame:
     """The ``data_lines``, each with its clock as ``clock_text`` and ``epoch_seconds``."""
-    lines = data_lines(split_sections(files), {"clock_text": CLOCK_FIELD, **(fields or {})}, further)
+    further_at = suffixed_places([CLOCK_FIELD, *MEASURE_FIELDS.values()], "_emfitqs") if keep_extras else None
+    lines = data_lines(split_sections(files), {"clock_text": CLOCK_FIELD, **(fields or {})}, further_at)
     return evaluated_once(lines.selectExpr("*", f"{csv_text.number('clock_text')} AS epoch_seconds"), "epoch_seconds")
 
 
 def samples(
-    files: DataFrame, measures: Sequence[str] = tuple(MEASURE_FIELDS), further: Sequence[str] = ()
+    files: DataFrame,
+    measures: Sequence[str] = tuple(MEASURE_FIELDS),
+    keep_extras: bool = False,
+    watch: Watch = unwatched,
 ) -> DataFrame:
-    """The lines with a readable time, with the known ``measures`` as numbers and any ``further`` fields as text."""
-    texts = ["further"] if further else []
-    parsed = records(files, {column: MEASURE_FIELDS[column] for column in measures}, further).selectExpr(
-        *FILE_KEYS, "epoch_seconds", *(f"{csv_text.number(column)} AS {column}" for column in measures), *texts
-    )
-    timed = CLOCK.place(evaluated_once(parsed, *measures, *texts))
-    return timed.selectExpr(*FILE_KEYS, "t", *(f"{finite(column)} AS {column}" for column in measures), *texts)
-
-
-def extra_fields(files: DataFrame, names: FieldNames) -> dict[str, str]:
-    """``column: field`` for all further header fields of the files that have a clock."""
-    headers = (
-        files.selectExpr(f"{csv_text.names(csv_text.first_line('csv_text'))} AS header")
-        .transform(evaluated_once, "header")
-        .where(f"array_contains(header, '{CLOCK_FIELD}')")
-    )
-    fields = unknown_fields(headers, [CLOCK_FIELD, *MEASURE_FIELDS.values()])
-    return names.assign("emfitqs", {field: (field, "_emfitqs") for field in fields})
+    """The lines with a readable time, with the known ``measures`` as numbers, and on request the ``further`` fields."""
+    extras = [FURTHER] if keep_extras else []
+    numbers = (f"{csv_text.number(column)} AS {column}" for column in measures)
+    lines = records(files, {column: MEASURE_FIELDS[column] for column in measures}, keep_extras)
+    parsed = lines.selectExpr(*FILE_KEYS, "clock_text", "epoch_seconds", *numbers, *extras)
+    timed = CLOCK.place(watch(evaluated_once(parsed, *measures, *extras), f"IF({CLOCK.readable}, NULL, {CLOCK_FAULT})"))
+    return timed.selectExpr(*FILE_KEYS, "t", *(f"{finite(column)} AS {column}" for column in measures), *extras)
 
 
 def normalize(study: Study, zone: str = UTC, keep_extras: bool = True) -> DataFrame:
-    """One row per line with a readable time, with the known measures unmasked and any further fields as text."""
-    files = study["emfit_files"]
-    extras = extra_fields(files, study.field_names) if keep_extras else {}
-    rows = samples(files, further=list(extras.values())).selectExpr(
-        "subject_id", timestamp("t", zone), *MEASURE_FIELDS, *(f"further[{place}]" for place in range(len(extras)))
-    )
-    return rows.toDF("subject_id", "ts", *MEASURE_FIELDS, *extras)
+    """One row per line with a readable time, with the known measures unmasked and the further fields suffixed."""
+    timed = samples(study["emfit_files"], keep_extras=keep_extras, watch=study.watch("emfit_files"))
+    return timed.selectExpr("subject_id", f"{timestamp('t', zone)} AS ts", "* EXCEPT (subject_id, source_file, t)")
 
 
 def normalize_emfit(

@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from somnigrid.devices import accelerometer
 from somnigrid.devices.accelerometer import CLOCK, EpochRule, FileHours
-from somnigrid.functions.clocks import MINUTE, UTC, second_of, timestamp
+from somnigrid.functions.clocks import DAY, MINUTE, UTC, Watch, floor_to, second_of, timestamp, unwatched
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.functions.measures import bpm_from_interval, finite, valid_bpm
 from somnigrid.operators.align import align_channels, align_crowded_channels
 from somnigrid.operators.blocks import OWN_BLOCK
 from somnigrid.operators.lookup import Lookup
-from somnigrid.operators.ranges import balanced_bounds, in_ranges
 from somnigrid.operators.stack import stack
-from somnigrid.session import task_count, together
+from somnigrid.session import task_count
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_time_range
-from somnigrid.sources.schemas import FILE_KEYS, RESERVED_COLUMNS, WRISTBAND_TABLES
+from somnigrid.sources.extra_fields import FURTHER
+from somnigrid.sources.schemas import FILE_KEYS, WRISTBAND_TABLES
 from somnigrid.sources.study import Study
 from somnigrid.storage import checkpointed
 
@@ -34,25 +35,27 @@ CHANNEL_COLUMNS = {
     "Tmp": "temp_empatica",
 }
 
-_INSTANT = ("ts", "subject_id", "ts_machine", "minute")
+_INSTANT = ("ts", "subject_id", "ts_machine", "minute", "day")
+_DAY = f"floor(minute / {DAY // MINUTE}) AS day"
 _ALIGNED = {"Acc": ("acc", "axes"), **{channel: (column, "reading") for channel, column in CHANNEL_COLUMNS.items()}}
 
 # A working wristband sends about 6,400 rows a minute. Far more means a frozen clock or a flood of copies.
 CROWDED_MINUTE_ROWS = 100_000
+CROWDED_DAY_ROWS = 20_000_000
 
 # A sample's reading, with impossible heart rates masked.
 MASKED_READING = f"IF(channel = 'Hr', {valid_bpm('reading')}, reading)"
 
 
-def samples(raw: DataFrame, *channels: str, extras: Sequence[str] = ()) -> DataFrame:
+def samples(raw: DataFrame, *channels: str, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable time of the given channels, or of all; ``reading`` is null where it is missing."""
-    timed = CLOCK.place(raw.where(f"channel IN ({strings(channels)})") if channels else raw)
+    timed = CLOCK.place(raw.where(f"channel IN ({strings(channels)})") if channels else raw, watch)
     return timed.selectExpr(*FILE_KEYS, "channel", "ts_machine", "t", f"{finite('reading')} AS reading", *extras)
 
 
-def feed_samples(feed: DataFrame) -> DataFrame:
+def feed_samples(feed: DataFrame, watch: Watch = unwatched) -> DataFrame:
     """The live feed's rows with a readable time, and when they reached the server as ``arrived_t``."""
-    return CLOCK.place(feed).selectExpr(
+    return CLOCK.place(feed, watch).selectExpr(
         "subject_id", "channel", "t", f"{finite('reading')} AS reading", f"{second_of('arrived_at')} AS arrived_t"
     )
 
@@ -62,65 +65,66 @@ def signal(raw: DataFrame, channel: str, usable: str = "reading IS NOT NULL") ->
     return samples(raw, channel).where(usable).groupBy("t", "subject_id").agg(*exprs("min(reading) AS reading"))
 
 
-def stamps(study: Study, *channels: str) -> DataFrame:
+def stamps(study: Study, *channels: str, is_watched: bool = False) -> DataFrame:
     """When each wristband row was taken: the given channels, or all, and the accelerometer as channel ``Acc``."""
-    movement = accelerometer.samples(study["empatica_acc"]).selectExpr(
+    watches = [study.watch(name) if is_watched else unwatched for name in WRISTBAND_TABLES]
+    movement = accelerometer.samples(study["empatica_acc"], watch=watches[0]).selectExpr(
         *FILE_KEYS, "'Acc' AS channel", "ts_machine", "t"
     )
-    return samples(study["empatica_channels"], *channels).drop("reading").unionByName(movement)
+    return samples(study["empatica_channels"], *channels, watch=watches[1]).drop("reading").unionByName(movement)
 
 
 def _local_minute(zone: str) -> str:
-    return f"{'t' if zone == UTC else second_of(timestamp('t', zone))} div {MINUTE} AS minute"
+    local = "t" if zone == UTC else floor_to(MINUTE, second_of(timestamp("t", zone)))
+    return f"{local} div {MINUTE} AS minute"
 
 
 def _census(study: Study, zone: str) -> DataFrame:
     """The number ``n`` of rows per subject and minute, and for the accelerometer per file and hour as well."""
     keys = ("subject_id", "IF(channel = 'Acc', source_file, NULL) AS source_file", f"{OWN_BLOCK} AS block")
-    counted = stamps(study, *CHANNEL_COLUMNS).groupBy(*exprs(*keys, _local_minute(zone)))
+    counted = stamps(study, *CHANNEL_COLUMNS, is_watched=True).groupBy(*exprs(*keys, _local_minute(zone)))
     return checkpointed(counted.agg(*exprs("count(*) AS n")))
 
 
-def _stacked_channels(study: Study, zone: str, rule: EpochRule, hours: FileHours) -> tuple[DataFrame, list[str]]:
+def _stacked_channels(study: Study, zone: str, rule: EpochRule, hours: FileHours) -> DataFrame:
     """All eight channels' rows, each with its instant and either the accelerometer's ``axes`` or a ``reading``.
 
-    If there are further fields, whose names are returned too, both of those also hold the array ``further``.
+    If there are further fields, both of those also hold their entries, which unlike a map can be compared.
     """
     tables = [study.with_extras(name) for name in WRISTBAND_TABLES]
-    names = sorted({name for _, own in tables for name in own})
-    extras = ["further"] if names else []
+    extras = max(own for _, own in tables)
 
-    def packed(raw: DataFrame, own: list[str]) -> DataFrame:
-        values = ", ".join(f"string({name if name in own else 'NULL'})" for name in names)
-        return raw.selectExpr(*raw.columns[: len(raw.columns) - len(own)], f"array({values}) AS further")
+    def with_entries(raw: DataFrame, own: list[str]) -> DataFrame:
+        return raw.withColumn(FURTHER, F.map_entries(FURTHER if own else F.lit(None).cast("MAP<STRING, STRING>")))
 
-    movement, others = (packed(raw, own) if names else raw for raw, own in tables)
+    movement, others = (with_entries(raw, own) if extras else raw for raw, own in tables)
     axes = f"struct({', '.join([*accelerometer.AXES, *accelerometer.LEVEL_COLUMNS, *extras])}) AS axes"
     labelled = accelerometer.labelled_samples(movement, rule, hours, extras).selectExpr("*", "'Acc' AS channel", axes)
-    stacked = stack([labelled, samples(others, *CHANNEL_COLUMNS, extras=extras)]).selectExpr(
+    return stack([labelled, samples(others, *CHANNEL_COLUMNS, extras=extras)]).selectExpr(
         f"{timestamp('t', zone)} AS ts",
         "subject_id",
         "ts_machine",
         _local_minute(zone),
+        _DAY,
         "channel",
         "axes",
-        "struct(reading, further) AS reading" if names else "reading",
+        f"struct(reading, {FURTHER}) AS reading" if extras else "reading",
     )
-    return stacked, names
 
 
-def _as_table(aligned: DataFrame, further: list[str]) -> DataFrame:
-    readings = {column: f"{column}.reading" if further else column for column in CHANNEL_COLUMNS.values()}
+def _as_table(aligned: DataFrame) -> DataFrame:
+    has_further = FURTHER in aligned.schema["acc"].dataType.names
+    readings = {column: f"{column}.reading" if has_further else column for column in CHANNEL_COLUMNS.values()}
+    of_channels = f"array_compact(array({', '.join(f'{column}.{FURTHER}' for column, _ in _ALIGNED.values())}))"
+    merged = "(fields, own) -> map_zip_with(fields, map_from_entries(own), (name, one, other) -> coalesce(one, other))"
+    further = f"aggregate({of_channels}, CAST(map() AS MAP<STRING, STRING>), {merged}) AS {FURTHER}"
     return aligned.selectExpr("*", "acc.*").selectExpr(
         "subject_id",
         "ts",
         *accelerometer.FEATURES,
         *(f"{reading} AS {column}" for column, reading in readings.items()),
         f"{bpm_from_interval(readings['ibi_empatica'])} AS hr_ibi_empatica",
-        *(
-            f"coalesce({', '.join(f'{column}.further[{place}]' for column, _ in _ALIGNED.values())}) AS {name}"
-            for place, name in enumerate(further)
-        ),
+        *([further] if has_further else []),
     )
 
 
@@ -128,32 +132,37 @@ def normalize(
     study: Study,
     zone: str = UTC,
     rule: EpochRule = EpochRule(),
-    in_time_ranges: bool = True,
+    in_days: bool = True,
     crowded_above: int = CROWDED_MINUTE_ROWS,
 ) -> DataFrame:
     """The channels of each subject, matched on exactly equal receiver stamps, plus heart rate from beat intervals.
 
     Stamps are matched before they are rounded to microseconds, and repeated stamps multiply as in a join. An absent
-    channel gives nulls, and further fields travel with their rows. The one shuffle that lines up the channels keeps
-    each second's rows together, and with ``in_time_ranges`` it also serves a time-ordered write. The raw tables are
-    read twice: one narrow count gives the epochs' offsets, the crowded minutes and the bounds of the ranges.
+    channel gives nulls, and further fields travel with their rows. The raw tables are read twice: one narrow count
+    gives the epochs' offsets and the crowded days. The one shuffle that lines up the channels goes by subject and
+    minute, or ``in_days``, which also serves a time-ordered write. Only a crowded day takes another way: its subject's
+    rows are read apart, its crowded minutes are spread, and it is cut into time ranges.
     """
-    census, tasks = _census(study, zone), task_count(study.spark)
+    census, tasks, day_keys = _census(study, zone), task_count(study.spark), ["day", "subject_id"]
     minutes = census.groupBy("minute", "subject_id").agg(*exprs("sum(n) AS n"))
-    overfull = minutes.where(f"n > {crowded_above}")
-    is_crowded, bounds = together(
-        study.spark, lambda: not overfull.isEmpty(), lambda: in_time_ranges and balanced_bounds(minutes, tasks)
-    )
+    is_crowded = f"max(n) > {crowded_above} OR sum(n) > {CROWDED_DAY_ROWS} AS is_crowded"
+    overfull = minutes.groupBy(*exprs(_DAY, "subject_id")).agg(*exprs(is_crowded)).where("is_crowded")
     hours = census.where("source_file IS NOT NULL").groupBy("block", *FILE_KEYS).agg(*exprs("sum(n) AS n"))
-    rows, further = _stacked_channels(study, zone, rule, FileHours(hours, is_crowded))
-    if is_crowded:
-        crowded = Lookup(overfull, ["minute", "subject_id"])
-        usual = align_channels(crowded.not_matching(rows), _INSTANT, _ALIGNED)
-        aligned = usual.unionByName(align_crowded_channels(crowded.matching(rows), _INSTANT, _ALIGNED))
-        return _as_table(by_time_range(aligned) if in_time_ranges else aligned, further)
-    if in_time_ranges:
-        return _as_table(align_channels(in_ranges(rows, bounds), [*_INSTANT, "range_no"], _ALIGNED), further)
-    return _as_table(align_channels(rows.repartition(tasks, "minute", "subject_id"), _INSTANT, _ALIGNED), further)
+
+    def lined_up(rows: DataFrame) -> DataFrame:
+        return align_channels(rows.repartition(tasks, "day" if in_days else "minute", "subject_id"), _INSTANT, _ALIGNED)
+
+    if overfull.isEmpty():
+        return _as_table(lined_up(_stacked_channels(study, zone, rule, FileHours(hours, False))))
+    days = Lookup(overfull.select(day_keys), day_keys)
+    subjects = Lookup(days.table.select("subject_id").distinct(), ["subject_id"])
+    crowded = Lookup(minutes.where(f"n > {crowded_above}"), ["minute", "subject_id"])
+    usual = _stacked_channels(study.narrowed(subjects.not_matching), zone, rule, FileHours(hours, False))
+    theirs = checkpointed(_stacked_channels(study.choosing(subjects), zone, rule, FileHours(hours, True)))
+    around = align_channels(crowded.not_matching(days.matching(theirs)), _INSTANT, _ALIGNED)
+    aside = around.unionByName(align_crowded_channels(crowded.matching(theirs), _INSTANT, _ALIGNED))
+    rest = lined_up(usual.unionByName(days.not_matching(theirs)))
+    return _as_table(rest.unionByName(by_time_range(aside) if in_days else aside))
 
 
 def normalize_empatica(
@@ -166,5 +175,4 @@ def normalize_empatica(
     """Store the wristband's aligned table per subject, in time order and with all fields; return the known ones."""
     outputs = Outputs(spark, output_dir)
     study = outputs.open_study(study_dir, subjects, WRISTBAND_TABLES)
-    stored = outputs.store_device("empatica", normalize(study, zone), study)
-    return stored.select([name for name in stored.columns if name in RESERVED_COLUMNS])
+    return outputs.store_device("empatica", normalize(study, zone), study).drop(FURTHER)

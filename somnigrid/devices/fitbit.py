@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions.activity import label_of, one_hot_code
-from somnigrid.functions.clocks import MINUTE, TextClock, floor_to, timestamp
+from somnigrid.functions.clocks import MINUTE, TextClock, Watch, floor_to, timestamp, unwatched
 from somnigrid.functions.expressions import exprs
 from somnigrid.functions.measures import finite, valid_bpm
 from somnigrid.sinks.outputs import Outputs
@@ -21,9 +21,9 @@ LEVELS = ("Sedentary_fitbit", "LightlyActive_fitbit", "FairlyActive_fitbit", "Ve
 FLAGS = tuple(level.lower() for level in LEVELS)
 
 
-def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable time, with flags and ``hr`` null where missing, and the flags' ``level_code``."""
-    cleaned = CLOCK.place(raw).selectExpr(
+    cleaned = CLOCK.place(raw, watch).selectExpr(
         *FILE_KEYS, "t", *(f"{finite(flag)} AS {flag}" for flag in FLAGS), f"{finite('hr_fitbit')} AS hr", *extras
     )
     return cleaned.selectExpr("*", f"{one_hot_code(FLAGS)} AS level_code")
@@ -49,7 +49,7 @@ def minutes(raw: DataFrame) -> DataFrame:
 def normalize(study: Study) -> DataFrame:
     """The tracker's rows with their activity level as a label and as an ordinal code."""
     raw, extras = study.with_extras("fitbit_rows")
-    return samples(raw, extras).selectExpr(
+    return samples(raw, extras, study.watch("fitbit_rows")).selectExpr(
         "subject_id",
         f"{timestamp()} AS ts",
         *FLAGS,

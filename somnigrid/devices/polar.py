@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.clocks import READABLE_BEFORE, SECOND, AssembledClock, timestamp
+from somnigrid.functions.clocks import READABLE_BEFORE, SECOND, AssembledClock, Watch, timestamp, unwatched
 from somnigrid.functions.expressions import evaluated_once
 from somnigrid.functions.measures import finite, is_valid_bpm
 from somnigrid.sinks.outputs import Outputs
@@ -24,15 +24,15 @@ START_CLOCK = AssembledClock(
     "concat(array_join(reverse(split(date_text, '-')), '-'), ' ', time_text)", fields=("date_text", "time_text")
 )
 
-# How many of a recording's first data lines have a readable time.
-READABLE_LINES = f"IF(start_t IS NULL, 0L, least(size(body), ({READABLE_BEFORE} - start_t) div {SECOND} - 1))"
+# How many of the first data lines of a piece of a recording have a readable time.
+_READABLE_SECONDS = f"({READABLE_BEFORE} - start_t) div {SECOND} - 1 - lines_before"
+READABLE_LINES = f"IF(start_t IS NULL, 0L, greatest(least(size(body), {_READABLE_SECONDS}), 0))"
 
 
-def recordings(files: DataFrame) -> DataFrame:
-    """One row per file: its sections, its preamble fields, and ``start_t``, which is null if it is unreadable."""
+def with_start(files: DataFrame) -> DataFrame:
+    """Add the fields of each row's ``preamble``, and ``start_t``, which is null if it is unreadable."""
     described = (
-        split_sections(files, PREAMBLE_LINES)
-        .selectExpr(
+        files.selectExpr(
             "*",
             f"{csv_text.names('get(preamble, 0)')} AS preamble_names",
             f"{csv_text.cells('get(preamble, 1)')} AS preamble_cells",
@@ -48,12 +48,18 @@ def recordings(files: DataFrame) -> DataFrame:
     return evaluated_once(described.selectExpr("*", f"{START_CLOCK.micros} AS start_t"), "start_t")
 
 
-def lines(files: DataFrame) -> DataFrame:
+def recordings(files: DataFrame) -> DataFrame:
+    """One row per file, or per piece of a large one, with its sections and ``with_start``."""
+    return with_start(split_sections(files, PREAMBLE_LINES))
+
+
+def lines(files: DataFrame, watch: Watch = unwatched) -> DataFrame:
     """The data lines of the files with a readable start. Line ``line_no`` lies that many seconds after the start.
 
     The files' own elapsed time is unreliable and is not used. A line without a rate keeps its second.
     """
-    started = recordings(files).where("start_t IS NOT NULL")
+    watched = watch(recordings(files), f"IF(start_t IS NULL, {START_CLOCK.fault}, NULL)", "size(body)")
+    started = watched.where("start_t IS NOT NULL")
     timed = data_lines(started, {"rate_text": RATE_FIELD}).selectExpr(
         *FILE_KEYS, "line_no", f"start_t + line_no * {SECOND} AS t", f"{csv_text.number('rate_text')} AS hr"
     )
@@ -72,7 +78,8 @@ def valid_samples(files: DataFrame) -> DataFrame:
 
 def normalize(study: Study) -> DataFrame:
     """One row per data line; a file with an unreadable start gives none."""
-    return lines(study["polar_files"]).selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_polarh10")
+    timed = lines(study["polar_files"], study.watch("polar_files"))
+    return timed.selectExpr("subject_id", f"{timestamp()} AS ts", "hr AS hr_polarh10")
 
 
 def normalize_polar(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnigrid.functions.clocks import UTC, EpochMillis, timestamp
+from somnigrid.functions.clocks import UTC, EpochMillis, Watch, timestamp, unwatched
 from somnigrid.functions.measures import finite
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sources.schemas import FILE_KEYS
@@ -15,15 +15,16 @@ from somnigrid.sources.study import Study
 CLOCK = EpochMillis("start_ms")
 
 
-def samples(raw: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+def samples(raw: DataFrame, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable start, which is their time; ``hr`` is null where it is missing."""
-    return CLOCK.place(raw).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr", *extras)
+    return CLOCK.place(raw, watch).selectExpr(*FILE_KEYS, "t", f"{finite('hr')} AS hr", *extras)
 
 
 def normalize(study: Study, zone: str = UTC) -> DataFrame:
     """Each heart rate, unmasked, stamped at the start of its interval."""
     raw, extras = study.with_extras("ticwatch_rows")
-    return samples(raw, extras).selectExpr("subject_id", f"{timestamp('t', zone)} AS ts", "hr AS hr_ticwatch", *extras)
+    timed = samples(raw, extras, study.watch("ticwatch_rows"))
+    return timed.selectExpr("subject_id", f"{timestamp('t', zone)} AS ts", "hr AS hr_ticwatch", *extras)
 
 
 def normalize_ticwatch(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +55,17 @@ def time_of_day(micros: str = "t") -> str:
     return f"CAST(pmod({micros}, {DAY}) div {SECOND} AS INT)"
 
 
+class Watch(Protocol):
+    """A step that counts dropped records and changes no row. ``reason`` is null for a row that stays."""
+
+    def __call__(self, rows: DataFrame, reason: str, record_count: str = "1") -> DataFrame: ...
+
+
+def unwatched(rows: DataFrame, reason: str, record_count: str = "1") -> DataFrame:
+    """The ``Watch`` that counts nothing."""
+    return rows
+
+
 class Clock(ABC):
     """How one device writes down time."""
 
@@ -72,9 +84,10 @@ class Clock(ABC):
     def fault(self) -> str:
         """Why a clock that is unreadable is so."""
 
-    def place(self, rows: DataFrame) -> DataFrame:
+    def place(self, rows: DataFrame, watch: Watch = unwatched) -> DataFrame:
         """The rows with a readable time, with that time added as ``t``."""
-        return evaluated_once(rows.selectExpr("*", f"{self.micros} AS t"), "t").where("t IS NOT NULL")
+        timed = evaluated_once(rows.selectExpr("*", f"{self.micros} AS t"), "t")
+        return watch(timed, f"IF(t IS NULL, {self.fault}, NULL)").where("t IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -105,8 +118,9 @@ class EpochSeconds(Clock):
     def fault(self) -> str:
         return f"IF({finite(f'double({self.column})')} IS NULL, 'missing', 'out_of_range')"
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.readable).selectExpr("*", f"{self._converted} AS t")
+    def place(self, rows: DataFrame, watch: Watch = unwatched) -> DataFrame:
+        watched = watch(rows, f"IF({self.readable}, NULL, {self.fault})")
+        return watched.where(self.readable).selectExpr("*", f"{self._converted} AS t")
 
 
 @dataclass(frozen=True)

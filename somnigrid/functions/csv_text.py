@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from somnigrid.functions.expressions import string, strings
+from somnigrid.functions.expressions import string
 
 # A line with something other than white space in it, without its LF or CRLF.
 _LINE = r"(?<![^\n])[^\S\n]*+\S(?:[^\r\n]++|\r(?!\n|\z))*+"
 # A field and the comma after it. A quoted field may hold commas and doubled quotes, and may be cut off.
 _FIELD = r'((?:"(?:[^"]++|"")*+"?)?[^,]*+)(?:,|\z)'
 _QUOTED = r'^"((?:[^"]++|"")*+)"?'
+# Whole fields, and then one whose quote is still open at the end.
+_LEFT_OPEN = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
@@ -19,17 +19,29 @@ def lines(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_LINE}', 0)"
 
 
-def first_line(text: str) -> str:
-    """A text's first non-blank line; null if there is none."""
-    return f"regexp_substr({text}, r'{_LINE}')"
-
-
 def cells(line: str) -> str:
     """The array of a line's fields, still in their quotes."""
     with_quotes = f"regexp_extract_all({line}, r'(?<=^|,){_FIELD}', 1)"
     return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
+def cell_count(line: str) -> str:
+    """The number of a line's fields."""
+    commas = f"octet_length({line}) - octet_length(replace({line}, ',', ''))"
+    return f"""IF(contains({line}, '"'), size({cells(line)}), {commas} + 1)"""
+
+
+def ends_in_quotes(line: str, begins_in_quotes: bool) -> str:
+    """Whether a quoted field is open at the end of a line. A quote opens one only as a field's first character."""
+    text = f"""concat('"', {line})""" if begins_in_quotes else line
+    return f"""IF(contains({line}, '"'), {text} RLIKE r'{_LEFT_OPEN}', {begins_in_quotes})"""
+
+
+def quoted(text: str) -> str:
+    """A text as a field: in quotes if it has a comma, a quote or a line break, and empty if it is null."""
+    return rf"""IF({text} RLIKE '[,"\r\n]', concat('"', replace({text}, '"', '""'), '"'), coalesce({text}, ''))"""
+
+
 def unquoted(cell: str) -> str:
     """A field without its CSV quoting."""
     stripped = f"""replace(regexp_replace({cell}, r'{_QUOTED}', '$1'), '""', '"')"""
@@ -46,11 +58,6 @@ def position(header: str, name: str) -> str:
     return f"(int(array_position({header}, {string(name)})) - 1)"
 
 
-def positions(header: str, wanted: Sequence[str]) -> str:
-    """The array of the ``position`` of each name. Unlike a column per name, it keeps plans small for any number."""
-    return f"transform(array({strings(wanted)}), name -> int(array_position({header}, name)) - 1)"
-
-
 def field(line_cells: str, index: str) -> str:
     """The text of the field at a position; null if the header or a short line lacks it."""
     return unquoted(f"get({line_cells}, {index})")

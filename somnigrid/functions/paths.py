@@ -45,7 +45,7 @@ def folders_of(subjects: Iterable[str] | None) -> str:
 
 def lies_at(path: str, place: tuple[str, str]) -> str:
     """Whether a path is a subject's folder followed by exactly this directory and file name."""
-    pattern = "/".join(place).replace(".", r"\.").replace("*", "[^/]*")
+    pattern = "/".join(place).replace(".", r"\.").replace("*", "[^/]*").translate(str.maketrans("{,}", "(|)"))
     return rf"({path} RLIKE r'^Subject[0-9][^/]*/{pattern}\z')"
 
 
@@ -76,6 +76,8 @@ def decoded(uri: str) -> str:
     return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
-# The ``source_file`` and ``subject_id`` of the export that Spark knows as ``file_uri``.
-_SOURCE_FILE = decoded("substring_index(file_uri, '/', -3)")
-FILE_COLUMNS = (f"{subject_of(_SOURCE_FILE)} AS subject_id", f"{_SOURCE_FILE} AS source_file")
+# The ``source_file`` and ``subject_id`` of the export whose path ends in ``file_uri``.
+FILE_COLUMNS = (f"{subject_of(decoded('file_uri'))} AS subject_id", f"{decoded('file_uri')} AS source_file")
+
+# The exports whose lines are numbered, by a condition on ``source_file``, and how many come before their header.
+PREAMBLES = {lies_at("source_file", RAW_EXPORTS[device]): lines for device, lines in (("emfitqs", 0), ("polarh10", 2))}

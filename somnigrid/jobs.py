@@ -23,11 +23,13 @@ from somnigrid.plans import (
     preprocess,
     protocol,
     refresh,
+    release_changes,
     resampling,
     resume,
     scored_epochs,
     segmentation,
     training_set,
+    tree_sync,
     visits,
     watch_merge,
 )
@@ -49,6 +51,7 @@ BATCH_JOBS = {
         segmentation.segment_protocol_absolute,
         training_set.publish_training_set,
         refresh.refresh_late_subjects,
+        release_changes.release_late_uploads,
         resume.resume_cohort_run,
         watch_merge.merge_applewatch_exports,
         csv_export.export_device_csv,
@@ -57,6 +60,7 @@ BATCH_JOBS = {
         csv_export.publish_training_csv,
         scored_epochs.publish_scored_epochs,
         ingest.summarize_export_tree,
+        tree_sync.sync_tree,
         catalog.catalog_export_files,
         protocol.phase_bounds,
         visits.visit_phases,

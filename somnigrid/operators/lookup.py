@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnigrid.functions.expressions import exprs, strings
+from somnigrid.functions.expressions import exprs, identifier, strings
 from somnigrid.storage import checkpointed
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -56,8 +56,9 @@ class Lookup:
         heavy = self._heavy_keys(rows)
         if heavy.isEmpty():
             return rows.join(self.table.hint("merge"), self._keys, how)
+        hashable = ", ".join(identifier(name) for name, kind in rows.dtypes if "map<" not in kind)
         salted = rows.join(F.broadcast(heavy), self._keys, "left").selectExpr(
-            "* EXCEPT (salts)", "IF(salts IS NULL, 0, pmod(xxhash64(*), salts)) AS salt"
+            "* EXCEPT (salts)", f"IF(salts IS NULL, 0, pmod(xxhash64({hashable}), salts)) AS salt"
         )
         copies = self.table.join(F.broadcast(heavy), self._keys, "left").selectExpr(
             "* EXCEPT (salts)", "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"

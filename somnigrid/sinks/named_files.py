@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,10 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnigrid.functions import csv_text
 from somnigrid.functions.clocks import second_of
-from somnigrid.functions.expressions import exprs, identifier, string
+from somnigrid.functions.expressions import exprs, identifier, string, strings
 from somnigrid.operators.blocks import BLOCK, with_row_number
+from somnigrid.operators.lookup import Lookup
 from somnigrid.session import task_count
+from somnigrid.sources.extra_fields import FURTHER
+from somnigrid.sources.schemas import CLOCK_HEADER
 from somnigrid.storage import arrow_location, qualified
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -67,8 +72,18 @@ def write_named_files(chunks: DataFrame, folder: str) -> int:
     return ordered.mapInArrow(lambda batches: _write_files(batches, target), "path STRING").count()
 
 
-def _header_cell(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"' if set(name) & set(',"') else name
+def _after_commas(texts: str) -> str:
+    """An array of texts as the last fields of a line; nothing if it is null."""
+    return f"coalesce(array_join(transform({texts}, text -> concat(',', {csv_text.quoted('text')})), ''), '')"
+
+
+def _further_names(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``further_names``: in order, the further fields that a subject has anywhere in ``rows``."""
+    if FURTHER not in rows.columns:
+        return lambda table: table.selectExpr("*", "CAST(NULL AS ARRAY<STRING>) AS further_names")
+    used = rows.selectExpr("subject_id", f"explode(map_keys({FURTHER})) AS name")
+    names = used.groupBy("subject_id").agg(*exprs("sort_array(collect_set(name)) AS further_names"))
+    return partial(Lookup(names, ["subject_id"]).join, how="left")
 
 
 def numbered_csv_chunks(
@@ -76,21 +91,27 @@ def numbered_csv_chunks(
 ) -> DataFrame:
     """Chunks of one CSV file per value of the expression ``path``, with the time and each ``column: header``.
 
-    Lines are sorted by all of those, with nulls last and written as empty fields, and numbered from 0 in an unnamed
-    first column. That is done hour by hour, in parallel. An ``expected`` path without rows gets a bare header.
+    A file holds one subject, whose own further fields come last. Lines are sorted by all of those, with nulls last and
+    written as empty fields, and numbered from 0 in an unnamed first column. That is done hour by hour, in parallel. An
+    ``expected`` path and subject without rows gets a bare header.
     """
-    values = ["ts", *(f"value_{place}" for place in range(len(headers)))]
-    named = rows.selectExpr(path, "ts", *map(identifier, headers)).toDF("path", *values)
-    header = string(",".join(["", "Timestamp", *map(_header_cell, headers.values())]) + "\n")
+    with_names, values = _further_names(rows), ["ts", *(f"value_{place}" for place in range(len(headers)))]
+    further = _after_commas(f"transform(further_names, name -> string(try_element_at({FURTHER}, name)))")
+    columns = (path, "subject_id", further if FURTHER in rows.columns else "''", "ts", *map(identifier, headers))
+    named = with_names(rows).selectExpr(*columns).toDF("path", "subject_id", "rest", *values)
+    standard = f"array({strings([CLOCK_HEADER, *headers.values()])})"
+    header = rf"concat({_after_commas(standard)}, {_after_commas('further_names')}, '\n')"
     options = ", ".join(f"{string(key)}, {string(value)}" for key, value in _CSV_OPTIONS.items())
-    line = f"to_csv(struct(row_no, {', '.join(values)}), map({options}))"
+    line = f"concat(to_csv(struct(row_no, {', '.join(values)}), map({options})), rest) AS line"
     body = r"array_join(sort_array(collect_list(struct(row_no, line))).line, '\n')"
-    order = ", ".join(f"{name} NULLS LAST" for name in values)
+    order = ", ".join(f"{name} NULLS LAST" for name in (*values, "rest"))
     chunks = (
         with_row_number(named, ["path"], order, block=f"{second_of('ts')} div {BLOCK}")
-        .selectExpr("block", "path", "row_no", f"row_no div {_LINES_PER_CHUNK} AS part", f"{line} AS line")
-        .groupBy("block", "path", "part")
+        .selectExpr("block", "path", "subject_id", "row_no", f"row_no div {_LINES_PER_CHUNK} AS part", line)
+        .groupBy("block", "path", "subject_id", "part")
         .agg(*exprs("min(row_no) AS chunk_no", rf"concat({body}, '\n') AS text"))
-        .selectExpr("path", "chunk_no", f"concat(IF(chunk_no = 0, {header}, ''), text) AS text")
+        .select("path", "subject_id", "chunk_no", "text")
     )
-    return chunks if expected is None else chunks.union(expected.selectExpr("path", "NULL", header))
+    if expected is not None:
+        chunks = chunks.union(expected.selectExpr("path", "subject_id", "NULL", "''"))
+    return with_names(chunks).selectExpr("path", "chunk_no", f"concat(IF(chunk_no > 0, '', {header}), text) AS text")

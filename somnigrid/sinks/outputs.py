@@ -6,43 +6,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnigrid.sinks.subject_table import SubjectTable, as_partitioned, by_day, by_time_range
-from somnigrid.sources.extra_fields import FieldNames
-from somnigrid.sources.schemas import RECORDING_TABLES
+from somnigrid.sinks.subject_table import SubjectTable, as_partitioned, by_day
+from somnigrid.sources.dropped_rows import DroppedRows
+from somnigrid.sources.schemas import DEVICE_TABLES, RECORDING_TABLES
 from somnigrid.sources.study import Study, open_study
-from somnigrid.storage import checkpointed, output_folder
+from somnigrid.sources.tree_manifest import TreeManifest
+from somnigrid.storage import output_folder
 
-
-def _parsed_once_by_time_range(rows: DataFrame) -> DataFrame:
-    """Spark samples the rows before it cuts ranges, which would otherwise parse every file a second time."""
-    return by_time_range(checkpointed(rows))
-
-
-# The device tables whose files follow each other in time. The wristband's comes in such ranges already.
-_TIME_ORDERED = {
-    "empatica": as_partitioned,
-    "emfitqs": _parsed_once_by_time_range,
-    "ticwatch": by_time_range,
-    "polarh10": _parsed_once_by_time_range,
-}
+# The device tables whose files follow each other in time.
+_TIME_ORDERED = ("empatica", "emfitqs", "ticwatch", "polarh10")
 
 
 class Outputs:
-    """Where the jobs store their results. Without a folder, a new one is taken on shared storage."""
+    """Where the jobs store their results. Without a folder, a new one is taken on shared storage.
+
+    Each release of a table records under ``dropped`` how many raw records were left out of it for their clock.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, folder, "outputs")
+        self.dropped = DroppedRows(spark)
+        self.exports = TreeManifest(spark, self.path("exports"))
         self.grid = self.table("grid")
         self.phases = self.table("phases")
-        self.training_set = SubjectTable(spark, self.path("training_set"), above=["folder"])
-        self.field_names = FieldNames(spark, self.path("field_names"))
+        self.training_set = self.table("training_set", above=["folder"])
 
     def open_study(
         self, study_dir: str, subjects: Sequence[str] | None = None, tables: Sequence[str] = RECORDING_TABLES
     ) -> Study:
         """Open a study whose results go here. The ``tables`` that the job reads are validated first."""
-        study = open_study(self.spark, study_dir, subjects, self.field_names)
+        study = open_study(self.spark, study_dir, subjects, self.exports, self.dropped)
         study.validate(tables)
         return study
 
@@ -50,17 +44,26 @@ class Outputs:
         """A place inside the output folder."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> SubjectTable:
+    def table(self, name: str, above: Sequence[str] = ()) -> SubjectTable:
         """A per-subject table inside the output folder."""
-        return SubjectTable(self.spark, self.path(name))
+        return SubjectTable(self.spark, self.path(name), above, approve=lambda: {"dropped": self.dropped.report()})
 
     def device(self, device: str) -> SubjectTable:
         """One device's normalised table."""
-        return self.table(f"devices/{device}")
+        return SubjectTable(
+            self.spark,
+            self.path(f"devices/{device}"),
+            in_days=device in _TIME_ORDERED,
+            approve=lambda: {"dropped": self.dropped.report(DEVICE_TABLES[device])},
+        )
+
+    def has_devices(self) -> bool:
+        """Whether any device's table has been stored."""
+        return any(self.device(device).exists() for device in DEVICE_TABLES)
 
     def write_device(self, device: str, rows: DataFrame, study: Study) -> None:
-        """Replace one device's table for the subjects that ``study`` covers."""
-        self.device(device).replace(rows, study.subjects, _TIME_ORDERED.get(device, by_day))
+        """Replace one device's table for the subjects that ``study`` covers. The wristband's comes by day already."""
+        self.device(device).replace(rows, study.subjects, as_partitioned if device == "empatica" else by_day)
 
     def store_device(self, device: str, rows: DataFrame, study: Study) -> DataFrame:
         """``write_device``, and then the table as it is stored."""

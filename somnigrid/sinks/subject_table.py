@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from somnigrid.functions.expressions import evaluated_once, exprs, strings
+from somnigrid.operators.lookup import Lookup
+from somnigrid.releases import RUN, Release, Releases, new_run
 from somnigrid.session import task_count
-from somnigrid.sources.folders import batched_listing, read_stored
+from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import empty_table
-from somnigrid.storage import checkpointed, exists
+from somnigrid.storage import checkpointed
 
 KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 
 # Spark reads the partition of an empty name as null.
 STORED_SUBJECT = "coalesce(subject_id, '') AS subject_id"
 
+_MANIFEST = "subject_id STRING, run STRING, deleted_in INT"
+
 # On a local disk Hadoop would give every file a second one for checksums, which Parquet's pages have already.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -42,20 +48,31 @@ def as_partitioned(rows: DataFrame) -> DataFrame:
 
 
 class SubjectTable:
-    """A stored time series, ``<path>/subject_id=<subject>/``, with any partition columns ``above`` that one.
+    """A stored time series in numbered ``releases``, partitioned by any columns ``above`` and then by subject.
 
-    Spark replaces a partition only when it writes to it. So a partition that had rows and now has none is
-    overwritten with a file without rows.
+    A rerun writes only its own subjects. Its release has a manifest that tells which run holds each subject, with a
+    deletion marker on what it has replaced or emptied. With ``in_days``, a subject's folder has one for each day, so
+    that its files are in time order by path. ``approve`` is called between a write and its release: it may refuse by
+    raising an error, and what it returns is recorded in the release.
     """
 
-    def __init__(self, spark: SparkSession, path: str, above: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        above: Sequence[str] = (),
+        in_days: bool = False,
+        approve: Callable[[], Mapping[str, Any]] = dict,
+    ) -> None:
         self._spark = spark
-        self._partitions = [*above, "subject_id"]
-        self.path = path
+        self._days = {"day": F.to_date("ts")} if in_days else {}
+        self._partitions = [*above, "subject_id", *self._days]
+        self._approve = approve
+        self.releases = Releases(spark, path)
 
     def exists(self) -> bool:
-        """Whether anything has been stored, if only a table without subjects."""
-        return exists(self._spark, self.path)
+        """Whether anything has been released, if only a table without subjects."""
+        return self.releases.count() > 0
 
     def replace(
         self,
@@ -64,41 +81,87 @@ class SubjectTable:
         partitioning: Callable[[DataFrame], DataFrame] = by_day,
         order: Sequence[str] = ("ts",),
     ) -> None:
-        """Store ``rows`` in place of their subjects' earlier rows, and leave all other subjects untouched.
+        """Release ``rows`` in place of their subjects' earlier rows, and leave all other subjects untouched.
 
         ``covered`` gives all subjects that the run is responsible for, with or without rows. It is only called
-        if the write has left some earlier subject as it was. Every file is sorted by ``order``.
+        if some earlier subject has no new row. Every file is sorted by ``order``.
         """
-        arranged = partitioning(rows).sortWithinPartitions(*self._partitions, *order)
-        if covered is None or not self.exists():
-            self._write(arranged)
-            return
-        earlier_files = checkpointed(self._files())
-        self._write(arranged)
-        untouched = checkpointed(self._files().intersect(earlier_files))
-        if not untouched.isEmpty():
-            emptied = untouched.join(covered(), "subject_id", "semi").selectExpr("regexp_replace(path, '/[^/]*$', '')")
-            no_rows = empty_table(self._spark, rows.drop(*self._partitions).schema)
-            for (partition,) in emptied.distinct().toLocalIterator():
-                no_rows.write.parquet(partition, mode="overwrite")
+        run, details = self._write(partitioning(rows), order)
+        self.releases.publish(lambda earlier: self._revised(earlier, run, details, covered))
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Store ``rows``, as they are partitioned, in place of the whole table."""
-        self._write(rows.sortWithinPartitions(*self._partitions, "ts"), replacing="static")
-
-    def read(self, schema: str | StructType | None = None) -> DataFrame:
-        """The stored rows: the columns of ``schema``, or else every column that any subject has."""
-        stored = read_stored(self._spark, self.path, schema or KEY_SCHEMA, all_columns=schema is None)
-        return stored.where("ts IS NOT NULL").selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
-
-    def _write(self, rows: DataFrame, replacing: str = "dynamic") -> None:
-        writer = rows.write.options(partitionOverwriteMode=replacing, **_NO_CHECKSUM_FILES)
-        writer.partitionBy(self._partitions).parquet(self.path, mode="overwrite" if self.exists() else "error")
-
-    def _files(self) -> DataFrame:
-        """The table's files, from the listing alone. Every write names its files anew."""
+        """Release ``rows``, as they are partitioned, in place of the whole table."""
+        run, details = self._write(rows, ["ts"])
+        self.releases.publish(lambda earlier: Release(earlier.number + 1, {"rows": [run]}, details))
+
+    def read(self, schema: str | StructType | None = None, number: int | None = None) -> DataFrame:
+        """The current release or that of a ``number``: the columns of ``schema``, or else all that any subject has."""
+        release = self.releases.get(number)
+        own_schema = StructType.fromJson(release.details["schema"]) if release.number else KEY_SCHEMA
+        stored = self.releases.read("rows", release.runs.get("rows", []), schema or own_schema)
+        rows = stored.selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
+        if release.details.get("marker_count"):
+            marked = self.manifest(release).where("deleted_in IS NOT NULL")
+            deleted = Lookup(marked.selectExpr(f"concat(run, subject_id) AS {RUN}"), [RUN])
+            rows = deleted.not_matching(rows.withColumn(RUN, F.concat(RUN, "subject_id")))
+        return rows.drop(RUN, *self._days)
+
+    def manifest(self, release: Release) -> DataFrame:
+        """Each ``subject_id`` of each ``run`` that a release reads, and the release that it was ``deleted_in``."""
+        runs = release.runs.get("rows")
+        if not runs:
+            return empty_table(self._spark, _MANIFEST)
+        if "manifest" not in release.runs:
+            return self._written_by(*runs)
+        stored = self.releases.read("manifest", release.runs["manifest"], _MANIFEST)
+        return stored.where(f"run IN ({strings(runs)})").drop(RUN)
+
+    def subjects_revised_between(self, earlier: int, later: int) -> DataFrame:
+        """The subjects whose files are not the same in two releases."""
+        first, second = (self.manifest(self.releases.get(number)) for number in (earlier, later))
+        live = first.union(second).where("deleted_in IS NULL").groupBy("subject_id", "run").count()
+        return live.where("count = 1").select("subject_id").distinct()
+
+    def _write(self, rows: DataFrame, order: Sequence[str]) -> tuple[str, dict[str, Any]]:
+        # If Catalyst sees that a partition column is constant, the writer sorts anew and loses the order.
+        keyed = evaluated_once(rows.withColumns(self._days), *self._partitions)
+        run, arranged = new_run(), keyed.sortWithinPartitions(*self._partitions, *order)
+        writer = arranged.write.options(**_NO_CHECKSUM_FILES).partitionBy(self._partitions)
+        writer.parquet(self.releases.folder("rows", run))
+        return run, {**self._approve(), "schema": rows.schema.jsonValue()}
+
+    def _written_by(self, run: str) -> DataFrame:
+        """The manifest of one run's subjects, from the listing alone."""
         with batched_listing(self._spark):
-            files = self._spark.read.load(self.path, "binaryFile")
+            files = self._spark.read.load(self.releases.folder("rows", run), "binaryFile")
         if "subject_id" not in files.columns:
-            return empty_table(self._spark, "path STRING, subject_id STRING")
-        return files.selectExpr("path", STORED_SUBJECT)
+            return empty_table(self._spark, _MANIFEST)
+        return files.selectExpr(STORED_SUBJECT, f"'{run}' AS run", "int(NULL) AS deleted_in").distinct()
+
+    def _revised(
+        self, earlier: Release, run: str, details: dict[str, Any], covered: Callable[[], DataFrame] | None
+    ) -> Release:
+        """The release in which a run follows an earlier one. It takes the same few jobs for any number of subjects."""
+        number = earlier.number + 1
+        if not earlier.number:
+            return Release(number, {"rows": [run]}, details)
+        known, written = checkpointed(self.manifest(earlier)), checkpointed(self._written_by(run))
+        redone = written.select("subject_id")
+        if known.where("deleted_in IS NULL").join(redone, "subject_id", "anti").isEmpty():
+            return Release(number, {"rows": [run]}, details)
+        if covered:
+            redone = redone.union(covered().select("subject_id")).distinct()
+        marked = known.join(redone.selectExpr("*", f"{number} AS now"), "subject_id", "left")
+        manifest = marked.selectExpr("subject_id", "run", "coalesce(deleted_in, now) AS deleted_in").union(written)
+        manifest.write.parquet(self.releases.folder("manifest", revision := new_run()))
+        live = (
+            self.releases.read("manifest", [revision], _MANIFEST)
+            .groupBy("run")
+            .agg(*exprs("count(deleted_in) AS markers", "count(*) AS subjects"))
+            .where("markers < subjects")
+            .collect()
+        )
+        schemas = [earlier.details["schema"]] if any(row.run != run for row in live) else []
+        fields = {field["name"]: field for schema in (*schemas, details["schema"]) for field in schema["fields"]}
+        revised = {"schema": {"fields": list(fields.values())}, "marker_count": sum(row.markers for row in live)}
+        return Release(number, {"rows": sorted(row.run for row in live), "manifest": [revision]}, details | revised)

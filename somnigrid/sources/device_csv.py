@@ -5,47 +5,48 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from somnigrid.functions import paths
 from somnigrid.functions.clocks import AssembledClock, timestamp
-from somnigrid.sources.extra_fields import FieldNames, unknown_fields
+from somnigrid.functions.expressions import strings
+from somnigrid.sources.csv_inventory import Inventory
+from somnigrid.sources.csv_records import FileSet
+from somnigrid.sources.extra_fields import FURTHER, further_places
 from somnigrid.sources.headed_csv import HeadedCsv
-from somnigrid.sources.schemas import FILE_KEYS, STANDARD_MEASURES
-from somnigrid.storage import checkpointed
-
-CLOCK_FIELD = "Timestamp"
+from somnigrid.sources.schemas import CLOCK_HEADER, CSV_HEADERS, FILE_KEYS, STANDARD_MEASURES, empty_table
 
 _CLOCK = AssembledClock("substring_index(clock_text, '.', 1)", fields=("clock_text",))
 
+# A standard name counts in any case, unless the header has its proper spelling too.
+_PROPER = f"try_element_at(map({', '.join(map(strings, CSV_HEADERS.items()))}), lower(name))"
+_RESPELT_HEADER = f"transform(header, name -> IF(NOT array_contains(header, {_PROPER}), {_PROPER}, name))"
+
 
 def read_external_tables(
     spark: SparkSession,
     root: str,
     subject_folders: str = paths.SUBJECT_FOLDERS,
     choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+    inventory: Inventory | None = None,
 ) -> DataFrame:
     """The ready-made tables in a study's folder tree, with whatever measures their headers name, ready to fuse.
 
     Working copies are left out, and ``choose`` may leave out more files. The result has the file, the ``device`` that
-    its path names, ``ts`` cut to the second, and one lower-case column per field that holds any number.
+    its path names, ``ts`` cut to the second, the standard measures that occur, and any other fields as ``further``.
     """
-    directory, file_name = paths.EXTERNAL_TABLES
-    usable = f"NOT {paths.is_auxiliary('source_file')} AND array_contains(header, '{CLOCK_FIELD}')"
+    usable = f"NOT {paths.is_auxiliary('source_file')} AND array_contains(header, '{CLOCK_HEADER}')"
     files = HeadedCsv(
-        spark,
-        (f"{root}/{subject_folders}", directory, file_name),
-        [*paths.FILE_COLUMNS, f"{paths.device_named_in('source_file')} AS device"],
-        lambda headers: choose(headers.where(usable)),
+        FileSet.at(spark, f"{root}/{subject_folders}", *paths.EXTERNAL_TABLES),
+        [*paths.FILE_COLUMNS, f"{paths.device_named_in('source_file')} AS device", "'' AS owner"],
+        lambda headers: choose(headers.where(usable)).withColumn("header", F.expr(_RESPELT_HEADER)),
+        inventory,
     )
-    cells = {f"cell_{index}": name for index, name in enumerate(unknown_fields(files.headers, ["", CLOCK_FIELD]))}
-    fields = {"clock_text": (CLOCK_FIELD, "STRING"), **{cell: (name, "DOUBLE") for cell, name in cells.items()}}
-    lines, spellings = _CLOCK.place(files.read(fields)), {}
-    if cells:
-        lines = checkpointed(lines)
-        counts = lines.selectExpr(*(f"count({cell}) AS {cell}" for cell in cells)).first()
-        for cell in filter(counts.__getitem__, cells):
-            spellings.setdefault(cells[cell].lower(), []).append(cell)
-    further = {name: (name, "") for name in spellings if name not in STANDARD_MEASURES}
-    columns = {name: name for name in spellings if name not in further} | FieldNames(spark).assign("external", further)
-    measures = (f"coalesce({', '.join(spellings[name])})" for name in columns.values())
-    return lines.selectExpr(*FILE_KEYS, "device", timestamp(), *measures).toDF(*FILE_KEYS, "device", "ts", *columns)
+    if not files.file_count:
+        return empty_table(spark, "subject_id STRING, source_file STRING, device STRING, ts TIMESTAMP_NTZ")
+    standard = f"explode(array_intersect(header, array({strings(map(CSV_HEADERS.get, STANDARD_MEASURES))})))"
+    measures = sorted(name.lower() for (name,) in files.headers.selectExpr(standard).distinct().collect())
+    fields = {"clock_text": (CLOCK_HEADER, "STRING"), **{name: (CSV_HEADERS[name], "DOUBLE") for name in measures}}
+    lines = _CLOCK.place(files.read(fields, further_places(files.headers, [CLOCK_HEADER, *CSV_HEADERS.values()])))
+    further = [FURTHER] if FURTHER in lines.columns else []
+    return lines.selectExpr(*FILE_KEYS, "device", f"{timestamp()} AS ts", *measures, *further)

@@ -8,19 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from somnigrid.functions import paths
-from somnigrid.functions.expressions import identifier, string, strings
+from somnigrid.functions.expressions import strings
+from somnigrid.operators.lookup import Lookup
+from somnigrid.operators.stack import stack
 from somnigrid.session import side_by_side
+from somnigrid.sources.csv_inventory import Inventory, take_inventory
+from somnigrid.sources.csv_records import FileSet
 from somnigrid.sources.device_csv import read_external_tables
-from somnigrid.sources.extra_fields import FieldNames, unknown_fields
+from somnigrid.sources.extra_fields import FURTHER, further_places
 from somnigrid.sources.file_listing import list_files
-from somnigrid.sources.folders import batched_listing
+from somnigrid.sources.folders import read_stored
 from somnigrid.sources.headed_csv import HeadedCsv
-from somnigrid.sources.schemas import EXTENSIBLE_TABLES, RAW_SCHEMAS, WRISTBAND_TABLES, column_names, empty_table
-from somnigrid.storage import any_match
+from somnigrid.sources.schemas import FILE_KEYS, RAW_SCHEMAS, WRISTBAND_TABLES, column_names, empty_table
+from somnigrid.sources.tree_manifest import TreeManifest
+from somnigrid.sources.whole_files import PIECE_COLUMNS
+from somnigrid.storage import checkpointed
+
+# Where a tree lists the results that have been written into it.
+LEDGER = "somnigrid_written_files"
 
 _READINGS = [channel for channel in paths.CHANNELS if channel != "Acc"]
 
@@ -76,47 +87,73 @@ _DIALECTS = {
         wanted="array_contains(header, 'HR_biosignalsplux')",
     ),
 }
-_WHOLE_FILES = {"emfit_files": paths.RAW_EXPORTS["emfitqs"], "polar_files": paths.RAW_EXPORTS["polarh10"]}
+_PLACES = {
+    **{name: dialect.place for name, dialect in _DIALECTS.items()},
+    "emfit_files": paths.RAW_EXPORTS["emfitqs"],
+    "polar_files": paths.RAW_EXPORTS["polarh10"],
+}
+
+
+def written_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``subject_id`` of the results that have been written into a tree. They are no input."""
+    return read_stored(spark, f"{root}/{LEDGER}", "path STRING, subject_id STRING")
 
 
 class ExportTree:
     """The raw tables of a folder tree. A device or channel without files gives an empty table.
 
-    Only the files of the named ``subjects`` are opened, and of those only the ones that a table needs.
+    Only the files of the named ``subjects`` are opened, and of those only the ones that a table needs. With a
+    ``manifest``, only new or changed files are opened for their headers, and their malformed lines go to its
+    quarantine. No table has such lines. The bed sensor's and chest strap's files come in pieces.
     """
 
-    def __init__(self, spark: SparkSession, root: str, subjects: Sequence[str] | None = None) -> None:
-        self._spark = spark
-        self._root = root
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        subjects: Sequence[str] | None = None,
+        manifest: TreeManifest | None = None,
+    ) -> None:
+        self._spark, self._root, self._manifest = spark, root, manifest
         self._subject_folders = paths.folders_of(subjects)
         self._visits = f"{root}/{self._subject_folders}"
+        is_named = f"{paths.subject_of('source_file')} IN ({strings(subjects or [''])})"
+        self._is_chosen = "true" if subjects is None else is_named
+        self._manifest_lock = Lock()
+        self._inventories: dict[str, Inventory] = {}
         self._opened: dict[str, HeadedCsv] = {}
+        self._further: dict[tuple[str, ...], Lookup] = {}
 
     def of_subjects(self, subjects: Sequence[str] | None) -> ExportTree:
         """The same tree with only these subjects' folders, if any are named."""
-        return self if subjects is None else ExportTree(self._spark, self._root, subjects)
+        if subjects is None:
+            return self
+        part = ExportTree(self._spark, self._root, subjects, self._manifest)
+        part._inventories = dict(self._inventories)
+        return part
+
+    def has(self, name: str) -> bool:
+        """Whether any file feeds a table of recordings."""
+        return name in _PLACES and self._files(name).file_count > 0
 
     def table(self, name: str) -> DataFrame:
         """One raw table, with subject and file named from the paths. A table that is no export is empty."""
         if name == "export_files":
-            return list_files(self._spark, self._visits)
-        if name in _WHOLE_FILES:
-            return self._whole_files(name)
-        return self._rows(name, {}) if name in _DIALECTS else empty_table(self._spark, RAW_SCHEMAS[name])
-
-    def extended_table(self, name: str, names: FieldNames) -> DataFrame:
-        """One raw table with every further named field of its files as text.
-
-        Several wristband channels can have a field of one name at the same instant, so each gets a column of its own.
-        """
-        dialects = [_DIALECTS[table] for table in (WRISTBAND_TABLES if name in WRISTBAND_TABLES else [name])]
-        known = ["", *dialects[0].unused_fields, *(field for own in dialects for field, _ in own.fields.values())]
-        owned = f"transform(array_except(header, array({strings(known)})), field -> owner || '/' || field) AS header"
-        fields = unknown_fields(self._files(name).headers.selectExpr(owned), [""])
-        device = EXTENSIBLE_TABLES.get(name, "empatica")
-        ending = f"_{device}" if name in EXTENSIBLE_TABLES else ""
-        wished = {field: (field.partition("/")[2].removesuffix(ending), ending) for field in fields}
-        return self._rows(name, names.assign(device, wished, column_names(name)))
+            return self._listing
+        if not self.has(name):
+            return empty_table(self._spark, RAW_SCHEMAS[name])
+        return self._rows(name) if name in _DIALECTS else self._files(name).pieces().select(*PIECE_COLUMNS)
+
+    def extended_table(self, name: str) -> DataFrame:
+        """One raw table with the map ``further``, if its device's files have any further named field."""
+        if not self.has(name):
+            return self.table(name)
+        names = WRISTBAND_TABLES if name in WRISTBAND_TABLES else (name,)
+        if names not in self._further:
+            known = [field for own in names for field, _ in _DIALECTS[own].fields.values()]
+            headers = stack(self._files(own).headers for own in names)
+            self._further[names] = further_places(headers, [*known, *_DIALECTS[name].unused_fields])
+        return self._rows(name, self._further[names])
 
     def wristband_lines(self) -> DataFrame:
         """The clock of every line of every wristband file, once, however many channels the file's name mentions."""
@@ -124,26 +161,23 @@ class ExportTree:
         movement, others = (self._files(name).read(clock) for name in WRISTBAND_TABLES)
         return movement.union(others.where("NOT startswith(owner, 'Acc')"))
 
+    def malformed_lines(self, name: str) -> list[DataFrame]:
+        """The lines of a table's files that have too many fields or an unclosed quote, with that ``reason``."""
+        malformed = self._files(name).numbered().where("fault IS NOT NULL")
+        return [malformed.selectExpr(*FILE_KEYS, "line_no", "record", "fault AS reason")]
+
     def ready_made(self) -> list[DataFrame]:
         """The ready-made tables other than the ECG's. A subject's raw exports supersede its table of that device."""
-        raw = self.table("export_files").selectExpr(
-            f"{paths.subject_of('source_file')} AS subject_id", f"{paths.raw_device_of('source_file')} AS made_from"
-        )
-
-        def choose(files: DataFrame) -> DataFrame:
-            others = files.where(f"NOT {_DIALECTS['ecg_rows'].wanted}")
-            named = others.selectExpr("*", "regexp_extract(source_file, '_([^_/]*)[.]csv$') AS made_from")
-            return named.join(raw, ["subject_id", "made_from"], "anti").drop("made_from")
-
-        return [read_external_tables(self._spark, self._root, self._subject_folders, choose)]
+        return [self._external_tables]
 
     def faults(self, tables: Sequence[str]) -> list[str]:
         """Devices that have files, none of which has the device's clock: the sign of a changed export format."""
 
         def lacks_clock(name: str) -> bool:
             absent = f"array_except(array({strings(_DIALECTS[name].clock_fields)}), header)"
-            return bool(self._files(name).headers.selectExpr(f"every(size({absent}) > 0)").first()[0])
+            return self.has(name) and self._files(name).headers.where(f"size({absent}) = 0").isEmpty()
 
+        self._update_manifest(tables)
         names = [name for name in tables if name in _DIALECTS]
         return [
             f"no file in {_DIALECTS[name].place[0]} has the field {' and '.join(_DIALECTS[name].clock_fields)}"
@@ -151,39 +185,64 @@ class ExportTree:
             if lacking
         ]
 
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return checkpointed(list_files(self._spark, self._visits))
+
+    @cached_property
+    def _external_tables(self) -> DataFrame:
+        raw = self._listing.selectExpr(
+            f"{paths.subject_of('source_file')} AS subject_id", f"{paths.raw_device_of('source_file')} AS made_from"
+        )
+
+        def choose(files: DataFrame) -> DataFrame:
+            others = self._inputs(files, ["ecg_rows"]).where(f"NOT {_DIALECTS['ecg_rows'].wanted}")
+            named = others.selectExpr("*", "regexp_extract(source_file, '_([^_/]*)[.]csv$') AS made_from")
+            return named.join(raw, ["subject_id", "made_from"], "anti").drop("made_from")
+
+        return read_external_tables(self._spark, self._root, self._subject_folders, choose, self._inventory("ecg_rows"))
+
+    def _scope(self, tables: Sequence[str]) -> str:
+        places = " OR ".join(paths.lies_at("source_file", _PLACES[name]) for name in tables)
+        return f"({places}) AND {self._is_chosen}"
+
+    def _inputs(self, files: DataFrame, tables: Sequence[str]) -> DataFrame:
+        results = written_files(self._spark, self._root).selectExpr("path AS source_file")
+        return files.where(self._scope(tables)).join(results, "source_file", "anti")
+
+    def _update_manifest(self, tables: Sequence[str]) -> None:
+        with self._manifest_lock:
+            new = [name for name in tables if name in _PLACES and name not in self._inventories]
+            if new and self._manifest:
+                release = self._manifest.update(self._root, self._inputs(self._listing, new), self._scope(new))
+                self._inventories |= dict.fromkeys(new, self._manifest.inventory(release))
+
+    def _file_set(self, name: str) -> FileSet:
+        return FileSet.at(self._spark, self._visits, *_PLACES[name])
+
+    def _inventory(self, name: str) -> Inventory:
+        self._update_manifest([name])
+        if name not in self._inventories:
+            self._inventories[name] = take_inventory(self._file_set(name), paths.PREAMBLES)
+        return self._inventories[name]
+
     def _files(self, name: str) -> HeadedCsv:
         """A table's files. The ``owner`` of a wristband file lists the channels that its name mentions."""
         if name not in self._opened:
-            dialect = _DIALECTS[name]
+            wanted = _DIALECTS[name].wanted if name in _DIALECTS else "true"
             owner = f"array_join({paths.channels_of('source_file')}, ',')" if name in WRISTBAND_TABLES else "''"
             self._opened[name] = HeadedCsv(
-                self._spark,
-                (self._visits, *dialect.place),
+                self._file_set(name),
                 paths.FILE_COLUMNS,
-                lambda files: files.where(dialect.wanted).selectExpr("*", f"{owner} AS owner"),
+                lambda files: self._inputs(files, [name]).where(wanted).selectExpr("*", f"{owner} AS owner"),
+                self._inventory(name),
             )
         return self._opened[name]
 
-    def _rows(self, name: str, extras: Mapping[str, str]) -> DataFrame:
-        """A table's declared columns, and its further ones from ``column: owner/field``."""
-        fields, further = [], []
-        for column, owned in extras.items():
-            owner, _, field = owned.partition("/")
-            further.append(f"IF(owner = {string(owner)}, further[{len(fields)}], NULL) AS {identifier(column)}")
-            fields.append(field)
-        rows = self._files(name).read(_DIALECTS[name].fields, fields)
+    def _rows(self, name: str, further: Lookup | None = None) -> DataFrame:
+        rows = self._files(name).read(_DIALECTS[name].fields, further)
         if name == "empatica_channels":
             reading = " ".join(f"WHEN '{channel}' THEN {channel.lower()}" for channel in _READINGS)
             routed = rows.selectExpr("*", "explode(array_remove(split(owner, ','), 'Acc')) AS channel")
             rows = routed.selectExpr("*", f"CASE channel {reading} END AS reading")
-        return rows.selectExpr(*column_names(name), *further)
-
-    def _whole_files(self, name: str) -> DataFrame:
-        directory, file_name = _WHOLE_FILES[name]
-        if not any_match(self._spark, self._visits, directory):
-            return empty_table(self._spark, RAW_SCHEMAS[name])
-        with batched_listing(self._spark):
-            texts = self._spark.read.text(f"{self._visits}/{directory}", wholetext=True, pathGlobFilter=file_name)
-        return texts.selectExpr("_metadata.file_path AS file_uri", "value").selectExpr(
-            *paths.FILE_COLUMNS, r"IF(startswith(value, '\uFEFF'), substr(value, 2), value) AS csv_text"
-        )
+        return rows.select(*column_names(name), *([FURTHER] if FURTHER in rows.columns else []))

@@ -1,79 +1,52 @@
-"""Fields that an export has beyond the known ones. Each is kept as a column, however many there are.
+"""Fields that an export has beyond the known ones.
 
-A device table holds them as text, which loses nothing and gives a field the same type in every run. Those that
-hold numbers get a median in the grid.
+They travel in one map, ``further``, under the names that they have in exported CSV files. So no plan grows with their
+number, case counts in their names, and one subject's fields never touch another's rows. A device table holds their
+texts, which loses nothing, and the grid holds a median of those that are numbers.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-from itertools import chain, count
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.expressions import identifier, strings
-from somnigrid.functions.measures import finite
-from somnigrid.sources.schemas import RESERVED_COLUMNS
-from somnigrid.storage import checkpointed, matching_paths, read_text, write_text
+from somnigrid.functions.expressions import exprs, string, strings
+from somnigrid.operators.lookup import Lookup
+from somnigrid.sources.schemas import CLOCK_HEADER, CSV_HEADERS
 
+FURTHER = "further"
 
-def unknown_fields(headers: DataFrame, known: Iterable[str]) -> list[str]:
-    """The distinct names in the arrays of ``header`` that are not ``known``, in order."""
-    named = headers.selectExpr(f"explode(array_except(header, array({strings(known)}))) AS name")
-    return sorted(row.name for row in named.distinct().collect())
+# Select item for the map, from a line's ``cells`` and its file's map ``further_at`` from name to position.
+FURTHER_TEXTS = f"transform_values(further_at, (name, place) -> {csv_text.field('cells', 'place')}) AS {FURTHER}"
 
+_POSITION = "int(array_position(header, name)) - 1"
 
-class FieldNames:
-    """The column of each further field.
 
-    Spark ignores case in column names, so a name that is in use in any case gets a number. The names are recorded in
-    ``folder``, if there is one, so that a field keeps its column whichever subjects a later run covers.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._assigned: dict[str, dict[str, str]] = {}
-
-    def recorded(self, device: str) -> dict[str, str]:
-        """``field: column`` for all of a device's fields so far."""
-        if device not in self._assigned:
-            paths = matching_paths(self._spark, f"{self._folder}/{device}/*.json") if self._folder else []
-            additions = (json.loads(read_text(self._spark, path)).items() for path in paths)
-            self._assigned[device] = dict(chain.from_iterable(additions))
-        return self._assigned[device]
-
-    def assign(self, device: str, fields: Mapping[str, tuple[str, str]], taken: Iterable[str] = ()) -> dict[str, str]:
-        """``column: field``, given the stem and the ending of the name that each field should have."""
-        recorded, new = self.recorded(device) if fields else {}, {}
-        in_use = {name.lower() for name in chain(RESERVED_COLUMNS, taken, recorded.values())}
-        for field, (stem, ending) in fields.items():
-            if field not in recorded:
-                candidates = chain([stem + ending], (f"{stem}_{number}{ending}" for number in count(2)))
-                new[field] = next(name for name in candidates if name.lower() not in in_use)
-                in_use.add(new[field].lower())
-        if new and self._folder:
-            write_text(self._spark, f"{self._folder}/{device}/{len(recorded)}.json", json.dumps(new))
-        recorded.update(new)
-        return {recorded[field]: field for field in fields}
+def suffixed_places(known: Iterable[str], suffix: str) -> str:
+    """Expression for the map from each further name in a ``header``, with a suffix, to its first position."""
+    names = f"array_except(header, array({strings(known)}))"
+    return f"map_from_entries(transform({names}, name -> struct(concat(name, {string(suffix)}), {_POSITION})))"
 
 
-def with_numeric_extras(table: DataFrame, is_stored: bool = False) -> DataFrame:
-    """A device table in which the further fields that hold any number have become numbers.
+def further_places(headers: DataFrame, known: Iterable[str]) -> Lookup:
+    """``further_at`` for each file whose ``header`` has a named field that is not ``known``.
 
-    Finding those takes a pass over the table, so one that is not stored is checkpointed, and parsed only once.
+    A field keeps its name. Only if that is a standard header, or if the subject's files of an earlier ``owner`` have it
+    too, it gets the next free number, as in ``lag_2``: the wristband's channels share rows and cannot share a name.
     """
-    numbers = {
-        column: finite(csv_text.number(identifier(column)))
-        for column, kind in table.dtypes
-        if kind == "string" and column not in RESERVED_COLUMNS
-    }
-    if not numbers:
-        return table
-    table = table if is_stored else checkpointed(table)
-    counts = dict(zip(numbers, table.selectExpr(*(f"count({number})" for number in numbers.values())).first()))
-    return table.selectExpr(
-        *(f"{numbers[name]} AS {identifier(name)}" if counts.get(name) else identifier(name) for name in table.columns)
+    is_standard = f"name IN ({strings([CLOCK_HEADER, *CSV_HEADERS.values()])})"
+    claim = f"int({is_standard}) + dense_rank() OVER (PARTITION BY subject_id, name ORDER BY owner) AS claim"
+    taken = "collect_set(IF(name RLIKE '_[0-9]+$', name, NULL)) OVER (PARTITION BY subject_id) AS taken"
+    numbered = "transform(sequence(2, claim + size(taken) + 1), number -> concat(name, '_', number))"
+    free_name = f"IF(claim = 1, name, get(array_except({numbered}, taken), claim - 2))"
+    places = (
+        headers.selectExpr("*", f"explode(array_except(header, array({strings(['', *known])}))) AS name")
+        .selectExpr("file_uri", "subject_id", "owner", "name", f"{_POSITION} AS place")
+        .selectExpr("*", taken)
+        .selectExpr("*", claim)
+        .groupBy("subject_id", "file_uri")
+        .agg(*exprs(f"map_from_entries(sort_array(collect_set(struct({free_name}, place)))) AS further_at"))
     )
+    return Lookup(places.drop("subject_id"), ["file_uri"])

@@ -1,10 +1,8 @@
-"""What Spark's readers cannot tell of files: that an empty one is there, and a first line without the rest."""
+"""Listing files in tasks, the empty and hidden ones included, which Spark's readers pass over."""
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -36,20 +34,3 @@ def list_files(spark: SparkSession, folders: str) -> DataFrame:
             "xxhash64(source_file) AS file_id", "source_file", "size_bytes", f"{timestamp('modified_t')} AS modified_at"
         )
     )
-
-
-def _first_line(uri: str) -> str | None:
-    file_system, path = arrow_location(unquote(uri))
-    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as lines:
-        return next((line.removesuffix("\n") for line in lines if line.strip(" \t\n\v\f")), None)
-
-
-def _add_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = pa.array(map(_first_line, batch["file_uri"].to_pylist()), pa.string())
-        yield batch.append_column("line", lines).drop_null()
-
-
-def first_lines(files: DataFrame) -> DataFrame:
-    """``file_uri`` and the first ``line`` that is not blank, without a byte-order mark, of the files that have one."""
-    return files.select("file_uri").mapInArrow(_add_first_lines, "file_uri STRING, line STRING")

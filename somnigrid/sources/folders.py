@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,19 +27,19 @@ def batched_listing(spark: SparkSession, may_be_streamed: bool = False) -> Abstr
     return scoped_settings(spark, settings)
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | StructType, all_columns: bool = False) -> DataFrame:
+def read_stored(
+    spark: SparkSession, path: str, schema: str | StructType, partitions: Sequence[str] | None = None
+) -> DataFrame:
     """A stored Parquet table with the columns of ``schema``, and without rows if nothing has been stored yet.
 
-    With ``all_columns``, a table that has files gets every column that any of them has instead. Reading a damaged page
-    is an error.
+    If ``partitions`` are named, just those are listed and read, and they must be there. A damaged page is an error.
     """
-    if not exists(spark, path):
-        return empty_table(spark, schema)
-    reader = spark.read.option("mergeSchema", True) if all_columns else spark.read.schema(schema)
-    try:
-        with batched_listing(spark, may_be_streamed=True):
-            return reader.option("parquet.page.verify-checksum.enabled", True).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    if partitions is None:
+        folders = [path] if exists(spark, path) else []
+    else:
+        folders = [f"{path}/{partition}" for partition in partitions]
+    if not folders:
         return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
+    with batched_listing(spark, may_be_streamed=partitions is None):
+        return reader.option("basePath", path).parquet(*folders)

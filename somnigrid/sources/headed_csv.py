@@ -1,94 +1,118 @@
 """Reading many CSV files, each by its own header.
 
 Spark's CSV reader binds columns by position, so one file with swapped fields would silently swap values. Here every
-file's first line is fetched, and one scan, which splits large files, reads the lines and picks fields by that header.
+file's header comes from an inventory, and one scan, which splits large files, reads the lines and picks fields by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.expressions import evaluated_once, identifier
+from somnigrid.functions.expressions import evaluated_once, exprs
+from somnigrid.operators.blocks import block_summary, earlier_blocks
 from somnigrid.operators.lookup import Lookup
-from somnigrid.session import core_count
-from somnigrid.sources.file_listing import first_lines
-from somnigrid.sources.folders import batched_listing
-from somnigrid.sources.schemas import empty_table
-from somnigrid.storage import any_match
+from somnigrid.operators.stack import stack
+from somnigrid.sources.csv_inventory import Inventory, take_inventory
+from somnigrid.sources.csv_records import FileSet, lines_after_header
+from somnigrid.sources.extra_fields import FURTHER_TEXTS
 
-# Spark's default limit on the fields of a line, here counted beyond the widest header.
-_SURPLUS_CELLS = 20_480
+LINES_PER_PIECE = 4096
+
+# ``column: (field name, type)``.
+Fields = Mapping[str, tuple[str, str]]
 
-_FIRST_LINES = "file_uri STRING, line STRING"
 _CONVERSIONS = {
-    "STRING": lambda text: text,
+    "STRING": lambda text: f"nullif({text}, '')",
     "DOUBLE": lambda text: f"IF({text} = 'NaN', double('NaN'), {csv_text.number(text)})",
     "BIGINT": lambda text: f"try_cast({csv_text.number(text)} AS BIGINT)",
 }
+_BOOKKEEPING = ("version", "of_version", "is_assembled")
+
+
+def with_fields(lines: DataFrame, fields: Fields) -> DataFrame:
+    """Add some fields to lines that have ``cells`` and a ``header``; an absent or empty field is null."""
+    places = {column: csv_text.position("header", name) for column, (name, _) in fields.items()}
+    picked = lines.selectExpr("*", *(f"get(cells, {place}) AS {column}" for column, place in places.items()))
+    others = f"* EXCEPT ({', '.join(fields)})"
+    texts = picked.selectExpr(others, *(f"{csv_text.unquoted(column)} AS {column}" for column in fields))
+    typed = texts.selectExpr(others, *(f"{_CONVERSIONS[kind](name)} AS {name}" for name, (_, kind) in fields.items()))
+    return evaluated_once(typed, *fields)
 
 
 class HeadedCsv:
-    """The CSV files at a ``place``: glob patterns for some folders, a directory in them, and the files' names.
+    """Some CSV files, and an ``inventory`` that covers them. Without one, it is taken now.
 
     ``file_columns`` are worked out once per file from ``file_uri`` and handed to all its lines. ``choose`` filters the
-    files by those columns and by ``header``, the array of their field names.
+    files by those columns and by ``header``, the array of their field names, and may add columns.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        place: tuple[str, str, str],
+        files: FileSet,
         file_columns: Sequence[str],
         choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+        inventory: Inventory | None = None,
     ) -> None:
-        parents, directory, self._file_name = place
-        self._spark, self._folders = spark, f"{parents}/{directory}"
-        lines = self._first_lines() if any_match(spark, parents, directory) else empty_table(spark, _FIRST_LINES)
-        headers = lines.selectExpr("file_uri", f"{csv_text.names('line')} AS header", *file_columns)
-        self._lookup = Lookup(choose(headers), ["file_uri"])
+        self._files = files
+        self._inventory = inventory or take_inventory(files)
+        self._lookup = Lookup(choose(self._inventory.files.selectExpr("*", *file_columns)), ["file_uri"])
+
+    @property
+    def file_count(self) -> int:
+        """How many files are wanted and not blank."""
+        return self._lookup.row_count
 
     @property
     def headers(self) -> DataFrame:
-        """One row per wanted file that is not empty: ``file_uri``, ``header`` and the file columns."""
-        return self._lookup.table
+        """One row for each of those: ``file_uri``, ``preamble``, ``header`` and the file columns."""
+        return self._lookup.table.drop(*_BOOKKEEPING)
 
-    def read(self, fields: Mapping[str, tuple[str, str]], further: Sequence[str] = ()) -> DataFrame:
-        """The data lines, with the file columns and ``column: (field name, type)``; an absent field is null.
+    def read(self, fields: Fields, further: Lookup | None = None) -> DataFrame:
+        """The well-formed data lines, with the file columns and the ``fields``.
 
-        The texts of any ``further`` fields come as one array of that name.
+        If any file has ``further_places``, the texts of those fields come as the map ``further``.
         """
-        fields = {identifier(column): field for column, field in fields.items()}
-        texts = f"transform({csv_text.positions('header', further)}, place -> get(cells, place)) AS further"
-        picked = self.lines().selectExpr(
-            "* EXCEPT (file_uri, header, cells)",
-            *(f"get(cells, {csv_text.position('header', name)}) AS {column}" for column, (name, _) in fields.items()),
-            *([texts] if further else []),
-        )
-        typed = picked.selectExpr(
-            f"* EXCEPT ({', '.join(fields)})",
-            *(f"{_CONVERSIONS[kind](column)} AS {column}" for column, (_, kind) in fields.items()),
-        )
-        return evaluated_once(typed, *fields)
+        lines = with_fields(self.lines(), fields)
+        if further and further.row_count:
+            lines = further.join(lines, "left").selectExpr("* EXCEPT (further_at)", FURTHER_TEXTS)
+        return lines.drop("file_uri", "preamble", "header", "record", "cells")
 
     def lines(self) -> DataFrame:
-        """The data lines as ``cells``, with their file's columns and ``header``."""
-        return self._lookup.join(self._cells())
-
-    def _first_lines(self) -> DataFrame:
-        with batched_listing(self._spark):
-            files = self._spark.read.load(self._folders, "binaryFile", pathGlobFilter=self._file_name)
-        return first_lines(files.selectExpr("_metadata.file_path AS file_uri").coalesce(core_count(self._spark)))
-
-    def _cells(self) -> DataFrame:
-        if not self._lookup.row_count:
-            return empty_table(self._spark, "file_uri STRING, cells ARRAY<STRING>")
-        (width,) = self.headers.selectExpr("max(size(header))").first()
-        columns = [f"cell_{index}" for index in range(width)]
-        schema = ", ".join(f"{column} STRING" for column in columns)
-        reader = self._spark.read.options(header=True, escape='"', maxColumns=width + _SURPLUS_CELLS)
-        with batched_listing(self._spark):
-            lines = reader.csv(self._folders, schema, pathGlobFilter=self._file_name)
-        return lines.selectExpr("_metadata.file_path AS file_uri", f"array({', '.join(columns)}) AS cells")
+        """The well-formed data lines as ``record`` and as ``cells`` that are still quoted, with their files' rows."""
+        assembled = self._inventory.records.where("fault IS NULL" if self._assembled_count else "false")
+        records = [assembled.select("file_uri", "of_version", "record")]
+        if self._assembled_count < self.file_count:
+            records.append(lines_after_header(self._files))
+        current = self._lookup.join(stack(records)).where("of_version <=> IF(is_assembled, version, NULL)")
+        split = current.drop(*_BOOKKEEPING).selectExpr("*", f"{csv_text.cells('record')} AS cells")
+        return evaluated_once(split, "cells").where("size(cells) <= size(header)")
+
+    def numbered(self) -> DataFrame:
+        """The inventory's records of these files, with ``line_no``, any ``fault``, and their files' rows."""
+        return self._lookup.join(self._inventory.records).where("of_version = version").drop(*_BOOKKEEPING)
+
+    def pieces(self) -> DataFrame:
+        """Assembled files in pieces: the file's row, a ``piece_no``, some data lines as ``body`` and ``lines_before``.
+
+        Every file has a piece 0. After a preamble, where a line's place gives its time, a malformed line becomes one
+        without values; elsewhere it is left out.
+        """
+        usable = self.numbered().where("fault IS NULL OR size(preamble) > 0")
+        entry = "struct(line_no, IF(fault IS NULL, record, '\"\"') AS line) AS entry"
+        entries = usable.selectExpr("file_uri", f"line_no div {LINES_PER_PIECE} AS block", entry)
+        entries = stack([entries, self.headers.selectExpr("file_uri", "0L AS block")])
+        before = f"coalesce(sum(n) {earlier_blocks(['file_uri'])}, 0) AS lines_before"
+        bodies = (
+            entries.groupBy("block", "file_uri")
+            .agg(*exprs("sort_array(collect_list(entry)).line AS body"))
+            .join(block_summary(entries, ["file_uri"], ["count(entry) AS n"], [before]), ["block", "file_uri"])
+        )
+        return self._lookup.join(bodies).withColumnRenamed("block", "piece_no").drop("file_uri", *_BOOKKEEPING)
+
+    @cached_property
+    def _assembled_count(self) -> int:
+        return self.file_count and self._lookup.table.where("is_assembled").count()

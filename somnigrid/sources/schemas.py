@@ -44,6 +44,16 @@ EXTENSIBLE_TABLES = {
 # Further wristband fields keep their own names.
 WRISTBAND_TABLES = ("empatica_acc", "empatica_channels")
 
+# The raw tables from which each device's table is made.
+DEVICE_TABLES = {
+    "empatica": WRISTBAND_TABLES,
+    "emfitqs": ("emfit_files",),
+    "ticwatch": ("ticwatch_rows",),
+    "polarh10": ("polar_files",),
+    "fitbit": ("fitbit_rows",),
+    "applewatch": ("applewatch_rows",),
+}
+
 _SIGNALS = ("AX", "AY", "AZ", "VectorA")
 
 # The device tables' activity labels and measures, spelt as model code expects them in the headers of CSV files.
@@ -57,14 +67,12 @@ _MEASURE_HEADERS = (
     "RR_emfitqs",
     "act_emfitqs",
 )
+CLOCK_HEADER = "Timestamp"
 CSV_HEADERS = {header.lower(): header for header in (*_LABEL_HEADERS, *_MEASURE_HEADERS)}
 
 # The measures that every grid has, whichever devices were worn.
 STANDARD_MEASURES = tuple(sorted(map(str.lower, _MEASURE_HEADERS)))
 
-# The names that no further field may take, since the device, grid, phase or training tables use them.
-RESERVED_COLUMNS = frozenset({*FILE_KEYS, *CSV_HEADERS, "ts", "time_of_day", "device", "phase", "folder", "run_no"})
-
 
 class InvalidStudyError(ValueError):
     """The input is not a study, or one of its tables lacks a column that the jobs need."""

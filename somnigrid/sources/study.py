@@ -9,29 +9,35 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import MapType, NumericType, StructField, StructType
 
-from somnigrid.functions.expressions import identifier
+from somnigrid.functions.clocks import Watch, unwatched
+from somnigrid.functions.expressions import identifier, string
 from somnigrid.functions.paths import SUBJECT_FOLDERS, subject_of
 from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
 from somnigrid.session import core_count, side_by_side
+from somnigrid.sources.dropped_rows import DroppedRows
 from somnigrid.sources.export_tree import ExportTree
-from somnigrid.sources.extra_fields import FieldNames
+from somnigrid.sources.extra_fields import FURTHER
 from somnigrid.sources.schemas import (
+    CSV_HEADERS,
     EXTENSIBLE_TABLES,
     RAW_SCHEMAS,
     RECORDING_TABLES,
-    RESERVED_COLUMNS,
     WHOLE_FILE_TABLES,
     InvalidStudyError,
     column_names,
     empty_table,
 )
+from somnigrid.sources.tree_manifest import TreeManifest
 from somnigrid.storage import count_matches, exists
 
 READY_MADE_TABLE = "ready_made"
 
+# The tables in which a converted tree keeps the pieces of its bed-sensor and chest-strap files.
+PIECE_TABLES = {name: name.replace("_files", "_pieces") for name in WHOLE_FILE_TABLES}
+
 Filter = Callable[[DataFrame], DataFrame]
 
 
@@ -48,6 +54,10 @@ class ParquetTables:
         self._folder = folder
         self._schemas: dict[str, StructType] = {}
 
+    def has(self, name: str) -> bool:
+        """Whether a raw table is stored, as it is or in pieces."""
+        return any(exists(self._spark, self._path(form)) for form in {name, PIECE_TABLES.get(name, name)})
+
     def table(self, name: str) -> DataFrame:
         """One raw table with its declared columns; empty if the device delivered nothing."""
         try:
@@ -55,19 +65,30 @@ class ParquetTables:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            if self.has(name):
+                return self._spark.read.parquet(self._path(PIECE_TABLES[name]))
             return empty_table(self._spark, RAW_SCHEMAS[name])
         return self._spread(name, rows) if name in WHOLE_FILE_TABLES else rows
 
-    def extended_table(self, name: str, names: FieldNames) -> DataFrame:
-        """One raw table with its further columns too, which have their names already."""
-        if not exists(self._spark, self._path(name)):
+    def extended_table(self, name: str) -> DataFrame:
+        """One raw table with the map ``further``, if it has such a map or further columns."""
+        if not self.has(name):
             return self.table(name)
-        schema = StructType.fromDDL(RAW_SCHEMAS[name])
         ending = f"_{EXTENSIBLE_TABLES[name]}" if name in EXTENSIBLE_TABLES else ""
-        for field in self._stored_schema(name):
-            if field.name.endswith(ending) and field.name.lower() not in RESERVED_COLUMNS.union(column_names(name)):
-                schema.add(field)
-        return self._spark.read.schema(schema).parquet(self._path(name))
+        known = {*CSV_HEADERS, *column_names(name)}
+        unknown = [field for field in self._stored_schema(name) if field.name.lower() not in known]
+        stored_map = [field for field in unknown if field.name == FURTHER and isinstance(field.dataType, MapType)]
+        columns = stored_map or [field for field in unknown if field.name.endswith(ending)]
+        if not columns:
+            return self.table(name)
+        schema = StructType([*StructType.fromDDL(RAW_SCHEMAS[name]), *columns])
+        rows = self._spark.read.schema(schema).parquet(self._path(name))
+        entries = ", ".join(f"{string(field.name)}, string({identifier(field.name)})" for field in columns)
+        return rows if stored_map else rows.selectExpr(*column_names(name), f"map({entries}) AS {FURTHER}")
+
+    def malformed_lines(self, name: str) -> list[DataFrame]:
+        """None, since the rows have been parsed already."""
+        return []
 
     def ready_made(self) -> list[DataFrame]:
         """The ready-made tables that were taken over from a folder tree, if any."""
@@ -105,11 +126,11 @@ class Study:
     """The raw tables by name, as in ``study["fitbit_rows"]``. A table is opened when it is first asked for."""
 
     def __init__(
-        self, spark: SparkSession, source: ParquetTables | ExportTree, names: FieldNames | None = None
+        self, spark: SparkSession, source: ParquetTables | ExportTree, dropped: DroppedRows | None = None
     ) -> None:
         self.spark = spark
-        self.field_names = names or FieldNames(spark)
         self._source = source
+        self._dropped = dropped
         self._filters: tuple[Filter, ...] = ()
         self._chosen: tuple[DataFrame, Filter] | None = None
         self._opened: dict[str, DataFrame] = {}
@@ -123,9 +144,17 @@ class Study:
         return self._opened[name]
 
     def with_extras(self, name: str) -> tuple[DataFrame, list[str]]:
-        """A raw table together with the further fields of its exports, and those columns as quoted names."""
-        rows = self._source.extended_table(name, self.field_names)
-        return self._filtered(rows), [identifier(column) for column in rows.columns if column not in column_names(name)]
+        """A raw table together with the further fields of its exports, and the name of their map if it has one."""
+        rows = self._source.extended_table(name)
+        return self._filtered(rows), [FURTHER] if FURTHER in rows.columns else []
+
+    def watch(self, name: str) -> Watch:
+        """The step that counts a table's dropped records, if the study was opened for a job that stores results."""
+        return self._dropped.watch(name) if self._dropped and self._source.has(name) else unwatched
+
+    def malformed_lines(self, name: str) -> list[DataFrame]:
+        """The lines of a table's exports that never became rows of it."""
+        return [self._filtered(lines) for lines in self._source.malformed_lines(name)]
 
     def ready_made(self) -> list[DataFrame]:
         """The device tables that were made elsewhere, other than the ECG's."""
@@ -146,18 +175,23 @@ class Study:
             chosen = listed, lambda rows: rows.where(F.col("subject_id").isin(list(subjects)))
         part = self.narrowed(chosen[1])
         part._chosen = chosen
-        if isinstance(self._source, ExportTree):
+        if self.is_tree:
             part._source = self._source.of_subjects(subjects.listed_keys if isinstance(subjects, Lookup) else subjects)
         return part
 
     def of_files(self, files: Lookup) -> Study:
         """The part of the study that lies in some files. In a tree, their paths tell whose folders to open."""
         part = self.narrowed(files.matching)
-        if isinstance(self._source, ExportTree):
+        if self.is_tree:
             owners = files.table.selectExpr(f"{subject_of('source_file')} AS subject_id").dropna().distinct()
             part._source = self._source.of_subjects(Lookup(owners, ["subject_id"]).listed_keys)
         return part
 
+    @property
+    def is_tree(self) -> bool:
+        """Whether the study is a folder tree of vendor exports."""
+        return isinstance(self._source, ExportTree)
+
     @property
     def is_whole(self) -> bool:
         """Whether no subjects have been chosen."""
@@ -189,14 +223,18 @@ class Study:
 
 
 def open_study(
-    spark: SparkSession, study_dir: str, subjects: Sequence[str] | None = None, names: FieldNames | None = None
+    spark: SparkSession,
+    study_dir: str,
+    subjects: Sequence[str] | None = None,
+    manifest: TreeManifest | None = None,
+    dropped: DroppedRows | None = None,
 ) -> Study:
     """Open a folder of raw Parquet tables or a tree of vendor exports, for all subjects or the named ones."""
     folder = str(study_dir).rstrip("/")
     if count_matches(spark, f"{folder}/{{{','.join(RAW_SCHEMAS)}}}.parquet"):
-        study = Study(spark, ParquetTables(spark, folder), names)
+        study = Study(spark, ParquetTables(spark, folder), dropped)
     elif count_matches(spark, f"{folder}/{SUBJECT_FOLDERS}"):
-        study = Study(spark, ExportTree(spark, folder), names)
+        study = Study(spark, ExportTree(spark, folder, manifest=manifest), dropped)
     else:
         raise InvalidStudyError(f"{folder} holds neither raw tables nor subject folders")
     return study if subjects is None else study.choosing(subjects)

@@ -1,20 +1,34 @@
-"""Unfolding tables that hold one whole CSV file per row into one row per data line."""
+"""Unfolding tables that hold a whole CSV file per row, or a piece of one, into one row per data line."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from somnigrid.functions import csv_text
-from somnigrid.functions.expressions import evaluated_once
+from somnigrid.functions.expressions import evaluated_once, exprs
+from somnigrid.sources.extra_fields import FURTHER_TEXTS
 from somnigrid.sources.schemas import FILE_KEYS
 
+PIECE_COLUMNS = (*FILE_KEYS, "piece_no", "lines_before", "preamble", "header", "body")
+
+
+def _is_in_pieces(files: DataFrame) -> bool:
+    return "piece_no" in files.columns
+
 
 def split_sections(files: DataFrame, preamble_lines: int = 0) -> DataFrame:
-    """Per file: the lines of the ``preamble``, the names in the ``header`` after it, and the lines of the ``body``."""
+    """Per piece: the lines of its file's ``preamble``, the names in the ``header``, and the lines of its ``body``.
+
+    A whole text is piece 0 of its file and has no data ``lines_before`` it.
+    """
+    if _is_in_pieces(files):
+        return files
     sections = files.selectExpr(*FILE_KEYS, f"{csv_text.lines('csv_text')} AS lines").selectExpr(
         *FILE_KEYS,
+        "0L AS piece_no",
+        "0L AS lines_before",
         f"slice(lines, 1, {preamble_lines}) AS preamble",
         f"{csv_text.names(f'get(lines, {preamble_lines})')} AS header",
         f"slice(lines, {preamble_lines + 2}, size(lines)) AS body",
@@ -22,21 +36,40 @@ def split_sections(files: DataFrame, preamble_lines: int = 0) -> DataFrame:
     return evaluated_once(sections, "preamble", "header", "body")
 
 
-def data_lines(sections: DataFrame, fields: Mapping[str, str], further: Sequence[str] = ()) -> DataFrame:
+def data_lines(sections: DataFrame, fields: Mapping[str, str], further_at: str | None = None) -> DataFrame:
     """One row per body line, with the ``line``, its ``line_no`` (from 1) and the text of each ``column: field name``.
 
-    Any ``further`` fields come as one array of that name. Fields are located once per file, by its own header. All
-    other columns of ``sections`` carry over.
+    Given an expression for the places of further fields, those come as the map ``further``. Fields are located once
+    per piece, by its own header. All other columns of ``sections`` carry over.
     """
     places = {f"{column}_at": csv_text.position("header", name) for column, name in fields.items()}
     texts = [f"{csv_text.field('cells', place)} AS {column}" for place, column in zip(places, fields)]
-    if further:
-        places["further_at"] = csv_text.positions("header", further)
-        texts.append(f"transform(further_at, place -> {csv_text.field('cells', 'place')}) AS further")
+    if further_at:
+        places["further_at"] = further_at
+        texts.append(FURTHER_TEXTS)
     located = sections.selectExpr("* EXCEPT (preamble, header)", *(f"{at} AS {name}" for name, at in places.items()))
+    line_no = "lines_before + line_index + 1 AS line_no"
     return (
         evaluated_once(located, *places)
         .selectExpr("* EXCEPT (body)", "posexplode(body) AS (line_index, line)")
-        .selectExpr("* EXCEPT (line_index)", "line_index + 1L AS line_no", f"{csv_text.cells('line')} AS cells")
+        .selectExpr("* EXCEPT (line_index)", line_no, f"{csv_text.cells('line')} AS cells")
         .selectExpr(f"* EXCEPT (cells, {', '.join(places)})", *texts)
     )
+
+
+def fingerprints(files: DataFrame) -> DataFrame:
+    """Each file's ``fingerprint``: the SHA-256 of its text, or of its pieces' in their order."""
+    if not _is_in_pieces(files):
+        return files.selectExpr(*FILE_KEYS, "sha2(csv_text, 256) AS fingerprint")
+    digests = "sort_array(collect_list(struct(piece_no, sha2(to_json(struct(preamble, header, body)), 256))))"
+    return files.groupBy(*FILE_KEYS).agg(*exprs(f"sha2(to_json({digests}), 256) AS fingerprint"))
+
+
+def as_uploaded(table: DataFrame) -> DataFrame:
+    """A raw table as a live job receives it, where a file that was read in pieces is one ``csv_text`` again."""
+    if not _is_in_pieces(table):
+        return table
+    header = f"array_join(transform(header, name -> {csv_text.quoted('name')}), ',')"
+    lines = f"concat(preamble, array({header}), flatten(sort_array(collect_list(struct(piece_no, body))).body))"
+    texts = table.groupBy(*FILE_KEYS, "preamble", "header").agg(*exprs(rf"array_join({lines}, '\n') AS csv_text"))
+    return texts.drop("preamble", "header")

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from functools import cache
+from threading import Lock
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a result is stored, nothing reads the shuffles that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_MOVE_LOCK = Lock()
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -134,8 +137,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a new name that is not yet taken."""
     file_system, location = _locate(spark, path)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"cannot move {path} to {target}")
+    with _MOVE_LOCK:
+        if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+            raise (FileExistsError if exists(spark, target) else OSError)(f"cannot move {path} to {target}")
 
 
 def _glob(spark: SparkSession, pattern: str):
@@ -143,9 +147,14 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def any_match(spark: SparkSession, folders: str, name: str) -> bool:
     """Whether any of the folders holds something of that name; both are glob patterns. It stops at the first."""
-    literal = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", status.getPath().toString()) for status in _glob(spark, folders))
+    literal = (literal_pattern(status.getPath().toString()) for status in _glob(spark, folders))
     return any(_glob(spark, f"{folder}/{name}") for folder in literal)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from somnigrid.session import side_by_side
 from somnigrid.sources.study import open_study
+from somnigrid.sources.whole_files import as_uploaded
 from somnigrid.storage import exists, make_folder, move
 from somnigrid.streaming.live_job import LiveJob
 
@@ -23,7 +24,8 @@ def replay(job: LiveJob, study_dir: str) -> DataFrame:
 
     def prepare(table: str) -> None:
         if not exists(spark, f"{inbox}/{table}"):
-            writer = job.in_deliveries(study[table], DELIVERIES).write.option("partitionOverwriteMode", "static")
+            deliveries = job.in_deliveries(as_uploaded(study[table]), DELIVERIES)
+            writer = deliveries.write.option("partitionOverwriteMode", "static")
             writer.partitionBy("delivery").parquet(f"{waiting}/{table}", mode="overwrite")
             make_folder(spark, f"{inbox}/{table}")
 

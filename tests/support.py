@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -109,6 +110,25 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
-def stored_files(folder):
-    """The data files below a folder with their modification times, to tell whether anything was rewritten."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+def stored_files(folder, subject=None):
+    """The data files below a folder, or a subject's, with their modification times, to tell what was rewritten."""
+    paths = (path for path in Path(folder).rglob("*.parquet") if not subject or f"subject_id={subject}" in path.parts)
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
+def write_tree(root, files):
+    """Write files, given as text or bytes by their path, and return the root."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+def job_count(spark, work):
+    """How many Spark jobs a function starts."""
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from somnigrid.cli import main
+from somnigrid.devices import polar
 from somnigrid.operators.lookup import Lookup
 from somnigrid.plans.csv_export import convert_to_device_csv
 from somnigrid.plans.fusion import fuse
@@ -13,11 +14,12 @@ from somnigrid.plans.ingest import summarize_export_tree
 from somnigrid.plans.segmentation import segment_protocol
 from somnigrid.session import scoped_settings
 from somnigrid.sinks.named_files import write_named_files
+from somnigrid.sinks.outputs import Outputs
 from somnigrid.sources.catalog import catalog_export_files
 from somnigrid.sources.device_csv import read_external_tables
 from somnigrid.sources.schemas import RECORDING_TABLES, InvalidStudyError
 from somnigrid.sources.study import open_study
-from tests.support import after, table_of, tuples
+from tests.support import after, table_of, tuples, write_tree
 
 # 09:00:00 in Bangkok.
 E = 1547604000
@@ -48,13 +50,6 @@ FILES = {
 }
 
 
-def write_tree(root, files):
-    for name, text in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
-    return str(root)
-
-
 @pytest.fixture(scope="module")
 def tree(tmp_path_factory):
     return write_tree(tmp_path_factory.mktemp("tree"), FILES)
@@ -66,7 +61,7 @@ def test_three_stages_turn_a_tree_into_training_files(spark, tree, tmp_path):
     main(["publish", str(tmp_path)])
     main(["export-csv", str(tmp_path)])
 
-    published = spark.read.parquet(str(tmp_path / "training_set"))
+    published = Outputs(spark, str(tmp_path)).training_set.read()
     assert tuples(published.groupBy("folder", "subject_id").count()) == [
         ("AllStates", "Subject01", 6),
         ("AllStates", "Subject010", 1),
@@ -78,11 +73,11 @@ def test_three_stages_turn_a_tree_into_training_files(spark, tree, tmp_path):
     sources = ["empatica", "ticwatch", "fitbit", "applewatch", "biosignalsplux", "IBI_empatica"]
     assert [resting[f"HR_{source}"] for source in sources] == [61, 62, 63, 64, 65, 80]
     assert (resting["Timestamp"], resting["AX_empatica"]) == ("2019-01-16 09:00:01.000000", 1)
-    assert (resting["PA_lvl_fitbit_encoded"], resting["Steps_fitbit"]) == (2, 12)
+    assert (resting["PA_lvl_fitbit_encoded"], resting["Steps"]) == (2, 12)
     assert pd.read_csv(
         tmp_path / "training_csv/Sleeping/Subject01_grouped_sleeping.csv"
     )["quality_emfitqs"].item() == 95
-    assert resting["spo2"] == 97
+    assert resting["SpO2"] == 97
     assert pd.read_csv(tmp_path / "training_csv/Intensity/Subject01_grouped_activity.csv")["HR_polarh10"].item() == 130
     assert pd.read_csv(tmp_path / "training_csv/Resting/Subject010_grouped_resting.csv").empty
     watch_file = tmp_path / "device_csv/Subject01_ticwatch.csv"
@@ -119,13 +114,15 @@ def test_a_converted_tree_serves_any_job(spark, tree, tmp_path):
     main(["run", "catalog_export_files", str(tmp_path / "tables"), "--save", str(tmp_path / "catalog")])
     kinds = spark.read.parquet(str(tmp_path / "catalog")).groupBy("kind").count()
     assert tuples(kinds) == [("excluded", 1), ("external", 2), ("ignored", 3), ("raw", 10)]
-    assert open_study(spark, str(tmp_path / "tables")).with_extras("fitbit_rows")[1] == ["`Steps_fitbit`"]
+    converted = open_study(spark, str(tmp_path / "tables"))
+    assert converted.with_extras("fitbit_rows")[0].first()["further"] == {"Steps": "12"}
+    assert tuples(polar.normalize(converted).select("hr_polarh10")) == [(120,), (130,), (140,)]
 
 
 def test_tables_made_elsewhere_are_fused_with_whatever_they_measure(spark, tree):
     tables = read_external_tables(spark, tree)
     assert tuples(tables.select("device")) == [("biosignalsplux",), (None,)]
-    assert tuples(fuse([tables]).select("ts", "hr_biosignalsplux", "spo2")) == [(after(START, 1), 65, 97)]
+    assert tuples(fuse([tables]).select("ts", "hr_biosignalsplux", "further.SpO2")) == [(after(START, 1), 65, 97)]
 
 
 def test_ready_made_tables_of_any_device_count_unless_raw_exports_supersede_them(spark, tmp_path):
@@ -172,7 +169,7 @@ def test_empty_and_hidden_files_are_listed(spark, tmp_path):
 
 def test_byte_order_marks_change_nothing_and_further_fields_travel_with_their_rows(spark, tmp_path):
     files = {
-        "Empatica/subject_Acc.csv": f"TS_Machine,ax,lag,channel\n{E},128,0.5,left\n",
+        "Empatica/subject_Acc.csv": f"TS_Machine,ax,lag,side,channel,Q,q,HR_fitbit\n{E},128,0.5,left,4,5,6,7\n",
         "Empatica/subject_Hr.csv": f"TS_Machine,hr,lag\n{E},60,1\n{E},70,-2\n",
         "EmfitQS/subject": f"timestamp_from_machine,HR,hr\n{E},55,3\n",
         "PolarH10/subject.csv": "Date,Start time\n16-01-2019,11:10:00\nHR (bpm)\n120\n",
@@ -182,6 +179,10 @@ def test_byte_order_marks_change_nothing_and_further_fields_travel_with_their_ro
     assert {name: figures[name] for name in figures if "empatica" not in name} == {
         "lag": [2, 1],
         "lag_2": [2, 3],
+        "channel": [2, 8],
+        "Q": [2, 10],
+        "q": [2, 12],
+        "HR_fitbit_2": [2, 14],
         "HR_emfitqs": [1, 55],
         "hr_emfitqs": [1, 3],
         "HR_polarh10": [1, 120],

@@ -7,11 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from somnigrid.devices import accelerometer, emfit, empatica, polar
-from somnigrid.plans.fusion import fuse
+from somnigrid.plans.fusion import GRID_COLUMNS, fuse
 from somnigrid.plans.preprocess import preprocess_devices
 from somnigrid.plans.protocol import Matching, anchors_of_tables
 from somnigrid.plans.segmentation import segment
-from somnigrid.sources.extra_fields import with_numeric_extras
 from somnigrid.sources.schemas import InvalidStudyError
 from somnigrid.sources.study import open_study
 from tests.support import after, assert_same_rows, defined, epoch_seconds, plan_of, table_of, tuples, write_study
@@ -62,10 +61,28 @@ def test_the_first_strap_sample_lies_one_second_after_the_start(spark, tmp_path)
 def test_further_bed_sensor_fields_are_kept_and_the_numeric_ones_reach_the_grid(spark, tmp_path):
     text = f"hr,timestamp_from_machine,HR,signal.db (%),status\n1,{E},60,10,in bed\n2,{E + 0.5},70,20,out"
     table = emfit.normalize(open_study(spark, write_study(tmp_path, emfit_files=[("S", "f", text)])))
-    assert table.columns[5:] == ["hr_2_emfitqs", "signal.db (%)_emfitqs", "status_emfitqs"]
-    (second,) = fuse([with_numeric_extras(table)]).toArrow().to_pylist()
-    assert (second["hr_emfitqs"], second["hr_2_emfitqs"], second["signal.db (%)_emfitqs"]) == (65.0, 1.5, 15.0)
-    assert "status_emfitqs" not in second
+    assert table.first()["further"] == {"hr_emfitqs": "1", "signal.db (%)_emfitqs": "10", "status_emfitqs": "in bed"}
+    (second,) = fuse([table]).collect()
+    assert (second["hr_emfitqs"], second["further"]) == (65.0, {"hr_emfitqs": 1.5, "signal.db (%)_emfitqs": 15.0})
+
+
+def test_ten_thousand_private_fields_do_not_widen_the_plan(spark, tmp_path):
+    files = [(f"S{n}", f"S{n}/bed", f"timestamp_from_machine,own{n}\n{E},{n}\n{E},{n + 1}") for n in range(10_000)]
+    grid = fuse([emfit.normalize(open_study(spark, write_study(tmp_path, emfit_files=files)))])
+    assert grid.columns == [*GRID_COLUMNS, "further"] and "own9999" not in plan_of(grid)
+    expected = sorted((f"S{n}", [(f"own{n}_emfitqs", n + 0.5)]) for n in range(10_000))
+    assert tuples(grid.select("subject_id", "further")) == expected
+
+
+@pytest.mark.parametrize("crowded_above", [100, 1])
+def test_further_columns_of_raw_wristband_tables_travel_with_their_rows(spark, tmp_path, crowded_above):
+    rates = [("S", "f", "Hr", E, None, rate) for rate in (60.0, 70.0)]
+    study_dir = write_study(tmp_path, empatica_acc=[("S", "f", E, None, 128.0, 0.0, 0.0)], empatica_channels=rates)
+    path = tmp_path / "empatica_channels.parquet"
+    pq.write_table(pq.read_table(path).append_column("signal quality", pa.array([1, None])), path)
+    table = empatica.normalize(open_study(spark, study_dir), crowded_above=crowded_above)
+    found = tuples(table.select("ax_empatica", "hr_empatica", "further"))
+    assert found == [(1, 60, [("signal quality", "1")]), (1, 70, [("signal quality", None)])]
 
 
 def test_rates_are_masked_before_the_median_and_gaps_stay_empty(spark):

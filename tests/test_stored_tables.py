@@ -35,7 +35,7 @@ def watch(subject, *rates, file="first"):
 @pytest.mark.parametrize(("job", "device"), [(normalize_empatica, "empatica"), (normalize_ticwatch, "ticwatch")])
 def test_a_subjects_files_are_in_time_order(spark, awkward_study, tmp_path, job, device):
     job(spark, awkward_study, str(tmp_path))
-    files = sorted((tmp_path / "devices" / device / "subject_id=Subject10").glob("*.parquet"))
+    files = sorted(stored_files(tmp_path / "devices" / device, "Subject10"))
     assert len(files) > 1
     assert pd.concat(pq.read_table(path).to_pandas()["ts"] for path in files).is_monotonic_increasing
 
@@ -58,7 +58,7 @@ def test_lines_of_whole_files_are_computed_once_for_a_time_ordered_write(spark,
 
 def test_a_damaged_page_is_noticed_without_checksum_files(spark, tmp_path):
     stored = normalize_ticwatch(spark, write_study(tmp_path / "in", ticwatch_rows=watch("A", 61.7)), str(tmp_path))
-    (path,) = (tmp_path / "devices/ticwatch/subject_id=A").iterdir()
+    (path,) = tmp_path.glob("devices/ticwatch/rows/*/subject_id=A/*/*")
     rates = pq.read_metadata(path).row_group(0).column(1)
     # The damage is made up for the test: one flipped bit in the last byte of the rates.
     content = bytearray(path.read_bytes())
@@ -72,13 +72,13 @@ def test_a_rerun_replaces_only_the_subjects_that_it_covers(spark, tmp_path):
     out = str(tmp_path / "out")
     first = watch("A", 60, 61) + watch("B", 70) + watch("C", 80) + watch("D", 90)
     normalize_ticwatch(spark, write_study(tmp_path / "first", ticwatch_rows=first), out)
-    untouched = stored_files(f"{out}/devices/ticwatch/subject_id=C")
+    untouched = stored_files(out, "C")
 
     second = write_study(tmp_path / "second", ticwatch_rows=[*watch("A", 65), ("B", "f", None, 70.0), *watch("C", 1)])
     stored = normalize_ticwatch(spark, second, out, subjects=["A", "B"])
     assert tuples(stored.select("subject_id", "hr_ticwatch")) == [("A", 65), ("C", 80), ("D", 90)]
-    assert stored_files(f"{out}/devices/ticwatch/subject_id=C") == untouched
-    assert spark.read.parquet(f"{out}/devices/ticwatch").count() == 3
+    assert stored_files(out, "C") == untouched != {}
+    assert Outputs(spark, out).device("ticwatch").read().count() == 3
 
 
 @pytest.mark.parametrize("job", [normalize_ticwatch, fuse_devices, segment_protocol, export_device_csv])
@@ -98,16 +98,16 @@ def bed_file(subject, *fields):
 def test_a_bed_sensor_file_with_very_many_fields_is_stored_whole(spark, tmp_path):
     files = [bed_file("A", *(f"f{number}" for number in range(1001))), bed_file("B", "HR")]
     assert normalize_emfit(spark, write_study(tmp_path / "study", emfit_files=files), str(tmp_path)).count() == 2
-    (row,) = pq.read_table(tmp_path / "devices/emfitqs/subject_id=A").to_pylist()
-    assert [row[f"f{number}_emfitqs"] for number in range(1001)] == ["1"] * 1001
+    (row,) = pq.read_table(*stored_files(tmp_path / "devices/emfitqs", "A")).to_pylist()
+    assert row["further"] == [(f"f{number}_emfitqs", "1") for number in range(1001)]
 
 
-def test_a_subjects_further_fields_keep_their_columns_in_a_rerun(spark, tmp_path):
+def test_a_subjects_further_fields_keep_their_names_in_a_rerun(spark, tmp_path):
     study_dir = write_study(tmp_path / "study", emfit_files=[bed_file("A", "Temp"), bed_file("B", "temp", "x_emfitqs")])
     for subjects in (None, ["B"]):
         normalize_emfit(spark, study_dir, str(tmp_path), subjects=subjects)
-        stored = pd.read_parquet(tmp_path / "devices/emfitqs/subject_id=B")
-        assert list(stored.dropna(axis=1)) == ["ts", "temp_2_emfitqs", "x_emfitqs_emfitqs"]
+        stored = Outputs(spark, str(tmp_path)).device("emfitqs").read().selectExpr("subject_id", "map_keys(further)")
+        assert tuples(stored) == [("A", ["Temp_emfitqs"]), ("B", ["temp_emfitqs", "x_emfitqs_emfitqs"])]
 
 
 @pytest.mark.parametrize("job", [export_device_csv, export_training_csv])
@@ -145,7 +145,7 @@ def test_a_phase_that_has_become_empty_leaves_no_stale_rows(spark, tmp_path):
 def test_a_refresh_rewrites_only_the_subjects_with_new_files(spark, tmp_path):
     out, on_time = str(tmp_path / "out"), watch("A", 60) + watch("B", 70)
     fuse_devices(spark, write_study(tmp_path / "first", ticwatch_rows=on_time), out)
-    untouched = stored_files(f"{out}/grid/subject_id=B")
+    untouched = stored_files(out, "B")
 
     listing = [(1, "B/first", 1, datetime(2024, 1, 1)), (2, "A/late", 1, datetime(2024, 2, 1))]
     study_dir = write_study(
@@ -154,7 +154,7 @@ def test_a_refresh_rewrites_only_the_subjects_with_new_files(spark, tmp_path):
     assert refresh.refresh_after_uploads(spark, study_dir, out, "2024-01-15") == 1
     grid = Outputs(spark, out).grid.read()
     assert tuples(grid.select("subject_id", "hr_ticwatch")) == [("A", 70), ("B", 70)]
-    assert stored_files(f"{out}/grid/subject_id=B") == untouched
+    assert stored_files(out, "B") == untouched != {}
 
 
 def test_a_refresh_after_preparing_gives_what_a_fresh_run_would(spark, tmp_path):
@@ -171,7 +171,7 @@ def test_a_refresh_after_preparing_gives_what_a_fresh_run_would(spark, tmp_path)
     study_dir = write_study(tmp_path / "second", empatica_acc=[on_time, late], export_files=listing, **tables)
     assert refresh.refresh_after_uploads(spark, study_dir, outputs.folder, "2024-01-15") == 1
     assert_same_rows(outputs.device("empatica").read(), defined(study_dir, "empatica_table"))
-    assert_same_rows(outputs.grid.read(), defined(study_dir, "second_grid"))
+    assert_same_rows(outputs.grid.read().drop("further"), defined(study_dir, "second_grid"))
     assert_same_rows(read_training_set(outputs), defined(study_dir, "training_set"))
     assert len(untouched) == 4 and untouched.items() <= stored_files(outputs.folder).items()
 
