@@ -2,46 +2,75 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from somnigrid.functions.clocks import DAY
 from somnigrid.functions.expressions import exprs
 from somnigrid.session import task_count
 from somnigrid.sources.folders import batched_listing
-from somnigrid.storage import exists
+from somnigrid.storage import count_matches, exists, make_folder, matching_paths, move
 
 CELL_KEYS = ["cell", "subject_id"]
+MERGED_AT_ONCE = 16
+
+_MERGES = 3
 
 
 class History:
     """Partial results by ``subject_id`` and ``cell``, the number of a stretch of time of ``cell_width`` microseconds.
 
     They are partitioned by day and by one of so many ``buckets`` of subjects, so looking up some cells costs the same
-    however much else is stored. Files are only ever added. The rows of a batch must be distinct: a batch that is
-    replayed after a failure adds them again, and reading drops the repeats.
+    however much else is stored. The files of ``merged_at_once`` batches are merged into one per partition, and so are
+    as many merged ones, twice more. By default a partition thus has at most 45 files and one per 4,096 batches. What
+    has been merged goes to the folder ``superseded``, which is never read.
+
+    The rows of a batch must be distinct: a batch or merge that is repeated after a failure adds them again, and reading
+    drops the repeats.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cell_width: int, buckets: int = 64) -> None:
-        self._spark, self._path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, cell_width: int, buckets: int = 64, merged_at_once: int = MERGED_AT_ONCE
+    ) -> None:
+        self._spark, self._path, self._merged_at_once = spark, path, merged_at_once
         self._part = f"concat(cell * {cell_width}L div {DAY}, '-', pmod(xxhash64(subject_id), {buckets})) AS part"
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of one batch."""
-        placed = rows.selectExpr("*", f"{batch}L AS batch", self._part).repartition(task_count(self._spark), "part")
-        placed.sortWithinPartitions("part", "cell").write.partitionBy("part").parquet(self._path, mode="append")
+        self._write(rows.selectExpr("*", f"{batch}L AS batch"), 0, batch // self._merged_at_once)
 
     def completing(self, fresh: DataFrame, batch: int, cells: DataFrame | None = None) -> DataFrame:
         """A batch's own rows, and those of earlier batches in the same cells or in the given ones."""
         cells = (fresh if cells is None else cells).select(*CELL_KEYS).distinct()
         if not exists(self._spark, self._path):
             return fresh
+        schema = fresh.selectExpr("*", "0L AS batch").schema
+        self._merge_before(batch, schema)
         # Clocks end in 2099, so there are fewer than 50,000 parts per bucket.
         parts = cells.groupBy(*exprs(self._part)).agg(*exprs("min(cell) AS first", "max(cell) AS last")).collect()
-        paths = [path for part in parts if exists(self._spark, path := f"{self._path}/part={part['part']}")]
-        if not paths:
+        touched = f"{self._path}/level-*/*/part={{{','.join(part['part'] for part in parts)}}}"
+        if not count_matches(self._spark, touched):
             return fresh
-        with batched_listing(self._spark):
-            stored = self._spark.read.schema(fresh.selectExpr("*", "0L AS batch").schema).parquet(*paths)
         first, last = min(part["first"] for part in parts), max(part["last"] for part in parts)
-        earlier = stored.where(f"batch < {batch} AND cell BETWEEN {first} AND {last}").join(cells, CELL_KEYS, "semi")
-        return fresh.unionByName(earlier.distinct().drop("batch"))
+        earlier = self._read(touched, schema).where(f"batch < {batch} AND cell BETWEEN {first} AND {last}")
+        return fresh.unionByName(earlier.join(cells, CELL_KEYS, "semi").distinct().drop("batch"))
+
+    def _merge_before(self, batch: int, schema: StructType) -> None:
+        """Pass each folder to which no batch can add any more up to the next level."""
+        for level in range(_MERGES):
+            for folder in matching_paths(self._spark, f"{self._path}/level-{level}/*"):
+                if (number := int(folder.rpartition("/")[2])) < batch // self._merged_at_once ** (level + 1):
+                    self._write(self._read(folder, schema).distinct(), level + 1, number // self._merged_at_once)
+                    make_folder(self._spark, superseded := f"{self._path}/superseded")
+                    move(self._spark, folder, f"{superseded}/{uuid.uuid4().hex}")
+
+    def _write(self, rows: DataFrame, level: int, number: int) -> None:
+        placed = rows.selectExpr("*", self._part).repartition(task_count(self._spark), "part")
+        writer = placed.sortWithinPartitions("part", "cell").write.partitionBy("part")
+        writer.parquet(f"{self._path}/level-{level}/{number}", mode="append")
+
+    def _read(self, folders: str, schema: StructType) -> DataFrame:
+        with batched_listing(self._spark):
+            return self._spark.read.schema(schema).parquet(folders).drop("part")
