@@ -9,16 +9,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from somnigrid.llm.transducers import Arc, Machine, Transducer, compose
+from somnigrid.llm.transducers import Arc, Machine, Transducer, Weights, compose
 
-WORD, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, CLAUSE_END, INSULT_HIT, THREAT_HIT = range(12)
-HITS = (INSULT_HIT, THREAT_HIT)
+WORD, INSULT, HARM, INTENT, TARGET, THING, NEGATION, REPORT, QUOTE, PAUSE, CLAUSE_END = range(11)
+HITS = INSULT_HIT, THREAT_HIT = 11, 12
 
 # A clause weighs the product of the weights on its path: about 1 for plain abuse, less where it is in doubt.
 DEFAULT_WEIGHTS = {
     "insult": 0.95,
     "threat": 0.95,
     "no_intent": 0.15,
+    "unknown_target": 0.65,
     "unaimed_insult": 0.65,
     "unaimed_threat": 0.05,
     "negated": 0.15,
@@ -47,6 +48,7 @@ SEED_WORDS = {
         te toi tu vous
         eres ti tú usted vosotros
     """,
+    THING: "it that this  das dies  ça ceci cela  eso esto",
     NEGATION: """
         cannot neither never no nobody nor not
         kein keine nicht nie niemals
@@ -67,6 +69,9 @@ SEED_WORDS = {
 # How many words away a cue still bears on the hit.
 _INTENT_REACH, _TARGET_REACH, _NEGATION_REACH = 3, 5, 3
 
+# The phases of the search for a target before the hit, and the phase that an insult leads to from each.
+_AHEAD_OF_HIT = {"opening": "alone", "thing": "unaimed_insult", "before": "unknown_target"}
+
 
 def _countdown(left: int, renewed: bool, reach: int) -> int:
     return reach if renewed else max(left - 1, 0)
@@ -91,14 +96,24 @@ def _threat(state: tuple[bool, int], symbol: int) -> Iterator[Arc]:
 
 
 def _target(state: tuple[str, int], symbol: int) -> Iterator[Arc]:
-    """Looks for a target shortly before or after the hit."""
+    """Looks for a target shortly before or after the hit.
+
+    Without one, an insult is unaimed if its clause opens with a thing or has no other word. In any other clause it may
+    be meant for someone whom the lexicon does not know.
+    """
     phase, reach = state
-    if phase == "aimed" or reach and (symbol in HITS or symbol == TARGET and phase != "before"):
+    is_ahead, is_word = phase in _AHEAD_OF_HIT, symbol not in (QUOTE, PAUSE, CLAUSE_END)
+    if phase == "aimed" or reach and (symbol in HITS or symbol == TARGET and not is_ahead):
         yield Arc(("aimed", 0), symbol)
     elif symbol in HITS:
-        yield Arc(("unaimed_insult" if symbol == INSULT_HIT else "unaimed_threat", _TARGET_REACH), symbol)
+        yield Arc((_AHEAD_OF_HIT[phase] if symbol == INSULT_HIT else "unaimed_threat", _TARGET_REACH), symbol)
     else:
-        yield Arc((phase, _countdown(reach, phase == "before" and symbol == TARGET, _TARGET_REACH)), symbol)
+        moves = {"opening": "thing" if symbol == THING else "before", "alone": "unknown_target"} if is_word else {}
+        yield Arc((moves.get(phase, phase), _countdown(reach, is_ahead and symbol == TARGET, _TARGET_REACH)), symbol)
+
+
+def _target_weights(state: tuple[str, int]) -> Weights:
+    return {"aimed": (), "alone": ("unaimed_insult",)}.get(state[0], state[:1])
 
 
 def _negation(reach: int, symbol: int) -> Iterator[Arc]:
@@ -120,13 +135,18 @@ def _reported_speech(state: str, symbol: int) -> Iterator[Arc]:
     yield Arc(moves.get(state, state), symbol)
 
 
-def abuse_machine() -> Machine:
+def abuse_transducer() -> Transducer:
     """The composed grammar. It accepts a clause once for each insult or word of harm in it."""
     cascade = [
         Transducer(False, _insult),
         Transducer((False, 0), _threat, lambda state: () if state[0] else None),
-        Transducer(("before", 0), _target, lambda state: () if state[0] == "aimed" else state[:1]),
+        Transducer(("opening", 0), _target, _target_weights),
         Transducer(0, _negation),
         Transducer("plain", _reported_speech, lambda state: ("reported",) if state == "reported" else ()),
     ]
-    return Machine(reduce(compose, cascade), symbol_count=min(HITS), marks=HITS)
+    return reduce(compose, cascade)
+
+
+def abuse_machine() -> Machine:
+    """The composed grammar as tables."""
+    return Machine(abuse_transducer(), symbol_count=min(HITS), marks=HITS)

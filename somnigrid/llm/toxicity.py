@@ -1,12 +1,11 @@
 """Toxicity scores from the clauses that the abuse grammar matches.
 
-The weights of a text's clauses add up to its evidence, and the score's log-odds rise in proportion to that.
+The weights of all of a text's clauses make up its evidence, and the score's log-odds rise in proportion to that.
 The default model works as it is; ``toxicity_fit`` adapts its lexicon and weights to labelled texts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -30,12 +29,11 @@ _CLAUSE = pa.struct(
         "pattern": pa.list_(pa.string()),
         "strength": pa.float64(),
         "weight": pa.float64(),
-        "passages": pa.int32(),
     }
 )
 _RESULT = pa.struct({"score": pa.float64(), "n_tokens": pa.int32(), "clauses": pa.list_(_CLAUSE)})
-_UNDILUTED_TOKENS = 100
-_PASSAGE_TOKENS = 10_000
+_HALF_DILUTED_TOKENS = 200
+_LEAST_DILUTION = 1e-3
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
@@ -58,9 +56,9 @@ def terms_of(tokens: pa.Array) -> list[pa.Array]:
 class ToxicityModel:
     """``insults`` gives each term's strength from 0 to 1, and ``weights`` those of the grammar.
 
-    The log-odds are ``bias`` plus ``gain`` times the evidence. With a ``dilution`` of 0 a clause counts the same in
-    any text; with 1 only the share of such clauses counts. A clause whose word recurs in several passages of a long
-    text is diluted that much less, so abuse that runs through a text is found at any length.
+    The log-odds are ``bias`` plus ``gain`` times the evidence, a power mean of the clauses' weights over the text's
+    length. With a ``dilution`` of 0 that is the heaviest clause, and with 1 the density of them all. It has no step at
+    any length, and neither a further clause nor repeating a text ever lowers it.
     """
 
     insults: Mapping[str, float] = field(
@@ -71,9 +69,14 @@ class ToxicityModel:
     gain: float = 7.5
     dilution: float = 0.0
 
-    def log_odds(self, evidence: np.ndarray, token_counts: np.ndarray) -> np.ndarray:
-        """The log-odds that texts of these sizes with this much evidence are toxic."""
-        return self.bias + self.gain * evidence / np.maximum(token_counts / _UNDILUTED_TOKENS, 1) ** self.dilution
+    def log_odds(
+        self, token_counts: np.ndarray, texts: np.ndarray, weights: np.ndarray, copies: np.ndarray | int = 1
+    ) -> np.ndarray:
+        """The log-odds that texts of these sizes are toxic, given each clause's text, weight and number of copies."""
+        dilution, heaviest = max(self.dilution, _LEAST_DILUTION), np.full(len(token_counts), np.finfo(float).tiny)
+        np.maximum.at(heaviest, texts, weights)
+        as_heavy = np.bincount(texts, copies * (weights / heaviest[texts]) ** (1 / dilution), len(token_counts))
+        return self.bias + self.gain * heaviest * (as_heavy / (1 + token_counts / _HALF_DILUTED_TOKENS)) ** dilution
 
 
 class _ClauseMatcher:
@@ -105,31 +108,25 @@ class _ClauseMatcher:
         clauses = np.unique(np.searchsorted(clause_bounds, suspects, "right") - 1)
         starts, ends = clause_bounds[clauses], clause_bounds[clauses + 1]
 
-        heaviest, passages = [{} for _ in range(len(texts))], defaultdict(set)
-        for text, start, end in zip(np.searchsorted(text_bounds, starts, "right") - 1, starts, ends):
+        owners, weights = np.searchsorted(text_bounds, starts, "right") - 1, []
+        matches = [[] for _ in range(len(texts))]
+        for text, start, end in zip(owners, starts, ends):
             clause, strengths = symbols[start:end].tolist(), self._strengths[entries[start:end]].tolist()
             weight, place, pattern = self._machine.best_path(clause, strengths, self._model.weights)
             word, token_no = words[start + place].as_py(), start + place - text_bounds[text]
-            passages[text, word].add(token_no // _PASSAGE_TOKENS)
-            if word not in heaviest[text] or weight > heaviest[text][word][-1]:
-                heaviest[text][word] = (token_no, word, pattern, strengths[place], weight)
-        matches = [
-            sorted((*match, len(passages[text, word])) for word, match in by_word.items())
-            for text, by_word in enumerate(heaviest)
-        ]
-        dilution, sizes = self._model.dilution, np.diff(text_bounds)
-        evidence = np.array([sum(weight * spread**dilution for *_, weight, spread in own) for own in matches])
-        scores = 0.5 * (1 + np.tanh(self._model.log_odds(evidence, sizes) / 2))
+            matches[text].append((token_no, word, pattern, strengths[place], weight))
+            weights.append(weight)
+        sizes = np.diff(text_bounds)
+        scores = 0.5 * (1 + np.tanh(self._model.log_odds(sizes, owners, np.array(weights)) / 2))
         return pa.StructArray.from_arrays([scores, sizes, pa.array(matches, pa.list_(_CLAUSE))], type=_RESULT)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_column: str = "text") -> DataFrame:
     """Add ``toxicity``: the text's ``score`` from 0 to 1, its ``n_tokens``, and the ``clauses`` that explain the score.
 
-    A clause counts by its heaviest reading, and of equal readings by the later one. Of several clauses that hinge on
-    the same word the heaviest counts, and of equal ones the first; ``passages`` tells in how many stretches of 10,000
-    tokens they stand. The score depends on the text alone. A null or empty text has no clauses and the model's lowest
-    score; a text of any length is read whole. Every row is kept, repeated ones too, with all its columns but one named
-    ``toxicity``, which is replaced.
+    Every clause counts, by its heaviest reading and of equal readings by the later one. The score depends on the text
+    alone. A null or empty text has no clauses and the model's lowest score; a text of any length is read whole. Every
+    row is kept, repeated ones too, with all its columns but one named ``toxicity``, which is replaced. An empty table
+    stays empty.
     """
     return docs.withColumn("toxicity", batched(_ClauseMatcher(model), text_of(text_column), from_arrow_type(_RESULT)))

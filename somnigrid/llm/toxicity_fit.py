@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.llm.batches import bounded_slices, lengths, release_memory, run_bounds
@@ -28,6 +27,11 @@ _SWEEPS = 12
 _STEPS = np.array([0, -2, -0.6, -0.15, 0.15, 0.6, 2])
 _PRIOR_SPREAD = 2.0
 
+# By itself, a plain insult or threat has at least the first log-odds, and a clause in doubt at most the second.
+_PLAIN_LOG_ODDS, _DOUBTFUL_LOG_ODDS = 2.5, 0.2
+_PLAIN = ("insult", "threat")
+_DOUBTS = ("no_intent", "unaimed_insult", "unaimed_threat", "negated", "reported")
+
 
 def _distinct_per_text(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a code that is not negative, and how often each occurs."""
@@ -53,8 +57,8 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     release_memory()
 
 
-def _leaning_terms(sample: DataFrame, seeds: list[str], max_terms: int) -> list[Row]:
-    """The seeds that occur and the terms that lean most to toxic texts, with their texts and uses."""
+def _leaning_terms(sample: DataFrame, seeds: list[str]) -> list[Row]:
+    """The seeds that occur and all terms that lean to toxic texts, with their texts and uses."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uses in _term_uses(batches):
@@ -73,8 +77,6 @@ def _leaning_terms(sample: DataFrame, seeds: list[str], max_terms: int) -> list[
             )
         )
         .where(f"{is_seed} OR toxic >= {_MIN_TEXTS} AND precision >= {_MIN_PRECISION}")
-        .orderBy(F.expr(is_seed).desc(), F.desc("toxic"), "term")
-        .limit(max_terms)
         .collect()
     )
 
@@ -98,14 +100,14 @@ def _overlap(first: str, second: str) -> bool:
     return first == second or any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in pairs)
 
 
-def _fit_insults(sample: DataFrame, text_count: int, seeds: dict[str, float], max_terms: int) -> dict[str, float]:
+def _fit_insults(sample: DataFrame, text_count: int, seeds: dict[str, float]) -> dict[str, float]:
     """Keep the seeds, and add terms one by one, each time the one that best explains what is still unexplained.
 
     Rare words of a toxic text also occur in toxic texts only. But every insult found in a text halves what is left to
     explain there, and a term needs more evidence, outside its best text, than any candidate would show by chance.
     A term's strength is the share of toxic texts among those that have it.
     """
-    tallies = _leaning_terms(sample, list(seeds), max_terms)
+    tallies = sorted(_leaning_terms(sample, list(seeds)))
     names, precision = [row["term"] for row in tallies], np.array([row["precision"] for row in tallies])
     terms, texts, uses = _uses_in_toxic_texts(sample, names)
     chosen = np.isin(names, list(seeds))
@@ -125,6 +127,16 @@ def _fit_insults(sample: DataFrame, text_count: int, seeds: dict[str, float], ma
     return seeds | {row["term"]: (row["toxic"] + seeds.get(row["term"], 0.5)) / (row["texts"] + 1) for row in kept}
 
 
+def _true_to_the_grammar(model: ToxicityModel) -> ToxicityModel:
+    """Labels that never show a harmless use must not teach that target, negation and reported speech do not matter."""
+    plain = [model.weights[name] for name in _PLAIN]
+    bias = min(model.bias, -_PLAIN_LOG_ODDS)
+    gain = max(model.gain, (_PLAIN_LOG_ODDS - bias) / min(plain))
+    most = (_DOUBTFUL_LOG_ODDS - bias) / (gain * max(plain))
+    weights = {name: min(weight, most) if name in _DOUBTS else weight for name, weight in model.weights.items()}
+    return replace(model, weights=weights, bias=bias, gain=gain)
+
+
 def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: ToxicityModel) -> ToxicityModel:
     """Maximise the labels' likelihood one parameter at a time, under a prior that pulls each towards its start.
 
@@ -132,8 +144,8 @@ def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: Toxicity
     """
     names = list(start.weights)
     applies = np.array([[name in match["pattern"] for name in names] for match in matches]).reshape(-1, len(names))
-    columns = ("text_id", "label", "n_tokens", "strength", "passages")
-    text_ids, labels, sizes, strengths, passages = (np.array([match[name] for match in matches]) for name in columns)
+    columns = ("text_id", "label", "n_tokens", "strength", "count")
+    text_ids, labels, sizes, strengths, counts = (np.array([match[name] for match in matches]) for name in columns)
     _, first_rows, texts = np.unique(text_ids, return_index=True, return_inverse=True)
     signs, sizes = np.append(2 * labels[first_rows] - 1, [-1, 1]), np.append(sizes[first_rows], [0, 0])
     copies = np.append(np.ones(len(first_rows)), unmatched)
@@ -142,12 +154,13 @@ def _fit_weights(matches: list[Row], unmatched: tuple[int, int], start: Toxicity
         bias, gain, dilution, *rest = shifts.tolist()
         weights = {name: 1 / (1 + (1 / start.weights[name] - 1) * exp(-shift)) for name, shift in zip(names, rest)}
         dilution = min(max(start.dilution + dilution / 4, 0), 1)
-        return ToxicityModel(start.insults, weights, start.bias + bias, start.gain * exp(gain / 2), dilution)
+        model = ToxicityModel(start.insults, weights, start.bias + bias, start.gain * exp(gain / 2), dilution)
+        return _true_to_the_grammar(model)
 
     def loss(shifts: np.ndarray) -> float:
         model = shifted(shifts)
-        weights = strengths * passages**model.dilution * np.where(applies, list(model.weights.values()), 1).prod(axis=1)
-        log_odds = model.log_odds(np.bincount(texts, weights, len(signs)), sizes)
+        weights = strengths * np.where(applies, list(model.weights.values()), 1).prod(axis=1)
+        log_odds = model.log_odds(sizes, texts, weights, counts)
         return copies @ np.logaddexp(0, -signs * log_odds) + shifts @ shifts / (2 * _PRIOR_SPREAD**2)
 
     shifts = np.zeros(3 + len(names))
@@ -163,10 +176,9 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = 5_000,
     start: ToxicityModel = ToxicityModel(),
 ) -> ToxicityModel:
-    """Adapt ``start`` to a ``labelled_sample`` of at most ``max_rows`` texts, choosing among ``max_terms`` terms.
+    """Adapt ``start`` to a ``labelled_sample`` of at most ``max_rows`` texts, choosing among all their terms.
 
     Insults are learned as words or stems, in any language. A weight that no labelled clause bears on stays as it is,
     and without labels ``start`` is returned. The fit does not depend on the order or partitioning of the rows.
@@ -179,12 +191,12 @@ def fit_toxicity(
         text_count, toxic_count = sample.selectExpr("count(*)", "count_if(label = 1)").first()
         if not text_count:
             return start
-        model = replace(start, insults=_fit_insults(sample, text_count, dict(start.insults), max_terms))
+        model = replace(start, insults=_fit_insults(sample, text_count, dict(start.insults)))
         matches = (
             with_toxicity(sample, model)
             .selectExpr("text_id", "label", "toxicity.n_tokens", "inline(toxicity.clauses)")
-            .groupBy("text_id", "label", "n_tokens", "pattern", "passages")
-            .agg(*exprs("sum(strength) AS strength"))
+            .groupBy("text_id", "label", "n_tokens", "pattern", "strength")
+            .count()
             .collect()
         )
     matched = list({match["text_id"]: match["label"] for match in matches}.values())

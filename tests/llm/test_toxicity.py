@@ -1,9 +1,13 @@
 """The abuse grammar on single clauses, and the fit on held-out texts. All abuse here is made up for the test."""
 
 import random
+from math import prod
 
+import numpy as np
 import pytest
 
+from somnigrid.llm import abuse_grammar as grammar
+from somnigrid.llm import corpus
 from somnigrid.llm.toxicity import ToxicityModel, with_toxicity
 from somnigrid.llm.toxicity_fit import fit_toxicity
 from somnigrid.llm.transducers import Arc, Machine, Transducer, compose
@@ -29,13 +33,51 @@ READINGS = {
 }
 
 
-def test_clauses_are_scored_by_their_context(spark):
-    rows = by_id(with_toxicity(documents(spark, list(READINGS))))
+@pytest.fixture(scope="module", params=["default", "fitted"])
+def model(request, spark, data_dir):
+    return ToxicityModel() if request.param == "default" else corpus.toxicity_model(spark, str(data_dir / "sf0.01"))
+
+
+def test_clauses_are_scored_by_their_context(spark, model):
+    rows = by_id(with_toxicity(documents(spark, list(READINGS)), model))
     assert {row["text"]: [clause["pattern"] for clause in row["toxicity"]["clauses"]] for row in rows} == READINGS
     plain_abuse = [any(len(pattern) == 1 for pattern in patterns) for patterns in READINGS.values()]
     assert [row["toxicity"]["score"] >= 0.7 for row in rows] == plain_abuse
 
 
+def test_only_labels_settle_an_insult_whose_target_is_unknown(spark, model):
+    result = with_toxicity(documents(spark, ["The referee is an idiot."]), model).first()["toxicity"]
+    assert result.clauses[0].pattern == ["insult", "unknown_target"]
+    assert (result.score >= 0.7) == (model != ToxicityModel())
+
+
+def test_repeating_abuse_never_lowers_its_score(spark, model):
+    outbursts, times = ["You idiot. ", "I will kill you. ", prose(200, 0) + " You moron. "], [1, 2, 50, 3330, 3340]
+    rows = by_id(with_toxicity(documents(spark, [text * count for text in outbursts for count in times]), model))
+    scores = np.reshape([row["toxicity"]["score"] for row in rows], (len(outbursts), len(times)))
+    assert scores.min() >= 0.7 and (np.diff(scores) >= 0).all() and np.diff(scores)[:, -1].max() < 1e-4
+
+
+def test_the_best_path_is_the_heaviest_of_all_paths():
+    rng, transducer, machine = random.Random(0), grammar.abuse_transducer(), grammar.abuse_machine()
+    values = grammar.DEFAULT_WEIGHTS
+
+    def all_weights(state, symbols, strengths):
+        if not symbols:
+            return [] if (names := transducer.finish(state)) is None else [prod(map(values.get, names))]
+        return [
+            prod(map(values.get, arc.weights)) * (strengths[0] if arc.symbol in grammar.HITS else 1) * rest
+            for arc in transducer.arcs(state, symbols[0])
+            for rest in all_weights(arc.state, symbols[1:], strengths[1:])
+        ]
+
+    for _ in range(1000):
+        symbols = rng.choices(range(grammar.CLAUSE_END), k=rng.randint(1, 14))
+        strengths = [rng.random() for _ in symbols]
+        best = machine.best_path(symbols, strengths, values)
+        assert (best and best[0]) == pytest.approx(max(all_weights(transducer.start, symbols, strengths), default=None))
+
+
 def test_composition_feeds_one_output_to_the_other_and_multiplies_the_weights():
     may_double = Transducer(0, lambda state, symbol: [Arc(0, symbol), Arc(0, 2 * symbol, ("doubled",))])
     needs_a_two = Transducer(False, lambda seen, symbol: [Arc(seen or symbol == 2, symbol)], {True: ("done",)}.get)
@@ -50,7 +92,7 @@ def test_odd_texts_are_clean_and_a_very_long_one_is_read_to_its_end(spark):
     assert {(result["score"] < 0.02, len(result["clauses"])) for result in odd} == {(True, 0)}
     assert long["score"] >= 0.7
     hits = [(clause["token_no"], clause["word"]) for clause in twice["clauses"] + tie["clauses"]]
-    assert hits == [(1, "idiot"), (2, "idiot")]
+    assert hits == [(1, "idiot"), (4, "idiot"), (2, "idiot")]
 
 
 def test_length_dilutes_one_outburst_but_not_abuse_throughout(spark):
