@@ -9,15 +9,17 @@ sampled steps of one walk; many walks and samples make it likely that two close
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 PADDING = np.uint64(0)
 
 _SAMPLED_STEPS = 3
-_KEYS_PER_WALK = 16
-_TRIALS = 2000
-_MOST_WALKS = 1024
+_LEAST_STRIDE = 4
+_KEYS_PER_WALK = 8
+_TRIALS = 500
+_MOST_WALKS = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,26 +37,30 @@ class EditHash:
 
     @classmethod
     def draw(cls, random: np.random.Generator, size: int) -> EditHash:
-        """One walk, long enough on average to cross ``size`` symbols. A key samples each third of it once."""
-        stretch = -(-2 * size // _SAMPLED_STEPS)
-        offsets = random.integers(0, stretch, (1, _KEYS_PER_WALK, _SAMPLED_STEPS))
-        samples = offsets + stretch * np.arange(_SAMPLED_STEPS)
-        coins = _random_words(random, 1, stretch * _SAMPLED_STEPS)
+        """One walk, long enough on average to cross ``size`` symbols. A key samples each third of some part of it."""
+        third, shape = -(-2 * size // _SAMPLED_STEPS), (1, _KEYS_PER_WALK, 1)
+        strides = random.integers(min(third, _LEAST_STRIDE), min(third, 2 * _LEAST_STRIDE), shape, endpoint=True)
+        firsts = random.integers(0, (third - strides) * _SAMPLED_STEPS, endpoint=True)
+        samples = firsts + strides * np.arange(_SAMPLED_STEPS) + random.integers(0, strides.repeat(_SAMPLED_STEPS, 2))
+        coins = _random_words(random, 1, third * _SAMPLED_STEPS)
         return cls(coins, samples, _random_words(random, 1, _KEYS_PER_WALK))
 
     @classmethod
     def with_recall(cls, size: int, edits: int, recall: float, seed: int = 0) -> EditHash:
-        """As many walks as it takes for a share ``recall`` of simulated pairs, ``edits`` apart, to share a key."""
+        """As many walks as it takes for a share ``recall`` of pairs, ``edits`` apart, to share a key.
+
+        That must hold for each shape of simulated edits by itself. Where it would take too many walks, the result is
+        one key that samples nothing, so that every pair is verified.
+        """
         random = np.random.default_rng([seed, size, edits])
-        originals = _random_words(random, _TRIALS, size + edits)
-        originals, edited = originals[:, :size], _edit_at_random(random, originals, size, edits)[:, :size]
-        walks = []
-        while len(originals) > (1 - recall) * _TRIALS or not walks:
+        originals = _random_words(random, _TRIALS, size)
+        by_shape = _edited_in_every_shape(random, originals, edits)
+        edited, missed, walks = np.concatenate(by_shape), np.arange(len(by_shape) * _TRIALS), []
+        while np.bincount(missed // _TRIALS, minlength=1).max() > (1 - recall) * _TRIALS:
             if len(walks) == _MOST_WALKS:
-                raise ValueError(f"recall {recall} is out of reach for {edits} edits in {size} words")
+                return cls(walks[0].coins, np.zeros((1, 1, 0), int), walks[0].salts[:, :1])
             walks.append(walk := cls.draw(random, size))
-            missed = (walk.keys(originals) != walk.keys(edited)).all(axis=1)
-            originals, edited = originals[missed], edited[missed]
+            missed = missed[(walk.keys(originals)[missed % _TRIALS] != walk.keys(edited[missed])).all(axis=1)]
         return cls(*(np.concatenate(parts) for parts in zip(*((w.coins, w.samples, w.salts) for w in walks))))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -73,21 +79,32 @@ class EditHash:
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """One row of keys for each row of 64-bit symbols."""
         written, walks = self.embed(windows), np.arange(len(self.coins))[:, None]
-        keys = self.salts[..., None]
+        keys = np.broadcast_to(self.salts[..., None], (*self.salts.shape, len(windows)))
         for steps in self.samples.transpose(2, 0, 1):
             keys = (keys ^ written[walks, steps]) * _MIXER
         return keys.reshape(self.salts.size, len(windows)).T
 
 
-def _edit_at_random(random: np.random.Generator, rows: np.ndarray, size: int, edits: int) -> np.ndarray:
-    """Insert, replace or delete ``edits`` symbols among the first ``size`` of each row."""
-    count, width = rows.shape
-    columns = np.arange(width)
-    for _ in range(edits):
-        place, shift = random.integers(0, size, (count, 1)), random.integers(-1, 2, (count, 1))
-        rows = np.take_along_axis(rows, np.clip(columns + shift * (columns >= place), 0, width - 1), axis=1)
-        rows = np.where((columns == place) & (shift < 1), _random_words(random, count, 1), rows)
-    return rows
+def _edited_in_every_shape(random: np.random.Generator, rows: np.ndarray, edits: int) -> list[np.ndarray]:
+    """The rows with symbols inserted, replaced or deleted: in one stretch, at the start, evenly spaced or scattered.
+
+    Edits that all shift the same way are the hardest, since they drive two walks furthest apart.
+    """
+    (count, size), turns = rows.shape, np.arange(edits)
+    layouts = (
+        random.integers(0, size - edits, (count, 1), endpoint=True) + turns,
+        np.tile(turns, (count, 1)),
+        ((random.random((count, 1)) + turns) * size / max(edits, 1)).astype(int),
+        np.sort(random.random((count, size)).argsort()[:, :edits]),
+    )
+    shapes, columns = [], np.arange(size + 1)
+    for layout, shift in product(layouts, (-1, 0, 1)):
+        edited = np.hstack([rows, _random_words(random, count, 1)])
+        for place in layout.T[::-1, :, None]:
+            edited = np.take_along_axis(edited, np.clip(columns + shift * (columns >= place), 0, size), axis=1)
+            edited = np.where((columns == place) & (shift < 1), _random_words(random, count, 1), edited)
+        shapes.append(edited[:, :size])
+    return shapes
 
 
 def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:

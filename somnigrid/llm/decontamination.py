@@ -1,8 +1,10 @@
 """Finding benchmark items inside documents, also where some words have been changed.
 
 A document is contaminated by an item if one of its passages is within a small word-level edit distance of that item.
-Items are put into classes of about one size. A window of each size slides over every document, word by word; windows
-and items that share a key of the CGK embedding are candidates, whose edit distance is then worked out exactly.
+A window slides over every document, word by word; windows and items that share a key of the CGK embedding are
+candidates, whose edit distance is then worked out exactly. Two walks seldom meet again after a long stretch has been
+dropped or added, so the walk starts afresh in each part of a long item. Some part has no more than its share of the
+edits. A later part of one window is the first part of another, so each place is embedded once per class of sizes.
 The items travel to the documents, so the search shuffles nothing.
 """
 
@@ -11,6 +13,8 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +31,13 @@ from somnigrid.storage import scratch_tables
 
 MATCHES_TYPE = "ARRAY<STRUCT<edit_distance: INT, item_id: BIGINT, first_word: INT, n_words: INT>>"
 BENCHMARK_BYTES_PER_PASS = 2 << 20
+LEAST_PASSAGE_WORDS = 5
 
 _MATCH = pa.struct(
     {"edit_distance": pa.int32(), "item_id": pa.int64(), "first_word": pa.int32(), "n_words": pa.int32()}
 )
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+_PART_WORDS = 15
 _CLASS_SPREAD = 1.25
 _PAIR_BITS = 22
 _EMBEDDED_AT_ONCE = 1 << 21
@@ -55,8 +61,23 @@ def _pair_slots(words: np.ndarray) -> np.ndarray:
     return ((first - second) >> np.uint64(64 - _PAIR_BITS)).view(np.int64)
 
 
+class _Part(NamedTuple):
+    """So many words of an item from ``start`` on, and their share of its edits."""
+
+    size: int
+    edits: int
+    item: int
+    start: int
+
+
+def _parts_of(item: int, size: int, edits: int) -> list[_Part]:
+    count = max(size // _PART_WORDS, 1)
+    limits = (size * number // count for number in range(count + 1))
+    return [_Part(end - start, edits // count, item, start) for start, end in pairwise(limits)]
+
+
 class _SizeClass:
-    """The keys of items that have at least ``size`` words, and not many more."""
+    """The keys of parts that have at least ``size`` words, and not many more."""
 
     def __init__(self, numbers: list[int], windows: np.ndarray, edits: int, family: EditHash) -> None:
         self._size, self._family = windows.shape[1], family
@@ -82,7 +103,7 @@ class _SizeClass:
     def candidates(
         self, words: np.ndarray, slots: np.ndarray, text_bounds: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
-        """The item, text and start of every window that shares a key with an item."""
+        """The part, text and start of every window that shares a key with a part."""
         viable = self._viable_starts(slots)
         for first in range(0, len(viable), self._at_once):
             starts = viable[first : first + self._at_once]
@@ -108,30 +129,34 @@ class _ItemSearch:
         self._words = [words[limits[item] : limits[item + 1]] for item in by_size]
         self._ids = [items[item][0] for item in by_size]
         self._edits = [int(max_edit_rate * len(words) + 1e-9) for words in self._words]
+        sizes = map(len, self._words)
+        self._parts = sorted(chain.from_iterable(map(_parts_of, range(len(by_size)), sizes, self._edits)))
         self._members: dict[int, list[int]] = {}
         size = 0
-        for number, words in enumerate(self._words):
-            size = size if len(words) <= _CLASS_SPREAD * size else len(words)
+        for number, part in enumerate(self._parts):
+            size = size if part.size <= _CLASS_SPREAD * size else part.size
             self._members.setdefault(size, []).append(number)
-        self._families = {
-            size: EditHash.with_recall(size, self._edits[own[-1]], recall) for size, own in self._members.items()
-        }
+        self._most_edits = {size: max(self._parts[n].edits for n in own) for size, own in self._members.items()}
+        self._families = {size: EditHash.with_recall(size, edits, recall) for size, edits in self._most_edits.items()}
 
     @cached_property
     def _classes(self) -> list[_SizeClass]:
+        from_start = [self._words[part.item][part.start :] for part in self._parts]
         return [
-            _SizeClass(own, np.array([self._words[n][:size] for n in own]), self._edits[own[-1]], self._families[size])
+            _SizeClass(own, np.array([from_start[n][:size] for n in own]), self._most_edits[size], self._families[size])
             for size, own in self._members.items()
         ]
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words, text_bounds = _symbols(texts)
         slots, limits = _pair_slots(words), text_bounds.tolist()
-        stretches = {
-            (text, item, (start - limits[text]) // len(self._words[item]))
-            for size_class in (self._classes if len(words) else [])
-            for item, text, start in size_class.candidates(words, slots, text_bounds)
-        }
+        stretches = set()
+        for size_class in self._classes if len(words) else []:
+            for number, text, start in size_class.candidates(words, slots, text_bounds):
+                _, _, item, before = self._parts[number]
+                size = len(self._words[item])
+                if size >= LEAST_PASSAGE_WORDS or size == limits[text + 1] - limits[text]:
+                    stretches.add((text, item, max(start - before - limits[text], 0) // size))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, stretch in stretches:
             size, edits = len(self._words[item]), self._edits[item]
@@ -176,12 +201,13 @@ def with_contamination(
 
     An item of n ``words_of`` matches a passage that is at most ``floor(max_edit_rate * n)`` word edits away. No false
     match is reported and an unedited item is always found; one at the very limit is found with probability ``recall``.
-    Of equally close passages the first counts, and ``first_word`` counts from 0.
+    Of equally close passages the first counts, and ``first_word`` counts from 0. An item of under five words would
+    occur by chance, so it matches only a text that has no other word.
 
     A null or wordless text or item matches nothing, and a text of any length is searched whole. A repeated item counts
     once, and one with a null id is reported with that. Every row is kept, repeated ones too, with all its columns but
-    those of the two names, which are replaced. The benchmark is measured and taken about ``bytes_per_pass`` at a time,
-    which bounds what a task holds; each further pass reads the texts again, and none stores them.
+    those of the two names, which are replaced. Either table may be empty. The benchmark is measured and taken about
+    ``bytes_per_pass`` at a time, which bounds what a task holds; each further pass reads the texts again.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < recall < 1:
         raise ValueError("max_edit_rate must be in [0, 0.5) and recall in (0, 1)")

@@ -1,6 +1,7 @@
 """The search for benchmark items against plain edit distance. The items are made up."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -64,6 +65,46 @@ def test_edited_items_are_found_and_nothing_else(spark):
     assert "Exchange" not in plan_of(flagged)
 
 
+def in_every_shape(item, rng):
+    """The item with a fifth of its words removed, replaced or put in, in the layouts that are hardest to find."""
+    count = len(item) // 5
+    start = rng.randint(0, len(item) - count)
+    layouts = {
+        "stretch": range(start, start + count),
+        "opening": range(count),
+        "every fifth": range(rng.randrange(5), 5 * count, 5),
+    }
+    for (layout, places), (removed, added) in product(layouts.items(), [(0, 1), (1, 0), (1, 1)]):
+        words = list(item)
+        for place in reversed(places):
+            words[place : place + removed] = [f"other{place}"] * added
+        yield (layout, removed, added), words
+
+
+def test_recall_holds_for_each_shape_of_edit(spark):
+    rng = random.Random(1)
+    items = [made_up_words(size, seed) for seed, size in enumerate([10, 14, 19, 25, 29, 30, 44, 60, 120, 300] * 12)]
+    cases = [(number, *case) for number, item in enumerate(items) for case in in_every_shape(item, rng)]
+    texts = [" ".join(["filler"] * rng.choice([0, 9]) + words + ["end"] * rng.choice([0, 9])) for *_, words in cases]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    rows = by_id(with_contamination(documents(spark, texts), benchmark).select("doc_id", "benchmark_matches.item_id"))
+    found = Counter(shape for (number, shape, _), row in zip(cases, rows) if number in row["item_id"])
+    assert len(found) == 9 and min(found.values()) >= 0.97 * len(items)
+
+
+def test_very_long_and_very_short_items(spark):
+    long = made_up_words(5000, 0)
+    texts = [" ".join(["before", *long[:1200], *long[2200:]]), "a", "It is a word."]
+    benchmark = spark.createDataFrame([(0, " ".join(long)), (1, "A")], ITEMS)
+    found = with_contamination(documents(spark, texts), benchmark).selectExpr("doc_id", "inline(benchmark_matches)")
+    assert tuples(found) == [(0, 1000, 0, 1, 4000), (1, 0, 1, 0, 1)]
+
+
+def test_where_no_walks_reach_the_recall_every_pair_shares_a_key():
+    windows = np.random.default_rng(0).integers(1, 2**64, (5, 12), np.uint64)
+    assert len(np.unique(EditHash.with_recall(12, 11, 0.99).keys(windows))) == 1
+
+
 def test_odd_items_and_texts_in_several_passes(spark):
     item, other = " ".join(made_up_words(20, 1)), " ".join(made_up_words(12, 2))
     half = item.index(" ", len(item) // 2)
