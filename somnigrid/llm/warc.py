@@ -160,18 +160,23 @@ def _with_originals(records: DataFrame) -> DataFrame:
     return stack([revisits, records.where("NOT revisit")]).select("page_id", "url", "location", "original")
 
 
-def _heads(stream: pa.NativeFile) -> Iterator[tuple[int, int, dict[str, str]]]:
+def _heads(stream: pa.NativeFile, name: str) -> Iterator[tuple[int, int, dict[str, str]]]:
     """The offset, length and header fields of each record in a file."""
     offset, unread = 0, b""
     while unread := unread or stream.read(_READ_BYTES):
-        member, head, length = zlib.decompressobj(_GZIP), b"", 0
+        if not unread.startswith(b"\x1f"):
+            raise ValueError(f"{name} cannot be indexed: the record at byte {offset} is not compressed")
+        member, head, length, content_length = zlib.decompressobj(_GZIP), b"", 0, 0
         while not member.eof:
             if not (data := unread or stream.read(_READ_BYTES)):
-                raise ValueError(f"the record at byte {offset} is cut off")
+                raise ValueError(f"{name} cannot be indexed: the record at byte {offset} is cut off")
             content = member.decompress(data)
             head, unread = head if _BLANK_LINE in head else head + content, member.unused_data
-            length += len(data) - len(unread)
-        yield offset, length, _fields(head.partition(_BLANK_LINE)[0])
+            length, content_length = length + len(data) - len(unread), content_length + len(content)
+        fields = _fields(head := head.partition(_BLANK_LINE)[0])
+        if content_length > len(head) + int(fields["content-length"]) + 3 * len(_BLANK_LINE):
+            raise ValueError(f"{name} cannot be indexed: several records share the gzip member at byte {offset}")
+        yield offset, length, fields
         offset += length
 
 
@@ -179,7 +184,7 @@ def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     file_system, base = arrow_location(folder)
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
-            for heads in batched(_heads(stream), _HEADS_AT_ONCE):
+            for heads in batched(_heads(stream, name), _HEADS_AT_ONCE):
                 fields = pa.array([head[2] for head in heads], pa.map_(pa.string(), pa.string()))
                 locations = pa.array([(name, *head[:2]) for head in heads], _LOCATION)
                 yield pa.record_batch({"fields": fields, "location": locations})
@@ -189,7 +194,7 @@ def scan_records(spark: SparkSession, folder: str, keep: Keep) -> DataFrame:
     """What ``write_records`` returns, for the responses and revisits in any ``.warc.gz`` files below a folder."""
     files = list_files(spark, folder).selectExpr("substr(source_file, instr(source_file, '/') + 1) AS file")
     records = (
-        files.where("endswith(file, '.warc.gz')")
+        files.where("endswith(file, '.warc.gz') OR endswith(file, '.warc')")
         .repartition(task_count(spark))
         .mapInArrow(lambda names: _scan_files(names, folder), f"fields MAP<STRING, STRING>, location {LOCATION_TYPE}")
         .where("fields['warc-type'] IN ('response', 'revisit')")

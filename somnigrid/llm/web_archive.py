@@ -94,7 +94,11 @@ class WebArchive:
 
     @classmethod
     def index(cls, spark: SparkSession, folder: str) -> WebArchive:
-        """Index the files that some other tool has put into ``records``, and open the archive."""
+        """Index the files that some other tool has put into ``records``, and open the archive.
+
+        A range read needs each record in a gzip member of its own. Any other WARC file is refused by name, before the
+        index is written. Without files the archive is empty.
+        """
         archive = cls._new(spark, folder)
         with scratch_tables(spark) as keep:
             capture_index.write_index(keep(warc.scan_records(spark, archive._records, keep)), archive._index)

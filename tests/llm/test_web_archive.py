@@ -88,6 +88,16 @@ def test_files_from_another_tool_are_indexed_and_read(spark, tmp_path):
     assert tuples(found.selectExpr("url", "string(payload)")) == [("a", body), ("b", body), ("c", None)]
 
 
+@pytest.mark.parametrize(("name", "pack"), [("plain.warc", bytes), ("whole.warc.gz", gzip.compress)])
+def test_a_file_whose_records_cannot_be_fetched_one_by_one_is_refused_by_name(spark, tmp_path, name, pack):
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / name).write_bytes(pack(2 * record))
+    with pytest.raises(Exception, match=f"{name} cannot be indexed"):
+        WebArchive.index(spark, str(tmp_path))
+    assert not (tmp_path / "index").exists()
+
+
 def test_keys_reverse_the_host_and_drop_what_does_not_matter(spark):
     keys = {
         "https://user@www.Example.org:443/A?y=1&x=2#top": "org,example)/a?x=2&y=1",
