@@ -208,7 +208,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``jaccard_components``, the row with the least id, with all its columns.
 
-    Rows that repeat both id and text stay once. Texts without words link with nothing and so all stay.
+    Of rows that repeat both id and text, the one whose other columns are least as JSON stays. A row with a null id goes
+    if its group has any id; in a group without one, each distinct text stays. Texts without words all stay.
     No links are counted, so near copies that fill ``flood_from`` blocks are not compared with each other once they are
     known to be connected. Neither that number nor ``block_items`` changes the result.
     """
@@ -217,4 +218,5 @@ def drop_near_duplicates(
         keys = classified.where("id <=> component_id").selectExpr("struct(id, fingerprint) AS key")
         firsts = checkpointed(keys.distinct())
     key = f"struct({identifier(id_column)} AS id, {fingerprint(text_of(text_column))} AS fingerprint) AS key"
-    return docs.selectExpr(key, "struct(*) AS row").dropDuplicates(["key"]).join(firsts, "key", "semi").select("row.*")
+    keyed = docs.selectExpr(key, "struct(*) AS row", f"to_json(struct(* EXCEPT ({identifier(text_column)}))) AS rest")
+    return keyed.groupBy("key").agg(*exprs("min_by(row, rest) AS row")).join(firsts, "key", "semi").select("row.*")

@@ -2,7 +2,9 @@
 
 Most shingles occur in one text only and can never contribute to an overlap. To find them without shuffling a row per
 shingle, the distinct texts are dealt into chunks. A chunk sends its pre-aggregated counts as one array per hash range,
-and each range answers with the totals of those that are shared. A frequent shingle thus travels once per chunk.
+and each range answers with the totals of those that are shared. In a large corpus, teams of chunks first merge their
+counts of a range and ask for them together in finer ranges, as often as it takes. So neither the rows that a chunk
+sends nor those that a group receives grow with the corpus, however frequent a shingle is.
 """
 
 from __future__ import annotations
@@ -10,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from hashlib import sha256
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from somnigrid.functions.expressions import exprs
 from somnigrid.llm.batches import bounds, bytes_of, release_memory, run_bounds
@@ -25,7 +28,11 @@ from somnigrid.session import task_count
 
 CHUNK_BYTES = 2 << 20
 
+# A team has at most 2 to this power members, and asks in at most as many ranges.
+FAN_BITS = 10
+
 _CHUNKS_PER_TASK = 4
+_ANSWERS = "range BIGINT, chunk BIGINT, cells ARRAY<BIGINT>, totals ARRAY<BIGINT>"
 _SETS = pa.schema({"fingerprint": pa.binary(), "size": pa.int64(), "shared": pa.list_(pa.int64())})
 
 
@@ -47,6 +54,35 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def _flat(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(rows[name]).to_numpy() for name in names]
+
+
+def _answers(asked: pa.Table, cells: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """For each row of ``asked``, whose cells lie end to end in ``cells``: those that are shared, and their totals."""
+    shared = np.flatnonzero(totals > 1)
+    limits = np.searchsorted(shared, bounds(asked["cells"].combine_chunks())).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(limits, values[shared]) for values in (cells, totals)]
+    answers = pa.table([asked["range"], asked["chunk"], *lists], ["range", "chunk", "cells", "totals"])
+    return answers.filter(np.diff(limits) > 0)
+
+
+def _added_up(asked: pa.Table) -> pa.Table:
+    """Answer all who ask in one of the finest ranges."""
+    cells, counts = _flat(asked, "cells", "counts")
+    entries = np.sort(cells.astype(np.int64) << 32 | np.arange(len(cells)))
+    order, runs = entries.astype(np.int32), run_bounds(entries >> 32)
+    totals = np.empty(len(cells), np.int64)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1], dtype=np.int64), np.diff(runs))
+    return _answers(asked, asked["range"][0].as_py() << 32 | cells.view(np.uint32).astype(np.int64), totals)
+
+
+def _handed_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    """Answer the members of a team from what the team has been answered."""
+    (cells,), (shared, totals) = _flat(asked, "cells"), _flat(answered, "cells", "totals")
+    return _answers(asked, cells, pc.take(totals, pc.index_in(cells, pa.array(shared))).fill_null(1).to_numpy())
+
+
 @dataclass(frozen=True)
 class _Census:
     """Counts shingles by cell: the bits of a hash that name its range, and the next 32.
@@ -61,35 +97,57 @@ class _Census:
     def _cells(self, shingles: np.ndarray) -> np.ndarray:
         return (shingles >> np.uint64(32 - self.range_bits)).view(np.int64)
 
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, texts in zip(batch["chunk"], batch["texts"]):
-                cells = np.sort(self._cells(np.concatenate(shingle_sets(texts.values, self.width))))
-                runs = run_bounds(cells)
-                cells = cells[runs[:-1]]
-                ranges = run_bounds(cells >> 32)
-                yield pa.record_batch(
-                    {
-                        "range": cells[ranges[:-1]] >> 32,
-                        "chunk": pa.repeat(chunk, len(ranges) - 1),
-                        "cells": pa.ListArray.from_arrays(ranges, cells.astype(np.int32)),
-                        "counts": pa.ListArray.from_arrays(ranges, np.diff(runs)),
-                    }
-                )
-        release_memory()
-
-    @staticmethod
-    def answer(asked: pa.Table) -> pa.Table:
-        cells, counts = (pc.list_flatten(asked[name]).to_numpy() for name in ("cells", "counts"))
-        entries = np.sort(cells.astype(np.int64) << 32 | np.arange(len(cells)))
-        order, runs = entries.astype(np.int32), run_bounds(entries >> 32)
-        totals = np.empty(len(cells), np.int64)
-        totals[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1], dtype=np.int64), np.diff(runs))
-        shared = np.flatnonzero(totals > 1)
-        limits = np.searchsorted(shared, bounds(asked["cells"].combine_chunks())).astype(np.int32)
-        full_cells = asked["range"][0].as_py() << 32 | cells[shared].view(np.uint32).astype(np.int64)
-        lists = [pa.ListArray.from_arrays(limits, values) for values in (full_cells, totals[shared])]
-        return pa.table([asked["chunk"], *lists], ["chunk", "cells", "totals"]).filter(np.diff(limits) > 0)
+    def totals(self, chunks: DataFrame) -> DataFrame:
+        """For each ``chunk`` of ``texts``, range by range: its shared ``cells`` and their ``totals``."""
+        bits = min(FAN_BITS, self.range_bits)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from map(partial(self._asks_of_chunk, bits=bits), batch["chunk"], batch["texts"])
+            release_memory()
+
+        return self._answered(chunks.mapInArrow(count, self._ask_schema(bits)), bits)
+
+    def _asks_of_chunk(self, chunk: pa.Scalar, texts: pa.ListScalar, bits: int) -> pa.RecordBatch:
+        """A chunk's counts, in one row for each range of so many bits."""
+        cells = np.sort(self._cells(np.concatenate(shingle_sets(texts.values, self.width))))
+        runs = run_bounds(cells)
+        return self._asks(chunk, cells[runs[:-1]], np.diff(runs), bits)
+
+    def _asks_of_team(self, asked: pa.Table, bits: int) -> pa.Table:
+        cells, counts = _flat(asked, "cells", "counts")
+        distinct, places = np.unique(cells, return_inverse=True)
+        merged = np.bincount(places, counts).clip(max=np.iinfo(np.int32).max).astype(np.int32)
+        return pa.table(self._asks(asked["team"][0], distinct, merged, bits))
+
+    def _asks(self, chunk: pa.Scalar, cells: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+        """In the finest ranges, the last 32 bits tell a cell."""
+        ranges = run_bounds(prefixes := cells >> 32 + self.range_bits - bits)
+        return pa.record_batch(
+            {
+                "range": prefixes[ranges[:-1]],
+                "chunk": pa.repeat(chunk, len(ranges) - 1),
+                "cells": pa.ListArray.from_arrays(ranges, cells.astype(np.int32) if bits == self.range_bits else cells),
+                "counts": pa.ListArray.from_arrays(ranges, counts),
+            }
+        )
+
+    def _ask_schema(self, bits: int) -> str:
+        cell_type = "INT" if bits == self.range_bits else "BIGINT"
+        return f"range BIGINT, chunk BIGINT, cells ARRAY<{cell_type}>, counts ARRAY<INT>"
+
+    def _answered(self, asks: DataFrame, bits: int) -> DataFrame:
+        if bits == self.range_bits:
+            return asks.groupBy("range").applyInArrow(_added_up, _ANSWERS)
+
+        def in_teams() -> GroupedData:
+            return asks.toDF(*asks.columns).selectExpr("*", f"chunk >> {FAN_BITS} AS team").groupBy("range", "team")
+
+        finer = min(bits + FAN_BITS, self.range_bits)
+        merged = in_teams().applyInArrow(lambda asked: self._asks_of_team(asked, finer), self._ask_schema(finer))
+        answered = self._answered(merged, finer).selectExpr(f"range >> {finer - bits}", "chunk", "cells", "totals")
+        to_teams = answered.toDF("range", "team", "cells", "totals").groupBy("range", "team")
+        return in_teams().cogroup(to_teams).applyInArrow(_handed_down, _ANSWERS)
 
     def order(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,13 +184,7 @@ def ordered_shingle_sets(texts: DataFrame, total_bytes: int, width: int, thresho
         .groupBy("chunk")
         .agg(*exprs("collect_set(text) AS texts"))
     )
-    answers = (
-        chunks.mapInArrow(census.count, "range BIGINT, chunk BIGINT, cells ARRAY<INT>, counts ARRAY<INT>")
-        .groupBy("range")
-        .applyInArrow(census.answer, "chunk BIGINT, cells ARRAY<BIGINT>, totals ARRAY<BIGINT>")
-        .groupBy("chunk")
-        .agg(*exprs("collect_list(struct(cells, totals)) AS answers"))
-    )
+    answers = census.totals(chunks).groupBy("chunk").agg(*exprs("collect_list(struct(cells, totals)) AS answers"))
     answered = chunks.join(answers.hint("merge"), "chunk", "left").selectExpr(
         "texts", *(f"coalesce(flatten(answers.{name}), array()) AS {name}" for name in ("cells", "totals"))
     )
