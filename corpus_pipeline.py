@@ -7,6 +7,7 @@ an empty one, long texts are read whole, and an empty table stays empty. The ope
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from somnigrid.llm.decontamination import with_contamination
 from somnigrid.llm.jaccard_join import drop_near_duplicates
 from somnigrid.llm.quality import with_quality
 from somnigrid.llm.toxicity import with_toxicity
-from somnigrid.storage import exists, move, output_folder
+from somnigrid.storage import exists, move, output_folder, read_text, write_text
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Repeated rows share their fate."""
+    """The documents that the quality classifier accepts. Repeated rows share their fate, and so do empty texts."""
     scored = with_quality(_boxed(docs), corpus.quality_model(spark, sf_dir))
     return scored.where(f"quality_score >= {double(corpus.GOOD_FROM)}").select("row.*")
 
@@ -51,10 +52,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document with ``token_ids`` in place of its text, ``n_tokens``, and whether decoding ``restores_text``."""
-    decoded = bpe.round_trip(docs, corpus.byte_vocabulary())
-    checks = {"n_tokens": F.size("token_ids"), "restores_text": F.expr(f"decoded = CAST({text_of('text')} AS BINARY)")}
-    return decoded.withColumns(checks).drop("text", "decoded")
+    """Each document with ``token_ids`` in place of its text, ``n_tokens``, and whether decoding ``restores_text``.
+
+    Those three replace any columns of their names, and all other columns stay.
+    """
+    decoded = bpe.round_trip(_boxed(docs), corpus.byte_vocabulary())
+    row = (
+        F.col("row")
+        .withField("token_ids", F.col("token_ids"))
+        .withField("n_tokens", F.size("token_ids"))
+        .withField("restores_text", F.expr(f"decoded = CAST({text_of('text')} AS BINARY)"))
+    )
+    return decoded.select(row.alias("row")).select("row.*").drop("text")
 
 
 STAGES = [
@@ -66,13 +75,29 @@ STAGES = [
 ]
 
 
+def _claim(spark: SparkSession, folder: str, sf_dir: str) -> None:
+    """Record what an output folder is made from, or make sure that it was made from just that."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    (inputs,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    settings = {"stages": list(dict(STAGES)), "toxic_from": corpus.TOXIC_FROM, "good_from": corpus.GOOD_FROM}
+    record, path = json.dumps({"inputs": inputs, **settings}), f"{folder}/made_from.json"
+    if not any(exists(spark, f"{folder}/{name}") for name in ("made_from.json", *dict(STAGES))):
+        write_text(spark, path, record)
+    elif not exists(spark, path) or read_text(spark, path) != record:
+        raise FileExistsError(f"{folder} holds the stages of other inputs or settings")
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a corpus folder's ``documents``, and return the last one's result.
 
     Each result is written below ``output_dir``, by default a new folder on shared storage, and read back for the next
-    stage. A second run on the same folder carries on after the last stage that was written completely.
+    stage. A second run on the same folder carries on after the last stage that was written completely, and is
+    refused if the input files or the settings have changed.
     """
     folder = output_folder(spark, output_dir, "corpus")
+    if output_dir:
+        _claim(spark, folder, sf_dir)
     docs = corpus.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not exists(spark, path := f"{folder}/{name}"):
