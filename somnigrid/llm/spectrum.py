@@ -1,8 +1,8 @@
 """The leading eigenpairs of a symmetric matrix by spectrum slicing (Parlett, "The Symmetric Eigenvalue Problem").
 
 By Sylvester's law of inertia, a matrix has as many eigenvalues above a shift as D has positive ones in the factors
-LDLᵀ of the shifted matrix. Bisection on that count isolates one eigenvalue, Rayleigh quotient iteration converges to it
-cubically, and two more counts prove that it has the number that it was looked for under.
+LDLᵀ of the shifted matrix. Bisection on that count isolates one eigenvalue, Rayleigh quotient iteration converges to
+it cubically, and two more counts prove that it has the number that it was looked for under.
 """
 
 from __future__ import annotations

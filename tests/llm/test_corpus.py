@@ -11,7 +11,7 @@ import corpus_pipeline
 from somnigrid.definitions import definition
 from somnigrid.llm import corpus, queries
 from tests.llm.support import by_id, documents, library_ids, made_up_words, prose
-from tests.support import assert_same_rows, frame, stored_files
+from tests.support import assert_same_rows, frame, stored_files, tuples
 
 
 @pytest.mark.parametrize(
@@ -49,6 +49,31 @@ def test_digests_are_those_of_the_librarys_ids_and_of_the_text(spark, data_dir):
     assert [tuple(row.values())[1:] for row in found] == expected
 
 
+def test_the_token_limit_is_exceeded_only_beyond_its_edge(spark, tmp_path):
+    texts = [None, "é", " ".join(["a"] * 4096), " ".join(["a"] * 4097)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(queries.token_budgets(spark, str(tmp_path)).select("n_bytes", "n_tokens", "over_limit"))
+    assert found == [(0, 0, False), (2, 1, False), (8191, 4096, False), (8193, 4097, True)]
+
+
+def test_contamination_and_shards_have_a_row_for_every_document(spark, tmp_path):
+    item = " ".join(made_up_words(20, 0))
+    documents(spark, [None, f"So {item}!", "é"]).write.parquet(str(tmp_path / "documents.parquet"))
+    pd.DataFrame({"item_id": [7], "text": [item]}).to_parquet(tmp_path / "benchmark.parquet")
+    found = tuples(queries.benchmark_contamination(spark, str(tmp_path)))
+    assert found == [(0, False, 0, *[None] * 4), (1, True, 1, 0, 7, 1, 20), (2, False, 0, *[None] * 4)]
+    shards = queries.document_shards(spark, str(tmp_path))
+    assert tuples(shards.select("doc_id", "n_bytes")) == [(0, 0), (1, len(item) + 4), (2, 2)]
+
+
+def test_embeddings_link_from_the_threshold_on_and_only_within_a_label(spark, tmp_path):
+    above, below = ([cosine, sign * (1 - cosine**2) ** 0.5] for cosine, sign in ((0.9301, 1), (0.9299, -1)))
+    vectors = {"vec_id": range(4), "embedding": [[1.0, 0.0], above, below, [1.0, 0.0]], "label": [0, 0, 0, 1]}
+    pd.DataFrame(vectors).to_parquet(tmp_path / "embeddings.parquet")
+    found = queries.similar_embeddings(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept")
+    assert tuples(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+
+
 def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
     item, clean = " ".join(made_up_words(25, -1000)), [prose(60 + seed, seed) for seed in range(60)]
     planted = {
@@ -58,7 +83,7 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
         "decontamination": [f"{prose(80, 120)} {item}."],
     }
     texts = [*clean, *(text for cases in planted.values() for text in cases)]
-    docs = documents(spark, texts, "toxicity", "row", "contaminated")
+    docs = documents(spark, texts, "toxicity", "row", "contaminated", "decoded", "n_tokens")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels = {"doc_id": range(80), "toxic": [0] * 60 + [1] * 10 + [0] * 10, "quality": [1] * 70 + [0] * 10}
     pd.DataFrame(labels).to_parquet(tmp_path / "labels.parquet")
@@ -67,6 +92,7 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
     rows = by_id(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")))
     assert [row["token_ids"] for row in rows] == library_ids(corpus.byte_vocabulary(), clean)
     assert all(row["restores_text"] for row in rows)
+    assert all((row["decoded"], row["n_tokens"]) == ("clash", len(row["token_ids"])) for row in rows)
     later = texts[len(clean) :]
     for stage, cases in planted.items():
         kept, later = pd.read_parquet(tmp_path / "out" / stage).sort_values("doc_id"), later[len(cases) :]
@@ -75,6 +101,18 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
     written = stored_files(tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == len(clean)
     assert stored_files(tmp_path) == written
+    pd.DataFrame({"item_id": [0], "text": ["another item"]}).to_parquet(tmp_path / "benchmark.parquet")
+    with pytest.raises(FileExistsError, match="other inputs"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_ties_and_null_ids_among_repeated_documents_are_settled_whatever_the_order(spark):
+    first, second, third = (prose(100, seed) for seed in range(3))
+    kept = [(1, first, "a"), (2, second, "c"), (None, third, "e"), (None, f"{third} More.", "f")]
+    rows = [*kept, (1, first, "b"), (None, second, "d"), (None, third, "g")]
+    for ordered in (rows, rows[::-1]):
+        docs = spark.createDataFrame(ordered, "doc_id BIGINT, text STRING, source STRING")
+        assert tuples(corpus_pipeline.drop_repeated(spark, docs, "")) == kept
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
