@@ -19,9 +19,11 @@ from somnigrid.llm.words import hashes, split_at
 TERM_SLOTS = 1 << 18
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-_TERM_BITS = 40
 _SPLIT_BYTES = 256 << 10
 
+# A term's number is its length, up to the longest that counts, followed by a hash.
+_TERM_BITS, _HASH_BITS, _LONGEST = 40, 36, 12
+
 # UTF-8 bytes by their role in a term. Kana and Han characters begin with 0xE3 to 0xE9, and each opens a term.
 _SEPARATES, _CONTINUES, _OPENS = range(3)
 _ROLES = np.full(256, _SEPARATES, np.uint8)
@@ -49,7 +51,9 @@ class Postings:
             terms = split_at(lowered, (in_term != np.roll(in_term, 1)) | (roles == _OPENS), in_term)
             sizes.append(lengths(terms))
             owners = np.repeat(np.arange(part.start, part.stop, dtype=np.int64) << _TERM_BITS, sizes[-1])
-            entries.append(np.sort(owners | (hashes(terms.flatten()) >> 64 - _TERM_BITS).view(np.int64)))
+            numbers = lengths(terms.values).clip(max=_LONGEST).astype(np.int64) << _HASH_BITS
+            numbers |= (hashes(terms.values) >> 64 - _HASH_BITS).view(np.int64)
+            entries.append(np.sort(owners | numbers))
         runs = run_bounds(entries := np.concatenate(entries))
         distinct = entries[runs[:-1]]
         return cls(distinct >> _TERM_BITS, distinct & (1 << _TERM_BITS) - 1, np.diff(runs), np.concatenate(sizes))
@@ -59,6 +63,39 @@ class Postings:
         """The slot of each entry's term."""
         return self.terms & TERM_SLOTS - 1
 
+    @property
+    def topics(self) -> np.ndarray:
+        """Each text's most telling term, of equal ones the greatest, and 0 if it has none.
+
+        A term tells the more the oftener it is used and the longer it is. Length stands in for rarity, so that a
+        text's topic is known in the very pass that counts the corpus.
+        """
+        telling = np.minimum(self.uses * (self.terms >> _HASH_BITS) ** 3, 1 << 62 - _TERM_BITS)
+        best = np.zeros(len(self.text_lengths), np.int64)
+        np.maximum.at(best, self.texts, telling << _TERM_BITS | self.terms)
+        return best & (1 << _TERM_BITS) - 1
+
+
+def corpus_census(texts: DataFrame, bytes_per_text: int = 0) -> DataFrame:
+    """Counts ``n`` over the whole column ``text``: by ``place`` for the statistics, and the bytes of each ``topic``.
+
+    A task adds up its own rows first, so no frequent term is a hot key.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(TERM_SLOTS + 3, np.int64)
+        for batch in filter(len, batches):
+            for part in bounded_slices(batch["text"], 8 * _SPLIT_BYTES):
+                postings, sizes = Postings.of(batch["text"][part]), lengths(batch["text"][part]).astype(np.int64)
+                np.add.at(counts, postings.slots, 1)
+                counts[TERM_SLOTS:] += len(sizes), postings.text_lengths.sum(), sizes.sum()
+                yield pa.record_batch({"key": ~postings.topics, "n": sizes + bytes_per_text})
+        yield pa.record_batch({"key": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    tallies = texts.select("text").mapInArrow(tally, "key BIGINT, n BIGINT")
+    totals = tallies.groupBy("key").agg(*exprs("sum(n) AS n"))
+    return totals.selectExpr("IF(key >= 0, key, NULL) AS place", "IF(key < 0, ~key, NULL) AS topic", "n")
+
 
 @dataclass(frozen=True)
 class CorpusStatistics:
@@ -70,20 +107,9 @@ class CorpusStatistics:
     rarity: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        """Count over the whole column ``text``. A task adds up its own rows first, so no frequent term is a hot key."""
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(TERM_SLOTS + 3, np.int64)
-            for batch in filter(len, batches):
-                for part in bounded_slices(batch["text"], 8 * _SPLIT_BYTES):
-                    postings, sizes = Postings.of(batch["text"][part]), lengths(batch["text"][part])
-                    counts[:TERM_SLOTS] += np.bincount(postings.slots, minlength=TERM_SLOTS)
-                    counts[TERM_SLOTS:] += len(sizes), postings.text_lengths.sum(), sizes.sum()
-            yield pa.record_batch({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-        tallies = texts.select("text").mapInArrow(tally, "place BIGINT, n BIGINT")
-        totals = tallies.groupBy("place").agg(*exprs("sum(n) AS n")).toArrow()
+    def of(cls, census: DataFrame) -> CorpusStatistics:
+        """From a ``corpus_census``, of which it collects one row per slot."""
+        totals = census.where("place IS NOT NULL").select("place", "n").toArrow()
         counts = np.zeros(TERM_SLOTS + 3, np.int64)
         counts[totals["place"].to_numpy()] = totals["n"].to_numpy()
         holders, (text_count, term_count, byte_count) = counts[:TERM_SLOTS], counts[TERM_SLOTS:].tolist()
@@ -96,15 +122,6 @@ class CorpusStatistics:
         saturated = postings.uses * (_SATURATION + 1) / (postings.uses + damping[postings.texts])
         return self.rarity[postings.slots] * saturated
 
-    def topics(self, texts: pa.Array) -> pa.Array:
-        """Each text's most telling term by uses times rarity: of equal ones the greatest, and -1 if it has none."""
-        postings, most, topics = Postings.of(texts), np.zeros(len(texts)), np.full(len(texts), -1)
-        telling = postings.uses * self.rarity[postings.slots]
-        np.maximum.at(most, postings.texts, telling)
-        best = telling == most[postings.texts]
-        np.maximum.at(topics, postings.texts[best], postings.terms[best])
-        return pa.array(topics)
-
 
 class ShardIndex:
     """For every term of some texts: the list of those that hold it, with their weights by the corpus's statistics."""

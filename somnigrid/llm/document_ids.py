@@ -1,4 +1,4 @@
-"""The token ids of whole documents by a ``tokenizers`` file, with one call of the library per distinct word."""
+"""The token ids of whole documents by a ``tokenizers`` file, encoding each distinct word only once."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from somnigrid.llm.batches import Remembering, bounded_slices, bounds, bytes_of, expand_distinct
+from somnigrid.llm.word_merges import LETTERS, PLAIN_WORD, WordMerges
 from somnigrid.llm.words import split_at
 
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
@@ -21,9 +23,10 @@ _KINDS[list(ascii_letters.encode())] = _LETTER
 _KINDS[list(b'!"#$%&()*,.:;?')] = _MARK
 
 _PROBE = "It's  one,\ttwo.\r\n Thrée!? \v\f'll 4.5 \u0301x a\"b a#b a$b a%b a&b a(b a)b a*b a:b a;b a?b "
-_SPLIT_BYTES = 1 << 20
+_PROBE_WORDS = [*LETTERS, LETTERS[::3], "The", "unbelievably", "aaaaaaa", "Größenwahn", "préférée"]
+_SPLIT_BYTES = 256 << 10
 _WORDS_PER_CALL = 1000
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 8 << 20
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -38,7 +41,8 @@ class DocumentEncoder:
     """Gives each text the library's ids, without added special tokens, followed by ``end_id``.
 
     Many tokenizers drop white space and never merge a letter with a mark. If a probe shows that, a worker encodes each
-    distinct word once and remembers it. Any other tokenizer gets the texts whole.
+    distinct word once and remembers it. The library takes long over single words, so plain ones go to ``WordMerges``
+    if that agrees with it on a second probe. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, path: str | Path, end_id: int) -> None:
@@ -73,7 +77,21 @@ class DocumentEncoder:
 
     @cached_property
     def _remembering(self) -> Remembering:
-        return Remembering(self._encode, _REMEMBERED_BYTES)
+        return Remembering(self._encode_words, _REMEMBERED_BYTES)
+
+    @cached_property
+    def _merges(self) -> WordMerges | None:
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None) or self._tokenizer.pre_tokenizer is None:
+            return None
+        merges, probe = WordMerges(self._tokenizer), pa.array(_PROBE_WORDS)
+        return merges if merges(probe) == self._encode(probe) else None
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        if self._merges is None or not is_plain.any():
+            return self._encode(words)
+        plain_first = pa.concat_arrays([self._merges(words.filter(is_plain)), self._encode(words.filter(~is_plain))])
+        return plain_first.take(np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1)
 
     def _encode(self, pieces: pa.Array) -> pa.ListArray:
         ids, sizes = [], [[0]]

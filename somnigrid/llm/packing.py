@@ -13,15 +13,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import exprs, identifier
 from somnigrid.llm.batches import batched, bounded_slices, bounds, cut, lengths, text_of
-from somnigrid.llm.bm25 import CorpusStatistics, ShardIndex
+from somnigrid.llm.bm25 import CorpusStatistics, Postings, ShardIndex, corpus_census
 from somnigrid.llm.document_ids import DocumentEncoder
 from somnigrid.operators.lookup import Lookup
 from somnigrid.session import core_count
+from somnigrid.storage import checkpointed
 
 WINDOW = 2048
 SHARD_BYTES = 4 << 20
@@ -83,13 +83,12 @@ def _bounded_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
-def _with_shard(texts: DataFrame, statistics: Broadcast, shards: int, shard_bytes: int) -> DataFrame:
+def _with_shard(texts: DataFrame, census: DataFrame, shards: int, shard_bytes: int) -> DataFrame:
     """Deal whole topics to the shards. A topic that would take over a quarter of one is salted into such quarters."""
-    topical = texts.withColumn("topic", batched(lambda some: statistics.value.topics(some), "text", "BIGINT", 1 << 20))
-    quarters = f"ceil(4 * sum(octet_length(text) + {_DOCUMENT_BYTES}) / {shard_bytes}) AS quarters"
-    large = Lookup(topical.groupBy("topic").agg(*exprs(quarters)).where("quarters > 1"), ["topic"])
+    topical = texts.withColumn("topic", batched(lambda some: pa.array(Postings.of(some).topics), "text", "BIGINT"))
+    quarters = census.where("topic IS NOT NULL").selectExpr("topic", f"ceil(4 * n / {shard_bytes}) AS quarters")
     shard = f"pmod(xxhash64(topic, pmod(xxhash64(doc_id, text), quarters)), {shards}) AS shard"
-    return large.join(topical, "left").selectExpr(shard, "doc_id", "text")
+    return Lookup(quarters, ["topic"]).join(topical, "left").selectExpr(shard, "doc_id", "text")
 
 
 def pack(
@@ -104,7 +103,7 @@ def pack(
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its run among that document's ``doc_tokens`` ids, those
     ``ids`` as little-endian 32-bit numbers, its ``sequence_id`` and its ``offset`` there. Term statistics cover the
-    whole corpus, and neighbours come from the seed's shard. The texts are read three times and shuffled once.
+    whole corpus, and neighbours come from the seed's shard. The texts are read twice and shuffled once.
 
     A null or empty text is the end id alone, and a long one runs through as many windows as it needs. Of documents that
     score alike, the least id goes first and a null id last. A repeated row is packed as often as it occurs. Other
@@ -115,7 +114,8 @@ def pack(
         raise ValueError("window and shard_bytes must be positive")
     spark = docs.sparkSession
     texts = docs.selectExpr(f"{identifier(id_column)} AS doc_id", f"{text_of(text_column)} AS text")
-    counted = CorpusStatistics.of(texts)
+    census = checkpointed(corpus_census(texts, _DOCUMENT_BYTES).where(f"topic IS NULL OR 4 * n > {shard_bytes}"))
+    counted = CorpusStatistics.of(census)
     shards = 1 + (counted.byte_count + _DOCUMENT_BYTES * counted.text_count) // shard_bytes
     statistics, encode = spark.sparkContext.broadcast(counted), spark.sparkContext.broadcast(encoder)
 
@@ -129,7 +129,7 @@ def pack(
             sequence = pieces["sequence_id"][-1].as_py() + 1
 
     return (
-        _with_shard(texts, statistics, shards, shard_bytes)
+        _with_shard(texts, census, shards, shard_bytes)
         .repartition(max(core_count(spark), shards // _SHARDS_PER_TASK), "shard")
         .sortWithinPartitions("shard", texts["doc_id"].asc_nulls_last(), "text")
         .groupBy("shard")

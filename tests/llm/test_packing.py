@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from somnigrid.llm import corpus, queries
-from somnigrid.llm.bm25 import CorpusStatistics, ShardIndex
+from somnigrid.llm.bm25 import CorpusStatistics, ShardIndex, corpus_census
 from somnigrid.llm.document_ids import DocumentEncoder
 from somnigrid.llm.packing import pack, sequences
+from somnigrid.llm.word_merges import LETTERS, WordMerges
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, prose, tokenizer_file
 from tests.support import tuples
 
@@ -65,6 +66,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert ENCODER(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+def test_merging_many_words_at_once_gives_the_librarys_ids():
+    rng, tokens = random.Random(0), sorted(token for token in LIBRARY.get_vocab() if re.fullmatch("[a-z]+", token))
+    words = ["".join(rng.choices(parts, k=rng.randint(1, 6))) for parts in (tokens, LETTERS, "ah") for _ in range(4000)]
+    assert WordMerges(LIBRARY)(pa.array(words)).to_pylist() == [library_ids(word)[:-1] for word in words]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, texts = tokenizer_file("byte_bpe_50k.json"), ODD_TEXTS[1:]
     encoder, library = DocumentEncoder(path, end_id=1), Tokenizer.from_file(str(path))
@@ -74,7 +81,7 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
 
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     texts = [" ".join(random.Random(seed).choices(made_up_words(60, 0), k=seed)).title() for seed in range(40)]
-    index = ShardIndex(pa.array(texts[:10]), CorpusStatistics.of(documents(spark, texts)))
+    index = ShardIndex(pa.array(texts[:10]), CorpusStatistics.of(corpus_census(documents(spark, texts))))
     assert np.allclose([index.scores(query) for query in range(10)], np.array(plain_bm25(texts))[:10, :10])
 
 
@@ -127,7 +134,8 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
 @pytest.mark.parametrize(("text", "padding"), [("a b c d e f g h i j", 0), ("a b c d e f g h i", 5)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, padding):
     rows = by_id(sequences(pack(documents(spark, [text, None]), ENCODER, 8), 8, pad_id=7), "sequence_id")
-    assert np.frombuffer(b"".join(row["ids"] for row in rows), "<u4").tolist() == [*library_ids(text), 1] + [7] * padding
+    ids = np.frombuffer(b"".join(row["ids"] for row in rows), "<u4")
+    assert ids.tolist() == [*library_ids(text), 1] + [7] * padding
     assert [row["doc_ids"] for row in rows] == [[0], [0, 1]]
 
 
