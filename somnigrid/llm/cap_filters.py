@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import ceil, log, sqrt
+from typing import Self
 
 import numpy as np
 
@@ -20,6 +21,9 @@ _CALIBRATION_VECTORS = 400
 _TRIALS = 4000
 _MOST_CODES = 2000
 
+# The cosines, seen from a centre, for which filters are prepared.
+_CENTRED_COSINES = (0.6, 0.7, 0.8)
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
@@ -87,7 +91,8 @@ class CapFilters:
         """Filters fine enough to keep ``vector_count`` unrelated vectors apart.
 
         Codes are added until a share ``recall`` of simulated pairs at exactly ``cosine`` pass a common filter. Every
-        code is rotated at random, so that share holds for any such pair, wherever the real vectors lie.
+        code is rotated at random, so that share holds for any such pair, wherever the real vectors lie. Where that
+        would take too many codes, there is one filter that all vectors pass, so that every pair is verified.
         """
         directions = _FILTERS_PER_VECTOR * vector_count
         book_count = max(ceil(log(directions, _BOOK_WORDS)), 2)
@@ -105,11 +110,59 @@ class CapFilters:
             if len(first) <= (1 - recall) * _TRIALS:
                 return cls(tuple(codes), bar)
             if len(codes) == _MOST_CODES:
-                raise ValueError(f"recall {recall} is out of reach at a cosine of {cosine}")
+                return cls((ProductCode.draw([seed], dimension, 1, 1),), -np.inf)
             codes.append(ProductCode.draw([seed, len(codes)], dimension, book_count, words))
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a unit vector's number and the number of a filter that it passes."""
         owners, directions = zip(*(code.list_decode(vectors, self.bar) for code in self.codes))
-        numbers = [found * len(self.codes) + code for code, found in enumerate(directions)]
+        numbers = [found * _MOST_CODES + code for code, found in enumerate(directions)]
         return np.concatenate(owners), np.concatenate(numbers)
+
+
+def least_spread(cosine: float) -> float:
+    """The squared distance from a centre beyond which a vector's partners at ``cosine`` can be found from there."""
+    return 2 * (1 - cosine) / (1 - _CENTRED_COSINES[0] ** 2)
+
+
+@dataclass(frozen=True)
+class CentredFilters:
+    """Filters for unit vectors that may share a direction, in which case nearly all would pass the same ``plain`` ones.
+
+    Seen from their centre, such vectors point everywhere. If two are d apart and the farther one is r from the centre,
+    the sine of their angle there is at most d / r. So a vector takes the ``centred`` filters that suit its own r. Those
+    for a wider angle only add codes, so the nearer vector has all that the farther one needs. Two vectors that are both
+    within ``least_spread`` of the centre meet at the plain filters.
+    """
+
+    cosine: float
+    plain: CapFilters
+    centred: tuple[CapFilters, ...]
+
+    @classmethod
+    def with_recall(cls, dimension: int, vector_count: int, cosine: float, recall: float, centre: bool) -> Self:
+        """``CapFilters.with_recall``, and if any vectors have a ``centre``, the same for the angles seen from it."""
+        wider = (CapFilters.with_recall(dimension, vector_count, seen, recall) for seen in _CENTRED_COSINES if centre)
+        return cls(cosine, CapFilters.with_recall(dimension, vector_count, cosine, recall), tuple(wider))
+
+    def nearest(self, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """The number of the direction that is closest to each vector, seen from its centre."""
+        return self.plain.codes[0].nearest(_away_from(centres, vectors))
+
+    def passed(self, vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a vector's number and a filter's that it passes. A centre of zeros is none."""
+        spreads, has_centre = ((vectors - centres) ** 2).sum(axis=1), centres.any(axis=1)
+        levels = np.searchsorted(2 * (1 - self.cosine) / (1 - np.square(_CENTRED_COSINES)), spreads) - 1
+        rows = np.flatnonzero(~has_centre | (levels < 0))
+        owners, numbers = self.plain.passed(vectors[rows])
+        found = [(rows[owners], numbers)]
+        for level, filters in enumerate(self.centred):
+            rows = np.flatnonzero(has_centre & (levels.clip(0) == level))
+            owners, numbers = filters.passed(_away_from(centres[rows], vectors[rows]))
+            found.append((rows[owners], ~numbers))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _away_from(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The direction from each centre to its vector; any, if the two are one."""
+    return _unit(np.where((vectors == centres).all(axis=1, keepdims=True), vectors, vectors - centres))

@@ -8,16 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from somnigrid.functions.expressions import exprs, identifier
+from somnigrid.functions.expressions import double, exprs, identifier
 from somnigrid.llm import block_join
-from somnigrid.llm.batches import batched, bounded_slices, fingerprint, lengths, run_bounds
-from somnigrid.llm.cap_filters import CapFilters
+from somnigrid.llm.batches import bounded_slices, fingerprint, lengths, run_bounds
+from somnigrid.llm.cap_filters import CentredFilters, least_spread
+from somnigrid.llm.vectors import as_matrix
+from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.salted import join_back, salt_by, summarize
 from somnigrid.storage import Keep, checkpointed, scratch_tables
 
 _CONTENT_TYPE = "STRUCT<scope: STRING, vectors: ARRAY<ARRAY<DOUBLE>>>"
 _NUMBERS_AT_ONCE = 1 << 18
 
+# Vectors are seen from their centre if they are at least so many, with at least this mean cosine.
+_CENTRED_COUNT, _CENTRED_FROM = 256, 0.2
+
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows, scaled by powers of two, which is exact, so that no square overflows."""
@@ -25,20 +30,39 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _by_dimension(vectors: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each length that occurs, the numbers of the vectors that have it, and those vectors at unit length."""
-    sizes = lengths(vectors)
-    for dimension in np.unique(sizes).tolist():
-        numbers = np.flatnonzero(sizes == dimension)
-        rows = _matrix(vectors.take(numbers))
-        yield dimension, numbers, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _by_dimension(vectors: pa.ListArray, centres: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some vectors of one length at a time: their numbers, those vectors at unit length, and their centres."""
+    for part in bounded_slices(vectors, _NUMBERS_AT_ONCE):
+        sizes = lengths(vectors[part])
+        for dimension in np.unique(sizes).tolist():
+            numbers = part.start + np.flatnonzero(sizes == dimension)
+            rows, own_centres = _matrix(vectors.take(numbers)), as_matrix(centres.take(numbers), dimension)
+            yield numbers, rows / np.linalg.norm(rows, axis=1, keepdims=True), own_centres
+
+
+def _centres(items: DataFrame, threshold: float) -> Lookup:
+    """The mean unit vector, as ``centre``, of each scope whose vectors share a direction but are not all close."""
+    length = "sqrt(aggregate(vector, 0D, (total, entry) -> total + pow(entry / peak, 2))) AS length"
+    return Lookup(
+        items.selectExpr("scope", "vector", "greatest(array_max(vector), -array_min(vector)) AS peak")
+        .selectExpr("*", length)
+        .selectExpr("scope", "peak", "length", "posexplode(vector) AS (place, entry)")
+        .groupBy("scope", "place")
+        .agg(*exprs("avg(entry / peak / length) AS mean", "count(*) AS n"))
+        .where(f"n >= {_CENTRED_COUNT}")
+        .groupBy("scope")
+        .agg(*exprs("sort_array(collect_list(struct(place, mean))).mean AS centre", "sum(mean * mean) AS cosine"))
+        .where(f"cosine BETWEEN {double(_CENTRED_FROM)} AND {double(1 - least_spread(threshold))}")
+        .drop("cosine"),
+        ["scope"],
+    )
 
 
-def _nearest_directions(filters: Mapping[int, CapFilters], vectors: pa.ListArray) -> pa.Array:
-    nearest = np.empty(len(vectors), np.int64)
-    for dimension, numbers, rows in _by_dimension(vectors):
-        nearest[numbers] = filters[dimension].codes[0].nearest(rows)
-    return pa.array(nearest)
+def _with_nearest(filters: Mapping[int, CentredFilters], items: pa.RecordBatch) -> pa.RecordBatch:
+    nearest = np.empty(len(items), np.int64)
+    for numbers, rows, centres in _by_dimension(items["vector"], items["centre"]):
+        nearest[numbers] = filters[rows.shape[1]].nearest(rows, centres)
+    return items.drop_columns("centre").append_column("nearest", pa.array(nearest))
 
 
 def _as_content(items: pa.RecordBatch, block_bounds: np.ndarray) -> pa.StructArray:
@@ -46,20 +70,20 @@ def _as_content(items: pa.RecordBatch, block_bounds: np.ndarray) -> pa.StructArr
     return pa.StructArray.from_arrays([items["scope"].take(block_bounds[:-1]), vectors], ["scope", "vectors"])
 
 
-def _passed_filters(filters: Mapping[int, CapFilters], blocks: pa.RecordBatch) -> pa.RecordBatch:
+def _passed_filters(filters: Mapping[int, CentredFilters], blocks: pa.RecordBatch) -> pa.RecordBatch:
     """For each block, the filters that any of its vectors passes."""
     vectors = blocks["vectors"].flatten()
     block_of = np.repeat(np.arange(len(blocks)), lengths(blocks["vectors"]))
     found = []
-    for part in bounded_slices(vectors, _NUMBERS_AT_ONCE):
-        for dimension, numbers, rows in _by_dimension(vectors[part]):
-            owners, passed = filters[dimension].passed(rows)
-            found.append(np.stack([passed, block_of[part][numbers[owners]]]))
+    for numbers, rows, centres in _by_dimension(vectors, blocks["centre"].take(block_of)):
+        owners, passed = filters[rows.shape[1]].passed(rows, centres)
+        found.append(np.stack([passed, block_of[numbers[owners]]]))
     found = np.concatenate(found, axis=1)
     passed, owners = found[:, np.lexsort(found)]
     firsts = run_bounds(owners, passed)[:-1]
     limits = np.searchsorted(owners[firsts], np.arange(len(blocks) + 1)).astype(np.int32)
-    return blocks.drop_columns("vectors").append_column("filters", pa.ListArray.from_arrays(limits, passed[firsts]))
+    lists = pa.ListArray.from_arrays(limits, passed[firsts])
+    return blocks.drop_columns(["vectors", "centre"]).append_column("filters", lists)
 
 
 def _close_members(host: pa.StructScalar, guest: pa.StructScalar, threshold: float) -> np.ndarray:
@@ -70,14 +94,18 @@ def _close_members(host: pa.StructScalar, guest: pa.StructScalar, threshold: flo
 
 def _links(items: DataFrame, threshold: float, recall: float, block_items: int, keep: Keep) -> DataFrame:
     scopes = items.groupBy("scope", "load").count().groupBy("load").agg(*exprs("max(count)")).collect()
-    filters = {dimension: CapFilters.with_recall(dimension, most, threshold, recall) for dimension, most in scopes}
-    nearest = batched(lambda vectors: _nearest_directions(filters, vectors), "vector", "BIGINT", _NUMBERS_AT_ONCE)
-    placed = items.select("node", "copies", "load", "scope", "vector", nearest.alias("nearest"))
+    centres = _centres(items, threshold)
+    settings = threshold, recall, centres.row_count > 0
+    filters = {dimension: CentredFilters.with_recall(dimension, most, *settings) for dimension, most in scopes}
+    placed = centres.join(items.select("scope", "node", "copies", "load", "vector"), "left").mapInArrow(
+        lambda batches: (_with_nearest(filters, batch) for batch in batches),
+        "scope STRING, node BIGINT, copies BIGINT, load INT, vector ARRAY<DOUBLE>, nearest BIGINT",
+    )
     families = keep(placed.selectExpr("* EXCEPT (nearest)", "concat(nearest, ' ', scope) AS family"))
     blocks = keep(block_join.in_blocks(families, [], _as_content, _CONTENT_TYPE, block_items))
-    passed = blocks.select("block", "load", "content.*").mapInArrow(
+    passed = centres.join(blocks.select("block", "load", "content.*"), "left").mapInArrow(
         lambda batches: (_passed_filters(filters, batch) for batch in batches),
-        "block BIGINT, load BIGINT, scope STRING, filters ARRAY<BIGINT>",
+        "scope STRING, block BIGINT, load BIGINT, filters ARRAY<BIGINT>",
     )
     postings = keep(passed).selectExpr("block", "load", "explode(transform(filters, no -> xxhash64(scope, no))) AS key")
     pairs = block_join.candidate_blocks(blocks, postings, keep)
@@ -101,8 +129,8 @@ def embedding_components(
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null or non-finite
     number. Vectors of different lengths never link. Repeated rows link like any copies. A row with a null id links as
-    usual but never names a component. Other columns are ignored. ``block_items`` bounds the vectors that one task
-    compares at once.
+    usual but never names a component. Other columns are ignored, and an empty table stays empty. ``block_items`` bounds
+    the vectors that one task compares at once.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")

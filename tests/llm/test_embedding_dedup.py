@@ -6,7 +6,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from somnigrid.llm.cap_filters import CapFilters, ProductCode
+from somnigrid.llm import block_join, cap_filters
+from somnigrid.llm.cap_filters import CapFilters, CentredFilters, ProductCode
 from somnigrid.llm.embedding_dedup import embedding_components
 from tests.llm.support import components
 from tests.support import tuples
@@ -45,6 +46,36 @@ def test_pairs_right_at_the_threshold_meet_and_unrelated_ones_seldom_do(dimensio
     assert dimension == 3 or share_meeting(vectors[::-1]) <= 0.005
 
 
+@pytest.mark.parametrize("closeness", [0.6, 0.7**0.5, 0.9, 1])
+def test_partners_meet_at_any_distance_from_the_centre(closeness):
+    rng, axes = np.random.default_rng(4), np.tile(np.eye(32)[0], (500, 1))
+    filters, vectors = CentredFilters.with_recall(32, 300, 0.93, 0.999, centre=True), turned(axes, closeness, rng)
+    first, second = (set(zip(*filters.passed(side, 0.7**0.5 * axes))) for side in (vectors, turned(vectors, 0.93, rng)))
+    assert len({owner for owner, _ in first & second}) >= 0.99 * len(vectors)
+
+
+def test_vectors_that_share_a_direction_are_seldom_verified_and_their_links_are_found(spark, monkeypatch):
+    def counting(blocks, pairs, compare):
+        sizes = [blocks.selectExpr(f"block AS {side}", f"size(nodes) AS {side}s") for side in ("host", "guest")]
+        verified.extend(pairs.join(sizes[0], "host").join(sizes[1], "guest").selectExpr("sum(hosts * guests)").first())
+        return verify(blocks, pairs, compare)
+
+    rng, verify, verified = np.random.default_rng(5), block_join.verified_links, []
+    monkeypatch.setattr(block_join, "verified_links", counting)
+    crowd = unit(0.7**0.5 * np.eye(64)[0] + (0.3 / 64) ** 0.5 * rng.standard_normal((2700, 64)))
+    vectors = np.concatenate([crowd, turned(crowd[:300], 0.9301, rng)])
+    table = spark.createDataFrame([(number, vector.tolist(), 0) for number, vector in enumerate(vectors)], SCHEMA)
+    found, links = np.array(tuples(embedding_components(table)))[:, 1], (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 590
+    assert verified[0] < 0.01 * len(vectors) ** 2 / 2
+
+
+def test_where_no_codes_reach_the_recall_all_vectors_pass_one_filter(monkeypatch):
+    monkeypatch.setattr(cap_filters, "_MOST_CODES", 3)
+    owners, numbers = CapFilters.with_recall(16, 100, 0.2, 0.999).passed(np.concatenate([np.eye(16), -np.eye(16)]))
+    assert (list(owners), set(numbers)) == (list(range(32)), {0})
+
+
 def test_links_and_components_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     scattered = unit(rng.standard_normal((60, 32)))

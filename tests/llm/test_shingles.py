@@ -18,7 +18,8 @@ def test_teams_of_chunks_find_the_same_order_as_a_single_level(spark, monkeypatc
     assert sum(shared is not None for *_, shared in at_once) == len(texts)
 
 
-@pytest.mark.parametrize("range_bits", [10, 19])
-def test_a_chunk_sends_no_more_rows_in_a_terabyte_than_in_two_gigabytes(spark, range_bits):
-    chunk = spark.createDataFrame([(0, [prose(50_000, 0)] * 2)], "chunk BIGINT, texts ARRAY<STRING>")
+@pytest.mark.parametrize("range_bits", [8, 19])
+def test_a_chunk_sends_no_more_rows_in_a_terabyte_than_in_a_gigabyte(spark, monkeypatch, range_bits):
+    monkeypatch.setattr(shingles, "FAN_BITS", 7)
+    chunk = spark.createDataFrame([(0, [prose(1500, 0)] * 2)], "chunk BIGINT, texts ARRAY<STRING>")
     assert shingles._Census(5, Fraction(4, 5), range_bits).totals(chunk).count() == 2**shingles.FAN_BITS
