@@ -1,7 +1,9 @@
 """The role machine, the segments and the round trip. All conversations are made up."""
 
 import random
+import re
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
@@ -46,6 +48,17 @@ def test_the_machine_names_what_is_wrong_with_a_turn(spark):
     ]
 
 
+def test_the_machine_accepts_just_what_a_regular_expression_does(spark):
+    roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
+    orders = ["".join(letters) for length in range(1, 6) for letters in product(roles, repeat=length)]
+    rows = [(no, 100 * turn, roles[own], "é") for no, order in enumerate(orders) for turn, own in enumerate(order)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    refused = tuples(chat_segments(turns).where("problem IS NOT NULL").select("conv_id").distinct())
+    assert refused == [(no,) for no, order in enumerate(orders) if not re.fullmatch("s?ua((u|t+)a)*", order)]
+    lengths = [sum(len(f"<|im_start|>{roles[own]}\né<|im_end|>\n") for own in order) for order in orders]
+    assert tuples(chat_digests(turns).select("conv_id", "formatted_chars")) == list(enumerate(lengths))
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS])
 def test_whatever_the_turns_hold_they_are_read_back_unchanged(spark, template):
     rng = random.Random(0)

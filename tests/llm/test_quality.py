@@ -66,3 +66,19 @@ def test_without_labels_every_score_is_one_half(spark):
     forest = fit_quality(documents(spark, []), spark.createDataFrame([], "doc_id BIGINT, quality INT"))
     assert with_quality(documents(spark, ["a"]), forest).first()["quality_score"] == 0.5
     assert with_quality(documents(spark, []), forest).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_stump_takes_the_best_of_all_splits(seed):
+    rng, rule = np.random.default_rng(seed), Boosting(trees=1, depth=1, feature_share=1)
+    points, labels = rng.integers(0, 8, (200, 4)).astype(float), rng.integers(0, 2, 200)
+    forest = fit_forest(points, labels, rule)
+    expected = 1 / (1 + np.exp(-forest.base))
+
+    def worth(feature, threshold):
+        sides = [(points[:, feature] > threshold) == is_right for is_right in (False, True)]
+        spreads = [side.sum() * expected * (1 - expected) + rule.leaf_penalty for side in sides]
+        return sum((labels[side] - expected).sum() ** 2 / spread for side, spread in zip(sides, spreads))
+
+    best = max(worth(feature, threshold) for feature in range(4) for threshold in range(8))
+    assert worth(forest.features[0, 0], forest.thresholds[0, 0]) == pytest.approx(best)
