@@ -8,10 +8,11 @@ from math import nan, sqrt
 from typing import NamedTuple
 
 from somnigrid.audits import exports, file_contents, heart_rate_faults, live_feed, quarantine, wristband
-from somnigrid.devices import polar
+from somnigrid.devices import applewatch, fitbit, polar
+from somnigrid.devices.ecg import import_external_tables
 from somnigrid.heart_rate import by_phase, comparison, seconds, series
 from somnigrid.physiology import arousal, exercise, sleep, sleep_scoring, variability
-from somnigrid.plans import resampling, scored_epochs, visits
+from somnigrid.plans import refresh, resampling, scored_epochs, segmentation, training_set, visits, watch_merge
 from somnigrid.streaming import heart_rates as live_heart_rates
 from somnigrid.streaming import wristband as live_wristband
 from tests.support import after, epoch_seconds
@@ -71,6 +72,14 @@ def bed(*lines):
     return {"emfit_files": [("S", "f", text)]}
 
 
+def apple(file, *readings):
+    return {"applewatch_rows": [("S", file, *str(after(START, time)).split(), bpm) for time, bpm in readings]}
+
+
+def uploads(**times):
+    return {"export_files": [(n, f"S/{name}", 1, after(START, times[name])) for n, name in enumerate(times)]}
+
+
 def scores(*stages):
     return {"sleep_scores": [("S", "Scorer1", after(START, time), stage) for time, stage in stages]}
 
@@ -355,4 +364,53 @@ LIVE = {
     ),
 }
 
-CASES = AUDITS | HEART_RATES | SIGNALS | LIVE
+PREPARATION = {
+    fitbit.normalize_fitbit: Case(
+        {
+            "fitbit_rows": [
+                ("S", "f", "2024-10-27_0:0:0", 0.0, 0.0, 0.0, 0.0, 255.0),
+                ("S", "f", "2024-10-27_0:0:1", None, 1.0, nan, 1.0, nan),
+                ("S", "f", "2024-10-27_0:0:2", None, None, None, None, 60.0),
+                ("S", "f", "2024-10-27 0:0:3", 1.0, 0.0, 0.0, 0.0, 60.0),
+            ]
+        },
+        [(0, 255, "Sedentary_fitbit", 1), (1, None, "LightlyActive_fitbit", 2), (2, 60, None, None)],
+        columns=("ts", "hr_fitbit", "pa_lvl_fitbit", "pa_lvl_fitbit_encoded"),
+    ),
+    applewatch.normalize_applewatch: Case(
+        study(apple("S/a", (0, 199)), apple("S/B", (0, 60), (0, 60), (1, nan))), [(0, 60), (0, 60), (1, None)]
+    ),
+    import_external_tables: Case(
+        study(ecg((0, 300), file="raw.csv"), ecg((1, 70), file="x_raw.csv"), ecg((2, 70), file="x_biosppy.csv")),
+        [("raw.csv", 0, 300)],
+    ),
+    watch_merge.merge_applewatch_exports: Case(
+        study(apple("S/a", (1, 71), (2, nan)), apple("S/b", (0, 60), (1, 61), (2, 62)), uploads(a=1, b=0)),
+        [(0, 60, "S/b", 1), (1, 71, "S/a", 2), (2, 62, "S/b", 1)],
+    ),
+    refresh.refresh_late_subjects: Case(
+        study(
+            apple("S/a", (5, 70)),
+            apple("S/b", (0, 60), (1, 60)),
+            watch((0, 80), file="S/c", subject="T"),
+            uploads(a=7 * 86_400 + 1, b=0, c=7 * 86_400),
+        ),
+        [(1, 1, 0, 0, 1, 80), (2, 1, 5, 5, 1, 70)],
+    ),
+    training_set.publish_training_set: Case(
+        study(wrist(0), watch((1, 60), (1800, 70), (2100, 39), (2101, 50)), strap(8000, 100, 110, 120)),
+        [
+            ("AllStates", 8, 0, 8002, 6, 510),
+            ("Intensity", 1, 8001, 8001, 1, 110),
+            ("Resting", 1, 1, 1, 1, 60),
+            ("Sleeping", 1, 2101, 2101, 1, 50),
+        ],
+    ),
+    segmentation.segment_protocol_absolute: Case(
+        study(wrist(-60), watch(*steady([-59, 1739, 1740, 2041, 7440, 86_400], 60))),
+        [("resting", -59), ("resting", 1739), ("sleeping", 2041)],
+        columns=("phase", "ts"),
+    ),
+}
+
+CASES = PREPARATION | AUDITS | HEART_RATES | SIGNALS | LIVE
