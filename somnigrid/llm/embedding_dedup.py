@@ -20,8 +20,9 @@ from somnigrid.storage import Keep, checkpointed, scratch_tables
 _CONTENT_TYPE = "STRUCT<scope: STRING, vectors: ARRAY<ARRAY<DOUBLE>>>"
 _NUMBERS_AT_ONCE = 1 << 18
 
-# Vectors are seen from their centre if they are at least so many, with at least this mean cosine.
-_CENTRED_COUNT, _CENTRED_FROM = 256, 0.2
+# Vectors are seen from their centre if they are at least so many, with at least this mean cosine, and if their cosines
+# with the centre have no greater standard deviation than this.
+_CENTRED_COUNT, _CENTRED_FROM, _CENTRED_DEVIATION = 256, 0.2, 0.2
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -41,21 +42,26 @@ def _by_dimension(vectors: pa.ListArray, centres: pa.ListArray) -> Iterator[tupl
 
 
 def _centres(items: DataFrame, threshold: float) -> Lookup:
-    """The mean unit vector, as ``centre``, of each scope whose vectors share a direction but are not all close."""
-    length = "sqrt(aggregate(vector, 0D, (total, entry) -> total + pow(entry / peak, 2))) AS length"
-    return Lookup(
-        items.selectExpr("scope", "vector", "greatest(array_max(vector), -array_min(vector)) AS peak")
-        .selectExpr("*", length)
-        .selectExpr("scope", "peak", "length", "posexplode(vector) AS (place, entry)")
+    """The mean unit vector, as ``centre``, of each scope whose vectors share a direction but are not all close.
+
+    A flood of near copies pulls the mean its way too, but then the other vectors do not share that direction.
+    """
+    peaked = items.selectExpr("scope", "vector", "greatest(array_max(vector), -array_min(vector)) AS peak")
+    sized = peaked.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + pow(x / peak, 2))) AS length")
+    leaning = Lookup(
+        sized.selectExpr("scope", "peak", "length", "posexplode(vector) AS (place, entry)")
         .groupBy("scope", "place")
         .agg(*exprs("avg(entry / peak / length) AS mean", "count(*) AS n"))
         .where(f"n >= {_CENTRED_COUNT}")
         .groupBy("scope")
         .agg(*exprs("sort_array(collect_list(struct(place, mean))).mean AS centre", "sum(mean * mean) AS cosine"))
-        .where(f"cosine BETWEEN {double(_CENTRED_FROM)} AND {double(1 - least_spread(threshold))}")
-        .drop("cosine"),
+        .where(f"cosine BETWEEN {double(_CENTRED_FROM)} AND {double(1 - least_spread(threshold))}"),
         ["scope"],
     )
+    along = "aggregate(zip_with(vector, centre, (x, mean) -> x / peak * mean), 0D, (total, x) -> total + x)"
+    deviations = leaning.join(sized if leaning.row_count else sized.limit(0)).groupBy("scope")
+    even = deviations.agg(*exprs(f"stddev({along} / length / sqrt(cosine)) <= {double(_CENTRED_DEVIATION)} AS is_even"))
+    return Lookup(leaning.table.join(even.where("is_even"), "scope", "semi").drop("cosine"), ["scope"])
 
 
 def _with_nearest(filters: Mapping[int, CentredFilters], items: pa.RecordBatch) -> pa.RecordBatch:

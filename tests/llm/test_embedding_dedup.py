@@ -8,7 +8,7 @@ import pytest
 
 from somnigrid.llm import block_join, cap_filters
 from somnigrid.llm.cap_filters import CapFilters, CentredFilters, ProductCode
-from somnigrid.llm.embedding_dedup import embedding_components
+from somnigrid.llm.embedding_dedup import _centres, embedding_components
 from tests.llm.support import components
 from tests.support import tuples
 
@@ -70,6 +70,15 @@ def test_vectors_that_share_a_direction_are_seldom_verified_and_their_links_are_
     assert verified[0] < 0.01 * len(vectors) ** 2 / 2
 
 
+def test_a_shared_direction_gives_a_centre_and_a_flood_of_near_copies_does_not(spark):
+    rng, axes = np.random.default_rng(6), np.tile(np.eye(32)[0], (300, 1))
+    flooded = [*turned(axes, 0.999, rng), *unit(rng.standard_normal((200, 32)))]
+    scopes = {"shared": 1e200 * turned(axes, 0.8, rng), "flooded": flooded}
+    rows = [(name, vector.tolist()) for name, vectors in scopes.items() for vector in vectors]
+    ((scope, centre),) = _centres(spark.createDataFrame(rows, ["scope", "vector"]), 0.93).table.collect()
+    assert scope == "shared" and centre == pytest.approx(0.8 * axes[0], abs=0.03)
+
+
 def test_where_no_codes_reach_the_recall_all_vectors_pass_one_filter(monkeypatch):
     monkeypatch.setattr(cap_filters, "_MOST_CODES", 3)
     owners, numbers = CapFilters.with_recall(16, 100, 0.2, 0.999).passed(np.concatenate([np.eye(16), -np.eye(16)]))
