@@ -11,27 +11,32 @@ from pyspark.sql import SparkSession
 
 from somnigrid.functions.clocks import UTC
 from somnigrid.jobs import BATCH_JOBS, LIVE_JOBS
-from somnigrid.plans.csv_export import write_device_files, write_training_files
+from somnigrid.plans.csv_export import export_stored_tables
 from somnigrid.plans.in_place import prepare_in_place
 from somnigrid.plans.ingest import tree_to_tables
-from somnigrid.plans.preprocess import preprocess_devices, stored_devices
+from somnigrid.plans.preprocess import preprocess_devices
 from somnigrid.plans.protocol import Matching
 from somnigrid.plans.refresh import refresh_after_uploads
 from somnigrid.plans.release_changes import compare_releases
 from somnigrid.plans.resume import continue_cohort_run
-from somnigrid.plans.segmentation import phases_to_publish, segment_stored_devices
+from somnigrid.plans.segmentation import segment_stored_devices
 from somnigrid.plans.training_set import prepare_cohort, publish, training_manifest
 from somnigrid.plans.tree_sync import sync_tree
 from somnigrid.releases import Releases
 from somnigrid.session import build_session
 from somnigrid.sinks.outputs import Outputs
+from somnigrid.sinks.released_files import ReleasedFiles
 from somnigrid.sources.dropped_rows import STRICT_SETTING
+from somnigrid.storage import checkpointed
 
 _ARGUMENTS = {
     "study": {"help": "a tree of vendor CSV exports, or a folder of raw Parquet tables"},
     "output": {"help": "the folder for the stored tables"},
     "tables": {"help": "a new folder for the raw Parquet tables"},
     "table": {"help": "the folder of one stored table, such as OUT/training_set"},
+    "files": {"help": "the folder of a CSV export: OUT/device_csv or OUT/training_csv"},
+    "target": {"help": "a new folder for the copy"},
+    "--release": {"type": int, "help": "the number of a release (default: the current one)"},
     "earlier": {"type": int, "help": "the number of a release"},
     "later": {"type": int, "help": "the number of the release to compare it with"},
     "--keep": {"type": int, "default": 2, "help": "how many of the latest releases are to stay readable (default: 2)"},
@@ -76,13 +81,31 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the stored device and phase tables as one CSV file per subject each."""
-    outputs = Outputs(spark, args.output)
-    devices = write_device_files(stored_devices(outputs), outputs)
-    training = write_training_files(phases_to_publish(outputs), outputs)
+    """Release the stored device and phase tables as one CSV file per subject each."""
+    devices, training = export_stored_tables(Outputs(spark, args.output), args.subjects)
     print(f"{devices} device files and {training} training files written")
 
 
+def _hand_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a release of CSV files to a new plain folder, verifying each on the way."""
+    ReleasedFiles(spark, args.files).copy_to(args.target, args.release)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail if any CSV file of a release is missing or has been altered."""
+    faults = checkpointed(ReleasedFiles(spark, args.files).faults(args.release))
+    if count := faults.count():
+        faults.show(truncate=False)
+        raise SystemExit(f"damaged files: {count}")
+    print("all files are as they were released")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make an earlier release of a table or CSV export current again."""
+    restored = Releases(spark, args.table).restore(args.earlier)
+    print(f"release {args.earlier} is current again as release {restored.number}")
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the phase tables of all subjects that no earlier attempt has finished."""
     options = (args.instalments, args.stop_after, args.zone, args.matching)
@@ -143,7 +166,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], l
     "preprocess": (_preprocess, ["study", "output", "--zone", "--subjects"]),
     "segment": (_segment, ["study", "output", "--subjects", "--matching"]),
     "publish": (_publish, ["output"]),
-    "export-csv": (_export_csv, ["output"]),
+    "export-csv": (_export_csv, ["output", "--subjects"]),
+    "hand-over": (_hand_over, ["files", "target", "--release"]),
+    "verify": (_verify, ["files", "--release"]),
+    "restore": (_restore, ["table", "earlier"]),
     "resume": (_resume, ["study", "output", "--instalments", "--stop-after", "--zone", "--matching"]),
     "refresh": (_refresh, ["study", "output", "--since", "--zone", "--matching"]),
     "compare": (_compare, ["output", "earlier", "later"]),

@@ -1,7 +1,7 @@
 """Numbered releases of a stored result, which readers see whole or not at all.
 
 A run writes only into new folders of its own, ``<part>/stored_run=<name>/``. It then adds the small file
-``releases/<number>.json``, which names the runs that count, in one rename. The highest number is the current release.
+``releases/<number>.json``, which names the runs that count, in one step. The highest number is the current release.
 So a run that fails changes nothing, and a reader keeps the release that it has opened, whatever is published meanwhile.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from somnigrid.sources.folders import read_stored
-from somnigrid.storage import count_matches, matching_paths, read_text, write_text
+from somnigrid.storage import count_matches, exists, matching_paths, read_text, write_text
 
 RUN = "stored_run"
 
@@ -68,6 +68,15 @@ class Releases:
                 if self.count() < release.number:
                     raise
 
+    def restore(self, number: int) -> Release:
+        """Make an earlier release current again, under a new number. No data is copied, and later ones stay readable."""
+        wanted = self.get(number)
+        for folder in (self.folder(part, run) for part, runs in wanted.runs.items() for run in runs):
+            if not exists(self._spark, folder):
+                raise FileNotFoundError(f"release {number} needs {folder}, which has been cleared")
+        details = wanted.details | {"restored_from": number}
+        return self.publish(lambda current: Release(current.number + 1, wanted.runs, details))
+
     def folder(self, part: str, run: str) -> str:
         """Where a run writes one part."""
         return f"{self._path}/{part}/{RUN}={run}"

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,11 +23,12 @@ from somnigrid.operators.lookup import Lookup
 from somnigrid.session import task_count
 from somnigrid.sources.extra_fields import FURTHER
 from somnigrid.sources.schemas import CLOCK_HEADER
-from somnigrid.storage import arrow_location, qualified
+from somnigrid.storage import arrow_location, checkpointed, qualified, scratch_folder
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _LINES_PER_CHUNK = 1024
+_RECEIPT = pa.struct({"path": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string()})
 _CSV_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "escape": '"',
@@ -48,28 +50,57 @@ def whole_file(path: str) -> Iterator[pa.NativeFile]:
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     chunks = (chunk for batch in batches for chunk in zip(batch["path"].to_pylist(), batch["chunk_no"], batch["text"]))
-    written = []
+    receipts = []
     for path, parts in groupby(chunks, key=itemgetter(0)):
         if {"", ".", ".."}.intersection(path.split("/")):
             raise ValueError(f"{path!r} is not a path inside the output folder")
+        size, digest = 0, sha256()
         with whole_file(posixpath.join(folder, path)) as stream:
             for place, (_, chunk_no, text) in enumerate(parts):
                 if chunk_no.is_valid or not place:
-                    stream.write(text.as_buffer())
-        written.append(path)
-    yield pa.record_batch({"path": pa.array(written, pa.string())})
+                    size += stream.write(text.as_buffer())
+                    digest.update(text.as_buffer())
+        receipts.append((path, size, digest.hexdigest()))
+    yield pa.RecordBatch.from_struct_array(pa.array(receipts, _RECEIPT))
 
 
-def write_named_files(chunks: DataFrame, folder: str) -> int:
-    """Write the ``text`` of each ``path``, in the order of ``chunk_no``, and return the number of files.
+def file_receipts(chunks: DataFrame, folder: str) -> DataFrame:
+    """A plan that writes the ``text`` of each ``path`` by ``chunk_no``, and gives its ``size_bytes`` and ``sha256``.
 
     A chunk without a number is used only if its file has no other. A single file has a single writer, but all it does
     is append chunks that other tasks have made, and a lost or repeated task never leaves half a file.
     """
     spark = chunks.sparkSession
-    target = qualified(spark, folder)
+    write = partial(_write_files, folder=qualified(spark, folder))
     ordered = chunks.repartition(task_count(spark), "path").sortWithinPartitions("path", F.asc_nulls_last("chunk_no"))
-    return ordered.mapInArrow(lambda batches: _write_files(batches, target), "path STRING").count()
+    return ordered.mapInArrow(write, "path STRING, size_bytes BIGINT, sha256 STRING")
+
+
+def _move_files(batches: Iterator[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
+    """A file that has left ``source`` and is in ``target`` was moved by an earlier attempt of the task."""
+    (file_system, origin), (_, destination) = arrow_location(source), arrow_location(target)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            file_system.create_dir(posixpath.dirname(final := f"{destination}/{path}"))
+            try:
+                file_system.move(staged := f"{origin}/{path}", final)
+            except OSError:
+                if file_system.get_file_info(staged).is_file or not file_system.get_file_info(final).is_file:
+                    raise
+        yield batch
+
+
+def write_named_files(chunks: DataFrame, folder: str) -> int:
+    """Write the files of ``file_receipts`` among those that a folder has already, and return their number.
+
+    All are finished in a scratch folder before the first one is renamed into place. So a run that fails while it
+    computes or writes leaves every earlier file as it was.
+    """
+    spark = chunks.sparkSession
+    target = qualified(spark, folder)
+    with scratch_folder(spark, target) as scratch:
+        staged = checkpointed(file_receipts(chunks, scratch).select("path"))
+        return staged.mapInArrow(partial(_move_files, source=scratch, target=target), "path STRING").count()
 
 
 def _after_commas(texts: str) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from somnigrid.sinks.released_files import ReleasedFiles
 from somnigrid.sinks.subject_table import SubjectTable, as_partitioned, by_day
 from somnigrid.sources.dropped_rows import DroppedRows
 from somnigrid.sources.schemas import DEVICE_TABLES, RECORDING_TABLES
@@ -31,6 +32,8 @@ class Outputs:
         self.grid = self.table("grid")
         self.phases = self.table("phases")
         self.training_set = self.table("training_set", above=["folder"])
+        self.device_csv = self.files("device_csv")
+        self.training_csv = self.files("training_csv")
 
     def open_study(
         self, study_dir: str, subjects: Sequence[str] | None = None, tables: Sequence[str] = RECORDING_TABLES
@@ -48,6 +51,10 @@ class Outputs:
         """A per-subject table inside the output folder."""
         return SubjectTable(self.spark, self.path(name), above, approve=lambda: {"dropped": self.dropped.report()})
 
+    def files(self, name: str) -> ReleasedFiles:
+        """A set of named files inside the output folder."""
+        return ReleasedFiles(self.spark, self.path(name), approve=lambda: {"dropped": self.dropped.report()})
+
     def device(self, device: str) -> SubjectTable:
         """One device's normalised table."""
         return SubjectTable(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import tempfile
@@ -60,6 +61,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new folder in ``parent`` that is the block's own, and is removed when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that computes rows once and keeps them as a table on shared storage until the block ends.
@@ -67,7 +79,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     Unlike a checkpoint, such a table is compressed, can be read column by column, and has a size that the planner
     knows. The tables lie in a new folder of the block's own, so whatever outlives the block must be ``checkpointed``.
     """
-    folder = output_folder(spark, None, "scratch")
 
     def keep(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
@@ -75,11 +86,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    try:
+    with scratch_folder(spark, shared_folder(spark)) as folder:
         yield keep
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
 
 
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -119,13 +127,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def _is_linked(path: str, target: str) -> bool:
+    """Give a local file a second name, if its disk can. Unlike a local rename, that never replaces a rival's file."""
+    if not path.startswith("file:"):
+        return False
+    try:
+        os.link(path.removeprefix("file:"), target.removeprefix("file:"))
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file, which appears whole or not at all."""
+    """Write a small new file, which appears whole or not at all. Of several writers, all but one get an error."""
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    move(spark, draft, path)
+    try:
+        if not _is_linked(qualified(spark, draft), qualified(spark, path)):
+            move(spark, draft, path)
+    finally:
+        file_system.delete(location, False)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -60,6 +60,8 @@ def test_three_stages_turn_a_tree_into_training_files(spark, tree, tmp_path):
     main(["segment", tree, str(tmp_path)])
     main(["publish", str(tmp_path)])
     main(["export-csv", str(tmp_path)])
+    for name in ("training", "device"):
+        main(["hand-over", str(tmp_path / f"{name}_csv"), str(tmp_path / f"{name}_out")])
 
     published = Outputs(spark, str(tmp_path)).training_set.read()
     assert tuples(published.groupBy("folder", "subject_id").count()) == [
@@ -69,18 +71,18 @@ def test_three_stages_turn_a_tree_into_training_files(spark, tree, tmp_path):
         ("Resting", "Subject01", 1),
         ("Sleeping", "Subject01", 1),
     ]
-    (resting,) = pd.read_csv(tmp_path / "training_csv/Resting/Subject01_grouped_resting.csv").to_dict("records")
+    (resting,) = pd.read_csv(tmp_path / "training_out/Resting/Subject01_grouped_resting.csv").to_dict("records")
     sources = ["empatica", "ticwatch", "fitbit", "applewatch", "biosignalsplux", "IBI_empatica"]
     assert [resting[f"HR_{source}"] for source in sources] == [61, 62, 63, 64, 65, 80]
     assert (resting["Timestamp"], resting["AX_empatica"]) == ("2019-01-16 09:00:01.000000", 1)
     assert (resting["PA_lvl_fitbit_encoded"], resting["Steps"]) == (2, 12)
     assert pd.read_csv(
-        tmp_path / "training_csv/Sleeping/Subject01_grouped_sleeping.csv"
+        tmp_path / "training_out/Sleeping/Subject01_grouped_sleeping.csv"
     )["quality_emfitqs"].item() == 95
     assert resting["SpO2"] == 97
-    assert pd.read_csv(tmp_path / "training_csv/Intensity/Subject01_grouped_activity.csv")["HR_polarh10"].item() == 130
-    assert pd.read_csv(tmp_path / "training_csv/Resting/Subject010_grouped_resting.csv").empty
-    watch_file = tmp_path / "device_csv/Subject01_ticwatch.csv"
+    assert pd.read_csv(tmp_path / "training_out/Intensity/Subject01_grouped_activity.csv")["HR_polarh10"].item() == 130
+    assert pd.read_csv(tmp_path / "training_out/Resting/Subject010_grouped_resting.csv").empty
+    watch_file = tmp_path / "device_out/Subject01_ticwatch.csv"
     assert watch_file.read_text() == ",Timestamp,HR_ticwatch\n0,2019-01-16 09:00:01.999000,62.0\n"
 
 

@@ -1,12 +1,18 @@
 """Releases under failures, reruns and rivals, and what they record of dropped rows. All rows here are made up."""
 
+from contextlib import nullcontext
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
+from somnigrid import storage
+from somnigrid.cli import main
 from somnigrid.devices.fitbit import normalize_fitbit
 from somnigrid.plans.fusion import fuse_devices
 from somnigrid.plans.release_changes import compare_releases
+from somnigrid.releases import Release, Releases
+from somnigrid.session import side_by_side
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import SubjectTable, as_partitioned
 from somnigrid.sources.dropped_rows import STRICT_SETTING, DroppedRows, MalformedTimeError
@@ -131,3 +137,36 @@ def test_a_strict_job_releases_nothing_if_a_time_is_malformed(spark, tmp_path, r
     with pytest.raises(MalformedTimeError, match="1 of 2 records of fitbit_rows"):
         normalize_fitbit(spark, second, str(tmp_path))
     assert tuples(Outputs(spark, str(tmp_path)).device("fitbit").read().select("ts")) == [(MOMENT,)]
+
+
+def test_an_earlier_release_can_be_restored_and_built_upon(spark, tmp_path):
+    table = SubjectTable(spark, str(tmp_path))
+    table.replace(readings(spark, A=1, B=1, C=1))
+    table.replace(readings(spark, A=2), lambda: readings(spark, A=0, C=0))
+    table.replace(readings(spark, B=3))
+    main(["restore", str(tmp_path), "2"])
+    assert (values(table.read()), table.releases.get().details["restored_from"]) == ({"A": 2, "B": 1}, 2)
+    table.replace(readings(spark, A=5))
+    assert [values(table.read(number=number)) for number in (3, 5)] == [{"A": 2, "B": 3}, {"A": 5, "B": 1}]
+
+
+def test_a_release_whose_folders_are_gone_is_not_restored(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    releases.publish(lambda _: Release(1, {"rows": ["cleared"]}, {}))
+    with pytest.raises(FileNotFoundError, match="stored_run=cleared"):
+        releases.restore(1)
+    assert releases.count() == 1
+
+
+def test_rivals_that_share_no_lock_each_get_a_number_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_MOVE_LOCK", nullcontext())
+    releases, rivals = Releases(spark, str(tmp_path)), list(range(12))
+    side_by_side(spark, lambda own: releases.publish(lambda last: Release(last.number + 1, {}, {"by": own})), rivals)
+    assert sorted(releases.get(number + 1).details["by"] for number in range(releases.count())) == rivals
+    assert len(list((tmp_path / "releases").iterdir())) == len(rivals)
+
+
+def test_a_disk_without_hard_links_can_release_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage.os, "link", Mock(side_effect=PermissionError))
+    releases = Releases(spark, str(tmp_path))
+    assert releases.publish(lambda _: Release(1, {}, {})) == releases.get()
