@@ -6,11 +6,14 @@ by the rows' stamps, so none can shorten it, and a silent subject's seconds clos
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from somnigrid.devices import empatica
 from somnigrid.functions.clocks import MINUTE, SECOND, floor_to, second_of, timestamp
@@ -19,12 +22,13 @@ from somnigrid.operators.stack import stack
 from somnigrid.sinks.history import CELL_KEYS, History
 from somnigrid.sources.folders import read_stored
 from somnigrid.sources.schemas import RAW_SCHEMAS, empty_table
-from somnigrid.storage import exists, matching_paths
+from somnigrid.storage import exists, make_folder, matching_paths, write_text
 from somnigrid.streaming.live_job import LiveJob
 from somnigrid.streaming.replay import replay
 
 _SAMPLE = ("subject_id", "channel", "t", "reading")
 _ROUTED = "subject_id STRING, channel STRING, t BIGINT, reading DOUBLE, arrival BIGINT, row_count BIGINT, route STRING"
+_TICK = "silent_since DOUBLE, is_overdue BOOLEAN"
 
 
 class LateRowRouter(LiveJob):
@@ -32,22 +36,40 @@ class LateRowRouter(LiveJob):
 
     Each step routes the rows of the open seconds and the new rows in one write, which it overwrites if it is replayed.
     Batches take the even steps, which leaves room for a flush after each.
+
+    Spark runs no batch unless a file has come. So while the job keeps running, a batch that leaves any second open
+    writes a tick, a small file that the query reads beside the inbox. If no row has come for ``longest_silence``
+    seconds, the tick says so and its batch closes all seconds. A replayed batch reads the same tick and decides alike.
     """
 
     reasons: tuple[str, ...] = ("late",)
+    longest_silence = 60.0
+
+    _keeps_running = False
 
     @abstractmethod
     def route(self, arrived: DataFrame, step: int, is_flush: bool = False) -> None:
         """Take one step with newly arrived raw rows. A flush leaves no second open."""
 
+    def start(
+        self,
+        inbox: str,
+        every: str | None = None,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        make_folder(self.spark, f"{self.folder}/ticks")
+        self._keeps_running = bool(every)
+        self._tick_if_open(self._last_step(), time.time())
+        return super().start(inbox, every, files_per_batch, state_partitions)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda arrived, batch: self.route(arrived, 2 * batch))
+        reader = self.spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{self.folder}/spent_ticks")
+        return stack([stream, reader.json(f"{self.folder}/ticks", _TICK)]).writeStream.foreachBatch(self._take_in)
 
     def flush(self) -> None:
         """Close the seconds that are still open, as if their wait had passed."""
-        finished = matching_paths(self.spark, f"{self.folder}/routed/step=*/_SUCCESS")
-        last = max((int(path.split("/")[-2].removeprefix("step=")) for path in finished), default=1)
-        if last % 2 == 0:
+        if (last := self._last_step()) % 2 == 0:
             self.route(empty_table(self.spark, RAW_SCHEMAS[self.tables[0]]), last + 1, is_flush=True)
 
     def closed_seconds(self) -> DataFrame:
@@ -74,6 +96,24 @@ class LateRowRouter(LiveJob):
             .agg(*exprs("coalesce(max(row_count), 0) AS row_count", "max(median_value) AS median_value", *counts))
         )
 
+    def _take_in(self, arrived: DataFrame, batch: int) -> None:
+        """Rows that come with a tick end its silence."""
+        silence = ("IF(count(*) = count(silent_since), max(silent_since), NULL)", "bool_and(is_overdue IS TRUE)")
+        silent_since, is_overdue = arrived.selectExpr(*silence).first()
+        rows = arrived.where("silent_since IS NULL").drop("silent_since", "is_overdue")
+        self.route(rows, 2 * batch, is_flush=bool(is_overdue))
+        self._tick_if_open(2 * batch, silent_since or time.time())
+
+    def _tick_if_open(self, step: int, silent_since: float) -> None:
+        if self._keeps_running and exists(self.spark, f"{self.folder}/routed/step={step}/route=open"):
+            tick = {"silent_since": silent_since, "is_overdue": time.time() - silent_since >= self.longest_silence}
+            write_text(self.spark, f"{self.folder}/ticks/{uuid.uuid4().hex}.json", json.dumps(tick))
+
+    def _last_step(self) -> int:
+        """Before the first batch, that of a flush: nothing is open."""
+        finished = matching_paths(self.spark, f"{self.folder}/routed/step=*/_SUCCESS")
+        return max((int(path.split("/")[-2].removeprefix("step=")) for path in finished), default=1)
+
     def _before(self, step: int) -> DataFrame:
         """What the last step has stored, whether that was a batch or a flush."""
         follows_directly = exists(self.spark, f"{self.folder}/routed/step={step - 1}/_SUCCESS")

@@ -1,5 +1,6 @@
 """Live jobs under late rows, restarts and replayed batches. All recordings here are made up."""
 
+import time
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -133,6 +134,37 @@ def test_an_uploaded_second_waits_one_batch_and_then_never_changes(spark, tmp_pa
     assert tuples(job.diverted_rows().select("reading", "copies", "arrival")) == [(0.5, 1, 2), (98, 2, 2)]
 
 
+@pytest.mark.parametrize(
+    ("router", "first", "late"),
+    [
+        (UploadRouter, channel("Tmp", (0, 30.0)), channel("Tmp", (0.5, 98.0))),
+        (FeedRouter, feed((0, 1, 30.0)), feed((0.5, 2, 98.0))),
+    ],
+)
+def test_a_running_job_closes_the_last_seconds_although_no_file_comes_and_then_rests(
+    spark, tmp_path, request, router, first, late
+):
+    job, (table,) = router(spark, str(tmp_path)), router.tables
+    job.longest_silence = 3
+    assert deliver(job, **{table: first}) == []
+    query, deadline = job.start(str(tmp_path / "inbox"), every="200 milliseconds"), time.monotonic() + 120
+    request.addfinalizer(query.stop)
+    while job.closed_seconds().isEmpty():
+        assert not query.awaitTermination(1) and time.monotonic() < deadline
+    query.processAllAvailable()
+    steps = set((tmp_path / "routed").iterdir())
+    assert not query.awaitTermination(1) and set((tmp_path / "routed").iterdir()) == steps
+    query.stop()
+    assert [row[:6] for row in deliver(job, **{table: late})] == [("S", "Tmp", START, 1, 30, 1)]
+
+
+def test_rows_that_come_with_an_overdue_tick_keep_their_seconds_open(spark, tmp_path):
+    job = FeedRouter(spark, str(tmp_path))
+    deliver(job, empatica_feed=feed((0, 1, 30.0)))
+    (tmp_path / "ticks/overdue.json").write_text('{"silent_since": 1.0, "is_overdue": true}')
+    assert deliver(job, empatica_feed=feed((0.5, 2, 31.0))) == []
+
+
 def test_a_flush_that_is_cut_short_loses_no_row_and_closes_no_second_twice(spark, tmp_path):
     class Crashing(UploadRouter):
         def _store(self, routed, step):
