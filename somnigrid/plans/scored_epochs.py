@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from somnigrid.functions.clocks import UTC, floor_to, second_of, timestamp
 from somnigrid.functions.expressions import exprs
 from somnigrid.physiology.sleep_scoring import EPOCH, scored_epochs
-from somnigrid.plans.fusion import study_grid
+from somnigrid.plans.fusion import study_grid, tables_made_elsewhere
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_day
 from somnigrid.sources.schemas import RECORDING_TABLES, STANDARD_MEASURES
@@ -29,7 +29,7 @@ def publish_scored_epochs(
     outputs.table("disputed_epochs").rebuild(by_day(disputed))
 
     labelled = (
-        study_grid(study, zone, study.ready_made())
+        study_grid(study, zone, tables_made_elsewhere(study))
         .selectExpr("subject_id", f"{floor_to(EPOCH, second_of('ts'))} AS t", *STANDARD_MEASURES)
         .join(scored.where("stage IS NOT NULL"), ["t", "subject_id"])
         .groupBy("t", "subject_id", "stage")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnigrid.functions import paths
-from somnigrid.functions.clocks import AssembledClock, timestamp
+from somnigrid.functions.clocks import AssembledClock, Watch, timestamp, unwatched
 from somnigrid.functions.expressions import strings
 from somnigrid.sources.csv_inventory import Inventory
 from somnigrid.sources.csv_records import FileSet
@@ -23,17 +23,17 @@ _PROPER = f"try_element_at(map({', '.join(map(strings, CSV_HEADERS.items()))}),
 _RESPELT_HEADER = f"transform(header, name -> IF(NOT array_contains(header, {_PROPER}), {_PROPER}, name))"
 
 
-def read_external_tables(
+def external_lines(
     spark: SparkSession,
     root: str,
     subject_folders: str = paths.SUBJECT_FOLDERS,
     choose: Callable[[DataFrame], DataFrame] = lambda files: files,
     inventory: Inventory | None = None,
 ) -> DataFrame:
-    """The ready-made tables in a study's folder tree, with whatever measures their headers name, ready to fuse.
+    """The ready-made tables in a study's folder tree, with whatever measures their headers name.
 
     Working copies are left out, and ``choose`` may leave out more files. The result has the file, the ``device`` that
-    its path names, ``ts`` cut to the second, the standard measures that occur, and any other fields as ``further``.
+    its path names, the ``clock_text``, the standard measures that occur, and any other fields as ``further``.
     """
     usable = f"NOT {paths.is_auxiliary('source_file')} AND array_contains(header, '{CLOCK_HEADER}')"
     files = HeadedCsv(
@@ -47,6 +47,19 @@ def read_external_tables(
     standard = f"explode(array_intersect(header, array({strings(map(CSV_HEADERS.get, STANDARD_MEASURES))})))"
     measures = sorted(name.lower() for (name,) in files.headers.selectExpr(standard).distinct().collect())
     fields = {"clock_text": (CLOCK_HEADER, "STRING"), **{name: (CSV_HEADERS[name], "DOUBLE") for name in measures}}
-    lines = _CLOCK.place(files.read(fields, further_places(files.headers, [CLOCK_HEADER, *CSV_HEADERS.values()])))
+    lines = files.read(fields, further_places(files.headers, [CLOCK_HEADER, *CSV_HEADERS.values()]))
     further = [FURTHER] if FURTHER in lines.columns else []
-    return lines.selectExpr(*FILE_KEYS, "device", f"{timestamp()} AS ts", *measures, *further)
+    return lines.select(*FILE_KEYS, "device", "clock_text", *measures, *further)
+
+
+def with_times(lines: DataFrame, watch: Watch = unwatched) -> DataFrame:
+    """The ``external_lines`` with a readable clock, which becomes ``ts``, cut to the second. A timed table stays."""
+    if "ts" in lines.columns:
+        return lines
+    columns = (f"{timestamp()} AS ts" if name == "clock_text" else name for name in lines.columns)
+    return _CLOCK.place(lines, watch).selectExpr(*columns)
+
+
+def read_external_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All ready-made tables in a study's folder tree, ready to fuse."""
+    return with_times(external_lines(spark, root))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from somnigrid.functions.clocks import Watch
 from somnigrid.functions.expressions import exprs
-from somnigrid.sources.schemas import RAW_SCHEMAS, InvalidStudyError
+from somnigrid.sources.schemas import InvalidStudyError
 
 STRICT_SETTING = "spark.somnigrid.failOnMalformedTime"
 
@@ -57,8 +57,9 @@ class DroppedRows:
 
         return observed
 
-    def report(self, tables: Iterable[str] = RAW_SCHEMAS) -> dict[str, dict[str, int]]:
-        """The counts other than 0 of those tables that were watched since the last report. They are logged too."""
+    def report(self, tables: Iterable[str] | None = None) -> dict[str, dict[str, int]]:
+        """The counts other than 0 of these tables, or of all, as watched since the last report. They are logged too."""
+        tables = sorted(self._watched) if tables is None else tables
         report = {table: _counted(*self._watched.pop(table)) for table in tables if table in self._watched}
         for table, counts in report.items():
             _LOG.info("%s: %s", table, counts)

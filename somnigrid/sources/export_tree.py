@@ -20,7 +20,7 @@ from somnigrid.operators.stack import stack
 from somnigrid.session import side_by_side
 from somnigrid.sources.csv_inventory import Inventory, take_inventory
 from somnigrid.sources.csv_records import FileSet
-from somnigrid.sources.device_csv import read_external_tables
+from somnigrid.sources.device_csv import external_lines
 from somnigrid.sources.extra_fields import FURTHER, further_places
 from somnigrid.sources.file_listing import list_files
 from somnigrid.sources.folders import read_stored
@@ -200,7 +200,7 @@ class ExportTree:
             named = others.selectExpr("*", "regexp_extract(source_file, '_([^_/]*)[.]csv$') AS made_from")
             return named.join(raw, ["subject_id", "made_from"], "anti").drop("made_from")
 
-        return read_external_tables(self._spark, self._root, self._subject_folders, choose, self._inventory("ecg_rows"))
+        return external_lines(self._spark, self._root, self._subject_folders, choose, self._inventory("ecg_rows"))
 
     def _scope(self, tables: Sequence[str]) -> str:
         places = " OR ".join(paths.lies_at("source_file", _PLACES[name]) for name in tables)

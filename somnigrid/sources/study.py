@@ -17,6 +17,7 @@ from somnigrid.functions.paths import SUBJECT_FOLDERS, subject_of
 from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
 from somnigrid.session import core_count, side_by_side
+from somnigrid.sources.device_csv import with_times
 from somnigrid.sources.dropped_rows import DroppedRows
 from somnigrid.sources.export_tree import ExportTree
 from somnigrid.sources.extra_fields import FURTHER
@@ -156,9 +157,14 @@ class Study:
         """The lines of a table's exports that never became rows of it."""
         return [self._filtered(lines) for lines in self._source.malformed_lines(name)]
 
-    def ready_made(self) -> list[DataFrame]:
-        """The device tables that were made elsewhere, other than the ECG's."""
-        return [self._filtered(table) for table in self._source.ready_made()]
+    def ready_made_lines(self) -> list[DataFrame]:
+        """The lines of the device tables that were made elsewhere, other than the ECG's, whatever their clocks."""
+        return [self._filtered(lines) for lines in self._source.ready_made()]
+
+    def ready_made(self, is_watched: bool = False) -> list[DataFrame]:
+        """Those lines that have a readable time. If that ``is_watched``, the others are counted as dropped."""
+        watch = self._dropped.watch(READY_MADE_TABLE) if is_watched and self._dropped else unwatched
+        return [with_times(lines, watch) for lines in self.ready_made_lines()]
 
     def narrowed(self, keep: Filter) -> Study:
         """The part of the study that remains when ``keep`` filters every table of recordings."""

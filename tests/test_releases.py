@@ -10,13 +10,16 @@ from somnigrid import storage
 from somnigrid.cli import main
 from somnigrid.devices.fitbit import normalize_fitbit
 from somnigrid.plans.fusion import fuse_devices
+from somnigrid.plans.ingest import tree_to_tables
 from somnigrid.plans.release_changes import compare_releases
+from somnigrid.plans.segmentation import segment_protocol
 from somnigrid.releases import Release, Releases
 from somnigrid.session import side_by_side
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import SubjectTable, as_partitioned
 from somnigrid.sources.dropped_rows import STRICT_SETTING, DroppedRows, MalformedTimeError
-from tests.support import after, job_count, plan_of, table_of, tuples, write_study
+from somnigrid.sources.schemas import RECORDING_TABLES
+from tests.support import after, job_count, plan_of, table_of, tuples, write_study, write_tree
 
 MOMENT = datetime(2024, 5, 1)
 
@@ -122,6 +125,19 @@ def test_a_release_records_why_rows_were_dropped(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(("field", "is_converted"), [("HR_polarh10", False), ("SpO2", True)])
+def test_dropped_lines_of_the_chosen_subjects_ready_made_tables_count_too(spark, tmp_path, field, is_converted):
+    clocks = ["2024-5-1 0:0:0.5", "", "soon", "2024-2-30 0:0:0", "1900-1-1 0:0:0"]
+    table = f",Timestamp,{field}\n" + "".join(f"0,{clock},97\n" for clock in clocks)
+    study_dir = write_tree(tmp_path / "tree", {f"Subject0{no}/All_Device_Preprocess/own.csv": table for no in (1, 2)})
+    if is_converted:
+        tree_to_tables(spark, study_dir, study_dir := str(tmp_path / "tables"))
+    assert segment_protocol(spark, study_dir, str(tmp_path), subjects=["Subject01"]).count() == 1
+    assert Outputs(spark, str(tmp_path)).phases.releases.get().details["dropped"] == {
+        "ready_made": {"records": 5, "missing": 1, "malformed": 1, "no_such_time": 1, "out_of_range": 1}
+    } | ({name: {} for name in RECORDING_TABLES} if is_converted else {})
+
+
 def test_dropped_rows_are_counted_without_a_second_scan(spark):
     dropped, reports = DroppedRows(spark), []
     dropped.watch("ecg_rows")(spark.range(10), "IF(id < 3, 'missing', NULL)").collect()
