@@ -26,11 +26,14 @@ COMPONENTS = 8
 # A direction with less than this share of all variance holds nothing but rounding errors.
 _LEAST_SHARE = 1e-11
 
+# The most digits that a decimal has in Spark, and a bound on what doubles lose of the gap between two 64-bit numbers.
+_DIGITS, _ROUNDING = 38, 4096
 
-def _usable(vector_column: str, width: int) -> str:
-    """Expression for a vector as doubles; null unless it is complete and of that width."""
+
+def _usable(vector_column: str, width: int, kind: str = "DOUBLE") -> str:
+    """Expression for a vector with entries of that ``kind``; null unless it is complete and of that width."""
     vector = identifier(vector_column)
-    return f"IF({is_complete(vector)} AND size({vector}) = {width}, CAST({vector} AS ARRAY<DOUBLE>), NULL)"
+    return f"IF({is_complete(vector)} AND size({vector}) = {width}, CAST({vector} AS ARRAY<{kind}>), NULL)"
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,24 @@ class Moments:
         covariance[np.tril_indices(width)] = cells.sort_by("cell")[1].to_numpy() / count
         return cls(count, [place.total for place in places], mean, covariance + np.tril(covariance, -1).T)
 
+    def deviations(self, vectors: np.ndarray) -> pa.Array:
+        """The count squared times each row's squared distance from the mean; for whole numbers an exact decimal.
+
+        With sums = count * centre + rest, a row needs two products of its gaps from the centre, which stay small.
+        Only their three terms are long integers. A deviation of more digits than a decimal has is null.
+        """
+        if vectors.dtype.kind == "f":
+            return pa.array(np.square(vectors - self.mean).sum(axis=1) * float(self.count) ** 2)
+        if None in self.sums:
+            return pa.nulls(len(vectors), pa.decimal128(_DIGITS))
+        reach = np.abs(vectors - self.mean).max(initial=0) + _ROUNDING
+        kind = np.int64 if reach * max(reach, self.count) * len(self.mean) < 2**62 else object
+        centre, rest = (part.astype(kind) for part in np.divmod(np.array(self.sums, np.int64), self.count))
+        gaps = vectors.astype(kind) - centre
+        squares, mixed = ((gaps * other).sum(axis=1).astype(object) for other in (gaps, rest))
+        exact = self.count**2 * squares - 2 * self.count * mixed + sum(entry**2 for entry in rest.tolist())
+        return pa.array(np.where(exact < 10**_DIGITS, exact, None), pa.decimal128(_DIGITS))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -93,6 +114,13 @@ class Whitening:
         """Each component's share of all variance."""
         return self.variances / np.trace(self.moments.covariance)
 
+    def project(self, vectors: pa.Array) -> pa.ListArray:
+        """The whitened components of complete vectors of the fitted width; null for a null vector."""
+        centred = as_matrix(vectors, len(self.moments.mean)) - self.moments.mean
+        projected = centred @ (self.axes.T / np.sqrt(self.variances))
+        limits = np.arange(len(vectors) + 1, dtype=np.int32) * projected.shape[1]
+        return pa.ListArray.from_arrays(limits, projected.ravel(), mask=vectors.is_null())
+
 
 def fit_whitening(vectors: DataFrame, components: int = COMPONENTS, vector_column: str = "embedding") -> Whitening:
     """Fit on all vectors, as often as each occurs. Those that are null, empty, incomplete or of a rarer width are out.
@@ -110,14 +138,8 @@ def whiten(vectors: DataFrame, whitening: Whitening, vector_column: str = "embed
 
     Every row is kept, repeated ones too. A vector that is null, incomplete or not of the fitted width gives null.
     """
-    mean, scaled_axes = whitening.moments.mean, whitening.axes.T / np.sqrt(whitening.variances)
-
-    def project(some: pa.Array) -> pa.ListArray:
-        projected = (as_matrix(some, len(mean)) - mean) @ scaled_axes
-        limits = np.arange(len(some) + 1, dtype=np.int32) * projected.shape[1]
-        return pa.ListArray.from_arrays(limits, projected.ravel(), mask=some.is_null())
-
-    return vectors.withColumn("whitened", batched(project, _usable(vector_column, len(mean)), "ARRAY<DOUBLE>"))
+    usable = _usable(vector_column, len(whitening.moments.mean))
+    return vectors.withColumn("whitened", batched(whitening.project, usable, "ARRAY<DOUBLE>"))
 
 
 def identity_error(whitened: DataFrame) -> float:
@@ -133,28 +155,30 @@ def whitened_components(
 
     Beside ``whitened`` it has the number ``n`` of fitted vectors, the component's ``explained`` share, the measured
     ``identity_error``, and the vector's ``deviation``: n squared times its squared distance from the mean. For whole
-    numbers that is exact, or null beyond 64 bits. Null and repeated ids are kept, other columns are ignored, and
-    without components there are no rows.
+    numbers that is exact, or null beyond 64 bits, which a few million rows reach; ``wide_deviation`` holds the same
+    number in up to 38 digits. Null and repeated ids are kept, other columns are ignored, and without components there
+    are no rows.
     """
     named = vectors.selectExpr(f"{identifier(id_column)} AS vec_id", f"{identifier(vector_column)} AS vector")
     whitening = fit_whitening(named, components, "vector")
-    count, is_whole = whitening.moments.count, named.dtypes[1][1].endswith("int>")
-    kind = "BIGINT" if is_whole else "DOUBLE"
-    gaps = f"zip_with(vector, sums, (entry, total) -> try_subtract(try_multiply({kind}(entry), {count}L), total))"
-    deviation = f"aggregate({gaps}, {kind}(0), (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation"
-    whitened = checkpointed(
-        whiten(named, whitening, "vector")
-        .where("whitened IS NOT NULL")
-        .withColumn("sums", F.lit(whitening.moments.sums).cast(f"ARRAY<{kind}>"))
-        .selectExpr("vec_id", deviation, "whitened")
-    )
+    moments, width = whitening.moments, len(whitening.moments.mean)
+    kind, wide_kind = ("BIGINT", f"DECIMAL({_DIGITS})") if named.dtypes[1][1].endswith("int>") else ("DOUBLE", "DOUBLE")
+
+    def measure(some: pa.Array) -> pa.StructArray:
+        columns = moments.deviations(as_matrix(some, width)), whitening.project(some)
+        return pa.StructArray.from_arrays(columns, ["wide_deviation", "whitened"])
+
+    measures = f"STRUCT<wide_deviation: {wide_kind}, whitened: ARRAY<DOUBLE>>"
+    measured = named.withColumn("measures", batched(measure, _usable("vector", width, kind), measures))
+    whitened = checkpointed(measured.select("vec_id", "measures.*"))
     shares = f"CAST(array({', '.join(map(double, whitening.explained))}) AS ARRAY<DOUBLE>)"
-    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)").selectExpr(
+    return whitened.selectExpr("vec_id", "wide_deviation", "posexplode(whitened) AS (place, value)").selectExpr(
         "vec_id",
         "place + 1 AS component",
-        f"{count}L AS n",
-        "deviation",
+        f"{moments.count}L AS n",
+        f"try_cast(wide_deviation AS {kind}) AS deviation",
         "value AS whitened",
         f"get({shares}, place) AS explained",
         f"{double(identity_error(whitened))} AS identity_error",
+        "wide_deviation",
     )

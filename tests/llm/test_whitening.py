@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from somnigrid.llm.spectrum import count_above, leading_eigenpairs
-from somnigrid.llm.whitening import fit_whitening, identity_error, whiten, whitened_components
+from somnigrid.llm.whitening import Moments, fit_whitening, identity_error, whiten, whitened_components
 from tests.llm.support import by_id
 from tests.support import frame, plan_of, tuples
 
@@ -76,6 +76,18 @@ def test_the_identity_error_is_measured_on_the_rows(spark):
 def test_a_deviation_beyond_64_bits_is_null(spark):
     found = whitened_components(table(spark, [[0], [2**40]], "BIGINT"))
     assert tuples(found.select("vec_id", "deviation", "whitened", "explained")) == [(0, None, -1, 1), (1, None, 1, 1)]
+    assert [row["wide_deviation"] for row in found.collect()] == [2**80] * 2
+
+
+@settings(deadline=None)
+@given(st.sampled_from([3, 10**7, 10**12]), st.sampled_from([1, 2**10, 2**29, 2**62]), st.integers(0, 1000))
+def test_deviations_are_exact_for_any_number_of_rows(count, spread, seed):
+    rng = np.random.default_rng(seed)
+    vectors = 10**5 + rng.integers(-spread, spread, (5, 16))
+    sums = (count * 10**5 + rng.integers(-count, count, 16)).tolist()
+    expected = [sum((count * entry - total) ** 2 for entry, total in zip(row, sums)) for row in vectors.tolist()]
+    found = Moments(count, sums, np.array(sums) / count, np.eye(16)).deviations(vectors)
+    assert found.to_pylist() == [deviation if deviation < 10**38 else None for deviation in expected]
 
 
 @pytest.mark.parametrize("vectors", [[], [None, []], [[0.1, 0.7]] * 3])
