@@ -54,6 +54,14 @@ def test_held_out_texts_are_told_apart_and_odd_ones_get_a_score(spark):
     assert all(0 <= score <= 1 for score in scores) and scores[300] == scores[301] and scores[304] == scores[305]
 
 
+def test_null_and_empty_texts_are_scored_with_all_statistics_at_zero(spark):
+    points = np.repeat([[0.0], [1.0]], 100, axis=0) * np.ones(len(STATISTICS))
+    for is_good in (0, 1):
+        forest = fit_forest(points, np.repeat([is_good, 1 - is_good], 100), Boosting())
+        scores = [row["quality_score"] for row in by_id(with_quality(documents(spark, [None, ""]), forest))]
+        assert scores == list(forest.probabilities(points[:2])) == pytest.approx([is_good] * 2, abs=0.1)
+
+
 def test_the_sample_is_bounded_and_has_only_usable_labels(spark):
     docs = documents(spark, ["a", "a", None, "c", "d", "e"])
     marks = [(0, 1), (0, 1), (1, 1), (2, 0), (3, None), (4, 0), (4, 1), (5, 7), (None, 1), (99, 1)]
