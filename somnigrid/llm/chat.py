@@ -95,6 +95,7 @@ def _checked_turns(turns: DataFrame, template: ChatTemplate, columns: tuple[str,
             f"coalesce(sum(turns) {earlier_blocks(['conv_id'])}, 0) AS turns_before",
             f"coalesce(last(end_state) {earlier_blocks(['conv_id'])}, {string(START)}) AS role",
             f"sum(turns) {all_blocks(['conv_id'])} AS n_turns",
+            f"least(turns, {TURNS_PER_BLOCK}) = sum(turns) {all_blocks(['conv_id'])} AS is_whole",
         ],
     )
     in_block = "PARTITION BY block, conv_id ORDER BY n_turns NULLS LAST, turn, role, text"
@@ -105,6 +106,7 @@ def _checked_turns(turns: DataFrame, template: ChatTemplate, columns: tuple[str,
             "block",
             f"first(turns_before) OVER ({in_block}) + row_number() OVER ({in_block}) - 2 AS turn_no",
             f"first(n_turns) OVER ({in_block}) AS n_turns",
+            f"first(is_whole) OVER ({in_block}) AS is_whole",
             f"lag(role) OVER ({in_block}) AS state",
             f"turn IS NULL OR turn <=> lag(turn) OVER ({in_block}) AS badly_numbered",
             "role",
@@ -130,7 +132,9 @@ def chat_segments(
 ) -> DataFrame:
     """One row per segment of a turn, with its ``segment_no``, ``text`` and ``loss`` flag, and the turn's ``problem``.
 
-    The turn is ``turn_no``, from 0, of the ``n_turns`` of ``conv_id``, and lies in a ``block`` of turn numbers.
+    The turn is ``turn_no``, from 0, of the ``n_turns`` of ``conv_id``, and lies in a ``block`` of turn numbers. Its
+    conversation ``is_whole`` if it is short enough to be assembled as one part. An empty table has no segments.
+
     No turn is dropped. One that the machine does not allow has the problem ``unknown_role``, ``bad_turn_number`` (null
     or repeated), ``out_of_order`` or ``unfinished``, and the machine goes on from its role. Turns go by their number,
     null last, and ties by role and text; repeated rows are repeated turns. A null role or text is empty, a text of any
@@ -148,7 +152,7 @@ def chat_segments(
         f"struct({no} AS segment_no, {text} AS text, {loss} AS loss)" for no, (text, loss) in enumerate(segments)
     )
     return _checked_turns(turns, template, columns).selectExpr(
-        "conv_id", "n_turns", "block", "turn_no", f"inline(array({listed}))", "problem"
+        "conv_id", "n_turns", "is_whole", "block", "turn_no", f"inline(array({listed}))", "problem"
     )
 
 
@@ -157,16 +161,16 @@ def assemble(segments: DataFrame) -> DataFrame:
 
     A part has a bounded number of turns of one block, so no shuffle is needed. A conversation's text is that of its
     parts in order; mostly one part ``is_whole``. A span has a ``start`` from 0 and a ``size``, in code points.
+    ``is_whole`` is one of the keys, so that a filter on it takes effect before any turn is formatted.
     """
-    in_part = "OVER (PARTITION BY block, conv_id, part ORDER BY turn_no, segment_no ROWS UNBOUNDED PRECEDING)"
+    in_part = "OVER (PARTITION BY block, conv_id, is_whole, part ORDER BY turn_no, segment_no ROWS UNBOUNDED PRECEDING)"
     return (
         segments.selectExpr("*", f"turn_no div {TURNS_PER_BLOCK} AS part", "length(text) AS size")
         .selectExpr("*", f"CAST(sum(size) {in_part} - size AS INT) AS start")
-        .groupBy("block", "conv_id", "part")
+        .groupBy("block", "conv_id", "is_whole", "part")
         .agg(
             *exprs(
                 "min(turn_no) AS first_turn",
-                "max(turn_no) - min(turn_no) + 1 = max(n_turns) AS is_whole",
                 "array_join(sort_array(collect_list(struct(start, size, text))).text, '') AS text",
                 "sort_array(collect_list(IF(loss, struct(start, size), NULL))) AS loss_spans",
                 "sort_array(collect_set(problem)) AS problems",

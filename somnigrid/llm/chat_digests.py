@@ -49,6 +49,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     The digest of the turns is over each one's role, a line break, its text and a line break. SHA-256 cannot be split,
     so the parts of a long conversation, once formatted and parsed in parallel, stream through one task in order.
+    Nulls, ties, repeated rows and other columns are treated as in ``chat_segments``, and an empty table stays empty.
     """
     parts = (
         assemble(chat_segments(turns, template))

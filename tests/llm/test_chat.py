@@ -80,6 +80,15 @@ def test_whatever_the_turns_hold_they_are_read_back_unchanged(spark, template):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), sha256(learned.encode()).hexdigest())
 
 
+def test_short_and_long_conversations_part_ways_before_they_are_formatted(spark):
+    numbers = {1: range(256), 2: range(257), 3: [0] * 257, 4: [255, 256]}
+    turns = spark.createDataFrame([(no, turn, "user", "a") for no in numbers for turn in numbers[no]], SCHEMA)
+    parts = assemble(chat_segments(turns))
+    assert tuples(parts.groupBy("conv_id", "is_whole").count()) == [(1, True, 1), *((no, False, 2) for no in (2, 3, 4))]
+    before_formatting = plan_of(parts.where("NOT is_whole")).partition("Generate")[2]
+    assert re.search("Filter .*NOT is_whole", before_formatting)
+
+
 def test_null_ids_are_one_conversation_and_an_empty_table_stays_empty(spark):
     turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 999, "assistant", "b")], SCHEMA)
     assert tuples(chat_digests(turns).select("conv_id", "n_turns", "valid")) == [(None, 2, True)]
