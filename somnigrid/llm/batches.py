@@ -63,6 +63,17 @@ def cut(data: np.ndarray, at: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.Array.from_buffers(kind, len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
 
 
+def byte_bounds(texts: pa.Array) -> np.ndarray:
+    """Where each text starts among the ``bytes_of`` all, followed by the end of the last."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return offsets - offsets[0]
+
+
+def packed(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The runs of numbers between consecutive positions, each as one binary value, which ``take`` copies at once."""
+    return cut(values.view(np.uint8), at * values.itemsize, pa.binary())
+
+
 def expand_distinct(pieces: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Replace every piece of every list by a run of values, which ``expand`` works out once per distinct piece."""
     coded = pieces.flatten().dictionary_encode()

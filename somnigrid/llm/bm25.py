@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import exprs
-from somnigrid.llm.batches import bounded_slices, bytes_of, lengths, run_bounds
-from somnigrid.llm.words import hashes, split_at
+from somnigrid.llm.batches import bounded_slices, byte_bounds, bytes_of, lengths, run_bounds
+from somnigrid.llm.words import span_hashes, spans
 
 # Document frequencies are counted per slot of a term's hash, so they take the same room for any corpus.
 TERM_SLOTS = 1 << 18
@@ -21,6 +21,9 @@ TERM_SLOTS = 1 << 18
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 _SPLIT_BYTES = 256 << 10
 
+# An index is pruned when less than this share of its entries belongs to unused texts.
+_LEAST_UNUSED_SHARE = 0.7
+
 # A term's number is its length, up to the longest that counts, followed by a hash.
 _TERM_BITS, _HASH_BITS, _LONGEST = 40, 36, 12
 
@@ -43,20 +46,21 @@ class Postings:
     @classmethod
     def of(cls, texts: pa.Array) -> Postings:
         """A term is a hashed run of letters and digits in lower case. Every non-ASCII character counts as a letter."""
-        entries, sizes = [], []
+        entries, uses, sizes = [], [], []
         for part in bounded_slices(texts, _SPLIT_BYTES):
             lowered = pc.utf8_lower(texts[part].cast(pa.string()))
             roles = np.frombuffer(bytes_of(lowered).tobytes().translate(_ROLES), np.uint8)
             in_term = roles != _SEPARATES
-            terms = split_at(lowered, (in_term != np.roll(in_term, 1)) | (roles == _OPENS), in_term)
-            sizes.append(lengths(terms))
+            starts, term_sizes = spans(lowered, (in_term != np.roll(in_term, 1)) | (roles == _OPENS), in_term)
+            sizes.append(np.diff(np.searchsorted(starts, byte_bounds(lowered))))
             owners = np.repeat(np.arange(part.start, part.stop, dtype=np.int64) << _TERM_BITS, sizes[-1])
-            numbers = lengths(terms.values).clip(max=_LONGEST).astype(np.int64) << _HASH_BITS
-            numbers |= (hashes(terms.values) >> 64 - _HASH_BITS).view(np.int64)
-            entries.append(np.sort(owners | numbers))
-        runs = run_bounds(entries := np.concatenate(entries))
-        distinct = entries[runs[:-1]]
-        return cls(distinct >> _TERM_BITS, distinct & (1 << _TERM_BITS) - 1, np.diff(runs), np.concatenate(sizes))
+            numbers = np.minimum(term_sizes, _LONGEST) << _HASH_BITS
+            numbers |= (span_hashes(bytes_of(lowered), starts, term_sizes) >> 64 - _HASH_BITS).view(np.int64)
+            runs = run_bounds(in_order := np.sort(owners | numbers))
+            entries.append(in_order.take(runs[:-1]))
+            uses.append(np.diff(runs))
+        entries, uses, sizes = map(np.concatenate, (entries, uses, sizes))
+        return cls(entries >> _TERM_BITS, entries & (1 << _TERM_BITS) - 1, uses, sizes)
 
     @property
     def slots(self) -> np.ndarray:
@@ -129,17 +133,27 @@ class ShardIndex:
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
         postings = Postings.of(texts)
         by_term = np.argsort(postings.terms)
-        self._holders, self._weights = postings.texts[by_term], statistics.weights(postings)[by_term]
-        list_bounds = run_bounds(postings.terms[by_term]).astype(np.int64)
-        self._list_ends, self._list_sizes = list_bounds[1:], np.diff(list_bounds)
+        self._holders, self._weights = postings.texts.take(by_term), statistics.weights(postings).take(by_term)
+        self._list_bounds = run_bounds(postings.terms.take(by_term)).astype(np.int64)
         self._own_lists = np.empty(len(by_term), np.int64)
-        self._own_lists[by_term] = np.repeat(np.arange(len(self._list_sizes)), self._list_sizes)
+        self._own_lists[by_term] = np.repeat(np.arange(len(self._list_bounds) - 1), np.diff(self._list_bounds))
         self._text_bounds = np.searchsorted(postings.texts, np.arange(len(texts) + 1))
+        self._entry_counts = np.diff(self._text_bounds)
 
     def scores(self, query: int) -> np.ndarray:
-        """The score of every text for the distinct terms of the text with that number."""
+        """The score of every text in the lists for the distinct terms of the text with that number."""
         lists = self._own_lists[self._text_bounds[query] : self._text_bounds[query + 1]]
-        sizes = self._list_sizes[lists]
-        entries = np.repeat(self._list_ends[lists] - np.cumsum(sizes), sizes)
+        ends = self._list_bounds[1:].take(lists)
+        sizes = ends - self._list_bounds.take(lists)
+        entries = (ends - sizes.cumsum()).repeat(sizes)
         entries += np.arange(len(entries))
-        return np.bincount(self._holders[entries], self._weights[entries], len(self._text_bounds) - 1).astype(float)
+        totals = np.bincount(self._holders.take(entries), self._weights.take(entries), len(self._entry_counts))
+        return totals.astype(float, copy=False)
+
+    def scores_of_unused(self, query: int, unused: np.ndarray) -> np.ndarray:
+        """The ``scores``, which count only for the ``unused`` texts. All others may leave the lists for good."""
+        if self._entry_counts.dot(unused) < _LEAST_UNUSED_SHARE * len(self._holders):
+            stays = unused.take(self._holders)
+            self._list_bounds = np.append(0, stays.cumsum()).take(self._list_bounds)
+            self._holders, self._weights = self._holders.compress(stays), self._weights.compress(stays)
+        return self.scores(query)

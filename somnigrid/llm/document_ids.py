@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from somnigrid.llm.batches import Remembering, bounded_slices, bounds, bytes_of, expand_distinct
+from somnigrid.llm.batches import bounded_slices, bounds, bytes_of
+from somnigrid.llm.word_memory import WordMemory
 from somnigrid.llm.word_merges import LETTERS, PLAIN_WORD, WordMerges
 from somnigrid.llm.words import split_at
 
@@ -22,7 +23,10 @@ _KINDS[list(whitespace.encode())] = _SPACE
 _KINDS[list(ascii_letters.encode())] = _LETTER
 _KINDS[list(b'!"#$%&()*,.:;?')] = _MARK
 
-_PROBE = "It's  one,\ttwo.\r\n Thrée!? \v\f'll 4.5 \u0301x a\"b a#b a$b a%b a&b a(b a)b a*b a:b a;b a?b "
+# The characters from À to ÿ share their first byte in UTF-8. All but two, given by their second bytes, are letters.
+_ACCENTED, _NO_LETTERS = 0xC3, list("×÷".encode()[1::2])
+
+_PROBE = "It's  one,\ttwo.\r\n Thrée!? \v\f'll 4.5 \u0301x a\"b a#b a$b a%b a&b a(b a)b a*b a:b a;b a?b ß, à.é "
 _PROBE_WORDS = [*LETTERS, LETTERS[::3], "The", "unbelievably", "aaaaaaa", "Größenwahn", "préférée"]
 _SPLIT_BYTES = 256 << 10
 _WORDS_PER_CALL = 1000
@@ -31,7 +35,9 @@ _REMEMBERED_BYTES = 8 << 20
 
 def _words(texts: pa.Array) -> pa.ListArray:
     """The texts cut at ASCII white space, which goes, and between a letter and a punctuation mark."""
-    kinds = np.frombuffer(bytes_of(texts).tobytes().translate(_KINDS), np.uint8)
+    data = bytes_of(texts)
+    kinds, accented = np.frombuffer(bytearray(data).translate(_KINDS), np.uint8), np.flatnonzero(data == _ACCENTED) + 1
+    kinds[accented[np.isin(data[accented], _NO_LETTERS, invert=True)]] = _LETTER
     before = np.roll(kinds, 1)
     opens_word = (kinds == _SPACE) | (before == _SPACE) | (kinds == _MARK) & (before == _LETTER)
     return split_at(texts, opens_word, kinds != _SPACE)
@@ -55,7 +61,7 @@ class DocumentEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self.goes_by_words:
             words = pa.concat_arrays([_words(texts[part]) for part in bounded_slices(texts, _SPLIT_BYTES)])
-            ids = expand_distinct(words, self._remembering)
+            ids = self._memory(words)
         else:
             ids = self._encode(texts)
         limits = bounds(ids)
@@ -76,8 +82,8 @@ class DocumentEncoder:
         return tokenizer
 
     @cached_property
-    def _remembering(self) -> Remembering:
-        return Remembering(self._encode_words, _REMEMBERED_BYTES)
+    def _memory(self) -> WordMemory:
+        return WordMemory(self._encode_words, _REMEMBERED_BYTES)
 
     @cached_property
     def _merges(self) -> WordMerges | None:

@@ -9,7 +9,7 @@ Language Model Pre-Training" (2024).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +33,14 @@ _ID_BYTES = 4
 _PIECE = "start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
 
 
-def retrieval_order(sizes: Sequence[int], scores_for: Callable[[int], np.ndarray], window: int) -> list[int]:
+def retrieval_order(sizes: Sequence[int], index: ShardIndex, window: int) -> list[int]:
     """The order in which documents of these sizes fill the windows. Of equal scores the earlier document wins.
 
     Where a document ends with its window, the earliest unused one is the next seed.
     """
     order, unused, filled = [], np.ones(len(sizes), bool), 0
     while len(order) < len(sizes):
-        scores = np.where(unused, scores_for(order[-1]) if filled else 0, -1.0)
+        scores = np.where(unused, index.scores_of_unused(order[-1], unused) if filled else 0, -1.0)
         wanted = window if filled else 1
         while filled < wanted and len(order) < len(sizes):
             order.append(best := int(scores.argmax()))
@@ -124,7 +124,7 @@ def pack(
         for part in _bounded_parts(batches, 4 * shard_bytes):
             own = part["text"].cast(pa.string())
             ids = encode.value(own)
-            order = retrieval_order(lengths(ids).tolist(), ShardIndex(own, statistics.value).scores, window)
+            order = retrieval_order(lengths(ids).tolist(), ShardIndex(own, statistics.value), window)
             yield (pieces := _pieces(part["doc_id"].take(order), ids.take(order), window, sequence))
             sequence = pieces["sequence_id"][-1].as_py() + 1
 

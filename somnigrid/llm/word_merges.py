@@ -6,6 +6,7 @@ import json
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -23,29 +24,51 @@ class WordMerges:
     def __init__(self, tokenizer: Tokenizer) -> None:
         model = json.loads(tokenizer.to_str())["model"]
         ids, endings = model["vocab"], ("", model["end_of_word_suffix"])
-        self._byte_ids = np.zeros((256, len(endings)), np.int64)
+        self._byte_ids = np.zeros((256, len(endings)), np.int32)
         for letter in LETTERS:
             for byte, symbol in zip(letter.encode(), tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]):
                 self._byte_ids[byte] = [ids.get(symbol + ending, 0) for ending in endings]
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in model["merges"]], pa.int64())
-        self._merged = np.array([ids.get(left + right, 0) for left, right in model["merges"]], np.int64)
+        merged = {ids[left] << 32 | ids[right]: ids.get(left + right, 0) for left, right in model["merges"]}
+        # An index keeps its hash table from one step to the next.
+        self._pairs, self._merged = pd.Index(list(merged), np.int64), np.array(list(merged.values()), np.int64)
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
-        """Each step merges in every word its pair of the lowest rank, and of equal ones the first."""
+        """Each step merges in every word its pair of the lowest rank, and of equal ones the first.
+
+        Words of equally many symbols are the rows of one matrix. After a merge they join those that had one symbol less
+        from the start, and only the two pairs beside the merge get a new rank.
+        """
         data, word_bounds, sizes = bytes_of(pc.utf8_lower(words)), bounds(words), lengths(words)
-        symbols, places = self._byte_ids[data, 0], np.arange(len(data))
-        symbols[word_bounds[1:] - 1] = self._byte_ids[data[word_bounds[1:] - 1], 1]
-        while len(places):
-            current, ends = symbols[places], np.cumsum(sizes)
-            pairs = current << 32 | np.roll(current, -1)
-            pairs[ends - 1] = -1
-            ranks = pc.index_in(pairs, self._pairs).fill_null(len(self._pairs)).to_numpy().astype(np.int64)
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), ends - sizes)
-            goes_on = best >> 32 < len(self._pairs)
-            lefts, stays = best[goes_on] & 0xFFFFFFFF, np.repeat(goes_on, sizes)
-            symbols[places[lefts]], symbols[places[lefts + 1]] = self._merged[best[goes_on] >> 32], -1
-            stays[lefts + 1] = False
-            places, sizes = places[stays], sizes[goes_on] - 1
-        kept = np.flatnonzero(symbols >= 0)
+        letters, final = self._byte_ids[data, 0], np.full(len(data), -1, np.int32)
+        letters[word_bounds[1:] - 1] = self._byte_ids[data[word_bounds[1:] - 1], 1]
+        letter_ranks, longest = self._ranks(letters, np.roll(letters, -1)), sizes.max(initial=0)
+        starts, (symbols, ranks) = np.empty(0, np.int64), np.empty((2, 0, longest), np.int32)
+        for size in range(longest, 0, -1):
+            places = word_bounds[:-1][sizes == size, None] + np.arange(size)
+            starts = np.concatenate([starts, places[:, 0]])
+            symbols, ranks = np.vstack([symbols, letters[places]]), np.vstack([ranks, letter_ranks[places]])
+            ranks[:, -1] = len(self._pairs)
+            lefts = ranks.argmin(axis=1)
+            is_done = ranks[np.arange(len(ranks)), lefts] == len(self._pairs)
+            final[starts[is_done, None] + np.arange(size)] = symbols[is_done]
+            starts, *unfinished = (rows.compress(~is_done, axis=0) for rows in (starts, symbols, ranks, lefts))
+            symbols, ranks = self._merged_at(*unfinished)
+        kept = np.flatnonzero(final >= 0)
         limits = np.searchsorted(kept, word_bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(limits, symbols[kept].astype(np.uint32))
+        return pa.ListArray.from_arrays(limits, final[kept].view(np.uint32))
+
+    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """A pair that is never merged comes after all others."""
+        found = self._pairs.get_indexer(lefts.astype(np.int64) << 32 | rights)
+        return np.where(found < 0, len(self._pairs), found).astype(np.int32)
+
+    def _merged_at(self, symbols: np.ndarray, ranks: np.ndarray, lefts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows with one pair each merged. The last rank of a row, where no pair starts, means nothing."""
+        (count, size), stays = symbols.shape, np.ones(symbols.size, bool)
+        before, after = np.arange(count) * size + lefts, np.arange(count) * (size - 1) + lefts
+        merged, stays[before + 1] = self._merged[ranks.take(before)], False
+        symbols, ranks = symbols.ravel()[stays], ranks.ravel()[stays]
+        symbols[after] = merged
+        ranks[after - 1] = self._ranks(symbols[after - 1], merged)
+        ranks[after] = self._ranks(merged, symbols.take(after + 1, mode="clip"))
+        return symbols.reshape(count, size - 1), ranks.reshape(count, size - 1)

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from somnigrid.llm.batches import bounds, bytes_of, cut
+from somnigrid.llm.batches import bounds, byte_bounds, bytes_of, cut
+
+LONGEST_KEYED = 15
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -63,6 +65,14 @@ def split_at(texts: pa.Array, opens_piece: np.ndarray, wanted: np.ndarray | None
     return pa.ListArray.from_arrays(np.searchsorted(starts, text_bounds).astype(np.int32), pieces)
 
 
+def spans(texts: pa.Array, opens_piece: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of the pieces of ``split_at``, without a copy. All bytes of a piece are ``wanted``, or none."""
+    marks = np.append(opens_piece, True)
+    marks[byte_bounds(texts)] = True
+    starts = np.flatnonzero(marks[:-1] & wanted)
+    return starts, np.flatnonzero(marks[1:] & wanted) + 1 - starts
+
+
 def split_tokens(texts: pa.Array, alone: str) -> pa.ListArray:
     """Runs of letters, marks and digits, and each character of the class ``alone`` by itself. All else separates."""
     data = bytes_of(texts)
@@ -79,10 +89,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def exact_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers with each word's first bytes and size. No other word has those of one within ``LONGEST_KEYED``."""
+    data, word_bounds = bytes_of(words), byte_bounds(words).astype(np.int64)
+    starts, sizes = word_bounds[:-1], np.diff(word_bounds)
+    tails, longer = np.minimum(sizes, LONGEST_KEYED + 1).view(np.uint64) << 56, np.flatnonzero(sizes > 8)
+    tails[longer] |= _read(data, starts[longer] + 8, np.minimum(sizes[longer], LONGEST_KEYED) - 8)
+    return _read(data, starts, sizes), tails
+
+
 def hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of all the bytes of each word."""
-    data, word_bounds = bytes_of(words), bounds(words)
-    starts, sizes = word_bounds[:-1], np.diff(word_bounds)
+    word_bounds = bounds(words)
+    return span_hashes(bytes_of(words), word_bounds[:-1], np.diff(word_bounds))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``hashes`` of the words at some places in an array of bytes."""
     result = mixed(_read(data, starts, sizes) + _GOLDEN) + sizes.astype(np.uint64) * _GOLDEN
     longer = np.flatnonzero(sizes > 8)
     further = (sizes[longer] - 1) // 8

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -18,6 +19,7 @@ from somnigrid.llm import corpus, queries
 from somnigrid.llm.bm25 import CorpusStatistics, ShardIndex, corpus_census
 from somnigrid.llm.document_ids import DocumentEncoder
 from somnigrid.llm.packing import pack, sequences
+from somnigrid.llm.word_memory import WordMemory
 from somnigrid.llm.word_merges import LETTERS, WordMerges
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, prose, tokenizer_file
 from tests.support import tuples
@@ -56,7 +58,7 @@ def sequence_sizes(pieces):
     return sizes
 
 
-FRAGMENTS = [*"aZsé5'.,!<|> \t\n\x0b\x1c\x85\xa0\u0301\u0338ΣİJ\u030c中", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZséÀÿ×÷5'.,!<|> \t\n\x0b\x1c\x85\xa0\u0301\u0338ΣİJ\u030c中", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -72,6 +74,26 @@ def test_merging_many_words_at_once_gives_the_librarys_ids():
     assert WordMerges(LIBRARY)(pa.array(words)).to_pylist() == [library_ids(word)[:-1] for word in words]
 
 
+ALIKE_WORDS = st.builds(lambda size, ending: "a" * size + ending, st.integers(0, 18), st.text("a\0é", max_size=2))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.lists(ALIKE_WORDS), max_size=3), max_size=4), st.sampled_from([1, 10]), st.integers(0, 999))
+def test_remembered_words_are_never_mixed_up_however_small_the_memory(batches, slot_bits, max_bytes):
+    def as_bytes(words):
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.uint32()))
+
+    memory = WordMemory(as_bytes, max_bytes, slot_bits)
+    for texts in batches * 2:
+        ids = memory(pa.array(texts, pa.list_(pa.string())))
+        assert ids.to_pylist() == [list("".join(words).encode()) for words in texts]
+
+
+def test_any_accented_letter_or_sign_before_any_mark_gives_the_librarys_ids():
+    texts = [f"a{chr(code)}{mark}{after}" for code in range(0xA0, 0x110) for mark in punctuation for after in ("", "s")]
+    assert ENCODER(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, texts = tokenizer_file("byte_bpe_50k.json"), ODD_TEXTS[1:]
     encoder, library = DocumentEncoder(path, end_id=1), Tokenizer.from_file(str(path))
