@@ -69,7 +69,7 @@ class Releases:
                     raise
 
     def restore(self, number: int) -> Release:
-        """Make an earlier release current again, under a new number. No data is copied, and later ones stay readable."""
+        """Make an earlier release current again, under a new number. No data is copied; later ones stay readable."""
         wanted = self.get(number)
         for folder in (self.folder(part, run) for part, runs in wanted.runs.items() for run in runs):
             if not exists(self._spark, folder):

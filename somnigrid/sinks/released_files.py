@@ -92,7 +92,7 @@ class ReleasedFiles:
         return f"{self.releases.folder('files', entry['run'])}/{path}"
 
     def as_csv(self, file_columns: Sequence[str], directories: str = "", number: int | None = None) -> HeadedCsv:
-        """The files, which lie at the top or in the ``directories`` of a glob, with columns made from their ``path``."""
+        """The files, which lie at the top or in the ``directories`` of a glob, with columns made from ``path``."""
         release = self.releases.get(number)
         runs = (literal_pattern(self.releases.folder("files", run)) for run in release.runs.get("files", []))
         listed = self._catalogue(release).selectExpr("substring_index(location, '/', -3) AS tail", *file_columns)
