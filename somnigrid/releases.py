@@ -58,9 +58,14 @@ class Releases:
         return Release(**json.loads(read_text(self._spark, self._file(number or count)))) if count else NOTHING_RELEASED
 
     def publish(self, following: Callable[[Release], Release]) -> Release:
-        """Make current what is ``following`` the current release. If another run is quicker, follow that one's."""
+        """Make current what is ``following`` the current release. If another run is quicker, follow that one's.
+
+        Nothing is written if that is the current release itself.
+        """
         while True:
-            release = following(self.get())
+            release = following(current := self.get())
+            if release is current:
+                return current
             try:
                 write_text(self._spark, self._file(release.number), json.dumps(asdict(release)))
                 return release

@@ -240,7 +240,8 @@ def open_study(
     if count_matches(spark, f"{folder}/{{{','.join(RAW_SCHEMAS)}}}.parquet"):
         study = Study(spark, ParquetTables(spark, folder), dropped)
     elif count_matches(spark, f"{folder}/{SUBJECT_FOLDERS}"):
-        study = Study(spark, ExportTree(spark, folder, manifest=manifest), dropped)
+        tree = ExportTree(spark, folder, manifest=manifest or TreeManifest.shared(spark, folder))
+        study = Study(spark, tree, dropped)
     else:
         raise InvalidStudyError(f"{folder} holds neither raw tables nor subject folders")
     return study if subjects is None else study.choosing(subjects)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,9 @@ from somnigrid.session import side_by_side
 from somnigrid.sources.csv_inventory import FILE_SCHEMA, RECORD_SCHEMA, Inventory, take_inventory
 from somnigrid.sources.csv_records import FileSet
 from somnigrid.sources.schemas import empty_table
-from somnigrid.storage import checkpointed
+from somnigrid.storage import checkpointed, qualified
 
+MANIFESTS_SETTING = "spark.somnigrid.manifestDir"
 FILES_AT_ONCE = 50_000
 QUARANTINE_SCHEMA = "source_file STRING, line_no BIGINT, record STRING, reason STRING"
 
@@ -56,6 +58,13 @@ class TreeManifest:
         self._files_at_once = files_at_once
         self.releases = Releases(spark, folder)
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> TreeManifest | None:
+        """The manifest of a tree for all jobs without an output folder, if the session names a place for such."""
+        if not (folder := spark.conf.get(MANIFESTS_SETTING, None)):
+            return None
+        return cls(spark, f"{folder.rstrip('/')}/tree-{sha256(qualified(spark, root).encode()).hexdigest()[:32]}")
+
     def files(self, release: Release | None = None) -> DataFrame:
         """The files as of the latest update, whose ``change_kind`` was added, rewritten, deleted or unchanged."""
         return self._part("files", _MANIFEST, release).drop(RUN)
@@ -64,6 +73,24 @@ class TreeManifest:
         """Every malformed line that was ever met, once, with its file, its number there and the ``reason``."""
         return self._part("quarantine", QUARANTINE_SCHEMA, release).drop(RUN)
 
+    def quarantine_status(self) -> DataFrame:
+        """The ``quarantine`` with each line's ``status`` as of the latest update, without opening any export.
+
+        It is open while the file has that line at that number, superseded once the file was rewritten without it there,
+        and deleted if the file has gone.
+        """
+        release = self.releases.get()
+        present = self.files(release).where("change_kind != 'deleted'").select("source_file", "version")
+        faults = self.inventory(release).records.where("fault IS NOT NULL")
+        current = faults.selectExpr(_SOURCE_FILE, "line_no", "record", "of_version AS version", "true AS is_open")
+        status = "CASE WHEN is_open THEN 'open' WHEN version IS NULL THEN 'deleted' ELSE 'superseded' END AS status"
+        return (
+            Lookup(present.fillna({"version": ""}), ["source_file"])
+            .join(self.quarantine(release), "left")
+            .join(current, ["source_file", "line_no", "record", "version"], "left")
+            .selectExpr("source_file", "line_no", "record", "reason", status)
+        )
+
     def inventory(self, release: Release) -> Inventory:
         """The inventory of the files that are there, without opening any."""
         present = self.files(release).where("change_kind != 'deleted' AND file_uri IS NOT NULL")
@@ -76,7 +103,10 @@ class TreeManifest:
         return Lookup(present, ["source_file", RUN]).matching(self._part(part, schema, release)).drop(RUN)
 
     def update(self, root: str, listing: DataFrame, scope: str = "true", loaders: Loaders | None = None) -> Release:
-        """Take in the ``listing`` of the files that meet a condition on ``source_file``; others stay as they are."""
+        """Take in the ``listing`` of the files that meet a condition on ``source_file``; others stay as they are.
+
+        Once a release has recorded that nothing changed, further updates write nothing until something does.
+        """
         return self.releases.publish(lambda earlier: self._following(earlier, root, listing, scope, loaders or {}))
 
     def _part(self, part: str, schema: str, release: Release | None) -> DataFrame:
@@ -86,7 +116,11 @@ class TreeManifest:
         compared = checkpointed(_compared(self.files(earlier).where("change_kind != 'deleted'"), listing, scope))
         run, changed, described = new_run(), compared.where(_IS_CHANGED), [empty_table(self._spark, FILE_SCHEMA)]
         unchanged_versions = "collect_set(version) FILTER (WHERE change_kind = 'unchanged')"
-        changed_count, live = compared.selectExpr(f"count_if({_IS_CHANGED})", unchanged_versions).first()
+        totals = f"count_if({_IS_CHANGED})", "count_if(change_kind = 'deleted')", unchanged_versions
+        changed_count, deleted_count, live = compared.selectExpr(*totals).first()
+        details = {"files_read": changed_count, "files_deleted": deleted_count}
+        if not any(details.values()) and details == earlier.details:
+            return earlier
         batch_count = -(-changed_count // self._files_at_once)
         for batch in range(batch_count):
             names = changed.where(f"pmod(hash(source_file), {batch_count}) = {batch}").select("source_file").collect()
@@ -97,7 +131,7 @@ class TreeManifest:
 
         own = [run] if batch_count else []
         runs = {"files": [run], "quarantine": earlier.runs.get("quarantine", []) + own}
-        return Release(earlier.number + 1, runs | dict.fromkeys(["records", *loaders], live + own), {})
+        return Release(earlier.number + 1, runs | dict.fromkeys(["records", *loaders], live + own), details)
 
     def _take_in(self, files: FileSet, run: str, earlier: Release, loaders: Loaders) -> DataFrame:
         """Store all parts of some changed files, and return their rows of the inventory."""
