@@ -22,11 +22,14 @@ from somnigrid.plans.resume import continue_cohort_run
 from somnigrid.plans.segmentation import segment_stored_devices
 from somnigrid.plans.training_set import prepare_cohort, publish, training_manifest
 from somnigrid.plans.tree_sync import sync_tree
+from somnigrid.plans.upkeep import compact_tables, withdraw_subjects
 from somnigrid.releases import Releases
 from somnigrid.session import build_session
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.released_files import ReleasedFiles
+from somnigrid.sinks.subject_table import MOST_RUNS, MOST_SUPERSEDED_SHARE
 from somnigrid.sources.dropped_rows import STRICT_SETTING
+from somnigrid.sources.tree_manifest import MANIFESTS_SETTING, TreeManifest
 from somnigrid.storage import checkpointed
 
 _ARGUMENTS = {
@@ -40,6 +43,14 @@ _ARGUMENTS = {
     "earlier": {"type": int, "help": "the number of a release"},
     "later": {"type": int, "help": "the number of the release to compare it with"},
     "--keep": {"type": int, "default": 2, "help": "how many of the latest releases are to stay readable (default: 2)"},
+    "leaving": {"nargs": "+", "metavar": "subject", "help": "the subjects to take out"},
+    "--runs": {"type": int, "default": MOST_RUNS, "help": "how many runs a table may read (default: %(default)s)"},
+    "--superseded": {
+        "type": float,
+        "default": MOST_SUPERSEDED_SHARE,
+        "help": "the share of a run's subjects that may be replaced or withdrawn (default: %(default)s)",
+    },
+    "manifest": {"help": "the folder of a tree's manifest, such as OUT/exports or OUT/synced"},
     "inbox": {"help": "the folder in which Parquet files arrive, under the name of their raw table"},
     "job": {"choices": sorted(BATCH_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
     "live_job": {"choices": sorted(LIVE_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
@@ -139,6 +150,36 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release all stored tables and CSV exports without some subjects."""
+    outputs = _used_outputs(spark, args.output)
+    withdraw_subjects(outputs, spark.createDataFrame([(name,) for name in args.leaving], "subject_id STRING"))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small and the largely superseded runs of all stored tables."""
+    for name, count in compact_tables(_used_outputs(spark, args.output), args.runs, args.superseded).items():
+        print(f"{name}: {count} runs merged")
+
+
+def _used_outputs(spark: SparkSession, folder: str) -> Outputs:
+    """A mistyped folder must not pass for one in which there was nothing to do."""
+    if not (outputs := Outputs(spark, folder)).stored_tables() and not outputs.device_csv.releases.count():
+        raise SystemExit(f"nothing has been stored in {folder}")
+    return outputs
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count each file's malformed lines by their reason and by whether they are still open."""
+    if not (manifest := TreeManifest(spark, args.manifest)).releases.count():
+        raise SystemExit(f"{args.manifest} holds no manifest")
+    lines = manifest.quarantine_status()
+    if args.save:
+        lines.write.parquet(args.save)
+    else:
+        lines.groupBy("status", "source_file", "reason").count().orderBy("count", ascending=False).show(truncate=False)
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse a tree of vendor exports once into raw Parquet tables."""
     tree_to_tables(spark, args.study, args.tables)
@@ -174,6 +215,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], l
     "refresh": (_refresh, ["study", "output", "--since", "--zone", "--matching"]),
     "compare": (_compare, ["output", "earlier", "later"]),
     "unused": (_unused, ["table", "--keep"]),
+    "withdraw": (_withdraw, ["output", "leaving"]),
+    "compact": (_compact, ["output", "--runs", "--superseded"]),
+    "quarantine": (_quarantine, ["manifest", "--save"]),
     "sync": (_sync, ["study", "output"]),
     "convert": (_convert, ["study", "tables"]),
     "run": (_run, ["job", "study", "--output-dir", "--save"]),
@@ -185,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="somnigrid", description="Prepare and analyse a wearable sleep study.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--strict", action="store_true", help="release no table that would drop a malformed time")
+    parser.add_argument("--manifests", help="a folder in which jobs without an output folder keep a tree's manifest")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -199,4 +244,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("somnigrid").setLevel(logging.INFO)
-    args.action(build_session(args.master, {STRICT_SETTING: "true"} if args.strict else None), args)
+    settings = {STRICT_SETTING: "true" if args.strict else None, MANIFESTS_SETTING: args.manifests}
+    args.action(build_session(args.master, {name: value for name, value in settings.items() if value}), args)

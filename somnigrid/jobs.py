@@ -30,6 +30,7 @@ from somnigrid.plans import (
     segmentation,
     training_set,
     tree_sync,
+    upkeep,
     visits,
     watch_merge,
 )
@@ -52,6 +53,7 @@ BATCH_JOBS = {
         training_set.publish_training_set,
         refresh.refresh_late_subjects,
         release_changes.release_late_uploads,
+        upkeep.release_per_protocol_set,
         resume.resume_cohort_run,
         watch_merge.merge_applewatch_exports,
         csv_export.export_device_csv,

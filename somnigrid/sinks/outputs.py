@@ -12,7 +12,7 @@ from somnigrid.sources.dropped_rows import DroppedRows
 from somnigrid.sources.schemas import DEVICE_TABLES, RECORDING_TABLES
 from somnigrid.sources.study import Study, open_study
 from somnigrid.sources.tree_manifest import TreeManifest
-from somnigrid.storage import output_folder
+from somnigrid.storage import literal_pattern, matching_paths, output_folder, qualified
 
 # The device tables whose files follow each other in time.
 _TIME_ORDERED = ("empatica", "emfitqs", "ticwatch", "polarh10")
@@ -27,6 +27,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, folder, "outputs")
+        self._is_named = bool(folder)
         self.dropped = DroppedRows(spark)
         self.exports = TreeManifest(spark, self.path("exports"))
         self.grid = self.table("grid")
@@ -39,7 +40,8 @@ class Outputs:
         self, study_dir: str, subjects: Sequence[str] | None = None, tables: Sequence[str] = RECORDING_TABLES
     ) -> Study:
         """Open a study whose results go here. The ``tables`` that the job reads are validated first."""
-        study = open_study(self.spark, study_dir, subjects, self.exports, self.dropped)
+        shared = None if self._is_named else TreeManifest.shared(self.spark, str(study_dir))
+        study = open_study(self.spark, study_dir, subjects, shared or self.exports, self.dropped)
         study.validate(tables)
         return study
 
@@ -64,6 +66,13 @@ class Outputs:
             approve=lambda: {"dropped": self.dropped.report(DEVICE_TABLES[device])},
         )
 
+    def stored_tables(self) -> dict[str, SubjectTable]:
+        """Every per-subject table that any job has released here, by its path inside the output folder."""
+        base = qualified(self.spark, self.folder)
+        found = (matching_paths(self.spark, f"{literal_pattern(base)}/{place}/rows") for place in ("*", "devices/*"))
+        names = sorted(path.removeprefix(f"{base}/").removesuffix("/rows") for paths in found for path in paths)
+        return {name: table for name in names if (table := SubjectTable.at(self.spark, self.path(name))).exists()}
+
     def has_devices(self) -> bool:
         """Whether any device's table has been stored."""
         return any(self.device(device).exists() for device in DEVICE_TABLES)

@@ -80,6 +80,20 @@ class ReleasedFiles:
         self.releases.publish(lambda earlier: self._revised(earlier, written, is_covered, details))
         return written.count()
 
+    def withdraw(self, owner: str, owners: DataFrame) -> None:
+        """Release the set without the files whose ``owner``, an expression on ``path``, is in a table of one column.
+
+        No file is touched. If there is no such file, the current release stays.
+        """
+
+        def following(earlier: Release) -> Release:
+            entries, leaving = self._catalogue(earlier).selectExpr("*", f"{owner} AS owner"), owners.toDF("owner")
+            if entries.join(leaving, "owner", "semi").isEmpty():
+                return earlier
+            return self._listing(earlier, entries.join(leaving, "owner", "anti").drop("owner", "location"), {})
+
+        self.releases.publish(following)
+
     def catalogue(self, number: int | None = None) -> DataFrame:
         """Each file's ``path``, ``size_bytes``, ``sha256``, the ``run`` that wrote it and its full ``location``."""
         return self._catalogue(self.releases.get(number))
@@ -125,7 +139,10 @@ class ReleasedFiles:
     def _revised(self, earlier: Release, written: DataFrame, is_covered: str, details: dict[str, Any]) -> Release:
         """The release in which a run follows an earlier one. It takes the same few jobs for any number of files."""
         carried = self._catalogue(earlier).where(f"({is_covered}) IS NOT TRUE").join(written, "path", "anti")
-        entries = written.unionByName(carried.drop("location"))
+        return self._listing(earlier, written.unionByName(carried.drop("location")), details)
+
+    def _listing(self, earlier: Release, entries: DataFrame, details: dict[str, Any]) -> Release:
+        """The next release, with these entries as its catalogue."""
         entries.write.parquet(self.releases.folder("catalogue", revision := new_run()))
         stored = self.releases.read("catalogue", [revision], _CATALOGUE)
         runs = stored.groupBy("run").agg(*exprs("count(*) AS file_count", "sum(size_bytes) AS size_bytes")).collect()

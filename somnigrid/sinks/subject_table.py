@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ KEY_SCHEMA = "subject_id STRING, ts TIMESTAMP_NTZ"
 # Spark reads the partition of an empty name as null.
 STORED_SUBJECT = "coalesce(subject_id, '') AS subject_id"
 
+# A compacted table reads at most so many runs, and in none has a greater share of the subjects been superseded.
+MOST_RUNS, MOST_SUPERSEDED_SHARE = 8, 0.25
+
 _MANIFEST = "subject_id STRING, run STRING, deleted_in INT"
 
 # On a local disk Hadoop would give every file a second one for checksums, which Parquet's pages have already.
@@ -47,6 +50,26 @@ def as_partitioned(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _format_of(release: Release) -> dict[str, Any]:
+    """What a release that brings no new rows takes over from the one before."""
+    return {name: release.details[name] for name in ("schema", "layout", "order")}
+
+
+def _live_runs(manifest: DataFrame) -> list[Row]:
+    """Each ``run`` that still holds a subject, with the numbers of its ``live`` subjects and of its ``markers``."""
+    counts = exprs("count_if(deleted_in IS NULL) AS live", "count(deleted_in) AS markers")
+    return manifest.groupBy("run").agg(*counts).where("live > 0").collect()
+
+
+def _runs_to_merge(runs: Sequence[Row], most_runs: int, most_superseded_share: float) -> list[str]:
+    """The runs with too many markers, and as many of the smallest others as it takes to leave ``most_runs``."""
+    sound = [row for row in runs if row.markers <= most_superseded_share * (row.live + row.markers)]
+    if len(sound) == len(runs) <= most_runs:
+        return []
+    staying = sorted(sound, key=lambda row: (-row.live, row.run))[: most_runs - 1]
+    return sorted(row.run for row in runs if row not in staying)
+
+
 class SubjectTable:
     """A stored time series in numbered ``releases``, partitioned by any columns ``above`` and then by subject.
 
@@ -65,11 +88,17 @@ class SubjectTable:
         approve: Callable[[], Mapping[str, Any]] = dict,
     ) -> None:
         self._spark = spark
+        self._layout = {"above": list(above), "in_days": in_days}
         self._days = {"day": F.to_date("ts")} if in_days else {}
         self._partitions = [*above, "subject_id", *self._days]
         self._approve = approve
         self.releases = Releases(spark, path)
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> SubjectTable:
+        """The table in a folder, partitioned as its current release is."""
+        return cls(spark, path, **Releases(spark, path).get().details.get("layout", {}))
+
     def exists(self) -> bool:
         """Whether anything has been released, if only a table without subjects."""
         return self.releases.count() > 0
@@ -94,17 +123,53 @@ class SubjectTable:
         run, details = self._write(rows, ["ts"])
         self.releases.publish(lambda earlier: Release(earlier.number + 1, {"rows": [run]}, details))
 
+    def withdraw(self, subjects: DataFrame) -> None:
+        """Release the table without each ``subject_id`` of ``subjects``, by deletion markers alone.
+
+        No row is read or written. If the table has none of them, the current release stays.
+        """
+        leaving = checkpointed(subjects.select("subject_id").distinct())
+
+        def following(earlier: Release) -> Release:
+            known = checkpointed(self.manifest(earlier))
+            if known.where("deleted_in IS NULL").join(leaving, "subject_id", "semi").isEmpty():
+                return earlier
+            return self._superseding(earlier, known, leaving, known.limit(0), _format_of(earlier))
+
+        self.releases.publish(following)
+
+    def compact(self, most_runs: int = MOST_RUNS, most_superseded_share: float = MOST_SUPERSEDED_SHARE) -> int:
+        """Release the same rows from fewer runs, and return how many runs were merged into a new one.
+
+        Every rerun adds a folder that readers must list, and a folder cannot be cleared while one subject lives in it.
+        Only the smallest runs and those that are largely superseded are rewritten; with a share of 0, no superseded
+        row is left in the release's folders. A subject that another job revises meanwhile keeps that revision.
+        """
+        if most_runs < 1 or not 0 <= most_superseded_share <= 1:
+            raise ValueError("most_runs must be at least 1, and the share from 0 to 1")
+        opened = self.releases.get()
+        entries = checkpointed(self.manifest(opened))
+        if not (merged := _runs_to_merge(_live_runs(entries), most_runs, most_superseded_share)):
+            return 0
+        copied = entries.where(f"deleted_in IS NULL AND run IN ({strings(merged)})").drop("deleted_in")
+        rows = self._rows(opened, merged)
+        run = self._store(by_time_range(rows) if self._days else rows, opened.details["order"])
+
+        def following(earlier: Release) -> Release:
+            known = checkpointed(self.manifest(earlier))
+            live = known.where("deleted_in IS NULL").selectExpr("subject_id", "run", "true AS is_live")
+            copies = copied.join(live, copied.columns, "left").selectExpr(
+                "subject_id", f"'{run}' AS run", f"IF(is_live, NULL, {earlier.number + 1}) AS deleted_in"
+            )
+            return self._superseding(earlier, known, copied, copies, _format_of(earlier))
+
+        self.releases.publish(following)
+        return len(merged)
+
     def read(self, schema: str | StructType | None = None, number: int | None = None) -> DataFrame:
         """The current release or that of a ``number``: the columns of ``schema``, or else all that any subject has."""
         release = self.releases.get(number)
-        own_schema = StructType.fromJson(release.details["schema"]) if release.number else KEY_SCHEMA
-        stored = self.releases.read("rows", release.runs.get("rows", []), schema or own_schema)
-        rows = stored.selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
-        if release.details.get("marker_count"):
-            marked = self.manifest(release).where("deleted_in IS NOT NULL")
-            deleted = Lookup(marked.selectExpr(f"concat(run, subject_id) AS {RUN}"), [RUN])
-            rows = deleted.not_matching(rows.withColumn(RUN, F.concat(RUN, "subject_id")))
-        return rows.drop(RUN, *self._days)
+        return self._rows(release, release.runs.get("rows", []), schema)
 
     def manifest(self, release: Release) -> DataFrame:
         """Each ``subject_id`` of each ``run`` that a release reads, and the release that it was ``deleted_in``."""
@@ -122,13 +187,28 @@ class SubjectTable:
         live = first.union(second).where("deleted_in IS NULL").groupBy("subject_id", "run").count()
         return live.where("count = 1").select("subject_id").distinct()
 
+    def _rows(self, release: Release, runs: Sequence[str], schema: str | StructType | None = None) -> DataFrame:
+        """The rows that a release takes from some of its runs."""
+        own_schema = StructType.fromJson(release.details["schema"]) if release.number else KEY_SCHEMA
+        stored = self.releases.read("rows", runs, schema or own_schema)
+        rows = stored.selectExpr(STORED_SUBJECT, "* EXCEPT (subject_id)")
+        if release.details.get("marker_count"):
+            marked = self.manifest(release).where("deleted_in IS NOT NULL")
+            deleted = Lookup(marked.selectExpr(f"concat(run, subject_id) AS {RUN}"), [RUN])
+            rows = deleted.not_matching(rows.withColumn(RUN, F.concat(RUN, "subject_id")))
+        return rows.drop(RUN, *self._days)
+
     def _write(self, rows: DataFrame, order: Sequence[str]) -> tuple[str, dict[str, Any]]:
+        run = self._store(rows, order)
+        return run, {**self._approve(), "schema": rows.schema.jsonValue(), "layout": self._layout, "order": list(order)}
+
+    def _store(self, rows: DataFrame, order: Sequence[str]) -> str:
         # If Catalyst sees that a partition column is constant, the writer sorts anew and loses the order.
         keyed = evaluated_once(rows.withColumns(self._days), *self._partitions)
         run, arranged = new_run(), keyed.sortWithinPartitions(*self._partitions, *order)
         writer = arranged.write.options(**_NO_CHECKSUM_FILES).partitionBy(self._partitions)
         writer.parquet(self.releases.folder("rows", run))
-        return run, {**self._approve(), "schema": rows.schema.jsonValue()}
+        return run
 
     def _written_by(self, run: str) -> DataFrame:
         """The manifest of one run's subjects, from the listing alone."""
@@ -151,17 +231,19 @@ class SubjectTable:
             return Release(number, {"rows": [run]}, details)
         if covered:
             redone = redone.union(covered().select("subject_id")).distinct()
-        marked = known.join(redone.selectExpr("*", f"{number} AS now"), "subject_id", "left")
+        release = self._superseding(earlier, known, redone, written, details)
+        schemas = [earlier.details["schema"]] if set(release.runs["rows"]) - {run} else []
+        fields = {field["name"]: field for schema in (*schemas, details["schema"]) for field in schema["fields"]}
+        return Release(number, release.runs, release.details | {"schema": {"fields": list(fields.values())}})
+
+    def _superseding(
+        self, earlier: Release, known: DataFrame, ended: DataFrame, written: DataFrame, details: dict[str, Any]
+    ) -> Release:
+        """The next release: the ``known`` entries, with a marker on those that match ``ended``, and the ``written``."""
+        number = earlier.number + 1
+        marked = known.join(ended.selectExpr("*", f"{number} AS now"), ended.columns, "left")
         manifest = marked.selectExpr("subject_id", "run", "coalesce(deleted_in, now) AS deleted_in").union(written)
         manifest.write.parquet(self.releases.folder("manifest", revision := new_run()))
-        live = (
-            self.releases.read("manifest", [revision], _MANIFEST)
-            .groupBy("run")
-            .agg(*exprs("count(deleted_in) AS markers", "count(*) AS subjects"))
-            .where("markers < subjects")
-            .collect()
-        )
-        schemas = [earlier.details["schema"]] if any(row.run != run for row in live) else []
-        fields = {field["name"]: field for schema in (*schemas, details["schema"]) for field in schema["fields"]}
-        revised = {"schema": {"fields": list(fields.values())}, "marker_count": sum(row.markers for row in live)}
-        return Release(number, {"rows": sorted(row.run for row in live), "manifest": [revision]}, details | revised)
+        live = _live_runs(self.releases.read("manifest", [revision], _MANIFEST))
+        runs = {"rows": sorted(row.run for row in live), "manifest": [revision]}
+        return Release(number, runs, details | {"marker_count": sum(row.markers for row in live)})

@@ -6,12 +6,15 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
+from somnigrid.cli import main
 from somnigrid.devices.ticwatch import normalize_ticwatch
 from somnigrid.plans.in_place import prepare_in_place
 from somnigrid.plans.tree_sync import stored_lines, sync_into, sync_report
-from somnigrid.sources import tree_manifest
+from somnigrid.session import scoped_settings
+from somnigrid.sources import headed_csv, tree_manifest
 from somnigrid.sources.csv_inventory import take_inventory
-from somnigrid.sources.tree_manifest import TreeManifest
+from somnigrid.sources.study import open_study
+from somnigrid.sources.tree_manifest import MANIFESTS_SETTING, TreeManifest
 from tests.support import after, tuples, write_tree
 
 E = 1547629200
@@ -79,6 +82,34 @@ def test_a_storing_job_takes_the_headers_of_unchanged_files_from_its_manifest(sp
     assert sorted(opened) == ["subject1.csv", "subject2.csv", "subject2.csv"]
 
 
+def test_jobs_without_an_output_folder_share_a_manifest_per_tree(spark, tmp_path, opened, monkeypatch):
+    def watch_rates(root):
+        return tuples(open_study(spark, root)["ticwatch_rows"].select("hr"))
+
+    files = [{f"{HOME}/Ticwatch/subject.csv": f"start,value\n{E}000,{rate}\n"} for rate in (61, 62, 100)]
+    root, other = write_tree(tmp_path / "tree", files[0]), write_tree(tmp_path / "other", files[1])
+    monkeypatch.delattr(headed_csv, "take_inventory")
+    with scoped_settings(spark, {MANIFESTS_SETTING: tmp_path / "manifests"}):
+        assert [watch_rates(tree) for tree in (root, other, f"{root}/", root)] == [[(61,)], [(62,)], [(61,)], [(61,)]]
+        assert len(opened) == 2 and TreeManifest.shared(spark, root).releases.count() == 2
+        assert watch_rates(write_tree(tmp_path / "tree", files[2])) == [(100,)] and len(opened) == 3
+
+
+def test_the_quarantine_tells_which_lines_are_still_open(spark, tmp_path):
+    def watch_files(**texts):
+        return {f"{HOME}/Ticwatch/subject_{name}.csv": text for name, text in texts.items()}
+
+    damaged, store = f"start,value\n{E}000,61,stray\n", TreeManifest(spark, str(tmp_path / "store"))
+    names = ("blanked", "gone", "grown", "mended", "same")
+    sync_into(spark, root := write_tree(tmp_path / "tree", watch_files(**dict.fromkeys(names, damaged))), store)
+    write_tree(tmp_path / "tree", watch_files(blanked="", grown=f"{damaged}1,2\n", mended="start,value\n1,2\n"))
+    (tmp_path / f"tree/{HOME}/Ticwatch/subject_gone.csv").unlink()
+    sync_into(spark, root, store)
+    main(["quarantine", str(tmp_path / "store"), "--save", str(tmp_path / "lines")])
+    statuses = [line[-1] for line in tuples(spark.read.parquet(str(tmp_path / "lines")))]
+    assert statuses == ["superseded", "deleted", "open", "superseded", "open"]
+
+
 def test_a_study_is_prepared_where_it_lies_and_a_rerun_counts_nothing_twice(spark, tmp_path):
     inputs = {
         f"{HOME}/Empatica/subject_Acc.csv": f"TS_Machine,ax,ay,az\n{E},128,0,0\n",
