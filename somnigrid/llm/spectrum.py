@@ -57,6 +57,7 @@ class _Slicer:
 
         A quotient whose residual reaches outside the slice may be heading for another eigenvalue, so the slice is
         halved and its middle taken instead. Staying orthogonal to the vectors found separates equal eigenvalues.
+        The residual's part along those is their own error, which no step can lessen, so only the rest must vanish.
         """
         number = len(found) + 1
         low, high = self._slice(number)
@@ -67,8 +68,9 @@ class _Slicer:
             vector = self._inverse_step(vector, shift, found)
             image = self._matrix @ vector
             value = float(vector @ image)
-            residual = float(np.linalg.norm(image - value * vector))
-            if residual <= number * self._rounding and self._certifies(number, value, residual):
+            residual = float(np.linalg.norm(error := image - value * vector))
+            own_residual = np.linalg.norm(error - found.T @ (found @ error))
+            if own_residual <= 4 * self._rounding and self._certifies(number, value, residual):
                 return value, vector * np.sign(vector[np.abs(vector).argmax()])
             if low < value - residual and value + residual < high:
                 shift = value
