@@ -7,19 +7,20 @@ spectrum.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnigrid.functions.expressions import double, exprs, identifier
 from somnigrid.llm.batches import batched
 from somnigrid.llm.spectrum import count_above, leading_eigenpairs
 from somnigrid.llm.vectors import as_matrix, is_complete
-from somnigrid.storage import checkpointed
+from somnigrid.storage import checkpointed, read_text, write_text
 
 COMPONENTS = 8
 
@@ -36,6 +37,12 @@ def _usable(vector_column: str, width: int, kind: str = "DOUBLE") -> str:
     return f"IF({is_complete(vector)} AND size({vector}) = {width}, CAST({vector} AS ARRAY<{kind}>), NULL)"
 
 
+def _total(first: float | None, second: float | None) -> float | None:
+    """Two sums added as Spark adds them: None if either is, or if a whole number does not fit in 64 bits."""
+    total = None if first is None or second is None else first + second
+    return None if isinstance(total, int) and not -(2**63) <= total < 2**63 else total
+
+
 @dataclass(frozen=True)
 class Moments:
     """The number of some vectors, their ``mean``, and their ``covariance`` with that number as divisor.
@@ -82,6 +89,22 @@ class Moments:
         covariance[np.tril_indices(width)] = cells.sort_by("cell")[1].to_numpy() / count
         return cls(count, [place.total for place in places], mean, covariance + np.tril(covariance, -1).T)
 
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors together, without reading either (Chan, Golub and LeVeque, 1979).
+
+        Only the gap between the means is multiplied, so a common offset still costs no precision. Either set may be
+        empty; sets of different widths are refused.
+        """
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"vectors of the widths {len(self.mean)} and {len(other.mean)} have no common moments")
+        count, gap = self.count + other.count, other.mean - self.mean
+        own_share, other_share = self.count / count, other.count / count
+        within = own_share * self.covariance + other_share * other.covariance
+        between = own_share * other_share * np.outer(gap, gap)
+        return Moments(count, list(map(_total, self.sums, other.sums)), self.mean + other_share * gap, within + between)
+
     def deviations(self, vectors: np.ndarray) -> pa.Array:
         """The count squared times each row's squared distance from the mean; for whole numbers an exact decimal.
 
@@ -109,6 +132,12 @@ class Whitening:
     variances: np.ndarray
     axes: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, components: int = COMPONENTS) -> Whitening:
+        """The leading ``components`` of some moments, or as many as their vectors span."""
+        spanned = count_above(moments.covariance, _LEAST_SHARE * np.trace(moments.covariance))
+        return cls(moments, *leading_eigenpairs(moments.covariance, min(components, spanned)))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of all variance."""
@@ -128,9 +157,35 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS, vector_colum
     There are fewer ``components`` if the vectors span fewer dimensions, and none for an empty table or equal vectors.
     Components of equal variance are some orthogonal axes of their common space.
     """
-    moments = Moments.of(vectors, vector_column)
-    spanned = count_above(moments.covariance, _LEAST_SHARE * np.trace(moments.covariance))
-    return Whitening(moments, *leading_eigenpairs(moments.covariance, min(components, spanned)))
+    return Whitening.of(Moments.of(vectors, vector_column), components)
+
+
+def refit_whitening(
+    earlier: Whitening, added: DataFrame, components: int = COMPONENTS, vector_column: str = "embedding"
+) -> Whitening:
+    """What ``fit_whitening`` gives for the earlier vectors and the ``added`` ones, reading only the latter.
+
+    Each axis takes the sign that agrees with the earlier axis of its number, so that a small addition flips no
+    component. An empty table adds nothing, and one whose most common width differs is refused.
+    """
+    fitted = Whitening.of(earlier.moments.merged(Moments.of(added, vector_column)), components)
+    signs = np.ones((len(fitted.axes), 1))
+    signs[[place for place, (old, new) in enumerate(zip(earlier.axes, fitted.axes)) if old @ new < 0]] = -1
+    return Whitening(fitted.moments, fitted.variances, fitted.axes * signs)
+
+
+def save_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Write a new JSON file, so that later jobs can put their queries into the same space as the corpus."""
+    write_text(spark, path, json.dumps(asdict(whitening), default=np.ndarray.tolist))
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The very whitening that ``save_whitening`` has written, to the last bit."""
+    saved = json.loads(read_text(spark, path))
+    moments, variances = saved["moments"], np.array(saved["variances"])
+    width = len(mean := np.array(moments["mean"]))
+    fitted = Moments(moments["count"], moments["sums"], mean, np.reshape(moments["covariance"], (width, width)))
+    return Whitening(fitted, variances, np.reshape(saved["axes"], (len(variances), width)))
 
 
 def whiten(vectors: DataFrame, whitening: Whitening, vector_column: str = "embedding") -> DataFrame:

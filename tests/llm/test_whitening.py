@@ -4,11 +4,21 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from somnigrid.llm.spectrum import count_above, leading_eigenpairs
-from somnigrid.llm.whitening import Moments, fit_whitening, identity_error, whiten, whitened_components
+from somnigrid.llm.whitening import (
+    Moments,
+    Whitening,
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    refit_whitening,
+    save_whitening,
+    whiten,
+    whitened_components,
+)
 from tests.llm.support import by_id
 from tests.support import frame, plan_of, tuples
 
@@ -29,6 +39,7 @@ def test_inertia_counts_eigenvalues_even_where_the_diagonal_is_zero(size, seed):
 
 @settings(deadline=None, max_examples=300)
 @given(SPECTRA, st.integers(0, 3))
+@example([1, 1, 1, -3, -3, -3, 1e-9, 1e4, 0, 0, 1, 1e4], 0)
 def test_eigenpairs_are_exact_and_in_order_for_close_and_equal_eigenvalues(spectrum, seed):
     size = len(spectrum)
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0] if seed else np.eye(size)
@@ -93,3 +104,30 @@ def test_deviations_are_exact_for_any_number_of_rows(count, spread, seed):
 @pytest.mark.parametrize("vectors", [[], [None, []], [[0.1, 0.7]] * 3])
 def test_without_variance_there_are_no_components(spark, vectors):
     assert whitened_components(table(spark, vectors)).collect() == []
+
+
+def test_a_saved_fit_takes_in_new_vectors_as_if_all_were_fitted_at_once(spark, tmp_path):
+    spread = np.random.default_rng(0).normal(size=(300, 4)) * [900, 300, 100, 30]
+    whole = spread.astype(np.int64) + 10**9 + 200 * (np.arange(300) >= 200)[:, None]
+    first = fit_whitening(table(spark, whole[:200].tolist(), "BIGINT"), 3)
+    save_whitening(spark, first, path := f"{tmp_path}/fit")
+    loaded = load_whitening(spark, path)
+    assert np.array_equal(loaded.axes, first.axes) and loaded.moments.sums == first.moments.sums
+
+    flipped = Whitening(loaded.moments, loaded.variances, loaded.axes * [[1], [-1], [1]])
+    both = refit_whitening(flipped, table(spark, [*whole[200:].tolist(), None, [1, None, 3, 4]], "BIGINT"), 3)
+    values, axes = np.linalg.eigh(np.cov((whole - 10**9).T, bias=True))
+    assert (both.moments.count, both.moments.sums) == (300, whole.sum(axis=0).tolist())
+    assert both.variances == pytest.approx(values[:0:-1], rel=1e-8)
+    assert np.abs(both.axes @ axes[:, :0:-1]) == pytest.approx(np.eye(3), abs=1e-7)
+    assert ((both.axes * flipped.axes).sum(axis=1) > 0).all()
+
+
+def test_refitting_with_empty_tables_other_widths_and_overflowing_sums(spark, tmp_path):
+    save_whitening(spark, fit_whitening(table(spark, [])), path := f"{tmp_path}/fit")
+    fitted = refit_whitening(load_whitening(spark, path), table(spark, [[1.0, 0.0], [3.0, 0.0]]))
+    assert refit_whitening(fitted, table(spark, [])).variances == pytest.approx([1])
+    with pytest.raises(ValueError, match="widths 2 and 1"):
+        refit_whitening(fitted, table(spark, [[1.0]]))
+    large = Moments(1, [2**62, 1], np.array([2.0**62, 1]), np.zeros((2, 2)))
+    assert large.merged(large).sums == [None, 2]
