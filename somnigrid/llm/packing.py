@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import exprs, identifier
-from somnigrid.llm.batches import batched, bounded_slices, bounds, cut, lengths, text_of
+from somnigrid.llm.batches import batched, bounded_slices, bounds, bytes_of, cut, lengths, text_of
 from somnigrid.llm.bm25 import CorpusStatistics, Postings, ShardIndex, corpus_census
 from somnigrid.llm.document_ids import DocumentEncoder
 from somnigrid.operators.lookup import Lookup
@@ -30,6 +30,8 @@ SHARD_BYTES = 4 << 20
 _DOCUMENT_BYTES = 256
 _SHARDS_PER_TASK = 8
 _ID_BYTES = 4
+_UNFOLDED_BYTES = 1 << 20
+_INPUTS = "sequence_id BIGINT, input_ids ARRAY<INT>, segment_ids ARRAY<INT>, position_ids ARRAY<INT>"
 _PIECE = "start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
 
 
@@ -156,3 +158,34 @@ def sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
             "pieces.offset AS offsets",
         )
     )
+
+
+def _unfolded(rows: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = lengths(rows["ids"]) // _ID_BYTES
+    limits, places = np.append(0, sizes.cumsum()).astype(np.int32), np.arange(sizes.sum())
+    firsts = limits[:-1].repeat(sizes)
+    piece_starts = limits[:-1].repeat(lengths(rows["offsets"])) + rows["offsets"].flatten().to_numpy()
+    pieces = np.searchsorted(piece_starts, places, "right") - 1
+    is_token = places - firsts < rows["n_tokens"].to_numpy().repeat(sizes)
+    columns = {
+        "input_ids": bytes_of(rows["ids"]).view("<u4"),
+        "segment_ids": (pieces - pieces[firsts] + 1) * is_token,
+        "position_ids": (places - piece_starts[pieces]) * is_token,
+    }
+    lists = {name: pa.ListArray.from_arrays(limits, values.astype(np.int32)) for name, values in columns.items()}
+    return pa.record_batch({"sequence_id": rows["sequence_id"], **lists})
+
+
+def model_inputs(packed: DataFrame) -> DataFrame:
+    """For each of the ``sequences``, the arrays with which a model attends only within a document. No shuffle.
+
+    Beside the ``input_ids``, the ``segment_ids`` number the pieces from 1 and the ``position_ids`` restart at 0 in
+    each; both are 0 on padding. Pieces of repeated rows or null ids are segments like any other. Other columns are
+    ignored, and no sequences give no rows.
+    """
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from (_unfolded(batch[part]) for part in bounded_slices(batch["ids"], _UNFOLDED_BYTES))
+
+    return packed.select("sequence_id", "n_tokens", "ids", "offsets").mapInArrow(unfold, _INPUTS)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from somnigrid.llm import corpus, queries
 from somnigrid.llm.bm25 import CorpusStatistics, ShardIndex, corpus_census
 from somnigrid.llm.document_ids import DocumentEncoder
-from somnigrid.llm.packing import pack, sequences
+from somnigrid.llm.packing import model_inputs, pack, sequences
 from somnigrid.llm.word_memory import WordMemory
 from somnigrid.llm.word_merges import LETTERS, WordMerges
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, prose, tokenizer_file
@@ -168,3 +168,15 @@ def test_the_query_has_the_checksums_of_the_librarys_ids_and_little_padding(spar
     assert all(crc32(ids[own["doc_id"]][own["start"] :][: own["length"]]) == own["ids_crc32"] for own in pieces)
     sizes, total = sequence_sizes(pieces), sum(map(len, ids.values()))
     assert (sizes.total(), len(sizes), max(sizes.values())) == (total, math.ceil(total / 2048), 2048)
+
+
+def test_model_inputs_keep_the_pieces_of_a_sequence_apart(spark):
+    texts = [None, "", "a short text", "a short text", "one two three " * 100_000]
+    pieces, expected = pack(documents(spark, texts), ENCODER, window=1000).checkpoint(), defaultdict(list)
+    for sequence_id, _, ids in tuples(pieces.select("sequence_id", "offset", "ids")):
+        segment = expected[sequence_id][-1][1] + 1 if expected[sequence_id] else 1
+        expected[sequence_id] += [(own, segment, place) for place, own in enumerate(np.frombuffer(ids, "<u4").tolist())]
+    packed = sequences(pieces, window=1000, pad_id=7).coalesce(1).selectExpr("*", "0 AS input_ids")
+    found = {sequence_id: list(zip(*arrays)) for sequence_id, *arrays in tuples(model_inputs(packed))}
+    assert found == {number: tokens + [(7, 0, 0)] * (1000 - len(tokens)) for number, tokens in expected.items()}
+    assert model_inputs(packed.limit(0)).collect() == []
