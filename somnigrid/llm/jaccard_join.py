@@ -19,6 +19,7 @@ from somnigrid.functions.expressions import exprs, identifier
 from somnigrid.llm import block_join
 from somnigrid.llm.batches import fingerprint, lengths, run_bounds, text_of
 from somnigrid.llm.shingles import ordered_shingle_sets
+from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.salted import join_back, salt_by, summarize
 from somnigrid.operators.stack import stack
 from somnigrid.storage import Keep, checkpointed, scratch_tables
@@ -215,8 +216,24 @@ def drop_near_duplicates(
     """
     with scratch_tables(docs.sparkSession) as keep:
         classified = _classified(docs, id_column, text_column, shingle_words, threshold, block_items, keep, flood_from)
-        keys = classified.where("id <=> component_id").selectExpr("struct(id, fingerprint) AS key")
-        firsts = checkpointed(keys.distinct())
-    key = f"struct({identifier(id_column)} AS id, {fingerprint(text_of(text_column))} AS fingerprint) AS key"
-    keyed = docs.selectExpr(key, "struct(*) AS row", f"to_json(struct(* EXCEPT ({identifier(text_column)}))) AS rest")
-    return keyed.groupBy("key").agg(*exprs("min_by(row, rest) AS row")).join(firsts, "key", "semi").select("row.*")
+        fates = exprs("count(*) AS copies", "any(id <=> component_id) AS stays")
+        return _staying(docs, keep(classified.groupBy("id", "fingerprint").agg(*fates)), id_column, text_column)
+
+
+def _staying(docs: DataFrame, fates: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row for each ``id`` and ``fingerprint`` that ``stays``.
+
+    A row with an id of its own is only filtered by the ids that go. Texts are hashed again, and whole rows grouped,
+    only if some ids are null or repeated.
+    """
+    by_id = fates.where("id IS NOT NULL").groupBy("id").agg(*exprs("sum(copies) = 1 AND every(stays) AS is_plain"))
+    others, firsts = Lookup(by_id.where("NOT is_plain").select("id"), ["id"]), fates.where("stays")
+    sharing = stack([firsts.where("id IS NULL"), others.matching(firsts)])
+    shared_firsts = Lookup(sharing.selectExpr("struct(id, fingerprint) AS key"), ["key"])
+
+    own_id, rest = f"{identifier(id_column)} AS id", f"to_json(struct(* EXCEPT ({identifier(text_column)}))) AS rest"
+    key = f"struct({own_id}, {fingerprint(text_of(text_column))} AS fingerprint) AS key"
+    plain = others.not_matching(docs.selectExpr(own_id, "struct(*) AS row").where("id IS NOT NULL"))
+    repeats = shared_firsts.matching(docs.selectExpr(key, "struct(*) AS row", rest))
+    chosen = repeats.groupBy("key").agg(*exprs("min_by(row, rest) AS row"))
+    return plain.select("row.*").union(chosen.select("row.*"))

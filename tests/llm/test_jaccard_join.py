@@ -11,9 +11,11 @@ import pytest
 from somnigrid.llm import block_join
 from somnigrid.llm.components import connected_components
 from somnigrid.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from somnigrid.operators.lookup import BROADCAST_SETTING
+from somnigrid.session import scoped_settings
 from somnigrid.storage import scratch_tables
 from tests.llm.support import ODD_TEXTS, components, documents, made_up_words
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -102,6 +104,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept) == tuples(docs.where("doc_id != 1"))
 
 
+def test_documents_with_ids_of_their_own_are_neither_grouped_nor_hashed_again(spark):
+    kept = drop_near_duplicates(spark.range(4).selectExpr("id AS doc_id", "string(id % 3) AS text"))
+    assert "hashpartitioning" not in plan_of(kept) and "sha2" not in plan_of(kept)
+    assert tuples(kept) == [(0, "0"), (1, "1"), (2, "2")]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_null_and_shared_ids_are_settled_alike_with_and_without_a_broadcast(spark, broadcast_limit):
+    staying = [(1, "a", 0), (1, "b", 0), (2, "c", 0), (4, "d", 0), (None, "e", 0)]
+    going = [(1, "a", 1), (2, "a", 0), (3, "b", 0), (5, "d", 0), (5, "d", 0), (None, "d", 0), (None, "e", 1)]
+    docs = spark.createDataFrame(going + staying, "doc_id BIGINT, text STRING, id INT")
+    with scoped_settings(spark, {BROADCAST_SETTING: broadcast_limit}):
+        assert tuples(drop_near_duplicates(docs)) == staying
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
