@@ -89,7 +89,7 @@ def test_a_subject_leaves_every_table_and_export_and_then_the_folders_in_use(spa
     main(["withdraw", str(tmp_path), "Subject1"])
     main(["compact", str(tmp_path), "--superseded", "0"])
     assert list(tables := outputs.stored_tables()) == ["devices/ticwatch", "phases", "training_set"]
-    folders = {name: table.releases.folder("rows", *table.releases.get().runs["rows"]) for name, table in tables.items()}
+    folders = {name: own.releases.folder("rows", *own.releases.get().runs["rows"]) for name, own in tables.items()}
     for name, table in tables.items():
         assert rates(table) == [("Subject10", 70)] * 3 and not stored_files(folders[name], "Subject1")
     assert all("folder=Resting" in path.parts for path in stored_files(folders["training_set"]))
