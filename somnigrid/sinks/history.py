@@ -3,39 +3,56 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left, bisect_right
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from somnigrid.functions.clocks import DAY
 from somnigrid.functions.expressions import exprs
 from somnigrid.session import task_count
 from somnigrid.sources.folders import batched_listing
-from somnigrid.storage import count_matches, exists, make_folder, matching_paths, move
+from somnigrid.storage import exists, make_folder, matching_paths, move
 
 CELL_KEYS = ["cell", "subject_id"]
 MERGED_AT_ONCE = 16
+ROWS_PER_PART = 250_000
 
 _MERGES = 3
+_DAYS_PER_PATTERN = 200
+_SLOT = ["part_day", "part_bucket"]
 
 
 class History:
     """Partial results by ``subject_id`` and ``cell``, the number of a stretch of time of ``cell_width`` microseconds.
 
-    They are partitioned by day and by one of so many ``buckets`` of subjects, so looking up some cells costs the same
-    however much else is stored. The files of ``merged_at_once`` batches are merged into one per partition, and so are
-    as many merged ones, twice more. By default a partition thus has at most 45 files and one per 4,096 batches. What
-    has been merged goes to the folder ``superseded``, which is never read.
+    They are partitioned by day and by so many ``buckets`` of subjects, so looking up some cells costs the same however
+    much else is stored. Neighbouring buckets of a day share a part, ``<day>-<first bucket>-<last bucket>``, until it
+    has about ``rows_per_part`` rows, so many subjects with few rows each make few files. The files of
+    ``merged_at_once`` batches are merged, and so are as many merged ones, twice more. By default a day's bucket thus
+    lies in at most 45 files and one per 4,096 batches. What has been merged goes to the folder ``superseded``, which
+    is never read.
 
     The rows of a batch must be distinct: a batch or merge that is repeated after a failure adds them again, and reading
     drops the repeats.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, cell_width: int, buckets: int = 64, merged_at_once: int = MERGED_AT_ONCE
+        self,
+        spark: SparkSession,
+        path: str,
+        cell_width: int,
+        buckets: int = 64,
+        merged_at_once: int = MERGED_AT_ONCE,
+        rows_per_part: int = ROWS_PER_PART,
     ) -> None:
         self._spark, self._path, self._merged_at_once = spark, path, merged_at_once
-        self._part = f"concat(cell * {cell_width}L div {DAY}, '-', pmod(xxhash64(subject_id), {buckets})) AS part"
+        self._rows_per_part = rows_per_part
+        day, bucket = f"cell * {cell_width}L div {DAY}", f"pmod(xxhash64(subject_id), {buckets})"
+        self._slot = [f"{day} AS part_day", f"{bucket} AS part_bucket"]
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of one batch."""
@@ -48,29 +65,49 @@ class History:
             return fresh
         schema = fresh.selectExpr("*", "0L AS batch").schema
         self._merge_before(batch, schema)
-        # Clocks end in 2099, so there are fewer than 50,000 parts per bucket.
-        parts = cells.groupBy(*exprs(self._part)).agg(*exprs("min(cell) AS first", "max(cell) AS last")).collect()
-        touched = f"{self._path}/level-*/*/part={{{','.join(part['part'] for part in parts)}}}"
-        if not count_matches(self._spark, touched):
+        # Clocks end in 2099, so there are fewer than 50,000 days.
+        extent = exprs("min(cell) AS first", "max(cell) AS last", "sort_array(collect_set(part_bucket)) AS buckets")
+        days = cells.selectExpr("cell", *self._slot).groupBy("part_day").agg(*extent).collect()
+        if not (touched := self._parts_holding({day["part_day"]: day["buckets"] for day in days})):
             return fresh
-        first, last = min(part["first"] for part in parts), max(part["last"] for part in parts)
+        first, last = min(day["first"] for day in days), max(day["last"] for day in days)
         earlier = self._read(touched, schema).where(f"batch < {batch} AND cell BETWEEN {first} AND {last}")
         return fresh.unionByName(earlier.join(cells, CELL_KEYS, "semi").distinct().drop("batch"))
 
+    def _parts_holding(self, buckets: Mapping[int, Sequence[int]]) -> list[str]:
+        """The folders that cover any of the sorted ``buckets`` of any day. A part of one bucket may name it once."""
+        touched = []
+        for days in batched(map(str, buckets), _DAYS_PER_PATTERN):
+            for folder in matching_paths(self._spark, f"{self._path}/level-*/*/part={{{','.join(days)}}}-*"):
+                day, *ends = map(int, folder.rpartition("=")[2].split("-"))
+                if bisect_left(buckets[day], ends[0]) < bisect_right(buckets[day], ends[-1]):
+                    touched.append(folder)
+        return touched
+
     def _merge_before(self, batch: int, schema: StructType) -> None:
         """Pass each folder to which no batch can add any more up to the next level."""
         for level in range(_MERGES):
             for folder in matching_paths(self._spark, f"{self._path}/level-{level}/*"):
                 if (number := int(folder.rpartition("/")[2])) < batch // self._merged_at_once ** (level + 1):
-                    self._write(self._read(folder, schema).distinct(), level + 1, number // self._merged_at_once)
+                    self._write(self._read([folder], schema).distinct(), level + 1, number // self._merged_at_once)
                     make_folder(self._spark, superseded := f"{self._path}/superseded")
                     move(self._spark, folder, f"{superseded}/{uuid.uuid4().hex}")
 
     def _write(self, rows: DataFrame, level: int, number: int) -> None:
-        placed = rows.selectExpr("*", self._part).repartition(task_count(self._spark), "part")
-        writer = placed.sortWithinPartitions("part", "cell").write.partitionBy("part")
+        slotted = rows.selectExpr("*", *self._slot)
+        before = "sum(count) OVER (PARTITION BY part_day ORDER BY part_bucket) - count"
+        first, last = (f"{end}(part_bucket) OVER (PARTITION BY part_day, share)" for end in ("min", "max"))
+        parts = (
+            slotted.groupBy(*_SLOT)
+            .count()
+            .selectExpr(*_SLOT, f"({before}) div {self._rows_per_part} AS share")
+            .selectExpr(*_SLOT, f"concat_ws('-', part_day, {first}, {last}) AS part")
+        )
+        placed = slotted.join(F.broadcast(parts), _SLOT, "left").drop(*_SLOT)
+        spread = placed.repartition(task_count(self._spark), "part")
+        writer = spread.sortWithinPartitions("part", "cell").write.partitionBy("part")
         writer.parquet(f"{self._path}/level-{level}/{number}", mode="append")
 
-    def _read(self, folders: str, schema: StructType) -> DataFrame:
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         with batched_listing(self._spark):
-            return self._spark.read.schema(schema).parquet(folders).drop("part")
+            return self._spark.read.schema(schema).parquet(*folders).drop("part")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from somnigrid.functions.clocks import MINUTE
+from somnigrid.functions.clocks import DAY, MINUTE
 from somnigrid.sinks import history
 from tests.support import table_of, tuples
 
@@ -24,3 +24,29 @@ def test_a_batch_reads_few_files_however_many_came_before_and_a_merge_survives_a
             assert tuples(rows.select("value")) == [(earlier,) for earlier in range(batch + 1)]
         seen.append(fresh, batch)
     assert max(file_counts) == 6 and file_counts[-2:] == [1, 2]
+
+
+def test_many_subjects_share_few_files_and_are_all_found_again(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("concat('S', id) AS subject_id", "0L AS cell", "id AS value")
+    seen = history.History(spark, str(tmp_path), MINUTE, buckets=1 << 16)
+    seen.append(rows, 0)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+    assert tuples(seen.completing(rows.limit(0), 1, cells=rows).select("value")) == [(n,) for n in range(20_000)]
+
+
+def test_a_full_day_is_cut_into_parts_of_which_a_subject_reads_one(spark, tmp_path):
+    rows = spark.range(600).selectExpr("concat('S', id % 200) AS subject_id", "id div 200 AS cell", "id AS value")
+    seen = history.History(spark, str(tmp_path), MINUTE, rows_per_part=150)
+    seen.append(rows, 0)
+    found = seen.completing(rows.limit(0), 1, cells=rows.where("subject_id = 'S7'"))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4 and len(found.inputFiles()) == 1
+    assert tuples(found.select("value")) == [(7,), (207,), (407,)]
+
+
+def test_parts_that_name_a_single_bucket_are_read_over_many_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "_DAYS_PER_PATTERN", 2)
+    rows = spark.range(5).selectExpr("'S' AS subject_id", "id AS cell")
+    stored = rows.selectExpr("*", "0L AS batch", "concat(cell, '-', pmod(xxhash64(subject_id), 64)) AS part")
+    stored.write.partitionBy("part").parquet(str(tmp_path / "level-0/0"))
+    found = history.History(spark, str(tmp_path), DAY).completing(rows.limit(0), 1, cells=rows)
+    assert tuples(found) == tuples(rows)
