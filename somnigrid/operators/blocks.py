@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from somnigrid.functions.clocks import HOUR
 from somnigrid.functions.expressions import exprs
+from somnigrid.session import core_count, task_count
 from somnigrid.storage import checkpointed
 
 BLOCK = HOUR
@@ -25,6 +26,8 @@ OWN_BLOCK = f"t div {BLOCK}"
 # An hour at 64 Hz has 230,400 rows.
 CROWDED_BLOCK_ROWS = 1_000_000
 
+SORTED_ROWS_PER_TASK = 500_000
+
 
 def in_block(keys: Sequence[str], order: str = "t") -> str:
     """Window specification: the rows of one key in one block, in order."""
@@ -51,6 +54,16 @@ def earlier_blocks(keys: Sequence[str]) -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
+def spread_blocks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by block and key, so that a task's sort stays small however many there are.
+
+    Spark sizes partitions by their compressed bytes, and a series takes many times that in a sort. Rows so few that
+    each core's share is small anyway are left as they are.
+    """
+    spark, tasks = rows.sparkSession, -(-row_count // SORTED_ROWS_PER_TASK)
+    return rows.repartition(max(tasks, task_count(spark)), "block", *keys) if tasks > core_count(spark) else rows
+
+
 def with_margins(rows: DataFrame, before: int = 0, after: int = 0, width: int = BLOCK) -> DataFrame:
     """Add ``block``, and give each block a copy of the rows within ``before`` and ``after`` of its edges."""
     return rows.selectExpr("*", f"explode(sequence((t - {after}) div {width}, (t + {before}) div {width})) AS block")
@@ -93,7 +106,8 @@ def with_summary_and_copies(
     before they are shuffled.
     """
     summary = checkpointed(block_summary(rows, keys, [*per_block, "count(*) AS block_rows"], [*across, "block_rows"]))
-    counted = with_copies(rows, not summary.where(f"block_rows > {crowded_above}").isEmpty())
+    row_count, fullest = summary.selectExpr("coalesce(sum(block_rows), 0)", "coalesce(max(block_rows), 0)").first()
+    counted = spread_blocks(with_copies(rows, fullest > crowded_above), keys, row_count)
     return counted.join(summary.drop("block_rows"), ["block", *keys], "left")
 
 
