@@ -12,6 +12,7 @@ from somnigrid.operators.blocks import OWN_BLOCK, between, earlier_blocks, previ
 from somnigrid.operators.runs import summarize_runs
 from somnigrid.plans.protocol import INNER_SECONDS, Protocol, anchors_of_study
 from somnigrid.plans.visits import VISIT_GAP
+from somnigrid.sources.schemas import DEVICE_TABLES
 from somnigrid.sources.study import open_study
 
 _SERIES = ["subject_id", "source"]
@@ -98,13 +99,15 @@ def stuck_sensor_runs(
     spark: SparkSession, study_dir: str, min_rows: int = 15, min_span_seconds: int = 120, max_gap_seconds: int = 120
 ) -> DataFrame:
     """Stretches in which a watch kept reporting one frozen heart rate, which the range mask lets through."""
+    study = open_study(spark, study_dir)
     runs = summarize_runs(
-        seconds(open_study(spark, study_dir), WATCHES),
+        seconds(study, WATCHES),
         _SERIES,
         max_gap_seconds * SECOND,
         {"second_count": ("sum", "1"), "bpm": ("min", "bpm")},
         continues=f"bpm = {previous('bpm', _SERIES)}",
         keep=f"second_count >= {min_rows} AND last_t - first_t >= {min_span_seconds * SECOND}",
+        row_count=sum(study[table].count() for watch in WATCHES for table in DEVICE_TABLES[watch]),
     )
     return runs.selectExpr(
         *_SERIES, f"{timestamp('first_t')} AS first_ts", f"{timestamp('last_t')} AS last_ts", "second_count", "bpm"

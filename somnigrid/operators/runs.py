@@ -7,7 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import exprs
-from somnigrid.operators.blocks import OWN_BLOCK, block_summary, earlier_blocks, in_block, previous, with_margins
+from somnigrid.operators.blocks import (
+    OWN_BLOCK,
+    block_summary,
+    earlier_blocks,
+    in_block,
+    previous,
+    spread_blocks,
+    with_margins,
+)
 
 
 def _starts_run(keys: Sequence[str], max_gap: int, continues: str = "true") -> str:
@@ -21,20 +29,21 @@ def summarize_runs(
     measures: Mapping[str, tuple[str, str]],
     continues: str = "true",
     keep: str = "true",
+    row_count: int = 0,
 ) -> DataFrame:
     """One row per run, with the ``keys``, ``first_t``, ``last_t`` and the ``measures``.
 
     A row carries on the run of the row before it if it follows within ``max_gap`` microseconds and ``continues``
     holds. ``t`` must be unique per key. A measure is ``name: (function, expression)`` with the function ``sum``,
     ``min`` or ``max``. ``continues`` and the expressions may use block windows that look back up to ``max_gap``.
-    ``keep`` filters the finished runs.
+    ``keep`` filters the finished runs. A rough ``row_count`` keeps the tasks small, and changes no result.
 
     Each block reduces its rows to pieces of runs. Only the first and last piece of a block can be part of a longer
     run, so only those meet in the key's common lane. The rows themselves are shuffled once.
     """
     measures = {"first_t": ("min", "t"), "last_t": ("max", "t"), **measures}
     marked = (
-        with_margins(rows, before=max_gap)
+        spread_blocks(with_margins(rows, before=max_gap), keys, row_count)
         .selectExpr(
             *keys,
             "block",

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from somnigrid.audits.heart_rate_faults import stuck_sensor_runs
 from somnigrid.audits.wristband import sampling_rate_audit
 from somnigrid.operators import blocks
 from tests.support import assert_same_rows, frame, plan_of
@@ -32,3 +33,7 @@ def task_counts(plan):
 
 def test_stamps_are_sorted_in_more_tasks_as_they_grow(spread_plan):
     assert 7 in task_counts(spread_plan(sampling_rate_audit))
+
+
+def test_watch_seconds_are_sorted_in_more_tasks_as_they_grow(spread_plan):
+    assert set(task_counts(spread_plan(stuck_sensor_runs))) == {7}
