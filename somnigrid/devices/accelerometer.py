@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,15 @@ from somnigrid.functions.activity import CUT_POINTS, label_of, level_code
 from somnigrid.functions.clocks import EpochSeconds, Watch, timestamp, unwatched
 from somnigrid.functions.expressions import double, exprs
 from somnigrid.functions.measures import finite, norm
-from somnigrid.operators.blocks import BLOCK, CROWDED_BLOCK_ROWS, OWN_BLOCK, earlier_blocks, in_block, with_copies
+from somnigrid.operators.blocks import (
+    BLOCK,
+    CROWDED_BLOCK_ROWS,
+    OWN_BLOCK,
+    earlier_blocks,
+    in_block,
+    spread_blocks,
+    with_copies,
+)
 from somnigrid.operators.lookup import Lookup
 from somnigrid.sources.schemas import FILE_KEYS
 from somnigrid.sources.study import open_study
@@ -65,6 +74,11 @@ class FileHours:
         counts = checkpointed(timed.groupBy(*exprs(f"{OWN_BLOCK} AS block", *FILE_KEYS)).agg(*exprs("count(*) AS n")))
         return cls(counts, not counts.where(f"n > {crowded_above}").isEmpty())
 
+    @cached_property
+    def sample_count(self) -> int:
+        """The samples of all files."""
+        return self.counts.selectExpr("coalesce(sum(n), 0)").first()[0]
+
 
 def samples(raw: DataFrame, extras: Sequence[str] = (), watch: Watch = unwatched) -> DataFrame:
     """The rows with a readable time, with their axes in g and null where missing."""
@@ -87,8 +101,9 @@ def epochs(timed: DataFrame, rule: EpochRule = EpochRule(), hours: FileHours | N
     before = f"coalesce(sum(n) {earlier_blocks(FILE_KEYS)}, 0) AS rows_before"
     up_to_here = f"sum(copies) OVER ({in_block(FILE_KEYS, order)} ROWS UNBOUNDED PRECEDING)"
     length, hours = rule.length, hours or FileHours.of(timed)
+    counted = with_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), hours.is_crowded)
     return (
-        with_copies(timed.selectExpr("*", f"{OWN_BLOCK} AS block"), hours.is_crowded)
+        spread_blocks(counted, FILE_KEYS, hours.sample_count)
         .join(hours.counts.selectExpr("block", *FILE_KEYS, before).hint("merge"), ["block", *FILE_KEYS], "left")
         .selectExpr("*", f"rows_before + {up_to_here} AS until")
         .selectExpr("*", f"explode(sequence((until - copies) div {length}, (until - 1) div {length})) AS epoch_no")
