@@ -135,10 +135,9 @@ def labelled_samples(
     # Spark infers this filter for the labels' side only, and it reuses a shuffle only if both sides are alike.
     timed = samples(raw, extras).where("subject_id IS NOT NULL AND source_file IS NOT NULL")
     hours, keys = hours or FileHours.of(timed), ["block", *FILE_KEYS]
+    starts = epochs(timed.drop(*extras), rule, hours).selectExpr("*", f"first_t div {BLOCK} AS block")
     labels = (
-        epochs(timed.drop(*extras), rule, hours)
-        .selectExpr("*", f"first_t div {BLOCK} AS block")
-        .repartition("block", *FILE_KEYS)
+        spread_blocks(starts.repartition(*keys), FILE_KEYS, hours.sample_count)
         .groupBy("block", *FILE_KEYS, "ts_machine")
         .agg(*exprs(f"min_by(struct({', '.join(LEVEL_COLUMNS)}), epoch_no) AS levels"))
         .groupBy("block", *FILE_KEYS)
@@ -148,7 +147,7 @@ def labelled_samples(
     if hours.is_crowded:
         joined = Lookup(labels, keys).join(blocked, "left")
     else:
-        joined = blocked.join(labels.hint("merge"), keys, "left")
+        joined = spread_blocks(blocked, FILE_KEYS, hours.sample_count).join(labels.hint("merge"), keys, "left")
     labelled = joined.selectExpr("* EXCEPT (block, labels)", "try_element_at(labels, ts_machine) AS levels")
     return labelled.selectExpr("* EXCEPT (levels)", "levels.*")
 

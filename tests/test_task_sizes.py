@@ -6,7 +6,7 @@ import pytest
 
 from somnigrid.audits.heart_rate_faults import stuck_sensor_runs
 from somnigrid.audits.wristband import sampling_rate_audit
-from somnigrid.devices.accelerometer import activity_epochs
+from somnigrid.devices.accelerometer import accelerometer_features, activity_epochs
 from somnigrid.operators import blocks
 from tests.support import assert_same_rows, frame, plan_of
 
@@ -42,3 +42,8 @@ def test_watch_seconds_are_sorted_in_more_tasks_as_they_grow(spread_plan):
 
 def test_epochs_are_counted_in_more_tasks_as_samples_grow(spread_plan):
     assert set(task_counts(spread_plan(activity_epochs))) == {7}
+
+
+def test_samples_meet_their_labels_in_as_many_tasks_and_are_shuffled_once(spread_plan):
+    plan = spread_plan(accelerometer_features)
+    assert set(task_counts(plan)) == {7} and "ReusedExchange" in plan
