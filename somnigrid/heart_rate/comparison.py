@@ -98,7 +98,7 @@ def device_clock_lag(spark: SparkSession, study_dir: str, max_lag_seconds: int =
         seconds(study, REFERENCE_SOURCES).groupBy("t", "subject_id").agg(*exprs(f"{best_reference()} AS reference_bpm"))
     )
     scores = (
-        band_join(seconds(study, WATCHES), reference, ["subject_id"], max_lag_seconds * SECOND)
+        band_join(seconds(study, WATCHES), reference, ["subject_id"], max_lag_seconds * SECOND, others_per_second=True)
         .selectExpr("subject_id", "source", f"int((t - other_t) div {SECOND}) AS lag_s", "bpm - reference_bpm AS error")
         .groupBy("subject_id", "source", "lag_s")
         .agg(*exprs("count(*) AS pair_count", "avg(abs(error)) AS mae"))

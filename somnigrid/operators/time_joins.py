@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.clocks import SECOND
+from somnigrid.functions.expressions import exprs, identifier
 from somnigrid.operators.blocks import between, in_block, with_margins, with_neighbourhood
 
 # Cell widths for spans of any length up to the 130 years that clocks cover, each 16 times the one before.
@@ -14,6 +15,8 @@ _CELL_RATIO = 16
 _CELL_WIDTHS = [SECOND * _CELL_RATIO**level for level in range(8)]
 _OVERLAP_SALTS = 8
 
+_BUCKETS_PER_STRETCH = 60
+
 
 def with_nearest(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], value: str, before: int, after: int = 0
@@ -37,19 +40,39 @@ def with_nearest(
     )
 
 
-def band_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+def _joined_by_stretch(rows: DataFrame, others: DataFrame, keys: Sequence[str], reach: int, width: int) -> DataFrame:
+    """Each row with the ``others`` in reach of its bucket. A stretch of buckets travels as one map."""
+    length, stretch_keys = width * _BUCKETS_PER_STRETCH, ["stretch", *keys]
+    fields = ["t AS other_t", *(identifier(name) for name in others.columns if name not in ("t", *keys))]
+    stretches = with_margins(others, reach, reach, length).withColumnRenamed("block", "stretch")
+    near = (
+        with_margins(stretches.repartition(*stretch_keys), reach, reach, width)
+        .where(f"block div {_BUCKETS_PER_STRETCH} = stretch")
+        .groupBy(*stretch_keys, "block")
+        .agg(*exprs(f"collect_list(struct({', '.join(fields)})) AS entries"))
+        .groupBy(*stretch_keys)
+        .agg(*exprs("map_from_entries(collect_list(struct(block, entries))) AS near"))
+    )
+    joined = rows.selectExpr("*", f"t div {length} AS stretch").join(near.hint("merge"), stretch_keys)
+    return joined.selectExpr("* EXCEPT (stretch, near)", f"inline(try_element_at(near, t div {width}))")
+
+
+def band_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], reach: int, others_per_second: bool = False
+) -> DataFrame:
     """Pair rows of one key that are at most ``reach`` microseconds apart; the other side's time is ``other_t``.
 
-    It is an equi-join on key and time bucket.
+    It is an equi-join on key and time bucket. With ``others_per_second``, at most one row per key and second, a long
+    stretch of them is small enough to be gathered. Its pairs then arise in one task, so totals per key shrink before
+    they are shuffled.
     """
     width = 2 * reach
-    near = with_margins(others, reach, reach, width).withColumnRenamed("t", "other_t")
-    return (
-        rows.selectExpr("*", f"t div {width} AS block")
-        .join(near.hint("merge"), ["block", *keys])
-        .where(f"abs(t - other_t) <= {reach}")
-        .drop("block")
-    )
+    if others_per_second:
+        pairs = _joined_by_stretch(rows, others, keys, reach, width)
+    else:
+        near = with_margins(others, reach, reach, width).withColumnRenamed("t", "other_t")
+        pairs = rows.selectExpr("*", f"t div {width} AS block").join(near.hint("merge"), ["block", *keys]).drop("block")
+    return pairs.where(f"abs(t - other_t) <= {reach}")
 
 
 def overlapping_spans(spans: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

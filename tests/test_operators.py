@@ -116,6 +116,21 @@ def test_a_band_join_finds_each_close_pair_once(spark):
     )
 
 
+@pytest.mark.parametrize("reach", [GAP, 30 * SECOND])
+def test_a_band_join_with_a_series_finds_the_same_pairs_and_keeps_a_stretch_in_one_task(spark, reach):
+    edge = 120 * reach
+    times = [edge + step * reach // 3 for step in range(-30, 200)]
+    rows = pd.DataFrame([(key, t) for key in "ab" for t in [0, *times]], columns=["key", "t"])
+    others = rows[rows.index % 4 != 1].assign(value=lambda table: table.index)
+    pairs = rows.merge(others.rename(columns={"t": "other_t"}), on="key")
+    left, right = spark.createDataFrame(rows), spark.createDataFrame(others)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = time_joins.band_join(left, right, KEY, reach, others_per_second=True)
+        found = frame(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert_same_rows(found.drop(columns="task"), pairs[(pairs.t - pairs.other_t).abs() <= reach], tolerance=0)
+    assert found.groupby(["key", found.t // edge]).task.nunique().max() == 1
+
+
 def test_spans_of_any_length_find_all_their_overlaps(spark):
     rng = random.Random(7)
     starts = [rng.choice([0, 40 * 365 * DAY]) + rng.randrange(50) * rng.choice([SECOND, HOUR]) for _ in range(80)]
