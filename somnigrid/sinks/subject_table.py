@@ -13,6 +13,7 @@ from somnigrid.functions.expressions import evaluated_once, exprs, strings
 from somnigrid.operators.lookup import Lookup
 from somnigrid.releases import RUN, Release, Releases, new_run
 from somnigrid.session import task_count
+from somnigrid.sinks.partitioned_files import write_partitioned
 from somnigrid.sources.folders import batched_listing
 from somnigrid.sources.schemas import empty_table
 from somnigrid.storage import checkpointed
@@ -27,9 +28,6 @@ MOST_RUNS, MOST_SUPERSEDED_SHARE = 8, 0.25
 
 _MANIFEST = "subject_id STRING, run STRING, deleted_in INT"
 
-# On a local disk Hadoop would give every file a second one for checksums, which Parquet's pages have already.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def by_time_range(rows: DataFrame) -> DataFrame:
     """Partitioning with which a subject's files, taken by name, are in time order.
@@ -206,8 +204,7 @@ class SubjectTable:
         # If Catalyst sees that a partition column is constant, the writer sorts anew and loses the order.
         keyed = evaluated_once(rows.withColumns(self._days), *self._partitions)
         run, arranged = new_run(), keyed.sortWithinPartitions(*self._partitions, *order)
-        writer = arranged.write.options(**_NO_CHECKSUM_FILES).partitionBy(self._partitions)
-        writer.parquet(self.releases.folder("rows", run))
+        write_partitioned(arranged, self.releases.folder("rows", run), self._partitions)
         return run
 
     def _written_by(self, run: str) -> DataFrame:
