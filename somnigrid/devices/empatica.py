@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from somnigrid.devices import accelerometer
 from somnigrid.devices.accelerometer import CLOCK, EpochRule, FileHours
-from somnigrid.functions.clocks import DAY, MINUTE, UTC, Watch, floor_to, second_of, timestamp, unwatched
+from somnigrid.functions.clocks import DAY, HOUR, MINUTE, UTC, Watch, floor_to, second_of, timestamp, unwatched
 from somnigrid.functions.expressions import exprs, strings
 from somnigrid.functions.measures import bpm_from_interval, finite, valid_bpm
 from somnigrid.operators.align import align_channels, align_crowded_channels
 from somnigrid.operators.blocks import OWN_BLOCK
 from somnigrid.operators.lookup import Lookup
 from somnigrid.operators.stack import stack
-from somnigrid.session import task_count
 from somnigrid.sinks.outputs import Outputs
 from somnigrid.sinks.subject_table import by_time_range
 from somnigrid.sources.extra_fields import FURTHER
@@ -37,6 +36,7 @@ CHANNEL_COLUMNS = {
 
 _INSTANT = ("ts", "subject_id", "ts_machine", "minute", "day")
 _DAY = f"floor(minute / {DAY // MINUTE}) AS day"
+_HOUR = f"floor(minute / {HOUR // MINUTE})"
 _ALIGNED = {"Acc": ("acc", "axes"), **{channel: (column, "reading") for channel, column in CHANNEL_COLUMNS.items()}}
 
 # A working wristband sends about 6,400 rows a minute. Far more means a frozen clock or a flood of copies.
@@ -140,17 +140,17 @@ def normalize(
     Stamps are matched before they are rounded to microseconds, and repeated stamps multiply as in a join. An absent
     channel gives nulls, and further fields travel with their rows. The raw tables are read twice: one narrow count
     gives the epochs' offsets and the crowded days. The one shuffle that lines up the channels goes by subject and
-    minute, or ``in_days``, which also serves a time-ordered write. Only a crowded day takes another way: its subject's
+    hour, or ``in_days``, which also serves a time-ordered write. Only a crowded day takes another way: its subject's
     rows are read apart, its crowded minutes are spread, and it is cut into time ranges.
     """
-    census, tasks, day_keys = _census(study, zone), task_count(study.spark), ["day", "subject_id"]
+    census, day_keys = _census(study, zone), ["day", "subject_id"]
     minutes = census.groupBy("minute", "subject_id").agg(*exprs("sum(n) AS n"))
     is_crowded = f"max(n) > {crowded_above} OR sum(n) > {CROWDED_DAY_ROWS} AS is_crowded"
     overfull = minutes.groupBy(*exprs(_DAY, "subject_id")).agg(*exprs(is_crowded)).where("is_crowded")
     hours = census.where("source_file IS NOT NULL").groupBy("block", *FILE_KEYS).agg(*exprs("sum(n) AS n"))
 
     def lined_up(rows: DataFrame) -> DataFrame:
-        return align_channels(rows.repartition(tasks, "day" if in_days else "minute", "subject_id"), _INSTANT, _ALIGNED)
+        return align_channels(rows, _INSTANT, _ALIGNED, ["day" if in_days else _HOUR, "subject_id"])
 
     if overfull.isEmpty():
         return _as_table(lined_up(_stacked_channels(study, zone, rule, FileHours(hours, False))))

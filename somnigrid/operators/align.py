@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from somnigrid.functions.expressions import exprs, string
 from somnigrid.operators.blocks import with_row_number
+from somnigrid.operators.flat_arrow import map_in_arrow
 from somnigrid.operators.lookup import Lookup
+from somnigrid.operators.row_groups import chunks, starts_group, whole_groups
 from somnigrid.session import task_count
 from somnigrid.storage import checkpointed
 
 _COMBINATIONS_PER_TASK = 100_000
+_ROWS_PER_STEP = 50_000
 
 # For each channel: the name of its column in the result, and the column of the input that holds its value.
 Channels = Mapping[str, tuple[str, str]]
@@ -22,26 +30,48 @@ def _values(channels: Channels) -> list[str]:
     return list(dict.fromkeys(value for _, value in channels.values()))
 
 
-def align_channels(rows: DataFrame, keys: Sequence[str], channels: Channels) -> DataFrame:
+def _line_up(batches: Iterator[pa.RecordBatch], keys: Sequence[str], channels: Channels) -> Iterator[pa.RecordBatch]:
+    """A combination's number, read in the mixed radix of its instant's row counts, picks one row of each channel."""
+    for rows in whole_groups(chunks(batches, _ROWS_PER_STEP), keys):
+        starts = starts_group(rows, keys)
+        instants, firsts = np.cumsum(starts) - 1, np.flatnonzero(starts)
+        places = pc.index_in(rows["channel"], pa.array(list(channels))).fill_null(-1).to_numpy()
+        members = [np.flatnonzero(places == place) for place in range(len(channels))]
+        counts = np.array([np.bincount(instants[own], minlength=len(firsts)) for own in members])
+        earlier, sizes = counts.cumsum(axis=1) - counts, np.maximum(counts, 1)
+        if sizes.prod(axis=0, dtype=float).sum() >= 2**62:
+            raise OverflowError("the rows of equal stamps have too many combinations to be counted")
+        totals = sizes.prod(axis=0)
+        until = totals.cumsum()
+        for first in range(0, until[-1], _ROWS_PER_STEP):
+            numbers = np.arange(first, min(first + _ROWS_PER_STEP, until[-1]))
+            at = until.searchsorted(numbers, "right")
+            numbers -= until[at] - totals[at]
+            aligned = {key: rows[key].take(firsts[at]) for key in keys}
+            for place, (column, value) in enumerate(channels.values()):
+                present, picks = np.flatnonzero(counts[place, at]), np.full(len(at), -1)
+                numbers[present], digits = np.divmod(numbers[present], counts[place, at[present]])
+                picks[present] = members[place][earlier[place, at[present]] + digits]
+                aligned[column] = rows[value].take(pa.array(picks, mask=picks < 0))
+            yield pa.record_batch(aligned)
+
+
+def align_channels(
+    rows: DataFrame, keys: Sequence[str], channels: Channels, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per instant (``keys``) and combination of one row from each ``channel`` that is present there.
 
-    An instant's rows are gathered in one place, so this is for instants that are known to have few of them. A
-    chain of joins would shuffle once per channel; this needs no shuffle if ``rows`` are partitioned by the keys.
+    An instant's rows are gathered in one place, so this is for instants that are known to have few of them. A chain
+    of joins would shuffle once per channel. This shuffles once: by the keys, or by expressions of them ``spread_by``.
     """
-    aligned = (
-        rows.groupBy(*keys)
-        .agg(*exprs(f"collect_list(struct(channel, {', '.join(_values(channels))})) AS gathered"))
-        .selectExpr(
-            *keys,
-            *(
-                f"filter(gathered, entry -> entry.channel = {string(channel)}).{value} AS {column}"
-                for channel, (column, value) in channels.items()
-            ),
-        )
+    columns = [*((key, key) for key in keys), *channels.values()]
+    schema = StructType([StructField(column, rows.schema[source].dataType) for column, source in columns])
+    in_order = (
+        rows.select(*keys, "channel", *_values(channels))
+        .repartition(task_count(rows.sparkSession), *exprs(*(spread_by or keys)))
+        .sortWithinPartitions(*keys)
     )
-    for column, _ in channels.values():
-        aligned = aligned.selectExpr(f"* EXCEPT ({column})", f"explode_outer({column}) AS {column}")
-    return aligned
+    return map_in_arrow(in_order, partial(_line_up, keys=list(keys), channels=dict(channels)), schema)
 
 
 def align_crowded_channels(rows: DataFrame, keys: Sequence[str], channels: Channels) -> DataFrame:

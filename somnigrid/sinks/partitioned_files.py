@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from somnigrid.functions.expressions import identifier
+from somnigrid.operators.flat_arrow import map_in_arrow
 from somnigrid.sinks.named_files import whole_file
 from somnigrid.storage import make_folder, qualified
 
@@ -89,4 +90,4 @@ def write_partitioned(rows: DataFrame, folder: str, partitions: Sequence[str]) -
     make_folder(spark, target)
     columns = (f"string({name}) AS {name}" if name in partitions else identifier(name) for name in rows.columns)
     write = partial(_write_task, folder=target, partitions=list(partitions), codec=codec, rows_per_group=ROWS_PER_GROUP)
-    rows.selectExpr(*columns).mapInArrow(write, "file_count BIGINT").write.format("noop").mode("append").save()
+    map_in_arrow(rows.selectExpr(*columns), write, "file_count BIGINT").write.format("noop").mode("append").save()
