@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnigrid.functions.clocks import UTC, floor_to, second_of, timestamp
-from somnigrid.functions.expressions import exprs
+from somnigrid.functions.clocks import HOUR, UTC, floor_to, second_of, timestamp
+from somnigrid.operators.medians import median_grid
 from somnigrid.physiology.sleep_scoring import EPOCH, scored_epochs
 from somnigrid.plans.fusion import study_grid, tables_made_elsewhere
 from somnigrid.sinks.outputs import Outputs
@@ -28,13 +28,16 @@ def publish_scored_epochs(
     disputed = scored.where("stage IS NULL").selectExpr("subject_id", f"{timestamp()} AS ts", "inline(scores)")
     outputs.table("disputed_epochs").rebuild(by_day(disputed))
 
-    labelled = (
+    seconds = (
         study_grid(study, zone, tables_made_elsewhere(study))
-        .selectExpr("subject_id", f"{floor_to(EPOCH, second_of('ts'))} AS t", *STANDARD_MEASURES)
+        .selectExpr("subject_id", f"{floor_to(EPOCH, second_of('ts'))} AS t", "1 AS second_count", *STANDARD_MEASURES)
+        .selectExpr("*", f"t div {HOUR} AS hour")
+    )
+    block = ["subject_id", "hour"]
+    labelled = (
+        median_grid([seconds], [*block, "t"], packed_by=block, counted=["second_count"])
         .join(scored.where("stage IS NOT NULL"), ["t", "subject_id"])
-        .groupBy("t", "subject_id", "stage")
-        .agg(*exprs("count(*) AS second_count", *(f"median({name}) AS {name}" for name in STANDARD_MEASURES)))
-        .selectExpr(f"{timestamp()} AS ts", "* EXCEPT (t)")
+        .selectExpr(f"{timestamp()} AS ts", "subject_id", "stage", "second_count", *STANDARD_MEASURES)
     )
     table = outputs.table("scored_epochs")
     table.rebuild(by_day(labelled))
