@@ -37,7 +37,7 @@ class History:
     is never read.
 
     The rows of a batch must be distinct: a batch or merge that is repeated after a failure adds them again, and reading
-    drops the repeats.
+    drops the repeats. A reader that ``ignores_repeats``, as a maximum does, gets them and is spared that work.
     """
 
     def __init__(
@@ -48,9 +48,10 @@ class History:
         buckets: int = 64,
         merged_at_once: int = MERGED_AT_ONCE,
         rows_per_part: int = ROWS_PER_PART,
+        ignores_repeats: bool = False,
     ) -> None:
         self._spark, self._path, self._merged_at_once = spark, path, merged_at_once
-        self._rows_per_part = rows_per_part
+        self._rows_per_part, self._ignores_repeats = rows_per_part, ignores_repeats
         day, bucket = f"cell * {cell_width}L div {DAY}", f"pmod(xxhash64(subject_id), {buckets})"
         self._slot = [f"{day} AS part_day", f"{bucket} AS part_bucket"]
 
@@ -72,7 +73,8 @@ class History:
             return fresh
         first, last = min(day["first"] for day in days), max(day["last"] for day in days)
         earlier = self._read(touched, schema).where(f"batch < {batch} AND cell BETWEEN {first} AND {last}")
-        return fresh.unionByName(earlier.join(cells, CELL_KEYS, "semi").distinct().drop("batch"))
+        wanted = earlier.join(cells, CELL_KEYS, "semi")
+        return fresh.unionByName((wanted if self._ignores_repeats else wanted.distinct()).drop("batch"))
 
     def _parts_holding(self, buckets: Mapping[int, Sequence[int]]) -> list[str]:
         """The folders that cover any of the sorted ``buckets`` of any day. A part of one bucket may name it once."""

@@ -122,10 +122,12 @@ class LiveCells(LiveJob):
     """A result that can be worked out for each ``cell`` of a subject's time from the readings in that cell alone.
 
     A batch adds its readings to the history, works out anew the cells that they fall into, and upserts their rows.
+    A job ``ignores_repeats`` if its result is the same however often a condensed reading is given.
     """
 
     keys: tuple[str, ...]
     cell_width = MINUTE
+    ignores_repeats = False
 
     @abstractmethod
     def readings(self, *streams: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ class LiveCells(LiveJob):
     @cached_property
     def history(self) -> History:
         """The condensed readings of all batches."""
-        return History(self.spark, f"{self.folder}/history", self.cell_width)
+        return History(self.spark, f"{self.folder}/history", self.cell_width, ignores_repeats=self.ignores_repeats)
 
     @cached_property
     def table(self) -> RevisedTable:

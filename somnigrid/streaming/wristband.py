@@ -56,16 +56,21 @@ class ActivityMinutes(LiveCells):
 
     tables = ("empatica_acc",)
     keys = ("minute_ts", "subject_id")
+    ignores_repeats = True
 
     def readings(self, raw: DataFrame) -> DataFrame:
-        return accelerometer.complete_samples(raw).select("subject_id", "t", "ts_machine", *accelerometer.AXES)
+        """``ts_machine`` tells the samples apart, so ``t`` is just their minute, which takes next to no room."""
+        samples = accelerometer.complete_samples(raw)
+        return samples.selectExpr("subject_id", f"{floor_to(MINUTE)} AS t", "ts_machine", *accelerometer.AXES)
+
+    def condense(self, readings: DataFrame) -> DataFrame:
+        return super().condense(readings).drop("copies")
 
     def derive(self, readings: DataFrame) -> DataFrame:
         count = f"{accelerometer.EpochRule().length} * avg({norm(accelerometer.AXES)})"
         return (
-            readings.drop("copies")
-            .distinct()
-            .groupBy(*exprs("subject_id", f"{timestamp(floor_to(MINUTE))} AS minute_ts"))
+            readings.distinct()
+            .groupBy(*exprs("subject_id", f"{timestamp()} AS minute_ts"))
             .agg(*exprs("count(*) AS sample_count", f"{count} AS activity_count"))
             .selectExpr("*", f"{level_code('activity_count')} AS level_code")
         )
