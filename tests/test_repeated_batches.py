@@ -1,6 +1,7 @@
 """Live jobs whose result does not depend on how often a reading is stored."""
 
 from somnigrid.sources.schemas import RAW_SCHEMAS, column_names
+from somnigrid.streaming.heart_rates import HighHeartRateAlerts
 from somnigrid.streaming.wristband import ActivityMinutes
 from tests.support import plan_of, table_of, tuples
 
@@ -30,3 +31,16 @@ def test_activity_minutes_drop_repeats_in_one_step_even_if_a_batch_was_stored_tw
         (1, 3, 1920.0),
         (2, 1, 1920.0),
     ]
+
+
+def test_alerts_count_a_second_once_even_if_its_batch_was_stored_twice(spark, tmp_path):
+    job, shape = HighHeartRateAlerts(spark, str(tmp_path)), "subject_id STRING, t BIGINT, bpm DOUBLE"
+    first, second = (
+        job.condense(table_of(spark, [("S", time * 1_000_000, 150.0) for time in times], shape))
+        for times in ((100, 130), (130, 160))
+    )
+    job.history.append(first, 0)
+    job.store_batch(first, 0)
+    assert not groups_earlier_rows(job, second)
+    job.store_batch(second, 1)
+    assert tuples(job.result().select("second_count", "peak_bpm")) == [(3, 150.0)]
