@@ -149,7 +149,7 @@ class UploadRouter(LateRowRouter):
     @cached_property
     def history(self) -> History:
         """Per subject and minute: the ``seconds`` that a step has closed."""
-        return History(self.spark, f"{self.folder}/history", MINUTE)
+        return History(self.spark, f"{self.folder}/history", MINUTE, ignores_repeats=True)
 
     def in_deliveries(self, rows: DataFrame, count: int) -> DataFrame:
         """Whole files, in an order that has nothing to do with their times."""

@@ -2,14 +2,19 @@
 
 from somnigrid.sources.schemas import RAW_SCHEMAS, column_names
 from somnigrid.streaming.heart_rates import HighHeartRateAlerts
+from somnigrid.streaming.late_rows import UploadRouter
 from somnigrid.streaming.wristband import ActivityMinutes
 from tests.support import plan_of, table_of, tuples
 
 
-def condensed(job, rows):
+def arriving(job, rows):
     (table,) = job.tables
     rows = [tuple({"subject_id": "S", **row}.get(name) for name in column_names(table)) for row in rows]
-    return job.condense(job.readings(table_of(job.spark, rows, RAW_SCHEMAS[table])))
+    return table_of(job.spark, rows, RAW_SCHEMAS[table])
+
+
+def condensed(job, rows):
+    return job.condense(job.readings(arriving(job, rows)))
 
 
 def groups_earlier_rows(job, fresh):
@@ -44,3 +49,13 @@ def test_alerts_count_a_second_once_even_if_its_batch_was_stored_twice(spark, tm
     assert not groups_earlier_rows(job, second)
     job.store_batch(second, 1)
     assert tuples(job.result().select("second_count", "peak_bpm")) == [(3, 150.0)]
+
+
+def test_a_row_is_late_once_even_if_its_second_was_closed_twice(spark, tmp_path):
+    job = UploadRouter(spark, str(tmp_path))
+    closed = table_of(spark, [(1, "S", 1 << 5)], "cell BIGINT, subject_id STRING, seconds BIGINT")
+    for _ in range(2):
+        job.history.append(closed, 0)
+    assert not groups_earlier_rows(job, closed)
+    job.route(arriving(job, [{"channel": "Hr", "ts_machine": time, "reading": 70.0} for time in (65.5, 66.0)]), 2)
+    assert tuples(job.diverted_rows().selectExpr("second(ts)", "copies", "reason")) == [(5, 1, "late")]
