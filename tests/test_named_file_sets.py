@@ -12,7 +12,7 @@ def test_many_names_share_few_patterns_that_match_just_them(spark, tmp_path):
     names = [f"a/b/{number} (copy).csv" for number in range(30)] + ["a/b/x,y.csv", "a/b/[1]*.csv", "a/{b}/50%+.csv"]
     root = write_tree(tmp_path, {name: f"{name}\n" for name in [*names, "a/b/1x.csv", "a/b/y.csv"]})
     files = FileSet.named(spark, root, names)
-    assert len(files.paths) == 4
+    assert len(files.paths) == len(names) and len(files.patterns) == 4
     assert tuples(files.scan("text").select("line")) == [(name,) for name in sorted(names)]
 
 
